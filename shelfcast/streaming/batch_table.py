@@ -1,0 +1,83 @@
+"""A Parquet table that a stream appends to, or upserts into, exactly once."""
+
+import math
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from shelfcast.runtime import records_table
+from shelfcast.sources import files
+from shelfcast.sources.results import write_table
+
+SEED_BATCH = -1
+COMPACT_AFTER = 20
+_CHANGES, _FULL = "changes", "full"
+
+
+@dataclass(frozen=True)
+class BatchTable:
+    """Each batch writes only its own rows, to a folder of its own; with `keys`, a key's newest row wins on reading.
+
+    A repeated batch reads the table as it was before that batch and overwrites the same folder, so it counts
+    nothing twice. A keyed table is written out in full every `compact_after` batches, and readers skip all
+    older folders.
+    """
+
+    spark: SparkSession
+    path: str
+    ddl: str
+    keys: tuple[str, ...] = ()
+    compact_after: int = COMPACT_AFTER
+
+    def seed(self, rows: DataFrame) -> None:
+        """Give a new table its starting rows. A table that already has any folder is left alone."""
+        if not self._folders(math.inf):
+            self.write(rows, SEED_BATCH)
+
+    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch's rows and return a scan of them."""
+        written = self._write(rows, _CHANGES, batch_id)
+        earlier = self._folders(batch_id)
+        if self.keys and len(earlier) >= self.compact_after:
+            everything = self._scan([*earlier, f"{self.path}/{_CHANGES}_{batch_id}"])
+            self._write(self.newest(everything), _FULL, batch_id)
+        return written.drop("_batch")
+
+    def read(self, before: float = math.inf) -> DataFrame:
+        """The table as the batches before `before` left it."""
+        return self.newest(self.versions(before))
+
+    def read_matching(self, wanted: DataFrame, before: float = math.inf) -> DataFrame:
+        """`read`, for the rows that match `wanted` in its key columns. The others are dropped before any shuffle."""
+        return self.newest(self.versions(before).join(wanted, wanted.columns, "left_semi"))
+
+    def versions(self, before: float = math.inf) -> DataFrame:
+        """Every stored version of every row. Narrow them down, then pass them to `newest`."""
+        return self._scan(self._folders(before))
+
+    def newest(self, versions: DataFrame) -> DataFrame:
+        columns = StructType.fromDDL(self.ddl).names
+        if not self.keys:
+            return versions.select(*columns)
+        return versions.groupBy(*self.keys).agg(F.max_by(F.struct(*columns), "_batch").alias("row")).select("row.*")
+
+    def _write(self, rows: DataFrame, kind: str, batch_id: int) -> DataFrame:
+        stamped = rows.to(StructType.fromDDL(self.ddl)).withColumn("_batch", F.lit(batch_id).cast("bigint"))
+        return write_table(stamped, f"{self.path}/{kind}_{batch_id}")
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        schema = f"{self.ddl}, _batch bigint"
+        return self.spark.read.schema(schema).parquet(*folders) if folders else records_table(self.spark, [], schema)
+
+    def _folders(self, before: float) -> list[str]:
+        """The last full copy before a batch, if there is one, and the changes since."""
+        names = (name.split("_") for name in files.finished_tables(self.spark, self.path))
+        found = [(kind, int(batch_id)) for kind, batch_id in names if int(batch_id) < before]
+        last_full = max((batch_id for kind, batch_id in found if kind == _FULL), default=-math.inf)
+        return [
+            f"{self.path}/{kind}_{batch_id}"
+            for kind, batch_id in found
+            if batch_id > last_full or (kind, batch_id) == (_FULL, last_full)
+        ]
