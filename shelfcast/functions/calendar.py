@@ -38,7 +38,7 @@ def calendar_features(date: Column) -> dict[str, Column]:
 
 
 def month_name(date: Column) -> Column:
-    return F.element_at(F.lit(list(MONTH_NAMES)), F.month(date))
+    return F.try_element_at(F.lit(list(MONTH_NAMES)), F.month(date))
 
 
 def epoch_seconds(date: Column) -> Column:

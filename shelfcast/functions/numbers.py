@@ -29,6 +29,15 @@ def whole_number(text: Column) -> Column:
     return F.regexp_replace(text, r"\.0*\z", "").try_cast("bigint")
 
 
+def nearest_cent(amount: Column) -> Column:
+    """Round a double by its exact value, ties to even. Spark rounds its shortest decimal form, taking 2.675 up."""
+    cents = amount * 100
+    # Both parts of this split multiply by 100 without loss, which recovers what the product above rounded away.
+    high = amount.cast("float").cast("double")
+    lost = (high * 100 - cents) + (amount - high) * 100
+    return F.rint(F.when(F.abs(cents % 1) == 0.5, cents + F.signum(lost) / 4).otherwise(cents)) / 100
+
+
 def sum_or_zero(value: Column | str) -> Column:
     """An aggregate sum that is 0, not null, when there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0))

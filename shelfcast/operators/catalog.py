@@ -1,17 +1,20 @@
 """The store catalog: how it is displayed, how names resolve to products, and how the seller changes it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import utc_text
-from shelfcast.functions.numbers import is_price
+from shelfcast.functions.numbers import is_price, nearest_cent
 from shelfcast.functions.rules import first_failure, holds
 from shelfcast.functions.text import first_keyword, shortened
 from shelfcast.operators.logs import STORED, entries, has_op, replay_from
 from shelfcast.operators.timeline import latest
 
 CREATE, UPDATE, DELETE = PRODUCT_OPS = ("create", "update", "delete")
-ACTION_FIELDS = ("ts", "stock_code", "name", "description", "price", "stock", "image_data", "remove_image")
+# What `merge_catalog` needs of an action besides the name, price and stock that it is judged on.
+MERGE_FIELDS = ("ts", "stock_code", "description", "image_data", "remove_image")
 
 # Display rules of the storefront and the seller's panel.
 LOW_STOCK_UP_TO = 10
@@ -47,7 +50,7 @@ def listing(products: DataFrame) -> DataFrame:
         availability.alias("availability"),
         shortened(F.col("description"), ADMIN_TEXT_LENGTH).alias("admin_text"),
         shortened(F.col("description"), CARD_TEXT_LENGTH).alias("card_text"),
-        F.format_string(PRICE_FORMAT, "price").alias("price_text"),
+        F.format_string(PRICE_FORMAT, nearest_cent(F.col("price"))).alias("price_text"),
         first_keyword(F.col("name"), CATEGORY_KEYWORDS, "other").alias("category"),
         holds(F.col("image_data") != "").alias("has_image"),
     )
@@ -70,14 +73,14 @@ def field_problem() -> Column:
     return first_failure({"missing_id": F.col("product_id").isNotNull(), **rules})
 
 
-def judge_product_actions(products: DataFrame, actions: DataFrame) -> DataFrame:
+def judge_product_actions(products: DataFrame, actions: DataFrame, fields: Sequence[str] = MERGE_FIELDS) -> DataFrame:
     """Each create, update and delete once, with the `rejection` that keeps it from applying; null if it applies.
 
-    Only the `ACTION_FIELDS` that `actions` has are carried along. No replay loop is needed: applied or not, a
-    well-formed create leaves its product present and a delete leaves it absent, so the latest of them decides.
+    No replay loop is needed: applied or not, a well-formed create leaves its product present and a delete leaves
+    it absent, so the latest of them decides.
     """
-    fields = [name for name in ACTION_FIELDS if name in actions.columns]
-    requested = entries(actions, has_op(*PRODUCT_OPS), "product_id", *fields).withColumn("rejection", field_problem())
+    requested = entries(actions, has_op(*PRODUCT_OPS), "product_id", "name", "price", "stock", *fields)
+    requested = requested.withColumn("rejection", field_problem())
     well_formed = F.col("rejection").isNull()
     timeline = replay_from(products.select(F.col("id").alias("product_id")), requested.where(well_formed), "product_id")
     present = holds(F.col("was_present"))
@@ -91,10 +94,6 @@ def judge_product_actions(products: DataFrame, actions: DataFrame) -> DataFrame:
     )
 
 
-def applied(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col("rejection").isNull()).drop("rejection")
-
-
 def merge_catalog(products: DataFrame, changes: DataFrame) -> DataFrame:
     """The catalog after the applied `changes`, with the `last_seq` that touched each product.
 

@@ -25,3 +25,12 @@ def replay_from(stored: DataFrame, log_entries: DataFrame, key: str) -> Timeline
     """
     rows = log_entries.unionByName(stored.withColumn("op", F.lit(STORED)), allowMissingColumns=True)
     return Timeline.of(rows, [key], "seq")
+
+
+def applied(judged: DataFrame) -> DataFrame:
+    """The entries that take effect, of a log whose entries were given a `rejection`."""
+    return judged.where(F.col("rejection").isNull()).drop("rejection")
+
+
+def rejected(judged: DataFrame) -> DataFrame:
+    return judged.where(F.col("rejection").isNotNull())

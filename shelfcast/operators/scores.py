@@ -64,6 +64,13 @@ def summarize(scores: DataFrame, metrics: Sequence[str]) -> DataFrame:
     )
 
 
+def rank_by_mean(scores: DataFrame, metrics: Sequence[str]) -> DataFrame:
+    """Each model's mean and `place` under every metric, in the direction that is better for that metric."""
+    mean = F.col("mean")
+    loss = F.when(F.col("metric").isin(*HIGHER_IS_BETTER), -mean).otherwise(mean)
+    return with_place(summarize(scores, metrics).select("metric", "model", "mean"), [loss, "model"], by=["metric"])
+
+
 def confidence_intervals(scores: DataFrame, metric: str, alpha: float = ALPHA) -> DataFrame:
     """Each model's mean finite score with its Student interval, and its `place` by that mean."""
     moments = (

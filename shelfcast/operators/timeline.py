@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcast.operators.skew import check_single_task, hot_keys
@@ -39,8 +39,12 @@ class Fold:
             return F.max_by(self.term, F.when(F.isnotnull(self.term), F.struct(order)))
         return self.running(self.term)
 
+    def carried(self, summary: str, blocks: WindowSpec) -> Column:
+        return self.running(summary).over(blocks.rowsBetween(*(OVERALL if self.span == OVERALL else BEFORE)))
+
     def combine(self, own_block: Column, carried: Column) -> Column:
-        return F.coalesce(carried, own_block) if self.span == OVERALL else self.merge(own_block, carried)
+        """What is carried over all blocks already contains the row's own."""
+        return self.merge(F.when(carried.isNull(), own_block) if self.span == OVERALL else own_block, carried)
 
 
 def total(term: Column | str, span: tuple[int, int] = BEFORE) -> Fold:
@@ -103,8 +107,8 @@ class Timeline:
             .groupBy(*self.keys, _BLOCK)
             .agg(*(fold.summary(self.order).alias(name) for name, fold in folds.items()))
         )
-        across = Window.partitionBy(*self.keys).orderBy(_BLOCK)
-        carried = (fold.running(name).over(across.rowsBetween(*fold.span)).alias(name) for name, fold in folds.items())
+        blocks = Window.partitionBy(*self.keys).orderBy(_BLOCK)
+        carried = (fold.carried(name, blocks).alias(name) for name, fold in folds.items())
         return summaries.select(*self.keys, _BLOCK, F.struct(*carried).alias("_carried"))
 
 

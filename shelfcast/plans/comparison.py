@@ -8,12 +8,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.forecasting.significance import save_comparison, save_signed_rank_tests
 from shelfcast.functions.numbers import is_finite
 from shelfcast.operators import distribution, friedman, scores, wilcoxon
-from shelfcast.operators.blocks import SMALLEST_P_VALUE, Blocks, reported
+from shelfcast.operators.blocks import Blocks
+from shelfcast.operators.demand import PRODUCT_DAY, naive_forecasts
 from shelfcast.operators.scores import ALPHA
+from shelfcast.plans.inputs import read_history
 from shelfcast.runtime import concurrently, materialize, new_folder
-from shelfcast.sources.results import replace_model_results, write_csv, write_json_lines, write_report, write_reports
+from shelfcast.sources.results import replace_model_results, write_csv, write_json_lines, write_report
 from shelfcast.sources.schemas import FOLD_SCORES
 from shelfcast.sources.tables import read_table
 
@@ -48,14 +51,22 @@ def fold_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def score_distributions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give the box-plot figures of each model's MAE, RMSE and R², and save a density curve of its RMSE."""
     out_dir = out_dir or new_folder(spark, "scores")
-    metrics = ("mae", "rmse", "r2")
-    counts = distribution.value_counts(_current_scores(spark, data_dir, *metrics), metrics, keep=["model"])
-    counts = materialize(counts.where(is_finite(F.col("value"))).withColumnRenamed("variable", "metric"))
+    counts = materialize(_score_counts(spark, data_dir))
     curves = distribution.density_curves(counts.where(F.col("metric") == "rmse"), by=["model"])
     write_csv(curves, f"{out_dir}/rmse_density")
     return distribution.box_summary(counts, by=["model", "metric"])
 
 
+def score_density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the density of each model's MAE, RMSE and R²: the outlines of their violin plots."""
+    return distribution.density_curves(_score_counts(spark, data_dir), by=["model", "metric"])
+
+
+def rank_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the models by the mean of every validation measure, to show whether the measures agree on a winner."""
+    return scores.rank_by_mean(_current_scores(spark, data_dir, *METRICS), METRICS)
+
+
 def best_trial_leaderboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Pick each model's best run, whether or not it is the latest, and rank the models under every policy."""
     out_dir = out_dir or new_folder(spark, "scores")
@@ -92,7 +103,7 @@ def friedman_by_product(spark: SparkSession, data_dir: str, metric: str = "rmse"
 
 def wilcoxon_pairs(spark: SparkSession, data_dir: str, out_dir: str | None = None, metric: str = "rmse") -> DataFrame:
     """Run the signed-rank test for every pair of models, and save the matrices of p-values and of significance."""
-    return _save_signed_rank_tests(_blocks(spark, data_dir, metric), out_dir or new_folder(spark, "comparison"))
+    return save_signed_rank_tests(_blocks(spark, data_dir, metric), out_dir or new_folder(spark, "comparison"))
 
 
 def wilcoxon_by_product(spark: SparkSession, data_dir: str, metric: str = "rmse") -> DataFrame:
@@ -112,57 +123,22 @@ def compare_models(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return save_comparison(_current_scores(spark, data_dir, metric), BLOCK, metric, out_dir)
 
 
-def save_comparison(model_scores: DataFrame, block: Sequence[str], metric: str, out_dir: str) -> DataFrame:
-    """`compare_models` for any table with one `metric` per `model` and block."""
-    spark = model_scores.sparkSession
-    model_scores = materialize(model_scores.select("model", *block, metric))
-    blocks = Blocks.of(model_scores, block, metric)
-    ranking, (overall, nemenyi), signed_ranks = concurrently(
-        spark,
-        lambda: write_report(scores.confidence_intervals(model_scores, metric), f"{out_dir}/ranking"),
-        lambda: _save_rank_tests(blocks, out_dir),
-        lambda: _save_signed_rank_tests(blocks, out_dir),
-    )
-
-    def differing(pairs: DataFrame) -> DataFrame:
-        return pairs.agg(F.count_if("significant").cast("int"))
-
-    verdict = overall.withColumns(
-        {
-            "best_model": ranking.where(F.col("place") == 1).select("model").scalar(),
-            "nemenyi_differing": differing(nemenyi).scalar(),
-            "wilcoxon_differing": differing(signed_ranks).scalar(),
-        }
-    )
-    return write_report(verdict, f"{out_dir}/verdict")
-
-
-def _save_rank_tests(blocks: Blocks, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Save Friedman's test, the mean ranks and, if the test is significant, Nemenyi's pairs. Returns both tests."""
-    test = materialize(friedman.friedman_test(blocks))
-    overall = test.select("models", "blocks", "statistic", reported(F.col("p_value")).alias("p_value"), "significant")
-    nemenyi = friedman.nemenyi_pairs(test)
-    reports = {"friedman": overall, "mean_ranks": friedman.rank_groups(test)}
-    if overall.first().significant:
-        reports["nemenyi"] = nemenyi
-    write_reports(test.sparkSession, out_dir, reports)
-    return overall, nemenyi
-
-
-def _save_signed_rank_tests(blocks: Blocks, out_dir: str) -> DataFrame:
-    tests = materialize(wilcoxon.signed_rank_tests(blocks, smallest_p=SMALLEST_P_VALUE))
-    reports = {
-        "wilcoxon": tests.join(wilcoxon.effect_sizes(blocks), ["model_a", "model_b", "n"]),
-        "p_value_matrix": wilcoxon.pairwise_matrix(tests, blocks.models, F.col("p_adjusted"), diagonal=1.0),
-        "significance_matrix": wilcoxon.pairwise_matrix(tests, blocks.models, F.col("significant").cast("int"), diagonal=0),
-    }
-    write_reports(tests.sparkSession, out_dir, reports)
-    return tests
+def compare_baselines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run `compare_models` on the six naive forecasters, by their absolute error on every single product-day."""
+    out_dir = out_dir or new_folder(spark, "comparison")
+    errors = naive_forecasts(read_history(spark, data_dir)).withColumn("mae", F.abs(F.col("quantity") - F.col("prediction")))
+    return save_comparison(errors, PRODUCT_DAY, "mae", out_dir)
 
 
 def _current_scores(spark: SparkSession, data_dir: str, *metrics: str) -> DataFrame:
     return scores.latest_runs(read_table(spark, data_dir, FOLD_SCORES), BLOCK, metrics)
 
 
+def _score_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    metrics = ("mae", "rmse", "r2")
+    counts = distribution.value_counts(_current_scores(spark, data_dir, *metrics), metrics, keep=["model"])
+    return counts.where(is_finite(F.col("value"))).withColumnRenamed("variable", "metric")
+
+
 def _blocks(spark: SparkSession, data_dir: str, metric: str) -> Blocks:
     return Blocks.of(_current_scores(spark, data_dir, metric), BLOCK, metric)

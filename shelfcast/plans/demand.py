@@ -12,6 +12,7 @@ from shelfcast.operators.features import FEATURES, TARGET, FeatureSet, FeatureSt
 from shelfcast.operators.metrics import error_measures
 from shelfcast.operators.outliers import iqr_profile
 from shelfcast.operators.splits import TRAIN, in_split
+from shelfcast.plans.inputs import read_clean_lines, read_counted_lines, read_features, read_history
 from shelfcast.runtime import concurrently, materialize, new_folder
 from shelfcast.sources import files
 from shelfcast.sources.feature_files import export_splits, load_state, save_features, save_state
@@ -154,6 +155,16 @@ def history_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return snapshot
 
 
+def forecastable_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the products that can be forecast, and whether they have enough history for a window model."""
+    products = read_history(spark, data_dir).groupBy("stock_code")
+    return products.agg(
+        F.max("sale_date").alias("last_date"),
+        F.count("*").alias("feature_rows"),
+        (F.count("*") >= sequences.WINDOW_ROWS).alias("has_full_window"),
+    )
+
+
 def catalog_demand_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each store product whether it can be forecast and how many sale days its stock would last."""
     return demand.stock_cover(read_table(spark, data_dir, STORE_PRODUCTS), product_day_demand(spark, data_dir))
@@ -164,22 +175,6 @@ def baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return error_measures(demand.naive_forecasts(read_history(spark, data_dir)), by=["model", "stock_code"])
 
 
-def read_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean_lines(read_table(spark, data_dir, INVOICE_LINES))
-
-
-def read_counted_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(cleaning.count_copies(read_table(spark, data_dir, INVOICE_LINES)))
-
-
-def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return demand.demand_history(read_clean_lines(spark, data_dir))
-
-
-def read_features(spark: SparkSession, data_dir: str) -> FeatureSet:
-    return build_features(materialize(read_history(spark, data_dir)))
-
-
 def _split_history(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The keys of the feature rows with their split and the given columns. Nothing else is computed."""
     rows = materialize(read_history(spark, data_dir).select(*PRODUCT_DAY, *columns))

@@ -10,12 +10,10 @@ from shelfcast.operators.demand import sale_date, with_line_calendar, with_line_
 from shelfcast.operators.distribution import value_counts
 from shelfcast.operators.ordering import top
 from shelfcast.operators.outliers import Fences
-from shelfcast.plans.demand import read_clean_lines, read_counted_lines
+from shelfcast.plans.inputs import AMOUNTS, read_clean_lines, read_counted_lines, read_inliers, read_line_amounts
 from shelfcast.runtime import concurrently, materialize, new_folder, records_table
 from shelfcast.sources.results import write_csv, write_report, write_table
 
-# A line is an outlier if any of these lies beyond its fences.
-AMOUNTS = ("quantity", "unit_price", "revenue")
 VARIABLES = (
     "quantity",
     "unit_price",
@@ -89,7 +87,7 @@ def approximate_line_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def correlation_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Correlate every pair of numeric variables of the inliers, and save the matrix."""
     out_dir = out_dir or new_folder(spark, "correlation")
-    inliers = with_line_calendar(inlier_lines(read_clean_lines(spark, data_dir), "customer_id", "invoice_ts"))
+    inliers = with_line_calendar(read_inliers(spark, data_dir, "customer_id", "invoice_ts"))
     matrix = profiling.correlation_matrix(inliers, VARIABLES)
     square = matrix.groupBy("variable_a").pivot("variable_b", list(VARIABLES)).agg(F.first("correlation"))
     write_csv(square, f"{out_dir}/correlation_matrix")
@@ -98,55 +96,44 @@ def correlation_matrix(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def line_histograms(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
     """Count the inliers in equal-width bins of quantity, price and revenue."""
-    return profiling.histograms(inlier_lines(read_clean_lines(spark, data_dir)), AMOUNTS, bins, "line_count")
+    return profiling.histograms(read_inliers(spark, data_dir), AMOUNTS, bins, "line_count")
 
 
 def line_density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate smooth density curves of the inliers' quantity, price and revenue."""
-    return distribution.density_curves(value_counts(inlier_lines(read_clean_lines(spark, data_dir)), AMOUNTS))
+    return distribution.density_curves(value_counts(read_inliers(spark, data_dir), AMOUNTS))
 
 
 def line_box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the box-plot figures of line quantity and price before and after outliers are removed."""
-    lines = _line_amounts(read_clean_lines(spark, data_dir))
-    stages = F.when(Fences.fit(lines, AMOUNTS).is_outlier(), F.lit(["before"])).otherwise(F.lit(["before", "after"]))
+    lines, fences = read_line_amounts(spark, data_dir)
+    stages = F.when(fences.is_outlier(), F.lit(["before"])).otherwise(F.lit(["before", "after"]))
     counts = value_counts(lines.withColumn("stage", F.explode(stages)), ["quantity", "unit_price"], keep=["stage"])
     return distribution.box_summary(counts, by=["stage", "variable"])
 
 
 def revenue_by_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the inliers' revenue by month of the year, by weekday and by date."""
-    inliers = inlier_lines(read_clean_lines(spark, data_dir).withColumn("sale_date", sale_date()), "sale_date")
-    daily = inliers.groupBy("sale_date").agg(F.sum("revenue").alias("revenue"))
+    inliers = read_inliers(spark, data_dir, "invoice_ts")
+    daily = inliers.groupBy(sale_date().alias("sale_date")).agg(F.sum("revenue").alias("revenue"))
     buckets = {"month": F.month("sale_date"), "weekday": F.weekday("sale_date"), "date": F.col("sale_date")}
     return profiling.sum_by_period(daily, buckets, "bucket", ["revenue"])
 
 
 def top_products(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
     """List the product descriptions with the most units among the inliers."""
-    inliers = inlier_lines(read_clean_lines(spark, data_dir), "description")
+    inliers = read_inliers(spark, data_dir, "description")
     sold = inliers.groupBy("description").agg(F.sum("quantity").alias("quantity"))
     return top(sold, count, [F.desc("quantity"), "description"])
 
 
 def top_countries(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """List the countries with the most inliers."""
-    inliers = inlier_lines(read_clean_lines(spark, data_dir), "country")
+    inliers = read_inliers(spark, data_dir, "country")
     counted = inliers.where(F.col("country").isNotNull()).groupBy("country").agg(F.count("*").alias("line_count"))
     return top(counted, count, [F.desc("line_count"), "country"])
 
 
-def inlier_lines(clean: DataFrame, *columns: str) -> DataFrame:
-    """The `AMOUNTS` and the given columns of the inliers."""
-    lines = _line_amounts(clean, *columns)
-    return lines.where(~Fences.fit(lines, AMOUNTS).is_outlier())
-
-
-def _line_amounts(clean: DataFrame, *columns: str) -> DataFrame:
-    """Fences take one pass and their use another, so the few columns needed are stored rather than cleaned twice."""
-    return with_revenue(materialize(clean.select("quantity", "unit_price", *columns)))
-
-
 def _describe_variables(lines: DataFrame) -> DataFrame:
     """One row per variable, also when there are no lines."""
     variables = records_table(lines.sparkSession, [{"variable": name} for name in VARIABLES], "variable string")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.functions.numbers import nearest_cent
 from shelfcast.operators import orders, sales
 from shelfcast.operators.orders import PENDING, STATUSES, has_status
 from shelfcast.runtime import concurrently, materialize, new_folder
@@ -60,7 +61,7 @@ def export_order_listing(
     in_period = orders.filter_orders(read_table(spark, data_dir, STORE_ORDERS), first_day=first_day, last_day=last_day)
     listing = materialize(orders.order_listing(in_period))
     if not listing.isEmpty():
-        in_cents = listing.withColumn("total_amount", F.format_string("%.2f", "total_amount"))
+        in_cents = listing.withColumn("total_amount", F.format_string("%.2f", nearest_cent(F.col("total_amount"))))
         write_reports(spark, out_dir, {"order_listing": in_cents, "order_summary": sales.executive_summary(listing)})
     return listing
 

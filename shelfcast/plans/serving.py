@@ -6,16 +6,11 @@ A forecasting job scores from the bundle in `bundle_dir`. Without one, it first
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.forecasting import serving, training
-from shelfcast.forecasting.bundle import Bundle, publish, quantity_baseline
-from shelfcast.forecasting.models import forecasters_named
-from shelfcast.forecasting.workspace import Workspace
-from shelfcast.operators.features import FeatureSet
+from shelfcast.forecasting import serving
+from shelfcast.forecasting.bundle import Bundle
 from shelfcast.operators.sequences import history_snapshot
-from shelfcast.plans.demand import read_clean_lines, read_features
-from shelfcast.plans.exploration import inlier_lines
-from shelfcast.plans.training import open_workspace
-from shelfcast.runtime import concurrently, new_folder
+from shelfcast.plans.inputs import read_features, train_and_publish
+from shelfcast.runtime import new_folder
 from shelfcast.sources.results import write_table
 from shelfcast.sources.schemas import FORECAST_REQUESTS
 from shelfcast.sources.tables import read_table
@@ -61,31 +56,6 @@ def sequence_batch_forecast(
     return _save_forecasts(spark, data_dir, out_dir, bundle).drop("model", "band", "low_confidence")
 
 
-def train_and_publish(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None,
-    model: str = "tabular_a",
-    features_dir: str | None = None,
-    line_baseline: bool = False,
-) -> Bundle:
-    """With `line_baseline`, forecasts are read against the quantity of an inlier invoice line, not of a whole day."""
-    (forecaster,) = forecasters_named([model])
-
-    def train() -> tuple[Workspace, FeatureSet]:
-        workspace, features = open_workspace(spark, data_dir, out_dir, features_dir)
-        training.train(forecaster, features.rows, workspace)
-        training.select_model(spark, [forecaster.name], workspace)
-        return workspace, features
-
-    def measure_lines() -> dict[str, float] | None:
-        return quantity_baseline(inlier_lines(read_clean_lines(spark, data_dir))) if line_baseline else None
-
-    (workspace, features), baseline = concurrently(spark, train, measure_lines)
-    publish(workspace, features, baseline)
-    return Bundle.load(spark, workspace.bundle)
-
-
 def _read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, FORECAST_REQUESTS).distinct()
 

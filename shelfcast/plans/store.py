@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators import carts, catalog, checkout, fulfilment
-from shelfcast.operators.catalog import applied
 from shelfcast.operators.demand import bestsellers
+from shelfcast.operators.logs import applied, rejected
 from shelfcast.runtime import concurrently, materialize, new_folder
 from shelfcast.sources import files
 from shelfcast.sources.catalog_seed import seed_catalog
@@ -55,7 +55,7 @@ def apply_catalog_changes(
     merged, _ = concurrently(
         spark,
         lambda: products.write_next(catalog.merge_catalog(products.rows, applied(judged)), out_dir, actions, EDITS),
-        lambda: write_table(judged.dropna(subset="rejection"), f"{out_dir}/rejected_product_actions"),
+        lambda: write_table(rejected(judged), f"{out_dir}/rejected_product_actions"),
     )
     return merged.withColumnRenamed("id", "product_id").drop("created_at")
 
@@ -76,11 +76,11 @@ def validate_checkouts(spark: SparkSession, data_dir: str, out_dir: str | None =
     requests = checkout.distinct_requests(read_table(spark, data_dir, ORDER_REQUESTS))
     checked = materialize(checkout.check_contacts(requests))
     accepted = checked.where("accepted").withColumn("customer_phone", F.col("phone_digits"))
-    rejected = checked.where(~F.col("accepted"))
+    refused = checked.where(~F.col("accepted"))
     concurrently(
         spark,
         lambda: write_table(accepted.select(*requests.columns), f"{out_dir}/accepted_checkouts"),
-        lambda: write_table(rejected.select(*requests.columns, "errors"), f"{out_dir}/rejected_checkouts"),
+        lambda: write_table(refused.select(*requests.columns, "errors"), f"{out_dir}/rejected_checkouts"),
     )
     return checked.select("request_id", "accepted", "errors", "phone_digits")
 
@@ -91,11 +91,11 @@ def admit_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     requests = checkout.distinct_requests(read_table(spark, data_dir, ORDER_REQUESTS))
     decided = materialize(checkout.admit(requests, catalog.name_owners(read_table(spark, data_dir, STORE_PRODUCTS))))
     accepted = F.col("outcome") == checkout.ACCEPTED
-    rejected = decided.where(~accepted).select(*requests.columns, "outcome", "failed_item")
+    refused = decided.where(~accepted).select(*requests.columns, "outcome", "failed_item")
     concurrently(
         spark,
         lambda: write_table(checkout.as_store_orders(decided.where(accepted)), f"{out_dir}/accepted_orders"),
-        lambda: write_table(rejected, f"{out_dir}/rejected_requests"),
+        lambda: write_table(refused, f"{out_dir}/rejected_requests"),
     )
     return decided.select("request_id", "outcome", "failed_item", "status", "units", "total_amount")
 
@@ -111,11 +111,20 @@ def apply_order_statuses(
     merged, _ = concurrently(
         spark,
         lambda: orders.write_next(fulfilment.merge_statuses(orders.rows, applied(judged)), out_dir, actions, STATUSES),
-        lambda: write_table(judged.dropna(subset="rejection"), f"{out_dir}/rejected_status_actions"),
+        lambda: write_table(rejected(judged), f"{out_dir}/rejected_status_actions"),
     )
     return merged.select(F.col("id").alias("order_id"), "old_status", "status", "valid_actions", "completions", "last_seq")
 
 
+def rejected_seller_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the seller's product and status actions that have no effect, each with the reason."""
+    actions = read_table(spark, data_dir, SELLER_ACTIONS)
+    on_products = catalog.judge_product_actions(read_table(spark, data_dir, STORE_PRODUCTS), actions, fields=())
+    on_orders = fulfilment.judge_status_actions(read_table(spark, data_dir, STORE_ORDERS), actions)
+    judged = on_products.unionByName(on_orders, allowMissingColumns=True)
+    return rejected(judged).select("seq", "op", "product_id", "order_id", "rejection")
+
+
 def deduct_completed_stock(
     spark: SparkSession,
     data_dir: str,

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.forecasting.bundle import MANIFEST, Bundle
 from shelfcast.forecasting.workspace import Workspace
-from shelfcast.plans.serving import train_and_publish
+from shelfcast.plans.inputs import train_and_publish
 from shelfcast.runtime import new_folder
 from shelfcast.sources import files
 from shelfcast.sources.schemas import (
