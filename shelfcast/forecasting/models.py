@@ -5,8 +5,7 @@ target and an array of `inputs`, which is either the row's own features or a win
 """
 
 import time
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -21,7 +20,7 @@ from shelfcast.operators.features import TARGET, feature_vector
 from shelfcast.operators.metrics import error_measures
 from shelfcast.operators.sequences import WINDOW_ROWS, sequence_windows
 from shelfcast.operators.splits import SEED
-from shelfcast.runtime import cached
+from shelfcast.runtime import materialize
 
 RELOAD_TOLERANCE = 1e-5
 
@@ -99,12 +98,11 @@ def examples_of(features: DataFrame, window: int | None) -> DataFrame:
     return rows.select(*PRODUCT_DAY, "split", "window_start", TARGET, "inputs")
 
 
-@contextmanager
-def shared_examples(features: DataFrame, forecasters: Iterable[Forecaster]) -> Iterator[dict[int | None, DataFrame]]:
-    """Cached examples by window length, for jobs that fit many times."""
-    examples = {window: examples_of(features, window) for window in {forecaster.window for forecaster in forecasters}}
-    with cached(*examples.values()):
-        yield examples
+def shared_examples(features: DataFrame, forecasters: Iterable[Forecaster]) -> dict[int | None, DataFrame]:
+    """Examples by window length, for jobs that fit many times. Windows take a shuffle, so they are stored once."""
+    windows = {forecaster.window for forecaster in forecasters} - {None}
+    stored = {window: materialize(examples_of(features, window)) for window in windows}
+    return {None: examples_of(features, None), **stored}
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import sum_or_zero
 from shelfcast.operators.checkout import shortage
-from shelfcast.operators.logs import entries, has_op
+from shelfcast.operators.logs import has_op
 from shelfcast.operators.skew import lookup
 
 CART_LINE = ("cart_id", "product_id")
@@ -29,8 +29,10 @@ def contents(events: DataFrame) -> DataFrame:
             F.max_by(quantity, F.when(has_op("set") & (quantity > 0), seq)).alias("set_quantity"),
         )
     )
-    adds = entries(named, has_op("add") & (quantity >= 1) & F.col("price").isNotNull(), *CART_LINE, "quantity", "price")
-    adds = lookup(lookup(adds, clears, ["cart_id"], spread_by=["seq"]), edits, CART_LINE, spread_by=["seq"])
+    delivered = named.where(has_op("add") & (quantity >= 1) & F.col("price").isNotNull())
+    adds = delivered.select("seq", *CART_LINE, "quantity", "price").distinct()
+    adds = lookup(adds, clears, ["cart_id"], spread_by=["seq"], skewed_like=delivered)
+    adds = lookup(adds, edits, CART_LINE, spread_by=["seq"], skewed_like=delivered)
     left_seq = F.greatest("cleared_seq", "removed_seq")
     since_set = F.max("set_quantity") + sum_or_zero(F.when(seq > F.col("set_seq"), quantity))
     return (

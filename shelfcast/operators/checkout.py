@@ -10,6 +10,7 @@ from shelfcast.functions.rules import all_failures, first_failure, holds
 from shelfcast.functions.text import digits, is_email, stable_uuid, trimmed
 from shelfcast.operators.orders import PENDING
 from shelfcast.operators.skew import lookup
+from shelfcast.runtime import materialize
 
 ACCEPTED = "accepted"
 # The least that the checkout form accepts.
@@ -50,7 +51,8 @@ def admit(requests: DataFrame, owners: DataFrame) -> DataFrame:
     """Add the `outcome` of each distinct request, the place of its `failed_item`, and if accepted its totals.
 
     `owners` is the catalog's `name_owners`. Each item is tested alone and nothing is reserved, so requests are
-    independent. The submitted prices are trusted.
+    independent. The submitted prices are trusted. Only the failures are stored, which keeps the result
+    cheap to scan again.
     """
     items = F.col("item_list")
     well_formed = holds(
@@ -62,7 +64,7 @@ def admit(requests: DataFrame, owners: DataFrame) -> DataFrame:
         .select("request_id", F.posexplode(items).alias("index", "item"))
         .select("request_id", (F.col("index") + 1).alias("place"), "item.name", "item.quantity")
     )
-    failures = (
+    failures = materialize(
         lookup(wanted, owners.select("name", "stock"), ["name"], spread_by=["request_id", "place"])
         .withColumn("reason", shortage())
         .where(F.col("reason").isNotNull())

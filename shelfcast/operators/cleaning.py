@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import nan_to_null, sum_or_zero
+from shelfcast.functions.rules import first_failure
 
 REQUIRED_VALUES = ("description", "customer_id", "unit_price", "invoice_ts", "quantity")
 CANCELLATION_PREFIX = "C"
@@ -24,39 +25,42 @@ def is_sale() -> Column:
     return (F.col("quantity") > 0) & (price > 0) & (price < math.inf) & stands
 
 
+def sales(lines: DataFrame) -> DataFrame:
+    """The complete sales, repeats included. Where repeats cannot change a result, this saves a shuffle."""
+    return lines.where(is_complete() & is_sale())
+
+
 def clean_lines(lines: DataFrame) -> DataFrame:
-    """The distinct, complete sales. The filters come first, so they reach the scan and shrink the shuffle."""
-    return lines.where(is_complete() & is_sale()).distinct()
+    """The distinct `sales`. The filters come first, so they reach the scan and shrink the shuffle."""
+    return sales(lines).distinct()
 
 
-def count_copies(lines: DataFrame) -> DataFrame:
-    """Each distinct line with its number of `copies`; a NaN price counts as missing.
+def grade(lines: DataFrame) -> DataFrame:
+    """Each distinct line with a `grade`: its number of copies, its fate and which of its values are missing.
 
     A job that needs both the clean lines and the audit takes them from this table and so shuffles only once.
+    A NaN price counts as missing.
     """
-    known_prices = lines.withColumn("unit_price", nan_to_null(F.col("unit_price")))
-    return known_prices.groupBy(*lines.columns).agg(F.count("*").alias("copies"))
-
+    fate = first_failure({"incomplete": is_complete(), "invalid": is_sale()}, otherwise="clean")
+    missing = F.struct(*(F.isnull(name).alias(name) for name in lines.columns))
+    return (
+        lines.withColumn("unit_price", nan_to_null(F.col("unit_price")))
+        .groupBy(*lines.columns)
+        .agg(F.struct(F.count("*").alias("copies"), fate.alias("fate"), missing.alias("missing")).alias("grade"))
+    )
 
-def clean_counted_lines(counted: DataFrame) -> DataFrame:
-    """`clean_lines`, given the result of `count_copies`."""
-    return counted.where(is_complete() & is_sale()).drop("copies")
 
+def graded_clean(graded: DataFrame) -> DataFrame:
+    return graded.where(F.col("grade.fate") == "clean").drop("grade")
 
-def audit(counted: DataFrame) -> DataFrame:
-    """From the result of `count_copies`: the rows that each rule removes, and the nulls of each column.
 
-    Removals are a percentage of all raw rows, nulls of the distinct rows.
-    """
-    removals = {
-        "raw": sum_or_zero("copies"),
-        "duplicates": sum_or_zero(F.col("copies") - 1),
-        "incomplete": F.count_if(~is_complete()),
-        "invalid": F.count_if(is_complete() & ~is_sale()),
-        "clean": F.count_if(is_complete() & is_sale()),
-    }
-    nulls = {f"null_{name}": F.count_if(F.isnull(name)) for name in counted.columns if name != "copies"}
-    totals = counted.agg(
+def audit(graded: DataFrame) -> DataFrame:
+    """The rows that each rule removes, out of all raw rows, and the nulls of each column, out of the distinct rows."""
+    copies = F.col("grade.copies")
+    removals = {"raw": sum_or_zero(copies), "duplicates": sum_or_zero(copies - 1)}
+    removals |= {fate: F.count_if(F.col("grade.fate") == fate) for fate in ("incomplete", "invalid", "clean")}
+    nulls = {f"null_{name}": F.count_if(f"grade.missing.{name}") for name in graded.select("grade.missing.*").columns}
+    totals = graded.agg(
         F.count("*").alias("distinct_rows"), *(count.alias(name) for name, count in (removals | nulls).items())
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import calendar_features, epoch_seconds, month_name
 from shelfcast.functions.text import trimmed_or_null
-from shelfcast.operators.cleaning import clean_lines, is_complete, is_sale
+from shelfcast.operators.cleaning import clean_lines, sales
 from shelfcast.operators.ordering import top
 from shelfcast.operators.skew import lookup
 from shelfcast.runtime import materialize
@@ -57,20 +57,38 @@ def sale_date() -> Column:
     return F.col("invoice_ts").cast("date")
 
 
-def daily_demand(clean: DataFrame) -> DataFrame:
-    """Per product and sale day: units, the unweighted mean price, the commonest country and the number of lines."""
+def daily_totals(clean: DataFrame, *by: str) -> DataFrame:
+    """Per product and sale day: units, the unweighted mean price and the number of lines."""
     return (
         clean.where(F.col("stock_code").isNotNull())
-        .groupBy("stock_code", sale_date().alias("sale_date"))
+        .groupBy("stock_code", sale_date().alias("sale_date"), *by)
         .agg(
             F.sum("quantity").alias("quantity"),
             F.avg("unit_price").alias("unit_price"),
-            F.mode("country", deterministic=True).alias("country"),
             F.count("*").alias("line_count"),
         )
     )
 
 
+def daily_demand(clean: DataFrame) -> DataFrame:
+    """`daily_totals` with the day's commonest country, the smallest among ties.
+
+    Going through totals per country is faster than Spark's `mode`, which keeps an object per group.
+    """
+    lines = F.col("line_count")
+    commonest = F.min(F.when(F.col("country").isNotNull(), F.struct(-lines, "country")))
+    return (
+        daily_totals(clean, "country")
+        .groupBy(*PRODUCT_DAY)
+        .agg(
+            F.sum("quantity").alias("quantity"),
+            (F.sum(F.col("unit_price") * lines) / F.sum(lines)).alias("unit_price"),
+            commonest["country"].alias("country"),
+            F.sum(lines).alias("line_count"),
+        )
+    )
+
+
 def with_history(daily: DataFrame) -> DataFrame:
     """Add the `HISTORY_FEATURES`. They look only at earlier rows and are null until there are enough of them."""
     series = _series()
@@ -87,9 +105,9 @@ def is_warmed_up() -> Column:
     return F.col(max(LAGS, key=LAGS.get)).isNotNull()
 
 
-def demand_history(clean: DataFrame) -> DataFrame:
-    """Daily demand with its history, after each product's warm-up days."""
-    return with_history(daily_demand(clean)).where(is_warmed_up())
+def with_full_history(daily: DataFrame) -> DataFrame:
+    """`with_history`, without each product's warm-up days."""
+    return with_history(daily).where(is_warmed_up())
 
 
 def naive_forecasts(history: DataFrame) -> DataFrame:
@@ -128,7 +146,7 @@ def bestsellers(lines: DataFrame, count: int) -> DataFrame:
     """
     leaders = materialize(
         top(
-            daily_demand(clean_lines(lines))
+            daily_totals(clean_lines(lines))
             .groupBy("stock_code")
             .agg(F.sum("quantity").alias("total_sold"), F.count("*").alias("sale_days"))
             .where(F.col("sale_days") > WARM_UP_DAYS),
@@ -138,7 +156,7 @@ def bestsellers(lines: DataFrame, count: int) -> DataFrame:
     )
     has_text = trimmed_or_null(F.col("description")).isNotNull()
     labels = (
-        lookup(lines.where(is_complete() & is_sale()), leaders, ["stock_code"], lines.columns, "left_semi")
+        lookup(sales(lines), leaders, ["stock_code"], lines.columns, "left_semi")
         .groupBy("stock_code")
         .agg(
             F.max(F.struct(has_text, "invoice_ts", "description"))["description"].alias("name"),

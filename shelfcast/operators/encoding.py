@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.ordering import with_position
+from shelfcast.operators.ordering import with_place
 from shelfcast.operators.skew import lookup
 
 DICTIONARY_SCHEMA = "feature string, label string, code int"
@@ -27,8 +27,8 @@ def fit_dictionaries(rows: DataFrame, labels: Mapping[str, Column], keep_null: b
     entries = texts.unpivot([], list(labels), "feature", "label")
     if not keep_null:
         entries = entries.where(F.col("label").isNotNull())
-    numbered = with_position(entries.distinct(), ["label"], by=["feature"])
-    return numbered.select("feature", "label", F.col("position").cast("int").alias("code"))
+    numbered = with_place(entries.distinct(), ["label"], by=["feature"])
+    return numbered.select("feature", "label", (F.col("place") - 1).alias("code"))
 
 
 def encode(
@@ -36,17 +36,20 @@ def encode(
 ) -> DataFrame:
     """Add `<feature>_id`. A label that the dictionary lacks gets the code `unseen`, and a null label 0."""
     code = f"{feature}_id"
-    entries = dictionaries.where(F.col("feature") == feature).select(F.col("label").alias("_label"), F.col("code").alias(code))
-    coded = lookup(rows.withColumn("_label", F.col(feature).cast("string")), entries, ["_label"], row_key)
+    labelled = rows.withColumn("_label", F.col(feature).cast("string"))
+    coded = lookup(labelled, _entries(dictionaries, feature, "_label"), ["_label"], row_key)
     fallback = F.when(F.col("_label").isNull(), 0).otherwise(unseen)
     return coded.withColumn(code, F.coalesce(code, fallback)).drop("_label")
 
 
 def decode(rows: DataFrame, dictionaries: DataFrame, feature: str, row_key: Sequence[str], name: str) -> DataFrame:
     """Add the label of `<feature>_id` as the column `name`."""
-    code = f"{feature}_id"
-    entries = dictionaries.where(F.col("feature") == feature).select(F.col("code").alias(code), F.col("label").alias(name))
-    return lookup(rows, entries, [code], row_key)
+    return lookup(rows, _entries(dictionaries, feature, name), [f"{feature}_id"], row_key)
+
+
+def _entries(dictionaries: DataFrame, feature: str, label_name: str) -> DataFrame:
+    own = dictionaries.where(F.col("feature") == feature)
+    return own.select(F.col("label").alias(label_name), F.col("code").alias(f"{feature}_id"))
 
 
 def fit_scaling(rows: DataFrame, columns: Sequence[str]) -> dict[str, Scale]:

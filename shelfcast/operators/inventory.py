@@ -58,31 +58,25 @@ def product_summary(products: DataFrame) -> DataFrame:
 
 def overview(products: DataFrame) -> DataFrame:
     """One row: the `product_summary`, the spread of price and stock, and the most valuable product."""
-    medians = quartiles(value_counts(products, ["price", "stock"])).agg(
-        F.map_from_entries(F.collect_list(F.struct("variable", "median")))
+    amounts = ("price", "stock")
+    medians = dict(quartiles(value_counts(products, amounts)).select("variable", "median").collect())
+    spreads = (
+        F.zeroifnull(statistic).alias(f"{name}_{suffix}")
+        for name in amounts
+        for suffix, statistic in (
+            ("mean", _mean(name)),
+            ("median", F.lit(medians.get(name, 0.0))),
+            ("min", F.min(name)),
+            ("max", F.max(name)),
+        )
     )
     label = F.when(F.col("name") != "", F.col("name")).otherwise(F.col("sku"))
-    leader = F.min_by(F.struct(label.alias("label")), F.struct(-stock_value(), "id"))
-    spreads = [
-        F.zeroifnull(statistic).alias(f"{name}_{suffix}")
-        for name in ("price", "stock")
-        for suffix, statistic in {
-            "mean": _mean(name),
-            "median": F.lit(0.0),
-            "min": F.min(name),
-            "max": F.max(name),
-        }.items()
-    ]
-    totals = products.agg(
+    return products.agg(
         *_product_totals(),
         *spreads,
-        leader["label"].alias("top_product"),
+        F.min_by(label, F.struct(-stock_value(), "id")).alias("top_product"),
         F.zeroifnull(F.max(stock_value())).alias("top_value"),
     )
-    # A subquery cannot stand among aggregates, so the medians fill their places afterwards.
-    return totals.withColumns(
-        {f"{name}_median": F.zeroifnull(F.try_element_at(medians.scalar(), F.lit(name))) for name in ("price", "stock")}
-    )
 
 
 def order_summary(orders: DataFrame) -> DataFrame:

@@ -19,9 +19,6 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], by: Sequence[s
     A range sort spreads the rows, also those of one group, over all partitions. Each partition numbers its own
     rows and is then shifted by the sizes of the partitions before it.
     """
-    rows, is_small = check_single_task(rows)
-    if is_small:
-        return rows.withColumn("position", F.row_number().over(Window.partitionBy(*by).orderBy(*order)).cast("bigint") - 1)
     # Stored, because the range boundaries are sampled anew whenever the sort is planned again.
     numbered = materialize(rows.orderBy(*by, *order).withColumn("_row", F.monotonically_increasing_id()))
     numbered = numbered.withColumn("_part", F.shiftright("_row", _ROW_BITS))
@@ -33,8 +30,13 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], by: Sequence[s
     )
 
 
-def with_place(rows: DataFrame, order: Sequence[Column | str], by: Sequence[str] = (), name: str = "place") -> DataFrame:
-    """Add a ranking that runs from 1."""
+def with_place(
+    rows: DataFrame, order: Sequence[Column | str], by: Sequence[str] = (), name: str = "place"
+) -> DataFrame:
+    """Add a ranking that runs from 1: by a plain window if the rows prove to be few, else `with_position`."""
+    rows, is_small = check_single_task(rows)
+    if is_small:
+        return rows.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
     return with_position(rows, order, by).withColumn(name, (F.col("position") + 1).cast("int")).drop("position")
 
 

@@ -1,17 +1,19 @@
 """Size checks, hot-key detection, and a join that stays balanced when one key holds much of a table."""
 
+import re
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.runtime import materialize
 
-# A table of up to this many stored bytes is not worth spreading over several tasks.
-SINGLE_TASK_SETTING = "spark.shelfcast.singleTaskBytes"
-SINGLE_TASK_BYTES = 1 << 20
-
+_COALESCING_SWITCHES = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
+_PARTITION_SIZES = (
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+)
 _SAMPLE_ABOVE_BYTES = 1 << 32
 _SAMPLE_FRACTION = 0.01
 
@@ -30,8 +32,10 @@ def check_size(rows: DataFrame, limit: int) -> tuple[DataFrame, bool]:
 
 
 def check_single_task(rows: DataFrame) -> tuple[DataFrame, bool]:
-    """`check_size` against the session's `SINGLE_TASK_SETTING`."""
-    return check_size(rows, int(rows.sparkSession.conf.get(SINGLE_TASK_SETTING, str(SINGLE_TASK_BYTES))))
+    """`check_size` against the size below which adaptive execution would merge the rows into one task anyway."""
+    spark = rows.sparkSession
+    coalesces = all(spark.conf.get(setting).lower() == "true" for setting in _COALESCING_SWITCHES)
+    return check_size(rows, min(_byte_setting(spark, setting) for setting in _PARTITION_SIZES) if coalesces else -1)
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
@@ -49,30 +53,44 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     return dict(counts.select("key", F.ceil(share * slots).alias("pieces")).where(F.col("pieces") > 1).collect())
 
 
-def pieces_of(keys: Sequence[str], hot: Mapping[int, int]) -> Column:
-    """For each row, the number of pieces that `hot_keys` gave its key; 1 for an ordinary key."""
-    table = F.create_map(*(F.lit(number).cast("bigint") for number in chain.from_iterable(hot.items())))
-    key = F.xxhash64(*keys)
-    return F.when(key.isin(list(hot)), table[key]).otherwise(1)
-
-
 def lookup(
-    facts: DataFrame, dimension: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "left"
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "left",
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join facts to a dimension with one row per key; `how` is left, inner, left_semi or left_anti.
 
     The dimension is broadcast if its size passes the session's broadcast threshold. Otherwise the facts of each
     hot key are salted by their `spread_by` columns, which should tell them apart, and only the dimension rows
-    of those keys are copied.
+    of those keys are copied. Finding the hot keys takes a pass over the facts; if those are costly to compute,
+    `skewed_like` names a cheaper table with much the same keys.
     """
-    threshold = facts.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    threshold = _byte_setting(facts.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
     dimension, is_small = check_size(dimension, threshold)
     if is_small:
         return facts.join(F.broadcast(dimension), list(on), how)
-    hot = hot_keys(facts, on)
+    hot = hot_keys(facts if skewed_like is None else skewed_like, on)
     if not hot:
         return facts.join(dimension, list(on), how)
-    pieces = pieces_of(on, hot)
-    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), pieces))
-    copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    # Both sides must hash a key alike, also where the dimension stores it in another type.
+    salts = _salt_count(F.xxhash64(*(F.col(key).cast(facts.schema[key].dataType) for key in on)), hot)
+    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
+    copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")
+
+
+def _salt_count(key_hash: Column, hot: Mapping[int, int]) -> Column:
+    """Pieces are rounded up to a power of two, so that a row needs a few set probes however many keys are hot."""
+    by_count = defaultdict(list)
+    for key, pieces in hot.items():
+        by_count[1 << (pieces - 1).bit_length()].append(key)
+    return F.coalesce(*(F.when(key_hash.isin(keys), count) for count, keys in by_count.items()), F.lit(1))
+
+
+def _byte_setting(spark: SparkSession, name: str) -> int:
+    """A size setting such as `10MB`, `1m` or `-1`, in bytes."""
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(name).strip().lower()).groups()
+    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators.demand import PRODUCT_DAY
-from shelfcast.operators.ordering import shuffled, with_position
+from shelfcast.operators.ordering import shuffled, with_place, with_position
+from shelfcast.runtime import materialize
 
 TRAIN, VALIDATION, TEST = SPLITS = ("train", "validation", "test")
 # The shares of all rows at which the training and the validation period end.
@@ -54,14 +55,15 @@ class Chronology:
         return [Cut(places[at][0], codes[places[at]]) if at in places else Cut() for at in positions]
 
     def _place(self, position: int) -> tuple[int, int]:
+        """The day of the row at a position, and the row's place from 1 within that day."""
         index = bisect_right(self._starts, position) - 1
-        return self._days[index], position - self._starts[index]
+        return self._days[index], position - self._starts[index] + 1
 
     def _codes_at(self, places: set[tuple[int, int]]) -> dict[tuple[int, int], str]:
-        days, offsets = zip(*places)
-        ordered = with_position(self._keys.where(F.col("epoch_day").isin(*days)), ["stock_code"], by=["epoch_day"])
-        found = ordered.where(F.col("position").isin(*offsets)).collect()
-        return {(row.epoch_day, row.position): row.stock_code for row in found}
+        days, in_day = zip(*places)
+        ordered = with_place(self._keys.where(F.col("epoch_day").isin(*days)), ["stock_code"], by=["epoch_day"])
+        found = ordered.where(F.col("place").isin(*in_day)).collect()
+        return {(row.epoch_day, row.place): row.stock_code for row in found}
 
 
 def split_label(rows: DataFrame, ends: tuple[float, float] = SPLIT_ENDS) -> Column:
@@ -71,6 +73,12 @@ def split_label(rows: DataFrame, ends: tuple[float, float] = SPLIT_ENDS) -> Colu
     return F.when(train_end.follows(), TRAIN).when(validation_end.follows(), VALIDATION).otherwise(TEST)
 
 
+def with_split(rows: DataFrame) -> DataFrame:
+    """Add the `split_label` as `split`. The rows are stored first, since finding the cuts scans them twice."""
+    stored = materialize(rows)
+    return stored.withColumn("split", split_label(stored))
+
+
 def in_split(*splits: str) -> Column:
     return F.col("split").isin(*splits)
 

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from shelfcast.functions.calendar import month_name
 from shelfcast.operators import cleaning, demand, encoding, quality, sequences, splits
 from shelfcast.operators.demand import HISTORY_FEATURES, PRODUCT_DAY
-from shelfcast.operators.features import FEATURES, TARGET, FeatureSet, FeatureState, build_features
+from shelfcast.operators.features import FEATURES, TARGET, FeatureState, build_features
 from shelfcast.operators.metrics import error_measures
 from shelfcast.operators.outliers import iqr_profile
 from shelfcast.operators.splits import TRAIN, in_split
-from shelfcast.plans.inputs import read_clean_lines, read_counted_lines, read_features, read_history
+from shelfcast.plans.inputs import read_clean_lines, read_feature_keys, read_features, read_graded_lines, read_history
 from shelfcast.runtime import concurrently, materialize, new_folder
 from shelfcast.sources import files
 from shelfcast.sources.feature_files import export_splits, load_state, save_features, save_state
@@ -31,18 +31,18 @@ def ingest_invoice_files(spark: SparkSession, data_dir: str, out_dir: str | None
 def clean_invoice_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save the invoice lines without repeats, gaps, cancellations and non-positive amounts, and what was removed."""
     out_dir = out_dir or new_folder(spark, "cleaning")
-    counted = read_counted_lines(spark, data_dir)
+    graded = materialize(read_graded_lines(spark, data_dir))
     clean, _ = concurrently(
         spark,
-        partial(write_table, cleaning.clean_counted_lines(counted), f"{out_dir}/clean_lines"),
-        partial(write_csv, cleaning.audit(counted), f"{out_dir}/cleaning_audit"),
+        partial(write_table, cleaning.graded_clean(graded), f"{out_dir}/clean_lines"),
+        partial(write_csv, cleaning.audit(graded), f"{out_dir}/cleaning_audit"),
     )
     return clean
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the invoice lines that each cleaning rule removes and the values that each column lacks."""
-    return cleaning.audit(cleaning.count_copies(read_table(spark, data_dir, INVOICE_LINES)))
+    return cleaning.audit(read_graded_lines(spark, data_dir))
 
 
 def product_day_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,16 +64,21 @@ def prepare_demand_features(
     as CSV, the dictionaries and scaling, and reports on cleaning and on price outliers, which are not removed.
     """
     out_dir = out_dir or new_folder(spark, "features")
-    counted = read_counted_lines(spark, data_dir)
-    history = materialize(demand.demand_history(cleaning.clean_counted_lines(counted)))
-    built = build_features(history, fit_on_train)
-    rows = materialize(built.rows)
-    quality.require_quality(rows, (TARGET, *FEATURES))
-    concurrently(
+    used = ("stock_code", "invoice_ts", "quantity", "unit_price", "country", "grade")
+    graded = materialize(read_graded_lines(spark, data_dir).select(*used))
+    history = materialize(demand.with_full_history(demand.daily_demand(cleaning.graded_clean(graded))))
+    features = build_features(history, fit_on_train)
+    quality.require_quality(features.rows, (TARGET, *FEATURES))
+
+    def save() -> DataFrame:
+        saved = save_features(features, out_dir)
+        export_splits(saved, f"{out_dir}/csv")
+        return saved
+
+    rows, *_ = concurrently(
         spark,
-        lambda: save_features(FeatureSet(rows, built.state), out_dir),
-        lambda: export_splits(rows, f"{out_dir}/csv"),
-        lambda: write_csv(cleaning.audit(counted), f"{out_dir}/cleaning_audit"),
+        save,
+        lambda: write_csv(cleaning.audit(graded), f"{out_dir}/cleaning_audit"),
         lambda: write_csv(iqr_profile(history, ["unit_price"]), f"{out_dir}/price_outliers"),
     )
     return rows
@@ -84,7 +89,8 @@ def label_dictionaries(spark: SparkSession, data_dir: str, out_dir: str | None =
     out_dir = out_dir or new_folder(spark, "dictionaries")
     labels = {name: F.col(name) for name in ("stock_code", "country", "customer_id")}
     labels["month_name"] = month_name(demand.sale_date())
-    return write_table(encoding.fit_dictionaries(read_clean_lines(spark, data_dir), labels), f"{out_dir}/line_dictionaries")
+    sales = cleaning.sales(read_table(spark, data_dir, INVOICE_LINES))
+    return write_table(encoding.fit_dictionaries(sales, labels), f"{out_dir}/line_dictionaries")
 
 
 def encode_with_train_state(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -94,7 +100,7 @@ def encode_with_train_state(spark: SparkSession, data_dir: str, out_dir: str | N
     """
     state_dir = f"{out_dir or new_folder(spark, 'encoding')}/train_state"
     scaled = ("unit_price", "line_count")
-    rows = _split_history(spark, data_dir, *scaled)
+    rows = splits.with_split(read_history(spark, data_dir).select(*PRODUCT_DAY, *scaled))
     train = rows.where(in_split(TRAIN))
     dictionary = encoding.fit_dictionaries(train, {"stock_code": F.col("stock_code")})
     save_state(FeatureState(dictionary, encoding.fit_scaling(train, scaled)), state_dir)
@@ -117,7 +123,7 @@ def encode_with_train_state(spark: SparkSession, data_dir: str, out_dir: str | N
 def verify_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report nulls, infinities and constant columns in the demand features, before and after the warm-up is cut."""
     checked = (TARGET, "unit_price", "line_count", *HISTORY_FEATURES)
-    rows = demand.with_history(product_day_demand(spark, data_dir))
+    rows = demand.with_history(demand.daily_totals(read_clean_lines(spark, data_dir)))
     quality.require_layout(rows, checked)
     return quality.check_values(rows, checked, {"before": F.lit(True), "after": demand.is_warmed_up()})
 
@@ -130,20 +136,22 @@ def sequence_windows(spark: SparkSession, data_dir: str, length: int = sequences
 
 def sample_sequence_windows(spark: SparkSession, data_dir: str, size: int = 1024) -> DataFrame:
     """Draw a repeatable sample of exactly `size` windows from each split, for a quick trial run."""
-    windows = materialize(sequences.window_targets(_split_history(spark, data_dir, TARGET)))
-    return sequences.sample_per_split(windows, size).select(
+    rows = splits.with_split(read_history(spark, data_dir).select(*PRODUCT_DAY, TARGET))
+    return sequences.sample_per_split(materialize(sequences.window_targets(rows)), size).select(
         *PRODUCT_DAY, "split", F.col(TARGET).alias("label"), "split_windows"
     )
 
 
 def expanding_folds(spark: SparkSession, data_dir: str, folds: int = splits.FOLDS) -> DataFrame:
     """Assign the training rows to time folds, each of which validates on the rows after those it trains on."""
-    return splits.expanding_folds(_split_history(spark, data_dir).where(in_split(TRAIN)).drop("split"), folds)
+    rows = splits.with_split(read_feature_keys(spark, data_dir))
+    return splits.expanding_folds(rows.where(in_split(TRAIN)).drop("split"), folds)
 
 
 def shuffled_folds(spark: SparkSession, data_dir: str, folds: int = splits.FOLDS) -> DataFrame:
     """Deal the training rows at random, but repeatably, into folds of equal size."""
-    return splits.shuffled_folds(_split_history(spark, data_dir, TARGET).where(in_split(TRAIN)).drop("split"), folds)
+    rows = splits.with_split(read_history(spark, data_dir).select(*PRODUCT_DAY, TARGET))
+    return splits.shuffled_folds(rows.where(in_split(TRAIN)).drop("split"), folds)
 
 
 def history_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -157,7 +165,7 @@ def history_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def forecastable_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the products that can be forecast, and whether they have enough history for a window model."""
-    products = read_history(spark, data_dir).groupBy("stock_code")
+    products = read_feature_keys(spark, data_dir).groupBy("stock_code")
     return products.agg(
         F.max("sale_date").alias("last_date"),
         F.count("*").alias("feature_rows"),
@@ -167,15 +175,10 @@ def forecastable_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_demand_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each store product whether it can be forecast and how many sale days its stock would last."""
-    return demand.stock_cover(read_table(spark, data_dir, STORE_PRODUCTS), product_day_demand(spark, data_dir))
+    daily = demand.daily_totals(read_clean_lines(spark, data_dir))
+    return demand.stock_cover(read_table(spark, data_dir, STORE_PRODUCTS), daily)
 
 
 def baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score six naive forecasters on every product: the bar that a trained model has to clear."""
     return error_measures(demand.naive_forecasts(read_history(spark, data_dir)), by=["model", "stock_code"])
-
-
-def _split_history(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """The keys of the feature rows with their split and the given columns. Nothing else is computed."""
-    rows = materialize(read_history(spark, data_dir).select(*PRODUCT_DAY, *columns))
-    return rows.withColumn("split", splits.split_label(rows))

@@ -10,7 +10,7 @@ from shelfcast.operators.demand import sale_date, with_line_calendar, with_line_
 from shelfcast.operators.distribution import value_counts
 from shelfcast.operators.ordering import top
 from shelfcast.operators.outliers import Fences
-from shelfcast.plans.inputs import AMOUNTS, read_clean_lines, read_counted_lines, read_inliers, read_line_amounts
+from shelfcast.plans.inputs import AMOUNTS, read_clean_lines, read_graded_lines, read_inliers, read_line_amounts
 from shelfcast.runtime import concurrently, materialize, new_folder, records_table
 from shelfcast.sources.results import write_csv, write_report, write_table
 
@@ -38,12 +38,12 @@ def line_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def explore_invoice_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Describe every numeric variable of the inliers, and save them with reports on nulls and outliers."""
     out_dir = out_dir or new_folder(spark, "exploration")
-    counted = read_counted_lines(spark, data_dir)
-    lines = with_line_features(cleaning.clean_counted_lines(counted))
+    graded = materialize(read_graded_lines(spark, data_dir))
+    lines = with_line_features(cleaning.graded_clean(graded))
     profile, _ = concurrently(
         spark,
         lambda: write_report(outliers.iqr_profile(lines, AMOUNTS), f"{out_dir}/outlier_profile"),
-        lambda: write_csv(cleaning.audit(counted), f"{out_dir}/cleaning_audit"),
+        lambda: write_csv(cleaning.audit(graded), f"{out_dir}/cleaning_audit"),
     )
     inliers = lines.where(~Fences.from_profile(profile).is_outlier())
     statistics, _ = concurrently(

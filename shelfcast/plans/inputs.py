@@ -22,8 +22,8 @@ def read_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_lines(read_table(spark, data_dir, INVOICE_LINES))
 
 
-def read_counted_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(cleaning.count_copies(read_table(spark, data_dir, INVOICE_LINES)))
+def read_graded_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.grade(read_table(spark, data_dir, INVOICE_LINES))
 
 
 def read_line_amounts(spark: SparkSession, data_dir: str, *columns: str) -> tuple[DataFrame, Fences]:
@@ -42,11 +42,18 @@ def read_inliers(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame
 
 
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return demand.demand_history(read_clean_lines(spark, data_dir))
+    return demand.with_full_history(demand.daily_totals(read_clean_lines(spark, data_dir)))
+
+
+def read_feature_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product-days that have features. Repeated lines cannot change which they are, so they are left in."""
+    sales = cleaning.sales(read_table(spark, data_dir, INVOICE_LINES))
+    return demand.with_full_history(demand.daily_totals(sales)).select(*demand.PRODUCT_DAY)
 
 
 def read_features(spark: SparkSession, data_dir: str) -> FeatureSet:
-    return build_features(materialize(read_history(spark, data_dir)))
+    daily = demand.daily_demand(read_clean_lines(spark, data_dir))
+    return build_features(materialize(demand.with_full_history(daily)))
 
 
 def open_workspace(

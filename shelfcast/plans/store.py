@@ -88,8 +88,8 @@ def validate_checkouts(spark: SparkSession, data_dir: str, out_dir: str | None =
 def admit_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Accept or reject each submitted order against the catalog, and save the accepted ones as pending orders."""
     out_dir = out_dir or new_folder(spark, "admission")
-    requests = checkout.distinct_requests(read_table(spark, data_dir, ORDER_REQUESTS))
-    decided = materialize(checkout.admit(requests, catalog.name_owners(read_table(spark, data_dir, STORE_PRODUCTS))))
+    requests = materialize(checkout.distinct_requests(read_table(spark, data_dir, ORDER_REQUESTS)))
+    decided = checkout.admit(requests, catalog.name_owners(read_table(spark, data_dir, STORE_PRODUCTS)))
     accepted = F.col("outcome") == checkout.ACCEPTED
     refused = decided.where(~accepted).select(*requests.columns, "outcome", "failed_item")
     concurrently(
@@ -163,7 +163,7 @@ def replay_store(
     edited, deductions, _ = concurrently(
         spark,
         lambda: materialize(catalog.merge_catalog(products.rows, edits)),
-        lambda: fulfilment.deductions_by_product(products.rows, edits, orders.rows, undeducted),
+        lambda: materialize(fulfilment.deductions_by_product(products.rows, edits, orders.rows, undeducted)),
         lambda: orders.write_next(fulfilment.merge_statuses(orders.rows, statuses), out_dir, actions, STATUSES),
     )
     final = fulfilment.deduct_since_last_change(edited, deductions)

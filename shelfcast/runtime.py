@@ -83,18 +83,6 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         file_system.delete(location, True)
 
 
-@contextmanager
-def cached(*frames: DataFrame) -> Iterator[None]:
-    """Keep `frames` in memory for the block. Their lineage stays, so lost partitions are recomputed."""
-    for frame in frames:
-        frame.persist()
-    try:
-        yield
-    finally:
-        for frame in frames:
-            frame.unpersist()
-
-
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side. All of them finish before the first failure is raised."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:

@@ -27,13 +27,14 @@ def load_state(spark: SparkSession, folder: str) -> FeatureState:
     return FeatureState(spark.read.schema(DICTIONARY_SCHEMA).parquet(f"{folder}/dictionaries"), scaling)
 
 
-def save_features(features: FeatureSet, folder: str) -> None:
-    """Write the rows as Parquet, partitioned by split so that training reads only the periods it needs."""
-    concurrently(
+def save_features(features: FeatureSet, folder: str) -> DataFrame:
+    """Write the state and the rows, partitioned so that training reads only the splits it needs. Returns the rows."""
+    saved, _ = concurrently(
         features.rows.sparkSession,
-        partial(features.rows.write.mode("overwrite").partitionBy("split").parquet, f"{folder}/splits"),
+        partial(write_table, features.rows, f"{folder}/splits", partition_by="split"),
         partial(save_state, features.state, folder),
     )
+    return saved
 
 
 def load_features(spark: SparkSession, folder: str) -> FeatureSet:

@@ -22,10 +22,10 @@ CSV_DIALECT = {
 STRICT_CSV = {**CSV_DIALECT, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write Parquet and return a scan of it, so that later steps do not compute `rows` again."""
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

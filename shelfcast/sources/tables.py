@@ -24,8 +24,11 @@ def require_columns(present: Iterable[str], required: Iterable[str], source: str
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Scan a table with its declared schema. Spark would read an absent column as nulls, so that is checked first."""
-    _read_as_stored(spark, data_dir, table)
-    return spark.read.schema(table.ddl).parquet(table.path(data_dir))
+    schema, stored = table.schema, _read_as_stored(spark, data_dir, table)
+    if stored.select(*schema.names).schema.simpleString() != schema.simpleString():
+        # The Parquet reader cannot convert, say, a wider decimal. This does, and fails on a value that does not fit.
+        return stored.to(schema)
+    return spark.read.schema(schema).parquet(table.path(data_dir))
 
 
 def read_export(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:

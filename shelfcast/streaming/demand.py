@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.forecasting.bundle import Bundle
 from shelfcast.forecasting.serving import FORECAST_COLUMNS, forecast
-from shelfcast.operators.cleaning import is_complete, is_sale
+from shelfcast.operators.cleaning import sales
 from shelfcast.operators.demand import LAGS, PRODUCT_DAY, ROLLING, WARM_UP_DAYS, sale_date, with_history
 from shelfcast.streaming.batch_table import BatchTable
 from shelfcast.streaming.feeds import StreamJob
@@ -40,7 +40,8 @@ def demand_history(lines: DataFrame, folder: str) -> StreamJob:
 
     as_text = F.to_json(F.struct(*(F.col(name).cast("string") for name in lines.columns)))
     new_sales = (
-        lines.where(is_complete() & is_sale() & F.col("stock_code").isNotNull())
+        sales(lines)
+        .where(F.col("stock_code").isNotNull())
         .select("stock_code", sale_date().alias("sale_date"), "quantity", F.unhex(F.sha2(as_text, 256)).alias("digest"))
         .dropDuplicates(["digest"])
         .drop("digest")

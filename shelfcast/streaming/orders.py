@@ -105,8 +105,8 @@ def order_intake(requests: DataFrame, products: DataFrame, folder: str) -> Strea
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         refusal = F.array_remove(F.array("outcome"), checkout.ACCEPTED)
-        checked = checkout.admit(checkout.check_contacts(batch), owners)
-        decided = materialize(checked.withColumn("reasons", F.concat("errors", refusal)))
+        decided = checkout.check_contacts(checkout.admit(batch, owners))
+        decided = decided.withColumn("reasons", F.concat("errors", refusal))
         passed = decided.where(F.size("reasons") == 0).withColumn("customer_phone", F.col("phone_digits"))
         new_orders = checkout.as_store_orders(passed, "request_id", F.size("item_list").alias("item_lines"))
         concurrently(

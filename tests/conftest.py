@@ -6,7 +6,6 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from shelfcast.operators.skew import SINGLE_TASK_SETTING
 from shelfcast.runtime import build_session
 from tests import made_up
 from tests.support import write_tables
@@ -35,7 +34,8 @@ def spark() -> Iterator[SparkSession]:
 def spread(spark: SparkSession) -> SparkSession:
     """A session that treats every table as too large to broadcast or to keep in one task."""
     session = spark.newSession()
-    session.conf.set(SINGLE_TASK_SETTING, "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "5")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return session
 

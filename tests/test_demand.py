@@ -8,12 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.operators import cleaning, demand, encoding, quality, sequences, splits
-from shelfcast.operators.features import FEATURE_COLUMNS, build_features
+from shelfcast.operators.features import FEATURE_COLUMNS
 from shelfcast.operators.metrics import error_measures
 from shelfcast.plans import demand as jobs
 from shelfcast.plans import demand_sql
-from shelfcast.plans.inputs import read_history
-from shelfcast.runtime import materialize, records_table
+from shelfcast.runtime import records_table
 from shelfcast.sources.feature_files import load_features
 from shelfcast.sources.schemas import INVOICE_LINES
 from shelfcast.sources.tables import MissingColumnsError
@@ -86,8 +85,9 @@ def test_scaling_uses_the_population_deviation_and_zeroes_constants(spark):
     assert scaled == [(pytest.approx(-1.224745), 0), (0, 0), (pytest.approx(1.224745), 0)]
 
 
-def test_fitting_on_train_keeps_later_days_out_of_the_state(spark, awkward_data):
-    features = build_features(materialize(read_history(spark, awkward_data)), fit_on_train=True)
+def test_fitting_on_train_keeps_later_days_out_of_the_state(spark, awkward_data, tmp_path):
+    jobs.prepare_demand_features(spark, awkward_data, str(tmp_path), fit_on_train=True)
+    features = load_features(spark, str(tmp_path))
     moments = features.rows.where("split = 'train'").agg(F.avg("lag_1"), F.stddev_pop("lag_1")).first()
     assert tuple(moments) == pytest.approx((0, 1), abs=1e-9)
     assert features.state.dictionaries.where("label = 'late'").isEmpty()

@@ -20,13 +20,12 @@ few_examples = settings(max_examples=4, deadline=None, derandomize=True, phases=
 
 
 @pytest.fixture
-def uncoalesced(spread):
-    """Leaves the shuffle partitions as they are, so that their sizes show how evenly the rows were dealt."""
-    spread.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+def wide(spread):
+    """Has enough shuffle partitions for their sizes to show how evenly the rows were dealt."""
+    usual = spread.conf.get("spark.sql.shuffle.partitions")
     spread.conf.set("spark.sql.shuffle.partitions", "32")
     yield spread
-    spread.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    spread.conf.set("spark.sql.shuffle.partitions", "8")
+    spread.conf.set("spark.sql.shuffle.partitions", usual)
 
 
 def skewed(spark, rows=30_000):
@@ -52,14 +51,14 @@ def test_lookup_equals_a_plain_join(session, how):
     assert tuples(lookup(facts, dimension, ["key"], ["id"], how)) == tuples(facts.join(dimension, "key", how))
 
 
-def test_lookup_spreads_a_hot_key(uncoalesced):
-    facts = skewed(uncoalesced)
+def test_lookup_spreads_a_hot_key(wide):
+    facts = skewed(wide)
     dimension = facts.groupBy("key").agg(F.max("id").alias("attribute"))
     assert largest_task_share(lookup(facts, dimension, ["key"], ["id"]), "attribute") < 0.15
 
 
-def test_timeline_spreads_a_hot_key(uncoalesced):
-    rows = Timeline.of(skewed(uncoalesced), ["key"], "id").fold(earlier=total(F.lit(1))).rows
+def test_timeline_spreads_a_hot_key(wide):
+    rows = Timeline.of(skewed(wide), ["key"], "id").fold(earlier=total(F.lit(1))).rows
     assert largest_task_share(rows, "earlier") < 0.15
     assert rows.where((F.col("key") == -1) & (F.col("earlier") * 2 != F.col("id"))).isEmpty()
 
@@ -99,8 +98,8 @@ def test_a_fold_can_build_on_an_earlier_one(session):
     assert tuples(peaks, "seq", "peak") == list(enumerate(accumulate(accumulate(values), max)))
 
 
-def test_positions_restart_in_each_group_and_cross_partitions(uncoalesced):
-    rows = uncoalesced.range(3000).select((F.col("id") % 3).alias("group"), "id")
+def test_positions_restart_in_each_group_and_cross_partitions(wide):
+    rows = wide.range(3000).select((F.col("id") % 3).alias("group"), "id")
     assert with_position(rows, ["id"], by=["group"]).where("position != id div 3").isEmpty()
     assert with_position(rows, [F.desc("id")]).where("position != 2999 - id").isEmpty()
 
