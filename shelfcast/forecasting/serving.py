@@ -48,7 +48,8 @@ def tabular_inputs(requests: DataFrame, history: DataFrame, state: FeatureState)
     return (
         with_calendar(unpacked, F.col("target_day"), state)
         .withColumn("status", _status(unknown_product=F.col("latest").isNotNull()))
-        .select("request_id", "stock_code", "target_day", "status", F.when(_succeeded(), feature_vector()).alias("inputs"))
+        .withColumn("inputs", F.when(_succeeded(), feature_vector()))
+        .select("request_id", "stock_code", "target_day", "status", "inputs")
     )
 
 

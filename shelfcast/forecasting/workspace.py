@@ -1,6 +1,11 @@
 """Where the steps of a forecasting run leave their results for each other."""
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+from shelfcast.sources import files
 
 
 @dataclass(frozen=True)
@@ -47,3 +52,21 @@ class Workspace:
 
     def predictions(self, name: str) -> str:
         return f"{self.root}/models/{name}/predictions"
+
+
+@dataclass(frozen=True)
+class Winner:
+    """The record that publishing starts from. Its `metrics` come from rows that the model was not fitted on."""
+
+    model: str
+    location: str
+    sequence_length: int | None
+    metrics: dict[str, float]
+    params: dict[str, Any] = field(default_factory=dict)
+
+    @classmethod
+    def load(cls, spark: SparkSession, workspace: Workspace) -> "Winner":
+        return cls(**files.read_json(spark, workspace.winner))
+
+    def save(self, spark: SparkSession, workspace: Workspace) -> None:
+        files.write_json(spark, workspace.winner, asdict(self))

@@ -112,7 +112,10 @@ def with_full_history(daily: DataFrame) -> DataFrame:
 
 def naive_forecasts(history: DataFrame) -> DataFrame:
     """One `prediction` per product-day and `model`, for each of the `NAIVE_FORECASTERS`."""
-    return history.unpivot([*PRODUCT_DAY, "quantity"], list(NAIVE_FORECASTERS), "model", "prediction")
+    # Unlike unpivot, stack keeps the partitioning by product for the aggregation that usually follows.
+    cells = (cell for name in NAIVE_FORECASTERS for cell in (F.lit(name), F.col(name).cast("double")))
+    forecasts = F.stack(F.lit(len(NAIVE_FORECASTERS)), *cells)
+    return history.select(*PRODUCT_DAY, "quantity", forecasts.alias("model", "prediction"))
 
 
 def stock_cover(products: DataFrame, daily: DataFrame) -> DataFrame:

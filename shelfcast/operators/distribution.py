@@ -132,7 +132,8 @@ def density_curves(counts: DataFrame, by: Sequence[str] = ("variable",), points:
     kernels = (
         moments.rows.where(F.col("low") < F.col("high"))
         .withColumn("bandwidth", F.sqrt(F.col("squares") / (n - 1)) * n**-0.2)
-        .groupBy(*by, "n", "low", "high", "bandwidth", F.floor((value - F.col("low")) / bandwidth * _KERNELS_PER_BANDWIDTH))
+        .withColumn("kernel", F.floor((value - F.col("low")) / bandwidth * _KERNELS_PER_BANDWIDTH))
+        .groupBy(*by, "n", "low", "high", "bandwidth", "kernel")
         .agg(F.sum(weight).alias("weight"), (F.sum(weight * value) / F.sum(weight)).alias("centre"))
     )
     x = F.col("low") + F.col("point") * (F.col("high") - F.col("low")) / (points - 1)
@@ -162,5 +163,6 @@ def _interpolate(low: Column, high: Column, n: Column, share: float) -> Column:
 
 def _quartile_aggregates() -> list[Column]:
     return [
-        _interpolate(*map(F.max, _neighbours(share)), F.max("n"), share).alias(name) for name, share in QUARTILES.items()
+        _interpolate(*map(F.max, _neighbours(share)), F.max("n"), share).alias(name)
+        for name, share in QUARTILES.items()
     ]

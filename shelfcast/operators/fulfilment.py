@@ -9,7 +9,7 @@ from shelfcast.operators.intervals import least_open
 from shelfcast.operators.logs import STORED, entries, has_op, replay_from
 from shelfcast.operators.orders import COMPLETED, STATUSES, has_status, order_items
 from shelfcast.operators.skew import lookup
-from shelfcast.operators.timeline import Timeline, latest
+from shelfcast.operators.timeline import Timeline, highest, latest
 from shelfcast.runtime import materialize
 
 
@@ -21,14 +21,14 @@ def judge_status_actions(orders: DataFrame, actions: DataFrame) -> DataFrame:
     problem = first_failure({"invalid_status": has_status(*STATUSES), "unknown_order": F.col("order_id").isNotNull()})
     requested = entries(actions, has_op("status"), "order_id", "status").withColumn("rejection", problem)
     well_formed = F.col("rejection").isNull()
-    previous = F.col("previous_status")
     return (
         replay_from(orders.select(F.col("id").alias("order_id"), "status"), requested.where(well_formed), "order_id")
-        .fold(previous_status=latest("status"))
+        .fold(previous_status=latest("status"), is_known=highest(has_op(STORED)))
         .rows.where(~has_op(STORED))
-        .withColumn("rejection", F.when(previous.isNull(), "unknown_order"))
+        .withColumn("rejection", first_failure({"unknown_order": F.col("is_known")}))
+        .drop("is_known")
         .unionByName(requested.where(~well_formed), allowMissingColumns=True)
-        .withColumn("completes", well_formed & has_status(COMPLETED) & (previous != COMPLETED))
+        .withColumn("completes", well_formed & has_status(COMPLETED) & (F.col("previous_status") != COMPLETED))
     )
 
 

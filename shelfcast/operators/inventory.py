@@ -31,9 +31,14 @@ def with_product(orders: DataFrame, products: DataFrame, lines: DataFrame) -> Da
     return lookup(orders, described, ["product_id"], spread_by=["id"])
 
 
+def product_listing(products: DataFrame, lines: DataFrame) -> DataFrame:
+    shown = ("name", "sku", "line_name", "stock", "min_stock", "price")
+    described = with_line_name(products, lines)
+    return described.select(F.col("id").alias("product_id"), *shown, stock_value().alias("stock_value"))
+
+
 def low_stock(products: DataFrame, lines: DataFrame) -> DataFrame:
-    low = with_line_name(products.where(is_low()), lines)
-    return low.select(F.col("id").alias("product_id"), "name", "sku", "line_name", "stock", "min_stock")
+    return product_listing(products.where(is_low()), lines).drop("price", "stock_value")
 
 
 def stock_by_line(products: DataFrame, lines: DataFrame) -> DataFrame:

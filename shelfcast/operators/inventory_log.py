@@ -27,9 +27,8 @@ def vet_products(actions: DataFrame, products: DataFrame, lines: DataFrame) -> D
     Any create claims its id, even a rejected one, but only an accepted one claims its SKU. So SKUs are settled
     last, among the creates that passed everything else. Deletes free nothing.
     """
-    creates = entries(actions, has_op(CREATE), "ts", "product_id", "line_id", "name", "sku", *AMOUNTS).withColumns(
-        {name: trimmed_or_null(F.col(name)) for name in ("name", "sku")} | {name: F.zeroifnull(name) for name in AMOUNTS}
-    )
+    creates = entries(actions, has_op(CREATE), "ts", "product_id", "line_id", "name", "sku", *AMOUNTS)
+    creates = creates.fillna(0, AMOUNTS).withColumns({name: trimmed_or_null(F.col(name)) for name in ("name", "sku")})
     known_lines = lines.select(F.col("id").alias("line_id"), F.lit(True).alias("has_line"))
     with_line = lookup(creates, known_lines, ["line_id"], spread_by=["seq"])
     first_ids = _first_claims(creates, products.select(F.col("id").alias("product_id")), "product_id")
@@ -82,8 +81,9 @@ def price_orders(actions: DataFrame, products: DataFrame) -> DataFrame:
     ).withColumn("outcome", F.when(has_op(ORDER), problem))
     well_formed = F.col("outcome").isNull()
     unit_price = F.when(is_accepted(), F.col("current_price"))
+    stored = products.select(F.col("id").alias("product_id"), "price")
     return (
-        replay_from(products.select(F.col("id").alias("product_id"), "price"), requested.where(well_formed), "product_id")
+        replay_from(stored, requested.where(well_formed), "product_id")
         .fold(alive=is_alive(), current_price=latest("price"))
         .rows.where(has_op(ORDER))
         .withColumn("outcome", first_failure({"unknown_product": F.col("alive")}, otherwise=ACCEPTED))

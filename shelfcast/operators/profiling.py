@@ -68,11 +68,12 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     pairs = list(combinations(varying, 2))
     found = rows.agg(*(_correlation(a, b, moments) for a, b in pairs)).first() if pairs else ()
     known = {frozenset([name]): 1.0 for name in varying} | dict(zip(map(frozenset, pairs), found))
-    return records_table(
-        rows.sparkSession,
-        [{"variable_a": a, "variable_b": b, "correlation": known.get(frozenset([a, b]))} for a in columns for b in columns],
-        "variable_a string, variable_b string, correlation double",
-    )
+    cells = [
+        {"variable_a": a, "variable_b": b, "correlation": known.get(frozenset([a, b]))}
+        for a in columns
+        for b in columns
+    ]
+    return records_table(rows.sparkSession, cells, "variable_a string, variable_b string, correlation double")
 
 
 def _moments(name: str) -> Column:
@@ -92,7 +93,9 @@ def _correlation(a: str, b: str, moments: Row) -> Column:
     return covariance / (moments[a].deviation * moments[b].deviation)
 
 
-def sum_by_period(daily: DataFrame, periods: Mapping[str, Column], period_name: str, measures: Sequence[str]) -> DataFrame:
+def sum_by_period(
+    daily: DataFrame, periods: Mapping[str, Column], period_name: str, measures: Sequence[str]
+) -> DataFrame:
     """Roll daily figures up to several grains at once. `periods` maps each `grain` to the period of a day."""
     labelled = daily.select(*measures, *(period.cast("string").alias(grain) for grain, period in periods.items()))
     return (

@@ -45,7 +45,8 @@ def score_matrix(
 def fold_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save the mean, deviation and range of every validation measure of each model."""
     out_dir = out_dir or new_folder(spark, "scores")
-    return write_report(scores.summarize(_current_scores(spark, data_dir, *METRICS), METRICS), f"{out_dir}/fold_summary")
+    summary = scores.summarize(_current_scores(spark, data_dir, *METRICS), METRICS)
+    return write_report(summary, f"{out_dir}/fold_summary")
 
 
 def score_distributions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -126,7 +127,8 @@ def compare_models(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def compare_baselines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run `compare_models` on the six naive forecasters, by their absolute error on every single product-day."""
     out_dir = out_dir or new_folder(spark, "comparison")
-    errors = naive_forecasts(read_history(spark, data_dir)).withColumn("mae", F.abs(F.col("quantity") - F.col("prediction")))
+    forecasts = naive_forecasts(read_history(spark, data_dir))
+    errors = forecasts.withColumn("mae", F.abs(F.col("quantity") - F.col("prediction")))
     return save_comparison(errors, PRODUCT_DAY, "mae", out_dir)
 
 

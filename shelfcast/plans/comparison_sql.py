@@ -48,7 +48,8 @@ WITH runs AS (
 SELECT *, row_number() OVER (ORDER BY rmse, mae, r2 DESC, model)::INT AS place_by_rmse,
        row_number() OVER (ORDER BY r2 DESC, rmse, mae, mape, training_time, model)::INT AS place_by_r2,
        row_number() OVER (ORDER BY rmse, r2 DESC, mae, training_time, model)::INT AS place_by_rmse_r2
-FROM (SELECT * FROM runs WHERE rmse IS NOT NULL QUALIFY row_number() OVER (PARTITION BY model ORDER BY rmse, run_no) = 1)
+FROM (SELECT * FROM runs QUALIFY row_number() OVER (PARTITION BY model ORDER BY rmse, run_no) = 1)
+WHERE rmse IS NOT NULL
 """
 
 _BAND = """CASE WHEN abs({0}) < {1} THEN 'Despreciable' WHEN abs({0}) < {2} THEN 'Pequeño'

@@ -33,9 +33,7 @@ def inventory_report(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Save every product with its line, stock, minimum, price and value, by name, and a summary of them."""
     out_dir = out_dir or new_folder(spark, "inventory-report")
     products = read_export(spark, data_dir, INVENTORY_PRODUCTS)
-    listing = inventory.with_line_name(products, read_export(spark, data_dir, PRODUCT_LINES)).select(
-        F.col("id").alias("product_id"), "name", "sku", "line_name", *AMOUNTS, inventory.stock_value().alias("stock_value")
-    )
+    listing = inventory.product_listing(products, read_export(spark, data_dir, PRODUCT_LINES))
     reports = {
         "product_listing": listing.orderBy("name", "product_id"),
         "product_summary": inventory.product_summary(products),
@@ -79,7 +77,8 @@ def inventory_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def low_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the products whose stock is below their minimum."""
-    return inventory.low_stock(read_export(spark, data_dir, INVENTORY_PRODUCTS), read_export(spark, data_dir, PRODUCT_LINES))
+    products = read_export(spark, data_dir, INVENTORY_PRODUCTS)
+    return inventory.low_stock(products, read_export(spark, data_dir, PRODUCT_LINES))
 
 
 def stock_by_line(spark: SparkSession, data_dir: str) -> DataFrame:

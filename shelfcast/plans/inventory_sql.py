@@ -80,3 +80,23 @@ ORPHANS = f"""
 UNION ALL
 {_ORPHANS_OF.format(child="inventory_products", key="line_id", parent="product_lines", op="delete_line")}
 """
+
+_VIOLATIONS_OF = """
+SELECT '{table}' AS table_name, 'unique' AS rule, column_name, value, count(*) AS row_count
+FROM (UNPIVOT (SELECT {unique} FROM {table}) ON COLUMNS(*) INTO NAME column_name VALUE value)
+GROUP BY ALL HAVING count(*) > 1
+UNION ALL
+SELECT '{table}', 'required', column_name, NULL, gaps
+FROM (
+    UNPIVOT (SELECT count(*) - count(COLUMNS(* EXCLUDE ({optional}))) FROM {table})
+    ON COLUMNS(*) INTO NAME column_name VALUE gaps
+)
+WHERE gaps > 0
+"""
+VIOLATIONS = f"""
+{_VIOLATIONS_OF.format(table="product_lines", unique="id", optional="description")}
+UNION ALL
+{_VIOLATIONS_OF.format(table="inventory_products", unique="id, sku", optional="line_id, sku")}
+UNION ALL
+{_VIOLATIONS_OF.format(table="inventory_orders", unique="id", optional="product_id, note")}
+"""

@@ -34,7 +34,9 @@ REPORT_COLUMNS = "section_no int, section string, available boolean, item string
 log = logging.getLogger(__name__)
 
 
-def assemble_final_report(spark: SparkSession, data_dir: str, out_dir: str | None = None, refresh: bool = True) -> DataFrame:
+def assemble_final_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, refresh: bool = True
+) -> DataFrame:
     """Gather the statistics, model comparisons, fold scores, trials and test results in `out_dir` into one report.
 
     It has a row per section, item and field. A section that was never saved is one row marked as not available.

@@ -104,7 +104,8 @@ def status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the count and share of each order status: the store's three, and whichever the inventory has."""
     store = sales.status_shares(read_table(spark, data_dir, STORE_ORDERS).where(has_status(*STATUSES)))
     inventory = sales.status_shares(read_table(spark, data_dir, INVENTORY_ORDERS))
-    return store.select(F.lit("store").alias("source"), "*").unionByName(inventory.withColumn("source", F.lit("inventory")))
+    sources = {"store": store, "inventory": inventory}
+    return DataFrame.unionByName(*(shares.select(F.lit(name).alias("source"), "*") for name, shares in sources.items()))
 
 
 def top_items_sold(spark: SparkSession, data_dir: str, count: int = TOP_ITEMS) -> DataFrame:

@@ -41,9 +41,15 @@ def forecast_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_forecast(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, bundle_dir: str | None = None
 ) -> DataFrame:
-    """Answer and save every forecast request, with a reading of each forecast against the typical invoice line."""
+    """Answer and save every forecast request, and read each forecast against the bundle's baseline.
+
+    A bundle that this job publishes itself takes the quantity of a typical invoice line as its baseline.
+    """
     out_dir = out_dir or new_folder(spark, "forecasts")
-    bundle = Bundle.load(spark, bundle_dir) if bundle_dir else train_and_publish(spark, data_dir, out_dir, line_baseline=True)
+    if bundle_dir:
+        bundle = Bundle.load(spark, bundle_dir)
+    else:
+        bundle = train_and_publish(spark, data_dir, out_dir, line_baseline=True)
     return _save_forecasts(spark, data_dir, out_dir, bundle)
 
 

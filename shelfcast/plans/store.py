@@ -113,7 +113,9 @@ def apply_order_statuses(
         lambda: orders.write_next(fulfilment.merge_statuses(orders.rows, applied(judged)), out_dir, actions, STATUSES),
         lambda: write_table(rejected(judged), f"{out_dir}/rejected_status_actions"),
     )
-    return merged.select(F.col("id").alias("order_id"), "old_status", "status", "valid_actions", "completions", "last_seq")
+    return merged.select(
+        F.col("id").alias("order_id"), "old_status", "status", "valid_actions", "completions", "last_seq"
+    )
 
 
 def rejected_seller_actions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,9 @@ from shelfcast.operators.catalog import CATEGORY_KEYWORDS
 from shelfcast.plans.sales_sql import KNOWN_STATUSES, WITH_ORDERS
 
 _TRIMMED = r"regexp_replace({}, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g')"
-_NAME_OWNERS = "(SELECT * FROM store_products QUALIFY row_number() OVER (PARTITION BY name ORDER BY created_at, id) = 1)"
+_NAME_OWNERS = """(
+    SELECT * FROM store_products QUALIFY row_number() OVER (PARTITION BY name ORDER BY created_at, id) = 1
+)"""
 _STATUS_CHANGES = f"""(
     SELECT seq, order_id AS id, action.status AS new_status,
            action.status = 'Completado'
@@ -47,7 +49,7 @@ WITH requests AS (
     FROM requests
 ), checked AS (
     SELECT request_id, sum(quantity)::BIGINT AS item_units, sum(wanted.price * quantity) AS item_total,
-           bool_and(coalesce(name IS NOT NULL AND quantity >= 1 AND wanted.price >= 0 AND isfinite(wanted.price), false))
+           bool_and((name IS NOT NULL AND quantity >= 1 AND wanted.price >= 0 AND isfinite(wanted.price)) IS TRUE)
                AS well_formed,
            min(place) FILTER (stock IS NULL OR stock < quantity) AS first_failure,
            arg_min(if(stock IS NULL, 'unknown_product', 'insufficient_stock'), place)

@@ -22,7 +22,7 @@ def storefront_catalog(actions: DataFrame, products: DataFrame, folder: str) ->
     the last are maxima. A late delete can make any create the origin, so the creates are kept as well.
     """
     spark = actions.sparkSession
-    creates = BatchTable(spark, f"{folder}/creates", f"product_id string, version {_VERSION}", ("product_id", "version"))
+    creates = BatchTable(spark, f"{folder}/creates", f"product_id string, version {_VERSION}")
     catalog = BatchTable(
         spark,
         f"{folder}/catalog",
@@ -48,7 +48,7 @@ def storefront_catalog(actions: DataFrame, products: DataFrame, folder: str) ->
         )
         deletes = touched.select("product_id", "deleted_seq")
         first_creates = (
-            lookup(creates.versions(batch_id + 1), deletes, ["product_id"], ["version"], "inner")
+            lookup(creates.read(batch_id + 1), deletes, ["product_id"], ["version"], "inner")
             .where(F.col("deleted_seq").isNull() | (F.col("version.seq") > F.col("deleted_seq")))
             .groupBy("product_id")
             .agg(F.min("version").alias("first_create"))
@@ -58,8 +58,10 @@ def storefront_catalog(actions: DataFrame, products: DataFrame, folder: str) ->
 
     def result() -> DataFrame:
         present = catalog.read().where(F.col("origin").isNotNull())
-        current = present.select("product_id", F.greatest("origin", "last_update").alias("current"))
-        return current.select("product_id", *(f"current.{name}" for name in _SHOWN), F.col("current.seq").alias("last_seq"))
+        current = F.greatest("origin", "last_update")
+        shown = (current[name].alias(name) for name in _SHOWN)
+        return present.select("product_id", *shown, current["seq"].alias("last_seq"))
 
     valid = actions.where(has_op(*PRODUCT_OPS) & field_problem().isNull())
-    return StreamJob(valid.select("product_id", "op", F.struct("seq", *_SHOWN).alias("version")), folder, on_batch, result)
+    versions = valid.select("product_id", "op", F.struct("seq", *_SHOWN).alias("version"))
+    return StreamJob(versions, folder, on_batch, result)

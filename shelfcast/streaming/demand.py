@@ -36,7 +36,8 @@ def demand_history(lines: DataFrame, folder: str) -> StreamJob:
             .agg(*(F.sum(name).alias(name) for name in ("quantity", "line_count")), F.bool_or("is_new").alias("is_new"))
         )
         reach = Window.partitionBy("stock_code").orderBy("sale_date").rowsBetween(-WARM_UP_DAYS, 0)
-        table.write(with_history(series).withColumn("changed", F.bool_or("is_new").over(reach)).where("changed"), batch_id)
+        changed = with_history(series).withColumn("changed", F.bool_or("is_new").over(reach)).where("changed")
+        table.write(changed, batch_id)
 
     as_text = F.to_json(F.struct(*(F.col(name).cast("string") for name in lines.columns)))
     new_sales = (

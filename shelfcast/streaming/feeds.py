@@ -16,7 +16,9 @@ BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 
 
-def read_feed(spark: SparkSession, data_dir: str, table: Table, work_dir: str, batches: int = BACKLOG_BATCHES) -> DataFrame:
+def read_feed(
+    spark: SparkSession, data_dir: str, table: Table, work_dir: str, batches: int = BACKLOG_BATCHES
+) -> DataFrame:
     """A stream of a table that takes what is already there in about `batches` batches, then any files added later.
 
     A stream cannot take part of a file. A table that is one single file is therefore first cut into consecutive
@@ -29,7 +31,8 @@ def read_feed(spark: SparkSession, data_dir: str, table: Table, work_dir: str, b
     else:
         folder, files_per_batch = f"{work_dir}/deliveries", 1
         if not files.exists(spark, f"{folder}/_SUCCESS"):
-            stored.write.mode("overwrite").option("maxRecordsPerFile", math.ceil(stored.count() / batches)).parquet(folder)
+            rows_per_piece = math.ceil(stored.count() / batches)
+            stored.write.mode("overwrite").option("maxRecordsPerFile", rows_per_piece).parquet(folder)
     return spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 

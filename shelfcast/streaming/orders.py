@@ -47,7 +47,8 @@ def order_board(actions: DataFrame, orders: DataFrame, folder: str) -> StreamJob
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         arrived = batch.groupBy("id").agg(F.max(F.struct("seq", "status")).alias("new"))
-        known = statuses.read_matching(arrived.select("id"), batch_id).select("id", F.struct("seq", "status").alias("old"))
+        known = statuses.read_matching(arrived.select("id"), batch_id)
+        known = known.select("id", F.struct("seq", "status").alias("old"))
         is_newer = F.col("old").isNull() | (F.col("new.seq") > F.col("old.seq"))
         changes = materialize(arrived.join(known, "id", "left").where(is_newer))
         leaves = F.struct(F.coalesce("old.status", "status").alias("status"), F.lit(-1).alias("sign"))
@@ -66,7 +67,8 @@ def order_board(actions: DataFrame, orders: DataFrame, folder: str) -> StreamJob
             + F.when(F.col("plus_infinities") > 0, math.inf).otherwise(0.0)
             + F.when(F.col("minus_infinities") > 0, -math.inf).otherwise(0.0)
         )
-        return board.read().where(F.col("order_count") > 0).select(*DAY_AND_STATUS, "order_count", amount.alias("amount"))
+        occupied = board.read().where(F.col("order_count") > 0)
+        return occupied.select(*DAY_AND_STATUS, "order_count", amount.alias("amount"))
 
     valid = actions.where(has_op("status") & has_status(*STATUSES) & F.col("order_id").isNotNull())
     return StreamJob(valid.select(F.col("order_id").alias("id"), "seq", "status"), folder, on_batch, result)

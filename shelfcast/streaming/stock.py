@@ -54,7 +54,8 @@ def stock_levels(actions: DataFrame, products: DataFrame, folder: str) -> Stream
         levels.write(updated, batch_id)
 
     def result() -> DataFrame:
-        return levels.read().where(~F.col("deleted")).select("product_id", "stock", "min_stock", is_low().alias("is_low"))
+        remaining = levels.read().where(~F.col("deleted"))
+        return remaining.select("product_id", "stock", "min_stock", is_low().alias("is_low"))
 
     return StreamJob(actions.drop("line_id", "name", "sku", "status", "note"), folder, on_batch, result)
 
@@ -72,10 +73,8 @@ def _rewind_and_replay(touched: DataFrame, movements: DataFrame, ledger: BatchTa
     # As a constant, the earliest seq of all lets the scan skip the older files of the ledger.
     earliest = touched.agg(F.min("rewind_seq")).first()[0]
     recent = ledger.versions(batch_id).where(F.col("seq") >= earliest)
-    rewinds = touched.select("product_id", "rewind_seq")
-    undone = materialize(
-        ledger.newest(lookup(recent, rewinds, ["product_id"], ["seq"], "inner").where(F.col("seq") >= F.col("rewind_seq")))
-    )
+    recent = lookup(recent, touched.select("product_id", "rewind_seq"), ["product_id"], spread_by=["seq"], how="inner")
+    undone = materialize(ledger.newest(recent.where(F.col("seq") >= F.col("rewind_seq"))))
     rewound = undone.groupBy("product_id").agg(F.min_by("stock_before", "seq").alias("rewound_stock"))
     openings = touched.join(rewound, "product_id", "left").select(
         "product_id", F.coalesce("rewound_stock", "stock").alias("level")

@@ -106,7 +106,18 @@ def invoice_lines(random: Random) -> list[Record]:
 
 def forecast_requests(random: Random) -> list[Record]:
     codes = ["HOT", "HOT", "HOT", "a", "a ", " a", "𝄞", "short", "late", "", None]
-    dates = [None, "", " ", "2024-02-29", "2025-02-29", "2025-07-06", "2020-12-31", "2025-3-7", "2025-03-07 ", "0000-01-01"]
+    dates = [
+        None,
+        "",
+        " ",
+        "2024-02-29",
+        "2025-02-29",
+        "2025-07-06",
+        "2020-12-31",
+        "2025-3-7",
+        "2025-03-07 ",
+        "0000-01-01",
+    ]
     rows = [{"stock_code": random.choice(codes), "target_date": random.choice(dates)} for _ in range(120)]
     return _log(random, rows, "request_id", "requested_at")
 
@@ -118,7 +129,9 @@ def fold_scores(random: Random) -> list[Record]:
             for product in range(15 - run_no):
                 for fold in range(1, 56 if product == 0 else 6):
                     noise = random.randrange(5) if product % 2 else random.random() * 4
-                    scores = {name: random.randrange(64) / 4 for name in ("mae", "mse", "r2", "mape", "loss", "val_loss")}
+                    scores = {
+                        name: random.randrange(64) / 4 for name in ("mae", "mse", "r2", "mape", "loss", "val_loss")
+                    }
                     scores["rmse"] = 2.0 if product == 1 else noise + handicap // 2
                     if random.random() < 0.15:
                         scores[random.choice(list(scores))] = random.choice([None, math.nan, math.inf])
@@ -146,7 +159,10 @@ def store_products(random: Random) -> list[Record]:
 
 def store_orders(random: Random) -> list[Record]:
     def item() -> Record:
-        fields = {"name": random.choice([*NAMES, "Unknown", None]), "quantity": random.choice([1, 2, 3, 7, 0, -4, None])}
+        fields = {
+            "name": random.choice([*NAMES, "Unknown", None]),
+            "quantity": random.choice([1, 2, 3, 7, 0, -4, None]),
+        }
         fields["price"] = random.choice([1, 2.5, 0.1, None])
         return {name: value for name, value in fields.items() if random.random() < 0.93}
 
@@ -173,16 +189,20 @@ def order_requests(random: Random) -> list[Record]:
         return good if random.random() < 0.8 else random.choice(odd)
 
     def item() -> Record | None:
-        name = mostly(random.choice(NAMES), "Unknown", "Unknown", None)
-        return mostly({"name": name, "quantity": mostly(1, 10, 11, 500, 0, None), "price": mostly(2.5, 0.1, 3.0, *ODD_PRICES)}, *spare)
+        fields = {
+            "name": mostly(random.choice(NAMES), "Unknown", "Unknown", None),
+            "quantity": mostly(1, 10, 11, 500, 0, None),
+            "price": mostly(2.5, 0.1, 3.0, *ODD_PRICES),
+        }
+        free_gifts = [{"name": "Bowl", "quantity": 1, "price": 0.0}] * 5
+        return mostly(fields, None, *free_gifts)
 
-    spare = [None, *[{"name": "Bowl", "quantity": 1, "price": 0.0}] * 5]
     rows = [
         {
-            "customer_name": mostly("Made Up", None, "", " \tAb　", "a b", "𝄞𝄞", "​ab"),
+            "customer_name": mostly("Made Up", None, "", "\u00a0\tAb\u3000", "a b", "𝄞𝄞", "\u200bab"),
             "customer_email": mostly("a.b+c@shop.example", None, " a@b.co", "a@b.c", "a@b.co\n", "ñ@b.co", "a@@b.co"),
             "customer_phone": mostly("+00 (111) 222-3", None, "", "00011122", "０００１１１２２２", "٠٠٠111222", "²00011122"),
-            "shipping_address": mostly("1 Invented Street", None, "  123456789 ", "123456789🏠"),
+            "shipping_address": mostly("1 Invented Street", None, "  123456789\u2028", "123456789🏠"),
             "item_list": mostly([item() for _ in range(random.randint(1, 3))], None, []),
         }
         for _ in range(200)
@@ -193,12 +213,18 @@ def order_requests(random: Random) -> list[Record]:
 def seller_actions(random: Random) -> list[Record]:
     def status_action() -> Record:
         order_id = f"order-with-a-long-id-{random.choice([0, random.randrange(85), random.randrange(85)])}"
-        return {"op": "status", "order_id": _rarely_null(random, order_id), "status": _rarely_null(random, random.choice(STATUSES))}
+        return {
+            "op": "status",
+            "order_id": _rarely_null(random, order_id),
+            "status": _rarely_null(random, random.choice(STATUSES)),
+        }
 
     def product_action() -> Record:
         return {
             "op": random.choice(["create", "create", "update", "update", "update", "delete", "preview", "stored"]),
-            "product_id": _rarely_null(random, f"product-{random.choice([0, random.randrange(45), random.randrange(45)])}"),
+            "product_id": _rarely_null(
+                random, f"product-{random.choice([0, random.randrange(45), random.randrange(45)])}"
+            ),
             "stock_code": random.choice([None, "new"]),
             "name": _rarely_null(random, random.choice(NAMES)),
             "description": random.choice(TEXTS),
@@ -237,7 +263,10 @@ def inventory_products(random: Random) -> list[Record]:
             "line_id": _line_id(random),
             "name": random.choice(NAMES),
             "sku": random.choice([None, f"SKU-{number}", f"SKU-{number}"]),
-            **{name: Decimal(random.choice(["0", "0.5", "3", "3", "12.25", "30", "-3"])) for name in ("stock", "min_stock")},
+            **{
+                name: Decimal(random.choice(["0", "0.5", "3", "3", "12.25", "30", "-3"]))
+                for name in ("stock", "min_stock")
+            },
             "price": Decimal(random.choice(["0", "0.05", "1.99", "9999999999.99"])),
             **_stamps(random),
         }
@@ -272,12 +301,12 @@ def inventory_actions(random: Random) -> list[Record]:
             "op": op,
             "product_id": f"item-{random.randrange(1, 110)}" if op == "delete" else _item_id(random),
             "line_id": _line_id(random),
-            "name": random.choice([" New ", "New", "New", "New", "New", "\t", None]),
+            "name": random.choice([" New\u00a0", "New", "New", "New", "New", "\t", None]),
             "sku": random.choice([None, " ", "hot", " hot ", "HOT", f"SKU-{random.randrange(200)}"]),
             **{name: amount() for name in ("stock", "min_stock", "price")},
             "quantity": _rarely_null(random, Decimal(random.randrange(-12, 40)) / 4),
             "status": random.choice([None, "cancelada", ""]),
-            "note": random.choice([None, " ", " urgent\n"]),
+            "note": random.choice([None, "\u00a0", " urgent\n"]),
         }
 
     return _log(random, [action() for _ in range(1000)])
@@ -296,7 +325,9 @@ def _line_id(random: Random) -> object:
 
 
 def _stamps(random: Random) -> Record:
-    return {name: START + timedelta(random.randrange(90), random.randrange(86_400)) for name in ("created_at", "updated_at")}
+    return {
+        name: START + timedelta(random.randrange(90), random.randrange(86_400)) for name in ("created_at", "updated_at")
+    }
 
 
 def _log(random: Random, rows: list[Record], order: str = "seq", time: str = "ts") -> list[Record]:

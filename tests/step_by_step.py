@@ -88,7 +88,10 @@ def _change_product(products: dict[str, Record], action: Record) -> None:
         return
     if not 0 <= action["price"] < math.inf or action["stock"] < 0:
         return
-    values = pick(action, "name", "price", "stock") | {"description": action["description"] or "", "last_seq": action["seq"]}
+    values = pick(action, "name", "price", "stock") | {
+        "description": action["description"] or "",
+        "last_seq": action["seq"],
+    }
     if action["op"] == "create" and key not in products:
         products[key] = pick(action, "product_id", "stock_code", "image_data") | values
     elif action["op"] == "update" and key in products:
@@ -144,7 +147,9 @@ def priced_orders(data_dir: str) -> list[Record]:
         elif action["op"] == "update" and key in prices and action["price"] is not None:
             prices[key] = action["price"]
         elif action["op"] == "order":
-            order = pick(action, "seq", "product_id", "quantity", "unit_price", "total") | {"note": _tidy(action["note"])}
+            order = pick(action, "seq", "product_id", "quantity", "unit_price", "total") | {
+                "note": _tidy(action["note"])
+            }
             order["status"] = "pendiente" if action["status"] is None else action["status"]
             if key is None:
                 order["outcome"] = "no_product"
@@ -203,7 +208,11 @@ def _replay_inventory(data_dir: str, accepted_creates: dict[int, Record]) -> tup
 
 
 def _entry(action: Record, before: Decimal, after: Decimal, shortfall: Decimal) -> Record:
-    return pick(action, "seq", "product_id", "op") | {"stock_before": before, "stock_after": after, "shortfall": shortfall}
+    return pick(action, "seq", "product_id", "op") | {
+        "stock_before": before,
+        "stock_after": after,
+        "shortfall": shortfall,
+    }
 
 
 def _tidy(text: str | None) -> str | None:

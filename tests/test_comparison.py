@@ -1,12 +1,16 @@
 """The statistical tests on a worked example, their corner cases, and what the jobs save."""
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.forecasting.significance import save_comparison
 from shelfcast.operators import friedman, scores, wilcoxon
 from shelfcast.operators.blocks import Blocks
-from shelfcast.plans import comparison, report
-from tests.support import frame, read_csv, tuples
+from shelfcast.operators.demand import NAIVE_FORECASTERS
+from shelfcast.plans import comparison, demand_sql, report
+from tests import by_hand
+from tests.support import frame, read_csv, run_sql, tuples
 
 # RMSE of six models on five folds, for which the results of all tests are known independently.
 WORKED_EXAMPLE = {
@@ -41,12 +45,22 @@ def test_friedman_and_nemenyi_on_the_worked_example(example):
     test = friedman.friedman_test(example)
     assert tuples(test, "statistic", "p_value", "critical_difference") == [about(12.657143, 0.026813, 3.372165)]
     assert tuples(friedman.nemenyi_pairs(test).where("significant"), "model_a", "model_b") == [("a", "e"), ("a", "f")]
-    assert tuples(friedman.rank_groups(test), "mean_rank", "group_no") == [(1, 1), (3, 1), (4, 1), (4.2, 1), (4.4, 2), (4.4, 2)]
+    assert tuples(friedman.rank_groups(test), "mean_rank", "group_no") == [
+        (1, 1),
+        (3, 1),
+        (4, 1),
+        (4.2, 1),
+        (4.4, 2),
+        (4.4, 2),
+    ]
 
 
 def test_wilcoxon_and_effect_sizes_on_the_worked_example(example):
     pairs = wilcoxon.signed_rank_tests(example).join(wilcoxon.effect_sizes(example), ["model_a", "model_b"])
-    found = {row[:2]: row[2:] for row in tuples(pairs, "model_a", "model_b", "statistic", "p_value", "p_adjusted", "cohens_d", "cliffs_delta")}
+    found = {
+        row[:2]: row[2:]
+        for row in tuples(pairs, "model_a", "model_b", "statistic", "p_value", "p_adjusted", "cohens_d", "cliffs_delta")
+    }
     assert found["c", "d"] == about(3, 0.3125, 1, -0.622, -0.04)
     assert found["a", "f"] == about(0, 0.0625, 0.9375, -1.574, -0.2)
     assert len(found) == 15 and pairs.where("significant").isEmpty()
@@ -69,19 +83,26 @@ def test_friedman_is_undefined_without_any_order(spark, by_model):
 
 def test_a_higher_r2_wins_and_far_tails_are_zero(spark, tmp_path):
     table = long_scores(spark, {"high": range(100, 300, 2), "low": range(100)}, "r2")
-    verdict = comparison.save_comparison(table, ["fold"], "r2", str(tmp_path))
+    verdict = save_comparison(table, ["fold"], "r2", str(tmp_path))
     assert tuples(verdict) == [(2, 100, 100.0, 0.0, True, "high", 1, 1)]
-    assert [(row["p_value"], row["winner"], row["dominance"]) for row in read_csv(tmp_path / "wilcoxon")] == [("0.0", "high", "1.0")]
-    assert {row["model"]: row["mean_rank"] for row in read_csv(tmp_path / "mean_ranks")} == {"high": "1.0", "low": "2.0"}
-    matrices = {name: sorted(tuple(row.values()) for row in read_csv(tmp_path / name)) for name in ("p_value_matrix", "significance_matrix")}
+    (pair,) = read_csv(tmp_path / "wilcoxon")
+    assert (pair["p_value"], pair["winner"], pair["dominance"]) == ("0.0", "high", "1.0")
+    assert {row["model"]: row["mean_rank"] for row in read_csv(tmp_path / "mean_ranks")} == {
+        "high": "1.0",
+        "low": "2.0",
+    }
+    matrices = {
+        name: sorted(tuple(row.values()) for row in read_csv(tmp_path / name))
+        for name in ("p_value_matrix", "significance_matrix")
+    }
     assert matrices["p_value_matrix"] == [("high", "1.0", "0.0"), ("low", "0.0", "1.0")]
     assert matrices["significance_matrix"] == [("high", "0", "1"), ("low", "1", "0")]
     assert len(read_csv(tmp_path / "nemenyi")) == 1
 
     even = long_scores(spark, {"a": (1, 2), "b": (2, 1)})
-    comparison.save_comparison(even, ["fold"], "rmse", str(tmp_path))
+    save_comparison(even, ["fold"], "rmse", str(tmp_path))
     assert read_csv(tmp_path / "nemenyi") == []
-    comparison.save_comparison(even, ["fold"], "rmse", f"{tmp_path}/fresh")
+    save_comparison(even, ["fold"], "rmse", f"{tmp_path}/fresh")
     assert not (tmp_path / "fresh" / "nemenyi").exists()
 
 
@@ -91,7 +112,9 @@ def test_more_than_ten_models_use_the_normal_quantile(spark):
 
 
 def test_one_score_has_no_interval(spark):
-    assert tuples(scores.confidence_intervals(long_scores(spark, {"a": [2]}), "rmse")) == [("a", 1, 2, None, None, None, 1)]
+    assert tuples(scores.confidence_intervals(long_scores(spark, {"a": [2]}), "rmse")) == [
+        ("a", 1, 2, None, None, None, 1)
+    ]
 
 
 def test_a_cell_with_two_scores_is_an_error(spark):
@@ -107,12 +130,27 @@ def test_selection_policies_can_disagree(spark):
     assert dict(places.collect()) == {"a": [1, 3, 2], "b": [2, 2, 1], "c": [3, 1, 3]}
 
 
+def test_baselines_are_compared_on_every_product_day(spark, awkward_data, tmp_path):
+    history = pd.DataFrame(run_sql(demand_sql.DEMAND_HISTORY, awkward_data))
+    errors = history[sorted(NAIVE_FORECASTERS)].sub(history["quantity"], axis=0).abs()
+    verdict = comparison.compare_baselines(spark, awkward_data, str(tmp_path)).first()
+    assert (verdict.models, verdict.blocks, verdict.best_model) == (6, len(errors), errors.mean().idxmin())
+    assert verdict.statistic == pytest.approx(by_hand.friedman(errors)["statistic"])
+    for pair in read_csv(tmp_path / "wilcoxon"):
+        expected = by_hand.signed_ranks(errors[pair["model_a"]] - errors[pair["model_b"]], pairs=15)
+        assert {name: float(pair[name]) for name in expected} == pytest.approx(expected)
+
+
 def test_the_report_gathers_what_exists_and_marks_the_rest(spark, awkward_data, tmp_path):
     nothing = report.assemble_final_report(spark, awkward_data, str(tmp_path), refresh=False)
-    assert tuples(nothing, "section_no", "section", "available") == [(*entry, False) for entry in enumerate(report.SECTIONS, start=1)]
+    assert tuples(nothing, "section_no", "section", "available") == [
+        (*entry, False) for entry in enumerate(report.SECTIONS, start=1)
+    ]
 
     gathered = report.assemble_final_report(spark, awkward_data, str(tmp_path))
     assert tuples(gathered.where("NOT available"), "section") == [("fold_scores",), ("trained_models",), ("trials",)]
     means = tuples(gathered.where("section = 'ranking' AND field = 'mean'"), "item", "number")
-    assert dict(means) == pytest.approx(dict(tuples(comparison.confidence_intervals(spark, awkward_data), "model", "mean")))
+    assert dict(means) == pytest.approx(
+        dict(tuples(comparison.confidence_intervals(spark, awkward_data), "model", "mean"))
+    )
     assert len(read_csv(tmp_path / "final_report")) == gathered.count()

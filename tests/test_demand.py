@@ -34,7 +34,10 @@ def lines(spark, *changes):
 
 
 def product_days(spark, count, per_day=1):
-    rows = [(f"p{index % per_day}", date(2024, 1, 1) + timedelta(2 * (index // per_day)), index + 1) for index in range(count)]
+    rows = [
+        (f"p{index % per_day}", date(2024, 1, 1) + timedelta(2 * (index // per_day)), index + 1)
+        for index in range(count)
+    ]
     return frame(spark, "stock_code string, sale_date date, quantity bigint", rows)
 
 
@@ -102,9 +105,15 @@ def test_error_measures(spark):
 
 
 def test_the_gate_names_every_bad_feature(spark):
-    rows = frame(spark, "good int, gap double, wild double, flat int", [(1, math.nan, -math.inf, 7), (2, 1.0, 1.0, 7), (3, 2.0, 2.0, 7)])
+    rows = frame(
+        spark,
+        "good int, gap double, wild double, flat int",
+        [(1, math.nan, -math.inf, 7), (2, 1.0, 1.0, 7), (3, 2.0, 2.0, 7)],
+    )
     quality.require_quality(rows, ["good"])
-    with pytest.raises(quality.FeatureQualityError, match="^gap: 1 null.*wild: 0 null, 1 infinite.*flat.*constant: True$"):
+    with pytest.raises(
+        quality.FeatureQualityError, match="^gap: 1 null.*wild: 0 null, 1 infinite.*flat.*constant: True$"
+    ):
         quality.require_quality(rows, rows.columns)
 
 
@@ -163,7 +172,10 @@ def test_window_samples_are_exact_in_size_and_spread_over_time(spark, data, requ
 
 
 def test_shuffled_folds_are_even_mixed_and_independent_of_the_plan(spark, spread, small_data):
-    train = run_sql(f"{demand_sql.WITH_HISTORY} SELECT sale_date, stock_code, quantity FROM history WHERE split = 'train'", small_data)
+    train = run_sql(
+        f"{demand_sql.WITH_HISTORY} SELECT sale_date, stock_code, quantity FROM history WHERE split = 'train'",
+        small_data,
+    )
     columns = ("sale_date", "stock_code", "quantity", "fold")
     dealt = tuples(jobs.shuffled_folds(spark, small_data), *columns)
     assert dealt == tuples(jobs.shuffled_folds(spread, small_data), *columns)

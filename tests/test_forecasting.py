@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shelfcast.forecasting import learning, training, tuning, validation
 from shelfcast.forecasting.bundle import Bundle, publish
 from shelfcast.forecasting.models import FORECASTERS, examples_of, forecasters_named, score
-from shelfcast.forecasting.workspace import Workspace
+from shelfcast.forecasting.workspace import Winner, Workspace
 from shelfcast.operators.features import FEATURES
 from shelfcast.operators.quality import FeatureQualityError
 from shelfcast.plans import demand_sql, exploration_sql, serving, serving_sql, streams
@@ -61,7 +61,8 @@ def window_count(rows):
 
 
 @pytest.mark.parametrize(
-    ("job", "name", "look_back"), [(jobs.train_tabular_forecaster, "tabular_a", 0), (jobs.train_sequence_forecaster, "sequence", 10)]
+    ("job", "name", "look_back"),
+    [(jobs.train_tabular_forecaster, "tabular_a", 0), (jobs.train_sequence_forecaster, "sequence", 10)],
 )
 def test_forecasters_beat_the_mean_on_every_held_out_row(run, table, tmp_path, job, name, look_back):
     predictions = run(job).toPandas().sort_values(["sale_date", "stock_code"], ignore_index=True)
@@ -86,7 +87,9 @@ def test_unusable_splits_are_refused(spark, features, features_dir, tmp_path):
     with pytest.raises(FeatureQualityError, match="validation split has no examples"):
         training.require_trainable(features, window=200)
     with pytest.raises(FeatureQualityError, match="non-finite"):
-        training.require_trainable(features.withColumn("lag_1", F.when(F.col("day") == 1, math.nan).otherwise(0.0)), None)
+        training.require_trainable(
+            features.withColumn("lag_1", F.when(F.col("day") == 1, math.nan).otherwise(0.0)), None
+        )
     shutil.copytree(features_dir, tmp_path / "partial", ignore=shutil.ignore_patterns("split=test"))
     with pytest.raises(FileNotFoundError, match="split=test"):
         load_features(spark, f"{tmp_path}/partial")
@@ -124,7 +127,10 @@ def test_selection_needs_every_file_but_not_every_measure(spark, tmp_path):
     for name, scores in {"full": {"rmse": 1.0, "mae": 0.5}, "sparse": {"rmse": 1.0}}.items():
         Path(workspace.metrics(name)).parent.mkdir(parents=True)
         Path(workspace.metrics(name)).write_text(json.dumps({"validation": scores}))
-    assert tuples(training.select_model(spark, ["full", "sparse"], workspace), "place", "model", "mae") == [(1, "sparse", 0), (2, "full", 0.5)]
+    assert tuples(training.select_model(spark, ["full", "sparse"], workspace), "place", "model", "mae") == [
+        (1, "sparse", 0),
+        (2, "full", 0.5),
+    ]
     with pytest.raises(FileNotFoundError, match="untrained"):
         training.select_model(spark, ["full", "untrained"], workspace)
 
@@ -167,7 +173,10 @@ def test_tuning_draws_distinct_repeatable_trials_and_keeps_the_best(run, tmp_pat
 
     run(jobs.tune_models, models=["tabular_b"], trials=1)
     assert Counter(row["model"] for row in read_csv(tmp_path / "trials" / "csv")) == {"tabular_a": 5, "tabular_b": 1}
-    assert read_json(tmp_path / "best_settings.json")["tabular_a"] == {"params": json.loads(best.params), "score": best.score}
+    assert read_json(tmp_path / "best_settings.json")["tabular_a"] == {
+        "params": json.loads(best.params),
+        "score": best.score,
+    }
 
 
 def test_the_refitted_winner_beats_the_mean_and_can_be_published(spark, run, table, features_dir, tmp_path):
@@ -231,13 +240,13 @@ def test_a_bundle_describes_itself_and_is_replaced_whole(spark, run, table, feat
     assert (summary.version, summary.feature_order, summary.sequence_length) == ("1.1", list(FEATURES), None)
     assert (summary.products, summary.history_rows) == (len(days), days.clip(upper=10).sum())
 
-    winner = read_json(workspace.winner)
-    training.record_winner(spark, workspace, "lost", f"{tmp_path}/nowhere", None, winner["metrics"])
+    winner = Winner.load(spark, workspace)
+    replace(winner, location=f"{tmp_path}/nowhere").save(spark, workspace)
     with pytest.raises(FileNotFoundError, match="nowhere"):
         publish(workspace, feature_set)
     assert Bundle.load(spark, workspace.bundle).manifest["model"] == summary.model
 
-    training.record_winner(spark, workspace, "successor", winner["location"], None, winner["metrics"])
+    replace(winner, model="successor").save(spark, workspace)
     publish(workspace, feature_set)
     assert Bundle.load(spark, workspace.bundle).manifest["model"] == "successor"
 
@@ -251,7 +260,9 @@ def test_forecasts_apply_the_published_model_in_batch_and_as_a_stream(spark, spr
     moved = str(shutil.copytree(tmp_path / "batch" / "bundle", tmp_path / "moved"))
     bundle = Bundle.load(spark, moved)
     model = bundle.model.stages[0]
-    (baseline,) = run_sql(f"SELECT * FROM ({exploration_sql.INLIER_STATISTICS}) WHERE variable = 'quantity'", awkward_data)
+    (baseline,) = run_sql(
+        f"SELECT * FROM ({exploration_sql.INLIER_STATISTICS}) WHERE variable = 'quantity'", awkward_data
+    )
     expected = run_sql(serving_sql.FORECAST_INPUTS, awkward_data)
     for row in expected:
         row.update(model="tabular_a", prediction=None, band=None, low_confidence=None)
@@ -281,4 +292,6 @@ def test_window_forecasts_need_ten_real_rows(spark, awkward_data, tmp_path):
         elif len(history[row.stock_code]) < 10:
             assert (row.status, row.prediction) == ("short_history", None)
         else:
-            assert row.prediction == pytest.approx(model.coefficients.dot(np.ravel(history[row.stock_code])) + model.intercept)
+            assert row.prediction == pytest.approx(
+                model.coefficients.dot(np.ravel(history[row.stock_code])) + model.intercept
+            )

@@ -1,7 +1,7 @@
 """Column expressions, on known answers."""
 
 import math
-from datetime import date, datetime
+from datetime import date
 from random import Random
 
 import pytest
@@ -13,7 +13,8 @@ from tests.support import frame
 
 
 def apply(spark, function, kind, values):
-    return [row[0] for row in frame(spark, f"value {kind}", [(value,) for value in values]).select(function(F.col("value"))).collect()]
+    rows = frame(spark, f"value {kind}", [(value,) for value in values])
+    return [result for (result,) in rows.select(function(F.col("value"))).collect()]
 
 
 def test_calendar_features_around_new_year(spark):
@@ -51,12 +52,14 @@ def test_whole_numbers_keep_all_their_digits(spark):
 
 
 def test_nearest_cent_follows_the_exact_value(spark):
-    values = [thousandths / 1000 for thousandths in range(-3005, 3005, 10)] + [Random(seed).random() for seed in range(99)]
+    values = [thousandths / 1000 for thousandths in range(-3005, 3005, 10)] + [
+        Random(seed).random() for seed in range(99)
+    ]
     assert apply(spark, numbers.nearest_cent, "double", values) == [round(value, 2) for value in values]
 
 
 def test_trimming_knows_unicode_white_space(spark):
-    values = ["\t a b　\n", " ", "", None]
+    values = ["\t\u00a0a b\u3000\n", "\u00a0", "", None]
     assert apply(spark, text.trimmed_or_null, "string", values) == ["a b", None, None, None]
 
 
@@ -69,7 +72,12 @@ def test_list_order_decides_the_keyword(spark):
     def category(name):
         return text.first_keyword(name, ["bowl", "bird"], "other")
 
-    assert apply(spark, category, "string", ["BIRD Bowl", "Songbird", "Cup", None]) == ["bowl", "bird", "other", "other"]
+    assert apply(spark, category, "string", ["BIRD Bowl", "Songbird", "Cup", None]) == [
+        "bowl",
+        "bird",
+        "other",
+        "other",
+    ]
 
 
 def test_a_null_condition_breaks_its_rule(spark):
@@ -97,5 +105,11 @@ def test_student_critical_values(spark):
         return distributions.student_t_critical(freedom, 0.05)
 
     freedoms = [1, 2, 4, 30, 2500, 99_999, 100_000]
-    assert apply(spark, critical, "bigint", freedoms) == pytest.approx(list(map(by_hand.student_critical, freedoms)), rel=1e-8)
-    assert apply(spark, critical, "bigint", [0, 1, 10**12]) == [None, pytest.approx(math.tan(0.475 * math.pi)), pytest.approx(1.959964)]
+    assert apply(spark, critical, "bigint", freedoms) == pytest.approx(
+        list(map(by_hand.student_critical, freedoms)), rel=1e-8
+    )
+    assert apply(spark, critical, "bigint", [0, 1, 10**12]) == [
+        None,
+        pytest.approx(math.tan(0.475 * math.pi)),
+        pytest.approx(1.959964),
+    ]

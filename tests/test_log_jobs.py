@@ -7,10 +7,20 @@ from decimal import Decimal
 import pytest
 
 from shelfcast.operators import integrity, orders
-from shelfcast.plans import demand_sql, inventory, sales, store
+from shelfcast.plans import demand_sql, inventory, inventory_sql, sales, store
 from shelfcast.sources.schemas import INVENTORY_ORDERS, INVENTORY_PRODUCTS, STORE_ORDERS, STORE_PRODUCTS
 from shelfcast.sources.tables import read_export
-from tests.support import frame, read_csv, read_json, read_records, run_sql, tuples, write_tables
+from tests.support import (
+    assert_same_rows,
+    frame,
+    read_csv,
+    read_json,
+    read_records,
+    records,
+    run_sql,
+    tuples,
+    write_tables,
+)
 
 NOON = datetime(2025, 1, 1, 12)
 
@@ -39,7 +49,11 @@ def test_the_floor_acts_at_every_step(spark, tmp_path):
     changes = log(*({"op": "adjust", "product_id": "p", "quantity": Decimal(change)} for change in (-8, 4, -1)))
     data = write_tables(tmp_path, inventory_products=[{"id": "p", "stock": Decimal(5)}], inventory_actions=changes)
     ledger = inventory.stock_ledger(spark, data)
-    assert tuples(ledger, "seq", "stock_before", "stock_after", "shortfall") == [(0, 5, 0, 3), (1, 0, 4, 0), (2, 4, 3, 0)]
+    assert tuples(ledger, "seq", "stock_before", "stock_after", "shortfall") == [
+        (0, 5, 0, 3),
+        (1, 0, 4, 0),
+        (2, 4, 3, 0),
+    ]
 
 
 def test_setting_an_absent_item_does_not_add_it(spark, tmp_path):
@@ -85,7 +99,11 @@ def test_a_completion_takes_from_whoever_bears_the_name_just_then(spark, tmp_pat
         store_orders=[order(str(quantity), quantity) for quantity in (1, 2, 4, 8)],
         seller_actions=actions,
     )
-    assert tuples(store.replay_store(spark, data), "product_id", "stock") == [("middle", 89), ("new", 100), ("old", 100)]
+    assert tuples(store.replay_store(spark, data), "product_id", "stock") == [
+        ("middle", 89),
+        ("new", 100),
+        ("old", 100),
+    ]
 
 
 @pytest.mark.parametrize(
@@ -144,7 +162,9 @@ def test_admitted_orders_read_back_like_any_other_and_are_not_repeated(spark, aw
     assert tuples(accepted, "id") == first_ids == sorted(set(first_ids))
     assert accepted.schema == STORE_ORDERS.schema and accepted.dropna().count() == len(first_ids)
     for row in orders.typed_orders(accepted).collect():
-        assert row.created_ts and row.total_amount == pytest.approx(sum(item.price * item.quantity for item in row.item_list))
+        assert row.created_ts and row.total_amount == pytest.approx(
+            sum(item.price * item.quantity for item in row.item_list)
+        )
     rejected = spark.read.parquet(f"{tmp_path}/rejected_requests")
     assert tuples(rejected, "request_id", "outcome") == tuples(decided.where("status IS NULL"), "request_id", "outcome")
 
@@ -152,7 +172,9 @@ def test_admitted_orders_read_back_like_any_other_and_are_not_repeated(spark, aw
 def test_checkouts_are_saved_by_verdict(spark, awkward_data, tmp_path):
     checked = store.validate_checkouts(spark, awkward_data, str(tmp_path))
     accepted, rejected = (spark.read.parquet(f"{tmp_path}/{kind}_checkouts") for kind in ("accepted", "rejected"))
-    assert tuples(accepted, "request_id", "customer_phone") == tuples(checked.where("accepted"), "request_id", "phone_digits")
+    assert tuples(accepted, "request_id", "customer_phone") == tuples(
+        checked.where("accepted"), "request_id", "phone_digits"
+    )
     assert tuples(rejected, "request_id", "errors") == tuples(checked.where("NOT accepted"), "request_id", "errors")
 
 
@@ -190,7 +212,9 @@ def test_the_order_report_has_open_ends_and_is_skipped_when_empty(spark, awkward
     assert not list(tmp_path.iterdir())
     listing = sales.export_order_listing(spark, awkward_data, str(tmp_path), None, "2023-04-01")
     assert tuples(listing, "created_text") == [("01/04/2023 00:00",), ("31/03/2023 23:59",)]
-    assert sorted(row["total_amount"] for row in read_csv(tmp_path / "order_listing")) == sorted(f"{row.total_amount:.2f}" for row in listing.collect())
+    assert sorted(row["total_amount"] for row in read_csv(tmp_path / "order_listing")) == sorted(
+        f"{row.total_amount:.2f}" for row in listing.collect()
+    )
     assert read_csv(tmp_path / "order_summary")[0]["total_orders"] == "2"
 
 
@@ -218,13 +242,18 @@ def test_registered_orders_are_priced_recorded_and_deducted(spark, tmp_path):
     repriced = {"op": "update", "product_id": "p", "price": Decimal(2)}
     data = write_tables(
         tmp_path,
-        inventory_products=[{"id": "p", "stock": Decimal(5), "price": Decimal("0.05")}, {"id": "q", "stock": Decimal(7)}],
+        inventory_products=[
+            {"id": "p", "stock": Decimal(5), "price": Decimal("0.05")}, {"id": "q", "stock": Decimal(7)}
+        ],
         inventory_actions=log(ordered("0.5"), repriced, ordered(9, "cancelada"), ordered(0)),
     )
     inventory.register_inventory_orders(spark, data, f"{tmp_path}/out")
     accepted = spark.read.parquet(f"{tmp_path}/out/accepted_orders")
     assert accepted.columns == INVENTORY_ORDERS.schema.names
-    assert tuples(accepted, "total", "status", "created_at") == [(Decimal("0.03"), "pendiente", NOON), (18, "cancelada", NOON)]
+    assert tuples(accepted, "total", "status", "created_at") == [
+        (Decimal("0.03"), "pendiente", NOON),
+        (18, "cancelada", NOON),
+    ]
     assert tuples(read_export(spark, f"{tmp_path}/out", INVENTORY_PRODUCTS), "id", "stock") == [("p", 0), ("q", 7)]
     assert tuples(spark.read.parquet(f"{tmp_path}/out/rejected_orders"), "outcome") == [("bad_quantity",)]
 
@@ -237,9 +266,20 @@ def test_broken_keys_are_nulled_and_no_others(spark, awkward_data, tmp_path):
 
 
 def test_violations_allow_repeated_nulls(spark):
-    rows = frame(spark, "id string, sku string, name string", [("a", None, None), ("a", None, "x"), ("b", "s", "x"), ("c", "s", None)])
+    rows = frame(
+        spark,
+        "id string, sku string, name string",
+        [("a", None, None), ("a", None, "x"), ("b", "s", "x"), ("c", "s", None)],
+    )
     assert tuples(integrity.violations(rows, ["id", "sku"], ["id", "name"])) == [
         ("required", "name", None, 2),
         ("unique", "id", "a", 2),
         ("unique", "sku", "s", 2),
     ]
+
+
+def test_violations_are_reported_per_table(spark, tmp_path):
+    data = write_tables(tmp_path, inventory_products=[{"id": "p", "sku": "s"}] * 2, product_lines=[{"name": "Garden"}])
+    found = records(inventory.inventory_violations(spark, data))
+    assert {row["table_name"] for row in found} == {"inventory_products", "product_lines"}
+    assert_same_rows(found, run_sql(inventory_sql.VIOLATIONS, data))

@@ -14,7 +14,10 @@ def test_the_chain_stops_at_a_failure_and_continues_from_saved_outputs(spark, sm
     with pytest.raises(FileNotFoundError, match="model metrics"):
         run_forecast_phases(spark, small_data, str(tmp_path), models, train=False)
     summary = read_json(tmp_path / "run_summary.json")
-    assert [(phase["phase"], phase["succeeded"]) for phase in summary["phases"]] == [("Preprocessing", True), ("Model Comparison", False)]
+    assert [(phase["phase"], phase["succeeded"]) for phase in summary["phases"]] == [
+        ("Preprocessing", True),
+        ("Model Comparison", False),
+    ]
     assert "model metrics" in summary["phases"][-1]["error"]
     assert "Expected output is missing" in caplog.text
 
@@ -27,13 +30,17 @@ def test_the_chain_stops_at_a_failure_and_continues_from_saved_outputs(spark, sm
     assert read_csv(tmp_path / "verdict")[0]["models"] == "2"
 
     report = assemble_final_report(spark, small_data, str(tmp_path), refresh=False)
-    assert {"trained_models", "fold_scores", "trials", "wilcoxon"} <= {row.section for row in report.where("available").collect()}
+    assert {"trained_models", "fold_scores", "trials", "wilcoxon"} <= {
+        row.section for row in report.where("available").collect()
+    }
 
 
 def test_job_arguments_become_options():
     parse = cli.build_parser().parse_args
     options = parse(["run_forecast_phases", "in", "--out-dir", "out", "--no-tune", "--models", "a", "b"])
-    assert (options.job, options.out_dir, options.tune, options.train, options.models) == (run_forecast_phases, "out", False, True, ["a", "b"])
+    assert (options.job, options.out_dir, options.tune, options.train, options.models) == (
+        run_forecast_phases, "out", False, True, ["a", "b"]
+    )
     assert parse(["executive_summary", "in", "--first-day", ""]).first_day is None
 
 

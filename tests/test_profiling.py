@@ -8,8 +8,9 @@ import pandas as pd
 import pytest
 
 from shelfcast.operators import distribution, outliers, profiling
-from shelfcast.plans import exploration, exploration_sql
+from shelfcast.plans import comparison, exploration, exploration_sql
 from shelfcast.plans.inputs import AMOUNTS
+from tests import by_hand
 from tests.support import frame, read_csv, run_sql, tuples
 
 
@@ -44,12 +45,15 @@ def test_quartiles_interpolate_for_every_small_size(session):
     samples = {size: random.integers(0, 6, size) * 1.5 for size in [*range(1, 10), 400]}
     rows = frame(session, "size int, x double", [(size, x) for size, values in samples.items() for x in values])
     found = distribution.quartiles(distribution.value_counts(rows, ["x"], keep=["size"]), by=["size"])
-    assert tuples(found, "n", "q1", "median", "q3") == [(size, *np.quantile(values, [0.25, 0.5, 0.75])) for size, values in samples.items()]
+    assert tuples(found, "n", "q1", "median", "q3") == [
+        (size, *np.quantile(values, [0.25, 0.5, 0.75])) for size, values in samples.items()
+    ]
 
 
 def test_one_value_has_no_spread_and_no_curve(spark):
     counts = distribution.value_counts(frame(spark, "x int", [(3,)]), ["x"])
-    assert tuples(distribution.describe(counts), "n", "mean", "mode_value", "variance", "std") == [(1, 3, 3, None, None)]
+    described = distribution.describe(counts)
+    assert tuples(described, "n", "mean", "mode_value", "variance", "std") == [(1, 3, 3, None, None)]
     assert distribution.density_curves(counts).isEmpty()
 
 
@@ -71,6 +75,12 @@ def test_line_densities_cover_the_inliers(spark, data, request):
         assert_close_curve(curves[curves["variable"] == name], inliers[name].to_numpy(float))
 
 
+def test_each_model_has_its_own_score_density(spark, awkward_data):
+    curves = comparison.score_density_curves(spark, awkward_data).where("metric = 'rmse'").toPandas()
+    for model, scores in by_hand.current_scores(awkward_data).items():
+        assert_close_curve(curves[curves["model"] == model], np.array(list(scores.values())))
+
+
 @pytest.mark.parametrize("data", ["sample_data", "awkward_data"])
 def test_approximate_quartiles_are_within_a_thousandth_in_rank(spark, data, request):
     data_dir = request.getfixturevalue(data)
@@ -91,7 +101,11 @@ def test_estimates_of_nothing_have_no_rows(spark, empty_data):
 
 
 def test_histogram_edges_and_constant_columns(spark):
-    rows = frame(spark, "exact decimal(12,2), flat double", [(Decimal(x), 5.0) for x in ("0", "0.1", "0.19", "0.3")] + [(None, None)])
+    rows = frame(
+        spark,
+        "exact decimal(12,2), flat double",
+        [(Decimal(x), 5.0) for x in ("0", "0.1", "0.19", "0.3")] + [(None, None)],
+    )
     counts = tuples(profiling.histograms(rows, rows.columns, 3, "n"), "variable", "bin", "n")
     assert [n for _, _, n in counts] == [1, 2, 1, 0, 4, 0]
 

@@ -46,7 +46,9 @@ def test_only_heavy_keys_are_hot(spark):
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_lookup_equals_a_plain_join(session, how):
-    facts = frame(session, "key int, id int", [(key, row) for row, key in enumerate([1] * 40 + [None] * 30 + [2, 3, 4])])
+    facts = frame(
+        session, "key int, id int", [(key, row) for row, key in enumerate([1] * 40 + [None] * 30 + [2, 3, 4])]
+    )
     dimension = frame(session, "key int, name string", [(1, "hot"), (2, "cold"), (9, "unused"), (None, "no key")])
     assert tuples(lookup(facts, dimension, ["key"], ["id"], how)) == tuples(facts.join(dimension, "key", how))
 
@@ -72,7 +74,9 @@ def test_timeline_folds_equal_a_loop(spark, spread, events):
         values = [value for owner, value in events if owner == key]
         for index, value in enumerate(values):
             seq = 7 * index - 30 if index else None
-            before, through, overall = ([v for v in part if v is not None] for part in (values[:index], values[: index + 1], values))
+            before, through, overall = (
+                [v for v in part if v is not None] for part in (values[:index], values[: index + 1], values)
+            )
             rows.append((key, seq, value))
             last = before[-1] if before else None
             extremes = max(before, default=None), min(through, default=None), max(overall, default=None)
@@ -93,7 +97,9 @@ def test_timeline_folds_equal_a_loop(spark, spread, events):
 
 def test_a_fold_can_build_on_an_earlier_one(session):
     values = [Random(index).randint(-9, 9) for index in range(200)]
-    timeline = Timeline.of(frame(session, "key int, seq int, value int", [(1, *row) for row in enumerate(values)]), ["key"], "seq")
+    timeline = Timeline.of(
+        frame(session, "key int, seq int, value int", [(1, *row) for row in enumerate(values)]), ["key"], "seq"
+    )
     peaks = timeline.fold(balance=total("value", THROUGH)).fold(peak=highest("balance", THROUGH)).rows
     assert tuples(peaks, "seq", "peak") == list(enumerate(accumulate(accumulate(values), max)))
 

@@ -39,9 +39,20 @@ def test_every_missing_column_is_named(spark, tmp_path):
         read_table(spark, str(tmp_path), PRODUCT_LINES)
 
 
+def test_a_wider_decimal_is_narrowed_to_the_declared_one(spark, awkward_data, tmp_path):
+    orders = read_table(spark, awkward_data, INVENTORY_ORDERS)
+    orders.withColumn("total", F.col("total").cast("decimal(24,2)")).write.parquet(INVENTORY_ORDERS.path(tmp_path))
+    narrowed = read_table(spark, str(tmp_path), INVENTORY_ORDERS)
+    assert (narrowed.dtypes, tuples(narrowed)) == (orders.dtypes, tuples(orders))
+
+
 def test_exports_are_read_leniently(spark, tmp_path):
     columns = dict.fromkeys(INVENTORY_ORDERS.schema.names, ["x", "y", None])
-    columns |= {"quantity": ["2.5", "many", None], "total": [1.0, None, 3.0], "created_at": ["2024-01-02T03:04:05", "soon", None]}
+    columns |= {
+        "quantity": ["2.5", "many", None],
+        "total": [1.0, None, 3.0],
+        "created_at": ["2024-01-02T03:04:05", "soon", None],
+    }
     pq.write_table(pa.table(columns), INVENTORY_ORDERS.path(tmp_path))
     assert read_export(spark, str(tmp_path), INVENTORY_ORDERS).select("quantity", "total", "created_at").collect() == [
         (Decimal("2.5"), 1, datetime(2024, 1, 2, 3, 4, 5)),
@@ -55,7 +66,10 @@ def test_invoice_lines_survive_the_trip_through_csv(spark, awkward_data, tmp_pat
     write_csv(lines.toDF(*EXPORT_COLUMNS).repartition(3), f"{tmp_path}/export")
     ingest_invoice_files(spark, f"{tmp_path}/export", f"{tmp_path}/tables")
     expected = [
-        {name: None if value == "" or (name == "unit_price" and math.isnan(value or 0)) else value for name, value in row.items()}
+        {
+            name: None if value == "" or (name == "unit_price" and math.isnan(value or 0)) else value
+            for name, value in row.items()
+        }
         for row in read_records(awkward_data, "invoice_lines")
     ]
     assert_same_rows(records(read_table(spark, f"{tmp_path}/tables", INVOICE_LINES)), expected)
@@ -63,7 +77,9 @@ def test_invoice_lines_survive_the_trip_through_csv(spark, awkward_data, tmp_pat
 
 def test_invoice_columns_are_found_by_name(spark, tmp_path):
     export = tmp_path / "lines.csv"
-    export.write_text(f"Extra,{','.join(reversed(EXPORT_COLUMNS))}\nx,Norland,17.0,2.5,2024-01-02 03:04:05,120.0,Cup,007,1\n")
+    export.write_text(
+        f"Extra,{','.join(reversed(EXPORT_COLUMNS))}\nx,Norland,17.0,2.5,2024-01-02 03:04:05,120.0,Cup,007,1\n"
+    )
     assert tuples(read_invoice_files(spark, str(export))) == [
         ("1", "007", "Cup", 120, datetime(2024, 1, 2, 3, 4, 5), 2.5, 17, "Norland")
     ]
@@ -72,11 +88,21 @@ def test_invoice_columns_are_found_by_name(spark, tmp_path):
 def test_invoice_headers_are_checked(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_invoice_files(spark, f"{tmp_path}/absent")
-    (tmp_path / "short.csv").write_text("InvoiceNo,StockCode,Description,InvoiceDate,UnitPrice,CustomerID\n1,a,b,,2,3\n")
+    (tmp_path / "short.csv").write_text(
+        "InvoiceNo,StockCode,Description,InvoiceDate,UnitPrice,CustomerID\n1,a,b,,2,3\n"
+    )
     with pytest.raises(MissingColumnsError, match="Quantity, Country"):
         read_invoice_files(spark, str(tmp_path))
 
 
+def test_the_header_of_every_file_is_checked(spark, tmp_path):
+    line = "1,a,b,1,2024-01-02 03:04:05,2,3,c"
+    (tmp_path / "first.csv").write_text(f"{HEADER}\n{line}\n{line}\n")
+    (tmp_path / "second.csv").write_text(f"{HEADER.replace('Country', 'Region')}\n{line}\n")
+    with pytest.raises(Exception, match="Country"):
+        read_invoice_files(spark, str(tmp_path)).collect()
+
+
 # These lines are corrupted on purpose.
 @pytest.mark.parametrize(
     ("line", "complaint"),
@@ -111,7 +137,9 @@ def test_the_catalog_is_seeded_once_with_defaults(spark, tmp_path):
 
 def test_a_delivery_replaces_only_its_own_models(spark, tmp_path):
     def deliver(*rows, **options):
-        return tuples(replace_model_results(frame(spark, "model string, fold int", rows), f"{tmp_path}/{len(options)}", **options))
+        return tuples(
+            replace_model_results(frame(spark, "model string, fold int", rows), f"{tmp_path}/{len(options)}", **options)
+        )
 
     deliver(("a", 1), ("a", 2), ("A", 1), ("", 1), ("../b", 1))
     assert deliver(("a", 3)) == deliver(("a", 3)) == [("", 1), ("../b", 1), ("A", 1), ("a", 3)]
@@ -128,7 +156,11 @@ def test_an_absent_report_reads_as_none(spark, tmp_path):
 @pytest.mark.parametrize("connections", [1, 2, 7])
 def test_id_ranges_take_every_row_once_and_evenly(spark, connections):
     random = Random(1)
-    ids = frame(spark, "id string", [(None,), ("not a uuid",), *((str(UUID(int=random.getrandbits(128))),) for _ in range(1400))])
+    ids = frame(
+        spark,
+        "id string",
+        [(None,), ("not a uuid",), *((str(UUID(int=random.getrandbits(128))),) for _ in range(1400))],
+    )
     hits = [F.zeroifnull(F.expr(condition).cast("int")) for condition in uuid_ranges("id", connections)]
     assert ids.where(sum(hits) != 1).isEmpty()
     assert list(ids.agg(*map(F.sum, hits)).first()) == pytest.approx([1400 / connections] * connections, rel=0.25)

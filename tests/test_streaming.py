@@ -21,7 +21,9 @@ from tests.support import assert_same_rows, frame, records, run_sql, tuples, wri
         pytest.param(streams.stream_order_intake, "order_requests", streams_sql.ACCEPTED_CHECKOUTS, id="intake"),
         pytest.param(streams.stream_catalog, "seller_actions", step_by_step.storefront, id="catalog"),
         pytest.param(streams.stream_stock, "inventory_actions", step_by_step.stock_levels, id="stock"),
-        pytest.param(streams.stream_demand_history, "invoice_lines", demand_sql.DEMAND_HISTORY_WITH_WARM_UP, id="demand"),
+        pytest.param(
+            streams.stream_demand_history, "invoice_lines", demand_sql.DEMAND_HISTORY_WITH_WARM_UP, id="demand"
+        ),
     ],
 )
 def test_a_crash_between_writing_and_committing_a_batch_does_no_harm(spark, tmp_path, monkeypatch, job, feed, expected):
@@ -61,7 +63,10 @@ def test_a_single_file_is_read_in_several_batches_and_only_once(spark, awkward_d
 
 def test_an_infinite_amount_leaves_the_board_with_its_order(spark, tmp_path):
     totals = {"stays": 1.5, "infinite": math.inf, "undefined": math.nan}
-    orders = [{"id": key, "status": "Pendiente", "total_amount": total, "created_at": "2024-01-01T00:00:00Z"} for key, total in totals.items()]
+    orders = [
+        {"id": key, "status": "Pendiente", "total_amount": total, "created_at": "2024-01-01T00:00:00Z"}
+        for key, total in totals.items()
+    ]
     moves = {"infinite": "Completado", "undefined": "Cancelado"}
     actions = [{"seq": seq, "op": "status", "order_id": key, "status": moves[key]} for seq, key in enumerate(moves)]
     board = streams.stream_order_board(spark, write_tables(tmp_path, store_orders=orders, seller_actions=actions))
