@@ -20,7 +20,7 @@ MIN_ADDRESS_LENGTH = 10
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
-    """Each request once, however often it was delivered. Works on a stream as well."""
+    """Each request once, however often it was delivered."""
     return requests.dropDuplicates(["request_id"])
 
 

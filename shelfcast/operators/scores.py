@@ -30,11 +30,10 @@ def policy_order(policy: str) -> list[Column | str]:
     return [*(as_loss(metric, F.col(metric)).asc_nulls_last() for metric in SELECTION_POLICIES[policy]), "model"]
 
 
-def latest_runs(scores: DataFrame, block: Sequence[str], metrics: Sequence[str]) -> DataFrame:
-    """The given metrics of each model's highest `run_no`, repeated rows once. Older runs never fill a gap."""
+def latest_runs(scores: DataFrame, block: Sequence[str]) -> DataFrame:
+    """The rows of each model's highest `run_no`, repeats included. Older runs never fill a gap."""
     latest = scores.groupBy("model").agg(F.max("run_no").alias("run_no"))
-    current = lookup(scores, latest, ["model", "run_no"], spread_by=block, how="left_semi")
-    return current.select("model", *block, *metrics).distinct()
+    return lookup(scores, latest, ["model", "run_no"], spread_by=block, how="left_semi")
 
 
 def score_matrix(scores: DataFrame, block: Sequence[str], metric: str, models: Sequence[str]) -> DataFrame:

@@ -39,7 +39,7 @@ def score_matrix(
     spark: SparkSession, data_dir: str, metric: str = "rmse", models: Sequence[str] = MATRIX_MODELS
 ) -> DataFrame:
     """Lay the scores out with a row per block and a column per model."""
-    return scores.score_matrix(_current_scores(spark, data_dir, metric), BLOCK, metric, models)
+    return scores.score_matrix(_latest_runs(spark, data_dir), BLOCK, metric, models)
 
 
 def fold_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -132,8 +132,13 @@ def compare_baselines(spark: SparkSession, data_dir: str, out_dir: str | None =
     return save_comparison(errors, PRODUCT_DAY, "mae", out_dir)
 
 
+def _latest_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enough for jobs that take one value per model and block, which repeated rows cannot change."""
+    return scores.latest_runs(read_table(spark, data_dir, FOLD_SCORES), BLOCK)
+
+
 def _current_scores(spark: SparkSession, data_dir: str, *metrics: str) -> DataFrame:
-    return scores.latest_runs(read_table(spark, data_dir, FOLD_SCORES), BLOCK, metrics)
+    return _latest_runs(spark, data_dir).select("model", *BLOCK, *metrics).distinct()
 
 
 def _score_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,4 +148,4 @@ def _score_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _blocks(spark: SparkSession, data_dir: str, metric: str) -> Blocks:
-    return Blocks.of(_current_scores(spark, data_dir, metric), BLOCK, metric)
+    return Blocks.of(_latest_runs(spark, data_dir), BLOCK, metric)

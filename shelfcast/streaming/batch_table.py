@@ -1,6 +1,7 @@
 """A Parquet table that a stream appends to, or upserts into, exactly once."""
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +54,18 @@ class BatchTable:
         """`read`, for the rows that match `wanted` in its key columns. The others are dropped before any shuffle."""
         return self.newest(self.versions(before).join(wanted, wanted.columns, "left_semi"))
 
+    def unseen(self, rows: DataFrame, identity: Sequence[str], before: int) -> DataFrame:
+        """The distinct `rows` whose `identity` no earlier batch stored.
+
+        The first identity column should grow with time, like an id or a date. Its range in `rows` then lets the
+        scan skip most of the table, and a repeat is still found however late it comes. Spark's own streaming
+        deduplication would keep every key in its state and send all copies of a row to one task.
+        """
+        low, high = rows.agg(F.min(identity[0]), F.max(identity[0])).first()
+        nearby = self.versions(before).where(F.col(identity[0]).between(low, high)).select(*identity)
+        distinct = rows.dropDuplicates(list(identity))
+        return distinct.join(nearby.join(distinct, list(identity), "left_semi"), list(identity), "left_anti")
+
     def versions(self, before: float = math.inf) -> DataFrame:
         """Every stored version of every row. Narrow them down, then pass them to `newest`."""
         return self._scan(self._folders(before))

@@ -7,6 +7,7 @@ from shelfcast.forecasting.bundle import Bundle
 from shelfcast.forecasting.serving import FORECAST_COLUMNS, forecast
 from shelfcast.operators.cleaning import sales
 from shelfcast.operators.demand import LAGS, PRODUCT_DAY, ROLLING, WARM_UP_DAYS, sale_date, with_history
+from shelfcast.runtime import concurrently, materialize
 from shelfcast.streaming.batch_table import BatchTable
 from shelfcast.streaming.feeds import StreamJob
 
@@ -22,32 +23,48 @@ _HISTORY_COLUMNS = ", ".join(
 def demand_history(lines: DataFrame, folder: str) -> StreamJob:
     """Daily demand and its lags, warm-up rows included, from a stream of raw invoice lines.
 
-    A late line changes its own day and the history of up to `WARM_UP_DAYS` sale days after it, and only those
-    rows are written again. To recognise a repeat at any distance, the state keeps a digest of every clean line.
+    A product whose new lines continue its series needs only its last `WARM_UP_DAYS` rows. One with a line for an
+    earlier day has its whole series recomputed. Either way, only the rows that change are written again.
     """
-    table = BatchTable(lines.sparkSession, f"{folder}/demand_history", _HISTORY_COLUMNS, PRODUCT_DAY)
+    spark = lines.sparkSession
+    seen = BatchTable(spark, f"{folder}/lines", "stock_code string, sale_date date, quantity bigint, digest binary")
+    history = BatchTable(spark, f"{folder}/demand_history", _HISTORY_COLUMNS, PRODUCT_DAY)
+    tails = BatchTable(spark, f"{folder}/tails", "stock_code string, tail_start date, last_date date", ("stock_code",))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        stored = table.read_matching(batch.select("stock_code").distinct(), batch_id)
-        series = (
-            batch.withColumns({"line_count": F.lit(1), "is_new": F.lit(True)})
-            .unionByName(stored.select(*PRODUCT_DAY, "quantity", "line_count", F.lit(False).alias("is_new")))
-            .groupBy(*PRODUCT_DAY)
-            .agg(*(F.sum(name).alias(name) for name in ("quantity", "line_count")), F.bool_or("is_new").alias("is_new"))
+        new_lines = seen.write(seen.unseen(batch, ["sale_date", "digest"], batch_id), batch_id)
+        touched = new_lines.groupBy("stock_code").agg(F.min("sale_date").alias("first_new"))
+        needed = touched.join(tails.read_matching(touched.select("stock_code"), batch_id), "stock_code").select(
+            "stock_code", F.when(F.col("first_new") >= F.col("last_date"), F.col("tail_start")).alias("since")
         )
-        reach = Window.partitionBy("stock_code").orderBy("sale_date").rowsBetween(-WARM_UP_DAYS, 0)
-        changed = with_history(series).withColumn("changed", F.bool_or("is_new").over(reach)).where("changed")
-        table.write(changed, batch_id)
-
-    as_text = F.to_json(F.struct(*(F.col(name).cast("string") for name in lines.columns)))
-    new_sales = (
-        sales(lines)
-        .where(F.col("stock_code").isNotNull())
-        .select("stock_code", sale_date().alias("sale_date"), "quantity", F.unhex(F.sha2(as_text, 256)).alias("digest"))
-        .dropDuplicates(["digest"])
-        .drop("digest")
+        versions = history.versions(batch_id).join(needed, "stock_code")
+        stored = history.newest(versions.where(F.col("since").isNull() | (F.col("sale_date") >= F.col("since"))))
+        changed = materialize(_changed_days(stored, new_lines))
+        new_tails = changed.where("is_last").withColumnRenamed("sale_date", "last_date")
+        concurrently(spark, lambda: history.write(changed, batch_id), lambda: tails.write(new_tails, batch_id))
+
+    # A 256-bit digest stands in for the whole line, whose description alone can run to thousands of characters.
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*(F.col(name).cast("string") for name in lines.columns))), 256))
+    product_sales = sales(lines).where(F.col("stock_code").isNotNull())
+    narrow = product_sales.select("stock_code", sale_date().alias("sale_date"), "quantity", digest.alias("digest"))
+    return StreamJob(narrow, folder, on_batch, history.read)
+
+
+def _changed_days(stored: DataFrame, new_lines: DataFrame) -> DataFrame:
+    """The days that get a new line and those whose history reaches one, with the date that history starts on."""
+    series = Window.partitionBy("stock_code").orderBy("sale_date")
+    daily = (
+        new_lines.select(*PRODUCT_DAY, "quantity", F.lit(1).alias("line_count"), F.lit(True).alias("is_new"))
+        .unionByName(stored.select(*PRODUCT_DAY, "quantity", "line_count", F.lit(False).alias("is_new")))
+        .groupBy(*PRODUCT_DAY)
+        .agg(*(F.sum(name).alias(name) for name in ("quantity", "line_count")), F.bool_or("is_new").alias("is_new"))
     )
-    return StreamJob(new_sales, folder, on_batch, table.read)
+    marks = {
+        "is_changed": F.bool_or("is_new").over(series.rowsBetween(-WARM_UP_DAYS, Window.currentRow)),
+        "is_last": F.lead("sale_date").over(series).isNull(),
+        "tail_start": F.lag("sale_date", WARM_UP_DAYS).over(series),
+    }
+    return with_history(daily).withColumns(marks).where("is_changed")
 
 
 def forecasts(requests: DataFrame, bundle: Bundle, folder: str) -> StreamJob:
@@ -55,6 +72,7 @@ def forecasts(requests: DataFrame, bundle: Bundle, folder: str) -> StreamJob:
     answers = BatchTable(requests.sparkSession, f"{folder}/answers", FORECAST_COLUMNS)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        answers.write(forecast(batch, bundle), batch_id)
+        new_requests = materialize(answers.unseen(batch, ["request_id"], batch_id))
+        answers.write(forecast(new_requests, bundle), batch_id)
 
-    return StreamJob(requests.dropDuplicates(["request_id"]), folder, on_batch, answers.read)
+    return StreamJob(requests, folder, on_batch, answers.read)

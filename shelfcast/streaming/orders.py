@@ -96,18 +96,17 @@ def _tally(entries: DataFrame) -> DataFrame:
 
 
 def order_intake(requests: DataFrame, products: DataFrame, folder: str) -> StreamJob:
-    """Checks a stream of checkouts, appends the good ones as pending orders and sets the others aside with reasons.
-
-    Every request id stays in the stream's state, so a request is recognised however late it is delivered again.
-    """
+    """Checks each checkout once, appends the good ones as pending orders and sets the others aside with reasons."""
     spark = requests.sparkSession
+    received = BatchTable(spark, f"{folder}/requests", ORDER_REQUESTS.ddl)
     accepted = BatchTable(spark, f"{folder}/orders", f"{STORE_ORDERS.ddl}, request_id bigint, item_lines int")
     rejected = BatchTable(spark, f"{folder}/rejected_requests", f"{ORDER_REQUESTS.ddl}, reasons array<string>")
     owners = materialize(name_owners(products))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        new_requests = received.write(received.unseen(batch, ["request_id"], batch_id), batch_id)
         refusal = F.array_remove(F.array("outcome"), checkout.ACCEPTED)
-        decided = checkout.check_contacts(checkout.admit(batch, owners))
+        decided = checkout.check_contacts(checkout.admit(new_requests, owners))
         decided = decided.withColumn("reasons", F.concat("errors", refusal))
         passed = decided.where(F.size("reasons") == 0).withColumn("customer_phone", F.col("phone_digits"))
         new_orders = checkout.as_store_orders(passed, "request_id", F.size("item_list").alias("item_lines"))
@@ -121,4 +120,4 @@ def order_intake(requests: DataFrame, products: DataFrame, folder: str) -> Strea
         phone_digits = F.col("customer_phone").alias("phone_digits")
         return accepted.read().select("request_id", phone_digits, "item_lines", "total_amount")
 
-    return StreamJob(checkout.distinct_requests(requests), folder, on_batch, result)
+    return StreamJob(requests, folder, on_batch, result)

@@ -12,14 +12,14 @@ from shelfcast.plans import comparison, demand_sql, report
 from tests import by_hand
 from tests.support import frame, read_csv, run_sql, tuples
 
-# RMSE of six models on five folds, for which the results of all tests are known independently.
+# Published RMSE of six neural networks on five folds. The test results expected below were published with them.
 WORKED_EXAMPLE = {
-    "a": (59.6278, 51.3920, 66.8458, 56.1378, 63.0337),
-    "b": (74.8472, 58.0611, 83.2729, 67.0941, 74.6265),
-    "c": (74.8644, 58.0630, 83.4506, 67.2847, 74.6434),
-    "d": (75.4950, 58.0507, 83.1762, 67.5960, 75.1457),
-    "e": (75.2460, 58.2295, 83.0222, 67.6965, 74.8906),
-    "f": (68.3245, 58.8287, 76.0269, 84.6591, 86.7748),
+    "mlp": (59.6278, 51.3920, 66.8458, 56.1378, 63.0337),
+    "lstm": (74.8472, 58.0611, 83.2729, 67.0941, 74.6265),
+    "cnn_lstm": (74.8644, 58.0630, 83.4506, 67.2847, 74.6434),
+    "cnn_gru": (75.4950, 58.0507, 83.1762, 67.5960, 75.1457),
+    "gru": (75.2460, 58.2295, 83.0222, 67.6965, 74.8906),
+    "tft": (68.3245, 58.8287, 76.0269, 84.6591, 86.7748),
 }
 
 
@@ -44,7 +44,8 @@ def example(spark):
 def test_friedman_and_nemenyi_on_the_worked_example(example):
     test = friedman.friedman_test(example)
     assert tuples(test, "statistic", "p_value", "critical_difference") == [about(12.657143, 0.026813, 3.372165)]
-    assert tuples(friedman.nemenyi_pairs(test).where("significant"), "model_a", "model_b") == [("a", "e"), ("a", "f")]
+    differing = friedman.nemenyi_pairs(test).where("significant")
+    assert tuples(differing, "model_a", "model_b") == [("gru", "mlp"), ("mlp", "tft")]
     assert tuples(friedman.rank_groups(test), "mean_rank", "group_no") == [
         (1, 1),
         (3, 1),
@@ -61,15 +62,15 @@ def test_wilcoxon_and_effect_sizes_on_the_worked_example(example):
         row[:2]: row[2:]
         for row in tuples(pairs, "model_a", "model_b", "statistic", "p_value", "p_adjusted", "cohens_d", "cliffs_delta")
     }
-    assert found["c", "d"] == about(3, 0.3125, 1, -0.622, -0.04)
-    assert found["a", "f"] == about(0, 0.0625, 0.9375, -1.574, -0.2)
+    assert found["cnn_gru", "cnn_lstm"] == about(3, 0.3125, 1, 0.622, 0.04)
+    assert found["mlp", "tft"] == about(0, 0.0625, 0.9375, -1.574, -0.2)
     assert len(found) == 15 and pairs.where("significant").isEmpty()
 
 
 def test_intervals_and_summary_on_the_worked_example(spark):
     table = long_scores(spark, WORKED_EXAMPLE)
     intervals = scores.confidence_intervals(table, "rmse")
-    assert "".join(model for _, model in tuples(intervals, "place", "model")) == "abcedf"
+    assert " ".join(model for _, model in tuples(intervals, "place", "model")) == "mlp lstm cnn_lstm gru cnn_gru tft"
     assert tuples(intervals, "mean", "std", "ci_low", "ci_high")[0] == about(59.4074, 5.9889, 51.9713, 66.8436)
     assert tuples(scores.summarize(table, ["rmse"]), "mean", "std")[0] == about(59.4074, 5.3566)
 

@@ -61,6 +61,15 @@ def test_a_single_file_is_read_in_several_batches_and_only_once(spark, awkward_d
     assert len(list((tmp_path / "daily_sales").iterdir())) == 3
 
 
+def test_lines_that_arrive_in_order_rewrite_no_earlier_day(spark, awkward_data, tmp_path):
+    lines = sorted(run_sql(demand_sql.CLEAN_LINES, awkward_data), key=lambda line: line["invoice_ts"])
+    data = write_tables(tmp_path, invoice_lines=lines)
+    result = records(streams.stream_demand_history(spark, data, f"{tmp_path}/out"))
+    assert_same_rows(result, run_sql(demand_sql.DEMAND_HISTORY_WITH_WARM_UP, data))
+    rewritten, arrived = (f"{tmp_path}/out/{table}/changes_2" for table in ("demand_history", "lines"))
+    assert tuples(spark.read.parquet(rewritten), "sale_date")[0] == tuples(spark.read.parquet(arrived), "sale_date")[0]
+
+
 def test_an_infinite_amount_leaves_the_board_with_its_order(spark, tmp_path):
     totals = {"stays": 1.5, "infinite": math.inf, "undefined": math.nan}
     orders = [
