@@ -13,7 +13,7 @@ from shelfcast.operators.logs import STORED, entries, has_op, replay_from
 from shelfcast.operators.timeline import latest
 
 CREATE, UPDATE, DELETE = PRODUCT_OPS = ("create", "update", "delete")
-# What `merge_catalog` needs of an action besides the name, price and stock that it is judged on.
+# What `merge_catalog` needs of an action besides the name, price and stock that it is vetted on.
 MERGE_FIELDS = ("ts", "stock_code", "description", "image_data", "remove_image")
 
 # Display rules of the storefront and the seller's panel.
@@ -73,7 +73,7 @@ def field_problem() -> Column:
     return first_failure({"missing_id": F.col("product_id").isNotNull(), **rules})
 
 
-def judge_product_actions(products: DataFrame, actions: DataFrame, fields: Sequence[str] = MERGE_FIELDS) -> DataFrame:
+def vet_product_actions(products: DataFrame, actions: DataFrame, fields: Sequence[str] = MERGE_FIELDS) -> DataFrame:
     """Each create, update and delete once, with the `rejection` that keeps it from applying; null if it applies.
 
     No replay loop is needed: applied or not, a well-formed create leaves its product present and a delete leaves

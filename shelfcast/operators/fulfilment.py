@@ -13,7 +13,7 @@ from shelfcast.operators.timeline import Timeline, highest, latest
 from shelfcast.runtime import materialize
 
 
-def judge_status_actions(orders: DataFrame, actions: DataFrame) -> DataFrame:
+def vet_status_actions(orders: DataFrame, actions: DataFrame) -> DataFrame:
     """Each status action once, with its `rejection` (null if it applies) and whether it `completes` the order.
 
     Any move between the known statuses is allowed, so an order can be completed more than once.

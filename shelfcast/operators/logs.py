@@ -27,10 +27,10 @@ def replay_from(stored: DataFrame, log_entries: DataFrame, key: str) -> Timeline
     return Timeline.of(rows, [key], "seq")
 
 
-def applied(judged: DataFrame) -> DataFrame:
+def applied(vetted: DataFrame) -> DataFrame:
     """The entries that take effect, of a log whose entries were given a `rejection`."""
-    return judged.where(F.col("rejection").isNull()).drop("rejection")
+    return vetted.where(F.col("rejection").isNull()).drop("rejection")
 
 
-def rejected(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col("rejection").isNotNull())
+def rejected(vetted: DataFrame) -> DataFrame:
+    return vetted.where(F.col("rejection").isNotNull())

@@ -12,6 +12,7 @@ from shelfcast.operators.skew import lookup
 
 ALPHA = 0.05
 HIGHER_IS_BETTER = ("r2", "accuracy")
+SELECTION_MEASURES = ("rmse", "mae", "mape", "r2", "training_time")
 # Each way of choosing a model, as the measures that it compares in turn.
 SELECTION_POLICIES = {
     "rmse": ("rmse", "mae", "r2"),
@@ -85,17 +86,21 @@ def confidence_intervals(scores: DataFrame, metric: str, alpha: float = ALPHA) -
     )
 
 
-def best_runs(scores: DataFrame, block: Sequence[str]) -> DataFrame:
-    """Each model's run with the lowest mean RMSE, the earliest among ties, with its settings and mean measures."""
-    measures = ("rmse", "mae", "mape", "r2", "training_time")
-    runs = (
-        scores.select("model", "run_no", *block, "params", *measures)
-        .distinct()
-        .groupBy("model", "run_no")
-        .agg(F.min("params").alias("params"), *(F.avg(finite_or_null(F.col(name))).alias(name) for name in measures))
-    )
-    best = F.min_by(F.struct("run_no", "params", *measures), F.struct("rmse", "run_no"))
-    return runs.where(F.col("rmse").isNotNull()).groupBy("model").agg(best.alias("best")).select("model", "best.*")
+def fold_means(scores: DataFrame) -> DataFrame:
+    """Each model's mean `SELECTION_MEASURES` on every fold."""
+    return scores.groupBy("model", "fold").agg(*_finite_means())
+
+
+def run_means(scores: DataFrame, block: Sequence[str]) -> DataFrame:
+    """The settings and mean `SELECTION_MEASURES` of every run of each model, repeated rows once."""
+    distinct = scores.select("model", "run_no", *block, "params", *SELECTION_MEASURES).distinct()
+    return distinct.groupBy("model", "run_no").agg(F.min("params").alias("params"), *_finite_means())
+
+
+def best_runs(runs: DataFrame) -> DataFrame:
+    """From `run_means`: each model's run with the lowest RMSE, the earliest among ties."""
+    best = F.min_by(F.struct(*runs.columns), F.struct("rmse", "run_no"))
+    return runs.where(F.col("rmse").isNotNull()).groupBy("model").agg(best.alias("best")).select("best.*")
 
 
 def leaderboard(models: DataFrame) -> DataFrame:
@@ -103,3 +108,7 @@ def leaderboard(models: DataFrame) -> DataFrame:
     for policy in SELECTION_POLICIES:
         models = with_place(models, policy_order(policy), name=f"place_by_{policy}")
     return models
+
+
+def _finite_means() -> list[Column]:
+    return [F.avg(finite_or_null(F.col(name))).alias(name) for name in SELECTION_MEASURES]

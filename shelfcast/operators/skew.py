@@ -69,9 +69,10 @@ def lookup(
     `skewed_like` names a cheaper table with much the same keys.
     """
     threshold = _byte_setting(facts.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
-    dimension, is_small = check_size(dimension, threshold)
-    if is_small:
-        return facts.join(F.broadcast(dimension), list(on), how)
+    if threshold >= 0:
+        dimension, is_small = check_size(dimension, threshold)
+        if is_small:
+            return facts.join(F.broadcast(dimension), list(on), how)
     hot = hot_keys(facts if skewed_like is None else skewed_like, on)
     if not hot:
         return facts.join(dimension, list(on), how)

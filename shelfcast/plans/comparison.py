@@ -49,6 +49,13 @@ def fold_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return write_report(summary, f"{out_dir}/fold_summary")
 
 
+def fold_means(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Save each model's mean errors on every time fold, which shows how they develop as its history grows."""
+    out_dir = out_dir or new_folder(spark, "scores")
+    current = _current_scores(spark, data_dir, *scores.SELECTION_MEASURES)
+    return write_report(scores.fold_means(current), f"{out_dir}/fold_means")
+
+
 def score_distributions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give the box-plot figures of each model's MAE, RMSE and R², and save a density curve of its RMSE."""
     out_dir = out_dir or new_folder(spark, "scores")
@@ -71,11 +78,13 @@ def rank_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_trial_leaderboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Pick each model's best run, whether or not it is the latest, and rank the models under every policy."""
     out_dir = out_dir or new_folder(spark, "scores")
-    best = materialize(scores.best_runs(read_table(spark, data_dir, FOLD_SCORES), BLOCK))
-    ranked, _ = concurrently(
+    runs = materialize(scores.run_means(read_table(spark, data_dir, FOLD_SCORES), BLOCK))
+    best = scores.best_runs(runs)
+    ranked, *_ = concurrently(
         spark,
         lambda: write_report(scores.leaderboard(best), f"{out_dir}/leaderboard"),
         lambda: write_json_lines(best.select("model", "run_no", "params", "rmse"), f"{out_dir}/best_runs"),
+        lambda: write_csv(runs, f"{out_dir}/run_means"),
     )
     return ranked
 

@@ -39,10 +39,13 @@ SCORE_DISTRIBUTIONS = f"""{_WITH_LATEST}, samples AS (
 """
 
 _FINITE_MEAN = "avg({0}) FILTER (isfinite({0})) AS {0}"
+_FINITE_MEANS = ", ".join(map(_FINITE_MEAN.format, ["rmse", "mae", "mape", "r2", "training_time"]))
+
+FOLD_MEANS = f"{_WITH_LATEST} SELECT model, fold, {_FINITE_MEANS} FROM latest GROUP BY model, fold"
+
 LEADERBOARD = f"""
 WITH runs AS (
-    SELECT model, run_no, min(params) AS params,
-           {", ".join(map(_FINITE_MEAN.format, ["rmse", "mae", "mape", "r2", "training_time"]))}
+    SELECT model, run_no, min(params) AS params, {_FINITE_MEANS}
     FROM (SELECT DISTINCT * FROM fold_scores) GROUP BY model, run_no
 )
 SELECT *, row_number() OVER (ORDER BY rmse, mae, r2 DESC, model)::INT AS place_by_rmse,

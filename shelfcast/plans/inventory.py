@@ -118,14 +118,14 @@ def register_inventory_products(
 ) -> DataFrame:
     """Vet the log's new products, add the good ones to the product table and set the others aside."""
     out_dir = out_dir or new_folder(spark, "inventory")
-    products = Snapshot.read(spark, snapshot_dir or data_dir, INVENTORY_PRODUCTS)
     actions = read_table(spark, data_dir, INVENTORY_ACTIONS)
+    products = Snapshot.read(snapshot_dir or data_dir, INVENTORY_PRODUCTS, actions)
     lines = read_export(spark, data_dir, PRODUCT_LINES)
-    vetted = materialize(inventory_log.vet_products(products.pending(actions, CREATES), products.rows, lines))
+    vetted = materialize(inventory_log.vet_products(products.pending(CREATES), products.rows, lines))
     extended = products.rows.unionByName(inventory_log.as_products(vetted))
     concurrently(
         spark,
-        lambda: products.write_next(extended, out_dir, actions, CREATES),
+        lambda: products.write_next(extended, out_dir, CREATES),
         lambda: write_table(vetted.where(~is_accepted()), f"{out_dir}/rejected_products"),
     )
     return vetted.select("seq", "product_id", "outcome", "name", "sku", *AMOUNTS)
@@ -136,14 +136,14 @@ def register_inventory_orders(
 ) -> DataFrame:
     """Price the log's new orders as of their moment, record the good ones, deduct them and set the others aside."""
     out_dir = out_dir or new_folder(spark, "inventory")
-    products = Snapshot.read(spark, snapshot_dir or data_dir, INVENTORY_PRODUCTS)
     actions = read_table(spark, data_dir, INVENTORY_ACTIONS)
-    priced = inventory_log.price_orders(products.pending(actions, ACTIONS), products.rows)
-    priced = materialize(products.pending(priced, ORDERS))
+    products = Snapshot.read(snapshot_dir or data_dir, INVENTORY_PRODUCTS, actions)
+    priced = inventory_log.price_orders(products.pending(ACTIONS), products.rows)
+    priced = materialize(priced.where(products.lacks(ORDERS)))
     concurrently(
         spark,
         lambda: write_table(inventory_log.as_orders(priced), f"{out_dir}/accepted_orders"),
-        lambda: products.write_next(inventory_log.deduct_orders(products.rows, priced), out_dir, actions, ORDERS),
+        lambda: products.write_next(inventory_log.deduct_orders(products.rows, priced), out_dir, ORDERS),
         lambda: write_table(priced.where(~is_accepted()), f"{out_dir}/rejected_orders"),
     )
     return priced.drop("ts")
@@ -154,18 +154,18 @@ def apply_inventory_actions(
 ) -> DataFrame:
     """Merge the whole log into the product and line tables: new products, edits, orders, movements and deletes."""
     out_dir = out_dir or new_folder(spark, "inventory")
-    products = Snapshot.read(spark, snapshot_dir or data_dir, INVENTORY_PRODUCTS)
-    lines = Snapshot.read(spark, snapshot_dir or data_dir, PRODUCT_LINES)
     actions = read_table(spark, data_dir, INVENTORY_ACTIONS)
+    products = Snapshot.read(snapshot_dir or data_dir, INVENTORY_PRODUCTS, actions)
+    lines = Snapshot.read(snapshot_dir or data_dir, PRODUCT_LINES, actions)
 
     def write_products() -> DataFrame:
-        merged = inventory_log.merge_products(products.rows, products.pending(actions, ACTIONS), lines.rows)
-        return products.write_next(merged, out_dir, actions, CREATES, ORDERS, ACTIONS)
+        merged = inventory_log.merge_products(products.rows, products.pending(ACTIONS), lines.rows)
+        return products.write_next(merged, out_dir, CREATES, ORDERS, ACTIONS)
 
     written, _ = concurrently(
         spark,
         write_products,
-        lambda: lines.write_next(inventory_log.remaining_lines(lines.rows, actions), out_dir, actions, ACTIONS),
+        lambda: lines.write_next(inventory_log.remaining_lines(lines.rows, actions), out_dir, ACTIONS),
     )
     return written.withColumnRenamed("id", "product_id").drop("created_at")
 

@@ -4,12 +4,14 @@ import logging
 from collections.abc import Sequence
 from functools import partial, reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.plans.comparison import best_trial_leaderboard, compare_models, fold_summary
+from shelfcast.plans.comparison import best_trial_leaderboard, compare_models, fold_means, fold_summary
 from shelfcast.plans.exploration import explore_invoice_lines
-from shelfcast.runtime import concurrently, new_folder, records_table
+from shelfcast.runtime import concurrently, materialize, new_folder, records_table
 from shelfcast.sources.results import read_report, write_report
 
 # Each section in reading order: the CSV report it comes from, and the columns that name one of its rows.
@@ -18,10 +20,12 @@ SECTIONS = {
     "outliers": ("outlier_profile", ["variable"]),
     "line_statistics": ("statistics", ["variable"]),
     "trained_models": ("model_comparison", ["model"]),
-    "best_runs": ("leaderboard", ["model"]),
-    "fold_scores": ("fold_scores/csv", ["model", "fold"]),
+    "trained_folds": ("fold_scores/csv", ["model", "fold"]),
+    "tuning_trials": ("trials/csv", ["model", "trial_id"]),
+    "logged_models": ("leaderboard", ["model"]),
+    "logged_folds": ("fold_means", ["model", "fold"]),
+    "logged_trials": ("run_means", ["model", "run_no"]),
     "fold_summary": ("fold_summary", ["model", "metric"]),
-    "trials": ("trials/csv", ["model", "trial_id"]),
     "ranking": ("ranking", ["model"]),
     "friedman": ("friedman", []),
     "mean_ranks": ("mean_ranks", ["model"]),
@@ -29,7 +33,6 @@ SECTIONS = {
     "wilcoxon": ("wilcoxon", ["model_a", "model_b"]),
     "verdict": ("verdict", []),
 }
-REPORT_COLUMNS = "section_no int, section string, available boolean, item string, field string, value string"
 
 log = logging.getLogger(__name__)
 
@@ -39,12 +42,12 @@ def assemble_final_report(
 ) -> DataFrame:
     """Gather the statistics, model comparisons, fold scores, trials and test results in `out_dir` into one report.
 
-    It has a row per section, item and field. A section that was never saved is one row marked as not available.
+    It has a row per section, item and field. A section that is absent or damaged is one row marked as not available.
     With `refresh`, the sections that need no training are first computed from the tables in `data_dir`.
     """
     out_dir = out_dir or new_folder(spark, "report")
     if refresh:
-        jobs = (explore_invoice_lines, compare_models, fold_summary, best_trial_leaderboard)
+        jobs = (explore_invoice_lines, compare_models, fold_means, fold_summary, best_trial_leaderboard)
         concurrently(spark, *(partial(job, spark, data_dir, out_dir) for job in jobs))
     sections = concurrently(
         spark,
@@ -58,15 +61,22 @@ def assemble_final_report(
 
 
 def _section(spark: SparkSession, section_no: int, name: str, path: str, keys: Sequence[str]) -> DataFrame:
-    saved = read_report(spark, path)
-    if saved is None or not set(keys) < set(saved.columns):
-        log.warning("The report has no %s: %s is missing or unreadable.", name, path)
-        return records_table(spark, [{"section_no": section_no, "section": name, "available": False}], REPORT_COLUMNS)
-    labels = {
-        "section_no": F.lit(section_no),
-        "section": F.lit(name),
-        "available": F.lit(True),
-        "item": F.concat_ws(" / ", *keys),
-    }
-    fields = [column for column in saved.columns if column not in keys]
-    return saved.withColumns(labels).unpivot(list(labels), fields, "field", "value")
+    cells = _cells(spark, path, keys)
+    heading = {"section_no": section_no, "section": name, "available": cells is not None}
+    if cells is None:
+        log.info("The report has no %s section.", name)
+        cells = records_table(spark, [{}], "item string, field string, value string")
+    return cells.select(*(F.lit(value).alias(column) for column, value in heading.items()), "*")
+
+
+def _cells(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame | None:
+    """A saved report in long form; None if it is absent or damaged, which reading it through now brings to light."""
+    try:
+        saved = read_report(spark, path)
+        if saved is None:
+            return None
+        items = saved.withColumn("item", F.concat_ws(" / ", *keys)).drop(*keys)
+        return materialize(items.unpivot("item", None, "field", "value"))
+    except (PySparkException, Py4JJavaError):
+        log.warning("Cannot read %s", path, exc_info=True)
+        return None

@@ -49,13 +49,13 @@ def apply_catalog_changes(
 ) -> DataFrame:
     """Merge the seller's creates, updates and deletes into the catalog, and set the rejected ones aside."""
     out_dir = out_dir or new_folder(spark, "catalog")
-    products = Snapshot.read(spark, snapshot_dir or data_dir, STORE_PRODUCTS)
     actions = read_table(spark, data_dir, SELLER_ACTIONS)
-    judged = materialize(catalog.judge_product_actions(products.rows, products.pending(actions, EDITS)))
+    products = Snapshot.read(snapshot_dir or data_dir, STORE_PRODUCTS, actions)
+    vetted = materialize(catalog.vet_product_actions(products.rows, products.pending(EDITS)))
     merged, _ = concurrently(
         spark,
-        lambda: products.write_next(catalog.merge_catalog(products.rows, applied(judged)), out_dir, actions, EDITS),
-        lambda: write_table(rejected(judged), f"{out_dir}/rejected_product_actions"),
+        lambda: products.write_next(catalog.merge_catalog(products.rows, applied(vetted)), out_dir, EDITS),
+        lambda: write_table(rejected(vetted), f"{out_dir}/rejected_product_actions"),
     )
     return merged.withColumnRenamed("id", "product_id").drop("created_at")
 
@@ -105,13 +105,13 @@ def apply_order_statuses(
 ) -> DataFrame:
     """Merge the seller's status changes into the orders, counting completions, and set the rejected ones aside."""
     out_dir = out_dir or new_folder(spark, "statuses")
-    orders = Snapshot.read(spark, snapshot_dir or data_dir, STORE_ORDERS)
     actions = read_table(spark, data_dir, SELLER_ACTIONS)
-    judged = materialize(fulfilment.judge_status_actions(orders.rows, orders.pending(actions, STATUSES)))
+    orders = Snapshot.read(snapshot_dir or data_dir, STORE_ORDERS, actions)
+    vetted = materialize(fulfilment.vet_status_actions(orders.rows, orders.pending(STATUSES)))
     merged, _ = concurrently(
         spark,
-        lambda: orders.write_next(fulfilment.merge_statuses(orders.rows, applied(judged)), out_dir, actions, STATUSES),
-        lambda: write_table(rejected(judged), f"{out_dir}/rejected_status_actions"),
+        lambda: orders.write_next(fulfilment.merge_statuses(orders.rows, applied(vetted)), out_dir, STATUSES),
+        lambda: write_table(rejected(vetted), f"{out_dir}/rejected_status_actions"),
     )
     return merged.select(
         F.col("id").alias("order_id"), "old_status", "status", "valid_actions", "completions", "last_seq"
@@ -121,10 +121,10 @@ def apply_order_statuses(
 def rejected_seller_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the seller's product and status actions that have no effect, each with the reason."""
     actions = read_table(spark, data_dir, SELLER_ACTIONS)
-    on_products = catalog.judge_product_actions(read_table(spark, data_dir, STORE_PRODUCTS), actions, fields=())
-    on_orders = fulfilment.judge_status_actions(read_table(spark, data_dir, STORE_ORDERS), actions)
-    judged = on_products.unionByName(on_orders, allowMissingColumns=True)
-    return rejected(judged).select("seq", "op", "product_id", "order_id", "rejection")
+    on_products = catalog.vet_product_actions(read_table(spark, data_dir, STORE_PRODUCTS), actions, fields=())
+    on_orders = fulfilment.vet_status_actions(read_table(spark, data_dir, STORE_ORDERS), actions)
+    vetted = on_products.unionByName(on_orders, allowMissingColumns=True)
+    return rejected(vetted).select("seq", "op", "product_id", "order_id", "rejection")
 
 
 def deduct_completed_stock(
@@ -136,14 +136,14 @@ def deduct_completed_stock(
 ) -> DataFrame:
     """Take the items of orders that the log completes out of the catalog's stock. Orders come from `data_dir`."""
     out_dir = out_dir or new_folder(spark, "catalog")
-    products = Snapshot.read(spark, snapshot_dir or data_dir, STORE_PRODUCTS)
-    orders = Snapshot.read(spark, data_dir, STORE_ORDERS)
     actions = read_table(spark, data_dir, SELLER_ACTIONS)
-    changes = fulfilment.judge_status_actions(orders.rows, orders.pending(actions, STATUSES))
+    products = Snapshot.read(snapshot_dir or data_dir, STORE_PRODUCTS, actions)
+    orders = Snapshot.read(data_dir, STORE_ORDERS, actions)
+    changes = fulfilment.vet_status_actions(orders.rows, orders.pending(STATUSES))
     deducted = fulfilment.deduct_completions(
-        products.rows, orders.rows, products.pending(applied(changes), DEDUCTIONS), once_per_order
+        products.rows, orders.rows, applied(changes).where(products.lacks(DEDUCTIONS)), once_per_order
     )
-    return products.write_next(deducted, out_dir, actions, DEDUCTIONS).select(
+    return products.write_next(deducted, out_dir, DEDUCTIONS).select(
         F.col("id").alias("product_id"), "stock_before", "units", F.col("stock").alias("stock_after")
     )
 
@@ -153,21 +153,21 @@ def replay_store(
 ) -> DataFrame:
     """Apply the seller's whole log, where renames, restocks and deletes decide whose stock a completion takes."""
     out_dir = out_dir or new_folder(spark, "store")
-    products = Snapshot.read(spark, snapshot_dir or data_dir, STORE_PRODUCTS)
-    orders = Snapshot.read(spark, snapshot_dir or data_dir, STORE_ORDERS)
     actions = read_table(spark, data_dir, SELLER_ACTIONS)
+    products = Snapshot.read(snapshot_dir or data_dir, STORE_PRODUCTS, actions)
+    orders = Snapshot.read(snapshot_dir or data_dir, STORE_ORDERS, actions)
     edits, statuses = concurrently(
         spark,
-        lambda: materialize(applied(catalog.judge_product_actions(products.rows, products.pending(actions, EDITS)))),
-        lambda: materialize(applied(fulfilment.judge_status_actions(orders.rows, orders.pending(actions, STATUSES)))),
+        lambda: materialize(applied(catalog.vet_product_actions(products.rows, products.pending(EDITS)))),
+        lambda: materialize(applied(fulfilment.vet_status_actions(orders.rows, orders.pending(STATUSES)))),
     )
-    undeducted = products.pending(statuses, DEDUCTIONS)
+    undeducted = statuses.where(products.lacks(DEDUCTIONS))
     edited, deductions, _ = concurrently(
         spark,
         lambda: materialize(catalog.merge_catalog(products.rows, edits)),
         lambda: materialize(fulfilment.deductions_by_product(products.rows, edits, orders.rows, undeducted)),
-        lambda: orders.write_next(fulfilment.merge_statuses(orders.rows, statuses), out_dir, actions, STATUSES),
+        lambda: orders.write_next(fulfilment.merge_statuses(orders.rows, statuses), out_dir, STATUSES),
     )
     final = fulfilment.deduct_since_last_change(edited, deductions)
-    written = products.write_next(final, out_dir, actions, EDITS, DEDUCTIONS)
+    written = products.write_next(final, out_dir, EDITS, DEDUCTIONS)
     return written.select(F.col("id").alias("product_id"), "name", "stock")

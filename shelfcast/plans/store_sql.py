@@ -87,7 +87,7 @@ WITH product_actions AS (
         product_id IN (SELECT id FROM store_products)
     ) AS present
     FROM product_actions
-), judged AS (
+), vetted AS (
     SELECT seq, op, product_id, NULL AS order_id,
            CASE WHEN problem IS NOT NULL THEN problem WHEN op = 'create' AND present THEN 'already_exists'
                 WHEN op <> 'create' AND NOT present THEN 'unknown_product' END AS rejection
@@ -98,7 +98,7 @@ WITH product_actions AS (
                 WHEN order_id IS NULL OR order_id NOT IN (SELECT id FROM store_orders) THEN 'unknown_order' END
     FROM seller_actions WHERE op = 'status'
 )
-SELECT * FROM judged WHERE rejection IS NOT NULL
+SELECT * FROM vetted WHERE rejection IS NOT NULL
 """
 
 DEDUCTED_STOCK = f"""{WITH_ORDERS}, deducted AS (

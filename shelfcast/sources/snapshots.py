@@ -1,57 +1,80 @@
 """Table snapshots that remember how much of a change log they already contain.
 
 A job that merges a log writes its result under the input table's own name, so its output folder can be the
-`snapshot_dir` of the next run. The snapshot carries the highest `seq` merged for each kind of change, and the
-next run skips everything up to it: the same log is never applied twice. A log must therefore be complete up to
-its highest `seq`. If older actions turn up later, run again from the older snapshot, or use the streaming jobs.
+`snapshot_dir` of the next run. Beside the table lies the highest `seq` merged for each kind of change, and the
+next run skips everything up to it: the same log is never applied twice.
+
+An action that turns up only after later ones were merged can no longer be put in its place. Rather than lose it,
+the job fails. Run it again from the older snapshot, or use the streaming jobs, which take any arrival order.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.runtime import concurrently
 from shelfcast.sources import files
 from shelfcast.sources.results import write_table
 from shelfcast.sources.schemas import Table
 from shelfcast.sources.tables import read_export
 
-# Spark skips files that start with an underscore, so this can lie among the table's own files.
-PROGRESS_FILE = "_applied_through.json"
+
+class LateActionError(ValueError):
+    """The log has an action that belongs before the snapshot but was not merged into it."""
 
 
 @dataclass(frozen=True)
 class Snapshot:
+    """The `rows` of a table, on their way through `log`. `seen` has every seq of this log and of earlier ones."""
+
     table: Table
     folder: str
     rows: DataFrame
+    log: DataFrame
+    seen: DataFrame
     applied_through: dict[str, int]
 
     @classmethod
-    def read(cls, spark: SparkSession, folder: str, table: Table) -> "Snapshot":
-        progress = f"{table.path(folder)}/{PROGRESS_FILE}"
-        applied_through = files.read_json(spark, progress) if files.exists(spark, progress) else {}
-        return cls(table, folder, read_export(spark, folder, table), applied_through)
-
-    def pending(self, log: DataFrame, change: str) -> DataFrame:
-        """The rows of `log` that this snapshot has not yet seen for this kind of change."""
-        return log.where(F.col("seq") > self.applied_through[change]) if change in self.applied_through else log
-
-    def write_next(self, rows: DataFrame, out_dir: str, log: DataFrame, *changes: str) -> DataFrame:
-        """Write the successor of this snapshot, noting that it contains these kinds of changes from `log`."""
-        spark = rows.sparkSession
+    def read(cls, folder: str, table: Table, log: DataFrame) -> "Snapshot":
+        spark, progress = log.sparkSession, _progress_folder(folder, table)
+        seen, applied_through = log.select("seq"), {}
+        if files.exists(spark, progress):
+            applied_through = files.read_json(spark, f"{progress}/applied_through.json")
+        if applied_through:
+            earlier, last_seq = spark.read.parquet(f"{progress}/seen"), max(applied_through.values())
+            late = seen.where(F.col("seq") <= last_seq).subtract(earlier).first()
+            if late:
+                raise LateActionError(f"Action {late.seq} is not in {table.path(folder)}, which reaches to {last_seq}.")
+            seen = earlier.unionByName(seen.where(F.col("seq") > last_seq))
+        return cls(table, folder, read_export(spark, folder, table), log, seen, applied_through)
+
+    def lacks(self, change: str) -> Column:
+        """True for each `seq` whose change of this kind is not yet in the snapshot."""
+        return F.col("seq") > self.applied_through[change] if change in self.applied_through else F.lit(True)
+
+    def pending(self, change: str) -> DataFrame:
+        return self.log.where(self.lacks(change))
+
+    def write_next(self, rows: DataFrame, out_dir: str, *changes: str) -> DataFrame:
+        """Write the successor of this snapshot, noting that it contains these kinds of changes from the log."""
+        spark, progress = rows.sparkSession, _progress_folder(out_dir, self.table)
         if _qualified(spark, out_dir) == _qualified(spark, self.folder):
             raise ValueError(f"The next {self.table.name} snapshot needs a folder other than {self.folder}.")
-        path = self.table.path(out_dir)
-        written = write_table(rows, path)
-        progress = dict(self.applied_through)
-        last_seq = log.agg(F.max("seq")).first()[0]
-        if last_seq is not None:
-            progress.update({change: max(last_seq, progress.get(change, last_seq)) for change in changes})
-        files.write_json(spark, f"{path}/{PROGRESS_FILE}", progress)
+        written, last_seq = concurrently(
+            spark,
+            lambda: write_table(rows, self.table.path(out_dir)),
+            lambda: write_table(self.seen, f"{progress}/seen").agg(F.max("seq")).first()[0],
+        )
+        advanced = {} if last_seq is None else dict.fromkeys(changes, last_seq)
+        files.write_json(spark, f"{progress}/applied_through.json", self.applied_through | advanced)
         return written
 
 
+def _progress_folder(folder: str, table: Table) -> str:
+    return f"{folder}/{table.name}.progress"
+
+
 def _qualified(spark: SparkSession, path: str) -> str:
     file_system, location = files.locate(spark, path)
     return file_system.makeQualified(location).toString()

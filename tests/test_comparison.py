@@ -148,8 +148,13 @@ def test_the_report_gathers_what_exists_and_marks_the_rest(spark, awkward_data,
         (*entry, False) for entry in enumerate(report.SECTIONS, start=1)
     ]
 
+    # This report is damaged on purpose.
+    (tmp_path / "model_comparison").mkdir()
+    (tmp_path / "model_comparison" / "_SUCCESS").touch()
+    (tmp_path / "model_comparison" / "part.csv").write_text("model,rmse\na,1,surplus\n")
     gathered = report.assemble_final_report(spark, awkward_data, str(tmp_path))
-    assert tuples(gathered.where("NOT available"), "section") == [("fold_scores",), ("trained_models",), ("trials",)]
+    absent = {row.section for row in gathered.where("NOT available").collect()}
+    assert absent == {"trained_models", "trained_folds", "tuning_trials"}
     means = tuples(gathered.where("section = 'ranking' AND field = 'mean'"), "item", "number")
     assert dict(means) == pytest.approx(
         dict(tuples(comparison.confidence_intervals(spark, awkward_data), "model", "mean"))

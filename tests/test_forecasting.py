@@ -1,4 +1,4 @@
-"""Training, validation, tuning, publishing and serving. Models are judged by held-out accuracy."""
+"""Training, validation, tuning, publishing and serving. Models are measured by held-out accuracy."""
 
 import json
 import math

@@ -9,6 +9,7 @@ import pytest
 from shelfcast.operators import integrity, orders
 from shelfcast.plans import demand_sql, inventory, inventory_sql, sales, store
 from shelfcast.sources.schemas import INVENTORY_ORDERS, INVENTORY_PRODUCTS, STORE_ORDERS, STORE_PRODUCTS
+from shelfcast.sources.snapshots import LateActionError
 from shelfcast.sources.tables import read_export
 from tests.support import (
     assert_same_rows,
@@ -126,6 +127,19 @@ def test_the_same_log_changes_nothing_the_second_time(spark, awkward_data, tmp_p
     assert original != once == twice
 
 
+def test_a_log_can_be_merged_in_parts_but_a_late_action_is_never_lost(spark, awkward_data, tmp_path):
+    def merge(name, actions, snapshot_dir):
+        data = write_tables(tmp_path / name, seller_actions=actions)
+        return store.apply_catalog_changes(spark, data, f"{data}/out", snapshot_dir).drop("last_seq")
+
+    actions = read_records(awkward_data, "seller_actions")
+    merge("early", [action for action in actions if action["seq"] < 12_000], awkward_data)
+    merged = merge("rest", [action for action in actions if action["seq"] > 9_000], f"{tmp_path}/early/out")
+    assert tuples(merged) == tuples(merge("whole", actions, awkward_data))
+    with pytest.raises(LateActionError, match="Action -999"):
+        merge("late", [edit("update", "product-1") | {"seq": -999}], f"{tmp_path}/rest/out")
+
+
 def test_a_snapshot_is_never_overwritten_by_its_successor(spark, tmp_path):
     data = write_tables(tmp_path, store_products=[product("p")])
     with pytest.raises(ValueError, match="needs a folder other than"):

@@ -30,9 +30,8 @@ def test_the_chain_stops_at_a_failure_and_continues_from_saved_outputs(spark, sm
     assert read_csv(tmp_path / "verdict")[0]["models"] == "2"
 
     report = assemble_final_report(spark, small_data, str(tmp_path), refresh=False)
-    assert {"trained_models", "fold_scores", "trials", "wilcoxon"} <= {
-        row.section for row in report.where("available").collect()
-    }
+    available = {row.section for row in report.where("available").collect()}
+    assert {"trained_models", "trained_folds", "tuning_trials", "wilcoxon"} <= available
 
 
 def test_job_arguments_become_options():
