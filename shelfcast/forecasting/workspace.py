@@ -30,7 +30,11 @@ class Workspace:
 
     @property
     def fold_summary(self) -> str:
-        return f"{self.root}/fold_summary"
+        return f"{self.fold_scores}/summary"
+
+    @property
+    def significance(self) -> str:
+        return f"{self.root}/significance"
 
     @property
     def trials(self) -> str:

@@ -111,13 +111,18 @@ def as_orders(priced: DataFrame) -> DataFrame:
 
 
 def deduct_orders(products: DataFrame, priced: DataFrame) -> DataFrame:
-    """The products less their accepted orders, never below zero."""
+    """The products less their accepted orders, never below zero, and dated by the last of them."""
     ordered = (
-        priced.where(is_accepted()).groupBy(F.col("product_id").alias("id")).agg(F.sum("quantity").alias("ordered"))
+        priced.where(is_accepted())
+        .groupBy(F.col("product_id").alias("id"))
+        .agg(F.sum("quantity").alias("ordered"), F.max_by("ts", "seq").alias("ordered_at"))
     )
     remaining = F.when(F.col("ordered").isNotNull(), F.greatest(F.lit(0), F.col("stock") - F.col("ordered")))
-    stock = F.coalesce(remaining.cast(products.schema["stock"].dataType), "stock")
-    return products.join(ordered, "id", "left").withColumn("stock", stock).drop("ordered")
+    changed = {
+        "stock": F.coalesce(remaining.cast(products.schema["stock"].dataType), "stock"),
+        "updated_at": F.coalesce("ordered_at", "updated_at"),
+    }
+    return products.join(ordered, "id", "left").withColumns(changed).select(*products.columns)
 
 
 def merge_products(products: DataFrame, actions: DataFrame, lines: DataFrame) -> DataFrame:

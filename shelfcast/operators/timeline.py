@@ -2,7 +2,10 @@
 
 A window partitioned by key sorts all rows of a key together. `Timeline` cuts each hot key into consecutive
 blocks, runs the window inside every block, and adds what the earlier blocks contribute from one summary row
-per block. Ordinary keys stay in one piece and cost the same single shuffle as a plain window.
+per block. Ordinary keys stay in one piece. A large input is stored first, to look for hot keys, and is then
+shuffled once, like that of a plain window.
+
+    balances = Timeline.of(movements, ["product_id"], "seq").fold(balance=total("change", THROUGH)).rows
 """
 
 import math

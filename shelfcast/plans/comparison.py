@@ -138,7 +138,7 @@ def compare_baselines(spark: SparkSession, data_dir: str, out_dir: str | None =
     out_dir = out_dir or new_folder(spark, "comparison")
     forecasts = naive_forecasts(read_history(spark, data_dir))
     errors = forecasts.withColumn("mae", F.abs(F.col("quantity") - F.col("prediction")))
-    return save_comparison(errors, PRODUCT_DAY, "mae", out_dir)
+    return save_comparison(errors, PRODUCT_DAY, "mae", f"{out_dir}/baselines")
 
 
 def _latest_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,8 +55,8 @@ def inventory_orders_report(spark: SparkSession, data_dir: str, out_dir: str | N
         *("status", "quantity", "total", "product_name", "sku", "line_name", "note"),
     ]
     reports = {
-        "order_listing": described.orderBy("created_at", "id").select(*columns),
-        "order_summary": inventory.order_summary(orders),
+        "inventory_order_listing": described.orderBy("created_at", "id").select(*columns),
+        "inventory_order_summary": inventory.order_summary(orders),
     }
     write_reports(spark, out_dir, reports)
     return described.select(*columns)
@@ -134,7 +134,10 @@ def register_inventory_products(
 def register_inventory_orders(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, snapshot_dir: str | None = None
 ) -> DataFrame:
-    """Price the log's new orders as of their moment, record the good ones, deduct them and set the others aside."""
+    """Price the log's new orders as of their moment, record the good ones, deduct them and set the others aside.
+
+    Price changes and deletes are read but not merged, so the log must keep them until `apply_inventory_actions` has.
+    """
     out_dir = out_dir or new_folder(spark, "inventory")
     actions = read_table(spark, data_dir, INVENTORY_ACTIONS)
     products = Snapshot.read(snapshot_dir or data_dir, INVENTORY_PRODUCTS, actions)
@@ -142,9 +145,9 @@ def register_inventory_orders(
     priced = materialize(priced.where(products.lacks(ORDERS)))
     concurrently(
         spark,
-        lambda: write_table(inventory_log.as_orders(priced), f"{out_dir}/accepted_orders"),
+        lambda: write_table(inventory_log.as_orders(priced), f"{out_dir}/accepted_inventory_orders"),
         lambda: products.write_next(inventory_log.deduct_orders(products.rows, priced), out_dir, ORDERS),
-        lambda: write_table(priced.where(~is_accepted()), f"{out_dir}/rejected_orders"),
+        lambda: write_table(priced.where(~is_accepted()), f"{out_dir}/rejected_inventory_orders"),
     )
     return priced.drop("ts")
 

@@ -15,6 +15,7 @@ from shelfcast.runtime import concurrently, materialize, new_folder, records_tab
 from shelfcast.sources.results import read_report, write_report
 
 # Each section in reading order: the CSV report it comes from, and the columns that name one of its rows.
+# The invoice lines come first, then the models trained here, then those whose scores were logged elsewhere.
 SECTIONS = {
     "cleaning": ("cleaning_audit", ["measure"]),
     "outliers": ("outlier_profile", ["variable"]),
@@ -22,6 +23,9 @@ SECTIONS = {
     "trained_models": ("model_comparison", ["model"]),
     "trained_folds": ("fold_scores/csv", ["model", "fold"]),
     "tuning_trials": ("trials/csv", ["model", "trial_id"]),
+    "trained_summary": ("fold_scores/summary", ["model", "metric"]),
+    "trained_pairs": ("significance/wilcoxon", ["model_a", "model_b"]),
+    "trained_verdict": ("significance/verdict", []),
     "logged_models": ("leaderboard", ["model"]),
     "logged_folds": ("fold_means", ["model", "fold"]),
     "logged_trials": ("run_means", ["model", "run_no"]),

@@ -134,7 +134,10 @@ def deduct_completed_stock(
     snapshot_dir: str | None = None,
     once_per_order: bool = False,
 ) -> DataFrame:
-    """Take the items of orders that the log completes out of the catalog's stock. Orders come from `data_dir`."""
+    """Take the items of orders that the log completes out of the catalog's stock.
+
+    The orders always come from `data_dir`, whose log must hold every status change since they were exported.
+    """
     out_dir = out_dir or new_folder(spark, "catalog")
     actions = read_table(spark, data_dir, SELLER_ACTIONS)
     products = Snapshot.read(snapshot_dir or data_dir, STORE_PRODUCTS, actions)

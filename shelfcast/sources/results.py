@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from shelfcast.runtime import concurrently, materialize
 from shelfcast.sources import files
 
-# RFC 4180 quoting. Spark's defaults would escape with backslashes and strip outer spaces.
+# RFC 4180 quoting. Spark's defaults would escape with backslashes, strip outer spaces and drop quoted NULs.
 CSV_DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",

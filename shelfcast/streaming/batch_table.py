@@ -61,8 +61,11 @@ class BatchTable:
         scan skip most of the table, and a repeat is still found however late it comes. Spark's own streaming
         deduplication would keep every key in its state and send all copies of a row to one task.
         """
-        low, high = rows.agg(F.min(identity[0]), F.max(identity[0])).first()
-        nearby = self.versions(before).where(F.col(identity[0]).between(low, high)).select(*identity)
+        leading = rows.schema[identity[0]]
+        # As text, the bounds come back unharmed even for dates that Python and the JVM disagree on.
+        bounds = rows.agg(F.min(leading.name).cast("string"), F.max(leading.name).cast("string")).first()
+        low, high = (F.lit(bound).cast(leading.dataType) for bound in bounds)
+        nearby = self.versions(before).where(F.col(leading.name).between(low, high)).select(*identity)
         distinct = rows.dropDuplicates(list(identity))
         return distinct.join(nearby.join(distinct, list(identity), "left_semi"), list(identity), "left_anti")
 

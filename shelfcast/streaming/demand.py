@@ -60,11 +60,11 @@ def _changed_days(stored: DataFrame, new_lines: DataFrame) -> DataFrame:
         .agg(*(F.sum(name).alias(name) for name in ("quantity", "line_count")), F.bool_or("is_new").alias("is_new"))
     )
     marks = {
-        "is_changed": F.bool_or("is_new").over(series.rowsBetween(-WARM_UP_DAYS, Window.currentRow)),
+        "last_new": F.max(F.when(F.col("is_new"), F.col("sale_date"))).over(series),
         "is_last": F.lead("sale_date").over(series).isNull(),
         "tail_start": F.lag("sale_date", WARM_UP_DAYS).over(series),
     }
-    return with_history(daily).withColumns(marks).where("is_changed")
+    return with_history(daily).withColumns(marks).where(F.col("last_new") >= F.coalesce("tail_start", "last_new"))
 
 
 def forecasts(requests: DataFrame, bundle: Bundle, folder: str) -> StreamJob:

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.numbers import finite_or_null
 from shelfcast.operators import checkout, sales
 from shelfcast.operators.catalog import name_owners
 from shelfcast.operators.logs import has_op
@@ -84,7 +85,7 @@ def _board_entries(orders: DataFrame, sign: Column) -> DataFrame:
         order_date().alias("order_date"),
         "status",
         sign.alias("order_count"),
-        (sign * total).try_cast("decimal(38,12)").alias("amount"),
+        finite_or_null(sign * total).cast("decimal(38,12)").alias("amount"),
         F.when(total >= math.inf, sign).otherwise(0).alias("plus_infinities"),
         F.when(-total >= math.inf, sign).otherwise(0).alias("minus_infinities"),
     )

@@ -137,7 +137,7 @@ def test_baselines_are_compared_on_every_product_day(spark, awkward_data, tmp_pa
     verdict = comparison.compare_baselines(spark, awkward_data, str(tmp_path)).first()
     assert (verdict.models, verdict.blocks, verdict.best_model) == (6, len(errors), errors.mean().idxmin())
     assert verdict.statistic == pytest.approx(by_hand.friedman(errors)["statistic"])
-    for pair in read_csv(tmp_path / "wilcoxon"):
+    for pair in read_csv(tmp_path / "baselines" / "wilcoxon"):
         expected = by_hand.signed_ranks(errors[pair["model_a"]] - errors[pair["model_b"]], pairs=15)
         assert {name: float(pair[name]) for name in expected} == pytest.approx(expected)
 
@@ -154,7 +154,7 @@ def test_the_report_gathers_what_exists_and_marks_the_rest(spark, awkward_data,
     (tmp_path / "model_comparison" / "part.csv").write_text("model,rmse\na,1,surplus\n")
     gathered = report.assemble_final_report(spark, awkward_data, str(tmp_path))
     absent = {row.section for row in gathered.where("NOT available").collect()}
-    assert absent == {"trained_models", "trained_folds", "tuning_trials"}
+    assert absent == {name for name in report.SECTIONS if name.startswith(("trained", "tuning"))}
     means = tuples(gathered.where("section = 'ranking' AND field = 'mean'"), "item", "number")
     assert dict(means) == pytest.approx(
         dict(tuples(comparison.confidence_intervals(spark, awkward_data), "model", "mean"))

@@ -156,7 +156,7 @@ def test_cross_validation_fits_on_the_past_and_keeps_other_models_on_a_rerun(spa
     run(jobs.cross_validate_models, models=["TABULAR_A"])
     after = saved()
     assert len(after) == 10 and after[:5] == before[:5] and after[5:] != before[5:]
-    assert len(read_csv(tmp_path / "fold_summary")) == 12
+    assert len(read_csv(tmp_path / "fold_scores" / "summary")) == 12
 
     monkeypatch.setitem(FORECASTERS, "broken", BROKEN)
     with pytest.raises(Exception, match="absent"):

@@ -242,10 +242,10 @@ def test_inventory_listings_are_saved_in_order_with_their_summaries(spark, awkwa
     inventory.inventory_orders_report(spark, awkward_data, str(tmp_path))
     overview = inventory.inventory_dashboard(spark, awkward_data, str(tmp_path)).first()
     names = [row["name"] for row in read_csv(tmp_path / "product_listing")]
-    times = [row["created_text"] for row in read_csv(tmp_path / "order_listing")]
+    times = [row["created_text"] for row in read_csv(tmp_path / "inventory_order_listing")]
     assert names == sorted(names) and times == sorted(times)
     assert int(read_csv(tmp_path / "product_summary")[0]["products"]) == len(names)
-    assert int(read_csv(tmp_path / "order_summary")[0]["order_count"]) == len(times)
+    assert int(read_csv(tmp_path / "inventory_order_summary")[0]["order_count"]) == len(times)
     assert len(read_csv(tmp_path / "low_stock")) == overview.low_stock_products
 
 
@@ -262,14 +262,15 @@ def test_registered_orders_are_priced_recorded_and_deducted(spark, tmp_path):
         inventory_actions=log(ordered("0.5"), repriced, ordered(9, "cancelada"), ordered(0)),
     )
     inventory.register_inventory_orders(spark, data, f"{tmp_path}/out")
-    accepted = spark.read.parquet(f"{tmp_path}/out/accepted_orders")
+    accepted = spark.read.parquet(f"{tmp_path}/out/accepted_inventory_orders")
     assert accepted.columns == INVENTORY_ORDERS.schema.names
     assert tuples(accepted, "total", "status", "created_at") == [
         (Decimal("0.03"), "pendiente", NOON),
         (18, "cancelada", NOON),
     ]
-    assert tuples(read_export(spark, f"{tmp_path}/out", INVENTORY_PRODUCTS), "id", "stock") == [("p", 0), ("q", 7)]
-    assert tuples(spark.read.parquet(f"{tmp_path}/out/rejected_orders"), "outcome") == [("bad_quantity",)]
+    products = read_export(spark, f"{tmp_path}/out", INVENTORY_PRODUCTS)
+    assert tuples(products, "id", "stock", "updated_at") == [("p", 0, NOON), ("q", 7, None)]
+    assert tuples(spark.read.parquet(f"{tmp_path}/out/rejected_inventory_orders"), "outcome") == [("bad_quantity",)]
 
 
 def test_broken_keys_are_nulled_and_no_others(spark, awkward_data, tmp_path):

@@ -5,7 +5,7 @@ import pytest
 from shelfcast import cli
 from shelfcast.forecasting.bundle import Bundle
 from shelfcast.plans.phases import run_forecast_phases
-from shelfcast.plans.report import assemble_final_report
+from shelfcast.plans.report import SECTIONS, assemble_final_report
 from tests.support import read_csv, read_json, tuples
 
 
@@ -27,11 +27,11 @@ def test_the_chain_stops_at_a_failure_and_continues_from_saved_outputs(spark, sm
         (phase_no, True, summary["feature_rows"], published) for phase_no in range(2, 8)
     ]
     assert read_json(tmp_path / "run_summary.json")["missing_outputs"] == []
-    assert read_csv(tmp_path / "verdict")[0]["models"] == "2"
+    assert read_csv(tmp_path / "significance" / "verdict")[0]["models"] == "2"
 
     report = assemble_final_report(spark, small_data, str(tmp_path), refresh=False)
     available = {row.section for row in report.where("available").collect()}
-    assert {"trained_models", "trained_folds", "tuning_trials", "wilcoxon"} <= available
+    assert available == {name for name in SECTIONS if name.startswith(("trained", "tuning"))}
 
 
 def test_job_arguments_become_options():

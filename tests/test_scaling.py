@@ -104,6 +104,13 @@ def test_a_fold_can_build_on_an_earlier_one(session):
     assert tuples(peaks, "seq", "peak") == list(enumerate(accumulate(accumulate(values), max)))
 
 
+def test_orders_beyond_the_precision_of_a_double_stay_in_order(spread):
+    seqs = [*range(-(2**63), -(2**63) + 40), *range(2**63 - 40, 2**63)]
+    rows = frame(spread, "key int, seq bigint", [(1, seq) for seq in [*seqs, None]])
+    counted = Timeline.of(rows, ["key"], "seq").fold(earlier=total(F.lit(1))).rows
+    assert tuples(counted, "earlier", "seq") == list(enumerate([None, *seqs]))
+
+
 def test_positions_restart_in_each_group_and_cross_partitions(wide):
     rows = wide.range(3000).select((F.col("id") % 3).alias("group"), "id")
     assert with_position(rows, ["id"], by=["group"]).where("position != id div 3").isEmpty()

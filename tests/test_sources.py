@@ -75,6 +75,13 @@ def test_invoice_lines_survive_the_trip_through_csv(spark, awkward_data, tmp_pat
     assert_same_rows(records(read_table(spark, f"{tmp_path}/tables", INVOICE_LINES)), expected)
 
 
+def test_any_mix_of_special_characters_survives_csv(spark, tmp_path):
+    random = Random(1)
+    texts = [("".join(random.choices('",\\\n\r\t \0#é', k=random.randint(1, 5))), row) for row in range(3000)]
+    write_csv(frame(spark, "text string, row int", texts), f"{tmp_path}/texts")
+    assert tuples(read_report(spark, f"{tmp_path}/texts", "text string, row int")) == sorted(texts)
+
+
 def test_invoice_columns_are_found_by_name(spark, tmp_path):
     export = tmp_path / "lines.csv"
     export.write_text(

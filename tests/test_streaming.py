@@ -86,6 +86,17 @@ def test_an_infinite_amount_leaves_the_board_with_its_order(spark, tmp_path):
     ]
 
 
+def test_repeats_are_recognised_at_any_distance(spark, tmp_path):
+    schema = "day date, line int"
+    table = BatchTable(spark, str(tmp_path), schema)
+    old, new = [(date.min, 1), (date(2024, 1, 1), 1)], [(date.min, 2), (date.max, 1)]
+    table.write(frame(spark, schema, old), 0)
+    table.write(frame(spark, schema, new), 1)
+    again = frame(spark, schema, old + new + new)
+    assert tuples(table.unseen(again, ["day", "line"], before=1)) == new
+    assert table.unseen(again, ["day", "line"], before=2).isEmpty()
+
+
 def test_a_keyed_table_upserts_travels_back_and_compacts(spark, tmp_path):
     schema = "key string, value int"
     table = BatchTable(spark, str(tmp_path), schema, ("key",), compact_after=3)
