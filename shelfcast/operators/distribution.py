@@ -39,7 +39,7 @@ def quartiles(counts: DataFrame, by: Sequence[str] = ("variable",)) -> DataFrame
     return with_fences(_ranked(counts, by).rows.groupBy(*by).agg(F.max("n").alias("n"), *_quartile_aggregates()))
 
 
-def approximate_quartiles(rows: DataFrame, columns: Sequence[str], accuracy: int = 10_000) -> DataFrame:
+def approximate_quartiles(rows: DataFrame, columns: Sequence[str], accuracy: int = 2000) -> DataFrame:
     """Quartiles and fences from one mergeable sketch per column, off by at most 1 / `accuracy` in rank."""
 
     def sketch(name: str) -> Column:

@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.forecasting import serving
-from shelfcast.forecasting.bundle import Bundle
+from shelfcast.forecasting.bundle import Bundle, publish
+from shelfcast.forecasting.workspace import Workspace
 from shelfcast.operators.sequences import history_snapshot
 from shelfcast.plans.inputs import read_features, train_and_publish
 from shelfcast.runtime import new_folder
+from shelfcast.sources.feature_files import load_features
 from shelfcast.sources.results import write_table
 from shelfcast.sources.schemas import FORECAST_REQUESTS
 from shelfcast.sources.tables import read_table
@@ -21,13 +23,20 @@ def publish_model_bundle(
     data_dir: str,
     out_dir: str | None = None,
     features_dir: str | None = None,
-    model: str = "tabular_a",
+    model: str | None = "tabular_a",
 ) -> DataFrame:
     """Train a model and publish it in `out_dir/bundle` with its scaling, dictionaries, product history and manifest.
 
+    With `model` unset nothing is trained: the winner that an earlier job recorded in `out_dir` is published.
     The returned summary is read back from the bundle alone.
     """
-    return train_and_publish(spark, data_dir, out_dir, model, features_dir).summary()
+    if model:
+        return train_and_publish(spark, data_dir, out_dir, model, features_dir).summary()
+    if not out_dir:
+        raise ValueError("Name either a model to train or the out_dir that holds a winner.")
+    workspace = Workspace(out_dir)
+    publish(workspace, load_features(spark, features_dir or workspace.features))
+    return Bundle.load(spark, workspace.bundle).summary()
 
 
 def forecast_inputs(spark: SparkSession, data_dir: str) -> DataFrame:

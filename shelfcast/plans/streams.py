@@ -30,7 +30,8 @@ from shelfcast.streaming.feeds import read_feed
 def stream_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None) -> DataFrame:
     """Keep daily order counts and completed revenue current as orders arrive."""
     out_dir = out_dir or new_folder(spark, "sales-stream")
-    return orders.daily_sales(read_feed(spark, data_dir, STORE_ORDERS, out_dir), out_dir).run(every)
+    placed = read_feed(spark, data_dir, STORE_ORDERS, out_dir, live=bool(every))
+    return orders.daily_sales(placed, out_dir).run(every)
 
 
 def stream_order_board(
@@ -38,7 +39,7 @@ def stream_order_board(
 ) -> DataFrame:
     """Keep daily order counts and amounts per current status right while the seller changes old orders."""
     out_dir = out_dir or new_folder(spark, "board-stream")
-    actions = read_feed(spark, data_dir, SELLER_ACTIONS, out_dir)
+    actions = read_feed(spark, data_dir, SELLER_ACTIONS, out_dir, live=bool(every))
     return orders.order_board(actions, read_table(spark, data_dir, STORE_ORDERS), out_dir).run(every)
 
 
@@ -47,7 +48,7 @@ def stream_order_intake(
 ) -> DataFrame:
     """Take checkouts through the contact and stock checks as they arrive, and record each accepted one once."""
     out_dir = out_dir or new_folder(spark, "intake-stream")
-    requests = read_feed(spark, data_dir, ORDER_REQUESTS, out_dir)
+    requests = read_feed(spark, data_dir, ORDER_REQUESTS, out_dir, live=bool(every))
     return orders.order_intake(requests, read_table(spark, data_dir, STORE_PRODUCTS), out_dir).run(every)
 
 
@@ -56,14 +57,14 @@ def stream_catalog(
 ) -> DataFrame:
     """Keep the storefront's names, prices and stock current from the seller's change feed."""
     out_dir = out_dir or new_folder(spark, "catalog-stream")
-    actions = read_feed(spark, data_dir, SELLER_ACTIONS, out_dir)
+    actions = read_feed(spark, data_dir, SELLER_ACTIONS, out_dir, live=bool(every))
     return catalog.storefront_catalog(actions, read_table(spark, data_dir, STORE_PRODUCTS), out_dir).run(every)
 
 
 def stream_stock(spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None) -> DataFrame:
     """Keep the stock and low-stock flag of every inventory product current as movements arrive."""
     out_dir = out_dir or new_folder(spark, "stock-stream")
-    actions = read_feed(spark, data_dir, INVENTORY_ACTIONS, out_dir)
+    actions = read_feed(spark, data_dir, INVENTORY_ACTIONS, out_dir, live=bool(every))
     return stock.stock_levels(actions, read_export(spark, data_dir, INVENTORY_PRODUCTS), out_dir).run(every)
 
 
@@ -72,7 +73,8 @@ def stream_demand_history(
 ) -> DataFrame:
     """Keep daily demand and its lags current as invoice lines arrive, correcting later days after a late line."""
     out_dir = out_dir or new_folder(spark, "demand-stream")
-    return demand.demand_history(read_feed(spark, data_dir, INVOICE_LINES, out_dir), out_dir).run(every)
+    lines = read_feed(spark, data_dir, INVOICE_LINES, out_dir, live=bool(every))
+    return demand.demand_history(lines, out_dir).run(every)
 
 
 def stream_forecasts(
@@ -89,5 +91,5 @@ def stream_forecasts(
         bundle = Bundle.load(spark, bundle_dir or own_bundle)
     else:
         bundle = train_and_publish(spark, data_dir, out_dir)
-    answers = demand.forecasts(read_feed(spark, data_dir, FORECAST_REQUESTS, out_dir), bundle, out_dir).run(every)
-    return answers.drop("model", "band", "low_confidence")
+    requests = read_feed(spark, data_dir, FORECAST_REQUESTS, out_dir, live=bool(every))
+    return demand.forecasts(requests, bundle, out_dir).run(every).drop("model", "band", "low_confidence")

@@ -10,30 +10,35 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfcast.runtime import materialize, scratch_scope
 from shelfcast.sources import files
 from shelfcast.sources.schemas import Table
-from shelfcast.sources.tables import read_table
+from shelfcast.sources.tables import read_table, require_columns
 
 BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 
 
-def read_feed(
-    spark: SparkSession, data_dir: str, table: Table, work_dir: str, batches: int = BACKLOG_BATCHES
-) -> DataFrame:
-    """A stream of a table that takes what is already there in about `batches` batches, then any files added later.
+def read_feed(spark: SparkSession, data_dir: str, table: Table, work_dir: str, live: bool = False) -> DataFrame:
+    """A stream of a table's files, present and future.
 
-    A stream cannot take part of a file. A table that is one single file is therefore first cut into consecutive
-    pieces under `work_dir`, once, so that a restart finds the same pieces.
+    A `live` stream takes all that has arrived in each batch. Otherwise the files already there are taken in about
+    `BACKLOG_BATCHES` batches, so that an interrupted catch-up keeps part of its work.
     """
-    stored = read_table(spark, data_dir, table)
     folder = table.path(data_dir)
-    if files.is_folder(spark, folder):
-        files_per_batch = min(MAX_FILES_PER_BATCH, max(1, math.ceil(len(stored.inputFiles()) / batches)))
-    else:
-        folder, files_per_batch = f"{work_dir}/deliveries", 1
-        if not files.exists(spark, f"{folder}/_SUCCESS"):
-            rows_per_piece = math.ceil(stored.count() / batches)
-            stored.write.mode("overwrite").option("maxRecordsPerFile", rows_per_piece).parquet(folder)
-    return spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    files.require(spark, "input table", folder)
+    if not files.is_folder(spark, folder):
+        folder = _cut_into_files(read_table(spark, data_dir, table), f"{work_dir}/deliveries")
+    backlog = len(spark.read.schema(table.ddl).parquet(folder).inputFiles())
+    if backlog:
+        require_columns(spark.read.parquet(folder).columns, table.schema.names, folder)
+    files_per_batch = MAX_FILES_PER_BATCH if live else min(MAX_FILES_PER_BATCH, math.ceil(backlog / BACKLOG_BATCHES))
+    return spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", max(1, files_per_batch)).parquet(folder)
+
+
+def _cut_into_files(rows: DataFrame, folder: str) -> str:
+    """A stream cannot take part of a file, so a single one is cut up; only once, so that a restart finds the same."""
+    if not files.exists(rows.sparkSession, f"{folder}/_SUCCESS"):
+        rows_per_file = math.ceil(rows.count() / BACKLOG_BATCHES)
+        rows.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(folder)
+    return folder
 
 
 @dataclass(frozen=True)

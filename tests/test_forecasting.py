@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.forecasting import learning, training, tuning, validation
 from shelfcast.forecasting.bundle import Bundle, publish
-from shelfcast.forecasting.models import FORECASTERS, examples_of, forecasters_named, score
+from shelfcast.forecasting.models import DEFAULT_MODELS, FORECASTERS, examples_of, forecasters_named, score
 from shelfcast.forecasting.workspace import Winner, Workspace
 from shelfcast.operators.features import FEATURES
 from shelfcast.operators.quality import FeatureQualityError
@@ -83,6 +83,15 @@ def test_a_planted_signal_is_recovered_without_looking_at_held_out_rows(features
     assert predictions.where("split = 'validation' AND abs(quantity - prediction) > 0.01").isEmpty()
 
 
+@pytest.mark.parametrize("name", sorted(FORECASTERS.keys() - DEFAULT_MODELS))
+def test_the_optional_forecasters_learn_too(features, name):
+    forecaster = FORECASTERS[name]
+    few_trees = {setting: 3 for setting in ("maxIter", "numTrees") if setting in forecaster.settings}
+    examples = examples_of(features, forecaster.window)
+    fit = forecaster.fit(examples.where("split = 'train'"), tuning.combinations(forecaster.search_space)[0] | few_trees)
+    assert score(fit.model, examples.where("split = 'validation'"))["r2"] > 0
+
+
 def test_unusable_splits_are_refused(spark, features, features_dir, tmp_path):
     with pytest.raises(FeatureQualityError, match="validation split has no examples"):
         training.require_trainable(features, window=200)
@@ -179,7 +188,7 @@ def test_tuning_draws_distinct_repeatable_trials_and_keeps_the_best(run, tmp_pat
     }
 
 
-def test_the_refitted_winner_beats_the_mean_and_can_be_published(spark, run, table, features_dir, tmp_path):
+def test_the_refitted_winner_beats_the_mean_and_can_be_published(run, table, tmp_path):
     predictions = run(jobs.refit_best_model, trials=1).toPandas()
     mse = ((predictions["quantity"] - predictions["prediction"]) ** 2).mean()
     assert len(predictions) == (table["split"] == "test").sum()
@@ -187,9 +196,8 @@ def test_the_refitted_winner_beats_the_mean_and_can_be_published(spark, run, tab
     winner = max(read_csv(tmp_path / "tuned_comparison"), key=lambda row: float(row["r2"]))
     assert set(zip(predictions["model"], predictions["params"])) == {(winner["model"], winner["params"])}
 
-    workspace = Workspace(str(tmp_path))
-    publish(workspace, load_features(spark, features_dir))
-    assert Bundle.load(spark, workspace.bundle).manifest["metrics"]["mse"] == pytest.approx(mse)
+    published = run(serving.publish_model_bundle, model=None).first()
+    assert (published.model, published.rmse) == (winner["model"], pytest.approx(math.sqrt(mse)))
 
 
 def test_grid_search_scores_every_train_row_for_each_corner(run, table, tmp_path):
@@ -280,6 +288,12 @@ def test_forecasts_apply_the_published_model_in_batch_and_as_a_stream(spark, spr
         assert_same_rows(records(streamed), records(forecasts.select(*streamed.columns)))
 
 
+def test_a_forecast_stream_publishes_a_model_only_on_its_first_start(spark, awkward_data, tmp_path):
+    answers = tuples(streams.stream_forecasts(spark, awkward_data, str(tmp_path)))
+    assert tuples(streams.stream_forecasts(spark, awkward_data, str(tmp_path))) == answers
+    assert len(list((tmp_path / "bundle").glob("release-*"))) == 1
+
+
 def test_window_forecasts_need_ten_real_rows(spark, awkward_data, tmp_path):
     forecasts = serving.sequence_batch_forecast(spark, awkward_data, str(tmp_path)).collect()
     model = Bundle.load(spark, f"{tmp_path}/bundle").model.stages[0]

@@ -7,8 +7,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelfcast.plans import demand_sql, sales_sql, streams, streams_sql
+from shelfcast.sources.schemas import STORE_ORDERS
+from shelfcast.sources.tables import read_table
 from shelfcast.streaming.batch_table import BatchTable
-from shelfcast.streaming.feeds import StreamJob
+from shelfcast.streaming.feeds import StreamJob, read_feed
+from shelfcast.streaming.orders import daily_sales
 from tests import made_up, step_by_step
 from tests.support import assert_same_rows, frame, records, run_sql, tuples, write_file, write_tables
 
@@ -61,6 +64,22 @@ def test_a_single_file_is_read_in_several_batches_and_only_once(spark, awkward_d
     assert len(list((tmp_path / "daily_sales").iterdir())) == 3
 
 
+def test_a_live_stream_can_start_on_an_empty_folder(spark, awkward_data, tmp_path):
+    (tmp_path / "store_orders.parquet").mkdir()
+    job = daily_sales(read_feed(spark, str(tmp_path), STORE_ORDERS, f"{tmp_path}/out", live=True), f"{tmp_path}/out")
+    query = job.start(processingTime="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert job.result().isEmpty()
+        read_table(spark, awkward_data, STORE_ORDERS).write.mode("append").parquet(STORE_ORDERS.path(tmp_path))
+        # The first call may return on a trigger that listed the folder just before the file appeared.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(records(job.result()), run_sql(sales_sql.DAILY_SALES, awkward_data))
+
+
 def test_lines_that_arrive_in_order_rewrite_no_earlier_day(spark, awkward_data, tmp_path):
     lines = sorted(run_sql(demand_sql.CLEAN_LINES, awkward_data), key=lambda line: line["invoice_ts"])
     data = write_tables(tmp_path, invoice_lines=lines)
