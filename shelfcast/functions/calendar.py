@@ -66,13 +66,3 @@ def minute_text(time: Column, date_pattern: str) -> Column:
     """The date in `date_pattern`, then `HH:mm`. Formatting the time as a whole would shift it in a DST gap."""
     clock = F.format_string(" %02d:%02d", F.hour(time), F.minute(time))
     return F.concat(F.date_format(time.cast("date"), date_pattern), clock)
-
-
-def between_days(date: Column, first_day: str | None, last_day: str | None) -> Column:
-    """True from `first_day` to `last_day` inclusive. Either end may be open."""
-    inside = F.lit(True)
-    if first_day is not None:
-        inside &= date >= F.lit(first_day).cast("date")
-    if last_day is not None:
-        inside &= date <= F.lit(last_day).cast("date")
-    return inside

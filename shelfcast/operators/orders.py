@@ -1,9 +1,11 @@
 """Store orders: typing the raw export, looking orders up, and listing them."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.calendar import between_days, minute_text, parse_utc_time
+from shelfcast.functions.calendar import minute_text, parse_utc_time
 from shelfcast.functions.items import parse_items, with_item_defaults
 
 PENDING, COMPLETED, CANCELLED = STATUSES = ("Pendiente", "Completado", "Cancelado")
@@ -46,12 +48,13 @@ def filter_orders(
     """The orders that pass every given filter: a table with an `id` column, a status, and inclusive ISO dates."""
     if status is not None:
         orders = orders.where(has_status(status))
-    # A readable time starts with its date, so the range also bounds the text, which the scan can use to skip data.
+    # A readable time starts with its date, so the range can be tested on the text, where the scan can use it.
     if first_day is not None:
-        orders = orders.where(F.col("created_at") >= F.lit(first_day).cast("date").cast("string"))
+        orders = orders.where(F.col("created_at") >= date.fromisoformat(first_day).isoformat())
     if last_day is not None:
-        orders = orders.where(F.col("created_at") < F.concat(F.lit(last_day).cast("date").cast("string"), F.lit("T24")))
-    orders = orders.where(between_days(order_date(), first_day, last_day))
+        orders = orders.where(F.col("created_at") < f"{date.fromisoformat(last_day)}T24")
+    if first_day is not None or last_day is not None:
+        orders = orders.where(created_time().isNotNull())
     return orders if ids is None else orders.join(ids.select("id").distinct(), "id", "left_semi")
 
 

@@ -22,11 +22,13 @@ def headline_figures(products: DataFrame, orders: DataFrame) -> DataFrame:
 
 def daily_sales(orders: DataFrame) -> DataFrame:
     """Order count and revenue per readable date and known status. Works on a stream as well."""
+    # A filter on the date itself would be pushed below the grouping and parse every time twice.
     return (
         orders.where(has_status(*STATUSES))
-        .groupBy(order_date().alias("order_date"), "status")
-        .agg(F.count("*").alias("order_count"), _revenue().alias("revenue"))
-        .where(F.col("order_date").isNotNull())
+        .withColumn("order_date", order_date())
+        .groupBy("order_date", "status")
+        .agg(F.count("order_date").alias("order_count"), _revenue().alias("revenue"))
+        .where(F.col("order_count") > 0)
     )
 
 

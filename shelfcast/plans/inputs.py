@@ -1,5 +1,7 @@
 """Starting points that several jobs share, each derived from the invoice lines in a data folder."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.forecasting import training
@@ -9,7 +11,7 @@ from shelfcast.forecasting.workspace import Workspace
 from shelfcast.operators import cleaning, demand
 from shelfcast.operators.features import FeatureSet, build_features
 from shelfcast.operators.outliers import Fences
-from shelfcast.runtime import concurrently, materialize, new_folder
+from shelfcast.runtime import materialize, new_folder
 from shelfcast.sources.feature_files import load_features, save_features
 from shelfcast.sources.schemas import INVOICE_LINES
 from shelfcast.sources.tables import read_table
@@ -52,8 +54,14 @@ def read_feature_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_features(spark: SparkSession, data_dir: str) -> FeatureSet:
-    daily = demand.daily_demand(read_clean_lines(spark, data_dir))
-    return build_features(materialize(demand.with_full_history(daily)))
+    return _features_of(read_clean_lines(spark, data_dir))
+
+
+def save_features_and_measure_lines(spark: SparkSession, data_dir: str, features_dir: str) -> dict[str, float]:
+    """Save the features and return the `quantity_baseline` of the inlier lines, cleaning the lines only once."""
+    lines, fences = read_line_amounts(spark, data_dir, "stock_code", "invoice_ts", "country")
+    save_features(_features_of(lines), features_dir)
+    return quantity_baseline(lines.where(~fences.is_outlier()))
 
 
 def open_workspace(
@@ -72,20 +80,16 @@ def train_and_publish(
     out_dir: str | None,
     model: str = "tabular_a",
     features_dir: str | None = None,
-    line_baseline: bool = False,
+    baseline: Mapping[str, float] | None = None,
 ) -> Bundle:
-    """With `line_baseline`, forecasts are read against the quantity of an inlier invoice line, not of a whole day."""
+    """Train one model, publish it in the workspace and read the bundle back."""
     (forecaster,) = forecasters_named([model])
-
-    def train() -> tuple[Workspace, FeatureSet]:
-        workspace, features = open_workspace(spark, data_dir, out_dir, features_dir)
-        training.train(forecaster, features.rows, workspace)
-        training.select_model(spark, [forecaster.name], workspace)
-        return workspace, features
-
-    def measure_lines() -> dict[str, float] | None:
-        return quantity_baseline(read_inliers(spark, data_dir)) if line_baseline else None
-
-    (workspace, features), baseline = concurrently(spark, train, measure_lines)
+    workspace, features = open_workspace(spark, data_dir, out_dir, features_dir)
+    training.train(forecaster, features.rows, workspace)
+    training.select_model(spark, [forecaster.name], workspace)
     publish(workspace, features, baseline)
     return Bundle.load(spark, workspace.bundle)
+
+
+def _features_of(clean: DataFrame) -> FeatureSet:
+    return build_features(materialize(demand.with_full_history(demand.daily_demand(clean))))

@@ -10,7 +10,7 @@ from shelfcast.forecasting import serving
 from shelfcast.forecasting.bundle import Bundle, publish
 from shelfcast.forecasting.workspace import Workspace
 from shelfcast.operators.sequences import history_snapshot
-from shelfcast.plans.inputs import read_features, train_and_publish
+from shelfcast.plans.inputs import read_features, save_features_and_measure_lines, train_and_publish
 from shelfcast.runtime import new_folder
 from shelfcast.sources.feature_files import load_features
 from shelfcast.sources.results import write_table
@@ -58,7 +58,9 @@ def batch_forecast(
     if bundle_dir:
         bundle = Bundle.load(spark, bundle_dir)
     else:
-        bundle = train_and_publish(spark, data_dir, out_dir, line_baseline=True)
+        features_dir = Workspace(out_dir).features
+        baseline = save_features_and_measure_lines(spark, data_dir, features_dir)
+        bundle = train_and_publish(spark, data_dir, out_dir, features_dir=features_dir, baseline=baseline)
     return _save_forecasts(spark, data_dir, out_dir, bundle)
 
 

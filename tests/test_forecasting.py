@@ -271,6 +271,7 @@ def test_forecasts_apply_the_published_model_in_batch_and_as_a_stream(spark, spr
     (baseline,) = run_sql(
         f"SELECT * FROM ({exploration_sql.INLIER_STATISTICS}) WHERE variable = 'quantity'", awkward_data
     )
+    assert bundle.manifest["baseline"] == pytest.approx({name: baseline[name] for name in ("mean", "std")})
     expected = run_sql(serving_sql.FORECAST_INPUTS, awkward_data)
     for row in expected:
         row.update(model="tabular_a", prediction=None, band=None, low_confidence=None)
