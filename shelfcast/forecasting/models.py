@@ -27,6 +27,8 @@ RELOAD_TOLERANCE = 1e-5
 
 @dataclass(frozen=True)
 class Fit:
+    """A fitted model and the seconds that fitting it took."""
+
     model: PipelineModel
     training_time: float
 
@@ -42,6 +44,7 @@ class Forecaster:
     window: int | None = None
 
     def fit(self, examples: DataFrame, overrides: Mapping[str, Any] | None = None) -> Fit:
+        """Fit afresh on all of `examples`. `overrides` take the place of the forecaster's own settings."""
         estimator = self.estimator(labelCol=TARGET, **{**self.settings, **(overrides or {})})
         if estimator.hasParam("seed"):
             estimator.setSeed(SEED)

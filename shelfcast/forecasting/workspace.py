@@ -10,6 +10,8 @@ from shelfcast.sources import files
 
 @dataclass(frozen=True)
 class Workspace:
+    """The paths inside the output folder of a forecasting run."""
+
     root: str
 
     @property

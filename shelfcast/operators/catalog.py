@@ -43,6 +43,7 @@ CATEGORY_KEYWORDS = (
 
 
 def listing(products: DataFrame) -> DataFrame:
+    """Each product as the storefront and the seller's panel show it."""
     stock = F.col("stock")
     availability = F.when(stock > LOW_STOCK_UP_TO, "available").when(stock > 0, "low").otherwise("sold_out")
     return products.select(

@@ -51,6 +51,7 @@ def grade(lines: DataFrame) -> DataFrame:
 
 
 def graded_clean(graded: DataFrame) -> DataFrame:
+    """`clean_lines`, taken from the result of `grade`."""
     return graded.where(F.col("grade.fate") == "clean").drop("grade")
 
 

@@ -37,6 +37,7 @@ def with_revenue(lines: DataFrame) -> DataFrame:
 
 
 def with_line_calendar(lines: DataFrame) -> DataFrame:
+    """Add the date, hour and calendar features of `invoice_ts`, with no time zone shift."""
     date = sale_date()
     calendar = calendar_features(date)
     return lines.withColumns(

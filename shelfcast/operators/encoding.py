@@ -14,6 +14,8 @@ DICTIONARY_SCHEMA = "feature string, label string, code int"
 
 @dataclass(frozen=True)
 class Scale:
+    """What to subtract from a column, and to divide it by, for its z-score."""
+
     mean: float
     deviation: float
 

@@ -36,6 +36,8 @@ class FeatureState:
 
 @dataclass(frozen=True)
 class FeatureSet:
+    """Rows with the `FEATURE_COLUMNS`, and the state that they were built with."""
+
     rows: DataFrame
     state: FeatureState
 
@@ -58,6 +60,7 @@ def build_features(history: DataFrame, fit_on_train: bool = False) -> FeatureSet
 
 
 def fit_state(history: DataFrame) -> FeatureState:
+    """Fit the dictionaries of products, countries and month names, with null as a label, and the scaling."""
     labels = {
         "stock_code": F.col("stock_code"),
         "country": F.col("country"),

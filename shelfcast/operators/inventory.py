@@ -32,6 +32,7 @@ def with_product(orders: DataFrame, products: DataFrame, lines: DataFrame) -> Da
 
 
 def product_listing(products: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every product with the name of its line and the exact value of its stock."""
     shown = ("name", "sku", "line_name", "stock", "min_stock", "price")
     described = with_line_name(products, lines)
     return described.select(F.col("id").alias("product_id"), *shown, stock_value().alias("stock_value"))
@@ -53,11 +54,13 @@ def stock_by_line(products: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def most_valuable(products: DataFrame, count: int) -> DataFrame:
+    """The products whose stock is worth the most, the smaller id first among ties."""
     valued = products.select(F.col("id").alias("product_id"), "name", stock_value().alias("stock_value"))
     return top(valued, count, [F.desc("stock_value"), "product_id"])
 
 
 def product_summary(products: DataFrame) -> DataFrame:
+    """One row: the number of products, their total stock and value, and how many are low. Zeros if there are none."""
     return products.agg(*_product_totals())
 
 

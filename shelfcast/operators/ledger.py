@@ -30,6 +30,7 @@ def product_entries(actions: DataFrame) -> DataFrame:
 
 
 def is_movement() -> Column:
+    """True for the `product_entries` that set or change the stock."""
     return F.col("level").isNotNull() | F.col("change").isNotNull()
 
 

@@ -20,6 +20,7 @@ class Fences:
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> "Fences":
+        """From the exact quartiles of all rows. Every fence is taken before anything is removed."""
         return cls.from_profile(quartiles(value_counts(rows, columns)))
 
     @classmethod
@@ -34,6 +35,7 @@ class Fences:
         return holds(is_outside(F.col(column), *self.bounds[column]))
 
     def is_outlier(self) -> Column:
+        """True where any column lies beyond its fences."""
         return reduce(or_, map(self.excludes, self.bounds), F.lit(False))
 
 

@@ -12,6 +12,7 @@ UNNAMED_ITEM = "Desconocido"
 
 
 def headline_figures(products: DataFrame, orders: DataFrame) -> DataFrame:
+    """One row: the numbers of products, orders and pending orders, and the revenue."""
     totals = orders.agg(
         F.count("*").alias("total_orders"),
         F.count_if(has_status(PENDING)).alias("pending_orders"),

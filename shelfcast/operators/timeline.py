@@ -38,11 +38,13 @@ class Fold:
     depends_on_order: bool = False
 
     def summary(self, order: str) -> Column:
+        """The aggregate over one whole block, in a form that needs no sort by `order`."""
         if self.depends_on_order:
             return F.max_by(self.term, F.when(F.isnotnull(self.term), F.struct(order)))
         return self.running(self.term)
 
     def carried(self, summary: str, blocks: WindowSpec) -> Column:
+        """What a block takes over from the summaries of its key's blocks."""
         return self.running(summary).over(blocks.rowsBetween(*(OVERALL if self.span == OVERALL else BEFORE)))
 
     def combine(self, own_block: Column, carried: Column) -> Column:
@@ -51,18 +53,22 @@ class Fold:
 
 
 def total(term: Column | str, span: tuple[int, int] = BEFORE) -> Fold:
+    """The sum of `term`; 0 if there is nothing to add."""
     return Fold(term, span, F.sum, lambda later, earlier: F.zeroifnull(later) + F.zeroifnull(earlier))
 
 
 def highest(term: Column | str, span: tuple[int, int] = BEFORE) -> Fold:
+    """The largest `term`; null if there is none."""
     return Fold(term, span, F.max, F.greatest)
 
 
 def lowest(term: Column | str, span: tuple[int, int] = BEFORE) -> Fold:
+    """The smallest `term`; null if there is none."""
     return Fold(term, span, F.min, F.least)
 
 
 def latest(term: Column | str, span: tuple[int, int] = BEFORE) -> Fold:
+    """The last `term` that is not null; null if there is none."""
     return Fold(term, span, lambda value: F.last(value, ignorenulls=True), F.coalesce, depends_on_order=True)
 
 
@@ -80,6 +86,7 @@ class Timeline:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: str) -> "Timeline":
+        """Prepare `rows` for folding. Unless they are few, this runs the jobs that find and cut the hot keys."""
         rows, is_small = check_single_task(rows)
         hot = {} if is_small else hot_keys(rows, keys)
         if hot:

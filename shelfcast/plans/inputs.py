@@ -39,11 +39,13 @@ def read_line_amounts(spark: SparkSession, data_dir: str, *columns: str) -> tupl
 
 
 def read_inliers(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The `AMOUNTS` and the given columns of the clean lines that are no outliers."""
     lines, fences = read_line_amounts(spark, data_dir, *columns)
     return lines.where(~fences.is_outlier())
 
 
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily totals with their history after the warm-up, in plain units and without the country."""
     return demand.with_full_history(demand.daily_totals(read_clean_lines(spark, data_dir)))
 
 
@@ -54,6 +56,7 @@ def read_feature_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_features(spark: SparkSession, data_dir: str) -> FeatureSet:
+    """The feature set, neither saved nor put through the quality gate."""
     return _features_of(read_clean_lines(spark, data_dir))
 
 

@@ -16,12 +16,14 @@ from shelfcast.sources.tables import require_columns
 
 
 def save_state(state: FeatureState, folder: str) -> None:
+    """Write the dictionaries as Parquet and the scaling as JSON."""
     write_table(state.dictionaries, f"{folder}/dictionaries")
     scaling = {name: asdict(scale) for name, scale in state.scaling.items()}
     files.write_json(state.dictionaries.sparkSession, f"{folder}/scaling.json", scaling)
 
 
 def load_state(spark: SparkSession, folder: str) -> FeatureState:
+    """Read what `save_state` wrote. Fails if either part is missing."""
     files.require(spark, "fitted state", f"{folder}/dictionaries", f"{folder}/scaling.json")
     scaling = {name: Scale(**scale) for name, scale in files.read_json(spark, f"{folder}/scaling.json").items()}
     return FeatureState(spark.read.schema(DICTIONARY_SCHEMA).parquet(f"{folder}/dictionaries"), scaling)

@@ -36,6 +36,7 @@ def finished_tables(spark: SparkSession, folder: str) -> list[str]:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write one UTF-8 file, in place of any earlier one."""
     file_system, location = locate(spark, path)
     stream = file_system.create(location, True)
     try:

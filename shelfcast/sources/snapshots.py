@@ -37,6 +37,7 @@ class Snapshot:
 
     @classmethod
     def read(cls, folder: str, table: Table, log: DataFrame) -> "Snapshot":
+        """Open the table in `folder`. A plain export, with no progress beside it, contains nothing of the log."""
         spark, progress = log.sparkSession, _progress_folder(folder, table)
         seen, applied_through = log.select("seq"), {}
         if files.exists(spark, progress):
@@ -54,6 +55,7 @@ class Snapshot:
         return F.col("seq") > self.applied_through[change] if change in self.applied_through else F.lit(True)
 
     def pending(self, change: str) -> DataFrame:
+        """The rows of the log that are still to be applied for this kind of change."""
         return self.log.where(self.lacks(change))
 
     def write_next(self, rows: DataFrame, out_dir: str, *changes: str) -> DataFrame:

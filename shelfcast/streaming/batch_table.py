@@ -74,6 +74,7 @@ class BatchTable:
         return self._scan(self._folders(before))
 
     def newest(self, versions: DataFrame) -> DataFrame:
+        """Each key's row from the latest batch. A key has at most one version per folder, so none is hot."""
         columns = StructType.fromDDL(self.ddl).names
         if not self.keys:
             return versions.select(*columns)

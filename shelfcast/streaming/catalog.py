@@ -37,24 +37,13 @@ def storefront_catalog(actions: DataFrame, products: DataFrame, folder: str) ->
             F.max(F.when(has_op(DELETE), F.col("version.seq"))).alias("deleted_seq"),
             F.max(F.when(has_op(UPDATE), F.col("version"))).alias("last_update"),
         )
-        merged = (
-            catalog.read_matching(arrived.select("product_id"), batch_id)
-            .unionByName(arrived, allowMissingColumns=True)
-            .groupBy("product_id")
-            .agg(*(F.max(name).alias(name) for name in ("deleted_seq", "origin", "last_update")))
-        )
+        known = catalog.read_matching(arrived.select("product_id"), batch_id)
         touched, _ = concurrently(
-            spark, lambda: materialize(merged), lambda: creates.write(batch.where(has_op(CREATE)).distinct(), batch_id)
-        )
-        deletes = touched.select("product_id", "deleted_seq")
-        first_creates = (
-            lookup(creates.read(batch_id + 1), deletes, ["product_id"], ["version"], "inner")
-            .where(F.col("deleted_seq").isNull() | (F.col("version.seq") > F.col("deleted_seq")))
-            .groupBy("product_id")
-            .agg(F.min("version").alias("first_create"))
+            spark,
+            lambda: materialize(_merge_facts(known, arrived)),
+            lambda: creates.write(batch.where(has_op(CREATE)).distinct(), batch_id),
         )
-        origin = F.least(F.when(F.col("deleted_seq").isNull(), F.col("origin")), "first_create")
-        catalog.write(touched.join(first_creates, "product_id", "left").withColumn("origin", origin), batch_id)
+        catalog.write(_settle_origins(touched, creates.read(batch_id + 1)), batch_id)
 
     def result() -> DataFrame:
         present = catalog.read().where(F.col("origin").isNotNull())
@@ -65,3 +54,21 @@ def storefront_catalog(actions: DataFrame, products: DataFrame, folder: str) ->
     valid = actions.where(has_op(*PRODUCT_OPS) & field_problem().isNull())
     versions = valid.select("product_id", "op", F.struct("seq", *_SHOWN).alias("version"))
     return StreamJob(versions, folder, on_batch, result)
+
+
+def _merge_facts(known: DataFrame, arrived: DataFrame) -> DataFrame:
+    facts = known.unionByName(arrived, allowMissingColumns=True).groupBy("product_id")
+    return facts.agg(*(F.max(name).alias(name) for name in ("deleted_seq", "origin", "last_update")))
+
+
+def _settle_origins(products: DataFrame, creates: DataFrame) -> DataFrame:
+    """Find each product's `origin` anew, given all creates so far. It is null for an absent product."""
+    deleted_seq = F.col("deleted_seq")
+    first_creates = (
+        lookup(creates, products.select("product_id", "deleted_seq"), ["product_id"], ["version"], "inner")
+        .where(deleted_seq.isNull() | (F.col("version.seq") > deleted_seq))
+        .groupBy("product_id")
+        .agg(F.min("version").alias("first_create"))
+    )
+    origin = F.least(F.when(deleted_seq.isNull(), F.col("origin")), "first_create")
+    return products.join(first_creates, "product_id", "left").withColumn("origin", origin)

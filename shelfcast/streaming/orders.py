@@ -62,17 +62,9 @@ def order_board(actions: DataFrame, orders: DataFrame, folder: str) -> StreamJob
             lambda: statuses.write(changes.select("id", "new.*"), batch_id),
         )
 
-    def result() -> DataFrame:
-        amount = (
-            F.zeroifnull("amount").cast("double")
-            + F.when(F.col("plus_infinities") > 0, math.inf).otherwise(0.0)
-            + F.when(F.col("minus_infinities") > 0, -math.inf).otherwise(0.0)
-        )
-        occupied = board.read().where(F.col("order_count") > 0)
-        return occupied.select(*DAY_AND_STATUS, "order_count", amount.alias("amount"))
-
     valid = actions.where(has_op("status") & has_status(*STATUSES) & F.col("order_id").isNotNull())
-    return StreamJob(valid.select(F.col("order_id").alias("id"), "seq", "status"), folder, on_batch, result)
+    narrow = valid.select(F.col("order_id").alias("id"), "seq", "status")
+    return StreamJob(narrow, folder, on_batch, lambda: _occupied_cells(board.read()))
 
 
 def _board_entries(orders: DataFrame, sign: Column) -> DataFrame:
@@ -96,6 +88,15 @@ def _tally(entries: DataFrame) -> DataFrame:
     return cells.where(F.col("order_date").isNotNull())
 
 
+def _occupied_cells(board: DataFrame) -> DataFrame:
+    amount = (
+        F.zeroifnull("amount").cast("double")
+        + F.when(F.col("plus_infinities") > 0, math.inf).otherwise(0.0)
+        + F.when(F.col("minus_infinities") > 0, -math.inf).otherwise(0.0)
+    )
+    return board.where(F.col("order_count") > 0).select(*DAY_AND_STATUS, "order_count", amount.alias("amount"))
+
+
 def order_intake(requests: DataFrame, products: DataFrame, folder: str) -> StreamJob:
     """Checks each checkout once, appends the good ones as pending orders and sets the others aside with reasons."""
     spark = requests.sparkSession

@@ -42,16 +42,7 @@ def stock_levels(actions: DataFrame, products: DataFrame, folder: str) -> Stream
         news = _news_per_product(arrived)
         touched = materialize(levels.read_matching(news.select("product_id"), batch_id).join(news, "product_id"))
         replayed = ledger.write(_rewind_and_replay(touched, arrived.where(is_movement()), ledger, batch_id), batch_id)
-        closing = replayed.groupBy("product_id").agg(F.max_by("stock_after", "seq").alias("closing_stock"))
-        minimum = F.greatest(F.struct(F.col("min_stock_seq").alias("seq"), "min_stock"), "new_minimum")
-        updated = touched.join(closing, "product_id", "left").select(
-            "product_id",
-            F.coalesce("closing_stock", "stock").alias("stock"),
-            minimum["min_stock"].alias("min_stock"),
-            minimum["seq"].alias("min_stock_seq"),
-            (F.col("deleted") | F.col("new_delete")).alias("deleted"),
-        )
-        levels.write(updated, batch_id)
+        levels.write(_new_levels(touched, replayed), batch_id)
 
     def result() -> DataFrame:
         remaining = levels.read().where(~F.col("deleted"))
@@ -81,3 +72,16 @@ def _rewind_and_replay(touched: DataFrame, movements: DataFrame, ledger: BatchTa
     )
     to_replay = undone.select(*_MOVEMENT).unionByName(movements.select(*_MOVEMENT)).distinct()
     return replay_stock(openings, to_replay).where(~has_op(STORED))
+
+
+def _new_levels(touched: DataFrame, replayed: DataFrame) -> DataFrame:
+    """The minimum and the delete need no replay: the highest seq wins, and a delete is for good."""
+    closing = replayed.groupBy("product_id").agg(F.max_by("stock_after", "seq").alias("closing_stock"))
+    minimum = F.greatest(F.struct(F.col("min_stock_seq").alias("seq"), "min_stock"), "new_minimum")
+    return touched.join(closing, "product_id", "left").select(
+        "product_id",
+        F.coalesce("closing_stock", "stock").alias("stock"),
+        minimum["min_stock"].alias("min_stock"),
+        minimum["seq"].alias("min_stock_seq"),
+        (F.col("deleted") | F.col("new_delete")).alias("deleted"),
+    )
