@@ -30,6 +30,11 @@ def plain_words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
+def is_held_out() -> Column:
+    """Marks the fixed fifth of the documents whose labels no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with `value` computed once. Spark would compute it anew for each element inside a lambda."""
     return F.transform(F.array(value), body)[0]

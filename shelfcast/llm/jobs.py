@@ -1,13 +1,39 @@
 """Each corpus operator as a job over the whole tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import licenses, mixing, repeated_bytes, repeated_windows, simhash
-from shelfcast.llm.corpus import DOCUMENTS, word_count
+from shelfcast.llm import (
+    licenses,
+    mixing,
+    personal_data,
+    repeated_bytes,
+    repeated_windows,
+    segmentation,
+    simhash,
+    spot_signatures,
+    toxicity,
+    vector_search,
+)
+from shelfcast.llm.corpus import DOCUMENTS, EMBEDDINGS, LABELS, is_held_out, word_count
 from shelfcast.runtime import materialize
 from shelfcast.sources.tables import read_table
 
+QUANTIZATION_STEPS = 64
+QUERY_EVERY = 20
+
+
+def sampled_segmentations(
+    spark: SparkSession,
+    data_dir: str,
+    model_path: str | None = None,
+    samples: int = segmentation.SAMPLES,
+    alpha: float = segmentation.ALPHA,
+    seed: int = 0,
+) -> DataFrame:
+    """Encode each document in several distinct, sampled ways, and check that each decodes to its text."""
+    return segmentation.sample_segmentations(read_table(spark, data_dir, DOCUMENTS), model_path, samples, alpha, seed)
+
 
 def license_scan(spark: SparkSession, data_dir: str, min_containment: float = licenses.MIN_CONTAINMENT) -> DataFrame:
     """List the licenses that each document names or quotes, with where and how fully; most lists are empty."""
@@ -27,6 +53,44 @@ def substring_dedup(spark: SparkSession, data_dir: str, window_words: int = repe
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def spot_signature_classes(
+    spark: SparkSession, data_dir: str, threshold: float = spot_signatures.NEAR_DUPLICATE_LIKENESS
+) -> DataFrame:
+    """Give each document the smallest id among those that its spot signatures link it to."""
+    return spot_signatures.near_duplicate_classes(read_table(spark, data_dir, DOCUMENTS), threshold)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str, iterations: int = personal_data.ITERATIONS) -> DataFrame:
+    """Count each document's e-mail addresses, IP addresses, card and phone numbers, and list all personal data.
+
+    `spans` holds kind:start:end for every find. `base_sha256` is a digest of that list without the identifiers
+    that were discovered from their context.
+    """
+    found = personal_data.find_personal_data(read_table(spark, data_dir, DOCUMENTS), iterations)
+    kinds = [kind.name for kind in personal_data.SEED_KINDS]
+
+    def of_kinds(*names: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*names))
+
+    def listing(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return found.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listing(of_kinds(*kinds)), 256).alias("base_sha256"),
+        listing(F.col("spans")).alias("spans"),
+    )
+
+
+def exact_top_k_search(spark: SparkSession, data_dir: str, k: int = vector_search.NEIGHBOURS) -> DataFrame:
+    """For every twentieth embedding, find the highest integer inner products among all others, in steps of 1/64."""
+    usable = read_table(spark, data_dir, EMBEDDINGS).where(vector_search.is_usable(F.col("embedding")))
+    quantized = F.transform("embedding", lambda value: F.floor(value.cast("double") * QUANTIZATION_STEPS))
+    vectors = usable.select("vec_id", quantized.alias("vector"))
+    return vector_search.top_inner_products(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors, k)
+
+
 def suffix_array_dedup(spark: SparkSession, data_dir: str, min_length: int = repeated_bytes.MIN_LENGTH) -> DataFrame:
     """Count the bytes of each document that lie in a long string found elsewhere too, and give a digest of the rest."""
     kept = repeated_bytes.remove_repeated_bytes(read_table(spark, data_dir, DOCUMENTS), min_length)
@@ -45,6 +109,20 @@ def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return classes.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
+def toxicity_scores(
+    spark: SparkSession,
+    data_dir: str,
+    sample_documents: int = toxicity.SAMPLE_DOCUMENTS,
+    sample_bytes: int = toxicity.SAMPLE_BYTES,
+) -> DataFrame:
+    """Score every document for toxicity. The labels of a fifth are `held_out` of training, to measure accuracy."""
+    documents = read_table(spark, data_dir, DOCUMENTS)
+    labels = read_table(spark, data_dir, LABELS).where(~is_held_out())
+    model = toxicity.fit_toxicity(documents, labels, sample_documents, sample_bytes)
+    scored = documents.select("doc_id", is_held_out().alias("held_out"), model.score(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.TOXIC_FROM).cast("int"))
+
+
 def source_mix(spark: SparkSession, data_dir: str, share: float = 1.0, seed: int = 0) -> DataFrame:
     """Tell how many words of each document a mix takes in which the sources weigh 1, 2, 3, 1, 2, 3 and so on."""
     documents = read_table(spark, data_dir, DOCUMENTS)
