@@ -77,7 +77,7 @@ def lookup(
     if not hot:
         return facts.join(dimension, list(on), how)
     # Both sides must hash a key alike, also where the dimension stores it in another type.
-    salts = _salt_count(F.xxhash64(*(F.col(key).cast(facts.schema[key].dataType) for key in on)), hot)
+    salts = _salt_count(F.xxhash64(*(F.col(key).cast(facts.schema.toNullable()[key].dataType) for key in on)), hot)
     salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
     copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")
