@@ -7,6 +7,7 @@ dictionary alone. The gain from which a window counts, and the score for such wi
 that the dictionaries have not seen.
 """
 
+import zlib
 from collections import Counter, defaultdict
 from collections.abc import Sequence
 from contextlib import suppress
@@ -123,6 +124,8 @@ def fit_sample(texts: Sequence[bytes], is_toxic: np.ndarray, toxic_share: float)
     if is_toxic.all() or not is_toxic.any():
         return ToxicityModel(Dictionaries(b"", b""), _GAIN_THRESHOLDS[0], (prior, 0.0, 0.0))
     texts = np.array([_normalize(text) for text in texts], object)
+    _, unlike = np.unique([2 * _min_hash(text) + label for text, label in zip(texts, is_toxic)], return_index=True)
+    texts, is_toxic = texts[unlike], is_toxic[unlike]
     stems = np.array([_stems(text) for text in texts], object)
     folds = np.where(is_toxic, is_toxic.cumsum(), (~is_toxic).cumsum()) % _CALIBRATION_FOLDS
     gains, truths = [], []
@@ -142,6 +145,12 @@ def _normalize(text: bytes) -> bytes:
     return b" ".join([b"", *text.decode(errors="replace").lower().encode().translate(_WORDS_ONLY).split(), b""])
 
 
+def _min_hash(text: bytes) -> int:
+    """A number that most near copies share. Among them, calibration would not be on unseen text."""
+    words = text.split()
+    return min(zlib.crc32(b" ".join(words[start : start + 5])) for start in range(max(1, len(words) - 4)))
+
+
 def _chained(text: bytes) -> bytes:
     """Recode each byte together with those before it in its word, so that words match only from their beginning.
 
@@ -193,7 +202,8 @@ def _train(texts: np.ndarray, stems: np.ndarray, is_toxic: np.ndarray) -> Dictio
     marked = {word for word in set().union(*toxic) if (word + b" ").startswith(telling)}
     beginnings = {word[: _MIN_MATCH - 1] for word in marked}
     excerpts = [[word for word in words if word in marked] for words in toxic]
-    alike = [[word for word in words if word[: _MIN_MATCH - 1] in beginnings and word not in marked] for words in ordinary]
+    harmless = {word for word in set().union(*ordinary) - marked if word[: _MIN_MATCH - 1] in beginnings}
+    alike = [[word for word in words if word in harmless] for words in ordinary]
     return Dictionaries(_dictionary(excerpts), _dictionary(ordinary) + _dictionary(alike))
 
 
