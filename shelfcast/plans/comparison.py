@@ -28,10 +28,10 @@ MATRIX_MODELS = ("additive", "boosted", "factor", "forest", "linear", "smoother"
 def merge_model_results(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the runs, oldest first, into one stored table in which a model's re-run replaces all its earlier rows."""
     path = f"{out_dir or new_folder(spark, 'scores')}/current_scores"
-    runs = read_table(spark, data_dir, FOLD_SCORES)
+    runs = materialize(read_table(spark, data_dir, FOLD_SCORES).distinct(), partition_by="run_no")
     merged = runs.limit(0)
     for delivery in runs.select("run_no").distinct().orderBy("run_no").toLocalIterator():
-        merged = replace_model_results(runs.where(F.col("run_no") == delivery.run_no).distinct(), path)
+        merged = replace_model_results(runs.where(F.col("run_no") == delivery.run_no), path)
     return merged
 
 
@@ -127,10 +127,12 @@ def effect_sizes(spark: SparkSession, data_dir: str, metric: str = "rmse") -> Da
     return wilcoxon.effect_sizes(_blocks(spark, data_dir, metric))
 
 
-def compare_models(spark: SparkSession, data_dir: str, out_dir: str | None = None, metric: str = "rmse") -> DataFrame:
+def compare_models(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, metric: str = "rmse", alpha: float = ALPHA
+) -> DataFrame:
     """Run and save every statistical test, and return one verdict: the best model, and whether the gaps are real."""
     out_dir = out_dir or new_folder(spark, "comparison")
-    return save_comparison(_current_scores(spark, data_dir, metric), BLOCK, metric, out_dir)
+    return save_comparison(_current_scores(spark, data_dir, metric), BLOCK, metric, out_dir, alpha)
 
 
 def compare_baselines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -49,7 +49,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/shelfcast-{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None, partition_by: str | None = None) -> DataFrame:
     """Compute `rows` once into a scratch Parquet table and return a scan of it, in `spark` if given.
 
     Unlike a cache, the table survives the loss of executors, lets later steps prune columns and tells the
@@ -58,11 +58,12 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     spark = spark or rows.sparkSession
     scope = _scratch_folder.get()
     path = f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark, "scratch")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     if not scope:
         file_system, location = files.locate(spark, path)
         file_system.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    return stored.select(*rows.columns) if partition_by else stored
 
 
 @contextmanager
