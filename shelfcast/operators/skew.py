@@ -24,9 +24,13 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def check_size(rows: DataFrame, limit: int) -> tuple[DataFrame, bool]:
-    """`rows`, and whether they take at most `limit` bytes. Unless the estimate settles it, they are materialized."""
-    if estimated_bytes(rows) <= limit:
-        return rows, True
+    """`rows`, and whether they take at most `limit` bytes.
+
+    A low estimate is trusted, and so is any for a plain scan. Other rows are materialized to learn their size.
+    """
+    is_small = estimated_bytes(rows) <= limit
+    if is_small or _is_plain_scan(rows):
+        return rows, is_small
     stored = materialize(rows)
     return stored, estimated_bytes(stored) <= limit
 
@@ -83,6 +87,11 @@ def lookup(
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
+def _is_plain_scan(rows: DataFrame) -> bool:
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    return (plan.child() if plan.nodeName() == "Project" else plan).nodeName() == "LogicalRelation"
+
+
 def _salt_count(key_hash: Column, hot: Mapping[int, int]) -> Column:
     """Pieces are rounded up to a power of two, so that a row needs a few set probes however many keys are hot."""
     by_count = defaultdict(list)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators.intervals import least_open
 from shelfcast.operators.ordering import sample_exactly, top, with_position
-from shelfcast.operators.skew import hot_keys, lookup
+from shelfcast.operators.skew import check_size, hot_keys, lookup
 from shelfcast.operators.timeline import OVERALL, THROUGH, Timeline, highest, latest, lowest, total
 from tests.support import frame, tuples
 
@@ -153,3 +153,9 @@ def test_least_open_equals_checking_every_interval(session):
     moments |= {(key, closed) for key, _, _, closed in intervals if closed is not None}
     found = least_open(frame(session, "key string, value int, opened bigint, closed bigint", intervals), "key")
     assert {(key, seq): value for key, seq, value in found.collect()} == {moment: least(*moment) for moment in moments}
+
+
+def test_a_plain_scan_is_not_copied_to_learn_its_size(spark, small_data):
+    scan = spark.read.parquet(f"{small_data}/store_orders.parquet").select("id", "items_json")
+    assert check_size(scan, limit=10) == (scan, False)
+    assert check_size(scan.distinct(), limit=10)[0].inputFiles() != scan.inputFiles()
