@@ -9,10 +9,9 @@ from shelfcast.functions.calendar import utc_text
 from shelfcast.functions.numbers import is_price, nearest_cent
 from shelfcast.functions.rules import first_failure, holds
 from shelfcast.functions.text import first_keyword, shortened
-from shelfcast.operators.logs import STORED, entries, has_op, replay_from
-from shelfcast.operators.timeline import latest
+from shelfcast.operators.logs import CREATE, DELETE, UPDATE, carried, entries, has_op, vet_presence
 
-CREATE, UPDATE, DELETE = PRODUCT_OPS = ("create", "update", "delete")
+PRODUCT_OPS = (CREATE, UPDATE, DELETE)
 # What `merge_catalog` needs of an action besides the name, price and stock that it is vetted on.
 MERGE_FIELDS = ("ts", "stock_code", "description", "image_data", "remove_image")
 
@@ -75,24 +74,9 @@ def field_problem() -> Column:
 
 
 def vet_product_actions(products: DataFrame, actions: DataFrame, fields: Sequence[str] = MERGE_FIELDS) -> DataFrame:
-    """Each create, update and delete once, with the `rejection` that keeps it from applying; null if it applies.
-
-    No replay loop is needed: applied or not, a well-formed create leaves its product present and a delete leaves
-    it absent, so the latest of them decides.
-    """
+    """Each create, update and delete once, with the `rejection` that keeps it from applying; null if it applies."""
     requested = entries(actions, has_op(*PRODUCT_OPS), "product_id", "name", "price", "stock", *fields)
-    requested = requested.withColumn("rejection", field_problem())
-    well_formed = F.col("rejection").isNull()
-    timeline = replay_from(products.select(F.col("id").alias("product_id")), requested.where(well_formed), "product_id")
-    present = holds(F.col("was_present"))
-    rejection = F.when(has_op(CREATE) & present, "already_exists").when(~has_op(CREATE) & ~present, "unknown_product")
-    return (
-        timeline.fold(was_present=latest(F.when(~has_op(UPDATE), ~has_op(DELETE))))
-        .rows.where(~has_op(STORED))
-        .withColumn("rejection", rejection)
-        .drop("was_present")
-        .unionByName(requested.where(~well_formed))
-    )
+    return vet_presence(products, requested.withColumn("rejection", field_problem()), "product_id", "unknown_product")
 
 
 def merge_catalog(products: DataFrame, changes: DataFrame) -> DataFrame:
@@ -104,7 +88,7 @@ def merge_catalog(products: DataFrame, changes: DataFrame) -> DataFrame:
     sets_image = has_op(CREATE) | removes_image | (F.col("image_data") != "")
     values = F.struct("op", "name", F.coalesce("description", F.lit("")).alias("description"), "price", "stock")
     net = changes.groupBy(F.col("product_id").alias("id")).agg(
-        F.max("seq").alias("last_seq"),
+        F.max("seq").alias("new_seq"),
         F.max_by(values, "seq").alias("last"),
         F.max_by(F.struct("stock_code", "ts"), F.when(has_op(CREATE), F.col("seq"))).alias("creation"),
         F.max_by(F.array(F.when(~removes_image, F.col("image_data"))), F.when(sets_image, F.col("seq"))).alias("image"),
@@ -119,5 +103,6 @@ def merge_catalog(products: DataFrame, changes: DataFrame) -> DataFrame:
     return (
         kept.unionByName(created, allowMissingColumns=True)
         .withColumns({**overwritten, "image_data": image})
-        .select(*products.columns, "last_seq")
+        .withColumn("last_seq", F.coalesce("new_seq", carried(products, "last_seq")))
+        .select(*products.drop("last_seq").columns, "last_seq")
     )

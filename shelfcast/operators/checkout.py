@@ -50,7 +50,8 @@ def shortage() -> Column:
 def admit(requests: DataFrame, owners: DataFrame) -> DataFrame:
     """Add the `outcome` of each distinct request, the place of its `failed_item`, and if accepted its totals.
 
-    `owners` is the catalog's `name_owners`. Each item is tested alone and nothing is reserved, so requests are
+    `owners` has the `stock` behind each `name`, either once for all requests or by `request_id`; an item that
+    exceeds it reports it as `stock_available`. Each item is tested alone and nothing is reserved, so requests are
     independent. The submitted prices are trusted. Only the failures are stored, which keeps the result
     cheap to scan again.
     """
@@ -64,12 +65,13 @@ def admit(requests: DataFrame, owners: DataFrame) -> DataFrame:
         .select("request_id", F.posexplode(items).alias("index", "item"))
         .select("request_id", (F.col("index") + 1).alias("place"), "item.name", "item.quantity")
     )
+    keys = [key for key in ("request_id", "name") if key in owners.columns]
     failures = materialize(
-        lookup(wanted, owners.select("name", "stock"), ["name"], spread_by=["request_id", "place"])
+        lookup(wanted, owners.select(*keys, "stock"), keys, spread_by=["request_id", "place"])
         .withColumn("reason", shortage())
         .where(F.col("reason").isNotNull())
         .groupBy("request_id")
-        .agg(F.min(F.struct("place", "reason")).alias("failure"))
+        .agg(F.min(F.struct("place", "reason", "stock")).alias("failure"))
     )
     accepted = F.col("outcome") == ACCEPTED
     return (
@@ -78,6 +80,7 @@ def admit(requests: DataFrame, owners: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "failed_item": F.col("failure.place"),
+                "stock_available": F.col("failure.stock"),
                 "status": F.when(accepted, PENDING),
                 "units": F.when(accepted, item_units(items)),
                 "total_amount": F.when(accepted, item_total(items)),
@@ -87,6 +90,14 @@ def admit(requests: DataFrame, owners: DataFrame) -> DataFrame:
     )
 
 
+def decide(requests: DataFrame, owners: DataFrame) -> DataFrame:
+    """`check_contacts`, then `admit` for the requests that pass. The others get the outcome `bad_contact`."""
+    checked = check_contacts(requests)
+    passed = checked.where("accepted").withColumn("customer_phone", F.col("phone_digits"))
+    refused = checked.where(~F.col("accepted")).withColumn("outcome", F.lit("bad_contact"))
+    return admit(passed, owners).unionByName(refused, allowMissingColumns=True).drop("accepted", "phone_digits")
+
+
 def as_store_orders(admitted: DataFrame, *extra: Column | str) -> DataFrame:
     """Accepted requests in the layout of the order table. The id follows from the request, so reruns repeat it."""
     optional = ("customer_email", "customer_phone", "shipping_address")

@@ -1,15 +1,18 @@
 """Order status changes, and the store stock that completed orders take."""
 
+from decimal import Decimal
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.rules import first_failure
-from shelfcast.operators.catalog import CREATE, DELETE, name_owners
+from shelfcast.operators.catalog import name_owners
 from shelfcast.operators.intervals import least_open
-from shelfcast.operators.logs import STORED, entries, has_op, replay_from
+from shelfcast.operators.logs import CREATE, DELETE, STORED, carried, entries, has_op, replay_from
 from shelfcast.operators.orders import COMPLETED, STATUSES, has_status, order_items
 from shelfcast.operators.skew import lookup
-from shelfcast.operators.timeline import Timeline, highest, latest
+from shelfcast.operators.timeline import THROUGH, Timeline, highest, latest, total
 from shelfcast.runtime import materialize
 
 
@@ -33,19 +36,23 @@ def vet_status_actions(orders: DataFrame, actions: DataFrame) -> DataFrame:
 
 
 def merge_statuses(orders: DataFrame, changes: DataFrame) -> DataFrame:
-    """The orders after the applied `changes`, with their `old_status` and counts of what happened to them."""
+    """The orders after the applied `changes`, with their exported `old_status` and counts of all that happened since."""
     net = changes.groupBy(F.col("order_id").alias("id")).agg(
-        F.max_by("status", "seq").alias("new_status"),
-        F.count("*").alias("valid_actions"),
-        F.count_if("completes").alias("completions"),
-        F.max("seq").alias("last_seq"),
-    )
-    return (
-        orders.join(net, "id", "left")
-        .withColumns({"old_status": F.col("status"), "status": F.coalesce("new_status", "status")})
-        .fillna(0, ["valid_actions", "completions"])
-        .drop("new_status")
+        F.struct(
+            F.max_by("status", "seq").alias("status"),
+            F.count("*").alias("valid_actions"),
+            F.count_if("completes").alias("completions"),
+            F.max("seq").alias("last_seq"),
+        ).alias("new")
     )
+    counters = ("valid_actions", "completions")
+    merged = {
+        "old_status": F.coalesce(carried(orders, "old_status"), "status"),
+        "status": F.coalesce("new.status", "status"),
+        **{name: F.zeroifnull(f"new.{name}") + F.zeroifnull(carried(orders, name)) for name in counters},
+        "last_seq": F.coalesce("new.last_seq", carried(orders, "last_seq")),
+    }
+    return orders.join(net, "id", "left").withColumns(merged).drop("new")
 
 
 def deduct_completions(
@@ -58,6 +65,8 @@ def deduct_completions(
     """
     times = F.lit(1) if once_per_order else F.count("*")
     completed = changes.where("completes").groupBy(F.col("order_id").alias("id")).agg(times.alias("times"))
+    if once_per_order:
+        orders = orders.where(F.zeroifnull(carried(orders, "completions")) == 0)
     units = (
         _wanted_items(orders.join(completed, "id"), "times")
         .groupBy("name")
@@ -72,9 +81,12 @@ def deduct_completions(
     )
 
 
-def deductions_by_product(
-    products: DataFrame, product_changes: DataFrame, orders: DataFrame, status_changes: DataFrame
-) -> DataFrame:
+def name_handovers(products: DataFrame, changes: DataFrame) -> DataFrame:
+    """The oldest bearer (`least`) of each `name`, from the beginning and from every `seq` at which it may change."""
+    return least_open(materialize(name_tenures(products, changes)), "name")
+
+
+def deductions_by_product(handovers: DataFrame, orders: DataFrame, status_changes: DataFrame) -> DataFrame:
     """The `quantity` that each completion, by `seq`, takes from the `product_id` bearing an item's name just then."""
     completions = status_changes.where("completes").select(F.col("order_id").alias("id"), "seq")
     wanted = (
@@ -82,14 +94,33 @@ def deductions_by_product(
         .groupBy("name", "seq")
         .agg(F.sum("quantity").alias("quantity"))
     )
-    handovers = least_open(materialize(name_tenures(products, product_changes)), "name")
-    # Wrapped, so that a name that has lost its last bearer is not mistaken for a row without news.
-    owner = F.when(F.col("quantity").isNull(), F.struct("least.product_id"))
+    return _with_bearer(wanted, handovers).select("product_id", "seq", "quantity")
+
+
+def stock_at_checkout(
+    requests: DataFrame, products: DataFrame, changes: DataFrame, handovers: DataFrame, deductions: DataFrame
+) -> DataFrame:
+    """For each `request_id` and item `name`, the `stock` of the name's bearer just then, if it has one.
+
+    A request comes after the action with the same number. It reserves nothing, so it only reads two timelines:
+    that of the name, and that of the bearer, whose stock is its last level less all deductions since.
+    """
+    moment = (F.col("request_id") + F.lit(Decimal("0.5"))).alias("seq")
+    asked = requests.select("request_id", moment, F.explode(F.array_distinct("item_list.name")).alias("name"))
+    events = (
+        products.select(F.col("id").alias("product_id"), F.col("stock").alias("level")),
+        changes.where(~has_op(DELETE)).select("product_id", "seq", F.col("stock").alias("level")),
+        deductions,
+        _with_bearer(asked.where(F.col("name").isNotNull()), handovers),
+    )
+    taken_since = F.col("taken") - F.col("last_set.taken")
+    stock = F.when(taken_since > 0, F.greatest(F.lit(0), F.col("last_set.level") - taken_since))
     return (
-        Timeline.of(wanted.unionByName(handovers, allowMissingColumns=True), ["name"], "seq")
-        .fold(owner=latest(owner))
-        .rows.select("owner.product_id", "seq", "quantity")
-        .dropna()
+        Timeline.of(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), events), ["product_id"], "seq")
+        .fold(taken=total(F.zeroifnull("quantity").cast("decimal(28, 0)"), THROUGH))
+        .fold(last_set=latest(F.when(F.col("level").isNotNull(), F.struct("level", "taken"))))
+        .rows.where(F.col("request_id").isNotNull())
+        .select("request_id", "name", F.coalesce(stock.cast("long"), "last_set.level").alias("stock"))
     )
 
 
@@ -139,6 +170,19 @@ def deduct_since_last_change(catalog: DataFrame, deductions: DataFrame) -> DataF
     return catalog.join(units, "id", "left").withColumn("stock", F.coalesce(remaining, "stock")).drop("units")
 
 
+def _with_bearer(mentions: DataFrame, handovers: DataFrame) -> DataFrame:
+    """Those mentions of a `name` at a `seq` that meet a bearer, with its `product_id`."""
+    events = mentions.unionByName(handovers.withColumn("is_handover", F.lit(True)), allowMissingColumns=True)
+    # Wrapped, so that a name that has lost its last bearer is not mistaken for a row without news.
+    bearer = F.when(F.col("is_handover"), F.struct("least.product_id"))
+    return (
+        Timeline.of(events, ["name"], "seq")
+        .fold(bearer=latest(bearer))
+        .rows.where(F.col("is_handover").isNull() & F.col("bearer.product_id").isNotNull())
+        .select(*mentions.columns, "bearer.product_id")
+    )
+
+
 def _wanted_items(orders: DataFrame, *keep: str) -> DataFrame:
     items = orders.select(*keep, F.inline(order_items()))
     return items.where(F.col("name").isNotNull() & (F.col("quantity") > 0))

@@ -5,33 +5,47 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.rules import first_failure
 from shelfcast.functions.text import stable_uuid, trimmed_or_null
-from shelfcast.operators.ledger import DELETE, ORDER, UPDATE, is_alive, product_entries, replay_stock
-from shelfcast.operators.logs import entries, has_op, replay_from
+from shelfcast.operators.ledger import ORDER, is_alive, product_entries, replay_stock
+from shelfcast.operators.logs import CREATE, DELETE, UPDATE, entries, has_op, replay_from
 from shelfcast.operators.skew import lookup
 from shelfcast.operators.timeline import Timeline, latest
 from shelfcast.runtime import materialize
 
-CREATE, DELETE_LINE = "create", "delete_line"
+DELETE_LINE = "delete_line"
 ACCEPTED = "accepted"
 DEFAULT_ORDER_STATUS = "pendiente"
 AMOUNTS = ("stock", "min_stock", "price")
+# The type of `total` in the order table.
+STORED_TOTAL = "decimal(14,2)"
 
 
 def is_accepted() -> Column:
     return F.col("outcome") == ACCEPTED
 
 
-def vet_products(actions: DataFrame, products: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each create once, with tidied values and its `outcome`.
+def stored_names(products: DataFrame, lines: DataFrame) -> DataFrame:
+    """What new products are vetted against: the `product_id`s and `sku`s that are taken, and the known `line_id`s."""
+    taken = products.select(F.col("id").alias("product_id"), "sku")
+    return taken.unionByName(lines.select(F.col("id").alias("line_id")), allowMissingColumns=True)
+
+
+def names_after(names: DataFrame, vetted: DataFrame) -> DataFrame:
+    """`stored_names` with the claims of vetted creates. Unlike the tables, they do not forget what is deleted."""
+    claims = vetted.select("product_id", F.when(is_accepted(), F.col("sku")).alias("sku"))
+    return names.unionByName(claims, allowMissingColumns=True)
+
+
+def vet_products(actions: DataFrame, names: DataFrame) -> DataFrame:
+    """Each create once, with tidied values and its `outcome` against the `stored_names`.
 
     Any create claims its id, even a rejected one, but only an accepted one claims its SKU. So SKUs are settled
     last, among the creates that passed everything else. Deletes free nothing.
     """
     creates = entries(actions, has_op(CREATE), "ts", "product_id", "line_id", "name", "sku", *AMOUNTS)
     creates = creates.fillna(0, AMOUNTS).withColumns({name: trimmed_or_null(F.col(name)) for name in ("name", "sku")})
-    known_lines = lines.select(F.col("id").alias("line_id"), F.lit(True).alias("has_line"))
+    known_lines = names.select("line_id", F.lit(True).alias("has_line")).dropna().distinct()
     with_line = lookup(creates, known_lines, ["line_id"], spread_by=["seq"])
-    first_ids = _first_claims(creates, products.select(F.col("id").alias("product_id")), "product_id")
+    first_ids = _first_claims(creates, names.select("product_id"), "product_id")
     problem = first_failure(
         {
             "invalid": F.col("product_id").isNotNull() & F.col("name").isNotNull() & (F.least(*AMOUNTS) >= 0),
@@ -40,7 +54,7 @@ def vet_products(actions: DataFrame, products: DataFrame, lines: DataFrame) -> D
         }
     )
     screened = materialize(with_line.join(first_ids, "seq", "left").select(*creates.columns, problem.alias("problem")))
-    first_skus = _first_claims(screened.where(F.col("problem").isNull()), products.select("sku"), "sku")
+    first_skus = _first_claims(screened.where(F.col("problem").isNull()), names.select("sku"), "sku")
     sku_problem = first_failure({"duplicate_sku": F.col("sku").isNull() | F.col("is_first")}, otherwise=ACCEPTED)
     return screened.join(first_skus, "seq", "left").select(
         *creates.columns, F.coalesce("problem", sku_problem).alias("outcome")
@@ -62,7 +76,7 @@ def as_products(vetted: DataFrame, *extra: str) -> DataFrame:
 
 
 def price_orders(actions: DataFrame, products: DataFrame) -> DataFrame:
-    """Each new order once, with its `outcome` and, if accepted, the price of that moment and its total.
+    """Each new order once, with its `outcome` and, if the product is known, the price of that moment and its total.
 
     Stock is not checked: the ledger floors it at zero instead.
     """
@@ -80,13 +94,15 @@ def price_orders(actions: DataFrame, products: DataFrame) -> DataFrame:
         F.when(has_op(UPDATE), F.col("price")).alias("price"),
     ).withColumn("outcome", F.when(has_op(ORDER), problem))
     well_formed = F.col("outcome").isNull()
-    unit_price = F.when(is_accepted(), F.col("current_price"))
+    unit_price = F.when(F.col("alive"), F.col("current_price"))
+    total = F.round(quantity * unit_price, 2)
+    rules = {"unknown_product": F.col("alive"), "total_too_large": total.try_cast(STORED_TOTAL).isNotNull()}
     stored = products.select(F.col("id").alias("product_id"), "price")
     return (
         replay_from(stored, requested.where(well_formed), "product_id")
         .fold(alive=is_alive(), current_price=latest("price"))
         .rows.where(has_op(ORDER))
-        .withColumn("outcome", first_failure({"unknown_product": F.col("alive")}, otherwise=ACCEPTED))
+        .withColumn("outcome", first_failure(rules, otherwise=ACCEPTED))
         .unionByName(requested.where(~well_formed), allowMissingColumns=True)
         .select(
             "seq",
@@ -95,7 +111,7 @@ def price_orders(actions: DataFrame, products: DataFrame) -> DataFrame:
             "quantity",
             "outcome",
             unit_price.alias("unit_price"),
-            F.round(quantity * unit_price, 2).alias("total"),
+            total.alias("total"),
             F.coalesce("status", F.lit(DEFAULT_ORDER_STATUS)).alias("status"),
             trimmed_or_null(F.col("note")).alias("note"),
         )
@@ -105,7 +121,8 @@ def price_orders(actions: DataFrame, products: DataFrame) -> DataFrame:
 def as_orders(priced: DataFrame) -> DataFrame:
     """The accepted orders in the layout of the order table. The id follows from the seq, so reruns repeat it."""
     order_id = stable_uuid("inventory-order", F.col("seq"))
-    return priced.where(is_accepted()).select(
+    accepted = priced.where(is_accepted()).withColumn("total", F.col("total").cast(STORED_TOTAL))
+    return accepted.select(
         order_id.alias("id"), "product_id", "quantity", "total", "status", "note", *_dated_by_action()
     )
 
@@ -125,9 +142,9 @@ def deduct_orders(products: DataFrame, priced: DataFrame) -> DataFrame:
     return products.join(ordered, "id", "left").withColumns(changed).select(*products.columns)
 
 
-def merge_products(products: DataFrame, actions: DataFrame, lines: DataFrame) -> DataFrame:
+def merge_products(products: DataFrame, actions: DataFrame, vetted: DataFrame) -> DataFrame:
     """The product table after the whole log. `updated_at` is the time of the last action that reached a product."""
-    created = as_products(vet_products(actions, products, lines), "seq")
+    created = as_products(vetted, "seq")
     everything = products.unionByName(materialize(created), allowMissingColumns=True)
     openings = everything.select(
         F.col("id").alias("product_id"),

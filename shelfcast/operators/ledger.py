@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.logs import STORED, entries, has_op, replay_from
+from shelfcast.operators.logs import DELETE, STORED, UPDATE, entries, has_op, replay_from
 from shelfcast.operators.timeline import THROUGH, Fold, highest, latest, total
 
-ORDER, ADJUST, UPDATE, DELETE = ("order", "adjust", "update", "delete")
+ORDER, ADJUST = "order", "adjust"
 STOCK_TYPE = "decimal(22,2)"
 
 

@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.timeline import Timeline
+from shelfcast.functions.rules import holds
+from shelfcast.operators.timeline import Timeline, latest
 
+CREATE, UPDATE, DELETE = "create", "update", "delete"
 # The op of the row that stands for an entity's stored state at the start of its timeline.
 STORED = "stored"
 
@@ -18,13 +20,36 @@ def entries(log: DataFrame, wanted: Column, *columns: Column | str) -> DataFrame
     return log.where(wanted).select("seq", "op", *columns).distinct()
 
 
-def replay_from(stored: DataFrame, log_entries: DataFrame, key: str) -> Timeline:
+def replay_from(stored: DataFrame, log_entries: DataFrame, key: str, order: str = "seq") -> Timeline:
     """Each entity's log entries in order, after a `STORED` row with its state, if it has one.
 
     The stored rows join the timeline through a union, which spares a join on a key that may be hot.
     """
     rows = log_entries.unionByName(stored.withColumn("op", F.lit(STORED)), allowMissingColumns=True)
-    return Timeline.of(rows, [key], "seq")
+    return Timeline.of(rows, [key], order)
+
+
+def vet_presence(stored: DataFrame, requested: DataFrame, key: str, if_absent: str, order: str = "seq") -> DataFrame:
+    """Among the entries without a `rejection`, reject creates of present entities and changes of absent ones.
+
+    No replay loop is needed: applied or not, a well-formed create leaves its entity present and a delete leaves
+    it absent, so the latest of them decides.
+    """
+    well_formed, present = F.col("rejection").isNull(), holds(F.col("was_present"))
+    rejection = F.when(has_op(CREATE) & present, "already_exists").when(~has_op(CREATE) & ~present, if_absent)
+    return (
+        replay_from(stored.select(F.col("id").alias(key)), requested.where(well_formed), key, order)
+        .fold(was_present=latest(F.when(~has_op(UPDATE), ~has_op(DELETE))))
+        .rows.where(~has_op(STORED))
+        .withColumn("rejection", rejection)
+        .drop("was_present")
+        .unionByName(requested.where(~well_formed))
+    )
+
+
+def carried(rows: DataFrame, name: str) -> Column:
+    """A column that an earlier merge added to `rows`; null if they are a plain export."""
+    return F.col(name) if name in rows.columns else F.lit(None)
 
 
 def applied(vetted: DataFrame) -> DataFrame:

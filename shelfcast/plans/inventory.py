@@ -12,11 +12,20 @@ from pyspark.sql import functions as F
 from shelfcast.functions.calendar import minute_text
 from shelfcast.operators import integrity, inventory, inventory_log, ledger
 from shelfcast.operators.inventory_log import AMOUNTS, DELETE_LINE, deleted_ids, is_accepted
+from shelfcast.operators.logs import DELETE
 from shelfcast.operators.profiling import histograms
+from shelfcast.plans.line_changes import merge_line_log
 from shelfcast.runtime import concurrently, materialize, new_folder
 from shelfcast.sources.results import write_csv, write_report, write_reports, write_table
-from shelfcast.sources.schemas import INVENTORY_ACTIONS, INVENTORY_ORDERS, INVENTORY_PRODUCTS, PRODUCT_LINES, Table
-from shelfcast.sources.snapshots import Snapshot
+from shelfcast.sources.schemas import (
+    INVENTORY_ACTIONS,
+    INVENTORY_ORDERS,
+    INVENTORY_PRODUCTS,
+    LINE_ACTIONS,
+    PRODUCT_LINES,
+    Table,
+)
+from shelfcast.sources.snapshots import Snapshot, require_in_step
 from shelfcast.sources.tables import read_export, read_table
 
 # For each table, its unique columns and its required ones.
@@ -119,13 +128,13 @@ def register_inventory_products(
     """Vet the log's new products, add the good ones to the product table and set the others aside."""
     out_dir = out_dir or new_folder(spark, "inventory")
     actions = read_table(spark, data_dir, INVENTORY_ACTIONS)
-    products = Snapshot.read(snapshot_dir or data_dir, INVENTORY_PRODUCTS, actions)
-    lines = read_export(spark, data_dir, PRODUCT_LINES)
-    vetted = materialize(inventory_log.vet_products(products.pending(CREATES), products.rows, lines))
+    products = Snapshot.read(data_dir, snapshot_dir, INVENTORY_PRODUCTS, actions)
+    require_in_step((CREATES,), products)
+    vetted, names = _vet_creates(products, Snapshot.read(data_dir, snapshot_dir, PRODUCT_LINES, actions.limit(0)))
     extended = products.rows.unionByName(inventory_log.as_products(vetted))
     concurrently(
         spark,
-        lambda: products.write_next(extended, out_dir, CREATES),
+        lambda: products.write_next(extended, out_dir, CREATES, notes=names),
         lambda: write_table(vetted.where(~is_accepted()), f"{out_dir}/rejected_products"),
     )
     return vetted.select("seq", "product_id", "outcome", "name", "sku", *AMOUNTS)
@@ -140,7 +149,8 @@ def register_inventory_orders(
     """
     out_dir = out_dir or new_folder(spark, "inventory")
     actions = read_table(spark, data_dir, INVENTORY_ACTIONS)
-    products = Snapshot.read(snapshot_dir or data_dir, INVENTORY_PRODUCTS, actions)
+    products = Snapshot.read(data_dir, snapshot_dir, INVENTORY_PRODUCTS, actions)
+    require_in_step((ORDERS,), products)
     priced = inventory_log.price_orders(products.pending(ACTIONS), products.rows)
     priced = materialize(priced.where(products.lacks(ORDERS)))
     concurrently(
@@ -158,21 +168,31 @@ def apply_inventory_actions(
     """Merge the whole log into the product and line tables: new products, edits, orders, movements and deletes."""
     out_dir = out_dir or new_folder(spark, "inventory")
     actions = read_table(spark, data_dir, INVENTORY_ACTIONS)
-    products = Snapshot.read(snapshot_dir or data_dir, INVENTORY_PRODUCTS, actions)
-    lines = Snapshot.read(snapshot_dir or data_dir, PRODUCT_LINES, actions)
+    products = Snapshot.read(data_dir, snapshot_dir, INVENTORY_PRODUCTS, actions)
+    lines = Snapshot.read(data_dir, snapshot_dir, PRODUCT_LINES, actions.limit(0))
+    require_in_step((CREATES, ORDERS, ACTIONS), products)
+    pending = products.pending(ACTIONS)
 
     def write_products() -> DataFrame:
-        merged = inventory_log.merge_products(products.rows, products.pending(ACTIONS), lines.rows)
-        return products.write_next(merged, out_dir, CREATES, ORDERS, ACTIONS)
+        vetted, names = _vet_creates(products, lines)
+        merged = inventory_log.merge_products(products.rows, pending, vetted)
+        return products.write_next(merged, out_dir, CREATES, ORDERS, ACTIONS, notes=names)
 
     written, _ = concurrently(
         spark,
         write_products,
-        lambda: lines.write_next(inventory_log.remaining_lines(lines.rows, actions), out_dir, ACTIONS),
+        lambda: lines.write_next(inventory_log.remaining_lines(lines.rows, pending), out_dir),
     )
     return written.withColumnRenamed("id", "product_id").drop("created_at")
 
 
+def apply_line_changes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, snapshot_dir: str | None = None
+) -> DataFrame:
+    """Merge the creates, updates and deletes of `line_actions` into the product lines, and set refused ones aside."""
+    return merge_line_log(read_table(spark, data_dir, LINE_ACTIONS), data_dir, out_dir, snapshot_dir)
+
+
 def inventory_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find repeated ids, repeated SKUs and nulls in required columns of the three inventory tables."""
     found = (
@@ -197,8 +217,17 @@ def inventory_orphans(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     orders, products, _ = concurrently(
         spark,
-        lambda: enforce(INVENTORY_ORDERS, "product_id", INVENTORY_PRODUCTS, ledger.DELETE),
+        lambda: enforce(INVENTORY_ORDERS, "product_id", INVENTORY_PRODUCTS, DELETE),
         lambda: enforce(INVENTORY_PRODUCTS, "line_id", PRODUCT_LINES, DELETE_LINE),
         lambda: write_csv(inventory_violations(spark, data_dir), f"{out_dir}/violations"),
     )
     return orders.unionByName(products)
+
+
+def _vet_creates(products: Snapshot, lines: Snapshot) -> tuple[DataFrame, DataFrame]:
+    """The pending creates, vetted, and all names known after them, which the next snapshot keeps as its notes."""
+    names = inventory_log.stored_names(products.rows, lines.rows)
+    if products.notes is not None:
+        names = materialize(names.unionByName(products.notes).distinct())
+    vetted = materialize(inventory_log.vet_products(products.pending(CREATES), names))
+    return vetted, inventory_log.names_after(names, vetted)

@@ -56,8 +56,11 @@ def export_order_listing(
     first_day: str | None = REPORT_FIRST_DAY,
     last_day: str | None = REPORT_LAST_DAY,
 ) -> DataFrame:
-    """Save the executive report of a period: a line per order and a summary. A period without orders gets none."""
-    out_dir = out_dir or new_folder(spark, "order-report")
+    """Save the executive report of a period: a line per order and a summary. A period without orders gets none.
+
+    Each period has a folder of its own, such as `2024-01-01_to_end`, so no report is mistaken for another's.
+    """
+    out_dir = f"{out_dir or new_folder(spark, 'order-report')}/{first_day or 'start'}_to_{last_day or 'end'}"
     in_period = orders.filter_orders(read_table(spark, data_dir, STORE_ORDERS), first_day=first_day, last_day=last_day)
     listing = materialize(orders.order_listing(in_period))
     if not listing.isEmpty():

@@ -4,12 +4,15 @@ Jobs that merge the seller's log start from the tables in `snapshot_dir`, which
 be the `out_dir` of an earlier run; see `shelfcast.sources.snapshots`.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators import carts, catalog, checkout, fulfilment
 from shelfcast.operators.demand import bestsellers
 from shelfcast.operators.logs import applied, rejected
+from shelfcast.plans.sales import store_dashboard
 from shelfcast.runtime import concurrently, materialize, new_folder
 from shelfcast.sources import files
 from shelfcast.sources.catalog_seed import seed_catalog
@@ -22,11 +25,12 @@ from shelfcast.sources.schemas import (
     STORE_ORDERS,
     STORE_PRODUCTS,
 )
-from shelfcast.sources.snapshots import Snapshot
+from shelfcast.sources.snapshots import LateActionError, Snapshot, require_in_step
 from shelfcast.sources.tables import read_table
 
 # The kinds of change that a snapshot of the store keeps track of.
 EDITS, STATUSES, DEDUCTIONS = "edits", "statuses", "deductions"
+_DEDUCTION_REPORT = ("stock_before", "units")
 
 
 def seed_store_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None, count: int = 30) -> DataFrame:
@@ -50,7 +54,8 @@ def apply_catalog_changes(
     """Merge the seller's creates, updates and deletes into the catalog, and set the rejected ones aside."""
     out_dir = out_dir or new_folder(spark, "catalog")
     actions = read_table(spark, data_dir, SELLER_ACTIONS)
-    products = Snapshot.read(snapshot_dir or data_dir, STORE_PRODUCTS, actions)
+    products = Snapshot.read(data_dir, snapshot_dir, STORE_PRODUCTS, actions)
+    require_in_step((EDITS,), products)
     vetted = materialize(catalog.vet_product_actions(products.rows, products.pending(EDITS)))
     merged, _ = concurrently(
         spark,
@@ -106,7 +111,7 @@ def apply_order_statuses(
     """Merge the seller's status changes into the orders, counting completions, and set the rejected ones aside."""
     out_dir = out_dir or new_folder(spark, "statuses")
     actions = read_table(spark, data_dir, SELLER_ACTIONS)
-    orders = Snapshot.read(snapshot_dir or data_dir, STORE_ORDERS, actions)
+    orders = Snapshot.read(data_dir, snapshot_dir, STORE_ORDERS, actions)
     vetted = materialize(fulfilment.vet_status_actions(orders.rows, orders.pending(STATUSES)))
     merged, _ = concurrently(
         spark,
@@ -134,21 +139,19 @@ def deduct_completed_stock(
     snapshot_dir: str | None = None,
     once_per_order: bool = False,
 ) -> DataFrame:
-    """Take the items of orders that the log completes out of the catalog's stock.
-
-    The orders always come from `data_dir`, whose log must hold every status change since they were exported.
-    """
+    """Take the items of orders that the log completes out of the catalog's stock, and save the orders beside it."""
     out_dir = out_dir or new_folder(spark, "catalog")
-    actions = read_table(spark, data_dir, SELLER_ACTIONS)
-    products = Snapshot.read(snapshot_dir or data_dir, STORE_PRODUCTS, actions)
-    orders = Snapshot.read(data_dir, STORE_ORDERS, actions)
-    changes = fulfilment.vet_status_actions(orders.rows, orders.pending(STATUSES))
-    deducted = fulfilment.deduct_completions(
-        products.rows, orders.rows, applied(changes).where(products.lacks(DEDUCTIONS)), once_per_order
-    )
-    return products.write_next(deducted, out_dir, DEDUCTIONS).select(
-        F.col("id").alias("product_id"), "stock_before", "units", F.col("stock").alias("stock_after")
+    products, orders = _open_store(spark, data_dir, snapshot_dir, (STATUSES, DEDUCTIONS))
+    changes = materialize(applied(fulfilment.vet_status_actions(orders.rows, orders.pending(STATUSES))))
+    before = products.rows.drop(*_DEDUCTION_REPORT)
+    deducted, _ = concurrently(
+        spark,
+        lambda: products.write_next(
+            fulfilment.deduct_completions(before, orders.rows, changes, once_per_order), out_dir, DEDUCTIONS
+        ),
+        lambda: orders.write_next(fulfilment.merge_statuses(orders.rows, changes), out_dir, STATUSES),
     )
+    return deducted.select(F.col("id").alias("product_id"), *_DEDUCTION_REPORT, F.col("stock").alias("stock_after"))
 
 
 def replay_store(
@@ -156,21 +159,105 @@ def replay_store(
 ) -> DataFrame:
     """Apply the seller's whole log, where renames, restocks and deletes decide whose stock a completion takes."""
     out_dir = out_dir or new_folder(spark, "store")
-    actions = read_table(spark, data_dir, SELLER_ACTIONS)
-    products = Snapshot.read(snapshot_dir or data_dir, STORE_PRODUCTS, actions)
-    orders = Snapshot.read(snapshot_dir or data_dir, STORE_ORDERS, actions)
-    edits, statuses = concurrently(
+    products, orders = _open_store(spark, data_dir, snapshot_dir, (EDITS, STATUSES, DEDUCTIONS))
+    replay = _Replay.of(products, orders.rows, orders.pending(STATUSES))
+    written, _ = concurrently(
         spark,
-        lambda: materialize(applied(catalog.vet_product_actions(products.rows, products.pending(EDITS)))),
-        lambda: materialize(applied(fulfilment.vet_status_actions(orders.rows, orders.pending(STATUSES)))),
+        lambda: products.write_next(replay.catalog, out_dir, EDITS, DEDUCTIONS),
+        lambda: orders.write_next(replay.orders, out_dir, STATUSES),
     )
-    undeducted = statuses.where(products.lacks(DEDUCTIONS))
-    edited, deductions, _ = concurrently(
+    return written.select(F.col("id").alias("product_id"), "name", "stock")
+
+
+def run_store_cycle(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, snapshot_dir: str | None = None
+) -> DataFrame:
+    """Run the whole store: replay the seller's log, decide each checkout against the catalog of its moment, report.
+
+    Actions and checkouts form one sequence by their numbers, and actions never reach the new orders. The job saves
+    the final catalog and orders, all that was refused, and the dashboard. It returns every order and checkout.
+    """
+    out_dir = out_dir or new_folder(spark, "store")
+    products, orders = _open_store(spark, data_dir, snapshot_dir, (EDITS, STATUSES, DEDUCTIONS))
+    requests = checkout.distinct_requests(read_table(spark, data_dir, ORDER_REQUESTS))
+    stored, earlier, is_accepted = orders.rows, orders.notes, F.col("outcome") == checkout.ACCEPTED
+    if earlier is not None:
+        stored = stored.join(checkout.as_store_orders(earlier.where(is_accepted)), "id", "left_anti")
+        requests = requests.join(earlier, "request_id", "left_anti")
+    requests = materialize(requests)
+    _require_in_sequence(orders, requests)
+
+    replay = _Replay.of(products, stored, orders.pending(STATUSES))
+    edits = applied(replay.product_actions)
+    stock = fulfilment.stock_at_checkout(requests, products.rows, edits, replay.handovers, replay.deductions)
+    decided = checkout.decide(requests, stock)
+    decided = materialize(decided if earlier is None else earlier.unionByName(decided))
+    final = materialize(replay.orders.select(*STORE_ORDERS.schema.names))
+    all_orders = final.unionByName(checkout.as_store_orders(decided.where(is_accepted)))
+    concurrently(
         spark,
-        lambda: materialize(catalog.merge_catalog(products.rows, edits)),
-        lambda: materialize(fulfilment.deductions_by_product(products.rows, edits, orders.rows, undeducted)),
-        lambda: orders.write_next(fulfilment.merge_statuses(orders.rows, statuses), out_dir, STATUSES),
+        lambda: products.write_next(replay.catalog, out_dir, EDITS, DEDUCTIONS),
+        lambda: orders.write_next(all_orders, out_dir, STATUSES, notes=decided),
+        lambda: write_table(decided.where(~is_accepted), f"{out_dir}/refused_checkouts"),
+        lambda: write_table(rejected(replay.product_actions), f"{out_dir}/rejected_product_actions"),
+        lambda: write_table(rejected(replay.status_actions), f"{out_dir}/rejected_status_actions"),
     )
-    final = fulfilment.deduct_since_last_change(edited, deductions)
-    written = products.write_next(final, out_dir, EDITS, DEDUCTIONS)
-    return written.select(F.col("id").alias("product_id"), "name", "stock")
+    store_dashboard(spark, out_dir, f"{out_dir}/dashboard")
+
+    def listed(rows: DataFrame, origin: str, key: str, *details: str) -> DataFrame:
+        source = (F.lit(origin).alias("origin"), F.col(key).cast("string").alias("source_id"))
+        return rows.select(*source, "outcome", "status", "total_amount", *details)
+
+    return listed(final.withColumn("outcome", F.lit(checkout.ACCEPTED)), "stored", "id").unionByName(
+        listed(decided, "checkout", "request_id", "failed_item", "stock_available"), allowMissingColumns=True
+    )
+
+
+@dataclass(frozen=True)
+class _Replay:
+    """The seller's pending actions, vetted, with what they did on the way and the tables that they leave."""
+
+    product_actions: DataFrame
+    status_actions: DataFrame
+    handovers: DataFrame
+    deductions: DataFrame
+    catalog: DataFrame
+    orders: DataFrame
+
+    @classmethod
+    def of(cls, products: Snapshot, orders: DataFrame, actions: DataFrame) -> "_Replay":
+        spark = orders.sparkSession
+        on_products, on_orders = concurrently(
+            spark,
+            lambda: materialize(catalog.vet_product_actions(products.rows, actions)),
+            lambda: materialize(fulfilment.vet_status_actions(orders, actions)),
+        )
+        edits, statuses = applied(on_products), applied(on_orders)
+        edited, handovers = concurrently(
+            spark,
+            lambda: materialize(catalog.merge_catalog(products.rows, edits)),
+            lambda: materialize(fulfilment.name_handovers(products.rows, edits)),
+        )
+        deductions = materialize(fulfilment.deductions_by_product(handovers, orders, statuses))
+        final = fulfilment.deduct_since_last_change(edited, deductions)
+        return cls(on_products, on_orders, handovers, deductions, final, fulfilment.merge_statuses(orders, statuses))
+
+
+def _open_store(
+    spark: SparkSession, data_dir: str, snapshot_dir: str | None, changes: tuple[str, ...]
+) -> tuple[Snapshot, Snapshot]:
+    actions = read_table(spark, data_dir, SELLER_ACTIONS)
+    products, orders = (Snapshot.read(data_dir, snapshot_dir, table, actions) for table in (STORE_PRODUCTS, STORE_ORDERS))
+    require_in_step(changes, products, orders)
+    return products, orders
+
+
+def _require_in_sequence(orders: Snapshot, new_requests: DataFrame) -> None:
+    """A new checkout must follow all merged actions, and a new action all decided checkouts."""
+    if STATUSES in orders.applied_through:
+        if late := new_requests.where(F.col("request_id") < orders.applied_through[STATUSES]).first():
+            raise LateActionError(f"Checkout {late.request_id} belongs before actions that {orders.folder} contains.")
+    if orders.notes is not None:
+        last_decided = orders.notes.agg(F.max("request_id")).scalar()
+        if late := orders.pending(STATUSES).where(F.col("seq") <= last_decided).first():
+            raise LateActionError(f"Action {late.seq} belongs before checkouts that {orders.folder} has decided.")

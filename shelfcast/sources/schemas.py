@@ -85,3 +85,8 @@ INVENTORY_ACTIONS = Table(
     stock decimal(12,2), min_stock decimal(12,2), price decimal(12,2), quantity decimal(12,2), status string,
     note string""",
 )
+# One call, a `seq`, may ask for several changes, which `part` puts in order.
+LINE_ACTIONS = Table(
+    "line_actions",
+    "seq bigint, part int, ts timestamp_ntz, op string, line_id string, name string, description string",
+)

@@ -4,8 +4,9 @@ A job that merges a log writes its result under the input table's own name, so i
 `snapshot_dir` of the next run. Beside the table lies the highest `seq` merged for each kind of change, and the
 next run skips everything up to it: the same log is never applied twice.
 
-An action that turns up only after later ones were merged can no longer be put in its place. Rather than lose it,
-the job fails. Run it again from the older snapshot, or use the streaming jobs, which take any arrival order.
+Changes do not commute, so none can be put in its place once later ones are merged. Rather than give wrong stock,
+a job fails on an action that turns up late, and on a snapshot in which another job has run ahead of it. Run it
+again from the older snapshot, or use the streaming jobs, which take any arrival order.
 """
 
 from dataclasses import dataclass
@@ -24,9 +25,16 @@ class LateActionError(ValueError):
     """The log has an action that belongs before the snapshot but was not merged into it."""
 
 
+class OutOfStepError(ValueError):
+    """The snapshot holds only some kinds of change from a stretch of the log."""
+
+
 @dataclass(frozen=True)
 class Snapshot:
-    """The `rows` of a table, on their way through `log`. `seen` has every seq of this log and of earlier ones."""
+    """The `rows` of a table, on their way through `log`. `seen` has every seq of this log and of earlier ones.
+
+    `notes` is a table in which a job keeps what it must remember beyond the rows.
+    """
 
     table: Table
     folder: str
@@ -34,45 +42,74 @@ class Snapshot:
     log: DataFrame
     seen: DataFrame
     applied_through: dict[str, int]
+    made_from: str | None = None
+    notes: DataFrame | None = None
 
     @classmethod
-    def read(cls, folder: str, table: Table, log: DataFrame) -> "Snapshot":
-        """Open the table in `folder`. A plain export, with no progress beside it, contains nothing of the log."""
-        spark, progress = log.sparkSession, _progress_folder(folder, table)
-        seen, applied_through = log.select("seq"), {}
-        if files.exists(spark, progress):
-            applied_through = files.read_json(spark, f"{progress}/applied_through.json")
-        if applied_through:
-            earlier, last_seq = spark.read.parquet(f"{progress}/seen"), max(applied_through.values())
-            late = seen.where(F.col("seq") <= last_seq).subtract(earlier).first()
-            if late:
+    def read(cls, data_dir: str, snapshot_dir: str | None, table: Table, log: DataFrame) -> "Snapshot":
+        """Open the table in `snapshot_dir`, or in `data_dir` if it is not there. An export holds nothing of the log."""
+        spark = log.sparkSession
+        files.require(spark, "folder", snapshot_dir or data_dir)
+        folder = snapshot_dir if snapshot_dir and files.exists(spark, table.path(snapshot_dir)) else data_dir
+        progress = _progress_folder(folder, table)
+        if not files.exists(spark, progress):
+            return cls(table, folder, read_export(spark, folder, table), log, log.select("seq"), {})
+        record = files.read_json(spark, f"{progress}/record.json")
+        if not record:
+            raise ValueError(f"The job that wrote {table.path(folder)} did not finish.")
+        earlier, new = spark.read.parquet(f"{progress}/seen"), log.select("seq")
+        if record["applied_through"]:
+            last_seq = max(record["applied_through"].values())
+            if late := new.where(F.col("seq") <= last_seq).subtract(earlier).first():
                 raise LateActionError(f"Action {late.seq} is not in {table.path(folder)}, which reaches to {last_seq}.")
-            seen = earlier.unionByName(seen.where(F.col("seq") > last_seq))
-        return cls(table, folder, read_export(spark, folder, table), log, seen, applied_through)
+            new = new.where(F.col("seq") > last_seq)
+        notes = spark.read.parquet(f"{progress}/notes") if record["has_notes"] else None
+        rows, seen = spark.read.parquet(table.path(folder)), earlier.unionByName(new)
+        return cls(table, folder, rows, log, seen, record["applied_through"], record["made_from"], notes)
 
     def lacks(self, change: str) -> Column:
         """True for each `seq` whose change of this kind is not yet in the snapshot."""
         return F.col("seq") > self.applied_through[change] if change in self.applied_through else F.lit(True)
 
     def pending(self, change: str) -> DataFrame:
-        """The rows of the log that are still to be applied for this kind of change."""
+        """The rows of the log that are still to be applied for this kind of change. None may have left the log."""
+        if self.applied_through.get(change) != max(self.applied_through.values(), default=None):
+            if gone := self.seen.where(self.lacks(change)).subtract(self.log.select("seq")).first():
+                raise OutOfStepError(f"The log no longer has action {gone.seq}, which {self.folder} has not merged.")
         return self.log.where(self.lacks(change))
 
-    def write_next(self, rows: DataFrame, out_dir: str, *changes: str) -> DataFrame:
+    def write_next(self, rows: DataFrame, out_dir: str, *changes: str, notes: DataFrame | None = None) -> DataFrame:
         """Write the successor of this snapshot, noting that it contains these kinds of changes from the log."""
         spark, progress = rows.sparkSession, _progress_folder(out_dir, self.table)
         if _qualified(spark, out_dir) == _qualified(spark, self.folder):
             raise ValueError(f"The next {self.table.name} snapshot needs a folder other than {self.folder}.")
-        written, last_seq = concurrently(
+        notes = self.notes if notes is None else notes
+        files.write_json(spark, f"{progress}/record.json", None)
+        written, last_seq, _ = concurrently(
             spark,
             lambda: write_table(rows, self.table.path(out_dir)),
             lambda: write_table(self.seen, f"{progress}/seen").agg(F.max("seq")).first()[0],
+            lambda: notes is None or write_table(notes, f"{progress}/notes"),
         )
-        advanced = {} if last_seq is None else dict.fromkeys(changes, last_seq)
-        files.write_json(spark, f"{progress}/applied_through.json", self.applied_through | advanced)
+        applied_through = self.applied_through | ({} if last_seq is None else dict.fromkeys(changes, last_seq))
+        record = {"applied_through": applied_through, "made_from": self.folder, "has_notes": notes is not None}
+        files.write_json(spark, f"{progress}/record.json", record)
         return written
 
 
+def require_in_step(changes: tuple[str, ...], *snapshots: Snapshot) -> None:
+    """Fail unless each kind of change that a job merges reaches as far as anything else in the snapshots."""
+    marks = {change: seq for snapshot in snapshots for change, seq in snapshot.applied_through.items()}
+    foremost = max(marks, key=marks.get, default=None)
+    behind = [change for change in changes if marks.get(change) != marks.get(foremost)]
+    if behind:
+        ahead = next(snapshot for snapshot in snapshots if foremost in snapshot.applied_through)
+        raise OutOfStepError(
+            f"{ahead.table.path(ahead.folder)} has the log's {foremost} up to {marks[foremost]} without the "
+            f"{' and '.join(behind)} between them. Start from {ahead.made_from}, or from an earlier snapshot."
+        )
+
+
 def _progress_folder(folder: str, table: Table) -> str:
     return f"{folder}/{table.name}.progress"
 

@@ -4,7 +4,8 @@ import json
 import math
 from decimal import ROUND_HALF_UP, Decimal
 
-from tests.support import Record, read_records
+from shelfcast.plans import store_sql
+from tests.support import Record, read_records, run_sql
 
 ZERO = Decimal(0)
 
@@ -56,22 +57,76 @@ def cart_checks(data_dir: str) -> list[Record]:
 
 
 def store_catalog(data_dir: str, deduct: bool = False) -> list[Record]:
-    """The dictionary keeps products oldest first, which is the order in which they answer to a name."""
-    stored = sorted(read_records(data_dir, "store_products"), key=lambda row: (row["created_at"], row["id"]))
-    products = {row["id"]: row | {"product_id": row["id"]} for row in stored}
-    orders = by_id(data_dir, "store_orders")
+    products, orders = _stored_products(data_dir), by_id(data_dir, "store_orders") if deduct else {}
     for action in in_order(data_dir, "seller_actions"):
-        order = orders.get(action["order_id"])
-        if action["op"] != "status":
-            _change_product(products, action)
-        elif deduct and order and action["status"] in ("Pendiente", "Completado", "Cancelado"):
-            if action["status"] == "Completado" != order["status"]:
-                _take_items(products, order["items_json"])
-            order["status"] = action["status"]
+        _apply_action(products, orders, action)
     shown = ("product_id", "stock_code", "name", "description", "price", "stock", "image_data", "last_seq")
     return [pick(product, *shown) for product in products.values()]
 
 
+def store_cycle(data_dir: str) -> list[Record]:
+    products, orders = _stored_products(data_dir), by_id(data_dir, "store_orders")
+    has_contact = {row["request_id"]: row["accepted"] for row in run_sql(store_sql.CHECKED_CONTACTS, data_dir)}
+    events = {(row["seq"], 0): row for row in read_records(data_dir, "seller_actions")}
+    events |= {(row["request_id"], 1): row for row in read_records(data_dir, "order_requests")}
+    rows = []
+    for (number, is_request), event in sorted(events.items()):
+        if is_request:
+            decision = _decide(products, event["item_list"]) if has_contact[number] else {"outcome": "bad_contact"}
+            rows.append({"origin": "checkout", "source_id": str(number)} | decision)
+        else:
+            _apply_action(products, orders, event)
+    rows += [order | {"origin": "stored", "source_id": key, "outcome": "accepted"} for key, order in orders.items()]
+    shown = ("origin", "source_id", "outcome", "status", "total_amount", "failed_item", "stock_available")
+    return [pick(row, *shown) for row in rows]
+
+
+def _stored_products(data_dir: str) -> dict[str, Record]:
+    """The dictionary keeps products oldest first, which is the order in which they answer to a name."""
+    stored = sorted(read_records(data_dir, "store_products"), key=lambda row: (row["created_at"], row["id"]))
+    return {row["id"]: row | {"product_id": row["id"]} for row in stored}
+
+
+def _apply_action(products: dict[str, Record], orders: dict[str, Record], action: Record) -> None:
+    order = orders.get(action["order_id"])
+    if action["op"] != "status":
+        _change_product(products, action)
+    elif order and action["status"] in ("Pendiente", "Completado", "Cancelado"):
+        if action["status"] == "Completado" != order["status"]:
+            _take_items(products, order["items_json"])
+        order["status"] = action["status"]
+
+
+def _decide(products: dict[str, Record], items: list[Record] | None) -> Record:
+    def is_sound(item: Record | None) -> bool:
+        return item and None not in item.values() and item["quantity"] >= 1 and 0 <= item["price"] < math.inf
+
+    if items is None or not all(map(is_sound, items)):
+        return {"outcome": "invalid"}
+    for place, item in enumerate(items, start=1):
+        owner = next((product for product in products.values() if product["name"] == item["name"]), None)
+        if owner is None:
+            return {"outcome": "unknown_product", "failed_item": place}
+        if owner["stock"] < item["quantity"]:
+            return {"outcome": "insufficient_stock", "failed_item": place, "stock_available": owner["stock"]}
+    total = sum((item["price"] * item["quantity"] for item in items), 0.0)
+    return {"outcome": "accepted", "status": "Pendiente", "total_amount": total}
+
+
+def product_lines(data_dir: str, log: list[Record]) -> list[Record]:
+    lines = by_id(data_dir, "product_lines")
+    for _, action in sorted({(row["seq"], row["part"]): row for row in log}.items()):
+        key, texts = action["line_id"], {name: _tidy(action[name]) for name in ("name", "description")}
+        if action["op"] == "delete":
+            lines.pop(key, None)
+        elif action["op"] == "create" and key is not None and key not in lines and texts["name"]:
+            lines[key] = texts | {"created_at": action["ts"], "updated_at": action["ts"]}
+        elif action["op"] == "update" and key in lines and texts["name"]:
+            lines[key].update(texts, updated_at=action["ts"])
+    shown = ("name", "description", "created_at", "updated_at")
+    return [{"line_id": key} | pick(line, *shown) for key, line in lines.items()]
+
+
 def storefront(data_dir: str) -> list[Record]:
     return [pick(row, "product_id", "name", "price", "stock", "last_seq") for row in store_catalog(data_dir)]
 
@@ -159,7 +214,8 @@ def priced_orders(data_dir: str) -> list[Record]:
                 order["outcome"] = "unknown_product"
             else:
                 total = (quantity * prices[key]).quantize(Decimal("0.01"), ROUND_HALF_UP)
-                order.update(outcome="accepted", unit_price=prices[key], total=total)
+                outcome = "accepted" if abs(total) < 10**12 else "total_too_large"
+                order.update(outcome=outcome, unit_price=prices[key], total=total)
             priced.append(order)
     return priced
 

@@ -114,6 +114,7 @@ def test_a_completion_takes_from_whoever_bears_the_name_just_then(spark, tmp_pat
         (store.apply_order_statuses, STORE_ORDERS),
         (store.deduct_completed_stock, STORE_PRODUCTS),
         (store.replay_store, STORE_PRODUCTS),
+        (store.run_store_cycle, STORE_ORDERS),
         (inventory.register_inventory_products, INVENTORY_PRODUCTS),
         (inventory.register_inventory_orders, INVENTORY_PRODUCTS),
         (inventory.apply_inventory_actions, INVENTORY_PRODUCTS),
@@ -121,8 +122,10 @@ def test_a_completion_takes_from_whoever_bears_the_name_just_then(spark, tmp_pat
 )
 def test_the_same_log_changes_nothing_the_second_time(spark, awkward_data, tmp_path, job, table):
     first, second = f"{tmp_path}/first", f"{tmp_path}/second"
-    job(spark, awkward_data, first)
-    job(spark, awkward_data, second, snapshot_dir=first)
+    returned = job(spark, awkward_data, first)
+    returned_again = job(spark, awkward_data, second, snapshot_dir=first)
+    if job.__name__.startswith(("apply", "replay", "run")):
+        assert tuples(returned_again) == tuples(returned)
     original, once, twice = (tuples(read_export(spark, folder, table)) for folder in (awkward_data, first, second))
     assert original != once == twice
 
@@ -130,7 +133,7 @@ def test_the_same_log_changes_nothing_the_second_time(spark, awkward_data, tmp_p
 def test_a_log_can_be_merged_in_parts_but_a_late_action_is_never_lost(spark, awkward_data, tmp_path):
     def merge(name, actions, snapshot_dir):
         data = write_tables(tmp_path / name, seller_actions=actions)
-        return store.apply_catalog_changes(spark, data, f"{data}/out", snapshot_dir).drop("last_seq")
+        return store.apply_catalog_changes(spark, data, f"{data}/out", snapshot_dir)
 
     actions = read_records(awkward_data, "seller_actions")
     merge("early", [action for action in actions if action["seq"] < 12_000], awkward_data)
@@ -225,11 +228,12 @@ def test_the_order_report_has_open_ends_and_is_skipped_when_empty(spark, awkward
     assert sales.export_order_listing(spark, awkward_data, str(tmp_path), "2030-01-01", None).isEmpty()
     assert not list(tmp_path.iterdir())
     listing = sales.export_order_listing(spark, awkward_data, str(tmp_path), None, "2023-04-01")
+    period = tmp_path / "start_to_2023-04-01"
     assert tuples(listing, "created_text") == [("01/04/2023 00:00",), ("31/03/2023 23:59",)]
-    assert sorted(row["total_amount"] for row in read_csv(tmp_path / "order_listing")) == sorted(
+    assert sorted(row["total_amount"] for row in read_csv(period / "order_listing")) == sorted(
         f"{row.total_amount:.2f}" for row in listing.collect()
     )
-    assert read_csv(tmp_path / "order_summary")[0]["total_orders"] == "2"
+    assert read_csv(period / "order_summary")[0]["total_orders"] == "2"
 
 
 def test_without_filters_every_order_is_found(spark, awkward_data):
@@ -254,23 +258,25 @@ def test_registered_orders_are_priced_recorded_and_deducted(spark, tmp_path):
         return {"op": "order", "product_id": "p", "quantity": Decimal(quantity), "status": status}
 
     repriced = {"op": "update", "product_id": "p", "price": Decimal(2)}
+    too_dear = [row | {"product_id": "q"} for row in (repriced | {"price": Decimal(10**6)}, ordered(10**6))]
     data = write_tables(
         tmp_path,
         inventory_products=[
             {"id": "p", "stock": Decimal(5), "price": Decimal("0.05")}, {"id": "q", "stock": Decimal(7)}
         ],
-        inventory_actions=log(ordered("0.5"), repriced, ordered(9, "cancelada"), ordered(0)),
+        inventory_actions=log(ordered("0.5"), repriced, ordered(9, "cancelada"), ordered(0), *too_dear),
     )
     inventory.register_inventory_orders(spark, data, f"{tmp_path}/out")
     accepted = spark.read.parquet(f"{tmp_path}/out/accepted_inventory_orders")
-    assert accepted.columns == INVENTORY_ORDERS.schema.names
+    assert accepted.schema == INVENTORY_ORDERS.schema
     assert tuples(accepted, "total", "status", "created_at") == [
         (Decimal("0.03"), "pendiente", NOON),
         (18, "cancelada", NOON),
     ]
     products = read_export(spark, f"{tmp_path}/out", INVENTORY_PRODUCTS)
     assert tuples(products, "id", "stock", "updated_at") == [("p", 0, NOON), ("q", 7, None)]
-    assert tuples(spark.read.parquet(f"{tmp_path}/out/rejected_inventory_orders"), "outcome") == [("bad_quantity",)]
+    refused = spark.read.parquet(f"{tmp_path}/out/rejected_inventory_orders")
+    assert tuples(refused, "outcome") == [("bad_quantity",), ("total_too_large",)]
 
 
 def test_broken_keys_are_nulled_and_no_others(spark, awkward_data, tmp_path):
