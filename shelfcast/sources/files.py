@@ -1,6 +1,8 @@
 """Small documents and folder listings on any file system that Spark can reach."""
 
 import json
+import uuid
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -29,30 +31,41 @@ def require(spark: SparkSession, what: str, *paths: str) -> None:
         raise FileNotFoundError(f"Missing {what}: {', '.join(missing)}")
 
 
-def finished_tables(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the tables directly inside `folder` whose write has committed."""
-    file_system, pattern = locate(spark, f"{folder}/*/_SUCCESS")
-    return [marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or []]
-
-
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write one UTF-8 file, in place of any earlier one."""
+    """Write one UTF-8 file. It takes the place of any earlier one by a rename, so no reader sees it half written."""
     file_system, location = locate(spark, path)
-    stream = file_system.create(location, True)
-    try:
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
+    is_local = file_system.getUri().getScheme() == "file"
+    # A local checksum would be a second file, which cannot be renamed in the same step.
+    with closing((file_system.getRawFileSystem() if is_local else file_system).create(draft, False)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
+    if not (is_local and file_system.rename(draft, location)):
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf()).rename(draft, location, options)
+
+
+def copy_folder(spark: SparkSession, source: str, target: str) -> None:
+    settings = spark._jsc.hadoopConfiguration()
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*locate(spark, source), *locate(spark, target), False, settings)
+
+
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """The first line of a text file that is not blank, if there is one. Compressed files are unpacked."""
+    file_system, location = locate(spark, path)
+    codec = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf()).getCodec(location)
+    stream, io = file_system.open(location), spark._jvm.java.io
+    characters = io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8")
+    with closing(io.BufferedReader(characters)) as lines:
+        return next(filter(str.strip, iter(lines.readLine, None)), None)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     require(spark, "file", path)
     file_system, location = locate(spark, path)
-    stream = file_system.open(location)
-    try:
+    with closing(file_system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
 
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:

@@ -1,100 +1,158 @@
-"""A Parquet table that a stream appends to, or upserts into, exactly once."""
+"""A bucketed Parquet table that a stream appends to, or upserts into, exactly once."""
 
 import math
+import uuid
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfcast.functions.rules import holds
 from shelfcast.runtime import records_table
 from shelfcast.sources import files
 from shelfcast.sources.results import write_table
 
 SEED_BATCH = -1
-COMPACT_AFTER = 20
-_CHANGES, _FULL = "changes", "full"
+COMPACT_AFTER = 8
+# Read when a table is made. Choose it so that a bucket of the largest table holds a few hundred megabytes.
+BUCKETS_SETTING, DEFAULT_BUCKETS = "spark.shelfcast.streamBuckets", 8
+
+# Keys are screened by this many bits of their hash, which bounds the broadcast however large a batch is.
+_SCREEN_BITS = 22
+_FOLDER_COLUMNS = "name string, bucket long, low long, high long"
+
+Folder = dict[str, Any]
 
 
 @dataclass(frozen=True)
 class BatchTable:
-    """Each batch writes only its own rows, to a folder of its own; with `keys`, a key's newest row wins on reading.
+    """Each batch writes only its own rows, a folder per bucket; with `keys`, a key's newest row wins on reading.
 
-    A repeated batch reads the table as it was before that batch and overwrites the same folder, so it counts
-    nothing twice. A keyed table is written out in full every `compact_after` batches, and readers skip all
-    older folders.
+    Rows are bucketed by a hash of the column `bucket_by`. A manifest lists the live folders with their range of
+    `ordered_by`, an SQL expression for a number that grows with time, so a batch opens only those that can hold
+    its rows. `compact_after` folders of one bucket and generation are merged into one of the next. The live folders,
+    and the times that a row is rewritten, thus grow only with the logarithm of the number of batches.
+
+    A repeated batch goes back to the manifest from before that batch, so it counts nothing twice.
     """
 
     spark: SparkSession
     path: str
     ddl: str
     keys: tuple[str, ...] = ()
+    bucket_by: str | None = None
+    ordered_by: str = "0"
     compact_after: int = COMPACT_AFTER
 
     def seed(self, rows: DataFrame) -> None:
-        """Give a new table its starting rows. A table that already has any folder is left alone."""
-        if not self._folders(math.inf):
+        """Give a new table its starting rows. A table that has been written to is left alone."""
+        if self._manifest()["batch"] is None:
             self.write(rows, SEED_BATCH)
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's rows and return a scan of them."""
-        written = self._write(rows, _CHANGES, batch_id)
-        earlier = self._folders(batch_id)
-        if self.keys and len(earlier) >= self.compact_after:
-            everything = self._scan([*earlier, f"{self.path}/{_CHANGES}_{batch_id}"])
-            self._write(self.newest(everything), _FULL, batch_id)
-        return written.drop("_batch")
+        earlier = self._manifest(batch_id)
+        if batch_id > 0 and earlier["batch"] is None:
+            raise FileNotFoundError(f"The stream resumes at batch {batch_id}, but {self.path} holds no earlier one.")
+        stamped = rows.to(StructType.fromDDL(self.ddl)).withColumn("_batch", F.lit(batch_id).cast("bigint"))
+        # The seed can be far larger than any batch, so it is a generation of its own that never fills up.
+        added = self._write_folders(stamped, batch_id, earlier["buckets"], generation=min(batch_id, 0))
+        folders = self._compacted(earlier["folders"] + added, batch_id, earlier["buckets"])
+        manifest = {"batch": batch_id, "previous": earlier["batch"], "buckets": earlier["buckets"], "folders": folders}
+        for name in (batch_id, "latest"):
+            files.write_json(self.spark, self._manifest_path(name), manifest)
+        return self._scan(added).drop("_batch")
 
     def read(self, before: float = math.inf) -> DataFrame:
         """The table as the batches before `before` left it."""
-        return self.newest(self.versions(before))
+        return self.newest(self._scan(self._manifest(before)["folders"]))
 
     def read_matching(self, wanted: DataFrame, before: float = math.inf) -> DataFrame:
-        """`read`, for the rows that match `wanted` in its key columns. The others are dropped before any shuffle."""
-        return self.newest(self.versions(before).join(wanted, wanted.columns, "left_semi"))
+        """`read`, for the rows that match `wanted` in its columns, one of which is `bucket_by`."""
+        versions = self._versions_near(wanted, wanted.columns, F.lit(True), before)
+        return self.newest(versions.join(wanted, wanted.columns, "left_semi"))
+
+    def read_since(self, starts: DataFrame, before: int) -> DataFrame:
+        """`read`, for each `bucket_by` value of `starts` the rows whose order is at least its `since`; all if null."""
+        versions = self._versions_near(starts, [self.bucket_by], ~holds(F.col("high") < F.col("since")), before)
+        dated = versions.join(starts.select(self.bucket_by, "since"), self.bucket_by)
+        return self.newest(dated.where(~holds(F.expr(self.ordered_by) < F.col("since"))))
 
     def unseen(self, rows: DataFrame, identity: Sequence[str], before: int) -> DataFrame:
         """The distinct `rows` whose `identity` no earlier batch stored.
 
-        The first identity column should grow with time, like an id or a date. Its range in `rows` then lets the
-        scan skip most of the table, and a repeat is still found however late it comes. Spark's own streaming
-        deduplication would keep every key in its state and send all copies of a row to one task.
+        A row is looked for only in the folders of its bucket whose range holds it, so a repeat is found however
+        late it comes, at little cost. Spark's own streaming deduplication would keep every key in its state and
+        send all copies of a row to one task.
         """
-        leading = rows.schema[identity[0]]
-        # As text, the bounds come back unharmed even for dates that Python and the JVM disagree on.
-        bounds = rows.agg(F.min(leading.name).cast("string"), F.max(leading.name).cast("string")).first()
-        low, high = (F.lit(bound).cast(leading.dataType) for bound in bounds)
-        nearby = self.versions(before).where(F.col(leading.name).between(low, high)).select(*identity)
-        distinct = rows.dropDuplicates(list(identity))
-        return distinct.join(nearby.join(distinct, list(identity), "left_semi"), list(identity), "left_anti")
-
-    def versions(self, before: float = math.inf) -> DataFrame:
-        """Every stored version of every row. Narrow them down, then pass them to `newest`."""
-        return self._scan(self._folders(before))
+        nearby = self._versions_near(rows, identity, F.expr(self.ordered_by).between(F.col("low"), F.col("high")), before)
+        return rows.dropDuplicates(list(identity)).join(nearby, list(identity), "left_anti")
 
     def newest(self, versions: DataFrame) -> DataFrame:
-        """Each key's row from the latest batch. A key has at most one version per folder, so none is hot."""
-        columns = StructType.fromDDL(self.ddl).names
+        """Each key's row from the latest batch."""
+        return self._without_superseded(versions).drop("_batch")
+
+    def _without_superseded(self, versions: DataFrame) -> DataFrame:
+        """A key has at most one version per folder, so none is hot."""
+        columns = [*StructType.fromDDL(self.ddl).names, "_batch"]
         if not self.keys:
             return versions.select(*columns)
         return versions.groupBy(*self.keys).agg(F.max_by(F.struct(*columns), "_batch").alias("row")).select("row.*")
 
-    def _write(self, rows: DataFrame, kind: str, batch_id: int) -> DataFrame:
-        stamped = rows.to(StructType.fromDDL(self.ddl)).withColumn("_batch", F.lit(batch_id).cast("bigint"))
-        return write_table(stamped, f"{self.path}/{kind}_{batch_id}")
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        schema = f"{self.ddl}, _batch bigint"
-        return self.spark.read.schema(schema).parquet(*folders) if folders else records_table(self.spark, [], schema)
-
-    def _folders(self, before: float) -> list[str]:
-        """The last full copy before a batch, if there is one, and the changes since."""
-        names = (name.split("_") for name in files.finished_tables(self.spark, self.path))
-        found = [(kind, int(batch_id)) for kind, batch_id in names if int(batch_id) < before]
-        last_full = max((batch_id for kind, batch_id in found if kind == _FULL), default=-math.inf)
+    def _versions_near(self, rows: DataFrame, on: Sequence[str], in_range: Column, before: float) -> DataFrame:
+        """The stored versions that may match `rows`. Other folders stay closed, and few other rows reach a shuffle."""
+        manifest = self._manifest(before)
+        folders = manifest["folders"]
+        if folders:
+            ranges = records_table(self.spark, folders, _FOLDER_COLUMNS).withColumnRenamed("name", "_folder")
+            met = rows.join(F.broadcast(ranges), self._bucket(manifest["buckets"]) == F.col("bucket")).where(in_range)
+            needed = {row[0] for row in met.select("_folder").distinct().collect()}
+            folders = [folder for folder in folders if folder["name"] in needed]
+        screen = F.shiftrightunsigned(F.xxhash64(*on), 64 - _SCREEN_BITS)
+        screens = F.broadcast(rows.select(screen.alias("_screen")).distinct())
+        return self._scan(folders).join(screens, screen == F.col("_screen"), "left_semi")
+
+    def _compacted(self, folders: list[Folder], batch_id: int, buckets: int) -> list[Folder]:
+        for generation in range(max((folder["generation"] for folder in folders), default=0) + 1):
+            counts = Counter(folder["bucket"] for folder in folders if folder["generation"] == generation)
+            due, others = [], []
+            for folder in folders:
+                is_due = folder["generation"] == generation and counts[folder["bucket"]] >= self.compact_after
+                (due if is_due else others).append(folder)
+            if due:
+                merged = self._without_superseded(self._scan(due))
+                folders = others + self._write_folders(merged, batch_id, buckets, generation + 1)
+        return folders
+
+    def _write_folders(self, rows: DataFrame, batch_id: int, buckets: int, generation: int) -> list[Folder]:
+        """Every attempt writes to a new place, so no folder that a manifest lists ever changes."""
+        name, order = f"batch_{batch_id}_{uuid.uuid4().hex[:12]}", F.expr(self.ordered_by).cast("long")
+        bucketed = rows.withColumn("_bucket", self._bucket(buckets)).hint("rebalance", "_bucket")
+        written = write_table(bucketed, f"{self.path}/{name}", partition_by="_bucket")
         return [
-            f"{self.path}/{kind}_{batch_id}"
-            for kind, batch_id in found
-            if batch_id > last_full or (kind, batch_id) == (_FULL, last_full)
+            {"name": f"{name}/_bucket={bucket}", "bucket": bucket, "generation": generation, "low": low, "high": high}
+            for bucket, low, high in written.groupBy("_bucket").agg(F.min(order), F.max(order)).collect()
         ]
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(self.bucket_by), F.lit(buckets)) if self.bucket_by else F.lit(0)
+
+    def _scan(self, folders: list[Folder]) -> DataFrame:
+        schema, paths = f"{self.ddl}, _batch bigint", [f"{self.path}/{folder['name']}" for folder in folders]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else records_table(self.spark, [], schema)
+
+    def _manifest(self, before: float = math.inf) -> dict[str, Any]:
+        name = "latest" if files.exists(self.spark, self._manifest_path("latest")) else None
+        while name is not None:
+            manifest = files.read_json(self.spark, self._manifest_path(name))
+            if manifest["batch"] < before:
+                return manifest
+            name = manifest["previous"]
+        return {"batch": None, "buckets": int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS))), "folders": []}
+
+    def _manifest_path(self, name: int | str) -> str:
+        return f"{self.path}/manifests/{name}.json"

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.catalog import CREATE, DELETE, PRODUCT_OPS, UPDATE, field_problem
-from shelfcast.operators.logs import has_op
+from shelfcast.operators.catalog import PRODUCT_OPS, field_problem
+from shelfcast.operators.logs import CREATE, DELETE, UPDATE, has_op
 from shelfcast.operators.skew import lookup
 from shelfcast.runtime import concurrently, materialize
 from shelfcast.streaming.batch_table import BatchTable
@@ -22,12 +22,13 @@ def storefront_catalog(actions: DataFrame, products: DataFrame, folder: str) ->
     the last are maxima. A late delete can make any create the origin, so the creates are kept as well.
     """
     spark = actions.sparkSession
-    creates = BatchTable(spark, f"{folder}/creates", f"product_id string, version {_VERSION}")
+    creates = BatchTable(spark, f"{folder}/creates", f"product_id string, version {_VERSION}", bucket_by="product_id")
     catalog = BatchTable(
         spark,
         f"{folder}/catalog",
         f"product_id string, deleted_seq bigint, origin {_VERSION}, last_update {_VERSION}",
         ("product_id",),
+        bucket_by="product_id",
     )
     stored_version = F.struct(F.lit(None).cast("bigint").alias("seq"), *_SHOWN)
     catalog.seed(products.select(F.col("id").alias("product_id"), stored_version.alias("origin")))
@@ -43,7 +44,8 @@ def storefront_catalog(actions: DataFrame, products: DataFrame, folder: str) ->
             lambda: materialize(_merge_facts(known, arrived)),
             lambda: creates.write(batch.where(has_op(CREATE)).distinct(), batch_id),
         )
-        catalog.write(_settle_origins(touched, creates.read(batch_id + 1)), batch_id)
+        own_creates = creates.read_matching(touched.select("product_id"), batch_id + 1)
+        catalog.write(_settle_origins(touched, own_creates), batch_id)
 
     def result() -> DataFrame:
         present = catalog.read().where(F.col("origin").isNotNull())

@@ -11,6 +11,9 @@ from shelfcast.runtime import concurrently, materialize
 from shelfcast.streaming.batch_table import BatchTable
 from shelfcast.streaming.feeds import StreamJob
 
+_DAY = "unix_date(sale_date)"
+_LINE_COLUMNS = "stock_code string, sale_date date, quantity bigint, digest binary"
+_TAIL_COLUMNS = "stock_code string, tail_start date, last_date date"
 _HISTORY_COLUMNS = ", ".join(
     [
         "stock_code string, sale_date date, quantity bigint, line_count bigint",
@@ -27,18 +30,16 @@ def demand_history(lines: DataFrame, folder: str) -> StreamJob:
     earlier day has its whole series recomputed. Either way, only the rows that change are written again.
     """
     spark = lines.sparkSession
-    seen = BatchTable(spark, f"{folder}/lines", "stock_code string, sale_date date, quantity bigint, digest binary")
-    history = BatchTable(spark, f"{folder}/demand_history", _HISTORY_COLUMNS, PRODUCT_DAY)
-    tails = BatchTable(spark, f"{folder}/tails", "stock_code string, tail_start date, last_date date", ("stock_code",))
+    seen = BatchTable(spark, f"{folder}/lines", _LINE_COLUMNS, bucket_by="digest", ordered_by=_DAY)
+    history = BatchTable(spark, f"{folder}/demand_history", _HISTORY_COLUMNS, PRODUCT_DAY, "stock_code", _DAY)
+    tails = BatchTable(spark, f"{folder}/tails", _TAIL_COLUMNS, ("stock_code",), bucket_by="stock_code")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        new_lines = seen.write(seen.unseen(batch, ["sale_date", "digest"], batch_id), batch_id)
+        new_lines = seen.write(seen.unseen(batch, ["digest"], batch_id), batch_id)
         touched = new_lines.groupBy("stock_code").agg(F.min("sale_date").alias("first_new"))
-        needed = touched.join(tails.read_matching(touched.select("stock_code"), batch_id), "stock_code").select(
-            "stock_code", F.when(F.col("first_new") >= F.col("last_date"), F.col("tail_start")).alias("since")
-        )
-        versions = history.versions(batch_id).join(needed, "stock_code")
-        stored = history.newest(versions.where(F.col("since").isNull() | (F.col("sale_date") >= F.col("since"))))
+        since = F.when(F.col("first_new") >= F.col("last_date"), F.unix_date("tail_start")).alias("since")
+        known = touched.join(tails.read_matching(touched.select("stock_code"), batch_id), "stock_code")
+        stored = history.read_since(materialize(known.select("stock_code", since)), batch_id)
         changed = materialize(_changed_days(stored, new_lines))
         new_tails = changed.where("is_last").withColumnRenamed("sale_date", "last_date")
         concurrently(spark, lambda: history.write(changed, batch_id), lambda: tails.write(new_tails, batch_id))
@@ -69,7 +70,8 @@ def _changed_days(stored: DataFrame, new_lines: DataFrame) -> DataFrame:
 
 def forecasts(requests: DataFrame, bundle: Bundle, folder: str) -> StreamJob:
     """Appends one answer per request, error rows included, however often or late the request is delivered again."""
-    answers = BatchTable(requests.sparkSession, f"{folder}/answers", FORECAST_COLUMNS)
+    spark = requests.sparkSession
+    answers = BatchTable(spark, f"{folder}/answers", FORECAST_COLUMNS, bucket_by="request_id", ordered_by="request_id")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         new_requests = materialize(answers.unseen(batch, ["request_id"], batch_id))

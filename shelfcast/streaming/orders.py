@@ -16,7 +16,8 @@ from shelfcast.streaming.batch_table import BatchTable
 from shelfcast.streaming.feeds import StreamJob
 
 DAY_AND_STATUS = ("order_date", "status")
-_BOARD_TALLIES = ("order_count", "amount", "plus_infinities", "minus_infinities")
+_HUGE_AMOUNT = 1e15
+_BOARD_TALLIES = ("order_count", "amount", "huge_orders", "huge_amount", "plus_infinities", "minus_infinities")
 
 
 def daily_sales(orders: DataFrame, folder: str) -> StreamJob:
@@ -35,31 +36,32 @@ def order_board(actions: DataFrame, orders: DataFrame, folder: str) -> StreamJob
     A batch moves only the orders whose status it changes, from their old cell of the board to the new one.
     """
     spark = actions.sparkSession
-    statuses = BatchTable(spark, f"{folder}/statuses", "id string, seq bigint, status string", ("id",))
+    order_columns = "id string, seq bigint, status string, total_amount double, created_at string"
+    statuses = BatchTable(spark, f"{folder}/statuses", order_columns, ("id",), bucket_by="id")
     board = BatchTable(
         spark,
         f"{folder}/board",
-        """order_date date, status string, order_count bigint, amount decimal(38,12), plus_infinities bigint,
-        minus_infinities bigint""",
+        """order_date date, status string, order_count bigint, amount decimal(38,12), huge_orders bigint,
+        huge_amount double, plus_infinities bigint, minus_infinities bigint""",
         DAY_AND_STATUS,
     )
     placed = orders.select("id", "status", "total_amount", "created_at")
+    statuses.seed(placed)
     board.seed(_tally(_board_entries(placed, F.lit(1))))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         arrived = batch.groupBy("id").agg(F.max(F.struct("seq", "status")).alias("new"))
         known = statuses.read_matching(arrived.select("id"), batch_id)
-        known = known.select("id", F.struct("seq", "status").alias("old"))
-        is_newer = F.col("old").isNull() | (F.col("new.seq") > F.col("old.seq"))
-        changes = materialize(arrived.join(known, "id", "left").where(is_newer))
-        leaves = F.struct(F.coalesce("old.status", "status").alias("status"), F.lit(-1).alias("sign"))
+        is_newer = F.col("seq").isNull() | (F.col("new.seq") > F.col("seq"))
+        changes = materialize(arrived.join(known, "id").where(is_newer))
+        leaves = F.struct("status", F.lit(-1).alias("sign"))
         enters = F.struct(F.col("new.status").alias("status"), F.lit(1).alias("sign"))
-        moves = placed.join(changes, "id").select("total_amount", "created_at", F.inline(F.array(leaves, enters)))
+        moves = changes.select("total_amount", "created_at", F.inline(F.array(leaves, enters)))
         updated = _tally(board.read(batch_id).unionByName(_board_entries(moves, F.col("sign"))))
         concurrently(
             spark,
             lambda: board.write(updated, batch_id),
-            lambda: statuses.write(changes.select("id", "new.*"), batch_id),
+            lambda: statuses.write(changes.select("id", "new.*", "total_amount", "created_at"), batch_id),
         )
 
     valid = actions.where(has_op("status") & has_status(*STATUSES) & F.col("order_id").isNotNull())
@@ -71,13 +73,17 @@ def _board_entries(orders: DataFrame, sign: Column) -> DataFrame:
     """What each order adds to its cell, or takes from it, in a form that can be taken back without a trace.
 
     Amounts are decimals, which leave no rounding behind. Infinities are counted instead, and NaN as one of each.
+    Amounts that could overflow a decimal sum are added up apart, and disregarded once the cell has none.
     """
     total = F.col("total_amount")
+    is_huge = F.abs(finite_or_null(total)) >= _HUGE_AMOUNT
     return orders.where(has_status(*STATUSES)).select(
         order_date().alias("order_date"),
         "status",
         sign.alias("order_count"),
-        finite_or_null(sign * total).cast("decimal(38,12)").alias("amount"),
+        F.when(~is_huge, sign * total).cast("decimal(38,12)").alias("amount"),
+        F.when(is_huge, sign).otherwise(0).alias("huge_orders"),
+        F.when(is_huge, sign * total).alias("huge_amount"),
         F.when(total >= math.inf, sign).otherwise(0).alias("plus_infinities"),
         F.when(-total >= math.inf, sign).otherwise(0).alias("minus_infinities"),
     )
@@ -91,6 +97,7 @@ def _tally(entries: DataFrame) -> DataFrame:
 def _occupied_cells(board: DataFrame) -> DataFrame:
     amount = (
         F.zeroifnull("amount").cast("double")
+        + F.when(F.col("huge_orders") > 0, F.col("huge_amount")).otherwise(0.0)
         + F.when(F.col("plus_infinities") > 0, math.inf).otherwise(0.0)
         + F.when(F.col("minus_infinities") > 0, -math.inf).otherwise(0.0)
     )
@@ -100,7 +107,7 @@ def _occupied_cells(board: DataFrame) -> DataFrame:
 def order_intake(requests: DataFrame, products: DataFrame, folder: str) -> StreamJob:
     """Checks each checkout once, appends the good ones as pending orders and sets the others aside with reasons."""
     spark = requests.sparkSession
-    received = BatchTable(spark, f"{folder}/requests", ORDER_REQUESTS.ddl)
+    received = BatchTable(spark, f"{folder}/requests", ORDER_REQUESTS.ddl, (), "request_id", ordered_by="request_id")
     accepted = BatchTable(spark, f"{folder}/orders", f"{STORE_ORDERS.ddl}, request_id bigint, item_lines int")
     rejected = BatchTable(spark, f"{folder}/rejected_requests", f"{ORDER_REQUESTS.ddl}, reasons array<string>")
     owners = materialize(name_owners(products))

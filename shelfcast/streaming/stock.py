@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators.inventory import is_low
-from shelfcast.operators.ledger import DELETE, STOCK_TYPE, is_movement, product_entries, replay_stock
-from shelfcast.operators.logs import STORED, has_op
-from shelfcast.operators.skew import lookup
+from shelfcast.operators.ledger import STOCK_TYPE, is_movement, product_entries, replay_stock
+from shelfcast.operators.logs import DELETE, STORED, has_op
 from shelfcast.runtime import materialize
 from shelfcast.streaming.batch_table import BatchTable
 from shelfcast.streaming.feeds import StreamJob
@@ -19,7 +18,7 @@ def stock_levels(actions: DataFrame, products: DataFrame, folder: str) -> Stream
 
     The floor at zero makes order matter, so a late movement cannot just be added. The stream keeps a ledger
     with the stock before each movement, rewinds a product to its earliest new movement and replays from there.
-    The work of a batch thus grows with how late its rows are, not with the length of the history.
+    The work of a batch thus grows with how late its new rows are. A redelivered row rewinds nothing.
     """
     spark = actions.sparkSession
     ledger = BatchTable(
@@ -28,20 +27,24 @@ def stock_levels(actions: DataFrame, products: DataFrame, folder: str) -> Stream
         f"""seq bigint, product_id string, op string, level {STOCK_TYPE}, change {STOCK_TYPE},
         stock_before {STOCK_TYPE}, stock_after {STOCK_TYPE}""",
         ("seq",),
+        bucket_by="product_id",
+        ordered_by="seq",
     )
     levels = BatchTable(
         spark,
         f"{folder}/stock",
         f"product_id string, stock {STOCK_TYPE}, min_stock decimal(12,2), min_stock_seq bigint, deleted boolean",
         ("product_id",),
+        bucket_by="product_id",
     )
     levels.seed(products.select(F.col("id").alias("product_id"), "stock", "min_stock", F.lit(False).alias("deleted")))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         arrived = product_entries(batch)
-        news = _news_per_product(arrived)
+        movements = materialize(ledger.unseen(arrived.where(is_movement()), ["seq"], batch_id))
+        news = materialize(_news_per_product(movements.unionByName(arrived.where(~is_movement()))))
         touched = materialize(levels.read_matching(news.select("product_id"), batch_id).join(news, "product_id"))
-        replayed = ledger.write(_rewind_and_replay(touched, arrived.where(is_movement()), ledger, batch_id), batch_id)
+        replayed = ledger.write(_rewind_and_replay(touched, movements, ledger, batch_id), batch_id)
         levels.write(_new_levels(touched, replayed), batch_id)
 
     def result() -> DataFrame:
@@ -61,16 +64,13 @@ def _news_per_product(arrived: DataFrame) -> DataFrame:
 
 def _rewind_and_replay(touched: DataFrame, movements: DataFrame, ledger: BatchTable, batch_id: int) -> DataFrame:
     """The ledger rows of each touched product from its `rewind_seq` on, with the new `movements` merged in."""
-    # As a constant, the earliest seq of all lets the scan skip the older files of the ledger.
-    earliest = touched.agg(F.min("rewind_seq")).first()[0]
-    recent = ledger.versions(batch_id).where(F.col("seq") >= earliest)
-    recent = lookup(recent, touched.select("product_id", "rewind_seq"), ["product_id"], spread_by=["seq"], how="inner")
-    undone = materialize(ledger.newest(recent.where(F.col("seq") >= F.col("rewind_seq"))))
+    rewinds = touched.select("product_id", F.col("rewind_seq").alias("since")).dropna()
+    undone = materialize(ledger.read_since(rewinds, batch_id))
     rewound = undone.groupBy("product_id").agg(F.min_by("stock_before", "seq").alias("rewound_stock"))
     openings = touched.join(rewound, "product_id", "left").select(
         "product_id", F.coalesce("rewound_stock", "stock").alias("level")
     )
-    to_replay = undone.select(*_MOVEMENT).unionByName(movements.select(*_MOVEMENT)).distinct()
+    to_replay = undone.select(*_MOVEMENT).unionByName(movements.select(*_MOVEMENT))
     return replay_stock(openings, to_replay).where(~has_op(STORED))
 
 

@@ -2,11 +2,13 @@
 
 import math
 from datetime import date
+from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from shelfcast.plans import demand_sql, sales_sql, streams, streams_sql
+from shelfcast.plans import demand_sql, sales_sql, serving, streams, streams_sql
 from shelfcast.sources.schemas import STORE_ORDERS
 from shelfcast.sources.tables import read_table
 from shelfcast.streaming.batch_table import BatchTable
@@ -27,6 +29,7 @@ from tests.support import assert_same_rows, frame, records, run_sql, tuples, wri
         pytest.param(
             streams.stream_demand_history, "invoice_lines", demand_sql.DEMAND_HISTORY_WITH_WARM_UP, id="demand"
         ),
+        pytest.param(streams.stream_forecasts, "forecast_requests", None, id="forecasts"),
     ],
 )
 def test_a_crash_between_writing_and_committing_a_batch_does_no_harm(spark, tmp_path, monkeypatch, job, feed, expected):
@@ -55,13 +58,17 @@ def test_a_crash_between_writing_and_committing_a_batch_does_no_harm(spark, tmp_
     deliver(2)
     result = records(job(spark, str(live), out))
     assert handled == [0, 1, 1, 2]
-    assert_same_rows(result, run_sql(expected, complete) if isinstance(expected, str) else expected(complete))
+    if expected is None:
+        wanted = records(serving.batch_forecast(spark, complete, bundle_dir=f"{out}/bundle").select(*result[0]))
+    else:
+        wanted = run_sql(expected, complete) if isinstance(expected, str) else expected(complete)
+    assert_same_rows(result, wanted)
 
 
 def test_a_single_file_is_read_in_several_batches_and_only_once(spark, awkward_data, tmp_path):
     first = tuples(streams.stream_sales(spark, awkward_data, str(tmp_path)))
     assert tuples(streams.stream_sales(spark, awkward_data, str(tmp_path))) == first
-    assert len(list((tmp_path / "daily_sales").iterdir())) == 3
+    assert len(list((tmp_path / "daily_sales").glob("batch_*"))) == 3
 
 
 def test_a_live_stream_can_start_on_an_empty_folder(spark, awkward_data, tmp_path):
@@ -85,29 +92,29 @@ def test_lines_that_arrive_in_order_rewrite_no_earlier_day(spark, awkward_data,
     data = write_tables(tmp_path, invoice_lines=lines)
     result = records(streams.stream_demand_history(spark, data, f"{tmp_path}/out"))
     assert_same_rows(result, run_sql(demand_sql.DEMAND_HISTORY_WITH_WARM_UP, data))
-    rewritten, arrived = (f"{tmp_path}/out/{table}/changes_2" for table in ("demand_history", "lines"))
+    rewritten, arrived = (str(*tmp_path.glob(f"out/{table}/batch_2_*")) for table in ("demand_history", "lines"))
     assert tuples(spark.read.parquet(rewritten), "sale_date")[0] == tuples(spark.read.parquet(arrived), "sale_date")[0]
 
 
-def test_an_infinite_amount_leaves_the_board_with_its_order(spark, tmp_path):
-    totals = {"stays": 1.5, "infinite": math.inf, "undefined": math.nan}
+def test_a_huge_or_infinite_amount_leaves_the_board_with_its_order(spark, tmp_path):
+    totals = {"stays": 1.5, "infinite": math.inf, "undefined": math.nan, "huge": 1e27}
     orders = [
         {"id": key, "status": "Pendiente", "total_amount": total, "created_at": "2024-01-01T00:00:00Z"}
         for key, total in totals.items()
     ]
-    moves = {"infinite": "Completado", "undefined": "Cancelado"}
+    moves = {"infinite": "Completado", "undefined": "Cancelado", "huge": "Completado"}
     actions = [{"seq": seq, "op": "status", "order_id": key, "status": moves[key]} for seq, key in enumerate(moves)]
     board = streams.stream_order_board(spark, write_tables(tmp_path, store_orders=orders, seller_actions=actions))
     assert tuples(board) == [
         (date(2024, 1, 1), "Cancelado", 1, pytest.approx(math.nan, nan_ok=True)),
-        (date(2024, 1, 1), "Completado", 1, math.inf),
+        (date(2024, 1, 1), "Completado", 2, math.inf),
         (date(2024, 1, 1), "Pendiente", 1, 1.5),
     ]
 
 
 def test_repeats_are_recognised_at_any_distance(spark, tmp_path):
     schema = "day date, line int"
-    table = BatchTable(spark, str(tmp_path), schema)
+    table = BatchTable(spark, str(tmp_path), schema, bucket_by="line", ordered_by="unix_date(day)")
     old, new = [(date.min, 1), (date(2024, 1, 1), 1)], [(date.min, 2), (date.max, 1)]
     table.write(frame(spark, schema, old), 0)
     table.write(frame(spark, schema, new), 1)
@@ -127,4 +134,44 @@ def test_a_keyed_table_upserts_travels_back_and_compacts(spark, tmp_path):
     table.seed(frame(spark, schema, [("too late", 0)]))
     assert tuples(table.read()) == [("changed", None), ("kept", 0)]
     assert tuples(table.read(before=2)) == [("changed", 1), ("kept", 0)]
-    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"full_2", "changes_3"}
+    assert [batch_id for batch_id, _ in opened(table.read())] == [-1, 2, 3]
+
+
+def opened(rows):
+    """The batch and bucket of each folder that `rows` are read from."""
+    folders = {Path(path).parent for path in rows.inputFiles()}
+    return sorted((int(folder.parent.name.split("_")[1]), folder.name) for folder in folders)
+
+
+def test_live_folders_stay_few_and_a_batch_opens_only_those_that_can_hold_its_rows(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), "id long, key long", bucket_by="key", ordered_by="id", compact_after=4)
+
+    def rows(start, end):
+        return spark.range(start, end, numPartitions=1).selectExpr("id", "id % 2 AS key")
+
+    for batch_id in range(50):
+        table.write(rows(10 * batch_id, 10 * batch_id + 10), batch_id)
+        assert len(opened(table.read())) <= 2 * 3 * 3
+    assert tuples(table.read(), "id") == list(zip(range(500)))
+
+    late_and_new = table.unseen(rows(170, 171).union(rows(500, 510)), ["id"], before=50)
+    assert late_and_new.count() == 10 and [batch_id for batch_id, _ in opened(late_and_new)] == [31]
+    one_key = table.read_matching(rows(0, 1).select("key"))
+    assert one_key.count() == 250 and 2 * len(opened(one_key)) == len(opened(table.read()))
+    recent = table.read_since(rows(484, 485).withColumnRenamed("id", "since"), before=50)
+    assert recent.count() == 8 and [batch_id for batch_id, _ in opened(recent)] == [48, 49]
+
+
+def test_a_redelivered_movement_rewinds_nothing(spark, tmp_path):
+    moves = [{"seq": seq, "op": "adjust", "product_id": "p", "quantity": Decimal(1)} for seq in range(21)]
+    write_file(tmp_path / "inventory_products.parquet", "inventory_products", [{"id": "p"}])
+    for name, delivery in (("first", moves[:20]), ("second", [moves[0], moves[20]])):
+        write_file(tmp_path / "inventory_actions.parquet" / f"{name}.parquet", "inventory_actions", delivery)
+        levels = streams.stream_stock(spark, str(tmp_path), f"{tmp_path}/out")
+    assert tuples(levels, "stock") == [(21,)]
+    assert tuples(spark.read.parquet(str(*tmp_path.glob("out/ledger/batch_1_*"))), "seq") == [(20,)]
+
+
+def test_a_stream_does_not_resume_without_its_state(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="resumes at batch 3"):
+        BatchTable(spark, str(tmp_path), "id long").write(spark.range(1), 3)
