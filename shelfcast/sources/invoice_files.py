@@ -1,9 +1,16 @@
 """Invoice lines as the billing system exports them: UTF-8 CSV files with a header."""
 
+import csv
+import re
+from collections import defaultdict
+from functools import partial, reduce
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import nan_to_null, whole_number
+from shelfcast.runtime import concurrently
 from shelfcast.sources import files
 from shelfcast.sources.results import STRICT_CSV
 from shelfcast.sources.tables import require_columns
@@ -19,18 +26,19 @@ EXPORT_COLUMNS = {
     "CustomerID": "customer_id",
     "Country": "country",
 }
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def read_invoice_files(spark: SparkSession, path: str) -> DataFrame:
     """Typed invoice lines from a CSV file or a folder of them, with nothing cleaned away.
 
-    Columns are found by name and further ones are ignored, but all files of a folder must share one header.
+    Each file's columns are found by name, in any order, and further ones are ignored.
     Empty text and a NaN price become null. A value that does not fit its type fails the job that reads it.
     Quoted line breaks keep Spark from splitting a file, so a large export should come as many files.
     """
     files.require(spark, "invoice export", path)
-    text = spark.read.options(**STRICT_CSV).csv(path)
-    require_columns(text.columns, EXPORT_COLUMNS, path)
+    scans = [_read_alike(spark, header, names) for header, names in _files_by_header(spark, path).items()]
+    text = reduce(DataFrame.unionByName, scans)
     typed = {
         "Quantity": whole_number(F.col("Quantity")),
         "InvoiceDate": F.col("InvoiceDate").try_cast("timestamp_ntz"),
@@ -44,6 +52,26 @@ def read_invoice_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The files in groups that one scan can read. Files without any line are left out."""
+    names = sorted(unquote(uri) for uri in spark.read.text(path).inputFiles())
+    groups = defaultdict(list)
+    for name, header in zip(names, concurrently(spark, *(partial(files.first_line, spark, name) for name in names))):
+        if header:
+            groups[tuple(*csv.reader([header.removeprefix(_BYTE_ORDER_MARK)]))].append(name)
+    if not groups:
+        require_columns([], EXPORT_COLUMNS, path)
+    return groups
+
+
+def _read_alike(spark: SparkSession, header: tuple[str, ...], names: list[str]) -> DataFrame:
+    require_columns(header, EXPORT_COLUMNS, names[0])
+    without_wildcards = [re.sub(r"[][{}*?\\]", r"\\\g<0>", name) for name in names]
+    by_place = ", ".join(f"field_{place} string" for place in range(len(header)))
+    text = spark.read.options(**STRICT_CSV).csv(without_wildcards, by_place, enforceSchema=True)
+    return text.select(*(F.col(f"field_{header.index(field)}").alias(field) for field in EXPORT_COLUMNS))
+
+
 def _or_fail(field: str, value: Column) -> Column:
     complaint = F.concat(F.lit(f"{field} cannot hold the value "), F.col(field))
     return F.when(F.col(field).isNotNull(), F.coalesce(value, F.raise_error(complaint)))

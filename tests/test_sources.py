@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfcast import runtime
 from shelfcast.plans.demand import ingest_invoice_files
+from shelfcast.sources import files
 from shelfcast.sources.catalog_seed import seed_catalog
 from shelfcast.sources.database import read_database_table, uuid_ranges
 from shelfcast.sources.invoice_files import EXPORT_COLUMNS, read_invoice_files
@@ -106,8 +107,28 @@ def test_the_header_of_every_file_is_checked(spark, tmp_path):
     line = "1,a,b,1,2024-01-02 03:04:05,2,3,c"
     (tmp_path / "first.csv").write_text(f"{HEADER}\n{line}\n{line}\n")
     (tmp_path / "second.csv").write_text(f"{HEADER.replace('Country', 'Region')}\n{line}\n")
-    with pytest.raises(Exception, match="Country"):
-        read_invoice_files(spark, str(tmp_path)).collect()
+    with pytest.raises(MissingColumnsError, match="second.csv lacks the columns: Country"):
+        read_invoice_files(spark, str(tmp_path))
+
+
+def test_files_may_order_their_columns_differently(spark, tmp_path):
+    lines = [HEADER, "1,a,b,1,2024-01-02 03:04:05,2,3,c"]
+    (tmp_path / "first.csv").write_text("\r\n".join(lines), "utf-8-sig")
+    (tmp_path / "other [50%].csv").write_text("\n".join(",".join(line.split(",")[::-1]) for line in lines))
+    (tmp_path / "empty.csv").touch()
+    first, second = tuples(read_invoice_files(spark, str(tmp_path)))
+    assert first == second
+
+
+@pytest.mark.parametrize("scheme", ["file", "viewfs"])
+def test_a_document_is_replaced_by_a_rename(spark, tmp_path, scheme):
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{scheme}.link./docs", tmp_path.as_uri())
+    path = f"{tmp_path}/note.txt" if scheme == "file" else "viewfs://viewfs/docs/note.txt"
+    files.write_text(spark, path, "old")
+    with open(tmp_path / "note.txt") as reader:
+        files.write_text(spark, path, "newer")
+        assert (reader.read(), files.read_text(spark, path)) == ("old", "newer")
+    assert not list(tmp_path.glob("*.draft"))
 
 
 # These lines are corrupted on purpose.
