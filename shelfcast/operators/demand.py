@@ -58,6 +58,13 @@ def sale_date() -> Column:
     return F.col("invoice_ts").cast("date")
 
 
+def _mean_price(lines: Column) -> Column:
+    """The mean of equal prices is that very price. Dividing their sum could miss it by a bit, and feign variation."""
+    price = F.col("unit_price")
+    mean = F.when(F.min(price) == F.max(price), F.min(price)).otherwise(F.sum(price * lines) / F.sum(lines))
+    return mean.alias("unit_price")
+
+
 def daily_totals(clean: DataFrame, *by: str) -> DataFrame:
     """Per product and sale day: units, the unweighted mean price and the number of lines."""
     return (
@@ -65,7 +72,7 @@ def daily_totals(clean: DataFrame, *by: str) -> DataFrame:
         .groupBy("stock_code", sale_date().alias("sale_date"), *by)
         .agg(
             F.sum("quantity").alias("quantity"),
-            F.avg("unit_price").alias("unit_price"),
+            _mean_price(F.lit(1)),
             F.count("*").alias("line_count"),
         )
     )
@@ -83,7 +90,7 @@ def daily_demand(clean: DataFrame) -> DataFrame:
         .groupBy(*PRODUCT_DAY)
         .agg(
             F.sum("quantity").alias("quantity"),
-            (F.sum(F.col("unit_price") * lines) / F.sum(lines)).alias("unit_price"),
+            _mean_price(lines),
             commonest["country"].alias("country"),
             F.sum(lines).alias("line_count"),
         )

@@ -1,6 +1,7 @@
 """The encoded, scaled feature table that every forecaster learns from."""
 
-from dataclasses import dataclass
+import math
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.calendar import CALENDAR_FEATURES, calendar_features, month_name
 from shelfcast.operators.demand import HISTORY_FEATURES, PRODUCT_DAY
 from shelfcast.operators.encoding import Scale, encode, fit_dictionaries, fit_scaling, standardize
-from shelfcast.operators.splits import TRAIN, split_label
+from shelfcast.operators.splits import SPLIT_ENDS, TRAIN, split_label
 from shelfcast.runtime import concurrently, materialize
 
 TARGET = "quantity"
@@ -33,6 +34,13 @@ class FeatureState:
     dictionaries: DataFrame
     scaling: dict[str, Scale]
 
+    def require_same(self, other: "FeatureState") -> None:
+        """Fail unless features built with `other` mean the same as with this state."""
+        pairs = (zip(astuple(scale), astuple(other.scaling[name])) for name, scale in self.scaling.items())
+        scales_agree = all(math.isclose(own, theirs) for pair in pairs for own, theirs in pair)
+        if not (scales_agree and other.dictionaries.subtract(self.dictionaries).isEmpty()):
+            raise ValueError("The features were scaled or encoded differently from those that the model was fitted on.")
+
 
 @dataclass(frozen=True)
 class FeatureSet:
@@ -42,16 +50,20 @@ class FeatureSet:
     state: FeatureState
 
 
-def build_features(history: DataFrame, fit_on_train: bool = False) -> FeatureSet:
+def build_features(
+    history: DataFrame, fit_on_train: bool = False, split_ends: tuple[float, float] = SPLIT_ENDS
+) -> FeatureSet:
     """Encode, scale and split demand history, which is scanned several times and so should be materialized.
 
     Dictionaries and scaling are fitted on all rows unless `fit_on_train` keeps the later periods out of them.
     """
     if fit_on_train:
-        split = split_label(history)
+        split = split_label(history, split_ends)
         state = fit_state(history.where(split == TRAIN))
     else:
-        split, state = concurrently(history.sparkSession, lambda: split_label(history), lambda: fit_state(history))
+        split, state = concurrently(
+            history.sparkSession, lambda: split_label(history, split_ends), lambda: fit_state(history)
+        )
     rows = standardize(history.withColumn("split", split), state.scaling)
     for feature in ("stock_code", "country"):
         rows = encode(rows, state.dictionaries, feature, PRODUCT_DAY)

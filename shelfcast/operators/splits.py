@@ -13,8 +13,9 @@ from shelfcast.operators.ordering import shuffled, with_place, with_position
 from shelfcast.runtime import materialize
 
 TRAIN, VALIDATION, TEST = SPLITS = ("train", "validation", "test")
+TRAIN_SHARE, VALIDATION_SHARE = 0.7, 0.15
 # The shares of all rows at which the training and the validation period end.
-SPLIT_ENDS = (0.7, 0.85)
+SPLIT_ENDS = (TRAIN_SHARE, TRAIN_SHARE + VALIDATION_SHARE)
 FOLDS = 5
 SEED = 42
 
@@ -66,6 +67,14 @@ class Chronology:
         return {(row.epoch_day, row.place): row.stock_code for row in found}
 
 
+def split_ends(train_share: float, validation_share: float) -> tuple[float, float]:
+    """The shares of all rows at which the train and the validation split end. The test split takes the rest."""
+    ends = train_share, round(train_share + validation_share, 12)
+    if not 0 < ends[0] < ends[1] < 1:
+        raise ValueError(f"The shares {train_share} and {validation_share} leave one of the three splits nothing.")
+    return ends
+
+
 def split_label(rows: DataFrame, ends: tuple[float, float] = SPLIT_ENDS) -> Column:
     """The period of each of `rows`: the earliest train, the latest test. A cut may fall inside a day."""
     chronology = Chronology(rows)
@@ -85,6 +94,8 @@ def in_split(*splits: str) -> Column:
 
 def expanding_edges(size: int, folds: int = FOLDS) -> list[int]:
     """Positions such that fold i trains on the rows before edge i - 1 and validates from there to edge i."""
+    if folds < 1:
+        raise ValueError(f"There must be at least one fold, not {folds}.")
     step = size // (folds + 1)
     return [size - remaining * step for remaining in range(folds, -1, -1)]
 

@@ -29,15 +29,15 @@ def ingest_invoice_files(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def clean_invoice_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Save the invoice lines without repeats, gaps, cancellations and non-positive amounts, and what was removed."""
+    """Save the invoice lines without repeats, gaps, cancellations and non-positive amounts, and what was removed.
+
+    Every distinct line is written once, into the folder of its fate: the clean ones to `lines/fate=clean`.
+    """
     out_dir = out_dir or new_folder(spark, "cleaning")
-    graded = materialize(read_graded_lines(spark, data_dir))
-    clean, _ = concurrently(
-        spark,
-        partial(write_table, cleaning.graded_clean(graded), f"{out_dir}/clean_lines"),
-        partial(write_csv, cleaning.audit(graded), f"{out_dir}/cleaning_audit"),
-    )
-    return clean
+    graded = read_graded_lines(spark, data_dir).withColumn("fate", F.col("grade.fate"))
+    saved = write_table(graded, f"{out_dir}/lines", partition_by="fate")
+    write_csv(cleaning.audit(saved), f"{out_dir}/cleaning_audit")
+    return saved.where(F.col("fate") == "clean").drop("fate", "grade")
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,12 @@ def demand_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_demand_features(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, fit_on_train: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    fit_on_train: bool = False,
+    train_share: float = splits.TRAIN_SHARE,
+    validation_share: float = splits.VALIDATION_SHARE,
 ) -> DataFrame:
     """Turn raw invoice lines into the encoded, scaled feature table, split by time, that forecasters train on.
 
@@ -64,10 +69,11 @@ def prepare_demand_features(
     as CSV, the dictionaries and scaling, and reports on cleaning and on price outliers, which are not removed.
     """
     out_dir = out_dir or new_folder(spark, "features")
+    split_ends = splits.split_ends(train_share, validation_share)
     used = ("stock_code", "invoice_ts", "quantity", "unit_price", "country", "grade")
     graded = materialize(read_graded_lines(spark, data_dir).select(*used))
     history = materialize(demand.with_full_history(demand.daily_demand(cleaning.graded_clean(graded))))
-    features = build_features(history, fit_on_train)
+    features = build_features(history, fit_on_train, split_ends)
     quality.require_quality(features.rows, (TARGET, *FEATURES))
 
     def save() -> DataFrame:

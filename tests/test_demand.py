@@ -183,3 +183,22 @@ def test_shuffled_folds_are_even_mixed_and_independent_of_the_plan(spark, spread
     sizes, early = Counter(row[3] for row in dealt), Counter(row[3] for row in dealt[: len(dealt) // 2])
     assert sizes == {fold: len(train) // 5 + (fold <= len(train) % 5) for fold in range(1, 6)}
     assert all(0.35 <= early[fold] / sizes[fold] <= 0.65 for fold in sizes)
+
+
+def test_a_constant_price_stays_constant_however_many_lines_a_day_has(spark, awkward_data, tmp_path):
+    lines = read_records(awkward_data, "invoice_lines")
+    lines = [line | {"unit_price": 0.1, "invoice_no": f"{copy}"} for n, line in enumerate(lines) for copy in range(n % 4 + 1)]
+    data = write_tables(tmp_path, invoice_lines=lines)
+    with pytest.raises(quality.FeatureQualityError, match="unit_price"):
+        jobs.prepare_demand_features(spark, data)
+    constant = jobs.verify_features(spark, data).where("is_constant")
+    assert [row[:2] for row in tuples(constant)] == [("after", "unit_price"), ("before", "unit_price")]
+    assert set(tuples(jobs.encode_with_train_state(spark, data), "unit_price_z")) == {(0.0,)}
+
+
+def test_split_shares_can_be_chosen(spark, small_data):
+    sizes = dict(jobs.prepare_demand_features(spark, small_data, None, False, 0.5, 0.3).groupBy("split").count().collect())
+    total = sum(sizes.values())
+    assert (sizes["train"], total - sizes["test"]) == (int(total * 0.5), int(total * 0.8))
+    with pytest.raises(ValueError, match="leave one of the three splits nothing"):
+        jobs.prepare_demand_features(spark, small_data, train_share=0.9)
