@@ -121,8 +121,12 @@ def score(model: PipelineModel, examples: DataFrame) -> dict[str, Any]:
 def save_model(model: PipelineModel, path: str, probe: DataFrame | None = None) -> None:
     """Save a model. With `probe` rows, also reload it and fail unless it predicts the same for them."""
     model.write().overwrite().save(path)
-    if probe is None:
-        return
+    if probe is not None:
+        require_same_predictions(model, path, probe)
+
+
+def require_same_predictions(model: PipelineModel, path: str, probe: DataFrame) -> None:
+    """Fail unless the model stored at `path` predicts for the `probe` rows what `model` does."""
     both = predict(PipelineModel.load(path), predict(model, probe).withColumnRenamed("prediction", "original"))
     drift = both.agg(F.max(F.abs(F.col("prediction") - F.col("original")))).first()[0]
     if drift is not None and not drift <= RELOAD_TOLERANCE:

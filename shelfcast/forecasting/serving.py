@@ -44,15 +44,20 @@ def tabular_inputs(requests: DataFrame, history: DataFrame, state: FeatureState)
     The lags are those of the latest row. They are not advanced to the target day, which may also be in the past.
     """
     found = _with_product(requests, history.select("stock_code", "latest"))
-    unpacked = found.withColumns({name: F.col("latest")[index] for index, name in enumerate(FEATURES)})
     return (
-        with_calendar(unpacked, F.col("target_day"), state)
+        with_served_inputs(found, F.col("target_day"), state)
         .withColumn("status", _status(unknown_product=F.col("latest").isNotNull()))
-        .withColumn("inputs", F.when(_succeeded(), feature_vector()))
+        .withColumn("inputs", F.when(_succeeded(), F.col("inputs")))
         .select("request_id", "stock_code", "target_day", "status", "inputs")
     )
 
 
+def with_served_inputs(rows: DataFrame, day: Column, state: FeatureState) -> DataFrame:
+    """Add the `inputs` for a forecast of `day`: the feature vector `latest` with that day's calendar."""
+    unpacked = rows.withColumns({name: F.col("latest")[index] for index, name in enumerate(FEATURES)})
+    return with_calendar(unpacked, day, state).select(*rows.columns, feature_vector().alias("inputs"))
+
+
 def _predict_from_row(requests: DataFrame, bundle: Bundle) -> DataFrame:
     # Failed requests pass through the model with blank inputs, which is cheaper than splitting them off.
     inputs = tabular_inputs(requests, bundle.history, bundle.state)

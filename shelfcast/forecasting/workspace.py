@@ -18,6 +18,10 @@ class Workspace:
     def features(self) -> str:
         return f"{self.root}/features"
 
+    @property
+    def line_baseline(self) -> str:
+        return f"{self.root}/line_baseline.json"
+
     @property
     def comparison(self) -> str:
         return f"{self.root}/model_comparison"

@@ -1,7 +1,5 @@
 """Starting points that several jobs share, each derived from the invoice lines in a data folder."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.forecasting import training
@@ -11,7 +9,8 @@ from shelfcast.forecasting.workspace import Workspace
 from shelfcast.operators import cleaning, demand
 from shelfcast.operators.features import FeatureSet, build_features
 from shelfcast.operators.outliers import Fences
-from shelfcast.runtime import materialize, new_folder
+from shelfcast.runtime import concurrently, materialize, new_folder
+from shelfcast.sources import files
 from shelfcast.sources.feature_files import load_features, save_features
 from shelfcast.sources.schemas import INVOICE_LINES
 from shelfcast.sources.tables import read_table
@@ -60,11 +59,9 @@ def read_features(spark: SparkSession, data_dir: str) -> FeatureSet:
     return _features_of(read_clean_lines(spark, data_dir))
 
 
-def save_features_and_measure_lines(spark: SparkSession, data_dir: str, features_dir: str) -> dict[str, float]:
-    """Save the features and return the `quantity_baseline` of the inlier lines, cleaning the lines only once."""
-    lines, fences = read_line_amounts(spark, data_dir, "stock_code", "invoice_ts", "country")
-    save_features(_features_of(lines), features_dir)
-    return quantity_baseline(lines.where(~fences.is_outlier()))
+def save_line_baseline(spark: SparkSession, data_dir: str, workspace: Workspace) -> None:
+    """Save the `quantity_baseline` of the inlier lines, which a published bundle reads its forecasts against."""
+    _save_baseline_of(materialize(read_clean_lines(spark, data_dir).select("quantity", "unit_price")), workspace)
 
 
 def open_workspace(
@@ -83,16 +80,33 @@ def train_and_publish(
     out_dir: str | None,
     model: str = "tabular_a",
     features_dir: str | None = None,
-    baseline: Mapping[str, float] | None = None,
+    daily_baseline: bool = False,
 ) -> Bundle:
     """Train one model, publish it in the workspace and read the bundle back."""
     (forecaster,) = forecasters_named([model])
-    workspace, features = open_workspace(spark, data_dir, out_dir, features_dir)
-    training.train(forecaster, features.rows, workspace)
-    training.select_model(spark, [forecaster.name], workspace)
-    publish(workspace, features, baseline)
+    workspace = Workspace(out_dir or new_folder(spark, "forecasting"))
+    used = ("stock_code", "invoice_ts", "quantity", "unit_price", "country")
+    needs_lines = features_dir is None or not daily_baseline
+    lines = materialize(read_clean_lines(spark, data_dir).select(*used)) if needs_lines else None
+
+    def train() -> FeatureSet:
+        if features_dir is None:
+            save_features(_features_of(lines), workspace.features)
+        saved = load_features(spark, features_dir or workspace.features)
+        training.train(forecaster, saved.rows, workspace)
+        training.select_model(spark, [forecaster.name], workspace)
+        return saved
+
+    features = train() if daily_baseline else concurrently(spark, train, lambda: _save_baseline_of(lines, workspace))[0]
+    publish(workspace, features, daily_baseline)
     return Bundle.load(spark, workspace.bundle)
 
 
+def _save_baseline_of(clean: DataFrame, workspace: Workspace) -> None:
+    lines = demand.with_revenue(clean)
+    inliers = lines.where(~Fences.fit(lines, AMOUNTS).is_outlier())
+    files.write_json(clean.sparkSession, workspace.line_baseline, quantity_baseline(inliers))
+
+
 def _features_of(clean: DataFrame) -> FeatureSet:
     return build_features(materialize(demand.with_full_history(demand.daily_demand(clean))))

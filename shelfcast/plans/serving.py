@@ -6,14 +6,14 @@ A forecasting job scores from the bundle in `bundle_dir`. Without one, it first
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.forecasting import serving
+from shelfcast.forecasting import backtest, serving
 from shelfcast.forecasting.bundle import Bundle, publish
 from shelfcast.forecasting.workspace import Workspace
 from shelfcast.operators.sequences import history_snapshot
-from shelfcast.plans.inputs import read_features, save_features_and_measure_lines, train_and_publish
+from shelfcast.plans.inputs import open_workspace, read_features, save_line_baseline, train_and_publish
 from shelfcast.runtime import new_folder
 from shelfcast.sources.feature_files import load_features
-from shelfcast.sources.results import write_table
+from shelfcast.sources.results import write_reports, write_table
 from shelfcast.sources.schemas import FORECAST_REQUESTS
 from shelfcast.sources.tables import read_table
 
@@ -24,18 +24,22 @@ def publish_model_bundle(
     out_dir: str | None = None,
     features_dir: str | None = None,
     model: str | None = "tabular_a",
+    daily_baseline: bool = False,
 ) -> DataFrame:
     """Train a model and publish it in `out_dir/bundle` with its scaling, dictionaries, product history and manifest.
 
     With `model` unset nothing is trained: the winner that an earlier job recorded in `out_dir` is published.
+    Its forecasts will be read against a typical invoice line, or with `daily_baseline` against daily demand.
     The returned summary is read back from the bundle alone.
     """
     if model:
-        return train_and_publish(spark, data_dir, out_dir, model, features_dir).summary()
+        return train_and_publish(spark, data_dir, out_dir, model, features_dir, daily_baseline).summary()
     if not out_dir:
         raise ValueError("Name either a model to train or the out_dir that holds a winner.")
     workspace = Workspace(out_dir)
-    publish(workspace, load_features(spark, features_dir or workspace.features))
+    if not daily_baseline:
+        save_line_baseline(spark, data_dir, workspace)
+    publish(workspace, load_features(spark, features_dir or workspace.features), daily_baseline)
     return Bundle.load(spark, workspace.bundle).summary()
 
 
@@ -50,18 +54,10 @@ def forecast_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_forecast(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, bundle_dir: str | None = None
 ) -> DataFrame:
-    """Answer and save every forecast request, and read each forecast against the bundle's baseline.
-
-    A bundle that this job publishes itself takes the quantity of a typical invoice line as its baseline.
-    """
+    """Answer and save every forecast request with a tabular model, and read each against the bundle's baseline."""
     out_dir = out_dir or new_folder(spark, "forecasts")
-    if bundle_dir:
-        bundle = Bundle.load(spark, bundle_dir)
-    else:
-        features_dir = Workspace(out_dir).features
-        baseline = save_features_and_measure_lines(spark, data_dir, features_dir)
-        bundle = train_and_publish(spark, data_dir, out_dir, features_dir=features_dir, baseline=baseline)
-    return _save_forecasts(spark, data_dir, out_dir, bundle)
+    bundle = Bundle.load(spark, bundle_dir) if bundle_dir else train_and_publish(spark, data_dir, out_dir)
+    return _save_forecasts(spark, data_dir, out_dir, bundle.of_kind(windowed=False))
 
 
 def sequence_batch_forecast(
@@ -70,7 +66,37 @@ def sequence_batch_forecast(
     """Answer and save every forecast request with a window model, which needs a full window of real history."""
     out_dir = out_dir or new_folder(spark, "forecasts")
     bundle = Bundle.load(spark, bundle_dir) if bundle_dir else train_and_publish(spark, data_dir, out_dir, "sequence")
-    return _save_forecasts(spark, data_dir, out_dir, bundle).drop("model", "band", "low_confidence")
+    forecasts = _save_forecasts(spark, data_dir, out_dir, bundle.of_kind(windowed=True))
+    return forecasts.drop("model", "band", "low_confidence")
+
+
+def backtest_published_model(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    features_dir: str | None = None,
+    bundle_dir: str | None = None,
+) -> DataFrame:
+    """Replay the test split as forecast requests, and save how far the served forecasts miss real demand.
+
+    A served forecast knows only the product's previous sale day, whereas the manifest's scores saw each day's own
+    price, country and line count. Both are saved beside those of simply repeating that previous day's quantity.
+    """
+    workspace = Workspace(out_dir or new_folder(spark, "backtest"))
+    if bundle_dir:
+        bundle = Bundle.load(spark, bundle_dir).of_kind(windowed=False)
+        _, features = open_workspace(spark, data_dir, workspace.root, features_dir)
+        bundle.state.require_same(features.state)
+    else:
+        bundle = train_and_publish(spark, data_dir, workspace.root, features_dir=features_dir)
+        features = load_features(spark, features_dir or workspace.features)
+    forecasts = write_table(backtest.served_forecasts(features.rows, bundle), f"{workspace.root}/backtest_forecasts")
+    reports = {
+        "backtest_scores": backtest.overall_scores(forecasts, bundle),
+        "backtest_scores_by_product": backtest.scores(forecasts, by=["stock_code"]),
+    }
+    write_reports(spark, workspace.root, reports)
+    return forecasts
 
 
 def _read_requests(spark: SparkSession, data_dir: str) -> DataFrame:

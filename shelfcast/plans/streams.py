@@ -88,7 +88,7 @@ def stream_forecasts(
     out_dir = out_dir or new_folder(spark, "forecast-stream")
     own_bundle = Workspace(out_dir).bundle
     if bundle_dir or files.exists(spark, f"{own_bundle}/{MANIFEST}"):
-        bundle = Bundle.load(spark, bundle_dir or own_bundle)
+        bundle = Bundle.load(spark, bundle_dir or own_bundle).of_kind(windowed=False)
     else:
         bundle = train_and_publish(spark, data_dir, out_dir)
     requests = read_feed(spark, data_dir, FORECAST_REQUESTS, out_dir, live=bool(every))

@@ -157,6 +157,9 @@ def test_cross_validation_fits_on_the_past_and_keeps_other_models_on_a_rerun(spa
             design = train[list(FEATURES)].assign(intercept=1.0)
             weights = np.linalg.lstsq(design[:start], fitted["quantity"])[0]
             assert row.mse == pytest.approx(((scored["quantity"] - design[start:] @ weights) ** 2).mean())
+            saved_rows = {(row["model"], row["fold"]): row for row in read_csv(tmp_path / "fold_scores" / "csv")}
+            training_loss = ((fitted["quantity"] - design[:start] @ weights) ** 2).mean()
+            assert float(saved_rows["tabular_a", "5"]["training_loss"]) == pytest.approx(training_loss)
 
     def saved():
         return tuples(validation.load_fold_scores(spark, Workspace(str(tmp_path))), "model", "fold", "training_time")
@@ -173,6 +176,18 @@ def test_cross_validation_fits_on_the_past_and_keeps_other_models_on_a_rerun(spa
     assert saved() == after
 
 
+def test_folds_can_be_chosen_and_an_empty_one_is_named(run, tmp_path):
+    with pytest.raises(FeatureQualityError, match=r"Fold \d+ leaves sequence no rows"):
+        run(jobs.cross_validate_models, folds=60)
+    assert not (tmp_path / "fold_scores").exists()
+    assert tuples(run(jobs.cross_validate_models, models=["tabular_b"], folds=2), "fold") == [(1,), (2,)]
+
+
+def test_the_window_length_can_be_chosen(run, tmp_path):
+    run(jobs.train_sequence_forecaster, window=3)
+    assert PipelineModel.load(Workspace(str(tmp_path)).model("sequence")).stages[0].numFeatures == 3 * len(FEATURES)
+
+
 def test_tuning_draws_distinct_repeatable_trials_and_keeps_the_best(run, tmp_path):
     trials = run(jobs.tune_models, models=["tabular_a"]).orderBy("trial_id").collect()
     assert [json.loads(row.params) for row in trials] == tuning.draw_settings(LINEAR.search_space, 5)
@@ -310,3 +325,45 @@ def test_window_forecasts_need_ten_real_rows(spark, awkward_data, tmp_path):
             assert row.prediction == pytest.approx(
                 model.coefficients.dot(np.ravel(history[row.stock_code])) + model.intercept
             )
+
+
+def test_a_published_bundle_has_the_line_baseline_unless_asked_and_serves_only_its_kind(
+    spark, run, sample_data, table, tmp_path
+):
+    bundle = f"{tmp_path}/bundle"
+    run(serving.publish_model_bundle)
+    (lines,) = run_sql(f"SELECT mean, std FROM ({exploration_sql.INLIER_STATISTICS}) WHERE variable = 'quantity'", sample_data)
+    assert read_json(f"{bundle}/manifest.json")["baseline"] == pytest.approx(lines)
+    with pytest.raises(ValueError, match="needs a window model"):
+        serving.sequence_batch_forecast(spark, sample_data, bundle_dir=bundle)
+
+    run(serving.publish_model_bundle, model="sequence", daily_baseline=True)
+    assert read_json(f"{bundle}/manifest.json")["baseline"]["mean"] == pytest.approx(table["quantity"].mean())
+    for job in (serving.batch_forecast, streams.stream_forecasts, serving.backtest_published_model):
+        with pytest.raises(ValueError, match="needs a tabular model"):
+            job(spark, sample_data, bundle_dir=bundle)
+
+
+def test_a_backtest_serves_each_test_day_from_the_sale_day_before(spark, run, small_data, table, tmp_path):
+    forecasts = run(serving.backtest_published_model).toPandas().sort_values(["sale_date", "stock_code"])
+    bundle = Bundle.load(spark, f"{tmp_path}/bundle")
+    previous = table.groupby("stock_code").shift()
+    is_served = (table["split"] == "test") & previous["quantity"].notna()
+    previous, days = previous[is_served], table[is_served]
+    inputs = np.hstack([previous[list(FEATURES[:-7])], days[list(FEATURES[-7:])]])
+    model = bundle.model.stages[0]
+    errors = days["quantity"] - inputs @ model.coefficients.toArray() - model.intercept
+    assert np.allclose(np.stack(forecasts["features"]), inputs) and np.allclose(forecasts["error"], errors)
+    assert list(forecasts["as_of_date"]) == list(previous["sale_date"])
+    assert forecasts["prediction"].corr(forecasts["quantity"]) > 0
+
+    naive_errors = days["quantity"] - previous["quantity"]
+    assert {row["forecast"]: float(row["mae"]) for row in read_csv(tmp_path / "backtest_scores")} == pytest.approx(
+        {"served": errors.abs().mean(), "naive": naive_errors.abs().mean(), "manifest": bundle.manifest["metrics"]["mae"]}
+    )
+    assert len(read_csv(tmp_path / "backtest_scores_by_product")) == 2 * days["stock_code"].nunique()
+
+    assert run(serving.backtest_published_model, bundle_dir=f"{tmp_path}/bundle").count() == len(days)
+    assert read_json(tmp_path / "bundle" / "manifest.json") == bundle.manifest
+    with pytest.raises(ValueError, match="scaled or encoded differently"):
+        serving.backtest_published_model(spark, small_data, bundle_dir=f"{tmp_path}/bundle")

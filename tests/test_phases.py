@@ -1,9 +1,12 @@
 """The forecasting chain and the command line."""
 
+from collections import Counter
+
 import pytest
 
 from shelfcast import cli
 from shelfcast.forecasting.bundle import Bundle
+from shelfcast.forecasting.models import DEFAULT_MODELS
 from shelfcast.plans.phases import run_forecast_phases
 from shelfcast.plans.report import SECTIONS, assemble_final_report
 from tests.support import read_csv, read_json, tuples
@@ -34,6 +37,18 @@ def test_the_chain_stops_at_a_failure_and_continues_from_saved_outputs(spark, sm
     assert available == {name for name in SECTIONS if name.startswith(("trained", "tuning"))}
 
 
+def test_all_seven_phases_run_for_the_three_default_models(spark, small_data, tmp_path):
+    phases = run_forecast_phases(spark, small_data, str(tmp_path))
+    winner = read_json(tmp_path / "best_model.json")["model"]
+    assert tuples(phases, "phase_no", "succeeded", "best_model") == [(phase, True, winner) for phase in range(1, 8)]
+    for saved in ("fold_scores", "trials"):
+        rows = read_csv(tmp_path / saved / "csv")
+        assert Counter(row["model"] for row in rows if float(row["rmse"]) > 0) == dict.fromkeys(DEFAULT_MODELS, 5)
+    report = assemble_final_report(spark, small_data, str(tmp_path), refresh=False)
+    assert ("trained_winner", "model", winner) in tuples(report, "section", "field", "value")
+    assert ("tuning_best_settings", "sequence / params", "regParam") in tuples(report, "section", "item", "field")
+
+
 def test_job_arguments_become_options():
     parse = cli.build_parser().parse_args
     options = parse(["run_forecast_phases", "in", "--out-dir", "out", "--no-tune", "--models", "a", "b"])
