@@ -1,8 +1,9 @@
 """The final report: the results that other jobs saved in one folder, gathered into a single table."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial, reduce
+from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -12,17 +13,21 @@ from pyspark.sql import functions as F
 from shelfcast.plans.comparison import best_trial_leaderboard, compare_models, fold_means, fold_summary
 from shelfcast.plans.exploration import explore_invoice_lines
 from shelfcast.runtime import concurrently, materialize, new_folder, records_table
+from shelfcast.sources import files
 from shelfcast.sources.results import read_report, write_report
+from shelfcast.sources.schemas import FOLD_SCORES, INVOICE_LINES
 
-# Each section in reading order: the CSV report it comes from, and the columns that name one of its rows.
+# Each section in reading order: the CSV report or JSON record it comes from, and the columns that name one of its rows.
 # The invoice lines come first, then the models trained here, then those whose scores were logged elsewhere.
 SECTIONS = {
     "cleaning": ("cleaning_audit", ["measure"]),
     "outliers": ("outlier_profile", ["variable"]),
     "line_statistics": ("statistics", ["variable"]),
     "trained_models": ("model_comparison", ["model"]),
+    "trained_winner": ("best_model.json", []),
     "trained_folds": ("fold_scores/csv", ["model", "fold"]),
     "tuning_trials": ("trials/csv", ["model", "trial_id"]),
+    "tuning_best_settings": ("best_settings.json", []),
     "trained_summary": ("fold_scores/summary", ["model", "metric"]),
     "trained_pairs": ("significance/wilcoxon", ["model_a", "model_b"]),
     "trained_verdict": ("significance/verdict", []),
@@ -37,6 +42,11 @@ SECTIONS = {
     "wilcoxon": ("wilcoxon", ["model_a", "model_b"]),
     "verdict": ("verdict", []),
 }
+REFRESHED_FROM = {
+    INVOICE_LINES: (explore_invoice_lines,),
+    FOLD_SCORES: (compare_models, fold_means, fold_summary, best_trial_leaderboard),
+}
+_CELL_COLUMNS = "item string, field string, value string"
 
 log = logging.getLogger(__name__)
 
@@ -47,11 +57,12 @@ def assemble_final_report(
     """Gather the statistics, model comparisons, fold scores, trials and test results in `out_dir` into one report.
 
     It has a row per section, item and field. A section that is absent or damaged is one row marked as not available.
-    With `refresh`, the sections that need no training are first computed from the tables in `data_dir`.
+    With `refresh`, the sections that need no training are first computed from those tables that `data_dir` has.
     """
     out_dir = out_dir or new_folder(spark, "report")
     if refresh:
-        jobs = (explore_invoice_lines, compare_models, fold_means, fold_summary, best_trial_leaderboard)
+        present = [table for table in REFRESHED_FROM if files.exists(spark, table.path(data_dir))]
+        jobs = [job for table in present for job in REFRESHED_FROM[table]]
         concurrently(spark, *(partial(job, spark, data_dir, out_dir) for job in jobs))
     sections = concurrently(
         spark,
@@ -69,18 +80,30 @@ def _section(spark: SparkSession, section_no: int, name: str, path: str, keys: S
     heading = {"section_no": section_no, "section": name, "available": cells is not None}
     if cells is None:
         log.info("The report has no %s section.", name)
-        cells = records_table(spark, [{}], "item string, field string, value string")
+        cells = records_table(spark, [{}], _CELL_COLUMNS)
     return cells.select(*(F.lit(value).alias(column) for column, value in heading.items()), "*")
 
 
 def _cells(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame | None:
     """A saved report in long form; None if it is absent or damaged, which reading it through now brings to light."""
     try:
+        if path.endswith(".json") and files.exists(spark, path):
+            return records_table(spark, list(_record_cells(files.read_json(spark, path))), _CELL_COLUMNS)
         saved = read_report(spark, path)
         if saved is None:
             return None
         items = saved.withColumn("item", F.concat_ws(" / ", *keys)).drop(*keys)
         return materialize(items.unpivot("item", None, "field", "value"))
-    except (PySparkException, Py4JJavaError):
+    except (PySparkException, Py4JJavaError, ValueError):
         log.warning("Cannot read %s", path, exc_info=True)
         return None
+
+
+def _record_cells(record: Any, names: Sequence[str] = ()) -> Iterator[dict[str, str | None]]:
+    """The values of a nested record. The last name on the way to one is its field, and the others are its item."""
+    if isinstance(record, dict):
+        for name, part in record.items():
+            yield from _record_cells(part, [*names, name])
+    else:
+        value = None if record is None else str(record)
+        yield {"item": " / ".join(names[:-1]), "field": "".join(names[-1:]), "value": value}

@@ -1,5 +1,7 @@
 """The statistical tests on a worked example, their corner cases, and what the jobs save."""
 
+import shutil
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from shelfcast.operators.blocks import Blocks
 from shelfcast.operators.demand import NAIVE_FORECASTERS
 from shelfcast.plans import comparison, demand_sql, report
 from tests import by_hand
-from tests.support import frame, read_csv, run_sql, tuples
+from tests.support import frame, read_csv, run_sql, tuples, write_tables
 
 # Published RMSE of six neural networks on five folds. The test results expected below were published with them.
 WORKED_EXAMPLE = {
@@ -160,3 +162,30 @@ def test_the_report_gathers_what_exists_and_marks_the_rest(spark, awkward_data,
         dict(tuples(comparison.confidence_intervals(spark, awkward_data), "model", "mean"))
     )
     assert len(read_csv(tmp_path / "final_report")) == gathered.count()
+
+
+@pytest.mark.parametrize(("present", "section"), [("fold_scores", "verdict"), ("invoice_lines", "cleaning")])
+def test_the_report_needs_neither_input_table(spark, awkward_data, tmp_path, present, section):
+    shutil.copy(f"{awkward_data}/{present}.parquet", tmp_path)
+    available = {row.section for row in report.assemble_final_report(spark, str(tmp_path)).where("available").collect()}
+    assert available & {"verdict", "cleaning"} == {section}
+
+
+def test_there_is_no_limit_on_the_number_of_models(spark, tmp_path):
+    names = [f"model-{number:04}" for number in range(1100)]
+    rows = [
+        {"model": name, "run_no": 1, "stock_code": "p", "fold": fold, "rmse": float(place + fold)}
+        for place, name in enumerate(names)
+        for fold in (1, 2)
+    ]
+    data = write_tables(tmp_path, fold_scores=rows)
+    assert tuples(comparison.rank_groups(spark, data), "mean_rank", "model") == list(enumerate(names, start=1))
+    test = comparison.friedman_by_product(spark, data).first()
+    assert (test.statistic, test.best_model) == (pytest.approx(2 * 1099), names[0])
+    assert comparison.effect_sizes(spark, data).count() == 1100 * 1099 // 2
+
+
+def test_a_stricter_alpha_can_withhold_the_verdict(spark, tmp_path):
+    rows = [{"run_no": 1, "stock_code": "p"} | row.asDict() for row in long_scores(spark, WORKED_EXAMPLE).collect()]
+    verdict = comparison.compare_models(spark, write_tables(tmp_path, fold_scores=rows), alpha=0.001).first()
+    assert verdict.p_value < 0.05 and not verdict.significant and verdict.nemenyi_differing == 0
