@@ -21,8 +21,8 @@ def served_forecasts(features: DataFrame, bundle: Bundle) -> DataFrame:
     previous = F.lag(row).over(Window.partitionBy("stock_code").orderBy("sale_date"))
     requests = features.select(*PRODUCT_DAY, "split", TARGET, previous.alias("previous"))
     requests = requests.where(in_split(TEST) & F.col("previous").isNotNull())
-    inputs = with_served_inputs(requests.withColumn("latest", F.col("previous.vector")), F.col("sale_date"), bundle.state)
-    return predict(bundle.model, inputs).select(
+    requests = requests.withColumn("latest", F.col("previous.vector"))
+    return predict(bundle.model, with_served_inputs(requests, F.col("sale_date"), bundle.state)).select(
         *PRODUCT_DAY,
         F.col("previous.sale_date").alias("as_of_date"),
         F.col("inputs").alias("features"),

@@ -36,7 +36,7 @@ def vet_status_actions(orders: DataFrame, actions: DataFrame) -> DataFrame:
 
 
 def merge_statuses(orders: DataFrame, changes: DataFrame) -> DataFrame:
-    """The orders after the applied `changes`, with their exported `old_status` and counts of all that happened since."""
+    """The orders after the applied `changes`, with their exported `old_status` and counts of what happened since."""
     net = changes.groupBy(F.col("order_id").alias("id")).agg(
         F.struct(
             F.max_by("status", "seq").alias("status"),

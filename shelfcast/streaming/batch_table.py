@@ -69,18 +69,18 @@ class BatchTable:
 
     def read(self, before: float = math.inf) -> DataFrame:
         """The table as the batches before `before` left it."""
-        return self.newest(self._scan(self._manifest(before)["folders"]))
+        return self._newest(self._scan(self._manifest(before)["folders"]))
 
     def read_matching(self, wanted: DataFrame, before: float = math.inf) -> DataFrame:
         """`read`, for the rows that match `wanted` in its columns, one of which is `bucket_by`."""
         versions = self._versions_near(wanted, wanted.columns, F.lit(True), before)
-        return self.newest(versions.join(wanted, wanted.columns, "left_semi"))
+        return self._newest(versions.join(wanted, wanted.columns, "left_semi"))
 
     def read_since(self, starts: DataFrame, before: int) -> DataFrame:
         """`read`, for each `bucket_by` value of `starts` the rows whose order is at least its `since`; all if null."""
         versions = self._versions_near(starts, [self.bucket_by], ~holds(F.col("high") < F.col("since")), before)
         dated = versions.join(starts.select(self.bucket_by, "since"), self.bucket_by)
-        return self.newest(dated.where(~holds(F.expr(self.ordered_by) < F.col("since"))))
+        return self._newest(dated.where(~holds(F.expr(self.ordered_by) < F.col("since"))))
 
     def unseen(self, rows: DataFrame, identity: Sequence[str], before: int) -> DataFrame:
         """The distinct `rows` whose `identity` no earlier batch stored.
@@ -89,10 +89,11 @@ class BatchTable:
         late it comes, at little cost. Spark's own streaming deduplication would keep every key in its state and
         send all copies of a row to one task.
         """
-        nearby = self._versions_near(rows, identity, F.expr(self.ordered_by).between(F.col("low"), F.col("high")), before)
+        in_range = F.expr(self.ordered_by).between(F.col("low"), F.col("high"))
+        nearby = self._versions_near(rows, identity, in_range, before)
         return rows.dropDuplicates(list(identity)).join(nearby, list(identity), "left_anti")
 
-    def newest(self, versions: DataFrame) -> DataFrame:
+    def _newest(self, versions: DataFrame) -> DataFrame:
         """Each key's row from the latest batch."""
         return self._without_superseded(versions).drop("_batch")
 
@@ -152,7 +153,8 @@ class BatchTable:
             if manifest["batch"] < before:
                 return manifest
             name = manifest["previous"]
-        return {"batch": None, "buckets": int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS))), "folders": []}
+        buckets = int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+        return {"batch": None, "buckets": buckets, "folders": []}
 
     def _manifest_path(self, name: int | str) -> str:
         return f"{self.path}/manifests/{name}.json"

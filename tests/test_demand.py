@@ -186,8 +186,8 @@ def test_shuffled_folds_are_even_mixed_and_independent_of_the_plan(spark, spread
 
 
 def test_a_constant_price_stays_constant_however_many_lines_a_day_has(spark, awkward_data, tmp_path):
-    lines = read_records(awkward_data, "invoice_lines")
-    lines = [line | {"unit_price": 0.1, "invoice_no": f"{copy}"} for n, line in enumerate(lines) for copy in range(n % 4 + 1)]
+    lines = [line | {"unit_price": 0.1} for line in read_records(awkward_data, "invoice_lines")]
+    lines = [line | {"invoice_no": str(copy)} for n, line in enumerate(lines) for copy in range(n % 4 + 1)]
     data = write_tables(tmp_path, invoice_lines=lines)
     with pytest.raises(quality.FeatureQualityError, match="unit_price"):
         jobs.prepare_demand_features(spark, data)
@@ -197,7 +197,8 @@ def test_a_constant_price_stays_constant_however_many_lines_a_day_has(spark, awk
 
 
 def test_split_shares_can_be_chosen(spark, small_data):
-    sizes = dict(jobs.prepare_demand_features(spark, small_data, None, False, 0.5, 0.3).groupBy("split").count().collect())
+    features = jobs.prepare_demand_features(spark, small_data, train_share=0.5, validation_share=0.3)
+    sizes = dict(features.groupBy("split").count().collect())
     total = sum(sizes.values())
     assert (sizes["train"], total - sizes["test"]) == (int(total * 0.5), int(total * 0.8))
     with pytest.raises(ValueError, match="leave one of the three splits nothing"):

@@ -332,7 +332,9 @@ def test_a_published_bundle_has_the_line_baseline_unless_asked_and_serves_only_i
 ):
     bundle = f"{tmp_path}/bundle"
     run(serving.publish_model_bundle)
-    (lines,) = run_sql(f"SELECT mean, std FROM ({exploration_sql.INLIER_STATISTICS}) WHERE variable = 'quantity'", sample_data)
+    (lines,) = run_sql(
+        f"SELECT mean, std FROM ({exploration_sql.INLIER_STATISTICS}) WHERE variable = 'quantity'", sample_data
+    )
     assert read_json(f"{bundle}/manifest.json")["baseline"] == pytest.approx(lines)
     with pytest.raises(ValueError, match="needs a window model"):
         serving.sequence_batch_forecast(spark, sample_data, bundle_dir=bundle)
@@ -357,9 +359,9 @@ def test_a_backtest_serves_each_test_day_from_the_sale_day_before(spark, run, sm
     assert list(forecasts["as_of_date"]) == list(previous["sale_date"])
     assert forecasts["prediction"].corr(forecasts["quantity"]) > 0
 
-    naive_errors = days["quantity"] - previous["quantity"]
+    naive_mae = (days["quantity"] - previous["quantity"]).abs().mean()
     assert {row["forecast"]: float(row["mae"]) for row in read_csv(tmp_path / "backtest_scores")} == pytest.approx(
-        {"served": errors.abs().mean(), "naive": naive_errors.abs().mean(), "manifest": bundle.manifest["metrics"]["mae"]}
+        {"served": errors.abs().mean(), "naive": naive_mae, "manifest": bundle.manifest["metrics"]["mae"]}
     )
     assert len(read_csv(tmp_path / "backtest_scores_by_product")) == 2 * days["stock_code"].nunique()
 
