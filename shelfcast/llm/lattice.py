@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ class Vocabulary:
         special = (processor.is_byte, processor.is_control, processor.is_unknown, processor.is_unused)
         ordinary = [piece for piece in ids if not any(is_kind(piece) for is_kind in special)]
         surfaces = [self._surface(piece) for piece in ids]
-        self._surfaces = pa.array(surfaces, pa.binary())
+        self._surfaces = pa.array(surfaces, pa.large_binary())
         self._prefix = b" " * processor.normalize("a").startswith(_SPACE_MARK)
         self._byte_pieces = np.array([processor.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)])
 
@@ -43,6 +44,8 @@ class Vocabulary:
             scores = np.log(frequencies / frequencies.sum())
         self.log_probs = np.full(len(ids), scores.min())
         self.log_probs[ordinary] = scores
+        self._is_unspanned = np.ones(1 << 16, bool)
+        self._is_unspanned[[a | b << 8 for piece in ordinary for a, b in pairwise(surfaces[piece])]] = False
         self._build_trie({surfaces[piece]: piece for piece in ordinary})
 
     def normalize(self, text: str) -> bytes:
@@ -55,12 +58,19 @@ class Vocabulary:
         """The text of each list of ids. A null or foreign id reads as the unknown piece."""
         ids = sequences.flatten().fill_null(NO_PIECE).to_numpy()
         ids = np.where((ids >= 0) & (ids < len(self.widths)), ids, self._processor.unk_id())
-        spelled = arrays.list_array(self._surfaces.take(ids), sequences.value_lengths().fill_null(0).to_numpy())
+        _, bounds, data = self._surfaces.take(ids).buffers()
+        firsts = arrays.offsets(sequences.value_lengths().fill_null(0).to_numpy())
+        spelled = _cut_up(data, np.frombuffer(bounds, np.int64)[firsts])
         return [
             text.removeprefix(self._prefix).decode(errors="replace") if is_given else None
-            for text, is_given in zip(pc.binary_join(spelled, b"").to_pylist(), sequences.is_valid().to_pylist())
+            for text, is_given in zip(spelled.to_pylist(), sequences.is_valid().to_pylist())
         ]
 
+    def cuts(self, data: bytes) -> np.ndarray:
+        """The start, and every position whose byte no piece holds together with the one before."""
+        pairs = np.ndarray(len(data) - 1, "<u2", data, strides=1)
+        return np.append(True, self._is_unspanned.take(pairs)).nonzero()[0]
+
     def longest_pieces(self, data: np.ndarray) -> np.ndarray:
         """The longest piece that starts at each byte, or else the piece for that byte alone."""
         deepest = self._children[data].astype(np.int64)
@@ -103,70 +113,88 @@ def load_vocabulary(model: bytes) -> Vocabulary:
 class Lattice:
     """Byte positions joined by pieces. A path's probability is proportional to that of its pieces to the `alpha`.
 
-    All paths meet at the *cuts* that no piece spans, such as word boundaries. The stretches between cuts are
-    independent, so they are all summed up, and later walked, side by side.
+    All paths meet wherever no piece can span two bytes, as before a word. The *stretches* between such cuts are
+    independent, so each distinct one is summed up once, its bytes being the *nodes*, and all are walked side by side.
     """
 
     def __init__(self, vocabulary: Vocabulary, texts: Sequence[str], alpha: float) -> None:
         normalized = [vocabulary.normalize(text) + _TEXT_END for text in texts]
-        bounds = arrays.offsets([len(text) for text in normalized])
+        bounds, data = arrays.offsets([len(text) for text in normalized]), b"".join(normalized)
         self.starts, self.ends = bounds[:-1], bounds[1:] - 1
         self.widths, self._shorter, self._scores = vocabulary.widths, vocabulary.shorter, alpha * vocabulary.log_probs
-        self._longest = vocabulary.longest_pieces(np.frombuffer(b"".join(normalized), np.uint8))
-        positions = np.arange(bounds[-1])
-        self._is_cut = np.append(True, np.maximum.accumulate(positions + self.widths[self._longest]) == positions + 1)
-        self._sum_paths()
-
-    def pieces_at(self, position: int) -> list[int]:
-        pieces = [self._longest[position]]
-        while self._shorter[pieces[-1]] != NO_PIECE:
-            pieces.append(self._shorter[pieces[-1]])
+        self._cuts = vocabulary.cuts(data)
+        stretches = _cut_up(data, np.append(self._cuts, len(data))).dictionary_encode()
+        kinds = pc.binary_join_element_wise(stretches.dictionary.cast(pa.binary()), b"", _TEXT_END)
+        first_nodes = arrays.offsets(pc.binary_length(kinds).to_numpy())
+        self._shifts = first_nodes[stretches.indices.to_numpy()] - self._cuts
+        self._longest = vocabulary.longest_pieces(np.frombuffer(kinds.buffers()[2], np.uint8, first_nodes[-1]))
+        self._is_inner = np.ones(first_nodes[-1] + 1, bool)
+        self._is_inner[first_nodes - 1] = False
+        self._sum_paths(first_nodes[1:] - 2)
+
+    def options(self, position: int) -> dict[int, float]:
+        """The pieces that start at a position, each with the log probability that a path from there takes it."""
+        node = position + self._shifts.item(self._cuts.searchsorted(position, "right") - 1)
+        piece, options = self._longest.item(node), {}
+        while piece != NO_PIECE:
+            ahead = self._totals.item(node + self.widths.item(piece))
+            options[piece] = self._scores.item(piece) + ahead - self._totals.item(node)
+            piece = self._shorter.item(piece)
+        return options
+
+    def follow(self, start: int, pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each of the consecutive pieces: its position, its log probability there, and whether it has a rival."""
+        positions = start + arrays.offsets(self.widths[pieces])[:-1]
+        nodes = positions + self._shifts[self._cuts.searchsorted(positions, "right") - 1]
+        has_rival = self._shorter[self._longest[nodes]] != NO_PIECE
+        return positions, self._through(nodes, pieces) - self._totals[nodes], has_rival
+
+    def walk(self, starts: np.ndarray, uniforms: np.ndarray) -> list[tuple[np.ndarray, float]]:
+        """For each text, draw the pieces from its entry in `starts` to its end, and give their log probability."""
+        first, last = self._cuts.searchsorted(starts, "right") - 1, self._cuts.searchsorted(self.ends)
+        stretches = arrays.ranges(first, last - first)
+        shifts = self._shifts[stretches]
+        nodes = np.maximum(self._cuts[stretches], starts.repeat(last - first)) + shifts
+        totals = np.split(self._totals[nodes], (last - first).cumsum()[:-1])
+        taken = np.full(len(uniforms), NO_PIECE, np.int32)
+        while len(nodes):
+            positions = nodes - shifts
+            taken[positions] = pieces = self._draw(nodes, uniforms[positions])
+            nodes += self.widths[pieces]
+            unfinished = self._is_inner[nodes].nonzero()[0]
+            nodes, shifts = nodes[unfinished], shifts[unfinished]
+        positions = (taken != NO_PIECE).nonzero()[0]
+        paths = np.split(taken[positions], positions.searchsorted(self.starts[1:]))
+        return [(path, float(self._scores.take(path).sum() - total.sum())) for path, total in zip(paths, totals)]
+
+    def _draw(self, nodes: np.ndarray, uniforms: np.ndarray) -> np.ndarray:
+        """Offer each node's pieces from the longest down, until their probabilities have used up its uniform."""
+        pieces, left = self._longest[nodes], uniforms - self._chance_of_longest[nodes]
+        undecided = (left >= 0).nonzero()[0]
+        left = left[undecided]
+        while len(undecided):
+            pieces[undecided] = offered = self._shorter[pieces[undecided]]
+            left -= np.exp(self._through(nodes[undecided], offered) - self._totals[nodes[undecided]])
+            declined = ((left >= 0) & (self._shorter[offered] != NO_PIECE)).nonzero()[0]
+            undecided, left = undecided[declined], left[declined]
         return pieces
 
-    def has_choice(self, positions: np.ndarray) -> np.ndarray:
-        return self._shorter[self._longest[positions]] != NO_PIECE
-
-    def log_chances(self, positions: np.ndarray | int, pieces: np.ndarray) -> np.ndarray:
-        """The log probability that a path which has reached a position goes on with the piece."""
-        return self._through(positions, pieces) - self._totals[positions]
-
-    def walk(self, starts: np.ndarray, uniforms: np.ndarray) -> np.ndarray:
-        """Draw a path from `starts` to the end of each text: the piece taken at each position, if any.
-
-        The entries before a text's start mean nothing.
-        """
-        taken, begins = np.full(len(self._longest), NO_PIECE), self._is_cut[:-1].copy()
-        begins[arrays.ranges(self.starts, starts - self.starts)] = False
-        begins[starts] = True
-        positions = begins.nonzero()[0]
-        while len(positions):
-            pieces, undecided, left = self._longest[positions], np.arange(len(positions)), uniforms[positions]
-            while len(undecided):
-                offered = pieces[undecided]
-                left -= np.exp(self.log_chances(positions[undecided], offered))
-                declined = ((left >= 0) & (self._shorter[offered] != NO_PIECE)).nonzero()[0]
-                undecided, left = undecided[declined], left[declined]
-                pieces[undecided] = self._shorter[offered[declined]]
-            taken[positions] = pieces
-            positions = positions + self.widths[pieces]
-            positions = positions.compress(~self._is_cut[positions])
-        return taken
-
-    def _through(self, positions: np.ndarray | int, pieces: np.ndarray) -> np.ndarray:
-        return self._scores[pieces] + self._ahead[positions + self.widths[pieces]]
-
-    def _sum_paths(self) -> None:
-        """The backward pass: the log weight of all paths from each position to the next cut."""
-        self._totals, self._ahead = np.zeros(len(self._longest)), np.zeros(len(self._is_cut))
-        positions = self._is_cut[1:].nonzero()[0]
-        while len(positions):
-            pieces, unfinished = self._longest[positions], np.arange(len(positions))
-            totals = self._through(positions, pieces)
-            while len(more := (self._shorter[pieces] != NO_PIECE).nonzero()[0]):
-                unfinished, pieces = unfinished[more], self._shorter[pieces[more]]
-                so_far, added = totals[unfinished], self._through(positions[unfinished], pieces)
-                totals[unfinished] = np.maximum(so_far, added) + np.log1p(np.exp(-np.abs(so_far - added)))
-            self._totals[positions] = totals
-            inner = (~self._is_cut[positions]).nonzero()[0]
-            self._ahead[positions[inner]] = totals[inner]
-            positions = positions[inner] - 1
+    def _through(self, nodes: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+        return self._scores[pieces] + self._totals[nodes + self.widths[pieces]]
+
+    def _sum_paths(self, nodes: np.ndarray) -> None:
+        """The backward pass from the stretches' last `nodes`: the log weight of all paths from each node to the end."""
+        self._totals, self._chance_of_longest = np.zeros((2, len(self._longest)))
+        while len(nodes):
+            pieces, unfinished = self._longest[nodes], np.arange(len(nodes))
+            of_longest, multiples = self._through(nodes, pieces), np.ones(len(nodes))
+            while len(more := ((pieces := self._shorter[pieces]) != NO_PIECE).nonzero()[0]):
+                unfinished, pieces = unfinished[more], pieces[more]
+                multiples[unfinished] += np.exp(self._through(nodes[unfinished], pieces) - of_longest[unfinished])
+            self._totals[nodes], self._chance_of_longest[nodes] = of_longest + np.log(multiples), 1 / multiples
+            nodes = nodes.compress(self._is_inner[nodes - 1]) - 1
+
+
+def _cut_up(data: bytes | pa.Buffer, bounds: np.ndarray) -> pa.LargeBinaryArray:
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)

@@ -9,9 +9,10 @@ itself a Gumbel draw, truncated by that of the hypothesis it branched from.
 import heapq
 import math
 import os
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
+import sys
+from collections.abc import Iterable, Iterator, Sequence
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +23,11 @@ from shelfcast.llm import arrays
 from shelfcast.llm.lattice import NO_PIECE, Lattice, Vocabulary, load_vocabulary
 
 SAMPLES = 3
-ALPHA = 0.5
+ALPHA, MAX_ALPHA = 0.5, 4.0
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
-_LATTICE_BYTES = 1 << 16
+_LATTICE_BYTES = 1 << 18
+_STEPS_AT_ONCE = 64
 _RESULT = """doc_id long, sample int, ids array<int>, log_prob double, log_inclusion double, round_trips boolean,
     wanted int, found int"""
 
@@ -48,7 +50,9 @@ def sample_segmentations(
     return _sample(documents, F.lit(samples), model_path, alpha, seed).drop("wanted", "found")
 
 
-def encode_epochs(documents: DataFrame, model_path: str | None = None, alpha: float = ALPHA, seed: int = 0) -> DataFrame:
+def encode_epochs(
+    documents: DataFrame, model_path: str | None = None, alpha: float = ALPHA, seed: int = 0
+) -> DataFrame:
     """One sampled segmentation per row, with its `epoch`: a document that comes n times gets n distinct ones.
 
     Only a text with fewer segmentations than rows uses them again. Otherwise as `sample_segmentations`.
@@ -75,6 +79,8 @@ def _read_model(path: str | None) -> bytes:
 
 
 def _sample(documents: DataFrame, wanted: Column, model_path: str | None, alpha: float, seed: int) -> DataFrame:
+    if not 0 <= alpha <= MAX_ALPHA:
+        raise ValueError(f"alpha must lie between 0 and {MAX_ALPHA}, not {alpha}.")
     model = _read_model(model_path)
 
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,17 +98,14 @@ def _segment(rows: pa.RecordBatch, texts: Sequence[str], vocabulary: Vocabulary,
     """Run the searches of several texts in step, so that the lattice completes their hypotheses together."""
     lattice = Lattice(vocabulary, texts, alpha)
     keys, wanted = rows["key"].to_numpy().view(np.uint64), rows["wanted"].to_numpy()
-    searches = [_Search(lattice, *setup) for setup in zip(lattice.starts, lattice.ends, keys, wanted)]
-    for _ in range(wanted.max()):
-        starts, uniforms = lattice.ends.copy(), np.zeros(lattice.ends[-1] + 1)
-        running = [(number, search) for number, search in enumerate(searches) if search.is_running()]
-        if not running:
-            break
-        for number, search in running:
-            starts[number] = search.expand_best(uniforms)
-        taken = lattice.walk(starts, uniforms)
-        for _, search in running:
-            search.complete(taken)
+    searches = [_Search(lattice, *map(int, setup)) for setup in zip(lattice.starts, lattice.ends, keys, wanted)]
+    uniforms = np.empty(lattice.ends[-1])
+    while running := [number for number, search in enumerate(searches) if search.is_running()]:
+        starts = lattice.ends.copy()
+        starts[running] = [searches[number].expand_best(uniforms) for number in running]
+        tails = lattice.walk(starts, uniforms)
+        for number in running:
+            searches[number].complete(*tails[number])
 
     found = np.array([len(search.paths) for search in searches], np.int32)
     owners = np.arange(len(searches)).repeat(found)
@@ -122,72 +125,108 @@ def _segment(rows: pa.RecordBatch, texts: Sequence[str], vocabulary: Vocabulary,
     )
 
 
-@dataclass(order=True, frozen=True)
-class _Hypothesis:
-    """All segmentations that begin with `pieces` and go on, at `position`, with none of the `excluded` ones."""
+class _Branch(NamedTuple):
+    """The segmentations that share the first `step` pieces of `path` and then leave it.
+
+    Those pieces end at `position` and have `log_prob`. The next one is none of the `excluded`. If nothing is
+    excluded they leave at any step from there on, and `log_rest` is the log probability of staying on the path.
+    """
 
-    cost: float
-    pieces: np.ndarray = field(compare=False)
-    log_prob: float = field(compare=False)
-    position: int = field(compare=False)
-    excluded: tuple[int, ...] = field(compare=False)
+    path: np.ndarray
+    step: int
+    position: int
+    log_prob: float
+    excluded: tuple[int, ...] = ()
+    log_rest: float = 0.0
 
 
 class _Search:
-    """Perturbed A* for one text. A hypothesis's cost is the negated largest perturbed value of its segmentations.
+    """Perturbed A* for one text. A branch's cost is the negated largest perturbed value of its segmentations.
 
-    The best child of a hypothesis inherits its cost, so the search always runs straight on to the end of the text,
-    and which child that is follows the lattice's own probabilities.
+    One child of a branch inherits its cost, and which one follows the children's probabilities. Once off all earlier
+    paths, the search therefore runs straight on to the end of the text, which is left to the lattice.
     """
 
     def __init__(self, lattice: Lattice, start: int, end: int, key: int, wanted: int) -> None:
         self.lattice, self.end, self.wanted, self.random = lattice, end, wanted, np.random.default_rng(key)
-        nothing = np.empty(0, np.int64)
+        self.agenda, self.paths, self.log_probs, self.cost = [], [], [], -math.inf
+        nothing = np.empty(0, np.int32)
         if start == end:
-            self.agenda, self.paths, self.log_probs = [], [nothing], [0.0]
+            self.paths, self.log_probs = [nothing], [0.0]
         else:
-            self.agenda, self.paths, self.log_probs = [_Hypothesis(-self.random.gumbel(), nothing, 0, start, ())], [], []
+            self._postpone(_Branch(nothing, 0, start, 0.0, (NO_PIECE,)), 0.0)
 
     def is_running(self) -> bool:
         return bool(self.agenda) and len(self.paths) < self.wanted
 
     def expand_best(self, uniforms: np.ndarray) -> int:
-        """Take the best hypothesis and draw its next piece. Fills in the noise for the rest, and returns its start."""
-        self.best = best = heapq.heappop(self.agenda)
-        options = np.array([piece for piece in self.lattice.pieces_at(best.position) if piece not in best.excluded])
-        chances = self.lattice.log_chances(best.position, options)
-        is_drawn = np.arange(len(options)) == (chances + self.random.gumbel(size=len(options))).argmax()
-        self.drawn, self.log_passed_over = options[is_drawn][0], np.logaddexp.reduce(chances[~is_drawn])
-        start = best.position + self.lattice.widths[self.drawn]
-        self.random.random(out=uniforms[start : self.end])
-        return start
-
-    def complete(self, taken: np.ndarray) -> None:
-        """Emit the finished path, and put the best of the hypotheses that branch off it on the agenda."""
-        best = self.best
-        taken[best.position] = self.drawn
-        positions = best.position + (taken[best.position : self.end] != NO_PIECE).nonzero()[0]
-        pieces = taken[positions]
-        steps = self.lattice.log_chances(positions, pieces)
-        reached = best.log_prob + np.cumulative_sum(steps, include_initial=True)
-        path = np.concatenate([best.pieces, pieces])
-        self.paths.append(path)
-        self.log_probs.append(reached[-1])
-
-        turning_off = np.log(np.maximum(-np.expm1(steps), np.finfo(float).eps))
-        turning_off[~self.lattice.has_choice(positions)], turning_off[0] = -np.inf, self.log_passed_over
-        costs = np.log(self.random.standard_exponential(len(steps))) - reached[:-1] - turning_off
-        # One hypothesis more than the samples still owed is needed, for the threshold of inclusion.
-        needed = min(self.wanted - len(self.paths) + 1, len(costs))
-        for step in costs.argpartition(needed - 1)[:needed]:
-            if costs[step] < np.inf:
-                cost, prefix = np.logaddexp(best.cost, costs[step]), path[: len(best.pieces) + step]
-                excluded = (pieces[step], *(() if step else best.excluded))
-                heapq.heappush(self.agenda, _Hypothesis(cost, prefix, reached[step], positions[step], excluded))
+        """Follow the best branch up to its first new piece. Fills in the noise for the rest, and returns its start."""
+        self.cost, _, branch = heapq.heappop(self.agenda)
+        while not branch.excluded:
+            self._split(branch, passes_on_cost=True)
+            self.cost, _, branch = heapq.heappop(self.agenda)
+        options = self.lattice.options(branch.position)
+        options = {piece: chance for piece, chance in options.items() if piece not in branch.excluded}
+        piece = max(options, key=lambda option: options[option] + self.random.gumbel())
+        self.head, self.log_head = [*branch.path[: branch.step].tolist(), piece], branch.log_prob + options.pop(piece)
+        self._postpone(branch._replace(excluded=(*branch.excluded, piece)), _log_sum(options.values()))
+        self.start = branch.position + self.lattice.widths.item(piece)
+        self.random.random(out=uniforms[self.start : self.end])
+        return self.start
+
+    def complete(self, tail: np.ndarray, log_tail: float) -> None:
+        """Emit the finished path, and put all that leave its tail on the agenda."""
+        self.paths.append(np.concatenate([self.head, tail], dtype=np.int32))
+        self.log_probs.append(self.log_head + log_tail)
+        others = _Branch(self.paths[-1], len(self.head), self.start, self.log_head, (), log_tail)
+        if log_tail < -1:
+            self._postpone(others, math.log(-math.expm1(log_tail)))
+        else:
+            # Rounding cannot be told from a real chance to leave so likely a tail, so its steps are looked at now.
+            self._split(others, passes_on_cost=False)
 
     def log_inclusions(self) -> list[float]:
         """The log probability of each sample to beat the best perturbed value that was not drawn."""
         if not self.agenda:
             return [0.0] * len(self.paths)
-        margins = [log_prob + self.agenda[0].cost for log_prob in self.log_probs]
+        margins = [log_prob + self.agenda[0][0] for log_prob in self.log_probs]
         return [margin if margin < -36 else math.log(-math.expm1(-math.exp(min(margin, 36)))) for margin in margins]
+
+    def _split(self, branch: _Branch, passes_on_cost: bool) -> None:
+        """Part a branch by the step at which it leaves the path. The last part stands for all later steps too."""
+        path, first, start, log_prob, _, log_rest = branch
+        span, forks = 0, ()
+        while len(forks) < 2 and first + span < len(path):
+            span = max(_STEPS_AT_ONCE, 4 * span)
+            positions, chances, has_rival = self.lattice.follow(start, path[first : first + span])
+            forks = has_rival.nonzero()[0]
+        if not len(forks):
+            return
+        staying, is_open_ended = chances[forks], first + span < len(path)
+        before = staying.cumsum() - staying
+        if is_open_ended:
+            staying[-1] = log_rest - before[-1]
+        masses = log_prob + before + np.log(np.maximum(-np.expm1(staying), sys.float_info.epsilon))
+        perturbed = masses + self.random.gumbel(size=(2, len(forks)))
+        costs = np.logaddexp(self.cost, -perturbed[0])
+        if passes_on_cost:
+            costs[perturbed[1].argmax()] = self.cost
+        # One part more than the samples still owed can matter, as the threshold of inclusion.
+        for part in costs.argsort()[: self.wanted - len(self.paths) + 1].tolist():
+            step = first + forks.item(part)
+            excluded = () if is_open_ended and part == len(forks) - 1 else (path.item(step),)
+            reached = (step, positions.item(step - first), log_prob + before.item(part))
+            self._push(costs.item(part), _Branch(path, *reached, excluded, staying.item(part)))
+
+    def _postpone(self, branch: _Branch, log_share: float) -> None:
+        """Give a branch, unless it is empty, a cost that is truncated by the current one."""
+        if log_share > -math.inf:
+            self._push(float(np.logaddexp(self.cost, -self.random.gumbel(branch.log_prob + log_share))), branch)
+
+    def _push(self, cost: float, branch: _Branch) -> None:
+        heapq.heappush(self.agenda, (cost, self.random.random(), branch))
+
+
+def _log_sum(log_probs: Iterable[float]) -> float:
+    total = sum(map(math.exp, log_probs))
+    return math.log(total) if total else -math.inf

@@ -85,7 +85,8 @@ def test_samples_depend_on_the_key_and_the_seed_alone(spark):
 
 def test_each_epoch_of_a_document_is_segmented_differently_if_it_can_be(spark):
     found = segmentation.encode_epochs(corpus(spark, [(1, prose(1, 9))] * 3 + [(2, None)] * 2 + [(3, "x")]))
-    assert tuples(found, "doc_id", "epoch", "sample") == [(1, 1, 1), (1, 2, 2), (1, 3, 3), (2, 1, 1), (2, 2, 1), (3, 1, 1)]
+    expected = [(1, 1, 1), (1, 2, 2), (1, 3, 3), (2, 1, 1), (2, 2, 1), (3, 1, 1)]
+    assert tuples(found, "doc_id", "epoch", "sample") == expected
     assert len({row["ids"] for row in by_document(found)[1]}) == 3
     assert segmentation.encode_epochs(corpus(spark, [])).count() == 0
 
