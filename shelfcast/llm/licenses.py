@@ -13,9 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm.corpus import bind, plain_words
+from shelfcast.llm.corpus import plain_words
 from shelfcast.llm.license_templates import standard_templates
-from shelfcast.runtime import records_table
 
 MIN_CONTAINMENT = 0.8
 MISS_PROBABILITY = 1e-4
@@ -88,9 +87,10 @@ def _shingle_hash(position: Column) -> Column:
 
 def _wordings(spark: SparkSession, templates: Sequence[tuple[str, str]], min_containment: float) -> DataFrame:
     """The templates with their `words`, `shingles`, the `slack` of shingles that may be lost, and `fragment_size`."""
-    records = [{"template": number, "license": name, "text": text} for number, (name, text) in enumerate(templates)]
-    table = records_table(spark, records, "template int, license string, text string")
-    table = table.withColumn("words", plain_words(F.col("text"))).withColumn("shingles", _shingles(F.col("words")))
+    pairs = F.lit([list(template) for template in templates]).cast("array<array<string>>")
+    table = spark.range(1, numPartitions=1).select(F.posexplode(pairs).alias("template", "pair"))
+    table = table.select("template", F.col("pair")[0].alias("license"), plain_words(F.col("pair")[1]).alias("words"))
+    table = table.withColumn("shingles", _shingles(F.col("words")))
     needed = F.ceil(F.round(F.size("shingles") * min_containment, 9)).cast("int")
     slack = F.size("shingles") - needed
     unbroken = F.least(F.ceil(needed / (slack + 1)).cast("int"), F.lit(_LONGEST_FRAGMENT))
@@ -164,14 +164,14 @@ def _candidates(documents: DataFrame, index: DataFrame, bands: Column) -> DataFr
 def _verified(candidates: DataFrame, wordings: DataFrame, min_containment: float) -> DataFrame:
     """The candidates that hold enough of their template. Their `fit` is the shingles held less those lost."""
     paired = candidates.join(F.broadcast(wordings.select("template", "license", "shingles")), "template")
-    held = F.size(F.array_intersect("shingles", bind(F.col("passage"), _shingles)))
+    held = F.size(F.array_intersect("shingles", _shingles(F.col("passage"))))
     scored = paired.withColumns({"containment": held / F.size("shingles"), "fit": 2 * held - F.size("shingles")})
     return scored.where(F.col("containment") >= min_containment).drop("template", "passage", "shingles")
 
 
 def _best_fits(matches: DataFrame) -> DataFrame:
     """Each license's best match in a document, unless a better one covers over half of it."""
-    match = F.struct("fit", "containment", (-F.col("first_word")).alias("earliness"), "first_word", "end_word", "license")
+    match = F.struct("fit", "containment", -F.col("first_word"), "first_word", "end_word", "license")
     best = matches.groupBy("doc_id", "license").agg(F.max(match).alias("match"))
     gathered = best.groupBy("doc_id").agg(F.collect_list("match").alias("matches"))
 

@@ -211,7 +211,7 @@ def _bootstrap(mentions: DataFrame, iterations: int, min_reliability: float, min
 
 
 def _redacted(pages: Column) -> Column:
-    """Apply the row's `edits`. The text comes in pages, as finding a code point takes a scan from the string's start."""
+    """Apply the row's `edits`. The text comes in pages, as finding a code point means scanning up to it."""
 
     def excerpt(start: Column, end: Column) -> Column:
         first, last = (F.floor(offset / _PAGE_CHARACTERS).cast("int") for offset in (start, end))

@@ -79,11 +79,6 @@ def spot_signatures(text: Column, spots: Spots = Spots()) -> Column:
     return F.sort_array(F.array_distinct(bind(plain_words(text), of_words)))
 
 
-def as_text(signatures: Column) -> Column:
-    """A set of signatures as hexadecimal numbers parted by spaces."""
-    return F.lower(F.array_join(F.transform(signatures, lambda signature: F.hex(signature)), " "))
-
-
 def length_partition(length: Column, floor: float) -> Column:
     """Lengths grow by 1 / `floor` per partition, so sets two or more partitions apart are less alike than `floor`."""
     if not 0 < floor < 1:
@@ -103,6 +98,24 @@ def likeness(left: Column, right: Column, floor: float = LIKENESS_FLOOR) -> Colu
     return F.when(longer == 0, 1.0).when(are_apart | (shorter / longer < floor), 0.0).otherwise(jaccard)
 
 
+def compare_texts(
+    rows: DataFrame, text: str, others: Sequence[str], floor: float = LIKENESS_FLOOR, spots: Spots = Spots()
+) -> DataFrame:
+    """Fingerprint several text columns of each row, and give the `likeness` of `text` to each of the `others`.
+
+    Returns three structs: the `row` as it came, the `fingerprints` as hexadecimal signatures parted by spaces, and
+    the `likenesses`, both by column name. Equal texts have equal fingerprints, and a null text counts as empty.
+    """
+    names = (text, *others)
+    sets = {name: F.col(f"set_{number}") for number, name in enumerate(names)}
+    signatures = (spot_signatures(F.col(name), spots).alias(f"set_{number}") for number, name in enumerate(names))
+    return rows.select(F.struct("*").alias("row"), *signatures).select(
+        "row",
+        F.struct(*(_as_text(sets[name]).alias(name) for name in names)).alias("fingerprints"),
+        F.struct(*(likeness(sets[text], sets[name], floor).alias(name) for name in others)).alias("likenesses"),
+    )
+
+
 def near_duplicate_classes(
     documents: DataFrame, threshold: float = NEAR_DUPLICATE_LIKENESS, spots: Spots = Spots()
 ) -> DataFrame:
@@ -129,6 +142,10 @@ def near_duplicate_classes(
     return members.select("document.doc_id", "class_id")
 
 
+def _as_text(signatures: Column) -> Column:
+    return F.lower(F.array_join(F.transform(signatures, lambda signature: F.hex(signature)), " "))
+
+
 def _pruned_index(sets: DataFrame, threshold: float) -> DataFrame:
     """The buckets of each set: its rarest signatures, just so many that a similar set must share one of them."""
     entries = sets.select("node", F.size("signatures").alias("length"), F.explode("signatures").alias("signature"))

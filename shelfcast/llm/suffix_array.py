@@ -109,10 +109,10 @@ class SuffixArrays:
 
 
 def _split_off(
-    movers: np.ndarray, prefixes: np.ndarray, order: np.ndarray, slots: np.ndarray, groups: np.ndarray, sizes: np.ndarray
+    movers: np.ndarray, lengths: np.ndarray, order: np.ndarray, slots: np.ndarray, groups: np.ndarray, sizes: np.ndarray
 ) -> None:
-    """Move suffixes to the top of their groups, where they form new ones in the order of their prefix lengths."""
-    keys = groups[movers] << 32 | prefixes
+    """Move suffixes to the top of their groups, where they form new ones in the order of their prefix `lengths`."""
+    keys = groups[movers] << 32 | lengths
     by_key = keys.argsort()
     movers, keys = movers[by_key], keys[by_key]
     heads, counts = arrays.runs(keys >> 32)

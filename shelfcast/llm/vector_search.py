@@ -124,7 +124,8 @@ def _with_floors(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
                 rows = batch.slice(first, _QUERIES_AT_ONCE)
                 block, floors = _Vectors(pa.table(rows)), np.full(len(rows), -np.inf)
                 if len(seeds) >= k:
-                    scores = np.where(block.ids[:, None] == longest.ids, -np.inf, _products(block.matrix, longest.matrix))
+                    is_itself = block.ids[:, None] == longest.ids
+                    scores = np.where(is_itself, -np.inf, _products(block.matrix, longest.matrix))
                     floors = np.partition(scores, -k, axis=1)[:, -k] - _SLACK * block.norms * longest.norms[0]
                 yield rows.append_column("floor", pa.array(floors))
 

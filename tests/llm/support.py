@@ -33,7 +33,8 @@ def prose(seed: int, words: int, vocabulary: int = 5000) -> str:
         return "".join(syllables[number >> shift & 15] for shift in range(0, number.bit_length() + 1, 4))
 
     common = ("the", "a", "is", "of", "with", "in")
-    return " ".join(draw.choice(common) if draw.random() < 0.3 else word(draw.randrange(vocabulary)) for _ in range(words))
+    drawn = (draw.choice(common) if draw.random() < 0.3 else word(draw.randrange(vocabulary)) for _ in range(words))
+    return " ".join(drawn)
 
 
 def edited(text: str, seed: int, edits: int) -> str:

@@ -23,7 +23,11 @@ def best_containment(text, template):
 
 
 def test_every_standard_template_is_found_at_any_offset_and_told_from_its_relatives(spark):
-    planted = [(name, f"{prose(n, n)}\n{text.upper()} {prose(n, 3 - n)}") for name, text in standard_templates() for n in range(4)]
+    planted = [
+        (name, f"{prose(offset, offset)}\n{text.upper()} {prose(offset, 3 - offset)}")
+        for name, text in standard_templates()
+        for offset in range(4)
+    ]
     found = licenses.scan_licenses(corpus(spark, enumerate(text for _, text in planted)))
     assert tuples(found, "doc_id", "license", "containment", "first_word") == [
         (doc_id, name, 1.0, doc_id % 4) for doc_id, (name, _) in enumerate(planted)
@@ -48,7 +52,8 @@ def test_edited_notices_match_exactly_if_enough_shingles_remain(spark):
 def test_odd_long_and_repeated_rows(spread):
     both = "All rights reserved. Released under the MIT License."
     scattered = f"under the {prose(1, 20)} the MIT {prose(2, 20)} MIT license"
-    rows = [*enumerate(ODD_TEXTS), (20, f"{prose(0, 50_000)} CC BY 4.0"), (21, both), (21, both), (22, scattered), (None, both)]
+    rows = [*enumerate(ODD_TEXTS), (20, f"{prose(0, 50_000)} CC BY 4.0")]
+    rows += [(21, both), (21, both), (22, scattered), (None, both)]
     assert tuples(licenses.scan_licenses(corpus(spread, rows)), "doc_id", "license", "first_word", "end_word") == [
         (None, "All-Rights-Reserved", 0, 3),
         (None, "MIT", 4, 8),

@@ -52,9 +52,10 @@ def test_weights_cycle_by_code_point_with_null_last(session):
 
 
 def test_the_mixed_corpus_holds_exactly_the_budgeted_words(session):
-    rows = [*enumerate(ODD_TEXTS), *((n, "\n " + prose(n, 90)) for n in range(10, 60)), (None, "x y"), *[(61, "a  b c")] * 2]
+    rows = [*enumerate(ODD_TEXTS), *((n, "\n " + prose(n, 90)) for n in range(10, 60))]
+    rows += [(None, "x y"), (61, "a  b c"), (61, "a  b c"), (62, prose(0, 1000))]
     source = F.when(F.col("doc_id") % 4 > 0, "big")
-    documents = corpus(session, [*rows, (62, prose(0, 1000))]).withColumns({"source": source, "n_chars": F.length("text")})
+    documents = corpus(session, rows).withColumns({"source": source, "n_chars": F.length("text")})
     mixed = mixing.mix_documents(documents, mixing.cyclic_weights(documents), max_epochs=9)
     assert mixed.dtypes == documents.dtypes
     originals, found = {row["doc_id"]: row["text"] for row in records(documents)}, records(mixed)
@@ -78,5 +79,6 @@ def test_the_job_is_fair_and_does_not_depend_on_the_partitioning(spark, spread,
     documents, plan = read_records(sample_data, "documents"), jobs.source_mix(spark, sample_data)
     sources = sorted({row["source"] for row in documents})
     assert_fair(records(plan), {source: place % 3 + 1 for place, source in enumerate(sources)})
-    assert tuples(plan, "doc_id", "size") == sorted((row["doc_id"], len(row["text"].encode().split())) for row in documents)
+    sizes = sorted((row["doc_id"], len(row["text"].encode().split())) for row in documents)
+    assert tuples(plan, "doc_id", "size") == sizes
     assert tuples(plan) == tuples(jobs.source_mix(spread, sample_data))

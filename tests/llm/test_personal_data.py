@@ -14,8 +14,9 @@ from tests.support import read_records, records, tuples
 # All addresses, numbers and handles in this file are made up for the tests.
 CARD = "4111 1111 1111 1111"
 PIECES = (
-    *("a@b.c", "jo.e+x@mail-1.example.org", "_", "@", ".", "-", " ", " ", "\n", "😀", "é", "x", "+", "(", ")", "7", "00"),
-    *("10.0.0.255", "256.1.1.1", "0000000000000001.2.3.4", CARD, "4111-1111-1111-1112", "+1 (555) 010-9999", "+12 34"),
+    *("a@b.c", "jo.e+x@mail-1.example.org", "_", "@", ".", "-", " ", " ", "\n", "😀", "é", "x", "+", "(", ")"),
+    *("7", "00", "10.0.0.255", "256.1.1.1", "0000000000000001.2.3.4"),
+    *(CARD, "4111-1111-1111-1112", "+1 (555) 010-9999", "+12 34"),
 )
 
 
@@ -45,7 +46,7 @@ def seeds(text):
 
 
 def spans_by_id(found):
-    return {row["doc_id"]: [(span["kind"], span["start"], span["end"]) for span in row["spans"]] for row in records(found)}
+    return {row.doc_id: [(span.kind, span.start, span.end) for span in row.spans] for row in found.collect()}
 
 
 def test_seeds_equal_those_of_plain_patterns(spark):
@@ -56,7 +57,8 @@ def test_seeds_equal_those_of_plain_patterns(spark):
 
 
 def test_very_long_runs_neither_overflow_nor_stall(spark):
-    texts = ["1" * 200_000, "1-" * 100_000, "a" * 200_000 + "@", "a@b" + ".c" * 100_000, "+1" + " " * 200_000, "1.1.1.1, " * 5000]
+    texts = ["1" * 200_000, "1-" * 100_000, "a" * 200_000 + "@", "a@b" + ".c" * 100_000]
+    texts += ["+1" + " " * 200_000, "1.1.1.1, " * 5000]
     found = spans_by_id(find_personal_data(corpus(spark, enumerate(texts))))
     assert [len(found[doc_id]) for doc_id in range(6)] == [0, 0, 0, 1, 0, 5000]
 
@@ -66,7 +68,7 @@ def test_patterns_discover_identifiers_step_by_step(session):
     texts = [f"Reach me at user{n}@example.org today" for n in range(40)]
     texts += [f"reach me at: {value}." for value in [*handles, "999.1.1.1"]]
     texts += [f"account {value} closed" for value in [*handles, *(f"10.0.0.{n}" for n in range(5)), "acct-4471"]]
-    texts += [f"model {value} sold" for value in ["10.1.1.1", "10.1.1.2", "10.1.1.3", *(f"XR-500{n}" for n in range(9))]]
+    texts += [f"model 10.1.1.{n} sold" for n in range(3)] + [f"model XR-500{n} sold" for n in range(9)]
     texts += ["ping 10.9.9.9 now"] * 50 + ["ping build-2024 now", prose(0, 50)]
 
     def discovered(iterations):

@@ -10,7 +10,7 @@ from shelfcast.llm.segmentation import decode_pieces
 from shelfcast.runtime import materialize
 from tests.llm.support import CLASHING, ODD_TEXTS, edited, prose, write_corpus
 from tests.llm.test_toxicity import rant
-from tests.support import records, tuples
+from tests.support import tuples
 
 CLEAN = {n: prose(n, 100) for n in range(200)}
 TOXIC = {n: rant(n) for n in range(200, 260)}

@@ -62,7 +62,8 @@ def test_suffixes_are_sorted_and_their_common_prefixes_measured(texts):
         expected = sorted(range(len(text)), key=lambda place: text[place:])
         slots = slice(start + 1, start + 1 + len(text))
         assert list(built.order[slots] - start) == expected
-        assert list(shared[slots]) == [len(commonprefix([text[a:], text[b:]])) for a, b in pairwise([len(text), *expected])]
+        neighbours = pairwise([len(text), *expected])
+        assert list(shared[slots]) == [len(commonprefix([text[a:], text[b:]])) for a, b in neighbours]
 
 
 @pytest.mark.parametrize(

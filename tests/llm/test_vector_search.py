@@ -26,7 +26,8 @@ def all_pairs(queries, vectors, k):
 def clustered(count, spread_of_lengths):
     draw = np.random.default_rng(0)
     directions = draw.normal(size=(12, 8))[draw.integers(12, size=count)] + draw.normal(size=(count, 8)) / 9
-    return 300 * directions / np.linalg.norm(directions, axis=1)[:, None] * draw.lognormal(0, spread_of_lengths, (count, 1))
+    lengths = 300 * draw.lognormal(0, spread_of_lengths, (count, 1))
+    return lengths * directions / np.linalg.norm(directions, axis=1, keepdims=True)
 
 
 @pytest.mark.parametrize(("number", "spread_of_lengths"), [("long", 0.0), ("long", 1.5), ("double", 0.2)])
@@ -56,15 +57,17 @@ def test_either_pruning_rules_out_most_of_a_bucket_but_no_match(threshold, sprea
 
 def test_short_empty_repeated_and_huge_vectors(spark):
     rows = [(1, [3, 4, 5]), (2, [2]), (3, []), (4, [2**31, 2**30 + 1]), (5, [2**31 + 1, 3])]
-    vectors = frame(spark, "vec_id long, vector array<long>", [*rows, *rows[:2], (None, [9]), (6, None), (7, [1, None])])
+    unusable = [(None, [9]), (6, None), (7, [1, None])]
+    vectors = frame(spark, "vec_id long, vector array<long>", rows + rows[:2] + unusable)
     assert_same_rows(records(top_inner_products(vectors, vectors)), all_pairs(rows, rows, 20))
     beyond = frame(spark, "vec_id long, vector array<long>", [(1, [2**40]), (2, [2**40])])
     assert tuples(top_inner_products(beyond, beyond), "score") == [(2**63 - 1,)] * 2
-    assert top_inner_products(vectors, vectors.limit(0)).count() == top_inner_products(vectors.limit(0), vectors).count() == 0
+    assert top_inner_products(vectors, vectors.limit(0)).count() == 0
+    assert top_inner_products(vectors.limit(0), vectors).count() == 0
 
 
 def test_the_job_equals_its_sql(spark, sample_data, tmp_path):
     odd = [[0.5, -0.01], None, [math.nan, 1.0], [1.0, -math.inf], [None, 1.0], [0.0, 0.0], [-0.3, 0.2], [0.5, -0.01]]
-    odd_data = write_corpus(tmp_path, embeddings=[{"vec_id": 20 * n - 20, "embedding": row} for n, row in enumerate(odd)])
-    for data in (sample_data, odd_data):
+    embeddings = [{"vec_id": 20 * n - 20, "embedding": row} for n, row in enumerate(odd)]
+    for data in (sample_data, write_corpus(tmp_path, embeddings=embeddings)):
         assert_same_rows(records(jobs.exact_top_k_search(spark, data)), run_sql(jobs_sql.TOP_INTEGER_PRODUCTS, data))
