@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm import arrays
 from shelfcast.llm.grouping import BLOCK_BYTES, block_count, in_blocks, in_reading_order, with_group_totals
+from shelfcast.llm.shipping import ship_package
 from shelfcast.llm.suffix_array import SuffixArrays
 
 MIN_LENGTH = 400
@@ -62,6 +63,7 @@ def remove_repeated_bytes(
     """
     if min_length < 1:
         raise ValueError(f"The minimum length must be at least 1, not {min_length}.")
+    ship_package()
     texts = documents.select("doc_id", F.col("text").cast("binary").alias("text"))
     anchor = max(1, round(min_length * _ANCHOR_SHARE))
     layout = _Layout(min_length, anchor, _STRETCH_BYTES, block_count(texts, block_bytes), max_group_bytes)

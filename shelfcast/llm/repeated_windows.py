@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 
 from shelfcast.llm import arrays
 from shelfcast.llm.grouping import BLOCK_BYTES, block_count, in_blocks, in_reading_order
+from shelfcast.llm.shipping import ship_package
 
 WINDOW_WORDS = 20
 SKETCH_DEPTH = 4
@@ -54,6 +55,7 @@ def remove_repeated_windows(
     """
     if min(window_words, sketch_depth, sketch_width) < 1:
         raise ValueError("The window, the sketch's depth and its width must be at least 1.")
+    ship_package()
     shards = block_count(documents, block_bytes)
     blocks = in_blocks(documents, shards).groupBy("block")
     read = partial(_Block, window_words=window_words, shards=shards)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm import arrays
 from shelfcast.llm.lattice import NO_PIECE, Lattice, Vocabulary, load_vocabulary
+from shelfcast.llm.shipping import ship_package
 
 SAMPLES = 3
 ALPHA, MAX_ALPHA = 0.5, 4.0
@@ -64,6 +65,7 @@ def encode_epochs(
 
 def decode_pieces(ids: Column, model_path: str | None = None) -> Column:
     """The text that an array of piece ids spells; null for null. Broken byte sequences become U+FFFD."""
+    ship_package()
     model = _read_model(model_path)
 
     @F.arrow_udf("string")
@@ -81,6 +83,7 @@ def _read_model(path: str | None) -> bytes:
 def _sample(documents: DataFrame, wanted: Column, model_path: str | None, alpha: float, seed: int) -> DataFrame:
     if not 0 <= alpha <= MAX_ALPHA:
         raise ValueError(f"alpha must lie between 0 and {MAX_ALPHA}, not {alpha}.")
+    ship_package()
     model = _read_model(model_path)
 
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

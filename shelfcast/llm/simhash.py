@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shelfcast.llm import arrays, golay
 from shelfcast.llm.corpus import annotate, document_key
 from shelfcast.llm.grouping import connected_components, with_group_totals
+from shelfcast.llm.shipping import ship_package
 from shelfcast.operators.skew import lookup
 from shelfcast.runtime import materialize
 
@@ -30,6 +31,7 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     A to Z are read in lower case, and words are parted by ASCII white space. Repeated shingles count each time.
     A text with fewer words than a shingle is one shingle; one without words, or null, gets 0.
     """
+    ship_package()
 
     @F.arrow_udf("long")
     def simhash(texts: pa.Array) -> pa.Array:
@@ -70,6 +72,7 @@ def linked_fingerprints(fingerprints: DataFrame, max_distance: int, tile_rows: i
     """Links (`node`, `other`) that connect just those distinct fingerprints between which close ones form a path."""
     if not 0 <= max_distance <= golay.MAX_DISTANCE:
         raise ValueError(f"The keys guarantee distances from 0 to {golay.MAX_DISTANCE}, not {max_distance}.")
+    ship_package()
     # Bucket sizes are estimated from a share of the fingerprints. They steer how work is spread, not what it finds.
     one_in = max(1, tile_rows // _PROBES_PER_TILE)
     probes = _keyed(fingerprints.where(F.pmod(F.xxhash64("fingerprint"), F.lit(one_in)) == 0))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm import arrays
 from shelfcast.llm.corpus import whole_text
+from shelfcast.llm.shipping import ship_package
 from shelfcast.runtime import materialize, records_table
 
 SAMPLE_DOCUMENTS = 1500
@@ -76,6 +77,7 @@ class ToxicityModel:
 
     def score(self, text: Column) -> Column:
         """The probability that a whole text is toxic, from nothing but that text. Null is scored as empty."""
+        ship_package()
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from shelfcast.llm import arrays
+from shelfcast.llm.shipping import ship_package
 from shelfcast.runtime import materialize, records_table
 
 NEIGHBOURS = 20
@@ -56,6 +57,7 @@ def top_inner_products(
     """
     if min(k, shard_rows, query_block_rows) < 1:
         raise ValueError("k and the sizes of shards and blocks must be at least 1.")
+    ship_package()
     is_exact = all(isinstance(side.schema["vector"].dataType.elementType, IntegralType) for side in (queries, vectors))
     number = "long" if is_exact else "double"
     queries, vectors = (materialize(_measured(side, number)) for side in (queries, vectors))
