@@ -9,14 +9,15 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators.demand import PRODUCT_DAY
-from shelfcast.operators.features import TARGET, feature_vector
+from shelfcast.operators.features import FEATURES, TARGET, feature_vector
 from shelfcast.operators.metrics import error_measures
 from shelfcast.operators.sequences import WINDOW_ROWS, sequence_windows
 from shelfcast.operators.splits import SEED
@@ -35,22 +36,40 @@ class Fit:
 
 @dataclass(frozen=True)
 class Forecaster:
-    """Any MLlib regressor with its settings, the values to try when tuning, and the rows it looks back on, if any."""
+    """Any MLlib regressor with its settings, the values to try when tuning, and the rows it looks back on, if any.
+
+    Its model always takes all features, and itself picks out the `features` that it learns from.
+    """
 
     name: str
     estimator: Callable[..., Estimator]
     settings: Mapping[str, Any] = field(default_factory=dict)
     search_space: Mapping[str, Sequence[Any]] = field(default_factory=dict)
     window: int | None = None
+    features: Sequence[str] = FEATURES
+
+    def __post_init__(self) -> None:
+        if not self.features or not set(self.features) <= set(FEATURES):
+            raise ValueError(f"Cannot learn from {list(self.features)}; choose one or more of {list(FEATURES)}.")
+        if self.window is not None and self.window < 1:
+            raise ValueError(f"The window needs at least one row, not {self.window}.")
 
     def fit(self, examples: DataFrame, overrides: Mapping[str, Any] | None = None) -> Fit:
         """Fit afresh on all of `examples`. `overrides` take the place of the forecaster's own settings."""
         estimator = self.estimator(labelCol=TARGET, **{**self.settings, **(overrides or {})})
         if estimator.hasParam("seed"):
             estimator.setSeed(SEED)
+        vectors = examples.select(TARGET, array_to_vector(F.col("inputs")).alias("features"))
         started = time.perf_counter()
-        model = estimator.fit(examples.select(TARGET, array_to_vector(F.col("inputs")).alias("features")))
-        return Fit(PipelineModel([model]), time.perf_counter() - started)
+        model = Pipeline(stages=self._stages(estimator)).fit(vectors)
+        return Fit(model, time.perf_counter() - started)
+
+    def _stages(self, estimator: Estimator) -> list[Estimator | VectorSlicer]:
+        if set(self.features) == set(FEATURES):
+            return [estimator]
+        places = [place for place, name in enumerate(FEATURES * (self.window or 1)) if name in self.features]
+        choice = VectorSlicer(inputCol="features", outputCol="chosen_features", indices=places)
+        return [choice, estimator.setFeaturesCol("chosen_features")]
 
 
 # The normal equations need one pass over the data, whatever the penalty.
@@ -110,7 +129,8 @@ def shared_examples(features: DataFrame, forecasters: Iterable[Forecaster]) -> d
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Add the `prediction` for each row's `inputs`. It is not clipped at zero."""
-    return model.transform(rows.withColumn("features", array_to_vector(F.col("inputs")))).drop("features")
+    vectors = rows.withColumn("features", array_to_vector(F.col("inputs")))
+    return model.transform(vectors).drop("features", "chosen_features")
 
 
 def score(model: PipelineModel, examples: DataFrame) -> dict[str, Any]:

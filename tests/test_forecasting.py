@@ -188,6 +188,15 @@ def test_the_window_length_can_be_chosen(run, tmp_path):
     assert PipelineModel.load(Workspace(str(tmp_path)).model("sequence")).stages[0].numFeatures == 3 * len(FEATURES)
 
 
+def test_the_features_can_be_chosen(run, table):
+    predictions = run(jobs.train_tabular_forecaster, features=["lag_1"]).orderBy("sale_date", "stock_code").toPandas()
+    train, held_out = table[table["split"] == "train"], table[table["split"] != "train"]
+    line = np.polyfit(train["lag_1"], train["quantity"], 1)
+    assert np.allclose(predictions["prediction"], np.polyval(line, held_out["lag_1"]), rtol=0.01)
+    with pytest.raises(ValueError, match="Cannot learn from"):
+        run(jobs.train_tabular_forecaster, features=["quantity"])
+
+
 def test_tuning_draws_distinct_repeatable_trials_and_keeps_the_best(run, tmp_path):
     trials = run(jobs.tune_models, models=["tabular_a"]).orderBy("trial_id").collect()
     assert [json.loads(row.params) for row in trials] == tuning.draw_settings(LINEAR.search_space, 5)
