@@ -30,7 +30,7 @@ TOXIC_FROM = 0.5
 
 # Below 64 bytes zstandard stores literals as they are, so a window's length depends on its matches alone.
 _WINDOW_BYTES, _WINDOW_STRIDE = 60, 48
-_PASSAGE_WINDOWS = 32
+_PASSAGE_WINDOWS, _BLANK_WINDOWS = 48, 4
 # Padding that always compresses, lest a window with one short match be stored uncompressed.
 _PADDING = bytes(24)
 _MIN_MATCH = 5
@@ -124,7 +124,7 @@ def fit_sample(texts: Sequence[bytes], is_toxic: np.ndarray, toxic_share: float)
     """Train and calibrate on a sample from a corpus in which `toxic_share` of the documents are toxic."""
     prior = float(np.log(toxic_share / (1 - toxic_share)))
     if is_toxic.all() or not is_toxic.any():
-        return ToxicityModel(Dictionaries(b"", b""), _GAIN_THRESHOLDS[0], (prior, 0.0, 0.0))
+        return ToxicityModel(Dictionaries(b"", b""), _GAIN_THRESHOLDS[0], (prior, 0.0))
     texts = np.array([_normalize(text) for text in texts], object)
     _, unlike = np.unique([2 * _min_hash(text) + label for text, label in zip(texts, is_toxic)], return_index=True)
     texts, is_toxic = texts[unlike], is_toxic[unlike]
@@ -228,12 +228,14 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
 
 
 def _evidence(gains: Sequence[np.ndarray], threshold: int) -> np.ndarray:
-    """Per text: 1, the gain of its worst passage, and its gain per window, counting windows from `threshold` on."""
-    evidence = np.ones((len(gains), 3))
+    """Per text: 1, and the gain per window of its worst passage, counting windows from `threshold` on.
+
+    Length thus does not dilute a toxic passage. A few blank windows keep one word from condemning a very short text.
+    """
+    evidence = np.ones((len(gains), 2))
     for row, gain in zip(evidence, gains):
-        counted = np.maximum(gain - threshold + 1, 0)
-        worst = np.convolve(counted, np.ones(_PASSAGE_WINDOWS)).max()
-        row[1:] = np.log1p([worst, _PASSAGE_WINDOWS * counted.sum() / (len(gain) + 4)])
+        worst = np.convolve(np.maximum(gain - threshold + 1, 0), np.ones(_PASSAGE_WINDOWS)).max()
+        row[1] = np.log1p(worst * _PASSAGE_WINDOWS / (min(len(gain), _PASSAGE_WINDOWS) + _BLANK_WINDOWS))
     return evidence
 
 

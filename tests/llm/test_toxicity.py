@@ -38,8 +38,8 @@ def test_unseen_toxic_texts_go_and_all_others_stay_unchanged(spark, model):
     assert sorted(tuples(kept), key=repr) == sorted(((1, text, *CLASHING) for text in clean), key=repr)
 
 
-def test_the_end_of_a_long_text_counts(model):
-    clean, spoiled = model.scores([prose(1, 5000).encode(), f"{prose(1, 5000)} {rant(7, 5000)}".encode()])
+def test_a_toxic_passage_at_the_end_of_a_long_text_counts(model):
+    clean, spoiled = model.scores([prose(1, 5000).encode(), f"{prose(1, 5000)} {rant(7, 400)}".encode()])
     assert clean < 0.5 <= spoiled
 
 
