@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.skew import lookup
+from shelfcast.runtime import materialize
 from shelfcast.sources.schemas import Table
 
 DOCUMENTS = Table("documents", "doc_id bigint, text string, lang string, source string, n_chars bigint")
@@ -49,7 +49,8 @@ def document_key() -> Column:
 def annotate(documents: DataFrame, notes: DataFrame, how: str = "left") -> DataFrame:
     """Join documents to `notes`, which have one row per `document_key`.
 
-    The documents' own columns are wrapped in the struct `row`, so that none of their names can clash.
+    The documents' own columns are wrapped in the struct `row`, so that none of their names can clash. The notes
+    are stored first: Spark then broadcasts them only if they prove small, and can split the copies of a repeated row.
     """
     wrapped = documents.select(document_key(), F.struct("*").alias("row"))
-    return lookup(wrapped, notes, ["document"], spread_by=["row"], how=how)
+    return wrapped.join(materialize(notes), "document", how)

@@ -94,8 +94,7 @@ def find_personal_data(
     span = F.struct("kind", "start", "end", F.col("confidence").cast("double").alias("confidence")).alias("span")
     ordered = F.sort_array(F.collect_list(F.struct("kind_number", "start", span)))["span"]
     listed = spans.groupBy("document").agg(ordered.alias("spans"))
-    found = lookup(documents.select(document_key()), listed, ["document"], spread_by=["document"])
-    return found.select("document.doc_id", F.coalesce("spans", F.array()).alias("spans"))
+    return annotate(documents, listed).select("document.doc_id", F.coalesce("spans", F.array()).alias("spans"))
 
 
 def redact_personal_data(

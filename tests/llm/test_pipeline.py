@@ -46,5 +46,12 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, planted):
     assert tuples(corpus_pipeline.run(spark, planted)) == tuples(tables[-1])
 
 
+def test_one_row_repeated_many_times_with_a_column_that_cannot_be_hashed(spread, planted):
+    documents = spread.read.parquet(f"{planted}/documents.parquet").where("doc_id = 310")
+    docs = documents.withColumns({"copy": F.explode(F.lit([0] * 40)), "tags": F.create_map("doc_id", "source")})
+    for stage, rows in ((corpus_pipeline.remove_near_duplicates, 1), (corpus_pipeline.redact, 40)):
+        assert [row.tags for row in stage(spread, docs, planted).collect()] == [{310: "b"}] * rows
+
+
 def test_empty_tables_pass_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).count() == 0
