@@ -138,6 +138,17 @@ def score(model: PipelineModel, examples: DataFrame) -> dict[str, Any]:
     return error_measures(predict(model, examples)).withColumnRenamed("n", "scored_rows").first().asDict()
 
 
+def score_all(models: Sequence[PipelineModel], examples: DataFrame) -> list[dict[str, Any]]:
+    """`score` for each of several models, in one pass over `examples`."""
+    names = [f"prediction_{number}" for number in range(len(models))]
+    for name, model in zip(names, models):
+        examples = predict(model, examples).withColumnRenamed("prediction", name)
+    stacked = examples.select(TARGET, F.posexplode(F.array(*names)).alias("number", "prediction"))
+    measured = error_measures(stacked, by=["number"]).withColumnRenamed("n", "scored_rows")
+    found = {scores.pop("number"): scores for scores in (row.asDict() for row in measured.collect())}
+    return [found.get(number, {"scored_rows": 0}) for number in range(len(models))]
+
+
 def save_model(model: PipelineModel, path: str, probe: DataFrame | None = None) -> None:
     """Save a model. With `probe` rows, also reload it and fail unless it predicts the same for them."""
     model.write().overwrite().save(path)
