@@ -1,10 +1,13 @@
 """NumPy and Arrow helpers for ragged data inside tasks."""
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 
+_HASH_BASE = 0x9E3779B97F4A7C15
+
 
 def offsets(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive pieces of these lengths start, followed by the end of the last."""
@@ -41,6 +44,18 @@ def portions(sizes: np.ndarray, budget: int) -> Iterator[slice]:
         yield slice(int(start), int(start + length))
 
 
+def rolling_hashes(values: np.ndarray, width: int) -> np.ndarray:
+    """A 64-bit polynomial hash of every `width` consecutive unsigned values. Its high bits are the best mixed."""
+    powers, inverses = _hash_powers(1 << len(values).bit_length())
+    sums = np.cumulative_sum(values * powers[1 : len(values) + 1], include_initial=True)
+    return (sums[width:] - sums[:-width]) * inverses[: max(len(sums) - width, 0)]
+
+
+@cache
+def _hash_powers(count: int) -> tuple[np.ndarray, ...]:
+    return tuple(np.full(count, base, np.uint64).cumprod() for base in (_HASH_BASE, pow(_HASH_BASE, -1, 1 << 64)))
+
+
 def list_array(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
     """`values` cut into lists of the given lengths."""
     return pa.ListArray.from_arrays(pa.array(offsets(lengths), pa.int32()), values)

@@ -17,6 +17,7 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 
@@ -31,6 +32,7 @@ SKETCH_WIDTH = 1 << 21
 _MESSAGE = "block long, shard long, step int, count long, payload binary"
 _RESULT = "doc_id long, n_words long, n_removed long, text binary"
 _ESTIMATE, _GROUP = 1, 2
+_WORD_MIXER = np.uint64(0xD6E8FEB86659FD93)
 _CODE = np.dtype("<u4")
 _OCCURRENCE = np.dtype([("high", "<u8"), ("low", "<u8"), ("doc_id", "<i8")])
 
@@ -87,55 +89,61 @@ class _Block:
     """The windows of one block of documents, in reading order."""
 
     def __init__(self, rows: pa.Table, window_words: int, shards: int) -> None:
-        self.rows, self.window_words = in_reading_order(rows), window_words
-        self.texts = [b" ".join(text.split()) for text in arrays.text_bytes(self.rows["text"])]
-        self.n_words = np.array([text.count(b" ") + bool(text) for text in self.texts])
-        n_windows = np.maximum(self.n_words - window_words + 1, 0)
-        self.first_words = arrays.ranges(arrays.offsets(self.n_words)[:-1], n_windows)
-        self.doc_ids = self.rows["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy().repeat(n_windows)
-
-        joined = b" ".join([b"", *filter(None, self.texts), b""])
-        spaces = np.flatnonzero(np.frombuffer(joined, np.uint8) == ord(" "))
-        cuts = map(slice, spaces[self.first_words].data, spaces[self.first_words + window_words].data)
-        digests = np.fromiter(map(xxhash.xxh3_128_digest, map(joined.__getitem__, cuts)), "S16", len(self.first_words))
-        self.high, self.low = digests.view(np.uint64).reshape(-1, 2).T
-        self.shards = (self.high % shards).view(np.int64)
-        self.sketch_keys = self.shards << 32 | self.low.astype(_CODE)
+        self.rows, self.window_words, self.shards = in_reading_order(rows), window_words, shards
+        self.texts = arrays.text_bytes(self.rows["text"])
+        places, words = _rough_word_hashes(b" ".join(self.texts))
+        self.bounds = np.searchsorted(places, arrays.offsets([len(text) + 1 for text in self.texts]))
+        self.n_words = np.diff(self.bounds)
+        self.starts = arrays.ranges(self.bounds[:-1], np.maximum(self.n_words - window_words + 1, 0))
+        hashes = arrays.rolling_hashes(words, window_words)[self.starts]
+        self.sketch_keys = ((hashes >> 32) * shards >> 32 << 32 | hashes.astype(_CODE)).view(np.int64)
 
     def sketch(self) -> pa.Table:
         """The sparse sketch: the code of each window, which fixes its counters. Counts stop at two."""
-        keys, counts = np.unique(self.sketch_keys, return_counts=True)
-        keys = keys.repeat(np.minimum(counts, 2))
+        keys = self._sent_keys()
         return self._messages(_ESTIMATE, keys >> 32, keys.astype(_CODE))
 
     def suspects(self, answers: pa.Table) -> pa.Table:
         """The block's first occurrence of every window that is estimated to repeat."""
-        _, firsts = self._suspected(answers)
-        occurrences = np.rec.fromarrays([self.high[firsts], self.low[firsts], self.doc_ids[firsts]], _OCCURRENCE)
-        return self._messages(_GROUP, self.shards[firsts], occurrences)
+        _, occurrences = self._first_occurrences(self._suspected(answers))
+        return self._messages(_GROUP, ((occurrences["high"] >> 32) * self.shards >> 32).view(np.int64), occurrences)
 
     def without_repeats(self, answers: pa.Table) -> pa.Table:
         """The documents without the suspected windows that are not the earliest of their kind."""
-        is_later, firsts = self._suspected(answers)
-        is_later[firsts[_bits(answers, _GROUP)]] = False
-        bounds, starts = arrays.offsets(self.n_words), self.first_words[is_later]
+        suspected, bounds = self._suspected(answers), self.bounds
+        starts = np.delete(suspected, self._first_occurrences(suspected)[0][_bits(answers, _GROUP)])
         reach = np.zeros(bounds[-1], np.int64)
         reach[starts] = starts + self.window_words
         masks = np.split(np.maximum.accumulate(reach) <= np.arange(bounds[-1]), bounds[1:-1])
         n_removed = self.n_words - [np.count_nonzero(mask) for mask in masks]
         texts = [
-            b" ".join(compress(text.split(), mask.tolist())) if removed else text
+            b" ".join(compress(text.split(), mask.tolist()) if removed else text.split())
             for text, mask, removed in zip(self.texts, masks, n_removed)
         ]
         return pa.table({"doc_id": self.rows["doc_id"], "n_words": self.n_words, "n_removed": n_removed, "text": texts})
 
-    def _suspected(self, answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """Which windows are estimated to repeat, and the first of each kind among them, ordered by shard."""
-        _, kinds, counts = np.unique(self.sketch_keys, return_inverse=True, return_counts=True)
-        is_suspected = _bits(answers, _ESTIMATE)[arrays.offsets(np.minimum(counts, 2))[kinds]]
-        windows = np.flatnonzero(is_suspected)
-        windows = windows[np.lexsort((self.low[windows], self.high[windows], self.shards[windows]))]
-        return is_suspected, windows[arrays.runs(self.high[windows], self.low[windows])[0]]
+    def _suspected(self, answers: pa.Table) -> np.ndarray:
+        """The first words of the windows that are estimated to repeat."""
+        repeated = pa.array(self._sent_keys()[_bits(answers, _ESTIMATE)])
+        return self.starts[pc.is_in(self.sketch_keys, repeated).to_numpy(zero_copy_only=False)]
+
+    def _sent_keys(self) -> np.ndarray:
+        keys = np.sort(self.sketch_keys)
+        return np.append(keys[:2], keys[2:][keys[2:] != keys[:-2]])
+
+    def _first_occurrences(self, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the windows at `starts` are the first of their kind, and their digests and documents, by digest."""
+        owners, digests = np.searchsorted(self.bounds, starts, side="right") - 1, []
+        for head, count in zip(*arrays.runs(owners)):
+            text = b" ".join([b"", *self.texts[owners[head]].split(), b""])
+            spaces = (np.frombuffer(text, np.uint8) == ord(" ")).nonzero()[0]
+            places = starts[head : head + count] - self.bounds[owners[head]]
+            cuts = zip(spaces[places].tolist(), spaces[places + self.window_words].tolist())
+            digests.append(b"".join([xxhash.xxh3_128_digest(text[start:end]) for start, end in cuts]))
+        doc_ids = self.rows["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy()[owners]
+        occurrences = np.column_stack([np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2), doc_ids])
+        firsts = _earliest(occurrences.view(_OCCURRENCE).ravel())
+        return firsts, occurrences[firsts].view(_OCCURRENCE).ravel()
 
     def _messages(self, step: int, shards: np.ndarray, items: np.ndarray) -> pa.Table:
         starts, counts = arrays.runs(shards)
@@ -151,6 +159,20 @@ class _Block:
         )
 
 
+def _rough_word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts, and a hash of its length and outer 16 bytes. Collisions only raise estimates."""
+    data = np.frombuffer(text, np.uint8)
+    starts, ends = arrays.true_spans((data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r"))))
+    eight_before = np.ndarray(len(text) + 9, "<u8", bytes(8) + text + bytes(8), strides=1)
+    hashes = (ends - starts).view(np.uint64)
+    foreign_bits = 64 - 8 * np.minimum(hashes, 8)
+    for part in (eight_before[starts + 8] << foreign_bits >> foreign_bits, eight_before[ends] >> foreign_bits):
+        hashes += part
+        hashes *= _WORD_MIXER
+        hashes ^= hashes >> 32
+    return starts, hashes
+
+
 def _estimate(messages: pa.Table, depth: int, width: int) -> pa.Table:
     return _answers(messages, count_min(_items(messages, _CODE), depth, width) > 1)
 
@@ -158,12 +180,18 @@ def _estimate(messages: pa.Table, depth: int, width: int) -> pa.Table:
 def _find_earliest(messages: pa.Table) -> pa.Table:
     messages = messages.sort_by("block")
     occurrences = _items(messages, _OCCURRENCE)
-    order = np.lexsort((occurrences["doc_id"], occurrences["low"], occurrences["high"]))
-    is_earliest = np.zeros(len(order), bool)
-    is_earliest[order[arrays.runs(occurrences["high"][order], occurrences["low"][order])[0]]] = True
+    is_earliest = np.zeros(len(occurrences), bool)
+    is_earliest[_earliest(occurrences)] = True
     return _answers(messages, is_earliest)
 
 
+def _earliest(occurrences: np.ndarray) -> np.ndarray:
+    """For each digest, ascending, the index of its first occurrence with the smallest `doc_id`."""
+    columns = pa.table({name: occurrences[name] for name in _OCCURRENCE.names})
+    order = pc.sort_indices(columns, [(name, "ascending") for name in _OCCURRENCE.names]).to_numpy().view(np.int64)
+    return order[arrays.runs(occurrences["high"][order], occurrences["low"][order])[0]]
+
+
 def _items(messages: pa.Table, layout: np.dtype) -> np.ndarray:
     return np.frombuffer(b"".join(messages["payload"].to_pylist()), layout)
 
