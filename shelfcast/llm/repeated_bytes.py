@@ -10,7 +10,7 @@ A group that grows too large, as under a passage that very many documents share,
 dealt out again with whole windows as anchors, which leaves only boundedly many distinct regions in any group.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -30,7 +30,6 @@ MAX_GROUP_BYTES = 1 << 17
 _ANCHOR_SHARE = 0.64
 _STRETCH_BYTES, _CROWDED_STRETCH_BYTES = 4096, 64
 _HASHED_AT_ONCE, _SORTED_AT_ONCE = 1 << 15, 3 << 19
-_HASH_BASE = 0x9E3779B97F4A7C15
 # An address is a block's number followed by this many bits for a position in the block.
 _POSITION_BITS = 32
 _POSITION_MASK = (1 << _POSITION_BITS) - 1
@@ -87,7 +86,7 @@ def _findings(blocks: DataFrame, layout: _Layout) -> DataFrame:
         F.call_function("div", F.min("address").over(everywhere), F.lit(layout.stretch)).alias("group"),
         F.sum("occurrences").over(everywhere).alias("occurrences"),
     )
-    shared = shared.where(F.col("occurrences") > 1).drop("occurrences")
+    shared = shared.where(F.col("occurrences") > 1).drop("occurrences").repartition("block")
     regions = blocks.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(
         lambda rows, groups: _Block(rows, layout).regions(groups), "group long, address long, text binary"
     )
@@ -111,11 +110,11 @@ def _single_windows(regions: DataFrame, layout: _Layout) -> DataFrame:
     finer = replace(layout, anchor=layout.window, stretch=_CROWDED_STRETCH_BYTES, max_group_bytes=None)
     twice_at_most = F.explode(F.array_repeat("text", F.least("copies", F.lit(2)).cast("int"))).alias("text")
     blocks = in_blocks(sized.where(is_crowded).select(F.col("address").alias("doc_id"), twice_at_most), finer.blocks)
-    return singles.unionByName(
-        blocks.groupBy("block")
-        .cogroup(_findings(blocks, finer).groupBy("block"))
-        .applyInArrow(lambda rows, findings: _Block(rows, finer).single_windows(findings), schema)
+    in_crowds = blocks.groupBy("block").cogroup(_findings(blocks, finer).groupBy("block")).applyInArrow(
+        lambda rows, findings: _Block(rows, finer).single_windows(findings), schema
     )
+    # In a stage of their own, the ordinary groups are sorted while the crowded ones are still being dealt out.
+    return singles.hint("rebalance").unionByName(in_crowds.hint("rebalance"))
 
 
 def _search_groups(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -227,15 +226,9 @@ class _Block:
         """Where a run of windows starts, where its anchor lies, and the anchor's hash. Ties go to the leftmost."""
         window, anchor = self.layout.window, self.layout.anchor
         data, is_window = np.frombuffer(self.text + bytes(window - 1), np.uint8), self._is_window()
-        powers, inverses = (
-            np.full(_HASHED_AT_ONCE + window, base, np.uint64).cumprod()
-            for base in (_HASH_BASE, pow(_HASH_BASE, -1, 1 << 64))
-        )
         found = [np.empty((3, 0), np.int64)]
         for first in range(0, len(self.text), _HASHED_AT_ONCE):
-            piece = data[first : first + _HASHED_AT_ONCE + window - 1]
-            sums = np.cumulative_sum(piece * powers[: len(piece)], include_initial=True)
-            hashes = ((sums[anchor:] - sums[:-anchor]) * inverses[: len(sums) - anchor] * powers[0]).view(np.int64)
+            hashes = arrays.rolling_hashes(data[first : first + _HASHED_AT_ONCE + window - 1], anchor).view(np.int64)
             ranked = hashes & ~_POSITION_MASK | np.arange(first, first + len(hashes))
             places = _sliding_minimum(ranked, window - anchor + 1) & _POSITION_MASK
             fits = is_window[first : first + _HASHED_AT_ONCE]
