@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm import arrays, golay
 from shelfcast.llm.corpus import annotate, document_key
-from shelfcast.llm.grouping import connected_components, with_group_totals
+from shelfcast.llm.grouping import connected_components, shuffle_partitions, with_group_totals
 from shelfcast.llm.shipping import ship_package
 from shelfcast.operators.skew import lookup
 from shelfcast.runtime import materialize
@@ -55,7 +55,9 @@ def near_duplicate_classes(
     Null and empty texts have the fingerprint 0 and link like any other. Repeated rows are copies. A row without
     an id is linked too, and its class has no `component_id` only if no member has an id.
     """
-    classes = _classes(documents, shingle_words, max_distance, tile_rows)
+    fingerprints = _fingerprints(documents, shingle_words)
+    keepers = _keepers(fingerprints, max_distance, tile_rows).drop("first")
+    classes = lookup(fingerprints, keepers, ["fingerprint"], spread_by=["document"])
     return classes.select("document.doc_id", "fingerprint", F.col("keeper.doc_id").alias("component_id"))
 
 
@@ -77,7 +79,8 @@ def linked_fingerprints(fingerprints: DataFrame, max_distance: int, tile_rows: i
     one_in = max(1, tile_rows // _PROBES_PER_TILE)
     probes = _keyed(fingerprints.where(F.pmod(F.xxhash64("fingerprint"), F.lit(one_in)) == 0))
     crowded = probes.groupBy("key").agg(F.ceil(F.count("*") * one_in / tile_rows).alias("parts")).where("parts > 1")
-    keyed = lookup(_keyed(fingerprints), crowded, ["key"], spread_by=["fingerprint"], skewed_like=probes)
+    spread = fingerprints.repartition(shuffle_partitions(fingerprints), "fingerprint")
+    keyed = lookup(_keyed(spread), crowded, ["key"], spread_by=["fingerprint"], skewed_like=probes)
 
     parts = F.coalesce("parts", F.lit(1))
     own, partner = F.pmod(F.xxhash64("key", "fingerprint"), parts), F.col("partner")
@@ -106,12 +109,6 @@ def _fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
     return materialize(documents.select(document_key(), fingerprint(F.col("text"), shingle_words).alias("fingerprint")))
 
 
-def _classes(documents: DataFrame, shingle_words: int, max_distance: int, tile_rows: int) -> DataFrame:
-    fingerprints = _fingerprints(documents, shingle_words)
-    keepers = _keepers(fingerprints, max_distance, tile_rows).drop("first")
-    return lookup(fingerprints, keepers, ["fingerprint"], spread_by=["document"])
-
-
 def _keepers(fingerprints: DataFrame, max_distance: int, tile_rows: int) -> DataFrame:
     """Per distinct fingerprint, its `first` document and the `keeper`, the first of its whole class."""
     distinct = materialize(fingerprints.groupBy("fingerprint").agg(F.min("document").alias("first")))
