@@ -1,7 +1,5 @@
 """Jobs that clean invoice lines and turn them into demand series, features, splits and windows."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
