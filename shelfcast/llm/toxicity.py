@@ -8,10 +8,11 @@ that the dictionaries have not seen.
 """
 
 import zlib
-from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Callable, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,6 @@ _PASSAGE_WINDOWS, _BLANK_WINDOWS = 48, 4
 # Padding that always compresses, lest a window with one short match be stored uncompressed.
 _PADDING = bytes(24)
 _MIN_MATCH = 5
-_STEM_BYTES = range(_MIN_MATCH, 9)
 _DICTIONARY_BYTES = 4096
 _MIN_RATE_RATIO, _MIN_SURPRISE = 8, 12
 _MIN_DOCUMENTS, _STEMS_PER_DOCUMENT = 2, 4
@@ -58,7 +58,7 @@ class Dictionaries:
         for text in map(_chained, texts):
             starts = range(0, max(1, len(text) - _WINDOW_BYTES + _WINDOW_STRIDE), _WINDOW_STRIDE)
             windows = [text[start : start + _WINDOW_BYTES] + _PADDING for start in starts]
-            lengths = [np.fromiter(map(len, map(compress, windows)), np.int32) for compress in (without, with_toxic)]
+            lengths = [np.fromiter(map(len, map(pack, windows)), np.int32) for pack in (without, with_toxic)]
             gains.append(lengths[0] - lengths[1])
         return gains
 
@@ -128,12 +128,12 @@ def fit_sample(texts: Sequence[bytes], is_toxic: np.ndarray, toxic_share: float)
     texts = np.array([_normalize(text) for text in texts], object)
     _, unlike = np.unique([2 * _min_hash(text) + label for text, label in zip(texts, is_toxic)], return_index=True)
     texts, is_toxic = texts[unlike], is_toxic[unlike]
-    stems = np.array([_stems(text) for text in texts], object)
+    stems = [_stems(text) for text in texts]
     folds = np.where(is_toxic, is_toxic.cumsum(), (~is_toxic).cumsum()) % _CALIBRATION_FOLDS
     gains, truths = [], []
     for fold in range(_CALIBRATION_FOLDS):
         seen = folds != fold
-        gains += _train(texts[seen], stems[seen], is_toxic[seen]).gains(texts[~seen])
+        gains += _train(texts[seen], list(compress(stems, seen)), is_toxic[seen]).gains(texts[~seen])
         truths += list(is_toxic[~seen])
     fits = {threshold: _logistic(_evidence(gains, threshold), np.array(truths)) for threshold in _GAIN_THRESHOLDS}
     threshold = min(fits, key=lambda candidate: fits[candidate][0])
@@ -164,54 +164,52 @@ def _chained(text: bytes) -> bytes:
     return (sums - sums[spaces] + ord(" ")).tobytes()
 
 
-def _stems(text: bytes) -> frozenset[bytes]:
-    """The beginnings of a text's words, each with the space before it."""
-    words = [b" %s " % word for word in set(text.split())]
-    return frozenset(word[:length] for length in _STEM_BYTES for word in words)
+def _stems(text: bytes) -> np.ndarray:
+    """The distinct beginnings of a text's words, each with the space before it, packed into 64-bit numbers."""
+    words = np.array([b" %s " % word for word in set(text.split())], "S8").view(">u8")
+    return np.unique([words >> cut_bits << cut_bits for cut_bits in range(0, 65 - 8 * _MIN_MATCH, 8)])
 
 
-def _telling_stems(toxic: Sequence[frozenset[bytes]], ordinary: Sequence[frozenset[bytes]]) -> set[bytes]:
+def _telling_stems(stems: Sequence[np.ndarray], is_toxic: np.ndarray) -> set[bytes]:
     """Stems that are far more frequent in toxic documents, by more than chance explains among so many stems.
 
     A document vouches for only a few, the most telling first, or near copies of one would vouch for all its words.
     """
-    holders, elsewhere = defaultdict(list), Counter()
-    for number, stems in enumerate(toxic):
-        for stem in stems:
-            holders[stem].append(number)
-    for stems in ordinary:
-        elsewhere.update(stems)
-    share = (sum(map(len, toxic)) + 1) / (sum(map(len, toxic)) + sum(map(len, ordinary)) + 2)
-    here = np.array([len(found) for found in holders.values()])
-    there = np.array([elsewhere[stem] for stem in holders]) + 0.1
+    held = np.concatenate([np.empty(0, np.uint64), *stems])
+    holders = np.arange(len(stems)).repeat([len(found) for found in stems])
+    in_toxic = is_toxic[holders]
+    elsewhere, held, holders = np.sort(held[~in_toxic]), held[in_toxic], holders[in_toxic]
+    candidates, here = np.unique(held, return_counts=True)
+    holders, bounds = holders[held.argsort()], arrays.offsets(here)
+    there = elsewhere.searchsorted(candidates, "right") - elsewhere.searchsorted(candidates) + 0.1
+    share = (len(held) + 1) / (len(in_toxic) + 2)
     excess, shortfall = here / (here + there) / share, there / (here + there) / (1 - share)
     surprise = (here * np.log(excess) + there * np.log(shortfall)) * (excess >= _MIN_RATE_RATIO * shortfall)
 
-    telling, vouched, candidates = set(), Counter(), list(holders)
-    for number in sorted(np.flatnonzero(surprise >= _MIN_SURPRISE), key=lambda n: (-surprise[n], candidates[n])):
-        stem = candidates[number]
+    telling, vouched = set(), np.zeros(len(stems), int)
+    for number in np.argsort(-surprise, stable=True)[: np.count_nonzero(surprise >= _MIN_SURPRISE)]:
+        stem, own = candidates.item(number).to_bytes(8).rstrip(b"\0"), holders[bounds[number] : bounds[number + 1]]
         is_new = not any(stem[:length] in telling for length in range(len(stem)))
-        if is_new and sum(vouched[holder] < _STEMS_PER_DOCUMENT for holder in holders[stem]) >= _MIN_DOCUMENTS:
+        if is_new and np.count_nonzero(vouched[own] < _STEMS_PER_DOCUMENT) >= _MIN_DOCUMENTS:
             telling.add(stem)
-            vouched.update(holders[stem])
+            vouched[own] += 1
     return telling
 
 
-def _train(texts: np.ndarray, stems: np.ndarray, is_toxic: np.ndarray) -> Dictionaries:
+def _train(texts: np.ndarray, stems: Sequence[np.ndarray], is_toxic: np.ndarray) -> Dictionaries:
     """The ordinary dictionary also learns the harmless words that begin like toxic ones, which cancels their gain."""
-    telling = tuple(stem[1:] for stem in _telling_stems(stems[is_toxic], stems[~is_toxic]))
-    toxic, ordinary = ([text.split() for text in side] for side in (texts[is_toxic], texts[~is_toxic]))
-    marked = {word for word in set().union(*toxic) if (word + b" ").startswith(telling)}
+    telling = tuple(stem[1:] for stem in _telling_stems(stems, is_toxic))
+    toxic, ordinary = texts[is_toxic], texts[~is_toxic]
+    marked = {word for word in {word for text in toxic for word in text.split()} if (word + b" ").startswith(telling)}
     beginnings = {word[: _MIN_MATCH - 1] for word in marked}
-    excerpts = [[word for word in words if word in marked] for words in toxic]
-    harmless = {word for word in set().union(*ordinary) - marked if word[: _MIN_MATCH - 1] in beginnings}
-    alike = [[word for word in words if word in harmless] for words in ordinary]
-    return Dictionaries(_dictionary(excerpts), _dictionary(ordinary) + _dictionary(alike))
+    alike = _dictionary(ordinary, lambda word: word[: _MIN_MATCH - 1] in beginnings and word not in marked)
+    return Dictionaries(_dictionary(toxic, marked.__contains__), _dictionary(ordinary) + alike)
 
 
-def _dictionary(documents: Sequence[Sequence[bytes]]) -> bytes:
-    """Words too few for the trainer serve as the dictionary themselves."""
-    samples = [_chained(b" ".join([b"", *words, b""])) for words in documents if words]
+def _dictionary(texts: Sequence[bytes], is_wanted: Callable[[bytes], bool] = bool) -> bytes:
+    """Train on the wanted words of the texts. Words too few for the trainer serve as the dictionary themselves."""
+    excerpts = (b" ".join(filter(is_wanted, text.split())) for text in texts)
+    samples = [_chained(b" %s " % excerpt) for excerpt in excerpts if excerpt]
     if sum(map(len, samples)) > _DICTIONARY_BYTES:
         with suppress(zstandard.ZstdError):
             return zstandard.train_dictionary(_DICTIONARY_BYTES, samples, k=32, d=6, split_point=1.0).as_bytes()
