@@ -42,8 +42,9 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def document_key() -> Column:
     """A join key that is never null and tells apart different texts under one `doc_id`. Null ids sort last."""
-    doc_id = F.col("doc_id")
-    return F.struct(doc_id.isNull().alias("unnamed"), doc_id, F.xxhash64("text").alias("digest")).alias("document")
+    key = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text"))
+    # The type that it has when read back from Parquet. A join that has to cast it loses its partitioning.
+    return key.cast("struct<unnamed: boolean, doc_id: bigint, digest: bigint>").alias("document")
 
 
 def annotate(documents: DataFrame, notes: DataFrame, how: str = "left") -> DataFrame:
