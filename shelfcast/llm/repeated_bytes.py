@@ -20,7 +20,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm import arrays
-from shelfcast.llm.grouping import BLOCK_BYTES, block_count, in_blocks, in_reading_order, with_group_totals
+from shelfcast.llm.grouping import (
+    BLOCK_BYTES,
+    block_count,
+    in_blocks,
+    in_reading_order,
+    shuffle_partitions,
+    with_group_totals,
+)
 from shelfcast.llm.shipping import ship_package
 from shelfcast.llm.suffix_array import SuffixArrays
 
@@ -28,7 +35,7 @@ MIN_LENGTH = 400
 MAX_GROUP_BYTES = 1 << 17
 
 _ANCHOR_SHARE = 0.64
-_STRETCH_BYTES, _CROWDED_STRETCH_BYTES = 4096, 64
+_STRETCH_BYTES, _CROWDED_STRETCH_BYTES = 4096, 16
 _HASHED_AT_ONCE, _SORTED_AT_ONCE = 1 << 15, 3 << 19
 # An address is a block's number followed by this many bits for a position in the block.
 _POSITION_BITS = 32
@@ -88,7 +95,7 @@ def _findings(blocks: DataFrame, layout: _Layout) -> DataFrame:
     )
     shared = shared.where(F.col("occurrences") > 1).drop("occurrences").repartition("block")
     regions = blocks.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(
-        lambda rows, groups: _Block(rows, layout).regions(groups), "group long, address long, text binary"
+        lambda rows, groups: _Block(rows, layout).regions(groups), "group long, text binary, address long, copies long"
     )
     singles = _single_windows(regions, layout).withColumn("block", F.shiftright("address", _POSITION_BITS))
     return shared.unionByName(singles, allowMissingColumns=True)
@@ -97,13 +104,18 @@ def _findings(blocks: DataFrame, layout: _Layout) -> DataFrame:
 def _single_windows(regions: DataFrame, layout: _Layout) -> DataFrame:
     """The runs (`address`, `windows`) of the regions' windows that occur only once."""
     schema = "address long, windows long"
-    distinct = regions.groupBy("group", "text").agg(F.min("address").alias("address"), F.count("*").alias("copies"))
+    # In this order, the aggregates are planned alike for the rows and for their totals, which then share one shuffle.
+    merged = (F.sum("copies").alias("copies"), F.min("address").alias("address"))
+    distinct = regions.groupBy("group", "text").agg(*merged)
     sized = with_group_totals(
         distinct, ["group"], "address", size=(F.sum, F.octet_length("text")), fewest_copies=(F.min, F.col("copies"))
     ).where(F.col("fewest_copies") == 1)
     is_crowded = F.lit(False) if layout.max_group_bytes is None else F.col("size") > layout.max_group_bytes
-    groups = sized.where(~is_crowded).groupBy("group").agg(F.collect_list(F.struct("address", "copies", "text")))
-    singles = groups.drop("group").mapInArrow(lambda batches: _search_groups(batches, layout.window), schema)
+    # Groups are sorted side by side, which wastes the fewest steps if a task gets those of similar size.
+    by_size = sized.where(~is_crowded).repartitionByRange(shuffle_partitions(sized), "size", "group")
+    gathered = F.collect_list(F.struct("address", "copies", "text")).alias("regions")
+    groups = by_size.groupBy("size", "group").agg(gathered).sortWithinPartitions("size")
+    singles = groups.mapInArrow(lambda batches: _search_groups(batches, layout.window), schema)
     if layout.max_group_bytes is None:
         return singles
 
@@ -119,13 +131,8 @@ def _single_windows(regions: DataFrame, layout: _Layout) -> DataFrame:
 
 def _search_groups(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        groups = batch.column(0)
-        lengths = pc.binary_length(groups.flatten().field("text")).to_numpy()
-        sizes = np.add.reduceat(lengths, arrays.offsets(groups.value_lengths().to_numpy())[:-1])
-        # Texts are sorted side by side, which wastes the fewest steps if they are of similar size.
-        by_size = sizes.argsort()
-        for portion in arrays.portions(sizes[by_size], _SORTED_AT_ONCE):
-            yield _search(groups.take(by_size[portion]), window)
+        for portion in arrays.portions(batch["size"].to_numpy(), _SORTED_AT_ONCE):
+            yield _search(batch["regions"][portion], window)
 
 
 def _search(groups: pa.ListArray, window: int) -> pa.RecordBatch:
@@ -172,15 +179,19 @@ class _Block:
         return pa.table({"anchor": hashes, "address": self.base + self.places[is_real][firsts], "occurrences": counts})
 
     def regions(self, findings: pa.Table) -> pa.Table:
-        """The text under consecutive windows of one group. Periodic text, which never leaves its group, is cut."""
+        """The distinct texts under consecutive windows of one group. Periodic text, which stays in one, is cut."""
         groups, longest = self._groups(findings), 2 * self.layout.stretch
         heads, counts = arrays.runs(groups)
         starts, ends = self.starts[heads], (self.starts + self.lengths)[heads + counts - 1]
         pieces = np.where(groups[heads] == _NONE, 0, (ends - starts + longest - 1) // longest)
         starts = starts.repeat(pieces) + longest * arrays.ranges(np.zeros_like(pieces), pieces)
         ends = np.minimum(ends.repeat(pieces), starts + longest) + self.layout.window - 1
-        texts = pa.array([self.text[start:end] for start, end in zip(starts, ends)], pa.binary())
-        return pa.table({"group": groups[heads].repeat(pieces), "address": self.base + starts, "text": texts})
+        groups, numbers = groups[heads].repeat(pieces), {}
+        regions = zip(groups.tolist(), starts.tolist(), ends.tolist())
+        kinds = [numbers.setdefault((group, self.text[start:end]), len(numbers)) for group, start, end in regions]
+        _, first, copies = np.unique(kinds, return_index=True, return_counts=True)
+        texts = pa.array([text for _, text in numbers], pa.binary())
+        return pa.table({"group": groups[first], "text": texts, "address": self.base + starts[first], "copies": copies})
 
     def single_windows(self, findings: pa.Table) -> pa.Table:
         """The runs of windows that occur once, where the texts are regions and their ids are addresses."""
