@@ -88,17 +88,21 @@ def _findings(blocks: DataFrame, layout: _Layout) -> DataFrame:
     # A block reports an anchor once, so this window holds at most one row per block.
     everywhere = Window.partitionBy("anchor")
     shared = anchors.select(
-        F.shiftright("address", _POSITION_BITS).alias("block"),
+        "address",
         "anchor",
         F.call_function("div", F.min("address").over(everywhere), F.lit(layout.stretch)).alias("group"),
         F.sum("occurrences").over(everywhere).alias("occurrences"),
     )
-    shared = shared.where(F.col("occurrences") > 1).drop("occurrences").repartition("block")
+    shared = _sent_home(shared.where(F.col("occurrences") > 1)).drop("address", "occurrences")
     regions = blocks.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(
         lambda rows, groups: _Block(rows, layout).regions(groups), "group long, text binary, address long, copies long"
     )
-    singles = _single_windows(regions, layout).withColumn("block", F.shiftright("address", _POSITION_BITS))
-    return shared.unionByName(singles, allowMissingColumns=True)
+    return shared.unionByName(_single_windows(regions, layout), allowMissingColumns=True)
+
+
+def _sent_home(findings: DataFrame) -> DataFrame:
+    """Move findings to the `block` of their address. Each kind then has its own stage, and none waits for another."""
+    return findings.withColumn("block", F.shiftright("address", _POSITION_BITS)).repartition("block")
 
 
 def _single_windows(regions: DataFrame, layout: _Layout) -> DataFrame:
@@ -115,7 +119,7 @@ def _single_windows(regions: DataFrame, layout: _Layout) -> DataFrame:
     by_size = sized.where(~is_crowded).repartitionByRange(shuffle_partitions(sized), "size", "group")
     gathered = F.collect_list(F.struct("address", "copies", "text")).alias("regions")
     groups = by_size.groupBy("size", "group").agg(gathered).sortWithinPartitions("size")
-    singles = groups.mapInArrow(lambda batches: _search_groups(batches, layout.window), schema)
+    singles = _sent_home(groups.mapInArrow(lambda batches: _search_groups(batches, layout.window), schema))
     if layout.max_group_bytes is None:
         return singles
 
@@ -125,8 +129,7 @@ def _single_windows(regions: DataFrame, layout: _Layout) -> DataFrame:
     in_crowds = blocks.groupBy("block").cogroup(_findings(blocks, finer).groupBy("block")).applyInArrow(
         lambda rows, findings: _Block(rows, finer).single_windows(findings), schema
     )
-    # In a stage of their own, the ordinary groups are sorted while the crowded ones are still being dealt out.
-    return singles.hint("rebalance").unionByName(in_crowds.hint("rebalance"))
+    return singles.unionByName(_sent_home(in_crowds))
 
 
 def _search_groups(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
