@@ -122,8 +122,9 @@ def near_duplicate_classes(
     """One row per input row: `doc_id` and `class_id`, the smallest id reached over likenesses of `threshold` or more.
 
     No link is missed. Equal sets are searched once, and others meet only in the buckets of a pruned index. Each set
-    is first compared with one member of its buckets, which joins a group of near copies at linear cost. Only sets
-    left outside a bucket's largest class are then compared with the members of other classes.
+    is first compared with the most typical member of its buckets, which joins a group of near copies at linear cost.
+    Sets left outside a bucket's largest class are then compared with those of other classes that they could still
+    overlap enough.
 
     Texts without words form one class. Repeated rows are copies, and `class_id` is null only if no member has an id.
     """
@@ -133,9 +134,10 @@ def near_duplicate_classes(
     sets = materialize(sets)
     index = materialize(_pruned_index(sets, threshold))
 
-    with_first = with_group_totals(index, _BUCKET, "node", other=(F.min, F.col("node")))
-    stars = connected_components(_verified(with_first, sets, threshold))
-    bridges = _verified(_across_classes(index, stars, threshold), sets, threshold)
+    typicality = F.struct((F.col("place") / F.col("length")).alias("common_share"), "node", "place", "length")
+    centred = with_group_totals(index, _BUCKET, "node", partner=(F.max, typicality))
+    stars = connected_components(_verified(centred, sets, threshold))
+    bridges = _verified(_across_classes(index, stars), sets, threshold)
     roots = connected_components(bridges.unionByName(stars.withColumnRenamed("root", "other")))
     classes = sets.join(roots, "node", "left").select("set", F.coalesce("root", "node")["doc_id"].alias("class_id"))
     members = lookup(signed.select("document", "set"), classes, ["set"], spread_by=["document"])
@@ -147,7 +149,10 @@ def _as_text(signatures: Column) -> Column:
 
 
 def _pruned_index(sets: DataFrame, threshold: float) -> DataFrame:
-    """The buckets of each set: its rarest signatures, just so many that a similar set must share one of them."""
+    """The buckets of each set: its rarest signatures, just so many that a similar set must share one of them.
+
+    A signature's `place` counts it and the commoner ones of its set.
+    """
     entries = sets.select("node", F.size("signatures").alias("length"), F.explode("signatures").alias("signature"))
     shared = entries.groupBy("signature").count().where(F.col("count") > 1)
     entries = lookup(entries, shared, ["signature"], spread_by=["node"], how="inner")
@@ -155,26 +160,32 @@ def _pruned_index(sets: DataFrame, threshold: float) -> DataFrame:
     rarest = entries.withColumn("place", F.row_number().over(commonest_first))
     rarest = rarest.where(F.col("place") / F.col("length") >= threshold)
     own = length_partition(F.col("length"), threshold)
-    return rarest.select("node", "length", "signature", F.explode(F.array(own, own + 1)).alias("partition"))
+    return rarest.drop("count").withColumn("partition", F.explode(F.array(own, own + 1)))
 
 
-def _across_classes(index: DataFrame, roots: DataFrame, threshold: float) -> DataFrame:
-    """The pairs that share a bucket but not yet a class, and whose lengths allow a link."""
+def _across_classes(index: DataFrame, roots: DataFrame) -> DataFrame:
+    """The index entries with each `partner` that shares their bucket but not yet their class."""
     rooted = lookup(index, roots, ["node"], spread_by=_BUCKET).withColumn("root", F.coalesce("root", "node"))
     rooted = materialize(rooted)
     classes = rooted.groupBy(*_BUCKET, "root").count().groupBy(*_BUCKET)
     mixed = classes.agg(F.max(F.struct("count", "root"))["root"].alias("largest"), F.count("*").alias("classes"))
     members = lookup(rooted, mixed.where(F.col("classes") > 1), _BUCKET, spread_by=["node"], how="inner")
     members = materialize(members)
-    outsiders = members.where(F.col("root") != F.col("largest")).select(*_BUCKET, F.struct("*").alias("outsider"))
-    ratio = F.least("length", "outsider.length") / F.greatest("length", "outsider.length")
-    is_due = (F.col("root") == F.col("largest")) | (F.col("root") < F.col("outsider.root"))
-    pairs = members.join(outsiders, _BUCKET).where(is_due & (ratio >= threshold))
-    return pairs.withColumn("other", F.col("outsider.node"))
+    outsiders = members.where(F.col("root") != F.col("largest")).select(*_BUCKET, F.struct("*").alias("partner"))
+    is_due = (F.col("root") == F.col("largest")) | (F.col("root") < F.col("partner.root"))
+    return members.join(outsiders, _BUCKET).where(is_due)
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    pairs = plain = materialize(pairs.select("node", "other").where(F.col("node") != F.col("other")).distinct())
+def _verified(entries: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The links between entries and their partners.
+
+    Two sets share no more signatures than the smaller `place` of the rarest one that they share. That bound prunes
+    pairs within the join, before their sets are fetched.
+    """
+    overlap = F.least("place", "partner.place")
+    is_possible = overlap / (F.col("length") + F.col("partner.length") - overlap) >= threshold
+    pairs = entries.where(is_possible).select("node", F.col("partner.node").alias("other"))
+    pairs = plain = materialize(pairs.where(F.col("node") != F.col("other")).distinct())
     for side in ("node", "other"):
         signatures = sets.select(F.col("node").alias(side), F.col("signatures").alias(f"{side}_signatures"))
         pairs = lookup(pairs, signatures, [side], spread_by=["node", "other"], how="inner", skewed_like=plain)
