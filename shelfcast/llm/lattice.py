@@ -1,5 +1,6 @@
 """A SentencePiece vocabulary, and the lattice of all the ways in which it spells a batch of texts."""
 
+import math
 from collections.abc import Sequence
 from functools import lru_cache
 from itertools import pairwise
@@ -18,6 +19,8 @@ _UNKNOWN_SURFACE = " ⁇ "
 _PRIVATE_USE = range(0xF0000, 0x110000)
 # No piece holds this byte, as UTF-8 never uses it.
 _TEXT_END = b"\xff"
+# A NumPy call per step pays only while many stretches share it. After this many steps, each goes on alone.
+_SHARED_STEPS = 1024
 
 
 class Vocabulary:
@@ -130,7 +133,8 @@ class Lattice:
         self._longest = vocabulary.longest_pieces(np.frombuffer(kinds.buffers()[2], np.uint8, first_nodes[-1]))
         self._is_inner = np.ones(first_nodes[-1] + 1, bool)
         self._is_inner[first_nodes - 1] = False
-        self._sum_paths(first_nodes[1:] - 2)
+        self._last_nodes = first_nodes[1:] - 2
+        self._sum_paths()
 
     def options(self, position: int) -> dict[int, float]:
         """The pieces that start at a position, each with the log probability that a path from there takes it."""
@@ -156,17 +160,29 @@ class Lattice:
         shifts = self._shifts[stretches]
         nodes = np.maximum(self._cuts[stretches], starts.repeat(last - first)) + shifts
         totals = np.split(self._totals[nodes], (last - first).cumsum()[:-1])
-        taken = np.full(len(uniforms), NO_PIECE, np.int32)
-        while len(nodes):
+        taken, steps = np.full(len(uniforms), NO_PIECE, np.int32), 0
+        while len(nodes) and steps < _SHARED_STEPS:
             positions = nodes - shifts
             taken[positions] = pieces = self._draw(nodes, uniforms[positions])
             nodes += self.widths[pieces]
             unfinished = self._is_inner[nodes].nonzero()[0]
-            nodes, shifts = nodes[unfinished], shifts[unfinished]
+            nodes, shifts, steps = nodes[unfinished], shifts[unfinished], steps + 1
+        for node, position in zip(nodes.tolist(), (nodes - shifts).tolist()):
+            self._walk_alone(node, uniforms[position:], taken[position:])
         positions = (taken != NO_PIECE).nonzero()[0]
         paths = np.split(taken[positions], positions.searchsorted(self.starts[1:]))
         return [(path, float(self._scores.take(path).sum() - total.sum())) for path, total in zip(paths, totals)]
 
+    def _walk_alone(self, first: int, uniforms: np.ndarray, taken: np.ndarray) -> None:
+        """Draw a piece at every node left in one stretch, and note as `taken` those on the path from `first`."""
+        nodes = np.arange(first, self._last_nodes[self._last_nodes.searchsorted(first)] + 1)
+        pieces = self._draw(nodes, uniforms[: len(nodes)])
+        widths, met, offset = self.widths[pieces].tolist(), [], 0
+        while offset < len(widths):
+            met.append(offset)
+            offset += widths[offset]
+        taken[met] = pieces[met]
+
     def _draw(self, nodes: np.ndarray, uniforms: np.ndarray) -> np.ndarray:
         """Offer each node's pieces from the longest down, until their probabilities have used up its uniform."""
         pieces, left = self._longest[nodes], uniforms - self._chance_of_longest[nodes]
@@ -182,17 +198,32 @@ class Lattice:
     def _through(self, nodes: np.ndarray, pieces: np.ndarray) -> np.ndarray:
         return self._scores[pieces] + self._totals[nodes + self.widths[pieces]]
 
-    def _sum_paths(self, nodes: np.ndarray) -> None:
-        """The backward pass from the stretches' last `nodes`: the log weight of all paths from each node to the end."""
+    def _sum_paths(self) -> None:
+        """The backward pass: the log weight of all paths from each node to the end of its stretch."""
         self._totals, self._chance_of_longest = np.zeros((2, len(self._longest)))
-        while len(nodes):
+        nodes, steps = self._last_nodes, 0
+        while len(nodes) and steps < _SHARED_STEPS:
             pieces, unfinished = self._longest[nodes], np.arange(len(nodes))
             of_longest, multiples = self._through(nodes, pieces), np.ones(len(nodes))
             while len(more := ((pieces := self._shorter[pieces]) != NO_PIECE).nonzero()[0]):
                 unfinished, pieces = unfinished[more], pieces[more]
                 multiples[unfinished] += np.exp(self._through(nodes[unfinished], pieces) - of_longest[unfinished])
             self._totals[nodes], self._chance_of_longest[nodes] = of_longest + np.log(multiples), 1 / multiples
-            nodes = nodes.compress(self._is_inner[nodes - 1]) - 1
+            nodes, steps = nodes.compress(self._is_inner[nodes - 1]) - 1, steps + 1
+        for node in nodes.tolist():
+            self._sum_alone(node)
+
+    def _sum_alone(self, node: int) -> None:
+        """Carry the backward pass of one stretch on from `node` to its start."""
+        totals, chances, is_inner = map(memoryview, (self._totals, self._chance_of_longest, self._is_inner))
+        longest, shorter, scores, widths = map(memoryview, (self._longest, self._shorter, self._scores, self.widths))
+        while is_inner[node]:
+            piece = longest[node]
+            of_longest, multiple = scores[piece] + totals[node + widths[piece]], 1.0
+            while (piece := shorter[piece]) != NO_PIECE:
+                multiple += math.exp(scores[piece] + totals[node + widths[piece]] - of_longest)
+            totals[node], chances[node] = of_longest + math.log(multiple), 1 / multiple
+            node -= 1
 
 
 def _cut_up(data: bytes | pa.Buffer, bounds: np.ndarray) -> pa.LargeBinaryArray:

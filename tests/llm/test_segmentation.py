@@ -2,14 +2,16 @@
 
 import math
 import os
+import random
 from collections import Counter, defaultdict
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from shelfcast.llm import jobs, segmentation
+from shelfcast.llm import jobs, lattice, segmentation
 from shelfcast.llm.lattice import load_vocabulary
 from tests.llm.support import ODD_TEXTS, corpus, prose
 from tests.support import frame, read_records, records, tuples
@@ -73,6 +75,22 @@ def test_odd_and_long_texts_round_trip(spark):
     assert [row["ids"] for row in found[0] + found[1]] == [(), ()]
 
 
+def test_a_stretch_that_goes_on_alone_gets_the_same_paths_and_probabilities(monkeypatch):
+    # The gene sequence is made up.
+    texts = ["a" * 1500, f"gene {''.join(random.Random(0).choices('acgt', k=3000))} {'=' * 1100}", "", prose(0, 50)]
+
+    def walked(shared_steps):
+        monkeypatch.setattr(lattice, "_SHARED_STEPS", shared_steps)
+        paths = lattice.Lattice(load_vocabulary(MODEL.read_bytes()), texts, segmentation.ALPHA)
+        uniforms = np.random.default_rng(0).random(paths.ends[-1])
+        return [(ids.tolist(), log_prob) for ids, log_prob in paths.walk(paths.starts, uniforms)]
+
+    side_by_side = [(ids, pytest.approx(log_prob)) for ids, log_prob in walked(math.inf)]
+    assert walked(0) == side_by_side
+    assert walked(3) == side_by_side
+    assert walked(1024) == side_by_side
+
+
 def test_samples_depend_on_the_key_and_the_seed_alone(spark):
     text = prose(0, 200)
     alone = by_document(segmentation.sample_segmentations(corpus(spark, [(7, text)])))
