@@ -37,14 +37,7 @@ def sampled_segmentations(
 
 def license_scan(spark: SparkSession, data_dir: str, min_containment: float = licenses.MIN_CONTAINMENT) -> DataFrame:
     """List the licenses that each document names or quotes, with where and how fully; most lists are empty."""
-    documents = read_table(spark, data_dir, DOCUMENTS)
-    found = licenses.scan_licenses(documents, min_containment=min_containment)
-    match = F.struct("license", "containment", "first_word", "end_word")
-    listed = found.groupBy("doc_id").agg(F.sort_array(F.collect_list(match)).alias("matches"))
-    matches = F.coalesce("matches", F.array())
-    return documents.join(listed, "doc_id", "left").select(
-        "doc_id", matches["license"].alias("licenses"), matches.alias("matches")
-    )
+    return licenses.list_licenses(read_table(spark, data_dir, DOCUMENTS), min_containment=min_containment)
 
 
 def substring_dedup(spark: SparkSession, data_dir: str, window_words: int = repeated_windows.WINDOW_WORDS) -> DataFrame:

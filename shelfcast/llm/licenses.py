@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm.corpus import plain_words
+from shelfcast.llm.corpus import annotate, document_key, plain_words
 from shelfcast.llm.license_templates import standard_templates
 
 MIN_CONTAINMENT = 0.8
@@ -26,6 +26,7 @@ INDEX_CHARACTERS = 1 << 16
 
 _LONGEST_FRAGMENT = WINDOW_SHINGLES - WINDOW_STRIDE + 1
 _HASH_MASK = (1 << 31) - 1
+_MATCH_FIELDS = ("license", "containment", "first_word", "end_word")
 
 
 def band_count(similarity: float, miss_probability: float) -> int:
@@ -46,11 +47,36 @@ def scan_licenses(
     Where related licenses match one passage, the best fit stays. The span counts `plain_words` from 0.
 
     Texts are read in one pass per `INDEX_CHARACTERS` of templates, and only candidate passages are shuffled.
-    Null and empty texts match nothing. Rows with the same `doc_id`, or none, are reported together.
+    Null and empty texts match nothing. Repeated rows are reported once, but different texts under one `doc_id`, or
+    under none, each on their own.
     """
+    matches = _matches(documents, templates, min_containment, miss_probability)
+    return matches.select("document.doc_id", F.inline("matches"))
+
+
+def list_licenses(
+    documents: DataFrame,
+    templates: Sequence[tuple[str, str]] | None = None,
+    min_containment: float = MIN_CONTAINMENT,
+    miss_probability: float = MISS_PROBABILITY,
+) -> DataFrame:
+    """One row per input row: `doc_id`, the `licenses` in its own text by name, and their `matches` of `scan_licenses`.
+
+    A text without a license gets empty lists. Rows need no distinct or non-null `doc_id`.
+    """
+    listed = annotate(documents, _matches(documents, templates, min_containment, miss_probability))
+    matches = F.coalesce("matches", F.array())
+    return listed.select("document.doc_id", matches["license"].alias("licenses"), matches.alias("matches"))
+
+
+def _matches(
+    documents: DataFrame, templates: Sequence[tuple[str, str]] | None, min_containment: float, miss_probability: float
+) -> DataFrame:
+    """The `matches` of each `document` that has any."""
     if not (0 < min_containment <= 1 and 0 < miss_probability < 1):
         raise ValueError("min_containment must lie in (0, 1] and miss_probability in (0, 1).")
-    words = documents.select("doc_id", plain_words(F.col("text")).alias("words"))
+    # A generator computes the key once per text. As a plain column, it would be put off until each passage.
+    words = documents.select(F.inline(F.array(F.struct(document_key(), plain_words(F.col("text")).alias("words")))))
     matches = None
     for batch in _index_batches(standard_templates() if templates is None else templates):
         wordings = _wordings(documents.sparkSession, batch, min_containment)
@@ -152,7 +178,7 @@ def _candidates(documents: DataFrame, index: DataFrame, bands: Column) -> DataFr
     first, end = at - F.col("offset"), at - F.col("offset") + F.col("length")
     margin_start = F.greatest(first - F.col("slack"), F.lit(0))
     passages = placed.where(is_whole & opens_run).select(
-        "doc_id",
+        "document",
         "template",
         F.greatest(first, F.lit(0)).alias("first_word"),
         F.least(end, F.size("words")).alias("end_word"),
@@ -172,8 +198,8 @@ def _verified(candidates: DataFrame, wordings: DataFrame, min_containment: float
 def _best_fits(matches: DataFrame) -> DataFrame:
     """Each license's best match in a document, unless a better one covers over half of it."""
     match = F.struct("fit", "containment", -F.col("first_word"), "first_word", "end_word", "license")
-    best = matches.groupBy("doc_id", "license").agg(F.max(match).alias("match"))
-    gathered = best.groupBy("doc_id").agg(F.collect_list("match").alias("matches"))
+    best = matches.groupBy("document", "license").agg(F.max(match).alias("match"))
+    gathered = best.groupBy("document").agg(F.collect_list("match").alias("matches"))
 
     def outranks(rival: Column, own: Column) -> Column:
         overlap = F.least(rival.end_word, own.end_word) - F.greatest(rival.first_word, own.first_word)
@@ -181,5 +207,5 @@ def _best_fits(matches: DataFrame) -> DataFrame:
         return is_better & (2 * overlap > own.end_word - own.first_word)
 
     unbeaten = F.filter("matches", lambda own: ~F.exists("matches", lambda rival: outranks(rival, own)))
-    found = gathered.select("doc_id", F.inline(unbeaten))
-    return found.select("doc_id", "license", "containment", "first_word", "end_word")
+    reported = F.transform(unbeaten, lambda own: F.struct(*(own[name].alias(name) for name in _MATCH_FIELDS)))
+    return gathered.select("document", F.sort_array(reported).alias("matches"))

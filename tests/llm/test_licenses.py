@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 from itertools import pairwise
 
 import pytest
@@ -64,6 +65,17 @@ def test_odd_long_and_repeated_rows(spread):
     assert licenses.scan_licenses(corpus(spread, [])).count() == 0
 
 
+def test_each_row_lists_the_licenses_of_its_own_text_whatever_its_id(session):
+    mit, both = "Released under the MIT License.", "Released under the MIT License. All rights reserved."
+    rows = [(None, mit), (None, "no notice"), (1, both), (1, "no notice"), (2, mit), (2, mit), (3, None)]
+    listed = licenses.list_licenses(corpus(session, rows)).collect()
+    assert Counter((row.doc_id, *row.licenses) for row in listed) == Counter(
+        [(None, "MIT"), (None,), (1, "All-Rights-Reserved", "MIT"), (1,), (2, "MIT"), (2, "MIT"), (3,)]
+    )
+    assert {tuple(match) for row in listed if row.doc_id == 2 for match in row.matches} == {("MIT", 1.0, 1, 5)}
+    assert licenses.list_licenses(corpus(session, [])).count() == 0
+
+
 def test_templates_beyond_one_index_are_scanned_in_further_passes(spark, monkeypatch):
     monkeypatch.setattr(licenses, "INDEX_CHARACTERS", 30)
     templates = [("A", "free for all good uses"), ("B", "never to be copied")]
