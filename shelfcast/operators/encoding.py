@@ -49,6 +49,11 @@ def decode(rows: DataFrame, dictionaries: DataFrame, feature: str, row_key: Sequ
     return lookup(rows, _entries(dictionaries, feature, name), [f"{feature}_id"], row_key)
 
 
+def codes(dictionaries: DataFrame, feature: str) -> DataFrame:
+    """The values of `<feature>_id`, each once, in any rows that include those the dictionary was fitted on."""
+    return _entries(dictionaries, feature, "_label").drop("_label")
+
+
 def _entries(dictionaries: DataFrame, feature: str, label_name: str) -> DataFrame:
     own = dictionaries.where(F.col("feature") == feature)
     return own.select(F.col("label").alias(label_name), F.col("code").alias(f"{feature}_id"))

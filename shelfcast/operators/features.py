@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import CALENDAR_FEATURES, calendar_features, month_name
 from shelfcast.operators.demand import HISTORY_FEATURES, PRODUCT_DAY
-from shelfcast.operators.encoding import Scale, encode, fit_dictionaries, fit_scaling, standardize
+from shelfcast.operators.encoding import Scale, codes, encode, fit_dictionaries, fit_scaling, standardize
 from shelfcast.operators.splits import SPLIT_ENDS, TRAIN, split_label
 from shelfcast.runtime import concurrently, materialize
 
@@ -24,6 +24,7 @@ FEATURES = (
     "month_name_id",
 )
 SCALED_FEATURES = ("unit_price", "line_count", *HISTORY_FEATURES)
+JOINED_LABELS = ("stock_code", "country")
 FEATURE_COLUMNS = (*PRODUCT_DAY, "split", TARGET, *FEATURES)
 
 
@@ -65,12 +66,18 @@ def build_features(
             history.sparkSession, lambda: split_label(history, split_ends), lambda: fit_state(history)
         )
     rows = standardize(history.withColumn("split", split), state.scaling)
-    for feature in ("stock_code", "country"):
+    for feature in JOINED_LABELS:
         rows = encode(rows, state.dictionaries, feature, PRODUCT_DAY)
     rows = with_calendar(rows, F.col("sale_date"), state)
     return FeatureSet(rows.select(*FEATURE_COLUMNS), state)
 
 
+def value_sources(history: DataFrame, state: FeatureState) -> list[DataFrame]:
+    """Tables that together hold the values of all the features built from `history`, without joining a dictionary."""
+    unjoined = with_calendar(standardize(history, state.scaling), F.col("sale_date"), state)
+    return [*(codes(state.dictionaries, feature) for feature in JOINED_LABELS), unjoined]
+
+
 def fit_state(history: DataFrame) -> FeatureState:
     """Fit the dictionaries of products, countries and month names, with null as a label, and the scaling."""
     labels = {

@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,10 +51,18 @@ def check_values(rows: DataFrame, features: Sequence[str], stages: Mapping[str,
     return report.select(F.inline("all")).withColumn("passed", passed)
 
 
-def require_quality(rows: DataFrame, features: Sequence[str]) -> None:
-    """Fail, naming the features, if the layout is wrong or any of them is null, infinite or constant."""
+def require_quality(rows: DataFrame, features: Sequence[str], sources: Sequence[DataFrame] = ()) -> None:
+    """Fail, naming the features, if the layout is wrong or any of them is null, infinite or constant.
+
+    `sources` are tables that hold the values of some features at less cost. Only the others are read from `rows`.
+    """
     require_layout(rows, features)
-    failed = check_values(rows, features, {"all": F.lit(True)}).where(~F.col("passed")).collect()
+    reports, unread = [], list(features)
+    for table in (*sources, rows):
+        if held := [name for name in unread if name in table.columns]:
+            reports.append(check_values(table, held, {"all": F.lit(True)}))
+            unread = [name for name in unread if name not in held]
+    failed = reduce(DataFrame.unionByName, reports).where(~F.col("passed")).collect()
     if failed:
         raise FeatureQualityError(
             "; ".join(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.calendar import month_name
 from shelfcast.operators import cleaning, demand, encoding, quality, sequences, splits
 from shelfcast.operators.demand import HISTORY_FEATURES, PRODUCT_DAY
-from shelfcast.operators.features import FEATURES, TARGET, FeatureState, build_features
+from shelfcast.operators.features import FEATURES, TARGET, FeatureState, build_features, value_sources
 from shelfcast.operators.metrics import error_measures
 from shelfcast.operators.outliers import iqr_profile
 from shelfcast.operators.splits import TRAIN, in_split
@@ -72,7 +72,7 @@ def prepare_demand_features(
     graded = materialize(read_graded_lines(spark, data_dir).select(*used))
     history = materialize(demand.with_full_history(demand.daily_demand(cleaning.graded_clean(graded))))
     features = build_features(history, fit_on_train, split_ends)
-    quality.require_quality(features.rows, (TARGET, *FEATURES))
+    quality.require_quality(features.rows, (TARGET, *FEATURES), value_sources(history, features.state))
 
     def save() -> DataFrame:
         saved = save_features(features, out_dir)

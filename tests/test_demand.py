@@ -1,18 +1,19 @@
 """Cleaning, demand history, encoding, splits and windows: known answers and what the jobs save."""
 
 import math
-from collections import Counter
+from collections import ChainMap, Counter
 from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.operators import cleaning, demand, encoding, quality, sequences, splits
-from shelfcast.operators.features import FEATURE_COLUMNS
+from shelfcast.operators.features import FEATURE_COLUMNS, FEATURES, TARGET, build_features, value_sources
 from shelfcast.operators.metrics import error_measures
 from shelfcast.plans import demand as jobs
 from shelfcast.plans import demand_sql
-from shelfcast.runtime import records_table
+from shelfcast.plans.inputs import read_clean_lines
+from shelfcast.runtime import materialize, records_table
 from shelfcast.sources.feature_files import load_features
 from shelfcast.sources.schemas import INVOICE_LINES
 from shelfcast.sources.tables import MissingColumnsError
@@ -117,6 +118,22 @@ def test_the_gate_names_every_bad_feature(spark):
         quality.require_quality(rows, rows.columns)
 
 
+def test_the_gate_reads_from_the_rows_only_what_no_source_holds(spark):
+    rows = spark.range(3).selectExpr("int(raise_error('computed')) AS costly", "7 AS flat")
+    with pytest.raises(quality.FeatureQualityError, match="^flat[^;]*$"):
+        quality.require_quality(rows, rows.columns, [spark.range(3).toDF("costly")])
+
+
+@pytest.mark.parametrize("fit_on_train", [False, True])
+def test_the_value_sources_hold_just_the_values_of_the_features(spark, awkward_data, fit_on_train):
+    history = materialize(demand.with_full_history(demand.daily_demand(read_clean_lines(spark, awkward_data))))
+    features = build_features(history, fit_on_train)
+    built = features.rows.toArrow().to_pydict()
+    held = ChainMap(*(table.toArrow().to_pydict() for table in value_sources(history, features.state)))
+    for name in (TARGET, *FEATURES):
+        assert set(held[name]) == set(built[name]), name
+
+
 @pytest.mark.parametrize(
     ("columns", "complaint"),
     [(["a", "b", "b"], "b is repeated"), (["a", "string(b) AS b"], "b is not numeric"), (["b", "a"], "column order")],
