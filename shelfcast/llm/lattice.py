@@ -76,14 +76,16 @@ class Vocabulary:
 
     def longest_pieces(self, data: np.ndarray) -> np.ndarray:
         """The longest piece that starts at each byte, or else the piece for that byte alone."""
-        deepest = self._children[data].astype(np.int64)
+        deepest = self._children.take(data).astype(np.int64)
         positions, nodes, depth = np.arange(len(data)), deepest, 1
         while len(alive := nodes.nonzero()[0]):
-            positions, nodes = positions[alive], nodes[alive]
+            positions, nodes = positions.take(alive), nodes.take(alive)
             deepest[positions] = nodes
-            nodes, depth = self._children[nodes << 8 | data[positions + depth]], depth + 1
-        pieces = self._piece_within[deepest]
-        return np.where(pieces == NO_PIECE, self._byte_pieces[data], pieces)
+            nodes, depth = self._children.take(nodes << 8 | data[depth:].take(positions)), depth + 1
+        pieces = self._piece_within.take(deepest)
+        unspelled = (pieces == NO_PIECE).nonzero()[0]
+        pieces[unspelled] = self._byte_pieces[data[unspelled]]
+        return pieces
 
     def _build_trie(self, pieces: dict[bytes, int]) -> None:
         """Also sets `shorter`, each piece's longest prefix among the pieces, which chains all edges of a position."""
@@ -163,10 +165,10 @@ class Lattice:
         taken, steps = np.full(len(uniforms), NO_PIECE, np.int32), 0
         while len(nodes) and steps < _SHARED_STEPS:
             positions = nodes - shifts
-            taken[positions] = pieces = self._draw(nodes, uniforms[positions])
-            nodes += self.widths[pieces]
-            unfinished = self._is_inner[nodes].nonzero()[0]
-            nodes, shifts, steps = nodes[unfinished], shifts[unfinished], steps + 1
+            taken[positions] = pieces = self._draw(nodes, uniforms.take(positions))
+            nodes += self.widths.take(pieces)
+            unfinished = self._is_inner.take(nodes).nonzero()[0]
+            nodes, shifts, steps = nodes.take(unfinished), shifts.take(unfinished), steps + 1
         for node, position in zip(nodes.tolist(), (nodes - shifts).tolist()):
             self._walk_alone(node, uniforms[position:], taken[position:])
         positions = (taken != NO_PIECE).nonzero()[0]
@@ -185,18 +187,22 @@ class Lattice:
 
     def _draw(self, nodes: np.ndarray, uniforms: np.ndarray) -> np.ndarray:
         """Offer each node's pieces from the longest down, until their probabilities have used up its uniform."""
-        pieces, left = self._longest[nodes], uniforms - self._chance_of_longest[nodes]
-        undecided = (left >= 0).nonzero()[0]
-        left = left[undecided]
+        pieces, left = self._longest.take(nodes), uniforms - self._chance_of_longest.take(nodes)
+        offered = pieces
+        undecided = declined = (left >= 0).nonzero()[0]
         while len(undecided):
-            pieces[undecided] = offered = self._shorter[pieces[undecided]]
-            left -= np.exp(self._through(nodes[undecided], offered) - self._totals[nodes[undecided]])
-            declined = ((left >= 0) & (self._shorter[offered] != NO_PIECE)).nonzero()[0]
-            undecided, left = undecided[declined], left[declined]
+            pieces[undecided] = offered = self._shorter.take(offered.take(declined))
+            # The shortest piece cannot be declined, so its probability is not needed.
+            contested = (self._shorter.take(offered) != NO_PIECE).nonzero()[0]
+            undecided, offered, declined = undecided.take(contested), offered.take(contested), declined.take(contested)
+            nodes = nodes.take(declined)
+            left = left.take(declined) - np.exp(self._through(nodes, offered) - self._totals.take(nodes))
+            declined = (left >= 0).nonzero()[0]
+            undecided = undecided.take(declined)
         return pieces
 
     def _through(self, nodes: np.ndarray, pieces: np.ndarray) -> np.ndarray:
-        return self._scores[pieces] + self._totals[nodes + self.widths[pieces]]
+        return self._scores.take(pieces) + self._totals.take(nodes + self.widths.take(pieces))
 
     def _sum_paths(self) -> None:
         """The backward pass: the log weight of all paths from each node to the end of its stretch."""

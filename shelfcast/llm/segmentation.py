@@ -27,7 +27,7 @@ SAMPLES = 3
 ALPHA, MAX_ALPHA = 0.5, 4.0
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
-_LATTICE_BYTES = 1 << 18
+_LATTICE_BYTES = 1 << 20
 _STEPS_AT_ONCE = 64
 _RESULT = """doc_id long, sample int, ids array<int>, log_prob double, log_inclusion double, round_trips boolean,
     wanted int, found int"""
