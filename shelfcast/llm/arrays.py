@@ -64,3 +64,12 @@ def list_array(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArr
 def text_bytes(texts: pa.Array | pa.ChunkedArray) -> list[bytes]:
     """The UTF-8 bytes of each text, with null read as empty."""
     return texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
+
+
+def padded_matrix(lists: pa.Array | pa.ChunkedArray, width: int = 0) -> np.ndarray:
+    """Lists without nulls as the rows of a matrix of at least `width` columns, filled up with zeros."""
+    lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
+    values, lengths = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
+    matrix = np.zeros((len(lists), lengths.max(initial=width)), values.dtype)
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
+    return matrix

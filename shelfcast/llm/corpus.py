@@ -11,6 +11,7 @@ from shelfcast.sources.schemas import Table
 DOCUMENTS = Table("documents", "doc_id bigint, text string, lang string, source string, n_chars bigint")
 LABELS = Table("labels", "doc_id bigint, toxic int")
 EMBEDDINGS = Table("embeddings", "vec_id bigint, embedding array<float>")
+CONVERSATIONS = Table("conversations", "conv_id bigint, turn bigint, role string, text string")
 
 WORD = r"[^\x20\x09-\x0D]+"
 

@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm import (
+    conversations,
     licenses,
     mixing,
     personal_data,
+    quantized_search,
     repeated_bytes,
     repeated_windows,
     segmentation,
@@ -14,13 +16,15 @@ from shelfcast.llm import (
     spot_signatures,
     toxicity,
     vector_search,
+    whitening,
 )
-from shelfcast.llm.corpus import DOCUMENTS, EMBEDDINGS, LABELS, is_held_out, word_count
+from shelfcast.llm.corpus import CONVERSATIONS, DOCUMENTS, EMBEDDINGS, LABELS, is_held_out, word_count
 from shelfcast.runtime import materialize
 from shelfcast.sources.tables import read_table
 
 QUANTIZATION_STEPS = 64
 QUERY_EVERY = 20
+WHITENING_STEPS, WHITENING_OFFSET = 1024, 100_000
 
 
 def sampled_segmentations(
@@ -122,3 +126,41 @@ def source_mix(spark: SparkSession, data_dir: str, share: float = 1.0, seed: int
     sizes = materialize(documents.select("doc_id", "source", word_count(F.col("text")).alias("size")))
     plan = mixing.plan_mix(sizes, F.col("size"), mixing.cyclic_weights(sizes), share, seed=seed)
     return plan.select("row.doc_id", "size", "source_size", "target", "taken", "row.source")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = whitening.COMPONENTS) -> DataFrame:
+    """Give every embedding, in steps of 1/1024, its coordinates along the leading principal axes, at unit variance.
+
+    `deviation` is n² times its squared distance from the mean. From about three million unit vectors on it outgrows a
+    long and is null, while `exact_deviation` still holds it. `identity_error` is measured on the result.
+    """
+    embeddings = read_table(spark, data_dir, EMBEDDINGS)
+    vector = whitening.quantize(F.col("embedding"), WHITENING_STEPS, WHITENING_OFFSET)
+    model = whitening.fit_whitening(embeddings, vector, components)
+    rows = materialize(whitening.whiten(embeddings, vector, model).select("row.vec_id", "whitened", "deviation"))
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened",
+        F.lit(model.explained).cast("array<double>")[F.col("place")].alias("explained"),
+        F.lit(whitening.identity_error(rows, len(model.variances))).alias("identity_error"),
+        F.col("deviation").alias("exact_deviation"),
+    )
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str, k: int = quantized_search.NEIGHBOURS) -> DataFrame:
+    """For every twentieth embedding, find the others with the largest inner products, screening them by 8-bit codes."""
+    vectors = read_table(spark, data_dir, EMBEDDINGS).withColumnRenamed("embedding", "vector")
+    return quantized_search.nearest_neighbours(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors, k)
+
+
+def conversation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the faults of each conversation, and spell out the cheapest edits that make it well-formed."""
+    return conversations.repair_conversations(read_table(spark, data_dir, CONVERSATIONS)).report()
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the turns of all conversations after the cheapest edits that make user and assistant alternate."""
+    return conversations.repair_conversations(read_table(spark, data_dir, CONVERSATIONS)).turns()

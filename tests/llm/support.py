@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from shelfcast.llm.corpus import DOCUMENTS, EMBEDDINGS, LABELS
+from shelfcast.llm.corpus import CONVERSATIONS, DOCUMENTS, EMBEDDINGS, LABELS
 from tests.support import Record, frame
 
 # Names that the operators use for their own columns.
@@ -52,7 +52,7 @@ def corpus(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]) -
 
 def write_corpus(folder: Path, **rows: Sequence[Record]) -> str:
     """A data folder with the given rows, and the other corpus tables empty."""
-    for table in (DOCUMENTS, LABELS, EMBEDDINGS):
+    for table in (DOCUMENTS, LABELS, EMBEDDINGS, CONVERSATIONS):
         content = pa.Table.from_pylist(rows.get(table.name, []), to_arrow_schema(table.schema))
         pq.write_table(content, table.path(str(folder)))
     return str(folder)
