@@ -10,14 +10,18 @@ ORDER, ADJUST = "order", "adjust"
 STOCK_TYPE = "decimal(22,2)"
 
 
+def stock_change() -> Column:
+    """What an order, whatever its status, or an adjustment adds to the stock; null for all other actions."""
+    quantity = F.col("quantity")
+    return F.when(has_op(ORDER) & (quantity > 0), -quantity).when(has_op(ADJUST), quantity)
+
+
 def product_entries(actions: DataFrame) -> DataFrame:
     """The actions that can affect an existing product, each once.
 
-    `level` is a stock that an update sets and `change` what an order or adjustment adds to it. An order is
-    deducted whatever its status.
+    `level` is a stock that an update sets, and `change` the `stock_change`.
     """
-    quantity = F.col("quantity")
-    change = F.when(has_op(ORDER) & (quantity > 0), -quantity).when(has_op(ADJUST), quantity)
+    change = stock_change()
     updated = {"level": "stock", "min_stock": "min_stock", "price": "price"}
     return entries(
         actions,

@@ -21,13 +21,13 @@ def headline_figures(products: DataFrame, orders: DataFrame) -> DataFrame:
     return totals.select(products.agg(F.count("*")).scalar().alias("total_products"), "*")
 
 
-def daily_sales(orders: DataFrame) -> DataFrame:
-    """Order count and revenue per readable date and known status. Works on a stream as well."""
+def daily_sales(orders: DataFrame, *by: Column) -> DataFrame:
+    """Order count and revenue per readable date and known status, within any `by`. Works on a stream as well."""
     # A filter on the date itself would be pushed below the grouping and parse every time twice.
     return (
         orders.where(has_status(*STATUSES))
         .withColumn("order_date", order_date())
-        .groupBy("order_date", "status")
+        .groupBy(*by, "order_date", "status")
         .agg(F.count("order_date").alias("order_count"), _revenue().alias("revenue"))
         .where(F.col("order_count") > 0)
     )

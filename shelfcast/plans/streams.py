@@ -24,6 +24,7 @@ from shelfcast.sources.schemas import (
 )
 from shelfcast.sources.tables import read_export, read_table
 from shelfcast.streaming import catalog, demand, orders, stock
+from shelfcast.streaming.daily_close import WAIT_HOURS, daily_close
 from shelfcast.streaming.feeds import read_feed
 
 
@@ -34,6 +35,19 @@ def stream_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     return orders.daily_sales(placed, out_dir).run(every)
 
 
+def stream_daily_close(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    every: str | None = None,
+    wait_hours: float = WAIT_HOURS,
+) -> DataFrame:
+    """Publish each sales day's figures once, `wait_hours` after it ends, and set aside the orders that come later."""
+    out_dir = out_dir or new_folder(spark, "close-stream")
+    placed = read_feed(spark, data_dir, STORE_ORDERS, out_dir, live=bool(every))
+    return daily_close(placed, out_dir, wait_hours).run(every)
+
+
 def stream_order_board(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:

@@ -1,8 +1,14 @@
 """Where the jobs in `streams` end up, stated in DuckDB SQL over views named after the tables."""
 
-from shelfcast.plans.sales_sql import KNOWN_STATUSES, WITH_ORDERS
+from shelfcast.plans.sales_sql import DAILY_SALES, KNOWN_STATUSES, WITH_ORDERS
 from shelfcast.plans.store_sql import ADMISSIONS, CHECKED_CONTACTS, ORDER_STATUSES
 
+# How a closed day's figures split into published and late ones depends on the order of arrival; the rest does not.
+CLOSED_AND_OPEN_DAYS = f"""
+SELECT order_date, status, order_date + 2 <= max(order_date) OVER () AS closed, order_count, revenue
+FROM ({DAILY_SALES})
+"""
+
 ORDER_BOARD = f"""{WITH_ORDERS}
 SELECT order_date, latest.status, count(*) AS order_count, sum(total_amount) AS amount
 FROM typed JOIN ({ORDER_STATUSES}) latest ON order_id = id

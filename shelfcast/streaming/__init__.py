@@ -1 +1 @@
-"""Structured Streaming jobs that keep stored tables current, whatever order their input arrives in."""
+"""Structured Streaming jobs. What they must remember lives in Spark's state store; their results are plain Parquet."""

@@ -1,76 +1,54 @@
 """The storefront's copy of the catalog, kept current from the seller's change feed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators.catalog import PRODUCT_OPS, field_problem
-from shelfcast.operators.logs import CREATE, DELETE, UPDATE, has_op
-from shelfcast.operators.skew import lookup
-from shelfcast.runtime import concurrently, materialize
-from shelfcast.streaming.batch_table import BatchTable
-from shelfcast.streaming.feeds import StreamJob
+from shelfcast.operators.logs import CREATE, UPDATE, has_op
+from shelfcast.streaming.keyed_state import replay_by_key
+from shelfcast.streaming.runner import StreamJob
+from shelfcast.streaming.sinks import ParquetSink
 
-_VERSION = "struct<seq: bigint, name: string, price: double, stock: bigint>"
-_SHOWN = ("name", "price", "stock")
+_CATALOG = "product_id string, name string, price double, stock bigint, last_seq bigint, deleted boolean"
 
 
 def storefront_catalog(actions: DataFrame, products: DataFrame, folder: str) -> StreamJob:
     """Names, prices and stock as a replay of the feed by `seq` would leave `products`, in any arrival order.
 
-    Three facts settle a product: its last delete, its `origin` (the stored row if it was never deleted, else the
-    first create after that delete) and its last update, which counts if it follows the origin. The first and
-    the last are maxima. A late delete can make any create the origin, so the creates are kept as well.
+    What a run of actions does to a product depends only on whether it was present before. So a range of the log
+    comes down to two outcomes, and a batch replays only the ranges that it adds to.
     """
-    spark = actions.sparkSession
-    creates = BatchTable(spark, f"{folder}/creates", f"product_id string, version {_VERSION}", bucket_by="product_id")
-    catalog = BatchTable(
-        spark,
-        f"{folder}/catalog",
-        f"product_id string, deleted_seq bigint, origin {_VERSION}, last_update {_VERSION}",
-        ("product_id",),
-        bucket_by="product_id",
-    )
-    stored_version = F.struct(F.lit(None).cast("bigint").alias("seq"), *_SHOWN)
-    catalog.seed(products.select(F.col("id").alias("product_id"), stored_version.alias("origin")))
+    catalog = ParquetSink(actions.sparkSession, f"{folder}/catalog", _CATALOG)
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.groupBy("product_id").agg(
-            F.max(F.when(has_op(DELETE), F.col("version.seq"))).alias("deleted_seq"),
-            F.max(F.when(has_op(UPDATE), F.col("version"))).alias("last_update"),
-        )
-        known = catalog.read_matching(arrived.select("product_id"), batch_id)
-        touched, _ = concurrently(
-            spark,
-            lambda: materialize(_merge_facts(known, arrived)),
-            lambda: creates.write(batch.where(has_op(CREATE)).distinct(), batch_id),
-        )
-        own_creates = creates.read_matching(touched.select("product_id"), batch_id + 1)
-        catalog.write(_settle_origins(touched, own_creates), batch_id)
+    def on_batch(changed: DataFrame, batch_id: int) -> None:
+        deleted = F.isnull("effect.if_absent").alias("deleted")
+        catalog.write(changed.select(F.col("key").alias("product_id"), "effect.if_absent.*", deleted), batch_id)
 
     def result() -> DataFrame:
-        present = catalog.read().where(F.col("origin").isNotNull())
-        current = F.greatest("origin", "last_update")
-        shown = (current[name].alias(name) for name in _SHOWN)
-        return present.select("product_id", *shown, current["seq"].alias("last_seq"))
+        return catalog.read_latest("product_id").where(~F.col("deleted")).drop("deleted")
 
+    listing = F.struct("name", "price", "stock", F.col("seq").alias("last_seq"))
+    effect = _effect(F.when(has_op(CREATE), listing), F.when(has_op(UPDATE), listing), spares_present=has_op(CREATE))
     valid = actions.where(has_op(*PRODUCT_OPS) & field_problem().isNull())
-    versions = valid.select("product_id", "op", F.struct("seq", *_SHOWN).alias("version"))
-    return StreamJob(versions, folder, on_batch, result)
+    effects = valid.select(F.col("product_id").alias("key"), "seq", effect)
+    as_creates = products.withColumns({"op": F.lit(CREATE), "seq": F.lit(None).cast("bigint")})
+    openings = as_creates.select(F.col("id").alias("key"), effect)
+    return StreamJob(replay_by_key(effects, openings, _then, folder, on_batch), result)
+
 
+def _effect(if_absent: Column, if_present: Column, spares_present: Column) -> Column:
+    """The listing that an absent product ends with, and that of a present one unless it is spared; null if gone."""
+    outcomes = if_absent.alias("if_absent"), if_present.alias("if_present"), spares_present.alias("spares_present")
+    return F.struct(*outcomes).alias("effect")
 
-def _merge_facts(known: DataFrame, arrived: DataFrame) -> DataFrame:
-    facts = known.unionByName(arrived, allowMissingColumns=True).groupBy("product_id")
-    return facts.agg(*(F.max(name).alias(name) for name in ("deleted_seq", "origin", "last_update")))
 
+def _then(earlier: Column, later: Column) -> Column:
+    def after(listing: Column) -> Column:
+        return F.when(listing.isNull(), later["if_absent"]).when(later["spares_present"], listing).otherwise(replaced)
 
-def _settle_origins(products: DataFrame, creates: DataFrame) -> DataFrame:
-    """Find each product's `origin` anew, given all creates so far. It is null for an absent product."""
-    deleted_seq = F.col("deleted_seq")
-    first_creates = (
-        lookup(creates, products.select("product_id", "deleted_seq"), ["product_id"], ["version"], "inner")
-        .where(deleted_seq.isNull() | (F.col("version.seq") > deleted_seq))
-        .groupBy("product_id")
-        .agg(F.min("version").alias("first_create"))
+    replaced = later["if_present"]
+    return _effect(
+        after(earlier["if_absent"]),
+        F.when(earlier["spares_present"], replaced).otherwise(after(earlier["if_present"])),
+        earlier["spares_present"] & later["spares_present"],
     )
-    origin = F.least(F.when(deleted_seq.isNull(), F.col("origin")), "first_create")
-    return products.join(first_creates, "product_id", "left").withColumn("origin", origin)

@@ -7,13 +7,11 @@ from shelfcast.forecasting.bundle import Bundle
 from shelfcast.forecasting.serving import FORECAST_COLUMNS, forecast
 from shelfcast.operators.cleaning import sales
 from shelfcast.operators.demand import LAGS, PRODUCT_DAY, ROLLING, WARM_UP_DAYS, sale_date, with_history
-from shelfcast.runtime import concurrently, materialize
-from shelfcast.streaming.batch_table import BatchTable
-from shelfcast.streaming.feeds import StreamJob
+from shelfcast.runtime import materialize
+from shelfcast.streaming.keyed_state import gather_parts
+from shelfcast.streaming.runner import Step, StreamJob
+from shelfcast.streaming.sinks import ParquetSink
 
-_DAY = "unix_date(sale_date)"
-_LINE_COLUMNS = "stock_code string, sale_date date, quantity bigint, digest binary"
-_TAIL_COLUMNS = "stock_code string, tail_start date, last_date date"
 _HISTORY_COLUMNS = ", ".join(
     [
         "stock_code string, sale_date date, quantity bigint, line_count bigint",
@@ -26,55 +24,39 @@ _HISTORY_COLUMNS = ", ".join(
 def demand_history(lines: DataFrame, folder: str) -> StreamJob:
     """Daily demand and its lags, warm-up rows included, from a stream of raw invoice lines.
 
-    A product whose new lines continue its series needs only its last `WARM_UP_DAYS` rows. One with a line for an
-    earlier day has its whole series recomputed. Either way, only the rows that change are written again.
+    Lines are added up per product and day before a product's days meet. A batch writes only the days that it changes
+    and those whose history reaches one of them.
     """
-    spark = lines.sparkSession
-    seen = BatchTable(spark, f"{folder}/lines", _LINE_COLUMNS, bucket_by="digest", ordered_by=_DAY)
-    history = BatchTable(spark, f"{folder}/demand_history", _HISTORY_COLUMNS, PRODUCT_DAY, "stock_code", _DAY)
-    tails = BatchTable(spark, f"{folder}/tails", _TAIL_COLUMNS, ("stock_code",), bucket_by="stock_code")
+    history = ParquetSink(lines.sparkSession, f"{folder}/demand_history", _HISTORY_COLUMNS)
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        new_lines = seen.write(seen.unseen(batch, ["digest"], batch_id), batch_id)
-        touched = new_lines.groupBy("stock_code").agg(F.min("sale_date").alias("first_new"))
-        since = F.when(F.col("first_new") >= F.col("last_date"), F.unix_date("tail_start")).alias("since")
-        known = touched.join(tails.read_matching(touched.select("stock_code"), batch_id), "stock_code")
-        stored = history.read_since(materialize(known.select("stock_code", since)), batch_id)
-        changed = materialize(_changed_days(stored, new_lines))
-        new_tails = changed.where("is_last").withColumnRenamed("sale_date", "last_date")
-        concurrently(spark, lambda: history.write(changed, batch_id), lambda: tails.write(new_tails, batch_id))
+    def on_batch(changed: DataFrame, batch_id: int) -> None:
+        days = changed.select(F.col("key").alias("stock_code"), F.inline("parts"))
+        daily = days.select("stock_code", F.date_from_unix_date("part").alias("sale_date"), "value.*", "is_new")
+        recent = Window.partitionBy("stock_code").orderBy("sale_date").rowsBetween(-WARM_UP_DAYS, Window.currentRow)
+        history.write(with_history(daily).withColumn("is_due", F.max("is_new").over(recent)).where("is_due"), batch_id)
 
     # A 256-bit digest stands in for the whole line, whose description alone can run to thousands of characters.
     digest = F.unhex(F.sha2(F.to_json(F.struct(*(F.col(name).cast("string") for name in lines.columns))), 256))
-    product_sales = sales(lines).where(F.col("stock_code").isNotNull())
-    narrow = product_sales.select("stock_code", sale_date().alias("sale_date"), "quantity", digest.alias("digest"))
-    return StreamJob(narrow, folder, on_batch, history.read)
-
-
-def _changed_days(stored: DataFrame, new_lines: DataFrame) -> DataFrame:
-    """The days that get a new line and those whose history reaches one, with the date that history starts on."""
-    series = Window.partitionBy("stock_code").orderBy("sale_date")
-    daily = (
-        new_lines.select(*PRODUCT_DAY, "quantity", F.lit(1).alias("line_count"), F.lit(True).alias("is_new"))
-        .unionByName(stored.select(*PRODUCT_DAY, "quantity", "line_count", F.lit(False).alias("is_new")))
-        .groupBy(*PRODUCT_DAY)
-        .agg(*(F.sum(name).alias(name) for name in ("quantity", "line_count")), F.bool_or("is_new").alias("is_new"))
+    totals = F.struct(F.sum("quantity").alias("quantity"), F.count("*").alias("line_count"))
+    revisions = (
+        sales(lines)
+        .where(F.col("stock_code").isNotNull())
+        .withColumn("digest", digest)
+        .select(F.col("stock_code").alias("key"), F.unix_date(sale_date()).alias("part"), "quantity", "digest")
+        .dropDuplicates(["digest"])
+        .groupBy("key", "part")
+        .agg(F.count("*").alias("version"), totals.alias("value"))
     )
-    marks = {
-        "last_new": F.max(F.when(F.col("is_new"), F.col("sale_date"))).over(series),
-        "is_last": F.lead("sale_date").over(series).isNull(),
-        "tail_start": F.lag("sale_date", WARM_UP_DAYS).over(series),
-    }
-    return with_history(daily).withColumns(marks).where(F.col("last_new") >= F.coalesce("tail_start", "last_new"))
+    return StreamJob(gather_parts(revisions, folder, on_batch, WARM_UP_DAYS), lambda: history.read_latest(*PRODUCT_DAY))
 
 
 def forecasts(requests: DataFrame, bundle: Bundle, folder: str) -> StreamJob:
     """Appends one answer per request, error rows included, however often or late the request is delivered again."""
     spark = requests.sparkSession
-    answers = BatchTable(spark, f"{folder}/answers", FORECAST_COLUMNS, bucket_by="request_id", ordered_by="request_id")
+    answers = ParquetSink(spark, f"{folder}/answers", FORECAST_COLUMNS)
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        new_requests = materialize(answers.unseen(batch, ["request_id"], batch_id))
-        answers.write(forecast(new_requests, bundle), batch_id)
+    def on_batch(new_requests: DataFrame, batch_id: int) -> None:
+        answers.write(forecast(materialize(new_requests, spark), bundle), batch_id)
 
-    return StreamJob(requests, folder, on_batch, answers.read)
+    step = Step(requests.dropDuplicates(["request_id"]), f"{folder}/checkpoints/requests", on_batch)
+    return StreamJob([step], lambda: answers.read().drop("batch"))

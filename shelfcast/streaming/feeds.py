@@ -1,13 +1,10 @@
-"""Reading a table as a stream, and running a stream into stored tables."""
+"""Reading tables as streams."""
 
 import math
-from collections.abc import Callable
-from dataclasses import dataclass
+import time
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
-from shelfcast.runtime import materialize, scratch_scope
 from shelfcast.sources import files
 from shelfcast.sources.schemas import Table
 from shelfcast.sources.tables import read_table, require_columns
@@ -33,42 +30,28 @@ def read_feed(spark: SparkSession, data_dir: str, table: Table, work_dir: str, l
     return spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", max(1, files_per_batch)).parquet(folder)
 
 
-def _cut_into_files(rows: DataFrame, folder: str) -> str:
-    """A stream cannot take part of a file, so a single one is cut up; only once, so that a restart finds the same."""
+def read_once(rows: DataFrame, folder: str) -> DataFrame:
+    """A stream that delivers fixed `rows` with its first batch. Unlike a join, later batches do not scan them again."""
     if not files.exists(rows.sparkSession, f"{folder}/_SUCCESS"):
-        rows_per_file = math.ceil(rows.count() / BACKLOG_BATCHES)
-        rows.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(folder)
-    return folder
-
-
-@dataclass(frozen=True)
-class StreamJob:
-    """A stream, what to do with each batch of it, and how to read the stored result.
+        rows.write.mode("overwrite").parquet(folder)
+    return rows.sparkSession.readStream.schema(rows.schema).parquet(folder)
 
-    `on_batch` gets a batch and its number. Spark repeats a batch that was interrupted, so `on_batch` must
-    give the same outcome when repeated, which writing through a `BatchTable` ensures.
-    """
-
-    updates: DataFrame
-    folder: str
-    on_batch: Callable[[DataFrame, int], None]
-    result: Callable[[], DataFrame]
-    output_mode: str = "append"
 
-    def start(self, **trigger: str | bool) -> StreamingQuery:
-        """Start, or resume from the checkpoint in `folder`, with a trigger such as `processingTime="1 minute"`."""
-        writer = self.updates.writeStream.outputMode(self.output_mode).foreachBatch(self._handle)
-        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
+def read_growing(spark: SparkSession, folder: str, ddl: str) -> DataFrame:
+    """A stream of a Parquet folder that the job itself appends to."""
+    files.make_folder(spark, folder)
+    return spark.readStream.schema(ddl).parquet(folder)
 
-    def run(self, every: str | None = None) -> DataFrame:
-        """Process all that has arrived and return the result; or with `every`, keep going until stopped."""
-        query = self.start(processingTime=every) if every else self.start(availableNow=True)
-        query.awaitTermination()
-        return self.result()
 
-    def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        # Stored once, a batch can be scanned again without rerunning stateful operators, and by the outer
-        # session, where adaptive execution is on.
-        spark = self.updates.sparkSession
-        with scratch_scope(spark):
-            self.on_batch(materialize(batch, spark), batch_id)
+def _cut_into_files(rows: DataFrame, folder: str) -> str:
+    """A stream cannot take part of a file, so a single one is cut up; only once, so that a restart finds the same."""
+    spark = rows.sparkSession
+    if not files.exists(spark, f"{folder}/_SUCCESS"):
+        rows_per_file = math.ceil(rows.count() / BACKLOG_BATCHES)
+        rows.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(folder)
+        # Streams take the oldest file first, so the pieces are dated in the order of the table.
+        now = int(time.time())
+        for age, name in enumerate(reversed(files.names_in(spark, folder, "part-"))):
+            file_system, piece = files.locate(spark, f"{folder}/{name}")
+            file_system.setTimes(piece, 1000 * (now - age), -1)
+    return folder

@@ -12,10 +12,13 @@ from shelfcast.operators.logs import has_op
 from shelfcast.operators.orders import STATUSES, has_status, order_date
 from shelfcast.runtime import concurrently, materialize
 from shelfcast.sources.schemas import ORDER_REQUESTS, STORE_ORDERS
-from shelfcast.streaming.batch_table import BatchTable
-from shelfcast.streaming.feeds import StreamJob
+from shelfcast.streaming.feeds import read_once
+from shelfcast.streaming.keyed_state import gather_parts
+from shelfcast.streaming.runner import Step, StreamJob
+from shelfcast.streaming.sinks import BEFORE_FIRST_BATCH, ParquetSink
 
 DAY_AND_STATUS = ("order_date", "status")
+DAILY_FIGURES = "order_date date, status string, order_count bigint, revenue double"
 _HUGE_AMOUNT = 1e15
 _BOARD_TALLIES = ("order_count", "amount", "huge_orders", "huge_amount", "plus_infinities", "minus_infinities")
 
@@ -25,9 +28,9 @@ def daily_sales(orders: DataFrame, folder: str) -> StreamJob:
 
     There is no watermark, so no order is ever too late. The state is only three rows per calendar day.
     """
-    columns = "order_date date, status string, order_count bigint, revenue double"
-    table = BatchTable(orders.sparkSession, f"{folder}/daily_sales", columns, DAY_AND_STATUS)
-    return StreamJob(sales.daily_sales(orders), folder, table.write, table.read, output_mode="update")
+    table = ParquetSink(orders.sparkSession, f"{folder}/daily_sales", DAILY_FIGURES)
+    step = Step(sales.daily_sales(orders), f"{folder}/checkpoints/days", table.write, "update")
+    return StreamJob([step], lambda: table.read_latest(*DAY_AND_STATUS))
 
 
 def order_board(actions: DataFrame, orders: DataFrame, folder: str) -> StreamJob:
@@ -35,38 +38,35 @@ def order_board(actions: DataFrame, orders: DataFrame, folder: str) -> StreamJob
 
     A batch moves only the orders whose status it changes, from their old cell of the board to the new one.
     """
-    spark = actions.sparkSession
-    order_columns = "id string, seq bigint, status string, total_amount double, created_at string"
-    statuses = BatchTable(spark, f"{folder}/statuses", order_columns, ("id",), bucket_by="id")
-    board = BatchTable(
-        spark,
+    board = ParquetSink(
+        actions.sparkSession,
         f"{folder}/board",
         """order_date date, status string, order_count bigint, amount decimal(38,12), huge_orders bigint,
         huge_amount double, plus_infinities bigint, minus_infinities bigint""",
-        DAY_AND_STATUS,
     )
-    placed = orders.select("id", "status", "total_amount", "created_at")
-    statuses.seed(placed)
-    board.seed(_tally(_board_entries(placed, F.lit(1))))
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.groupBy("id").agg(F.max(F.struct("seq", "status")).alias("new"))
-        known = statuses.read_matching(arrived.select("id"), batch_id)
-        is_newer = F.col("seq").isNull() | (F.col("new.seq") > F.col("seq"))
-        changes = materialize(arrived.join(known, "id").where(is_newer))
-        leaves = F.struct("status", F.lit(-1).alias("sign"))
-        enters = F.struct(F.col("new.status").alias("status"), F.lit(1).alias("sign"))
-        moves = changes.select("total_amount", "created_at", F.inline(F.array(leaves, enters)))
-        updated = _tally(board.read(batch_id).unionByName(_board_entries(moves, F.col("sign"))))
-        concurrently(
-            spark,
-            lambda: board.write(updated, batch_id),
-            lambda: statuses.write(changes.select("id", "new.*", "total_amount", "created_at"), batch_id),
+    if not board.has_batch(BEFORE_FIRST_BATCH):
+        board.write(_tally(_board_entries(orders, F.lit(1))), BEFORE_FIRST_BATCH)
+
+    def on_batch(changed: DataFrame, batch_id: int) -> None:
+        leaves = F.struct(F.coalesce("old.status", "value.placed.status").alias("status"), F.lit(-1).alias("sign"))
+        enters = F.struct(F.col("value.status").alias("status"), F.lit(1).alias("sign"))
+        moves = changed.select(F.inline("parts")).select(
+            "value.placed.total_amount", "value.placed.created_at", F.inline(F.array(leaves, enters))
         )
-
-    valid = actions.where(has_op("status") & has_status(*STATUSES) & F.col("order_id").isNotNull())
-    narrow = valid.select(F.col("order_id").alias("id"), "seq", "status")
-    return StreamJob(narrow, folder, on_batch, lambda: _occupied_cells(board.read()))
+        board.write(_tally(_board_entries(moves, F.col("sign")).unionByName(board.read_batch(batch_id - 1))), batch_id)
+
+    placed = orders.select(F.col("id").alias("key"), F.struct("status", "total_amount", "created_at").alias("placed"))
+    revisions = (
+        actions.where(has_op("status") & has_status(*STATUSES) & F.col("order_id").isNotNull())
+        .select(F.col("order_id").alias("key"), F.struct("seq", "status").alias("latest"))
+        .unionByName(read_once(placed, f"{folder}/openings"), allowMissingColumns=True)
+        .groupBy("key")
+        .agg(F.max("latest").alias("latest"), F.max("placed").alias("placed"))
+        .dropna(subset=["latest", "placed"])
+        .withColumns({"part": F.lit(0), "version": F.col("latest.seq"), "value": F.struct("latest.status", "placed")})
+    )
+    steps = gather_parts(revisions, folder, on_batch)
+    return StreamJob(steps, lambda: _occupied_cells(board.read_latest(*DAY_AND_STATUS)))
 
 
 def _board_entries(orders: DataFrame, sign: Column) -> DataFrame:
@@ -107,13 +107,12 @@ def _occupied_cells(board: DataFrame) -> DataFrame:
 def order_intake(requests: DataFrame, products: DataFrame, folder: str) -> StreamJob:
     """Checks each checkout once, appends the good ones as pending orders and sets the others aside with reasons."""
     spark = requests.sparkSession
-    received = BatchTable(spark, f"{folder}/requests", ORDER_REQUESTS.ddl, (), "request_id", ordered_by="request_id")
-    accepted = BatchTable(spark, f"{folder}/orders", f"{STORE_ORDERS.ddl}, request_id bigint, item_lines int")
-    rejected = BatchTable(spark, f"{folder}/rejected_requests", f"{ORDER_REQUESTS.ddl}, reasons array<string>")
+    accepted = ParquetSink(spark, f"{folder}/orders", f"{STORE_ORDERS.ddl}, request_id bigint, item_lines int")
+    rejected = ParquetSink(spark, f"{folder}/rejected_requests", f"{ORDER_REQUESTS.ddl}, reasons array<string>")
     owners = materialize(name_owners(products))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        new_requests = received.write(received.unseen(batch, ["request_id"], batch_id), batch_id)
+        new_requests = materialize(batch, spark)
         refusal = F.array_remove(F.array("outcome"), checkout.ACCEPTED)
         decided = checkout.check_contacts(checkout.admit(new_requests, owners))
         decided = decided.withColumn("reasons", F.concat("errors", refusal))
@@ -129,4 +128,5 @@ def order_intake(requests: DataFrame, products: DataFrame, folder: str) -> Strea
         phone_digits = F.col("customer_phone").alias("phone_digits")
         return accepted.read().select("request_id", phone_digits, "item_lines", "total_amount")
 
-    return StreamJob(requests, folder, on_batch, result)
+    step = Step(requests.dropDuplicates(["request_id"]), f"{folder}/checkpoints/requests", on_batch)
+    return StreamJob([step], result)

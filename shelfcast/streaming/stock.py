@@ -1,87 +1,65 @@
 """Inventory stock levels, kept current from the stream of inventory actions."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators.inventory import is_low
-from shelfcast.operators.ledger import STOCK_TYPE, is_movement, product_entries, replay_stock
-from shelfcast.operators.logs import DELETE, STORED, has_op
-from shelfcast.runtime import materialize
-from shelfcast.streaming.batch_table import BatchTable
-from shelfcast.streaming.feeds import StreamJob
+from shelfcast.operators.ledger import STOCK_TYPE, stock_change
+from shelfcast.operators.logs import DELETE, UPDATE, has_op
+from shelfcast.streaming.keyed_state import replay_by_key
+from shelfcast.streaming.runner import StreamJob
+from shelfcast.streaming.sinks import ParquetSink
 
-_MOVEMENT = ("seq", "product_id", "op", "level", "change")
+_LEVELS = f"product_id string, stock {STOCK_TYPE}, min_stock decimal(12,2), is_low boolean, deleted boolean"
 
 
 def stock_levels(actions: DataFrame, products: DataFrame, folder: str) -> StreamJob:
     """Stock, minimum and low-stock flag as a replay of the stream by `seq` would leave `products`.
 
-    The floor at zero makes order matter, so a late movement cannot just be added. The stream keeps a ledger
-    with the stock before each movement, rewinds a product to its earliest new movement and replays from there.
-    The work of a batch thus grows with how late its new rows are. A redelivered row rewinds nothing.
+    The floor at zero makes order matter, so a late movement cannot just be added. But any run of movements takes a
+    stock s to max(floor, s + shift), and two runs combine into one of the same form. A product thus needs just two
+    numbers per range of its log, and a batch replays only the ranges that it adds to.
     """
-    spark = actions.sparkSession
-    ledger = BatchTable(
-        spark,
-        f"{folder}/ledger",
-        f"""seq bigint, product_id string, op string, level {STOCK_TYPE}, change {STOCK_TYPE},
-        stock_before {STOCK_TYPE}, stock_after {STOCK_TYPE}""",
-        ("seq",),
-        bucket_by="product_id",
-        ordered_by="seq",
-    )
-    levels = BatchTable(
-        spark,
-        f"{folder}/stock",
-        f"product_id string, stock {STOCK_TYPE}, min_stock decimal(12,2), min_stock_seq bigint, deleted boolean",
-        ("product_id",),
-        bucket_by="product_id",
-    )
-    levels.seed(products.select(F.col("id").alias("product_id"), "stock", "min_stock", F.lit(False).alias("deleted")))
+    levels = ParquetSink(actions.sparkSession, f"{folder}/stock", _LEVELS)
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        arrived = product_entries(batch)
-        movements = materialize(ledger.unseen(arrived.where(is_movement()), ["seq"], batch_id))
-        news = materialize(_news_per_product(movements.unionByName(arrived.where(~is_movement()))))
-        touched = materialize(levels.read_matching(news.select("product_id"), batch_id).join(news, "product_id"))
-        replayed = ledger.write(_rewind_and_replay(touched, movements, ledger, batch_id), batch_id)
-        levels.write(_new_levels(touched, replayed), batch_id)
+    def on_batch(changed: DataFrame, batch_id: int) -> None:
+        known = changed.where("effect.is_stored").select(F.col("key").alias("product_id"), "effect.*")
+        levels.write(known.withColumnRenamed("floor", "stock").withColumn("is_low", is_low()), batch_id)
 
     def result() -> DataFrame:
-        remaining = levels.read().where(~F.col("deleted"))
-        return remaining.select("product_id", "stock", "min_stock", is_low().alias("is_low"))
-
-    return StreamJob(actions.drop("line_id", "name", "sku", "status", "note"), folder, on_batch, result)
+        return levels.read_latest("product_id").where(~F.col("deleted")).drop("deleted")
 
-
-def _news_per_product(arrived: DataFrame) -> DataFrame:
-    return arrived.groupBy("product_id").agg(
-        F.min(F.when(is_movement(), F.col("seq"))).alias("rewind_seq"),
-        F.max(F.when(F.col("min_stock").isNotNull(), F.struct("seq", "min_stock"))).alias("new_minimum"),
-        F.bool_or(has_op(DELETE)).alias("new_delete"),
+    change, level = stock_change(), F.when(has_op(UPDATE), F.col("stock"))
+    effect = _effect(
+        floor=F.when(change.isNotNull(), 0).otherwise(level),
+        shift=F.when(level.isNull(), F.zeroifnull(change)),
+        min_stock=F.when(has_op(UPDATE), F.col("min_stock")),
+        is_stored=F.lit(False),
+        deleted=has_op(DELETE),
     )
+    opening = _effect(F.col("stock"), F.lit(None), F.col("min_stock"), is_stored=F.lit(True), deleted=F.lit(False))
+    relevant = actions.where(has_op(UPDATE, DELETE) | change.isNotNull())
+    effects = relevant.select(F.col("product_id").alias("key"), "seq", effect)
+    openings = products.select(F.col("id").alias("key"), opening)
+    return StreamJob(replay_by_key(effects, openings, _then, folder, on_batch), result)
 
 
-def _rewind_and_replay(touched: DataFrame, movements: DataFrame, ledger: BatchTable, batch_id: int) -> DataFrame:
-    """The ledger rows of each touched product from its `rewind_seq` on, with the new `movements` merged in."""
-    rewinds = touched.select("product_id", F.col("rewind_seq").alias("since")).dropna()
-    undone = materialize(ledger.read_since(rewinds, batch_id))
-    rewound = undone.groupBy("product_id").agg(F.min_by("stock_before", "seq").alias("rewound_stock"))
-    openings = touched.join(rewound, "product_id", "left").select(
-        "product_id", F.coalesce("rewound_stock", "stock").alias("level")
-    )
-    to_replay = undone.select(*_MOVEMENT).unionByName(movements.select(*_MOVEMENT))
-    return replay_stock(openings, to_replay).where(~has_op(STORED))
+def _effect(floor: Column, shift: Column, min_stock: Column, is_stored: Column, deleted: Column) -> Column:
+    """Null stands for minus infinity: without a `shift` the stock is overwritten, and without a `floor` not raised."""
+    return F.struct(
+        floor.cast(STOCK_TYPE).alias("floor"),
+        shift.cast(STOCK_TYPE).alias("shift"),
+        min_stock.alias("min_stock"),
+        is_stored.alias("is_stored"),
+        deleted.alias("deleted"),
+    ).alias("effect")
 
 
-def _new_levels(touched: DataFrame, replayed: DataFrame) -> DataFrame:
-    """The minimum and the delete need no replay: the highest seq wins, and a delete is for good."""
-    closing = replayed.groupBy("product_id").agg(F.max_by("stock_after", "seq").alias("closing_stock"))
-    minimum = F.greatest(F.struct(F.col("min_stock_seq").alias("seq"), "min_stock"), "new_minimum")
-    return touched.join(closing, "product_id", "left").select(
-        "product_id",
-        F.coalesce("closing_stock", "stock").alias("stock"),
-        minimum["min_stock"].alias("min_stock"),
-        minimum["seq"].alias("min_stock_seq"),
-        (F.col("deleted") | F.col("new_delete")).alias("deleted"),
+def _then(earlier: Column, later: Column) -> Column:
+    return _effect(
+        floor=F.greatest(later["floor"], earlier["floor"] + later["shift"]),
+        shift=earlier["shift"] + later["shift"],
+        min_stock=F.coalesce(later["min_stock"], earlier["min_stock"]),
+        is_stored=earlier["is_stored"] | later["is_stored"],
+        deleted=earlier["deleted"] | later["deleted"],
     )

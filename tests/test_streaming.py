@@ -1,6 +1,7 @@
 """Streams that are stopped, crash or see rows again must end where an undisturbed batch job would."""
 
 import math
+import random
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -9,11 +10,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelfcast.plans import demand_sql, sales_sql, serving, streams, streams_sql
-from shelfcast.sources.schemas import STORE_ORDERS
-from shelfcast.sources.tables import read_table
-from shelfcast.streaming.batch_table import BatchTable
-from shelfcast.streaming.feeds import StreamJob, read_feed
+from shelfcast.sources.schemas import INVENTORY_ACTIONS, INVENTORY_PRODUCTS, STORE_ORDERS
+from shelfcast.sources.tables import read_export, read_table
+from shelfcast.streaming import keyed_state
+from shelfcast.streaming.feeds import read_feed
 from shelfcast.streaming.orders import daily_sales
+from shelfcast.streaming.runner import Step, catch_up
+from shelfcast.streaming.sinks import ParquetSink
+from shelfcast.streaming.stock import stock_levels
 from tests import made_up, step_by_step
 from tests.support import assert_same_rows, frame, records, run_sql, tuples, write_file, write_tables
 
@@ -42,22 +46,25 @@ def test_a_crash_between_writing_and_committing_a_batch_does_no_harm(spark, tmp_
     def deliver(part):
         write_file(live / f"{feed}.parquet" / f"part-{part}.parquet", feed, rows[part::3])
 
-    handle, handled = StreamJob._handle, []
+    handle, handled = Step._handle, {}
 
-    def crash_once(self, batch, batch_id):
+    def crash_once_per_step(self, batch, batch_id):
         handle(self, batch, batch_id)
-        handled.append(batch_id)
-        if handled == [0, 1]:
+        is_follower = self.checkpoint.endswith("keys")
+        handled.setdefault(is_follower, []).append(batch_id)
+        if batch_id == (0 if is_follower else 1) and handled[is_follower].count(batch_id) == 1:
             raise RuntimeError("simulated crash")
 
-    monkeypatch.setattr(StreamJob, "_handle", crash_once)
+    monkeypatch.setattr(Step, "_handle", crash_once_per_step)
+    monkeypatch.setattr(keyed_state, "SEQ_RANGE_BITS", 9)
     deliver(0)
     deliver(1)
-    with pytest.raises(StreamingQueryException, match="simulated crash"):
-        job(spark, str(live), out)
+    while 1 not in handled.get(False, []) or (Path(out, "parts").exists() and True not in handled):
+        with pytest.raises(StreamingQueryException, match="simulated crash"):
+            job(spark, str(live), out)
     deliver(2)
     result = records(job(spark, str(live), out))
-    assert handled == [0, 1, 1, 2]
+    assert sorted(set(handled[False])) == [0, 1, 2] and all(len(set(ids)) < len(ids) for ids in handled.values())
     if expected is None:
         wanted = records(serving.batch_forecast(spark, complete, bundle_dir=f"{out}/bundle").select(*result[0]))
     else:
@@ -68,32 +75,29 @@ def test_a_crash_between_writing_and_committing_a_batch_does_no_harm(spark, tmp_
 def test_a_single_file_is_read_in_several_batches_and_only_once(spark, awkward_data, tmp_path):
     first = tuples(streams.stream_sales(spark, awkward_data, str(tmp_path)))
     assert tuples(streams.stream_sales(spark, awkward_data, str(tmp_path))) == first
-    assert len(list((tmp_path / "daily_sales").glob("batch_*"))) == 3
+    assert len(list((tmp_path / "daily_sales").glob("batch=*"))) == 3
 
 
 def test_a_live_stream_can_start_on_an_empty_folder(spark, awkward_data, tmp_path):
     (tmp_path / "store_orders.parquet").mkdir()
     job = daily_sales(read_feed(spark, str(tmp_path), STORE_ORDERS, f"{tmp_path}/out", live=True), f"{tmp_path}/out")
-    query = job.start(processingTime="100 milliseconds")
-    try:
-        query.processAllAvailable()
+    with job.running(every="100 milliseconds") as queries:
+        catch_up(queries)
         assert job.result().isEmpty()
         read_table(spark, awkward_data, STORE_ORDERS).write.mode("append").parquet(STORE_ORDERS.path(tmp_path))
-        # The first call may return on a trigger that listed the folder just before the file appeared.
-        query.processAllAvailable()
-        query.processAllAvailable()
-    finally:
-        query.stop()
+        catch_up(queries)
     assert_same_rows(records(job.result()), run_sql(sales_sql.DAILY_SALES, awkward_data))
 
 
 def test_lines_that_arrive_in_order_rewrite_no_earlier_day(spark, awkward_data, tmp_path):
     lines = sorted(run_sql(demand_sql.CLEAN_LINES, awkward_data), key=lambda line: line["invoice_ts"])
-    data = write_tables(tmp_path, invoice_lines=lines)
-    result = records(streams.stream_demand_history(spark, data, f"{tmp_path}/out"))
-    assert_same_rows(result, run_sql(demand_sql.DEMAND_HISTORY_WITH_WARM_UP, data))
-    rewritten, arrived = (str(*tmp_path.glob(f"out/{table}/batch_2_*")) for table in ("demand_history", "lines"))
-    assert tuples(spark.read.parquet(rewritten), "sale_date")[0] == tuples(spark.read.parquet(arrived), "sale_date")[0]
+    last_lines = [line for line in lines[-200:] if line["stock_code"] is not None]
+    for name, delivery in (("first", lines[:-200]), ("second", last_lines)):
+        write_file(tmp_path / "invoice_lines.parquet" / f"{name}.parquet", "invoice_lines", delivery)
+        result = streams.stream_demand_history(spark, str(tmp_path), f"{tmp_path}/out")
+    assert_same_rows(records(result), run_sql(demand_sql.DEMAND_HISTORY_WITH_WARM_UP, awkward_data))
+    rewritten = spark.read.parquet(f"{tmp_path}/out/demand_history/batch=1")
+    assert tuples(rewritten, "sale_date")[0] == (last_lines[0]["invoice_ts"].date(),)
 
 
 def test_a_huge_or_infinite_amount_leaves_the_board_with_its_order(spark, tmp_path):
@@ -112,66 +116,58 @@ def test_a_huge_or_infinite_amount_leaves_the_board_with_its_order(spark, tmp_pa
     ]
 
 
-def test_repeats_are_recognised_at_any_distance(spark, tmp_path):
-    schema = "day date, line int"
-    table = BatchTable(spark, str(tmp_path), schema, bucket_by="line", ordered_by="unix_date(day)")
-    old, new = [(date.min, 1), (date(2024, 1, 1), 1)], [(date.min, 2), (date.max, 1)]
-    table.write(frame(spark, schema, old), 0)
-    table.write(frame(spark, schema, new), 1)
-    again = frame(spark, schema, old + new + new)
-    assert tuples(table.unseen(again, ["day", "line"], before=1)) == new
-    assert table.unseen(again, ["day", "line"], before=2).isEmpty()
-
-
-def test_a_keyed_table_upserts_travels_back_and_compacts(spark, tmp_path):
+def test_a_sink_upserts_and_a_repeated_batch_replaces_itself(spark, tmp_path):
     schema = "key string, value int"
-    table = BatchTable(spark, str(tmp_path), schema, ("key",), compact_after=3)
+    table = ParquetSink(spark, f"{tmp_path}/table", schema)
     assert table.read().isEmpty()
-    table.seed(frame(spark, schema, [("kept", 0), ("changed", 0)]))
-    for batch_id in range(4):
-        table.write(frame(spark, schema, [("changed", batch_id)]), batch_id)
-    table.write(frame(spark, schema, [("changed", None)]), 3)
-    table.seed(frame(spark, schema, [("too late", 0)]))
-    assert tuples(table.read()) == [("changed", None), ("kept", 0)]
-    assert tuples(table.read(before=2)) == [("changed", 1), ("kept", 0)]
-    assert [batch_id for batch_id, _ in opened(table.read())] == [-1, 2, 3]
-
-
-def opened(rows):
-    """The batch and bucket of each folder that `rows` are read from."""
-    folders = {Path(path).parent for path in rows.inputFiles()}
-    return sorted((int(folder.parent.name.split("_")[1]), folder.name) for folder in folders)
-
+    table.write(frame(spark, schema, [("kept", 0), ("changed", 0)]), 0)
+    table.write(frame(spark, schema, [("changed", 1), ("taken back", 1)]), 1)
+    table.write(frame(spark, schema, [("changed", None)]), 1)
+    assert tuples(table.read_latest("key")) == [("changed", None), ("kept", 0)]
+    assert tuples(table.read_batch(0)) == [("changed", 0), ("kept", 0)]
 
-def test_live_folders_stay_few_and_a_batch_opens_only_those_that_can_hold_its_rows(spark, tmp_path):
-    table = BatchTable(spark, str(tmp_path), "id long, key long", bucket_by="key", ordered_by="id", compact_after=4)
 
-    def rows(start, end):
-        return spark.range(start, end, numPartitions=1).selectExpr("id", "id % 2 AS key")
+def test_a_stream_does_not_resume_without_its_table(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="resumes at batch 3"):
+        ParquetSink(spark, f"{tmp_path}/gone", "id long").write(spark.range(1), 3)
 
-    for batch_id in range(50):
-        table.write(rows(10 * batch_id, 10 * batch_id + 10), batch_id)
-        assert len(opened(table.read())) <= 2 * 3 * 3
-    assert tuples(table.read(), "id") == list(zip(range(500)))
 
-    late_and_new = table.unseen(rows(170, 171).union(rows(500, 510)), ["id"], before=50)
-    assert late_and_new.count() == 10 and [batch_id for batch_id, _ in opened(late_and_new)] == [31]
-    one_key = table.read_matching(rows(0, 1).select("key"))
-    assert one_key.count() == 250 and 2 * len(opened(one_key)) == len(opened(table.read()))
-    recent = table.read_since(rows(484, 485).withColumnRenamed("id", "since"), before=50)
-    assert recent.count() == 8 and [batch_id for batch_id, _ in opened(recent)] == [48, 49]
+def adjustment(seq, product, quantity):
+    return {"seq": seq, "op": "adjust", "product_id": product, "quantity": Decimal(quantity)}
 
 
-def test_a_redelivered_movement_rewinds_nothing(spark, tmp_path):
-    moves = [{"seq": seq, "op": "adjust", "product_id": "p", "quantity": Decimal(1)} for seq in range(21)]
-    write_file(tmp_path / "inventory_products.parquet", "inventory_products", [{"id": "p"}])
+def test_a_redelivered_movement_changes_nothing(spark, tmp_path):
+    moves = [adjustment(seq, "pq"[seq // 20], 1) for seq in range(21)]
+    write_file(tmp_path / "inventory_products.parquet", "inventory_products", [{"id": "p"}, {"id": "q"}])
     for name, delivery in (("first", moves[:20]), ("second", [moves[0], moves[20]])):
         write_file(tmp_path / "inventory_actions.parquet" / f"{name}.parquet", "inventory_actions", delivery)
         levels = streams.stream_stock(spark, str(tmp_path), f"{tmp_path}/out")
-    assert tuples(levels, "stock") == [(21,)]
-    assert tuples(spark.read.parquet(str(*tmp_path.glob("out/ledger/batch_1_*"))), "seq") == [(20,)]
-
-
-def test_a_stream_does_not_resume_without_its_state(spark, tmp_path):
-    with pytest.raises(FileNotFoundError, match="resumes at batch 3"):
-        BatchTable(spark, str(tmp_path), "id long").write(spark.range(1), 3)
+    assert tuples(levels, "product_id", "stock") == [("p", 20), ("q", 1)]
+    assert tuples(spark.read.parquet(f"{tmp_path}/out/stock/batch=1"), "product_id") == [("q",)]
+
+
+def test_a_busy_product_spreads_and_a_small_batch_touches_only_its_own_keys(spark, tmp_path):
+    draw, products, out = random.Random(0), 2000, f"{tmp_path}/out"
+    busy = [adjustment(seq, "0", draw.randint(-9, 9)) for seq in range(-(2**21), 2**21, 701)]
+    others = [adjustment(2**40 + seq, str(seq % products), draw.randint(-9, 9)) for seq in range(2 * len(busy))]
+    late = [busy.pop(17), *(others.pop(place) for place in range(1, 30))]
+    stored = [{"id": str(key), "stock": Decimal(5), "min_stock": Decimal(3)} for key in range(products)]
+    write_file(tmp_path / "inventory_products.parquet", "inventory_products", stored)
+    write_file(tmp_path / "inventory_actions.parquet/backlog.parquet", "inventory_actions", busy + others)
+
+    actions = read_feed(spark, str(tmp_path), INVENTORY_ACTIONS, out, live=True)
+    job = stock_levels(actions, read_export(spark, str(tmp_path), INVENTORY_PRODUCTS), out)
+    with job.running(every="100 milliseconds") as queries:
+        catch_up(queries)
+        write_file(tmp_path / "late.parquet", "inventory_actions", late)
+        spark.read.parquet(f"{tmp_path}/late.parquet").write.mode("append").parquet(INVENTORY_ACTIONS.path(tmp_path))
+        catch_up(queries)
+        states = [[done.stateOperators[0] for done in query.recentProgress if done.numInputRows] for query in queries]
+    for *_, last in states:
+        assert last.numRowsTotal >= products and last.numRowsUpdated == len(late)
+        assert last.customMetrics["rocksdbGetCount"] <= 4 * len(late)
+        assert last.customMetrics["rocksdbTotalBytesReadThroughIterator"] == 0
+    assert_same_rows(records(job.result()), step_by_step.stock_levels(str(tmp_path)))
+    ranges = spark.read.format("statestore").load(f"{out}/checkpoints/parts").where("key.key = '0'")
+    per_task = [count for _, count in tuples(ranges.groupBy("partition_id").count())]
+    assert sum(per_task) > 64 and max(per_task) <= sum(per_task) / 3
