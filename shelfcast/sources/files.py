@@ -24,6 +24,24 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isDirectory()
 
 
+def resolve(spark: SparkSession, folder: str, path: str = ".") -> str:
+    """`path` with its scheme and authority. A relative one is taken from `folder`."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder, path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(location).toString()
+
+
+def names_in(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
+    """The sorted names of the files and folders in `folder` that start with `prefix`."""
+    file_system, location = locate(spark, folder)
+    names = (status.getPath().getName() for status in file_system.listStatus(location))
+    return sorted(name for name in names if name.startswith(prefix))
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def require(spark: SparkSession, what: str, *paths: str) -> None:
     """Fail, naming every one of `paths` that does not exist."""
     missing = [path for path in paths if not exists(spark, path)]
@@ -51,16 +69,6 @@ def copy_folder(spark: SparkSession, source: str, target: str) -> None:
     spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*locate(spark, source), *locate(spark, target), False, settings)
 
 
-def first_line(spark: SparkSession, path: str) -> str | None:
-    """The first line of a text file that is not blank, if there is one. Compressed files are unpacked."""
-    file_system, location = locate(spark, path)
-    codec = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf()).getCodec(location)
-    stream, io = file_system.open(location), spark._jvm.java.io
-    characters = io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8")
-    with closing(io.BufferedReader(characters)) as lines:
-        return next(filter(str.strip, iter(lines.readLine, None)), None)
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     require(spark, "file", path)
     file_system, location = locate(spark, path)

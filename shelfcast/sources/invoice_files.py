@@ -1,19 +1,22 @@
-"""Invoice lines as the billing system exports them: UTF-8 CSV files with a header."""
+"""Invoice lines as the billing system exports them: UTF-8 CSV files with a header.
+
+Only executors open the files. A first pass over their raw lines finds each file's header, so that every unusable
+file is known before anything is loaded. Files with the same header are then parsed by one scan.
+"""
 
-import csv
 import re
-from collections import defaultdict
-from functools import partial, reduce
+from functools import reduce
+from operator import or_
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import nan_to_null, whole_number
-from shelfcast.runtime import concurrently
+from shelfcast.runtime import materialize, records_table
 from shelfcast.sources import files
 from shelfcast.sources.results import STRICT_CSV
-from shelfcast.sources.tables import require_columns
+from shelfcast.sources.tables import MissingColumnsError, require_columns
 
 # The header of an export, and the table column that each field becomes.
 EXPORT_COLUMNS = {
@@ -26,52 +29,115 @@ EXPORT_COLUMNS = {
     "CustomerID": "customer_id",
     "Country": "country",
 }
-_BYTE_ORDER_MARK = "\ufeff"
+_FILES_NAMED_IN_AN_ERROR = 10
+_CSV_FIELD = r',("(?:[^"]|"")*+"|[^,]*)'
 
 
 def read_invoice_files(spark: SparkSession, path: str) -> DataFrame:
     """Typed invoice lines from a CSV file or a folder of them, with nothing cleaned away.
 
-    Each file's columns are found by name, in any order, and further ones are ignored.
-    Empty text and a NaN price become null. A value that does not fit its type fails the job that reads it.
+    Each file's columns are found by name, in any order, and further ones are ignored. Empty text and a NaN price
+    become null. A value that does not fit its type fails the job that reads it, naming its file.
     Quoted line breaks keep Spark from splitting a file, so a large export should come as many files.
     """
-    files.require(spark, "invoice export", path)
-    scans = [_read_alike(spark, header, names) for header, names in _files_by_header(spark, path).items()]
-    text = reduce(DataFrame.unionByName, scans)
-    typed = {
-        "Quantity": whole_number(F.col("Quantity")),
-        "InvoiceDate": F.col("InvoiceDate").try_cast("timestamp_ntz"),
-        "UnitPrice": F.col("UnitPrice").try_cast("double"),
-        "CustomerID": whole_number(F.col("CustomerID")),
+    headers = _headers(spark, path)
+    _require_usable(headers, path)
+    checked = {
+        field: F.when(F.col(field).isNotNull(), F.coalesce(value, F.raise_error(_complaint(field, F.col("file")))))
+        for field, value in _typed_fields().items()
     }
     return (
-        text.withColumns({field: _or_fail(field, value) for field, value in typed.items()})
+        _fields(spark, path, headers, "FAILFAST")
+        .withColumns(checked)
         .select(*(F.col(field).alias(name) for field, name in EXPORT_COLUMNS.items()))
         .withColumn("unit_price", nan_to_null(F.col("unit_price")))
     )
 
 
-def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
-    """The files in groups that one scan can read. Files without any line are left out."""
-    names = sorted(unquote(uri) for uri in spark.read.text(path).inputFiles())
-    groups = defaultdict(list)
-    for name, header in zip(names, concurrently(spark, *(partial(files.first_line, spark, name) for name in names))):
-        if header:
-            groups[tuple(*csv.reader([header.removeprefix(_BYTE_ORDER_MARK)]))].append(name)
-    if not groups:
+def inspect_invoice_files(spark: SparkSession, path: str) -> DataFrame:
+    """One row per `file` that has any line, with everything in it that would fail `read_invoice_files`.
+
+    That is its `missing_columns`; and if there are none, how many of its `lines` are `bad_lines`, with an `example`.
+    """
+    headers = _headers(spark, path)
+    typed = _typed_fields()
+    misfits = (F.when(F.col(field).isNotNull() & typed[field].isNull(), _complaint(field)) for field in typed)
+    problem = F.coalesce(F.when(F.col("malformed").isNotNull(), "A line does not match the header"), *misfits)
+    counts = (
+        _fields(spark, path, headers, "PERMISSIVE")
+        .select("file", problem.alias("problem"))
+        .groupBy("file")
+        .agg(F.count("*").alias("lines"), F.count("problem").alias("bad_lines"), F.min("problem").alias("example"))
+    )
+    is_readable = F.size("missing_columns") == 0
+    return headers.join(counts, "file", "left").select(
+        "file",
+        (is_readable & F.col("example").isNull()).alias("loadable"),
+        "missing_columns",
+        *(F.when(is_readable, F.zeroifnull(name)).alias(name) for name in ("lines", "bad_lines")),
+        "example",
+    )
+
+
+def _headers(spark: SparkSession, path: str) -> DataFrame:
+    """Each `file` that has any line, with the names in its `header` and its `missing_columns`."""
+    files.require(spark, "invoice export", path)
+    line = F.col("value")
+    # Only a line that names a column keeps its text, so a task reduces its part of a file to a row or two.
+    lines = spark.read.text(path).where((F.col("_metadata.file_block_start") == 0) & line.rlike(r"\S"))
+    candidates = lines.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.when(reduce(or_, map(line.contains, EXPORT_COLUMNS)), line).otherwise("").alias("text"),
+        F.monotonically_increasing_id().alias("number"),
+    )
+    firsts = candidates.groupBy("file", "text").agg(F.min("number").alias("number")).groupBy("file")
+    names = F.transform(
+        F.regexp_extract_all(F.concat(F.lit(","), F.min_by("text", "number")), F.lit(_CSV_FIELD)),
+        lambda name: F.regexp_replace(name, r'\A"(.*)"\z', "$1"),
+    )
+    missing = F.array_except(F.lit(list(EXPORT_COLUMNS)), "header")
+    return materialize(firsts.agg(names.alias("header")).withColumn("missing_columns", missing))
+
+
+def _require_usable(headers: DataFrame, path: str) -> None:
+    is_unusable = F.size("missing_columns") > 0
+    count, unusable = headers.agg(F.count("*"), F.count_if(is_unusable)).first()
+    if not count:
         require_columns([], EXPORT_COLUMNS, path)
-    return groups
+    if unusable:
+        named = headers.where(is_unusable).orderBy("file").take(_FILES_NAMED_IN_AN_ERROR)
+        complaints = (f"{unquote(row.file)} lacks the columns: {', '.join(row.missing_columns)}" for row in named)
+        raise MissingColumnsError("\n".join([f"{unusable} of {count} files cannot be loaded.", *complaints]))
+
 
+def _fields(spark: SparkSession, path: str, headers: DataFrame, mode: str) -> DataFrame:
+    """The lines of the files with a usable header, as text: their `file`, their fields and, if `malformed`, all."""
+    places = F.array(*(F.array_position("header", field) - 1 for field in EXPORT_COLUMNS))
+    laid_out = headers.select("file", F.size("header").alias("width"), places.alias("places"))
+    layouts, scans = laid_out.drop("file").distinct().collect(), []
+    for width, own_places in (layout for layout in layouts if min(layout.places) >= 0):
+        paths = [path]
+        if len(layouts) > 1:
+            alike = laid_out.where((F.col("width") == width) & (F.col("places") == F.lit(own_places)))
+            paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(row.file)) for row in alike.select("file").collect()]
+        by_place = ", ".join([*(f"field_{place} string" for place in range(width)), "malformed string"])
+        options = STRICT_CSV | {"mode": mode, "enforceSchema": True, "columnNameOfCorruptRecord": "malformed"}
+        text = spark.read.options(**options, columnPruning=False).csv(paths, by_place)
+        named = (F.col(f"field_{place}").alias(field) for field, place in zip(EXPORT_COLUMNS, own_places))
+        scans.append(text.select(F.col("_metadata.file_path").alias("file"), *named, "malformed"))
+    nothing = ", ".join(f"{name} string" for name in ("file", *EXPORT_COLUMNS, "malformed"))
+    return reduce(DataFrame.unionByName, scans) if scans else records_table(spark, [], nothing)
 
-def _read_alike(spark: SparkSession, header: tuple[str, ...], names: list[str]) -> DataFrame:
-    require_columns(header, EXPORT_COLUMNS, names[0])
-    without_wildcards = [re.sub(r"[][{}*?\\]", r"\\\g<0>", name) for name in names]
-    by_place = ", ".join(f"field_{place} string" for place in range(len(header)))
-    text = spark.read.options(**STRICT_CSV).csv(without_wildcards, by_place, enforceSchema=True)
-    return text.select(*(F.col(f"field_{header.index(field)}").alias(field) for field in EXPORT_COLUMNS))
+
+def _typed_fields() -> dict[str, Column]:
+    """The fields that are not text, converted; null where that fails."""
+    return {
+        "Quantity": whole_number(F.col("Quantity")),
+        "InvoiceDate": F.col("InvoiceDate").try_cast("timestamp_ntz"),
+        "UnitPrice": F.col("UnitPrice").try_cast("double"),
+        "CustomerID": whole_number(F.col("CustomerID")),
+    }
 
 
-def _or_fail(field: str, value: Column) -> Column:
-    complaint = F.concat(F.lit(f"{field} cannot hold the value "), F.col(field))
-    return F.when(F.col(field).isNotNull(), F.coalesce(value, F.raise_error(complaint)))
+def _complaint(field: str, *file: Column) -> Column:
+    return F.concat_ws(" in ", F.concat(F.lit(f"{field} cannot hold the value "), F.col(field)), *file)

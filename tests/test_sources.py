@@ -1,5 +1,6 @@
 """Readers, writers and the shared folder."""
 
+import gzip
 import math
 from datetime import datetime
 from decimal import Decimal
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from shelfcast import runtime
-from shelfcast.plans.demand import ingest_invoice_files
+from shelfcast.plans.demand import check_invoice_files, ingest_invoice_files
 from shelfcast.sources import files
 from shelfcast.sources.catalog_seed import seed_catalog
 from shelfcast.sources.database import read_database_table, uuid_ranges
@@ -120,6 +121,33 @@ def test_files_may_order_their_columns_differently(spark, tmp_path):
     assert first == second
 
 
+def test_every_file_is_inspected_without_failing(spark, tmp_path):
+    # All but the first two files are corrupted on purpose.
+    line, quoted = "1,a,Country,1,2024-01-02 03:04:05,2,3,c", ",".join(f'"{name}"' for name in EXPORT_COLUMNS)
+    (tmp_path / "a.csv.gz").write_bytes(gzip.compress(f'\n,"x,""y",{quoted}\n,,{line}\n'.encode()))
+    texts = {
+        "b": HEADER,
+        "c": "\n".join([HEADER, line, line.replace(",2,", ",two,"), line.replace("01-02", "13-02")]),
+        "d": f"{HEADER}\n{line},surplus\n{line}",
+        "e": f"{HEADER.replace('Quantity', 'quantity')}\n{line}",
+        "f": f"no header\n{HEADER}",
+    }
+    for name, text in texts.items():
+        (tmp_path / f"{name}.csv").write_text(text)
+    assert [row[1:] for row in tuples(check_invoice_files(spark, str(tmp_path)))] == [
+        (True, [], 1, 0, None),
+        (True, [], 0, 0, None),
+        (False, [], 3, 2, "InvoiceDate cannot hold the value 2024-13-02 03:04:05"),
+        (False, [], 2, 1, "A line does not match the header"),
+        (False, ["Quantity"], None, None, None),
+        (False, list(EXPORT_COLUMNS), None, None, None),
+    ]
+    with pytest.raises(MissingColumnsError, match=r"2 of 6 files(?s:.*)e.csv lacks the columns: Quantity\n.*f.csv"):
+        read_invoice_files(spark, str(tmp_path))
+    with pytest.raises(Exception, match="UnitPrice cannot hold the value two in .*c.csv"):
+        read_invoice_files(spark, f"{tmp_path}/c.csv").collect()
+
+
 @pytest.mark.parametrize("scheme", ["file", "viewfs"])
 def test_a_document_is_replaced_by_a_rename(spark, tmp_path, scheme):
     spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{scheme}.link./docs", tmp_path.as_uri())
