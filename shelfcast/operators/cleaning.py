@@ -4,11 +4,12 @@ import math
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import nan_to_null, sum_or_zero
 from shelfcast.functions.rules import first_failure
+from shelfcast.runtime import records_table
 
 REQUIRED_VALUES = ("description", "customer_id", "unit_price", "invoice_ts", "quantity")
 CANCELLATION_PREFIX = "C"
@@ -57,17 +58,37 @@ def graded_clean(graded: DataFrame) -> DataFrame:
 
 def audit(graded: DataFrame) -> DataFrame:
     """The rows that each rule removes, out of all raw rows, and the nulls of each column, out of the distinct rows."""
+    return _as_measures(graded.agg(*_counts(graded)))
+
+
+class AuditedLines:
+    """Graded `rows` that count themselves while they are first written, so that their `audit` takes no second pass.
+
+    They can be filtered and narrowed on the way, which spares a job that keeps only clean lines storing the others.
+    """
+
+    def __init__(self, graded: DataFrame) -> None:
+        self._counted, self._names = Observation(), graded.agg(*_counts(graded)).columns
+        self.rows = graded.observe(self._counted, *_counts(graded))
+
+    def audit(self) -> DataFrame:
+        """The `audit` of all rows. It waits for their write."""
+        schema = ", ".join(f"{name} bigint" for name in self._names)
+        return _as_measures(records_table(self.rows.sparkSession, [self._counted.get], schema))
+
+
+def _counts(graded: DataFrame) -> list[Column]:
     copies = F.col("grade.copies")
-    removals = {"raw": sum_or_zero(copies), "duplicates": sum_or_zero(copies - 1)}
-    removals |= {fate: F.count_if(F.col("grade.fate") == fate) for fate in ("incomplete", "invalid", "clean")}
-    nulls = {f"null_{name}": F.count_if(f"grade.missing.{name}") for name in graded.select("grade.missing.*").columns}
-    totals = graded.agg(
-        F.count("*").alias("distinct_rows"), *(count.alias(name) for name, count in (removals | nulls).items())
-    )
+    counts = {"distinct_rows": F.count("*"), "raw": sum_or_zero(copies), "duplicates": sum_or_zero(copies - 1)}
+    counts |= {fate: F.count_if(F.col("grade.fate") == fate) for fate in ("incomplete", "invalid", "clean")}
+    counts |= {f"null_{name}": F.count_if(f"grade.missing.{name}") for name in graded.select("grade.missing.*").columns}
+    return [count.alias(name) for name, count in counts.items()]
+
 
-    def measure(name: str, whole: str) -> Column:
-        percent = F.zeroifnull(F.try_divide(100.0 * F.col(name), F.col(whole)))
+def _as_measures(counts: DataFrame) -> DataFrame:
+    def measure(name: str) -> Column:
+        whole = F.col("distinct_rows" if name.startswith("null_") else "raw")
+        percent = F.zeroifnull(F.try_divide(100.0 * F.col(name), whole))
         return F.struct(F.lit(name).alias("measure"), F.col(name).alias("row_count"), percent.alias("percent"))
 
-    measures = [measure(name, "raw") for name in removals] + [measure(name, "distinct_rows") for name in nulls]
-    return totals.select(F.inline(F.array(*measures)))
+    return counts.select(F.inline(F.array(*map(measure, counts.drop("distinct_rows").columns))))

@@ -14,7 +14,7 @@ from shelfcast.plans.inputs import read_clean_lines, read_feature_keys, read_fea
 from shelfcast.runtime import concurrently, materialize, new_folder
 from shelfcast.sources import files
 from shelfcast.sources.feature_files import export_splits, load_state, save_features, save_state
-from shelfcast.sources.invoice_files import read_invoice_files
+from shelfcast.sources.invoice_files import inspect_invoice_files, read_invoice_files
 from shelfcast.sources.results import write_csv, write_table
 from shelfcast.sources.schemas import INVOICE_LINES, STORE_PRODUCTS
 from shelfcast.sources.tables import read_table
@@ -26,16 +26,22 @@ def ingest_invoice_files(spark: SparkSession, data_dir: str, out_dir: str | None
     return write_table(read_invoice_files(spark, data_dir), INVOICE_LINES.path(out_dir))
 
 
+def check_invoice_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each exported invoice CSV file whether it would load: missing columns, lines and bad lines."""
+    return inspect_invoice_files(spark, data_dir)
+
+
 def clean_invoice_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save the invoice lines without repeats, gaps, cancellations and non-positive amounts, and what was removed.
 
     Every distinct line is written once, into the folder of its fate: the clean ones to `lines/fate=clean`.
     """
     out_dir = out_dir or new_folder(spark, "cleaning")
-    graded = read_graded_lines(spark, data_dir).withColumn("fate", F.col("grade.fate"))
-    saved = write_table(graded, f"{out_dir}/lines", partition_by="fate")
-    write_csv(cleaning.audit(saved), f"{out_dir}/cleaning_audit")
-    return saved.where(F.col("fate") == "clean").drop("fate", "grade")
+    graded = cleaning.AuditedLines(read_graded_lines(spark, data_dir))
+    lines = graded.rows.select("*", "grade.copies", "grade.fate").drop("grade")
+    saved = write_table(lines, f"{out_dir}/lines", partition_by="fate")
+    write_csv(graded.audit(), f"{out_dir}/cleaning_audit")
+    return saved.where(F.col("fate") == "clean").drop("copies", "fate")
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,9 +74,10 @@ def prepare_demand_features(
     """
     out_dir = out_dir or new_folder(spark, "features")
     split_ends = splits.split_ends(train_share, validation_share)
-    used = ("stock_code", "invoice_ts", "quantity", "unit_price", "country", "grade")
-    graded = materialize(read_graded_lines(spark, data_dir).select(*used))
-    history = materialize(demand.with_full_history(demand.daily_demand(cleaning.graded_clean(graded))))
+    used = ("stock_code", "invoice_ts", "quantity", "unit_price", "country")
+    graded = cleaning.AuditedLines(read_graded_lines(spark, data_dir))
+    clean = materialize(cleaning.graded_clean(graded.rows).select(*used))
+    history = materialize(demand.with_full_history(demand.daily_demand(clean)))
     features = build_features(history, fit_on_train, split_ends)
     quality.require_quality(features.rows, (TARGET, *FEATURES), value_sources(history, features.state))
 
@@ -82,7 +89,7 @@ def prepare_demand_features(
     rows, *_ = concurrently(
         spark,
         save,
-        lambda: write_csv(cleaning.audit(graded), f"{out_dir}/cleaning_audit"),
+        lambda: write_csv(graded.audit(), f"{out_dir}/cleaning_audit"),
         lambda: write_csv(iqr_profile(history, ["unit_price"]), f"{out_dir}/price_outliers"),
     )
     return rows

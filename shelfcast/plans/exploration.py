@@ -38,12 +38,12 @@ def line_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def explore_invoice_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Describe every numeric variable of the inliers, and save them with reports on nulls and outliers."""
     out_dir = out_dir or new_folder(spark, "exploration")
-    graded = materialize(read_graded_lines(spark, data_dir))
-    lines = with_line_features(cleaning.graded_clean(graded))
+    graded = cleaning.AuditedLines(read_graded_lines(spark, data_dir))
+    lines = with_line_features(materialize(cleaning.graded_clean(graded.rows)))
     profile, _ = concurrently(
         spark,
         lambda: write_report(outliers.iqr_profile(lines, AMOUNTS), f"{out_dir}/outlier_profile"),
-        lambda: write_csv(cleaning.audit(graded), f"{out_dir}/cleaning_audit"),
+        lambda: write_csv(graded.audit(), f"{out_dir}/cleaning_audit"),
     )
     inliers = lines.where(~Fences.from_profile(profile).is_outlier())
     statistics, _ = concurrently(

@@ -16,8 +16,18 @@ from shelfcast.plans.inputs import read_clean_lines
 from shelfcast.runtime import materialize, records_table
 from shelfcast.sources.feature_files import load_features
 from shelfcast.sources.schemas import INVOICE_LINES
-from shelfcast.sources.tables import MissingColumnsError
-from tests.support import frame, read_csv, read_json, read_records, records, run_sql, tuples, write_tables
+from shelfcast.sources.tables import MissingColumnsError, read_table
+from tests.support import (
+    assert_same_rows,
+    frame,
+    read_csv,
+    read_json,
+    read_records,
+    records,
+    run_sql,
+    tuples,
+    write_tables,
+)
 
 LINE = {
     "invoice_no": "1",
@@ -220,3 +230,12 @@ def test_split_shares_can_be_chosen(spark, small_data):
     assert (sizes["train"], total - sizes["test"]) == (int(total * 0.5), int(total * 0.8))
     with pytest.raises(ValueError, match="leave one of the three splits nothing"):
         jobs.prepare_demand_features(spark, small_data, train_share=0.9)
+
+
+@pytest.mark.parametrize("data", ["awkward_data", "empty_data"])
+def test_the_audit_taken_while_writing_needs_no_scan_and_equals_the_separate_one(session, data, request):
+    graded = cleaning.grade(read_table(session, request.getfixturevalue(data), INVOICE_LINES))
+    audited = cleaning.AuditedLines(graded)
+    materialize(cleaning.graded_clean(audited.rows).select("quantity"))
+    assert audited.audit().inputFiles() == []
+    assert_same_rows(records(audited.audit()), run_sql(demand_sql.CLEANING_AUDIT, request.getfixturevalue(data)))
