@@ -4,8 +4,8 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from types import ModuleType
-from typing import Any
+from types import ModuleType, UnionType
+from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame
 
@@ -72,8 +72,9 @@ def _option(parameter: inspect.Parameter) -> dict[str, Any]:
     settings = {"default": parameter.default, "help": "default: %(default)s"}
     if parameter.annotation is bool:
         return {**settings, "action": argparse.BooleanOptionalAction}
-    if parameter.annotation == Sequence[str]:
-        return {**settings, "nargs": "+"}
-    if parameter.annotation == str | None:
-        return {**settings, "type": lambda text: text or None, "help": "default: %(default)s; empty text unsets it"}
+    if get_origin(parameter.annotation) is Sequence:
+        return {**settings, "nargs": "+", "type": get_args(parameter.annotation)[0]}
+    if get_origin(parameter.annotation) is UnionType:
+        kind, about = get_args(parameter.annotation)[0], "default: %(default)s; empty text unsets it"
+        return {**settings, "type": lambda text: kind(text) if text else None, "help": about}
     return {**settings, "type": parameter.annotation}

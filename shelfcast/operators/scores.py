@@ -21,6 +21,13 @@ SELECTION_POLICIES = {
 }
 
 
+def significance_level(alpha: float | None) -> float:
+    """`alpha`, checked, or the conventional level."""
+    if alpha is not None and not 0 < alpha < 1:
+        raise ValueError(f"A significance level must lie between 0 and 1, not {alpha}.")
+    return ALPHA if alpha is None else alpha
+
+
 def as_loss(metric: str, value: Column) -> Column:
     """`value` with the sign that makes lower better."""
     return -value if metric in HIGHER_IS_BETTER else value
@@ -71,17 +78,17 @@ def rank_by_mean(scores: DataFrame, metrics: Sequence[str]) -> DataFrame:
     return with_place(summarize(scores, metrics).select("metric", "model", "mean"), [loss, "model"], by=["metric"])
 
 
-def confidence_intervals(scores: DataFrame, metric: str, alpha: float = ALPHA) -> DataFrame:
+def confidence_intervals(scores: DataFrame, metric: str, alpha: float | None = None) -> DataFrame:
     """Each model's mean finite score with its Student interval, and its `place` by that mean."""
     moments = (
         scores.where(is_finite(F.col(metric)))
         .groupBy("model")
         .agg(F.count("*").alias("n"), F.avg(metric).alias("mean"), F.stddev_samp(metric).alias("std"))
     )
-    mean, margin = F.col("mean"), F.col("margin")
+    mean, margin, level = F.col("mean"), F.col("margin"), significance_level(alpha)
     return (
         with_place(moments, [as_loss(metric, mean), "model"])
-        .withColumn("margin", student_t_critical(F.col("n") - 1, alpha) * F.col("std") / F.sqrt("n"))
+        .withColumn("margin", student_t_critical(F.col("n") - 1, level) * F.col("std") / F.sqrt("n"))
         .select("model", "n", "mean", "std", (mean - margin).alias("ci_low"), (mean + margin).alias("ci_high"), "place")
     )
 

@@ -1,6 +1,8 @@
 """Jobs that summarise saved validation scores and test whether the models really differ.
 
-Unless a job says otherwise, it uses each model's latest run, and a block is one product and time fold.
+Unless a job says otherwise, it uses each model's latest run, and a block is one product and time fold. The
+tests are made at 5% unless `alpha` is given; beyond ten models, only a given `alpha` corrects Nemenyi's test for the
+number of pairs.
 """
 
 from collections.abc import Sequence
@@ -8,12 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.forecasting.significance import save_comparison, save_signed_rank_tests
+from shelfcast.forecasting.significance import save_comparison, save_signed_rank_tests, verdicts_by_level
 from shelfcast.functions.numbers import is_finite
 from shelfcast.operators import distribution, friedman, scores, wilcoxon
 from shelfcast.operators.blocks import Blocks
 from shelfcast.operators.demand import PRODUCT_DAY, naive_forecasts
-from shelfcast.operators.scores import ALPHA
 from shelfcast.plans.inputs import read_history
 from shelfcast.runtime import concurrently, materialize, new_folder
 from shelfcast.sources.results import replace_model_results, write_csv, write_json_lines, write_report
@@ -23,6 +24,7 @@ from shelfcast.sources.tables import read_table
 BLOCK = ("stock_code", "fold")
 METRICS = ("mae", "mse", "rmse", "r2", "mape", "loss", "val_loss", "training_time", "epochs_run")
 MATRIX_MODELS = ("additive", "boosted", "factor", "forest", "linear", "smoother")
+LEVELS_IN_PERCENT = (1, 5, 10)
 
 
 def merge_model_results(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -89,37 +91,64 @@ def best_trial_leaderboard(spark: SparkSession, data_dir: str, out_dir: str | No
     return ranked
 
 
-def confidence_intervals(spark: SparkSession, data_dir: str, metric: str = "rmse", alpha: float = ALPHA) -> DataFrame:
+def confidence_intervals(
+    spark: SparkSession, data_dir: str, metric: str = "rmse", alpha: float | None = None
+) -> DataFrame:
     """Rank the models by their mean score and give a confidence interval for each mean."""
     return scores.confidence_intervals(_current_scores(spark, data_dir, metric), metric, alpha)
 
 
-def rank_groups(spark: SparkSession, data_dir: str, metric: str = "rmse") -> DataFrame:
+def rank_groups(spark: SparkSession, data_dir: str, metric: str = "rmse", alpha: float | None = None) -> DataFrame:
     """Rank the models within every block, and group those whose mean ranks cannot be told apart."""
-    return friedman.rank_groups(friedman.friedman_test(_blocks(spark, data_dir, metric)))
+    return friedman.rank_groups(friedman.friedman_test(_blocks(spark, data_dir, metric), alpha=alpha))
 
 
-def nemenyi_pairs(spark: SparkSession, data_dir: str, metric: str = "rmse") -> DataFrame:
+def nemenyi_pairs(spark: SparkSession, data_dir: str, metric: str = "rmse", alpha: float | None = None) -> DataFrame:
     """Find the pairs of models whose mean ranks differ by more than chance allows, if the models differ at all."""
-    return friedman.nemenyi_pairs(friedman.friedman_test(_blocks(spark, data_dir, metric)))
+    return friedman.nemenyi_pairs(friedman.friedman_test(_blocks(spark, data_dir, metric), alpha=alpha))
+
+
+def significance_by_level(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    metric: str = "rmse",
+    percents: Sequence[int] = LEVELS_IN_PERCENT,
+) -> DataFrame:
+    """Save which pairs of models differ at each of several significance levels, with Nemenyi's p-value of each pair."""
+    out_dir = out_dir or new_folder(spark, "comparison")
+    verdicts = verdicts_by_level(_blocks(spark, data_dir, metric), [percent / 100 for percent in percents])
+    percent = F.round(100 * F.col("alpha")).cast("int").alias("alpha_percent")
+    return write_report(verdicts.select(percent, *verdicts.columns[1:]), f"{out_dir}/significance_by_level")
 
 
-def friedman_by_product(spark: SparkSession, data_dir: str, metric: str = "rmse") -> DataFrame:
+def friedman_by_product(
+    spark: SparkSession, data_dir: str, metric: str = "rmse", alpha: float | None = None
+) -> DataFrame:
     """Decide for each product whether the models differ over its folds, and which one to use for it."""
-    tests = friedman.friedman_test(_blocks(spark, data_dir, metric), by=["stock_code"])
+    level = scores.significance_level(alpha)
+    tests = friedman.friedman_test(_blocks(spark, data_dir, metric), by=["stock_code"], alpha=level)
     folds = F.col("blocks").cast("int").alias("folds")
     return tests.select("stock_code", folds, "statistic", "p_value", "significant", "best_model")
 
 
-def wilcoxon_pairs(spark: SparkSession, data_dir: str, out_dir: str | None = None, metric: str = "rmse") -> DataFrame:
+def wilcoxon_pairs(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, metric: str = "rmse", alpha: float | None = None
+) -> DataFrame:
     """Run the signed-rank test for every pair of models, and save the matrices of p-values and of significance."""
-    return save_signed_rank_tests(_blocks(spark, data_dir, metric), out_dir or new_folder(spark, "comparison"))
+    return save_signed_rank_tests(_blocks(spark, data_dir, metric), out_dir or new_folder(spark, "comparison"), alpha)
 
 
-def wilcoxon_by_product(spark: SparkSession, data_dir: str, metric: str = "rmse") -> DataFrame:
-    """Run the small-sample signed-rank test for every pair of models on each product's folds."""
-    tests = wilcoxon.signed_rank_tests(_blocks(spark, data_dir, metric), by=["stock_code"])
-    return tests.withColumn("n", F.col("n").cast("int")).drop("significant", "winner")
+def wilcoxon_by_product(
+    spark: SparkSession, data_dir: str, metric: str = "rmse", alpha: float | None = None
+) -> DataFrame:
+    """Run the small-sample signed-rank test for every pair of models on each product's folds.
+
+    With `alpha`, each row also tells whether the pair is `significant`, and if so its `winner`.
+    """
+    tests = wilcoxon.signed_rank_tests(_blocks(spark, data_dir, metric), by=["stock_code"], alpha=alpha)
+    tests = tests.withColumn("n", F.col("n").cast("int"))
+    return tests.drop("significant", "winner") if alpha is None else tests
 
 
 def effect_sizes(spark: SparkSession, data_dir: str, metric: str = "rmse") -> DataFrame:
@@ -128,7 +157,7 @@ def effect_sizes(spark: SparkSession, data_dir: str, metric: str = "rmse") -> Da
 
 
 def compare_models(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, metric: str = "rmse", alpha: float = ALPHA
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, metric: str = "rmse", alpha: float | None = None
 ) -> DataFrame:
     """Run and save every statistical test, and return one verdict: the best model, and whether the gaps are real."""
     out_dir = out_dir or new_folder(spark, "comparison")

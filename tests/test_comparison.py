@@ -1,18 +1,22 @@
 """The statistical tests on a worked example, their corner cases, and what the jobs save."""
 
 import shutil
+from collections import Counter
+from random import Random
+from statistics import NormalDist
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.forecasting.significance import save_comparison
+from shelfcast.functions.distributions import normal_range_critical
 from shelfcast.operators import friedman, scores, wilcoxon
 from shelfcast.operators.blocks import Blocks
 from shelfcast.operators.demand import NAIVE_FORECASTERS
 from shelfcast.plans import comparison, demand_sql, report
 from tests import by_hand
-from tests.support import frame, read_csv, run_sql, tuples, write_tables
+from tests.support import assert_same_rows, frame, read_csv, records, run_sql, tuples, write_tables
 
 # Published RMSE of six neural networks on five folds. The test results expected below were published with them.
 WORKED_EXAMPLE = {
@@ -189,3 +193,44 @@ def test_a_stricter_alpha_can_withhold_the_verdict(spark, tmp_path):
     rows = [{"run_no": 1, "stock_code": "p"} | row.asDict() for row in long_scores(spark, WORKED_EXAMPLE).collect()]
     verdict = comparison.compare_models(spark, write_tables(tmp_path, fold_scores=rows), alpha=0.001).first()
     assert verdict.p_value < 0.05 and not verdict.significant and verdict.nemenyi_differing == 0
+
+
+def test_the_integrated_critical_values_are_the_published_ones():
+    for models, published in friedman.NEMENYI_Q.items():
+        assert normal_range_critical(models, 0.05) / 2**0.5 == pytest.approx(published, abs=1e-3)
+    # From a table of the studentized range with infinite degrees of freedom.
+    for count, alpha, published in ((3, 0.01, 4.120), (6, 0.10, 3.661), (20, 0.05, 5.012), (100, 0.01, 6.636)):
+        assert normal_range_critical(count, alpha) == pytest.approx(published, abs=1e-3)
+    assert friedman.nemenyi_q(2, 1e-6) == pytest.approx(NormalDist().inv_cdf(1 - 5e-7), rel=1e-9)
+    assert friedman.nemenyi_q(1100, 0.2) == pytest.approx(by_hand.nemenyi_critical(1100, 0.2), rel=1e-9)
+
+
+@pytest.mark.parametrize("models", [2, 6, 7, 10, 11, 50])
+def test_the_critical_value_rises_as_alpha_falls(models):
+    values = [friedman.nemenyi_q(models, alpha) for alpha in (0.5, 0.1, 0.05001, 0.05, 0.04999, 0.01, 1e-4)]
+    assert values == sorted(values) and len(set(values)) >= 6
+
+
+def test_a_smaller_alpha_never_adds_a_pair(spark, small_data):
+    def differing(job, alpha):
+        return set(tuples(job(spark, small_data, alpha=alpha).where("significant"), "model_a", "model_b"))
+
+    assert differing(comparison.nemenyi_pairs, 0.01) <= differing(comparison.nemenyi_pairs, None)
+    assert differing(comparison.wilcoxon_by_product, 0.99) > differing(comparison.wilcoxon_by_product, 0.05)
+    with pytest.raises(ValueError, match="between 0 and 1"):
+        comparison.rank_groups(spark, small_data, alpha=5)
+
+
+def test_levels_can_be_chosen_and_are_corrected_beyond_ten_models(spark, tmp_path):
+    draw = Random(3)
+    rows = [
+        {"model": f"m{number:02}", "run_no": 1, "stock_code": "p", "fold": fold, "rmse": draw.gauss(number, 6)}
+        for number in range(12)
+        for fold in range(25)
+    ]
+    data = write_tables(tmp_path, fold_scores=rows)
+    found = records(comparison.significance_by_level(spark, data, f"{tmp_path}/out", percents=[29, 5, 2, 5]))
+    assert_same_rows(found, by_hand.significance_by_level(data, (2, 5, 29)))
+    differing = Counter(row["alpha_percent"] for row in found if row["nemenyi_significant"])
+    assert 0 < differing[2] <= differing[5] < differing[29]
+    assert len(read_csv(tmp_path / "out" / "significance_by_level")) == 3 * 66
