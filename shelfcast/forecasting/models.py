@@ -4,9 +4,12 @@ A forecaster is one global squared-error regressor for all products. It learns f
 target and an array of `inputs`, which is either the row's own features or a window of earlier rows' features.
 """
 
+import logging
 import time
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Any
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
@@ -21,17 +24,26 @@ from shelfcast.operators.features import FEATURES, TARGET, feature_vector
 from shelfcast.operators.metrics import error_measures
 from shelfcast.operators.sequences import WINDOW_ROWS, sequence_windows
 from shelfcast.operators.splits import SEED
-from shelfcast.runtime import materialize
+from shelfcast.runtime import concurrently
 
 RELOAD_TOLERANCE = 1e-5
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Fit:
-    """A fitted model and the seconds that fitting it took."""
+    """A fitted model, the seconds that it took and, if it can stop early, its train and validation losses."""
 
     model: PipelineModel
     training_time: float
+    losses: Sequence[tuple[float, float]] = ()
+
+    @property
+    def best_iteration(self) -> int:
+        """The first iteration, from 1, with the lowest validation loss. The model is kept as of then."""
+        held_out = [loss for _, loss in self.losses]
+        return held_out.index(min(held_out)) + 1
 
 
 @dataclass(frozen=True)
@@ -54,15 +66,55 @@ class Forecaster:
         if self.window is not None and self.window < 1:
             raise ValueError(f"The window needs at least one row, not {self.window}.")
 
-    def fit(self, examples: DataFrame, overrides: Mapping[str, Any] | None = None) -> Fit:
-        """Fit afresh on all of `examples`. `overrides` take the place of the forecaster's own settings."""
-        estimator = self.estimator(labelCol=TARGET, **{**self.settings, **(overrides or {})})
-        if estimator.hasParam("seed"):
-            estimator.setSeed(SEED)
-        vectors = examples.select(TARGET, array_to_vector(F.col("inputs")).alias("features"))
+    def fit(
+        self, examples: DataFrame, overrides: Mapping[str, Any] | None = None, validation: DataFrame | None = None
+    ) -> Fit:
+        """Fit afresh on all of `examples`. `overrides` take the place of the forecaster's own settings.
+
+        Given `validation` examples, a boosted model stops within its fit at the first tree that raises their loss,
+        and leaves that tree out. Other models ignore them.
+        """
+        estimator, vectors = self._estimator(overrides), _labelled_vectors(examples)
         started = time.perf_counter()
-        model = Pipeline(stages=self._stages(estimator)).fit(vectors)
-        return Fit(model, time.perf_counter() - started)
+        if validation is None or not estimator.hasParam("validationIndicatorCol"):
+            return Fit(Pipeline(stages=self._stages(estimator)).fit(vectors), time.perf_counter() - started)
+        held_out = _labelled_vectors(validation)
+        marked = vectors.withColumn("is_held_out", F.lit(False)).union(held_out.withColumn("is_held_out", F.lit(True)))
+        model = Pipeline(stages=self._stages(estimator.setValidationIndicatorCol("is_held_out"))).fit(marked)
+        seconds, (*choice, trees) = time.perf_counter() - started, model.stages
+        chosen = (PipelineModel(choice).transform(rows) for rows in (vectors, held_out))
+        return Fit(model, seconds, list(zip(*(trees.evaluateEachIteration(rows, "squared") for rows in chosen))))
+
+    def fit_each(
+        self, examples: DataFrame, trials: Sequence[Mapping[str, Any]], skip_failures: bool = False
+    ) -> list[Fit | None]:
+        """One fit for each trial's settings, side by side, from examples that should be `shared_vectors`.
+
+        With `skip_failures`, a fit that fails is logged and gives None.
+        """
+        estimator, fits = self._estimator(), {}
+        grid = [{estimator.getParam(name): value for name, value in settings.items()} for settings in trials]
+        models = Pipeline(stages=self._stages(estimator)).fitMultiple(_labelled_vectors(examples), grid)
+
+        def fit_next() -> None:
+            started = time.perf_counter()
+            try:
+                place, model = next(models)
+            except Exception:
+                if not skip_failures:
+                    raise
+                log.exception("A fit of %s failed", self.name)
+            else:
+                fits[place] = Fit(model, time.perf_counter() - started)
+
+        concurrently(examples.sparkSession, *[fit_next] * len(grid))
+        for place in sorted(set(range(len(trials))) - fits.keys()):
+            log.error("The settings %s of %s are left out", trials[place], self.name)
+        return [fits.get(place) for place in range(len(trials))]
+
+    def _estimator(self, overrides: Mapping[str, Any] | None = None) -> Estimator:
+        estimator = self.estimator(labelCol=TARGET, **{**self.settings, **(overrides or {})})
+        return estimator.setSeed(SEED) if estimator.hasParam("seed") else estimator
 
     def _stages(self, estimator: Estimator) -> list[Estimator | VectorSlicer]:
         if set(self.features) == set(FEATURES):
@@ -85,7 +137,7 @@ _FOREST = (
 )
 _BOOSTED = (
     GBTRegressor,
-    {"maxIter": 30, "maxDepth": 4, "stepSize": 0.2, "minInstancesPerNode": 20},
+    {"maxIter": 30, "maxDepth": 4, "stepSize": 0.2, "minInstancesPerNode": 20, "validationTol": 0.0},
     {"maxDepth": (3, 4, 6), "stepSize": (0.05, 0.1, 0.2)},
 )
 FORECASTERS = {
@@ -120,17 +172,39 @@ def examples_of(features: DataFrame, window: int | None) -> DataFrame:
     return rows.select(*PRODUCT_DAY, "split", "window_start", TARGET, "inputs")
 
 
-def shared_examples(features: DataFrame, forecasters: Iterable[Forecaster]) -> dict[int | None, DataFrame]:
-    """Examples by window length, for jobs that fit many times. Windows take a shuffle, so they are stored once."""
-    windows = {forecaster.window for forecaster in forecasters} - {None}
-    stored = {window: materialize(examples_of(features, window)) for window in windows}
-    return {None: examples_of(features, None), **stored}
+def with_vectors(examples: DataFrame) -> DataFrame:
+    """Add the `inputs` as the MLlib vector `features`, unless it is there."""
+    if "features" in examples.columns:
+        return examples
+    return examples.withColumn("features", array_to_vector(F.col("inputs")))
+
+
+@contextmanager
+def shared_vectors(examples: DataFrame) -> Iterator[DataFrame]:
+    """The examples with vectors in place of their `inputs`, cached for the many fits and scorings inside the block.
+
+    They are built and decoded once. The cache keeps its lineage, so a lost executor's share is just built again.
+    """
+    vectors = with_vectors(examples).drop("inputs").persist()
+    try:
+        vectors.count()
+        yield vectors
+    finally:
+        vectors.unpersist()
+
+
+@contextmanager
+def shared_examples(features: DataFrame, forecasters: Iterable[Forecaster]) -> Iterator[dict[int | None, DataFrame]]:
+    """`shared_vectors` for each window length of the forecasters."""
+    windows = list({forecaster.window for forecaster in forecasters})
+    with ExitStack() as caches:
+        opening = (partial(caches.enter_context, shared_vectors(examples_of(features, window))) for window in windows)
+        yield dict(zip(windows, concurrently(features.sparkSession, *opening)))
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Add the `prediction` for each row's `inputs`. It is not clipped at zero."""
-    vectors = rows.withColumn("features", array_to_vector(F.col("inputs")))
-    return model.transform(vectors).drop("features", "chosen_features")
+    """Add the `prediction` for each row's `inputs` or vector. It is not clipped at zero."""
+    return model.transform(with_vectors(rows)).select(*rows.columns, "prediction")
 
 
 def score(model: PipelineModel, examples: DataFrame) -> dict[str, Any]:
@@ -140,7 +214,9 @@ def score(model: PipelineModel, examples: DataFrame) -> dict[str, Any]:
 
 def score_all(models: Sequence[PipelineModel], examples: DataFrame) -> list[dict[str, Any]]:
     """`score` for each of several models, in one pass over `examples`."""
-    names = [f"prediction_{number}" for number in range(len(models))]
+    if not models:
+        return []
+    names, examples = [f"prediction_{number}" for number in range(len(models))], with_vectors(examples)
     for name, model in zip(names, models):
         examples = predict(model, examples).withColumnRenamed("prediction", name)
     stacked = examples.select(TARGET, F.posexplode(F.array(*names)).alias("number", "prediction"))
@@ -162,3 +238,7 @@ def require_same_predictions(model: PipelineModel, path: str, probe: DataFrame)
     drift = both.agg(F.max(F.abs(F.col("prediction") - F.col("original")))).first()[0]
     if drift is not None and not drift <= RELOAD_TOLERANCE:
         raise RuntimeError(f"The model saved at {path} predicts up to {drift} away from the original.")
+
+
+def _labelled_vectors(examples: DataFrame) -> DataFrame:
+    return with_vectors(examples).select(TARGET, "features")

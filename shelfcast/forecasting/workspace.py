@@ -60,6 +60,9 @@ class Workspace:
     def metrics(self, name: str) -> str:
         return f"{self.root}/models/{name}/metrics.json"
 
+    def loss_history(self, name: str) -> str:
+        return f"{self.root}/models/{name}/loss_history"
+
     def predictions(self, name: str) -> str:
         return f"{self.root}/models/{name}/predictions"
 

@@ -15,7 +15,16 @@ from pyspark.sql import functions as F
 
 from shelfcast.forecasting import learning, training, tuning, validation
 from shelfcast.forecasting.bundle import Bundle, publish
-from shelfcast.forecasting.models import DEFAULT_MODELS, FORECASTERS, examples_of, forecasters_named, score
+from shelfcast.forecasting.models import (
+    DEFAULT_MODELS,
+    FORECASTERS,
+    examples_of,
+    forecasters_named,
+    predict,
+    score,
+    score_all,
+    shared_vectors,
+)
 from shelfcast.forecasting.workspace import Winner, Workspace
 from shelfcast.operators.features import FEATURES
 from shelfcast.operators.quality import FeatureQualityError
@@ -262,6 +271,64 @@ def test_boosted_trees_are_cut_back_to_their_best_step(features):
     assert held_out == pytest.approx(min(loss for _, loss in curve.losses))
 
 
+def test_every_candidate_stops_by_the_rule_and_is_saved_as_of_its_best_step(run, features, table, tmp_path):
+    rows, workspace = run(jobs.train_with_early_stopping).collect(), Workspace(str(tmp_path))
+    assert [row.model for row in rows] == list(DEFAULT_MODELS)
+    for row, window in zip(rows, (None, None, 10)):
+        targets = table[table.groupby(["stock_code", "split"]).cumcount() >= (window or 0)]
+        assert {split: row[f"{split}_rows"] for split in ("train", "validation", "test")} == Counter(targets["split"])
+        assert row.best_iteration == np.argmin(row.validation_loss) + 1
+        assert len(row.train_loss) == len(row.validation_loss) == row.iterations == min(100, row.best_iteration + 10)
+        assert row.validation_mse == min(row.validation_loss) < mse_of_the_mean(targets, ["train"], "validation")
+
+        predicted = predict(PipelineModel.load(workspace.model(row.model)), examples_of(features, window))
+        losses = {split: scores["mse"] for split, scores in training.scores_by_split(predicted).items()}
+        kept = {"train": row.train_loss[row.best_iteration - 1], "validation": row.validation_mse, "test": row.test_mse}
+        assert losses == pytest.approx(kept, rel=1e-9)
+        assert len(read_csv(workspace.loss_history(row.model))) == read_json(workspace.metrics(row.model))["iterations"]
+    winner = min(rows, key=lambda row: row.validation_mse)
+    assert run(serving.publish_model_bundle, model=None).first().model == winner.model
+
+
+def test_stumps_learn_a_step_and_test_rows_play_no_part(features, tmp_path):
+    signal = F.when(F.col("weekday") == 2, 50.0).otherwise(10.0)
+    planted = features.withColumn("quantity", F.when(F.col("split") == "test", 1e6).otherwise(signal))
+    predictions = training.train(learning.STEPWISE_FORECASTERS[1], planted, Workspace(str(tmp_path)))
+    assert predictions.where("split = 'validation' AND abs(quantity - prediction) > 0.01").isEmpty()
+
+
+def test_early_stopping_names_a_model_without_test_rows(spark, features, tmp_path):
+    last_day = features.agg(F.max("sale_date")).first()[0]
+    short = features.where((F.col("split") != "test") | (F.col("sale_date") == last_day))
+    with pytest.raises(RuntimeError, match="Training failed for: sequence"):
+        training.train_all(learning.STEPWISE_FORECASTERS[2:], short, Workspace(str(tmp_path)), splits=["train", "test"])
+
+
+def test_a_boosted_forecaster_stops_within_its_fit_and_saves_its_losses(features, tmp_path):
+    workspace, boosted = Workspace(str(tmp_path)), FORECASTERS["tabular_boosted"]
+    eager = replace(boosted, settings={**boosted.settings, "stepSize": 1.0}, features=["lag_1", "line_count", "day"])
+    training.train(eager, features, workspace)
+    metrics, history = read_json(workspace.metrics(eager.name)), read_csv(workspace.loss_history(eager.name))
+    assert PipelineModel.load(workspace.model(eager.name)).stages[-1].getNumTrees == len(history) < 30
+    assert metrics["best_iteration"] == metrics["iterations"] == len(history)
+    assert min(float(step["validation_loss"]) for step in history) == pytest.approx(metrics["validation"]["mse"])
+
+
+def test_trials_decode_their_examples_once_and_score_like_single_fits(spark, features):
+    decoded, forest = spark.sparkContext.accumulator(0), FORECASTERS["tabular_b"]
+
+    def counted(batches):
+        for batch in batches:
+            decoded.add(len(batch))
+            yield batch
+
+    examples, trials = examples_of(features.where("split = 'train'"), None), [{"maxDepth": 2}, {"maxDepth": 3}]
+    with shared_vectors(examples.mapInArrow(counted, examples.schema)) as vectors:
+        together = score_all([fit.model for fit in forest.fit_each(vectors, trials)], vectors)
+    assert decoded.value == examples.count() and not vectors.is_cached
+    assert together == [pytest.approx(score(forest.fit(examples, settings).model, examples)) for settings in trials]
+
+
 def test_a_bundle_describes_itself_and_is_replaced_whole(spark, run, table, features_dir, tmp_path):
     workspace, feature_set = Workspace(str(tmp_path)), load_features(spark, features_dir)
     with pytest.raises(FileNotFoundError, match="best_model.json"):
