@@ -15,6 +15,9 @@ from shelfcast.operators.skew import lookup
 from shelfcast.operators.timeline import THROUGH, Timeline, highest, latest, total
 from shelfcast.runtime import materialize
 
+# The columns that `merge_statuses` adds to the orders.
+STATUS_HISTORY = ("old_status", "valid_actions", "completions", "last_seq")
+
 
 def vet_status_actions(orders: DataFrame, actions: DataFrame) -> DataFrame:
     """Each status action once, with its `rejection` (null if it applies) and whether it `completes` the order.
@@ -55,10 +58,10 @@ def merge_statuses(orders: DataFrame, changes: DataFrame) -> DataFrame:
     return orders.join(net, "id", "left").withColumns(merged).drop("new")
 
 
-def deduct_completions(
+def completed_units(
     products: DataFrame, orders: DataFrame, changes: DataFrame, once_per_order: bool = False
 ) -> DataFrame:
-    """The catalog less the items of every completion, with each product's `stock_before` and deducted `units`.
+    """The `units` that the items of every completion take from each product `id`.
 
     Reopening an order restocks nothing, so completing it again deducts again unless `once_per_order` is set.
     Completions are counted per order and units per name first, so every join is between unique keys.
@@ -67,13 +70,17 @@ def deduct_completions(
     completed = changes.where("completes").groupBy(F.col("order_id").alias("id")).agg(times.alias("times"))
     if once_per_order:
         orders = orders.where(F.zeroifnull(carried(orders, "completions")) == 0)
-    units = (
+    return (
         _wanted_items(orders.join(completed, "id"), "times")
         .groupBy("name")
         .agg(F.sum(F.col("quantity") * F.col("times")).alias("units"))
         .join(name_owners(products), "name")
         .select(F.col("product_id").alias("id"), "units")
     )
+
+
+def deduct_units(products: DataFrame, units: DataFrame) -> DataFrame:
+    """The catalog less the `completed_units`, never below zero, with each product's `stock_before` and `units`."""
     return (
         products.join(units, "id", "left")
         .fillna(0, "units")
@@ -153,13 +160,13 @@ def name_tenures(products: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def deduct_since_last_change(catalog: DataFrame, deductions: DataFrame) -> DataFrame:
-    """Apply `deductions_by_product` to a merged catalog.
+def deduct_since_last_change(catalog: DataFrame, changes: DataFrame, deductions: DataFrame) -> DataFrame:
+    """Apply `deductions_by_product` to a catalog into which the applied `changes` of the same log were merged.
 
-    Every create and update overwrites the stock, so only deductions after a product's `last_seq` still count,
+    Every create and update overwrites the stock, so only deductions after a product's last change still count,
     and as they only ever lower it, flooring their sum at zero equals flooring each of them.
     """
-    changed = catalog.where(F.col("last_seq").isNotNull()).select(F.col("id").alias("product_id"), "last_seq")
+    changed = changes.groupBy("product_id").agg(F.max("seq").alias("last_seq"))
     units = (
         lookup(deductions, changed, ["product_id"], spread_by=["seq"])
         .where(F.col("last_seq").isNull() | (F.col("seq") > F.col("last_seq")))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.rules import first_failure
 from shelfcast.functions.text import stable_uuid, trimmed_or_null
 from shelfcast.operators.ledger import ORDER, is_alive, product_entries, replay_stock
-from shelfcast.operators.logs import CREATE, DELETE, UPDATE, entries, has_op, replay_from
+from shelfcast.operators.logs import CREATE, DELETE, UPDATE, carried, entries, has_op, replay_from
 from shelfcast.operators.skew import lookup
 from shelfcast.operators.timeline import Timeline, latest
 from shelfcast.runtime import materialize
@@ -29,10 +29,20 @@ def stored_names(products: DataFrame, lines: DataFrame) -> DataFrame:
     return taken.unionByName(lines.select(F.col("id").alias("line_id")), allowMissingColumns=True)
 
 
-def names_after(names: DataFrame, vetted: DataFrame) -> DataFrame:
-    """`stored_names` with the claims of vetted creates. Unlike the tables, they do not forget what is deleted."""
-    claims = vetted.select("product_id", F.when(is_accepted(), F.col("sku")).alias("sku"))
-    return names.unionByName(claims, allowMissingColumns=True)
+def claimed_names(vetted: DataFrame) -> DataFrame:
+    """What vetted creates add to the `stored_names`. Unlike the tables, those do not forget what is deleted."""
+    sku = F.when(is_accepted(), F.col("sku")).alias("sku")
+    return vetted.select("product_id", sku, F.lit(None).cast("string").alias("line_id"))
+
+
+def requested_products(actions: DataFrame) -> DataFrame:
+    """Each create once, with its text trimmed and its missing amounts as 0."""
+    creates = entries(actions, has_op(CREATE), "ts", "product_id", "line_id", "name", "sku", *AMOUNTS)
+    return creates.fillna(0, AMOUNTS).withColumns({name: trimmed_or_null(F.col(name)) for name in ("name", "sku")})
+
+
+def is_valid_product() -> Column:
+    return F.col("product_id").isNotNull() & F.col("name").isNotNull() & (F.least(*AMOUNTS) >= 0)
 
 
 def vet_products(actions: DataFrame, names: DataFrame) -> DataFrame:
@@ -41,18 +51,12 @@ def vet_products(actions: DataFrame, names: DataFrame) -> DataFrame:
     Any create claims its id, even a rejected one, but only an accepted one claims its SKU. So SKUs are settled
     last, among the creates that passed everything else. Deletes free nothing.
     """
-    creates = entries(actions, has_op(CREATE), "ts", "product_id", "line_id", "name", "sku", *AMOUNTS)
-    creates = creates.fillna(0, AMOUNTS).withColumns({name: trimmed_or_null(F.col(name)) for name in ("name", "sku")})
+    creates = requested_products(actions)
     known_lines = names.select("line_id", F.lit(True).alias("has_line")).dropna().distinct()
     with_line = lookup(creates, known_lines, ["line_id"], spread_by=["seq"])
     first_ids = _first_claims(creates, names.select("product_id"), "product_id")
-    problem = first_failure(
-        {
-            "invalid": F.col("product_id").isNotNull() & F.col("name").isNotNull() & (F.least(*AMOUNTS) >= 0),
-            "unknown_line": F.col("has_line"),
-            "duplicate_id": F.col("is_first"),
-        }
-    )
+    rules = {"invalid": is_valid_product(), "unknown_line": F.col("has_line"), "duplicate_id": F.col("is_first")}
+    problem = first_failure(rules)
     screened = materialize(with_line.join(first_ids, "seq", "left").select(*creates.columns, problem.alias("problem")))
     first_skus = _first_claims(screened.where(F.col("problem").isNull()), names.select("sku"), "sku")
     sku_problem = first_failure({"duplicate_sku": F.col("sku").isNull() | F.col("is_first")}, otherwise=ACCEPTED)
@@ -78,7 +82,7 @@ def as_products(vetted: DataFrame, *extra: str) -> DataFrame:
 def price_orders(actions: DataFrame, products: DataFrame) -> DataFrame:
     """Each new order once, with its `outcome` and, if the product is known, the price of that moment and its total.
 
-    Stock is not checked: the ledger floors it at zero instead.
+    Stock is not checked: the ledger floors it at zero instead. A product that has a `seq` exists from then on.
     """
     quantity = F.col("quantity")
     problem = first_failure({"no_product": F.col("product_id").isNotNull(), "bad_quantity": quantity > 0})
@@ -97,7 +101,7 @@ def price_orders(actions: DataFrame, products: DataFrame) -> DataFrame:
     unit_price = F.when(F.col("alive"), F.col("current_price"))
     total = F.round(quantity * unit_price, 2)
     rules = {"unknown_product": F.col("alive"), "total_too_large": total.try_cast(STORED_TOTAL).isNotNull()}
-    stored = products.select(F.col("id").alias("product_id"), "price")
+    stored = products.select(F.col("id").alias("product_id"), "price", carried(products, "seq").alias("seq"))
     return (
         replay_from(stored, requested.where(well_formed), "product_id")
         .fold(alive=is_alive(), current_price=latest("price"))
@@ -118,12 +122,12 @@ def price_orders(actions: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def as_orders(priced: DataFrame) -> DataFrame:
+def as_orders(priced: DataFrame, *extra: str) -> DataFrame:
     """The accepted orders in the layout of the order table. The id follows from the seq, so reruns repeat it."""
     order_id = stable_uuid("inventory-order", F.col("seq"))
     accepted = priced.where(is_accepted()).withColumn("total", F.col("total").cast(STORED_TOTAL))
     return accepted.select(
-        order_id.alias("id"), "product_id", "quantity", "total", "status", "note", *_dated_by_action()
+        order_id.alias("id"), "product_id", "quantity", "total", "status", "note", *_dated_by_action(), *extra
     )
 
 
@@ -203,6 +207,12 @@ def deleted_ids(actions: DataFrame, op: str, key: str) -> DataFrame:
     return actions.where(has_op(op) & F.col(key).isNotNull()).select(F.col(key).alias("id")).distinct()
 
 
+def reached_products(products: DataFrame, actions: DataFrame) -> DataFrame:
+    """The ids that the actions name, and those of the products in the lines that they delete."""
+    deleted_lines = deleted_ids(actions, DELETE_LINE, "line_id").withColumnRenamed("id", "line_id")
+    return actions.select("product_id").union(products.join(deleted_lines, "line_id", "left_semi").select("id"))
+
+
 def remaining_lines(lines: DataFrame, actions: DataFrame) -> DataFrame:
     return lines.join(deleted_ids(actions, DELETE_LINE, "line_id"), "id", "left_anti")
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import minute_text
 from shelfcast.operators import integrity, inventory, inventory_log, ledger
+from shelfcast.operators.inventory_cycle import Cycle
 from shelfcast.operators.inventory_log import AMOUNTS, DELETE_LINE, deleted_ids, is_accepted
 from shelfcast.operators.logs import DELETE
 from shelfcast.operators.profiling import histograms
@@ -35,53 +36,26 @@ CONSTRAINTS = {
     INVENTORY_ORDERS: (("id",), ("id", "quantity", "total", "status", "created_at", "updated_at")),
 }
 # The kinds of change that a snapshot of the inventory keeps track of.
-CREATES, ORDERS, ACTIONS = "creates", "orders", "actions"
+CREATES, ORDERS, ACTIONS, BOOKINGS = "creates", "orders", "actions", "bookings"
 
 
 def inventory_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save every product with its line, stock, minimum, price and value, by name, and a summary of them."""
     out_dir = out_dir or new_folder(spark, "inventory-report")
-    products = read_export(spark, data_dir, INVENTORY_PRODUCTS)
-    listing = inventory.product_listing(products, read_export(spark, data_dir, PRODUCT_LINES))
-    reports = {
-        "product_listing": listing.orderBy("name", "product_id"),
-        "product_summary": inventory.product_summary(products),
-    }
-    write_reports(spark, out_dir, reports)
-    return listing
+    products, lines = (read_export(spark, data_dir, table) for table in (INVENTORY_PRODUCTS, PRODUCT_LINES))
+    return _save_product_report(products, lines, out_dir)
 
 
 def inventory_orders_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save every inventory order with its product and line, oldest first, and a summary of them."""
-    out_dir = out_dir or new_folder(spark, "inventory-orders")
-    orders, products, lines = (
-        read_export(spark, data_dir, table) for table in (INVENTORY_ORDERS, INVENTORY_PRODUCTS, PRODUCT_LINES)
-    )
-    described = materialize(inventory.with_product(orders.drop("updated_at"), products, lines))
-    columns = [
-        F.col("id").alias("order_id"),
-        minute_text(F.col("created_at"), "yyyy-MM-dd").alias("created_text"),
-        *("status", "quantity", "total", "product_name", "sku", "line_name", "note"),
-    ]
-    reports = {
-        "inventory_order_listing": described.orderBy("created_at", "id").select(*columns),
-        "inventory_order_summary": inventory.order_summary(orders),
-    }
-    write_reports(spark, out_dir, reports)
-    return described.select(*columns)
+    tables = (read_export(spark, data_dir, table) for table in (INVENTORY_ORDERS, INVENTORY_PRODUCTS, PRODUCT_LINES))
+    return _save_order_report(*tables, out_dir or new_folder(spark, "inventory-orders"))
 
 
 def inventory_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save and return the inventory overview, and save the products that are below their minimum."""
     out_dir = out_dir or new_folder(spark, "inventory-dashboard")
-    products = read_export(spark, data_dir, INVENTORY_PRODUCTS)
-    alerts = products.where(inventory.is_low()).select("id", "name", "sku", "stock", "min_stock")
-    overview, _ = concurrently(
-        spark,
-        lambda: write_report(inventory.overview(products), f"{out_dir}/overview"),
-        lambda: write_csv(alerts, f"{out_dir}/low_stock"),
-    )
-    return overview
+    return _save_dashboard(read_export(spark, data_dir, INVENTORY_PRODUCTS), out_dir)
 
 
 def low_stock(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,6 +105,7 @@ def register_inventory_products(
     products = Snapshot.read(data_dir, snapshot_dir, INVENTORY_PRODUCTS, actions)
     require_in_step((CREATES,), products)
     vetted, names = _vet_creates(products, Snapshot.read(data_dir, snapshot_dir, PRODUCT_LINES, actions.limit(0)))
+    products = products.near(vetted.where(is_accepted()).select("product_id"))
     extended = products.rows.unionByName(inventory_log.as_products(vetted))
     concurrently(
         spark,
@@ -151,8 +126,9 @@ def register_inventory_orders(
     actions = read_table(spark, data_dir, INVENTORY_ACTIONS)
     products = Snapshot.read(data_dir, snapshot_dir, INVENTORY_PRODUCTS, actions)
     require_in_step((ORDERS,), products)
-    priced = inventory_log.price_orders(products.pending(ACTIONS), products.rows)
-    priced = materialize(priced.where(products.lacks(ORDERS)))
+    pending = products.pending(ACTIONS)
+    products = products.near(pending.where(products.lacks(ORDERS)).select("product_id"))
+    priced = materialize(inventory_log.price_orders(pending, products.rows).where(products.lacks(ORDERS)))
     concurrently(
         spark,
         lambda: write_table(inventory_log.as_orders(priced), f"{out_dir}/accepted_inventory_orders"),
@@ -175,8 +151,9 @@ def apply_inventory_actions(
 
     def write_products() -> DataFrame:
         vetted, names = _vet_creates(products, lines)
-        merged = inventory_log.merge_products(products.rows, pending, vetted)
-        return products.write_next(merged, out_dir, CREATES, ORDERS, ACTIONS, notes=names)
+        touched = products.near(inventory_log.reached_products(products.rows, pending))
+        merged = inventory_log.merge_products(touched.rows, pending, vetted)
+        return touched.write_next(merged, out_dir, CREATES, ORDERS, ACTIONS, notes=names)
 
     written, _ = concurrently(
         spark,
@@ -186,6 +163,64 @@ def apply_inventory_actions(
     return written.withColumnRenamed("id", "product_id").drop("created_at")
 
 
+def run_inventory_cycle(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, snapshot_dir: str | None = None
+) -> DataFrame:
+    """Run the whole inventory: judge each action of the log by what exists at its moment, and report on the outcome.
+
+    Unlike in `apply_inventory_actions`, a delete frees its id and SKU, a deleted line takes no new products, and
+    orders are recorded, also of new products, and lose their product when it is deleted. The job saves the three
+    tables, the refused actions and the reports. It returns every product and order.
+    """
+    out_dir = out_dir or new_folder(spark, "inventory")
+    actions = read_table(spark, data_dir, INVENTORY_ACTIONS)
+    products = Snapshot.read(data_dir, snapshot_dir, INVENTORY_PRODUCTS, actions)
+    orders = Snapshot.read(data_dir, snapshot_dir, INVENTORY_ORDERS, actions)
+    lines = Snapshot.read(data_dir, snapshot_dir, PRODUCT_LINES, actions.limit(0))
+    require_in_step((CREATES, ORDERS, ACTIONS, BOOKINGS), products, orders)
+    pending = products.pending(ACTIONS)
+    cycle = Cycle.of(pending, products.rows, lines.rows)
+    booked = inventory_log.as_orders(cycle.orders, "seq").select("id", "seq")
+
+    def write_products() -> DataFrame:
+        touched = products.near(inventory_log.reached_products(products.rows, pending))
+        names = _unnoted_names(products, lines).unionByName(inventory_log.claimed_names(cycle.creates))
+        return touched.write_next(cycle.final_products(touched.rows), out_dir, CREATES, ORDERS, ACTIONS, notes=names)
+
+    def write_orders() -> DataFrame:
+        cut_off = orders.rows.join(cycle.deletes, "product_id", "left_semi")
+        touched = orders.near(booked.select("id").union(cut_off.select("id")))
+        return touched.write_next(cycle.final_orders(touched.rows), out_dir, BOOKINGS, notes=booked)
+
+    final_products, final_orders, final_lines, _ = concurrently(
+        spark,
+        write_products,
+        write_orders,
+        lambda: lines.write_next(inventory_log.remaining_lines(lines.rows, pending), out_dir),
+        lambda: write_table(cycle.refused_actions(), f"{out_dir}/refused_actions"),
+    )
+    concurrently(
+        spark,
+        lambda: _save_product_report(final_products, final_lines, f"{out_dir}/inventory_report"),
+        lambda: _save_order_report(final_orders, final_products, final_lines, f"{out_dir}/inventory_orders_report"),
+        lambda: _save_dashboard(final_products, f"{out_dir}/inventory_dashboard"),
+        lambda: write_csv(inventory.low_stock(final_products, final_lines), f"{out_dir}/low_stock"),
+        lambda: write_csv(inventory.stock_by_line(final_products, final_lines), f"{out_dir}/stock_by_line"),
+        lambda: write_csv(inventory.daily_movement(final_orders), f"{out_dir}/daily_movement"),
+    )
+
+    numbers = booked if orders.notes is None else orders.notes.unionByName(booked)
+    listed_orders = final_orders.join(numbers, "id", "left").select(
+        F.when(F.col("seq").isNull(), "stored_order").otherwise("new_order").alias("kind"),
+        F.coalesce(F.col("seq").cast("string"), "id").alias("source_id"),
+        *("product_id", "quantity", "total", "status"),
+    )
+    listed_products = final_products.select(
+        F.lit("product").alias("kind"), F.col("id").alias("source_id"), "line_id", "sku", "stock", "price"
+    )
+    return listed_products.unionByName(listed_orders, allowMissingColumns=True)
+
+
 def apply_line_changes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, snapshot_dir: str | None = None
 ) -> DataFrame:
@@ -225,9 +260,48 @@ def inventory_orphans(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def _vet_creates(products: Snapshot, lines: Snapshot) -> tuple[DataFrame, DataFrame]:
-    """The pending creates, vetted, and all names known after them, which the next snapshot keeps as its notes."""
-    names = inventory_log.stored_names(products.rows, lines.rows)
-    if products.notes is not None:
-        names = materialize(names.unionByName(products.notes).distinct())
+    """The pending creates, vetted, and the names that the next snapshot must add to its notes."""
+    unnoted = _unnoted_names(products, lines)
+    names = unnoted if products.notes is None else unnoted.unionByName(products.notes)
     vetted = materialize(inventory_log.vet_products(products.pending(CREATES), names))
-    return vetted, inventory_log.names_after(names, vetted)
+    return vetted, unnoted.unionByName(inventory_log.claimed_names(vetted))
+
+
+def _unnoted_names(products: Snapshot, lines: Snapshot) -> DataFrame:
+    """The stored names that a snapshot's notes may lack. Once it has notes, every product is in them."""
+    return inventory_log.stored_names(products.rows if products.notes is None else products.rows.limit(0), lines.rows)
+
+
+def _save_product_report(products: DataFrame, lines: DataFrame, out_dir: str) -> DataFrame:
+    listing = inventory.product_listing(products, lines)
+    reports = {
+        "product_listing": listing.orderBy("name", "product_id"),
+        "product_summary": inventory.product_summary(products),
+    }
+    write_reports(products.sparkSession, out_dir, reports)
+    return listing
+
+
+def _save_order_report(orders: DataFrame, products: DataFrame, lines: DataFrame, out_dir: str) -> DataFrame:
+    described = materialize(inventory.with_product(orders.drop("updated_at"), products, lines))
+    columns = [
+        F.col("id").alias("order_id"),
+        minute_text(F.col("created_at"), "yyyy-MM-dd").alias("created_text"),
+        *("status", "quantity", "total", "product_name", "sku", "line_name", "note"),
+    ]
+    reports = {
+        "inventory_order_listing": described.orderBy("created_at", "id").select(*columns),
+        "inventory_order_summary": inventory.order_summary(orders),
+    }
+    write_reports(orders.sparkSession, out_dir, reports)
+    return described.select(*columns)
+
+
+def _save_dashboard(products: DataFrame, out_dir: str) -> DataFrame:
+    alerts = products.where(inventory.is_low()).select("id", "name", "sku", "stock", "min_stock")
+    overview, _ = concurrently(
+        products.sparkSession,
+        lambda: write_report(inventory.overview(products), f"{out_dir}/overview"),
+        lambda: write_csv(alerts, f"{out_dir}/low_stock"),
+    )
+    return overview

@@ -30,7 +30,7 @@ from shelfcast.sources.tables import read_table
 
 # The kinds of change that a snapshot of the store keeps track of.
 EDITS, STATUSES, DEDUCTIONS = "edits", "statuses", "deductions"
-_DEDUCTION_REPORT = ("stock_before", "units")
+_DEDUCTION_REPORT, _EDIT_HISTORY = ("stock_before", "units"), ("last_seq",)
 
 
 def seed_store_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None, count: int = 30) -> DataFrame:
@@ -56,7 +56,9 @@ def apply_catalog_changes(
     actions = read_table(spark, data_dir, SELLER_ACTIONS)
     products = Snapshot.read(data_dir, snapshot_dir, STORE_PRODUCTS, actions)
     require_in_step((EDITS,), products)
-    vetted = materialize(catalog.vet_product_actions(products.rows, products.pending(EDITS)))
+    pending = products.pending(EDITS)
+    products = products.near(pending.select("product_id"), _EDIT_HISTORY)
+    vetted = materialize(catalog.vet_product_actions(products.rows, pending))
     merged, _ = concurrently(
         spark,
         lambda: products.write_next(catalog.merge_catalog(products.rows, applied(vetted)), out_dir, EDITS),
@@ -112,7 +114,8 @@ def apply_order_statuses(
     out_dir = out_dir or new_folder(spark, "statuses")
     actions = read_table(spark, data_dir, SELLER_ACTIONS)
     orders = Snapshot.read(data_dir, snapshot_dir, STORE_ORDERS, actions)
-    vetted = materialize(fulfilment.vet_status_actions(orders.rows, orders.pending(STATUSES)))
+    orders, pending = _near_pending(orders)
+    vetted = materialize(fulfilment.vet_status_actions(orders.rows, pending))
     merged, _ = concurrently(
         spark,
         lambda: orders.write_next(fulfilment.merge_statuses(orders.rows, applied(vetted)), out_dir, STATUSES),
@@ -142,13 +145,18 @@ def deduct_completed_stock(
     """Take the items of orders that the log completes out of the catalog's stock, and save the orders beside it."""
     out_dir = out_dir or new_folder(spark, "catalog")
     products, orders = _open_store(spark, data_dir, snapshot_dir, (STATUSES, DEDUCTIONS))
-    changes = materialize(applied(fulfilment.vet_status_actions(orders.rows, orders.pending(STATUSES))))
-    before = products.rows.drop(*_DEDUCTION_REPORT)
+    orders, pending = _near_pending(orders)
+    changes = materialize(applied(fulfilment.vet_status_actions(orders.rows, pending)))
+
+    def write_products() -> DataFrame:
+        units = materialize(fulfilment.completed_units(products.rows, orders.rows, changes, once_per_order))
+        touched = products.near(units.select("id"))
+        touched.write_next(fulfilment.deduct_units(touched.rows, units).drop(*_DEDUCTION_REPORT), out_dir, DEDUCTIONS)
+        return fulfilment.deduct_units(products.rows, units)
+
     deducted, _ = concurrently(
         spark,
-        lambda: products.write_next(
-            fulfilment.deduct_completions(before, orders.rows, changes, once_per_order), out_dir, DEDUCTIONS
-        ),
+        write_products,
         lambda: orders.write_next(fulfilment.merge_statuses(orders.rows, changes), out_dir, STATUSES),
     )
     return deducted.select(F.col("id").alias("product_id"), *_DEDUCTION_REPORT, F.col("stock").alias("stock_after"))
@@ -160,10 +168,11 @@ def replay_store(
     """Apply the seller's whole log, where renames, restocks and deletes decide whose stock a completion takes."""
     out_dir = out_dir or new_folder(spark, "store")
     products, orders = _open_store(spark, data_dir, snapshot_dir, (EDITS, STATUSES, DEDUCTIONS))
-    replay = _Replay.of(products, orders.rows, orders.pending(STATUSES))
+    orders, pending = _near_pending(orders)
+    replay = _Replay.of(products, orders.rows, pending, reread=products.buckets is not None)
     written, _ = concurrently(
         spark,
-        lambda: products.write_next(replay.catalog, out_dir, EDITS, DEDUCTIONS),
+        lambda: replay.touched.write_next(replay.catalog, out_dir, EDITS, DEDUCTIONS),
         lambda: orders.write_next(replay.orders, out_dir, STATUSES),
     )
     return written.select(F.col("id").alias("product_id"), "name", "stock")
@@ -187,17 +196,19 @@ def run_store_cycle(
     requests = materialize(requests)
     _require_in_sequence(orders, requests)
 
-    replay = _Replay.of(products, stored, orders.pending(STATUSES))
-    edits = applied(replay.product_actions)
+    pending = orders.pending(STATUSES)
+    replay = _Replay.of(products, stored, pending, reread=True)
+    edits, statuses = applied(replay.product_actions), applied(replay.status_actions)
     stock = fulfilment.stock_at_checkout(requests, products.rows, edits, replay.handovers, replay.deductions)
-    decided = checkout.decide(requests, stock)
-    decided = materialize(decided if earlier is None else earlier.unionByName(decided))
-    final = materialize(replay.orders.select(*STORE_ORDERS.schema.names))
-    all_orders = final.unionByName(checkout.as_store_orders(decided.where(is_accepted)))
+    new = materialize(checkout.decide(requests, stock))
+    decided = new if earlier is None else earlier.unionByName(new)
+    placed = checkout.as_store_orders(new.where(is_accepted))
+    touched = orders.near(statuses.select("order_id").union(placed.select("id")), extra_columns=())
+    merged = fulfilment.merge_statuses(touched.rows, statuses).select(*STORE_ORDERS.schema.names)
     concurrently(
         spark,
-        lambda: products.write_next(replay.catalog, out_dir, EDITS, DEDUCTIONS),
-        lambda: orders.write_next(all_orders, out_dir, STATUSES, notes=decided),
+        lambda: replay.touched.write_next(replay.catalog, out_dir, EDITS, DEDUCTIONS),
+        lambda: touched.write_next(merged.unionByName(placed), out_dir, STATUSES, notes=new),
         lambda: write_table(decided.where(~is_accepted), f"{out_dir}/refused_checkouts"),
         lambda: write_table(rejected(replay.product_actions), f"{out_dir}/rejected_product_actions"),
         lambda: write_table(rejected(replay.status_actions), f"{out_dir}/rejected_status_actions"),
@@ -208,39 +219,48 @@ def run_store_cycle(
         source = (F.lit(origin).alias("origin"), F.col(key).cast("string").alias("source_id"))
         return rows.select(*source, "outcome", "status", "total_amount", *details)
 
-    return listed(final.withColumn("outcome", F.lit(checkout.ACCEPTED)), "stored", "id").unionByName(
+    return listed(replay.orders.withColumn("outcome", F.lit(checkout.ACCEPTED)), "stored", "id").unionByName(
         listed(decided, "checkout", "request_id", "failed_item", "stock_available"), allowMissingColumns=True
     )
 
 
 @dataclass(frozen=True)
 class _Replay:
-    """The seller's pending actions, vetted, with what they did on the way and the tables that they leave."""
+    """The seller's pending actions, vetted, with what they did on the way and the rows that they leave.
+
+    `catalog` takes the place of the `touched` part of the products.
+    """
 
     product_actions: DataFrame
     status_actions: DataFrame
     handovers: DataFrame
     deductions: DataFrame
+    touched: Snapshot
     catalog: DataFrame
     orders: DataFrame
 
     @classmethod
-    def of(cls, products: Snapshot, orders: DataFrame, actions: DataFrame) -> "_Replay":
-        spark = orders.sparkSession
+    def of(cls, products: Snapshot, orders: DataFrame, actions: DataFrame, reread: bool) -> "_Replay":
+        """The `handovers` and `deductions` are stored only if they will be `reread`."""
+        spark, keep = orders.sparkSession, materialize if reread else lambda rows: rows
         on_products, on_orders = concurrently(
             spark,
-            lambda: materialize(catalog.vet_product_actions(products.rows, actions)),
+            lambda: materialize(catalog.vet_product_actions(products.near(actions.select("product_id")).rows, actions)),
             lambda: materialize(fulfilment.vet_status_actions(orders, actions)),
         )
         edits, statuses = applied(on_products), applied(on_orders)
-        edited, handovers = concurrently(
-            spark,
-            lambda: materialize(catalog.merge_catalog(products.rows, edits)),
-            lambda: materialize(fulfilment.name_handovers(products.rows, edits)),
-        )
-        deductions = materialize(fulfilment.deductions_by_product(handovers, orders, statuses))
-        final = fulfilment.deduct_since_last_change(edited, deductions)
-        return cls(on_products, on_orders, handovers, deductions, final, fulfilment.merge_statuses(orders, statuses))
+        handovers = keep(fulfilment.name_handovers(products.rows, edits))
+        deductions = keep(fulfilment.deductions_by_product(handovers, orders, statuses))
+        touched = products.near(edits.select("product_id").union(deductions.select("product_id")), _EDIT_HISTORY)
+        final = fulfilment.deduct_since_last_change(catalog.merge_catalog(touched.rows, edits), edits, deductions)
+        merged_orders = fulfilment.merge_statuses(orders, statuses)
+        return cls(on_products, on_orders, handovers, deductions, touched, final, merged_orders)
+
+
+def _near_pending(orders: Snapshot) -> tuple[Snapshot, DataFrame]:
+    """The part of the orders that the pending actions can reach, and those actions."""
+    pending = orders.pending(STATUSES)
+    return orders.near(pending.select("order_id"), fulfilment.STATUS_HISTORY), pending
 
 
 def _open_store(

@@ -7,15 +7,24 @@ next run skips everything up to it: the same log is never applied twice.
 Changes do not commute, so none can be put in its place once later ones are merged. Rather than give wrong stock,
 a job fails on an action that turns up late, and on a snapshot in which another job has run ahead of it. Run it
 again from the older snapshot, or use the streaming jobs, which take any arrival order.
+
+A small snapshot stands alone. A large one is kept in `Buckets`, and a merge reads and writes only those that its log
+touches; it then depends on the folders of earlier snapshots for the others, and for the numbers seen so far.
 """
 
-from dataclasses import dataclass
+import math
+import uuid
+from collections.abc import Sequence
+from dataclasses import dataclass, field, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.operators.skew import estimated_bytes
 from shelfcast.runtime import concurrently
 from shelfcast.sources import files
+from shelfcast.sources.buckets import Buckets, bucket_bytes, retire_buckets, write_buckets
 from shelfcast.sources.results import write_table
 from shelfcast.sources.schemas import Table
 from shelfcast.sources.tables import read_export
@@ -30,42 +39,86 @@ class OutOfStepError(ValueError):
 
 
 @dataclass(frozen=True)
-class Snapshot:
-    """The `rows` of a table, on their way through `log`. `seen` has every seq of this log and of earlier ones.
+class _Journal:
+    """A table that only grows from snapshot to snapshot, as Parquet `folders` of which all but the last are full."""
+
+    spark: SparkSession
+    folders: Sequence[str] = ()
+
+    @classmethod
+    def at(cls, spark: SparkSession, home: str, folders: Sequence[str]) -> "_Journal":
+        return cls(spark, [files.resolve(spark, home, folder) for folder in folders])
+
+    def read(self) -> DataFrame | None:
+        return self.spark.read.parquet(*self.folders) if self.folders else None
+
+    def extend(self, rows: DataFrame | None, home: str, label: str) -> list[str]:
+        """Add `rows` in a new folder in `home`, and return all folders. Only a last one that is not full is copied."""
+        folders, name = list(self.folders), f"{label}-{uuid.uuid4().hex}"
+        if folders and estimated_bytes(last := self.spark.read.parquet(folders[-1])) < bucket_bytes(self.spark):
+            rows = last if rows is None else last.unionByName(rows)
+            folders.pop()
+        if rows is None:
+            return folders
+        rows.write.parquet(f"{home}/{name}")
+        return [*folders, name]
+
 
-    `notes` is a table in which a job keeps what it must remember beyond the rows.
-    """
+@dataclass(frozen=True)
+class Snapshot:
+    """The `rows` of a table, on their way through `log`. If it has `buckets`, they may be `only` those of some."""
 
     table: Table
     folder: str
     rows: DataFrame
     log: DataFrame
-    seen: DataFrame
-    applied_through: dict[str, int]
+    seen: _Journal
+    noted: _Journal
+    applied_through: dict[str, int] = field(default_factory=dict)
     made_from: str | None = None
-    notes: DataFrame | None = None
+    buckets: Buckets | None = None
+    only: frozenset[int] | None = None
 
     @classmethod
     def read(cls, data_dir: str, snapshot_dir: str | None, table: Table, log: DataFrame) -> "Snapshot":
         """Open the table in `snapshot_dir`, or in `data_dir` if it is not there. An export holds nothing of the log."""
         spark = log.sparkSession
         files.require(spark, "folder", snapshot_dir or data_dir)
-        folder = snapshot_dir if snapshot_dir and files.exists(spark, table.path(snapshot_dir)) else data_dir
+        places = (table.path(snapshot_dir), _progress_folder(snapshot_dir, table)) if snapshot_dir else ()
+        folder = snapshot_dir if any(files.exists(spark, place) for place in places) else data_dir
         progress = _progress_folder(folder, table)
         if not files.exists(spark, progress):
-            return cls(table, folder, read_export(spark, folder, table), log, log.select("seq"), {})
+            return cls(table, folder, read_export(spark, folder, table), log, _Journal(spark), _Journal(spark))
         record = files.read_json(spark, f"{progress}/record.json")
         if not record:
             raise ValueError(f"The job that wrote {table.path(folder)} did not finish.")
-        earlier, new = spark.read.parquet(f"{progress}/seen"), log.select("seq")
+        seen, noted = (_Journal.at(spark, progress, record[name]) for name in ("seen", "notes"))
         if record["applied_through"]:
             last_seq = max(record["applied_through"].values())
-            if late := new.where(F.col("seq") <= last_seq).subtract(earlier).first():
+            repeats = log.select("seq").where(F.col("seq") <= last_seq)
+            lowest = repeats.agg(F.min("seq")).first()[0]
+            if lowest is not None and (late := repeats.subtract(seen.read().where(F.col("seq") >= lowest)).first()):
                 raise LateActionError(f"Action {late.seq} is not in {table.path(folder)}, which reaches to {last_seq}.")
-            new = new.where(F.col("seq") > last_seq)
-        notes = spark.read.parquet(f"{progress}/notes") if record["has_notes"] else None
-        rows, seen = spark.read.parquet(table.path(folder)), earlier.unionByName(new)
-        return cls(table, folder, rows, log, seen, record["applied_through"], record["made_from"], notes)
+        buckets = Buckets.find(spark, folder, table)
+        rows = buckets.read(spark) if buckets else spark.read.parquet(table.path(folder))
+        return cls(table, folder, rows, log, seen, noted, record["applied_through"], record["made_from"], buckets)
+
+    @cached_property
+    def notes(self) -> DataFrame | None:
+        """What jobs have added with `write_next` because they must remember it beyond the rows."""
+        return self.noted.read()
+
+    def near(self, ids: DataFrame, extra_columns: Sequence[str] | None = None) -> "Snapshot":
+        """The buckets that hold these `ids`, a table of one column. `write_next` then leaves the others where they are.
+
+        A job that sets the columns beyond the table's own names them, since other columns take a whole new table.
+        So does a table that has outgrown its buckets, or has none.
+        """
+        wanted = self.rows.columns if extra_columns is None else [*self.table.schema.names, *extra_columns]
+        if not self.buckets or set(wanted) != set(self.rows.columns) or self._bucket_count != self.buckets.count:
+            return self
+        only = self.buckets.holding(ids)
+        return replace(self, rows=self.buckets.read(ids.sparkSession, only), only=only)
 
     def lacks(self, change: str) -> Column:
         """True for each `seq` whose change of this kind is not yet in the snapshot."""
@@ -73,29 +126,53 @@ class Snapshot:
 
     def pending(self, change: str) -> DataFrame:
         """The rows of the log that are still to be applied for this kind of change. None may have left the log."""
-        if self.applied_through.get(change) != max(self.applied_through.values(), default=None):
-            if gone := self.seen.where(self.lacks(change)).subtract(self.log.select("seq")).first():
+        if self.applied_through.get(change) != self._last_seq:
+            if gone := self.seen.read().where(self.lacks(change)).subtract(self.log.select("seq")).first():
                 raise OutOfStepError(f"The log no longer has action {gone.seq}, which {self.folder} has not merged.")
         return self.log.where(self.lacks(change))
 
     def write_next(self, rows: DataFrame, out_dir: str, *changes: str, notes: DataFrame | None = None) -> DataFrame:
-        """Write the successor of this snapshot, noting that it contains these kinds of changes from the log."""
+        """Write the successor of this snapshot, with `rows` in place of its own, and return a scan of the whole table.
+
+        The successor is marked as containing these kinds of changes from the log, and gains the `notes`.
+        """
         spark, progress = rows.sparkSession, _progress_folder(out_dir, self.table)
-        if _qualified(spark, out_dir) == _qualified(spark, self.folder):
+        if files.resolve(spark, out_dir) == files.resolve(spark, self.folder):
             raise ValueError(f"The next {self.table.name} snapshot needs a folder other than {self.folder}.")
-        notes = self.notes if notes is None else notes
+        new = self.log.select("seq").where(F.lit(True) if self._last_seq is None else F.col("seq") > self._last_seq)
         files.write_json(spark, f"{progress}/record.json", None)
-        written, last_seq, _ = concurrently(
+        written, newest, seen, noted = concurrently(
             spark,
-            lambda: write_table(rows, self.table.path(out_dir)),
-            lambda: write_table(self.seen, f"{progress}/seen").agg(F.max("seq")).first()[0],
-            lambda: notes is None or write_table(notes, f"{progress}/notes"),
+            lambda: self._write_rows(rows, out_dir),
+            lambda: new.agg(F.coalesce(F.max("seq"), F.lit(self._last_seq))).first()[0],
+            lambda: self.seen.extend(new, progress, "seen"),
+            lambda: self.noted.extend(notes, progress, "notes"),
         )
-        applied_through = self.applied_through | ({} if last_seq is None else dict.fromkeys(changes, last_seq))
-        record = {"applied_through": applied_through, "made_from": self.folder, "has_notes": notes is not None}
+        applied_through = self.applied_through | ({} if newest is None else dict.fromkeys(changes, newest))
+        record = {"applied_through": applied_through, "made_from": self.folder, "seen": seen, "notes": noted}
         files.write_json(spark, f"{progress}/record.json", record)
         return written
 
+    @property
+    def _last_seq(self) -> int | None:
+        return max(self.applied_through.values(), default=None)
+
+    @property
+    def _bucket_count(self) -> int:
+        """The count stays until the buckets are twice their size, so a growing table is seldom dealt out anew."""
+        current = self.buckets.count if self.buckets else 1
+        fitting = math.ceil(estimated_bytes(self.rows) / bucket_bytes(self.rows.sparkSession))
+        return fitting if self.only is None and fitting > 2 * current else current
+
+    def _write_rows(self, rows: DataFrame, out_dir: str) -> DataFrame:
+        if self.only is not None:
+            untouched = {folder: sorted(set(held) - self.only) for folder, held in self.buckets.folders.items()}
+            return write_buckets(rows, out_dir, self.table, self.buckets.count, untouched)
+        if self._bucket_count > 1:
+            return write_buckets(rows, out_dir, self.table, self._bucket_count)
+        retire_buckets(rows.sparkSession, out_dir, self.table)
+        return write_table(rows, self.table.path(out_dir))
+
 
 def require_in_step(changes: tuple[str, ...], *snapshots: Snapshot) -> None:
     """Fail unless each kind of change that a job merges reaches as far as anything else in the snapshots."""
@@ -112,8 +189,3 @@ def require_in_step(changes: tuple[str, ...], *snapshots: Snapshot) -> None:
 
 def _progress_folder(folder: str, table: Table) -> str:
     return f"{folder}/{table.name}.progress"
-
-
-def _qualified(spark: SparkSession, path: str) -> str:
-    file_system, location = files.locate(spark, path)
-    return file_system.makeQualified(location).toString()

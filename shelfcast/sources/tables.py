@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructType, TimestampNTZType
 
 from shelfcast.sources import files
+from shelfcast.sources.buckets import Buckets
 from shelfcast.sources.schemas import Table
 
 
@@ -25,7 +26,8 @@ def require_columns(present: Iterable[str], required: Iterable[str], source: str
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Scan a table with its declared schema. Spark would read an absent column as nulls, so that is checked first."""
     schema, stored = table.schema, _read_as_stored(spark, data_dir, table)
-    if stored.select(*schema.names).schema.simpleString() != schema.simpleString():
+    is_as_declared = stored.select(*schema.names).schema.simpleString() == schema.simpleString()
+    if not is_as_declared or Buckets.find(spark, data_dir, table):
         # The Parquet reader cannot convert, say, a wider decimal. This does, and fails on a value that does not fit.
         return stored.to(schema)
     return spark.read.schema(schema).parquet(table.path(data_dir))
@@ -57,8 +59,9 @@ def coerce_columns(rows: DataFrame, schema: StructType) -> DataFrame:
 
 
 def _read_as_stored(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    path = table.path(data_dir)
-    files.require(spark, "input table", path)
-    stored = spark.read.parquet(path)
+    path, buckets = table.path(data_dir), Buckets.find(spark, data_dir, table)
+    if not buckets:
+        files.require(spark, "input table", path)
+    stored = buckets.read(spark) if buckets else spark.read.parquet(path)
     require_columns(stored.columns, table.schema.names, path)
     return stored

@@ -237,6 +237,68 @@ def inventory_products(data_dir: str) -> list[Record]:
     return [pick(row, *shown) for row in _replay_inventory(data_dir, accepted)[0]]
 
 
+def inventory_cycle(data_dir: str) -> list[Record]:
+    return replay_inventory_strictly(data_dir)[0]
+
+
+def replay_inventory_strictly(data_dir: str) -> tuple[list[Record], dict[int, str]]:
+    """The products and orders at the end, and why each refused `seq` was refused."""
+    products, lines = by_id(data_dir, "inventory_products"), by_id(data_dir, "product_lines")
+    stored = read_records(data_dir, "inventory_orders")
+    orders = [row | {"kind": "stored_order", "source_id": row["id"]} for row in stored]
+    reasons = {row["seq"]: _take(row, products, lines, orders) for row in in_order(data_dir, "inventory_actions")}
+    rows = [pick(row, "line_id", "sku", "stock", "price") | {"source_id": key} for key, row in products.items()]
+    shown = ("kind", "source_id", "line_id", "sku", "stock", "price", "product_id", "quantity", "total", "status")
+    listed = [pick({"kind": "product"} | row, *shown) for row in rows + orders]
+    return listed, {seq: reason for seq, reason in reasons.items() if reason}
+
+
+def _take(action: Record, products: dict[str, Record], lines: dict[str, Record], orders: list[Record]) -> str | None:
+    op, key, quantity = action["op"], action["product_id"], action["quantity"]
+    amounts, product = pick(action, "stock", "min_stock", "price"), products.get(action["product_id"])
+    if op == "delete_line":
+        for member in products.values():
+            member["line_id"] = None if member["line_id"] == action["line_id"] else member["line_id"]
+        return None if lines.pop(action["line_id"], None) else "unknown_line"
+    if op == "create":
+        amounts, sku = {name: value or ZERO for name, value in amounts.items()}, _tidy(action["sku"])
+        if key is None or not _tidy(action["name"]) or min(amounts.values()) < 0:
+            return "invalid"
+        if action["line_id"] not in lines:
+            return "unknown_line"
+        if product:
+            return "duplicate_id"
+        if sku and any(other["sku"] == sku for other in products.values()):
+            return "duplicate_sku"
+        products[key] = amounts | {"sku": sku, "line_id": action["line_id"]}
+        return None
+    if op not in ("update", "order", "adjust", "delete"):
+        return "unknown_op"
+    if key is None:
+        return "no_product"
+    if (op == "order" and (quantity or 0) <= 0) or (op == "adjust" and quantity is None):
+        return "bad_quantity"
+    if not product:
+        return "unknown_product"
+    if op == "update":
+        product.update({name: value for name, value in amounts.items() if value is not None})
+    elif op == "adjust":
+        product["stock"] = max(ZERO, product["stock"] + quantity)
+    elif op == "delete":
+        del products[key]
+        for order in orders:
+            order["product_id"] = None if order["product_id"] == key else order["product_id"]
+    else:
+        total = (quantity * product["price"]).quantize(Decimal("0.01"), ROUND_HALF_UP)
+        if abs(total) >= 10**12:
+            return "total_too_large"
+        product["stock"] = max(ZERO, product["stock"] - quantity)
+        status = "pendiente" if action["status"] is None else action["status"]
+        order = {"kind": "new_order", "source_id": str(action["seq"]), "total": total, "status": status}
+        orders.append(order | pick(action, "product_id", "quantity"))
+    return None
+
+
 def _replay_inventory(data_dir: str, accepted_creates: dict[int, Record]) -> tuple[list[Record], list[Record]]:
     products = {key: row | {"product_id": key} for key, row in by_id(data_dir, "inventory_products").items()}
     ledger = []

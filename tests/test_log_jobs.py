@@ -118,6 +118,7 @@ def test_a_completion_takes_from_whoever_bears_the_name_just_then(spark, tmp_pat
         (inventory.register_inventory_products, INVENTORY_PRODUCTS),
         (inventory.register_inventory_orders, INVENTORY_PRODUCTS),
         (inventory.apply_inventory_actions, INVENTORY_PRODUCTS),
+        (inventory.run_inventory_cycle, INVENTORY_ORDERS),
     ],
 )
 def test_the_same_log_changes_nothing_the_second_time(spark, awkward_data, tmp_path, job, table):

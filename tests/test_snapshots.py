@@ -9,11 +9,13 @@ from itertools import permutations
 import pytest
 
 from shelfcast.plans import inventory, store
-from shelfcast.sources.schemas import INVENTORY_PRODUCTS, STORE_ORDERS, STORE_PRODUCTS
-from shelfcast.sources.snapshots import LateActionError, OutOfStepError
+from shelfcast.runtime import concurrently
+from shelfcast.sources.buckets import BUCKET_BYTES_SETTING
+from shelfcast.sources.schemas import INVENTORY_ORDERS, INVENTORY_PRODUCTS, STORE_ORDERS, STORE_PRODUCTS
+from shelfcast.sources.snapshots import LateActionError, OutOfStepError, Snapshot
 from shelfcast.sources.tables import read_export
 from tests import step_by_step
-from tests.support import assert_same_rows, read_csv, read_records, records, tuples, write_tables
+from tests.support import assert_same_rows, frame, read_csv, read_records, records, tuples, write_tables
 from tests.test_log_jobs import NOON, edit, log, order, product, set_status
 
 STORE_JOBS = (store.apply_catalog_changes, store.apply_order_statuses, store.deduct_completed_stock, store.replay_store)
@@ -150,3 +152,95 @@ def test_line_changes_equal_a_replay_and_change_nothing_the_second_time(spread,
     assert_same_rows(records(inventory.apply_line_changes(spread, data, snapshot_dir=f"{tmp_path}/out")), expected)
     reasons = {row.rejection for row in spread.read.parquet(f"{tmp_path}/out/rejected_line_actions").collect()}
     assert reasons == {"unknown_op", "missing_id", "missing_name", "already_exists", "unknown_line"}
+
+
+def filler(draw):
+    return draw.randbytes(100).hex()
+
+
+@pytest.fixture(scope="module")
+def large(spark, tmp_path_factory):
+    """A session with tiny buckets, and tables of many buckets with a long log, a short later one, and both together."""
+    session, draw, keys = spark.newSession(), random.Random(1), [f"key {number}" for number in range(1500)]
+    session.conf.set(BUCKET_BYTES_SETTING, "10000")
+    amounts = dict.fromkeys(("stock", "min_stock", "price"), Decimal(9))
+    tables = {
+        "store_products": [product(key, name=key) | {"description": filler(draw)} for key in keys] + [product("p")],
+        "store_orders": [order(key, 1) | {"customer_name": filler(draw)} for key in keys],
+        "product_lines": [{"id": "M"}, {"id": "N"}],
+        "inventory_products": [
+            {"id": key, "name": filler(draw), "line_id": "MN"[key == "key 7"]} | amounts for key in keys
+        ],
+        "inventory_orders": [
+            {"id": key, "product_id": key, "quantity": Decimal(1), "total": Decimal(1), "note": filler(draw)}
+            for key in keys
+        ],
+    }
+    ignored = [{"seq": seq, "op": "view"} for seq in draw.sample(range(-(2**60), 0), 3000)]
+    purchase = {"op": "order", "product_id": "key 2", "quantity": Decimal(2)}
+    logs = {
+        "seller_actions": log(
+            *(edit("update", "key 1"), set_status("key 1"), set_status("key 2")),
+            *(edit("create", "new"), {"op": "delete", "product_id": "key 2"}, set_status("key 1", "Cancelado")),
+            set_status("key 3"),
+        ),
+        "inventory_actions": log(
+            *(create("early"), purchase, {"op": "delete", "product_id": "key 1"}),
+            *(create("late"), purchase, {"op": "delete", "product_id": "key 3"}, {"op": "delete_line", "line_id": "N"}),
+        ),
+    }
+    parts = {
+        "early": {name: ignored + actions[:3] for name, actions in logs.items()} | {"order_requests": [buy(2, 1)]},
+        "late": {name: actions[3:] for name, actions in logs.items()} | {"order_requests": [buy(7, 1)]},
+    }
+    parts["whole"] = {name: rows + parts["late"][name] for name, rows in parts["early"].items()}
+    return session, {name: write_tables(tmp_path_factory.mktemp(name), **tables | part) for name, part in parts.items()}
+
+
+def parquet_files(folder):
+    return {path: (path.stat().st_mtime_ns, path.stat().st_size) for path in folder.rglob("part-*.parquet")}
+
+
+@pytest.mark.parametrize(
+    ("job", "tables"),
+    [
+        (store.apply_catalog_changes, [STORE_PRODUCTS]),
+        (store.deduct_completed_stock, [STORE_PRODUCTS, STORE_ORDERS]),
+        (store.run_store_cycle, [STORE_PRODUCTS, STORE_ORDERS]),
+        (inventory.apply_inventory_actions, [INVENTORY_PRODUCTS]),
+        (inventory.run_inventory_cycle, [INVENTORY_PRODUCTS, INVENTORY_ORDERS]),
+    ],
+)
+def test_a_short_log_writes_only_its_own_buckets(spark, large, tmp_path, job, tables):
+    session, data = large
+
+    def in_two_merges():
+        job(session, data["early"], f"{tmp_path}/first")
+        before = parquet_files(tmp_path / "first")
+        job(session, data["late"], f"{tmp_path}/second", f"{tmp_path}/first")
+        return before
+
+    before, _ = concurrently(spark, in_two_merges, lambda: job(spark, data["whole"], f"{tmp_path}/plain"))
+    assert parquet_files(tmp_path / "first") == before
+    for table in tables:
+        first, second = (len(parquet_files(tmp_path / run / f"{table.name}.buckets")) for run in ("first", "second"))
+        assert first >= 30 and 1 <= second <= 4
+        (seen,) = (tmp_path / "second" / f"{table.name}.progress").glob("seen-*")
+        assert spark.read.parquet(str(seen)).count() == 4
+        merged, plain = (tuples(read_export(spark, f"{tmp_path}/{run}", table)) for run in ("second", "plain"))
+        assert merged == plain
+
+
+def test_buckets_are_read_selectively_and_still_notice_a_late_action(spark, large, tmp_path):
+    session, data = large
+    store.apply_order_statuses(session, data["early"], f"{tmp_path}/first")
+    merged = store.apply_order_statuses(session, data["late"], f"{tmp_path}/second", f"{tmp_path}/first")
+    snapshot = Snapshot.read(data["late"], f"{tmp_path}/second", STORE_ORDERS, session.range(9, 10).toDF("seq"))
+    one_id = frame(session, "id string", [("key 5",)])
+    assert len(snapshot.near(one_id).rows.inputFiles()) == 1
+    assert snapshot.near(one_id, extra_columns=["other"]).rows.count() == 1500
+    with pytest.raises(LateActionError, match="Action -1 "):
+        Snapshot.read(data["late"], f"{tmp_path}/second", STORE_ORDERS, session.range(-1, 0).toDF("seq"))
+    # A plain table takes the place of the buckets in its folder, while the successor can still read them.
+    assert tuples(store.apply_order_statuses(spark, data["whole"], f"{tmp_path}/first")) == tuples(merged)
+    assert read_export(spark, f"{tmp_path}/first", STORE_ORDERS).where("status = 'Cancelado'").count() == 1
