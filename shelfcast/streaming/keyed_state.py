@@ -41,6 +41,8 @@ def gather_parts(revisions: DataFrame, folder: str, on_batch: OnBatch, reach: in
     packed = revisions.select("key", F.col("part").cast("long"), F.col("version").cast("long"), F.to_json("value"))
     changed = (
         read_growing(spark, handover, _HANDED_OVER)
+        # Spark converts every column to pandas anew for each key, so a revision travels as one.
+        .select("key", F.concat_ws(" ", "part", "version", "value").alias("revision"))
         .groupBy("key")
         .applyInPandasWithState(_keeper(reach), _CHANGED, _STATE, "update", GroupStateTimeout.NoTimeout)
         .withColumn("parts", F.from_json("parts", f"array<{part_type}>", {"mode": "FAILFAST"}))
@@ -95,10 +97,10 @@ def _keeper(reach: int | None) -> Callable[..., Iterator[pd.DataFrame]]:
     def keep_newest(key: tuple[str], revisions: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         before = {part: (version, value) for part, version, value in zip(*state.get)} if state.exists else {}
         after = dict(before)
-        for chunk in revisions:
-            for _, part, version, value in chunk.to_numpy().tolist():
-                if part not in after or version > after[part][0]:
-                    after[part] = (version, value)
+        for *numbers, value in (text.split(" ", 2) for chunk in revisions for text in chunk["revision"].tolist()):
+            part, version = map(int, numbers)
+            if part not in after or version > after[part][0]:
+                after[part] = (version, value)
         if after == before:
             return
         parts = sorted(after)
