@@ -88,15 +88,26 @@ def exact_top_k_search(spark: SparkSession, data_dir: str, k: int = vector_searc
     return vector_search.top_inner_products(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors, k)
 
 
-def suffix_array_dedup(spark: SparkSession, data_dir: str, min_length: int = repeated_bytes.MIN_LENGTH) -> DataFrame:
-    """Count the bytes of each document that lie in a long string found elsewhere too, and give a digest of the rest."""
-    kept = repeated_bytes.remove_repeated_bytes(read_table(spark, data_dir, DOCUMENTS), min_length)
+def suffix_array_dedup(
+    spark: SparkSession,
+    data_dir: str,
+    min_length: int = repeated_bytes.MIN_LENGTH,
+    report_length: int = repeated_bytes.REPORT_LENGTH,
+) -> DataFrame:
+    """Count the bytes of each document that lie in a long string found elsewhere too, and give a digest of the rest.
+
+    `n_repeated` counts those in a repeated string of `report_length`, whether or not it is long enough to be removed.
+    """
+    documents = read_table(spark, data_dir, DOCUMENTS)
+    kept = repeated_bytes.remove_repeated_bytes(documents, min_length, report_length=report_length)
+    repeated = F.aggregate("repeats", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
     return kept.select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        repeated.alias("n_repeated"),
     )
 
 

@@ -6,12 +6,15 @@ anchor that occurs twice; a window with any other anchor cannot repeat. The rema
 the stretch of text around that first place, consecutive ones together as a *region*. Equal windows thus always
 meet, and the suffix array of a group's distinct regions tells which of its windows repeat.
 
+Equal long strings begin with equal short ones. So if regions reach a little beyond their last window, the same suffix
+arrays answer for two lengths at once: that from which repeats are reported, and that from which they are removed.
+
 A group that grows too large, as under a passage that very many documents share, is never gathered. Its regions are
 dealt out again with whole windows as anchors, which leaves only boundedly many distinct regions in any group.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +35,8 @@ from shelfcast.llm.shipping import ship_package
 from shelfcast.llm.suffix_array import SuffixArrays
 
 MIN_LENGTH = 400
+# About fifty words: a passage that is worth knowing of, though too short to be removed.
+REPORT_LENGTH = 250
 MAX_GROUP_BYTES = 1 << 17
 
 _ANCHOR_SHARE = 0.64
@@ -41,42 +46,52 @@ _HASHED_AT_ONCE, _SORTED_AT_ONCE = 1 << 15, 3 << 19
 _POSITION_BITS = 32
 _POSITION_MASK = (1 << _POSITION_BITS) - 1
 _NONE = -1
+_SPANS = "array<struct<start: long, end: long>>"
 
 
 @dataclass(frozen=True)
 class _Layout:
     window: int
+    reach: int
     anchor: int
     stretch: int
     blocks: int
     max_group_bytes: int | None
 
+    @property
+    def lengths(self) -> list[int]:
+        return sorted({self.window, self.reach})
+
 
 def remove_repeated_bytes(
     documents: DataFrame,
     min_length: int = MIN_LENGTH,
     block_bytes: int = BLOCK_BYTES,
     max_group_bytes: int = MAX_GROUP_BYTES,
+    report_length: int | None = None,
 ) -> DataFrame:
     """Remove every byte covered by a string of `min_length` UTF-8 bytes that also starts anywhere else.
 
     Returns one row per input row: `doc_id`, `n_bytes`, the maximal removed `spans` (`start`, exclusive `end`) and
     the `kept` bytes, which may end within a character. All occurrences go, also overlapping ones in one document.
-    Strings never cross documents and are judged on the input.
+    Strings never cross documents and are judged on the input. `repeats` are the spans that a shorter `report_length`
+    would remove; without one they equal `spans`.
 
-    A null text is empty. Each row is a document whatever its `doc_id`, so repeated rows remove each other.
-    `block_bytes` and `max_group_bytes` bound what a task holds and do not change the result.
+    A null text is empty. Each row is a document whatever its `doc_id`, so repeated rows remove each other. Other
+    columns are ignored, and an empty table gives no rows. `block_bytes` and `max_group_bytes` bound what a task holds,
+    a few times their size or that of the longest text, and do not change the result.
     """
-    if min_length < 1:
-        raise ValueError(f"The minimum length must be at least 1, not {min_length}.")
+    window = min_length if report_length is None else min(report_length, min_length)
+    if window < 1:
+        raise ValueError(f"A length must be at least 1, not {window}.")
     ship_package()
     texts = documents.select("doc_id", F.col("text").cast("binary").alias("text"))
-    anchor = max(1, round(min_length * _ANCHOR_SHARE))
-    layout = _Layout(min_length, anchor, _STRETCH_BYTES, block_count(texts, block_bytes), max_group_bytes)
+    anchor = max(1, round(window * _ANCHOR_SHARE))
+    layout = _Layout(window, min_length, anchor, _STRETCH_BYTES, block_count(texts, block_bytes), max_group_bytes)
     blocks = in_blocks(texts, layout.blocks)
     return blocks.groupBy("block").cogroup(_findings(blocks, layout).groupBy("block")).applyInArrow(
         lambda rows, findings: _Block(rows, layout).without_repeats(findings),
-        "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary",
+        f"doc_id long, n_bytes long, spans {_SPANS}, repeats {_SPANS}, kept binary",
     )
 
 
@@ -95,7 +110,8 @@ def _findings(blocks: DataFrame, layout: _Layout) -> DataFrame:
     )
     shared = _sent_home(shared.where(F.col("occurrences") > 1)).drop("address", "occurrences")
     regions = blocks.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(
-        lambda rows, groups: _Block(rows, layout).regions(groups), "group long, text binary, address long, copies long"
+        lambda rows, groups: _Block(rows, layout).regions(groups),
+        "group long, text binary, windows long, address long, copies long",
     )
     return shared.unionByName(_single_windows(regions, layout), allowMissingColumns=True)
 
@@ -106,60 +122,80 @@ def _sent_home(findings: DataFrame) -> DataFrame:
 
 
 def _single_windows(regions: DataFrame, layout: _Layout) -> DataFrame:
-    """The runs (`address`, `windows`) of the regions' windows that occur only once."""
-    schema = "address long, windows long"
+    """The runs (`address`, `windows`) of the regions' windows whose string of some `length` occurs only once."""
+    schema = "address long, windows long, length long"
     # In this order, the aggregates are planned alike for the rows and for their totals, which then share one shuffle.
     merged = (F.sum("copies").alias("copies"), F.min("address").alias("address"))
-    distinct = regions.groupBy("group", "text").agg(*merged)
+    distinct = regions.groupBy("group", "text", "windows").agg(*merged)
     sized = with_group_totals(
         distinct, ["group"], "address", size=(F.sum, F.octet_length("text")), fewest_copies=(F.min, F.col("copies"))
     ).where(F.col("fewest_copies") == 1)
     is_crowded = F.lit(False) if layout.max_group_bytes is None else F.col("size") > layout.max_group_bytes
     # Groups are sorted side by side, which wastes the fewest steps if a task gets those of similar size.
     by_size = sized.where(~is_crowded).repartitionByRange(shuffle_partitions(sized), "size", "group")
-    gathered = F.collect_list(F.struct("address", "copies", "text")).alias("regions")
+    gathered = F.collect_list(F.struct("address", "copies", "windows", "text")).alias("regions")
     groups = by_size.groupBy("size", "group").agg(gathered).sortWithinPartitions("size")
-    singles = _sent_home(groups.mapInArrow(lambda batches: _search_groups(batches, layout.window), schema))
+    singles = _sent_home(groups.mapInArrow(lambda batches: _search_groups(batches, layout.lengths), schema))
     if layout.max_group_bytes is None:
         return singles
 
-    finer = replace(layout, anchor=layout.window, stretch=_CROWDED_STRETCH_BYTES, max_group_bytes=None)
-    twice_at_most = F.explode(F.array_repeat("text", F.least("copies", F.lit(2)).cast("int"))).alias("text")
-    blocks = in_blocks(sized.where(is_crowded).select(F.col("address").alias("doc_id"), twice_at_most), finer.blocks)
-    in_crowds = blocks.groupBy("block").cogroup(_findings(blocks, finer).groupBy("block")).applyInArrow(
+    for length in layout.lengths:
+        singles = singles.unionByName(_sent_home(_singles_in_crowds(sized.where(is_crowded), length, layout, schema)))
+    return singles
+
+
+def _singles_in_crowds(regions: DataFrame, length: int, layout: _Layout, schema: str) -> DataFrame:
+    """Treat the regions as documents, and whole strings of `length` as their anchors."""
+    own_text = F.substring("text", 1, (F.col("windows") + length - 1).cast("int"))
+    twice_at_most = F.explode(F.array_repeat(own_text, F.least("copies", F.lit(2)).cast("int")))
+    texts = regions.select(F.col("address").alias("doc_id"), twice_at_most.alias("text"))
+    finer = _Layout(length, length, length, _CROWDED_STRETCH_BYTES, layout.blocks, max_group_bytes=None)
+    blocks = in_blocks(texts, finer.blocks)
+    return blocks.groupBy("block").cogroup(_findings(blocks, finer).groupBy("block")).applyInArrow(
         lambda rows, findings: _Block(rows, finer).single_windows(findings), schema
     )
-    return singles.unionByName(_sent_home(in_crowds))
 
 
-def _search_groups(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+def _search_groups(batches: Iterator[pa.RecordBatch], lengths: list[int]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for portion in arrays.portions(batch["size"].to_numpy(), _SORTED_AT_ONCE):
-            yield _search(batch["regions"][portion], window)
+            yield from _search(batch["regions"][portion], lengths)
 
 
-def _search(groups: pa.ListArray, window: int) -> pa.RecordBatch:
-    """Equal windows are a run of neighbours in the suffix array; find those that are alone in theirs."""
+def _search(groups: pa.ListArray, lengths: list[int]) -> Iterator[pa.RecordBatch]:
+    """Equal strings are a run of neighbours in the suffix array; find, for each length, those that are alone."""
     regions, counts = groups.flatten(), groups.value_lengths().to_numpy()
     texts, firsts = regions.field("text").to_pylist(), arrays.offsets(counts)[:-1]
     suffixes = SuffixArrays([b"".join(texts[first : first + count]) for first, count in zip(firsts, counts)])
-    lengths = np.array([len(text) for text in texts])
-    starts = arrays.offsets(lengths)[:-1]
+    sizes, shared = np.array([len(text) for text in texts]), suffixes.common_prefixes()
+    starts = arrays.offsets(sizes)[:-1]
     starts += (suffixes.starts - starts[firsts]).repeat(counts)
 
-    occurrences, n_windows = np.zeros(len(suffixes.order), np.int64), lengths - window + 1
-    occurrences[arrays.ranges(starts, n_windows)] = regions.field("copies").to_numpy().repeat(n_windows)
-    occurrences = occurrences[suffixes.order]
-    kinds = np.cumsum(suffixes.common_prefixes() < window)
-    singles = np.sort(suffixes.order[(occurrences == 1) & (np.bincount(kinds, occurrences)[kinds] == 1)])
-    return _address_runs(singles, starts, regions.field("address").to_numpy())
+    for length in lengths:
+        occurrences = np.zeros(len(suffixes.order), np.int64)
+        n_windows = np.clip(sizes - length + 1, 0, regions.field("windows").to_numpy())
+        occurrences[arrays.ranges(starts, n_windows)] = regions.field("copies").to_numpy().repeat(n_windows)
+        occurrences, kinds = occurrences[suffixes.order], np.cumsum(shared < length)
+        singles = np.sort(suffixes.order[(occurrences == 1) & (np.bincount(kinds, occurrences)[kinds] == 1)])
+        yield _address_runs(singles, starts, regions.field("address").to_numpy(), length)
 
 
-def _address_runs(positions: np.ndarray, starts: np.ndarray, addresses: np.ndarray) -> pa.RecordBatch:
+def _address_runs(positions: np.ndarray, starts: np.ndarray, addresses: np.ndarray, length: int) -> pa.RecordBatch:
     """Ascending `positions` in regions that begin at `starts`, as runs at the regions' own `addresses`."""
     regions = np.searchsorted(starts, positions, side="right") - 1
-    heads, lengths = arrays.runs(regions, positions - np.arange(len(positions)))
-    return pa.record_batch({"address": (addresses - starts)[regions[heads]] + positions[heads], "windows": lengths})
+    heads, counts = arrays.runs(regions, positions - np.arange(len(positions)))
+    address = (addresses - starts)[regions[heads]] + positions[heads]
+    return pa.record_batch({"address": address, "windows": counts, "length": np.full(len(heads), length)})
+
+
+def _covered(is_repeated: np.ndarray, length: int) -> list[tuple[int, int]]:
+    """The maximal spans that the strings of `length` cover which start at the flagged places."""
+    if not is_repeated.any():
+        return []
+    starts, ends = arrays.true_spans(is_repeated)
+    ends += length - 1
+    is_gap = starts[1:] > ends[:-1]
+    return list(zip(starts[np.append(True, is_gap)].tolist(), ends[np.append(is_gap, True)].tolist()))
 
 
 class _Block:
@@ -188,45 +224,51 @@ class _Block:
         starts, ends = self.starts[heads], (self.starts + self.lengths)[heads + counts - 1]
         pieces = np.where(groups[heads] == _NONE, 0, (ends - starts + longest - 1) // longest)
         starts = starts.repeat(pieces) + longest * arrays.ranges(np.zeros_like(pieces), pieces)
-        ends = np.minimum(ends.repeat(pieces), starts + longest) + self.layout.window - 1
+        windows = np.minimum(ends.repeat(pieces) - starts, longest)
+        ends = np.minimum(starts + windows + self.layout.reach - 1, self.bounds[self.bounds.searchsorted(starts + 1)])
         groups, numbers = groups[heads].repeat(pieces), {}
-        regions = zip(groups.tolist(), starts.tolist(), ends.tolist())
-        kinds = [numbers.setdefault((group, self.text[start:end]), len(numbers)) for group, start, end in regions]
+        regions = zip(groups.tolist(), windows.tolist(), map(slice, starts.tolist(), ends.tolist()))
+        kinds = [numbers.setdefault((group, count, self.text[cut]), len(numbers)) for group, count, cut in regions]
         _, first, copies = np.unique(kinds, return_index=True, return_counts=True)
-        texts = pa.array([text for _, text in numbers], pa.binary())
-        return pa.table({"group": groups[first], "text": texts, "address": self.base + starts[first], "copies": copies})
+        texts = pa.array([text for _, _, text in numbers], pa.binary())
+        columns = {"group": groups[first], "text": texts, "windows": windows[first]}
+        return pa.table(columns | {"address": self.base + starts[first], "copies": copies})
 
     def single_windows(self, findings: pa.Table) -> pa.Table:
         """The runs of windows that occur once, where the texts are regions and their ids are addresses."""
-        singles = np.flatnonzero(self._is_window() & ~self._is_repeated(findings))
-        return pa.table(_address_runs(singles, self.bounds[:-1], self.rows["doc_id"].to_numpy()))
+        length = self.layout.window
+        singles = np.flatnonzero(self._fits(length) & ~self._is_repeated(findings, length))
+        return pa.table(_address_runs(singles, self.bounds[:-1], self.rows["doc_id"].to_numpy(), length))
 
     def without_repeats(self, findings: pa.Table) -> pa.Table:
-        """Each document's removed spans and kept bytes."""
-        is_repeated, spans, kept = self._is_repeated(findings), [], []
-        for first, last in zip(self.bounds[:-1].tolist(), self.bounds[1:].tolist()):
-            text, cuts = self.text[first:last], []
-            if is_repeated[first:last].any():
-                starts, ends = arrays.true_spans(is_repeated[first:last])
-                ends += self.layout.window - 1
-                is_gap = starts[1:] > ends[:-1]
-                cuts = list(zip(starts[np.append(True, is_gap)].tolist(), ends[np.append(is_gap, True)].tolist()))
-                edges = [0, *(edge for cut in cuts for edge in cut), len(text)]
-                text = b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
-            spans.append(cuts)
-            kept.append(text)
-        spans = pa.array(spans, pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})))
-        return pa.table({"doc_id": self.rows["doc_id"], "n_bytes": np.diff(self.bounds), "spans": spans, "kept": kept})
-
-    def _is_window(self) -> np.ndarray:
-        """At which positions a window fits into its document."""
-        lengths = np.diff(self.bounds)
-        n_windows = np.maximum(lengths - self.layout.window + 1, 0)
-        return np.tile([True, False], len(lengths)).repeat(np.column_stack([n_windows, lengths - n_windows]).ravel())
-
-    def _is_repeated(self, findings: pa.Table) -> np.ndarray:
-        is_repeated = (self._groups(findings) != _NONE).repeat(self.lengths)
-        singles = findings.select(["address", "windows"]).drop_null()
+        """Each document's removed spans, reported spans and kept bytes."""
+        documents, covered, kept = list(map(slice, self.bounds[:-1].tolist(), self.bounds[1:].tolist())), {}, []
+        for length in self.layout.lengths:
+            is_repeated = self._is_repeated(findings, length)
+            covered[length] = [_covered(is_repeated[document], length) for document in documents]
+        for document, cuts in zip(documents, covered[self.layout.reach]):
+            text, edges = self.text[document], [0, *(edge for cut in cuts for edge in cut), None]
+            kept.append(b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2])))
+        spans = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
+        return pa.table(
+            {
+                "doc_id": self.rows["doc_id"],
+                "n_bytes": np.diff(self.bounds),
+                "spans": pa.array(covered[self.layout.reach], spans),
+                "repeats": pa.array(covered[self.layout.window], spans),
+                "kept": kept,
+            }
+        )
+
+    def _fits(self, length: int) -> np.ndarray:
+        """At which positions a string of `length` fits into its document."""
+        sizes = np.diff(self.bounds)
+        fitting = np.maximum(sizes - length + 1, 0)
+        return np.tile([True, False], len(sizes)).repeat(np.column_stack([fitting, sizes - fitting]).ravel())
+
+    def _is_repeated(self, findings: pa.Table, length: int) -> np.ndarray:
+        is_repeated = (self._groups(findings) != _NONE).repeat(self.lengths) & self._fits(length)
+        singles = findings.select(["address", "windows"]).filter(pc.equal(findings["length"], length))
         is_repeated[arrays.ranges(singles["address"].to_numpy() - self.base, singles["windows"].to_numpy())] = False
         return is_repeated
 
@@ -239,7 +281,7 @@ class _Block:
     def _choose_anchors(self) -> np.ndarray:
         """Where a run of windows starts, where its anchor lies, and the anchor's hash. Ties go to the leftmost."""
         window, anchor = self.layout.window, self.layout.anchor
-        data, is_window = np.frombuffer(self.text + bytes(window - 1), np.uint8), self._is_window()
+        data, is_window = np.frombuffer(self.text + bytes(window - 1), np.uint8), self._fits(window)
         found = [np.empty((3, 0), np.int64)]
         for first in range(0, len(self.text), _HASHED_AT_ONCE):
             hashes = arrays.rolling_hashes(data[first : first + _HASHED_AT_ONCE + window - 1], anchor).view(np.int64)

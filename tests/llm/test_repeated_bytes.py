@@ -35,7 +35,7 @@ ROWS = [
 ]
 
 
-def by_counting(rows, length):
+def by_counting(rows, length, report_length=None):
     texts = [(text or "").encode() for _, text in rows]
     counts = Counter(text[start : start + length] for text in texts for start in range(len(text) - length + 1))
     results = []
@@ -49,7 +49,8 @@ def by_counting(rows, length):
             spans += [{"start": start, "end": end}] * is_removed
         kept = bytes(byte for byte, is_removed in zip(text, removed) if not is_removed)
         results.append({"doc_id": doc_id, "n_bytes": len(text), "spans": spans, "kept": kept})
-    return results
+    reported = by_counting(rows, report_length) if report_length else results
+    return [row | {"repeats": shorter["spans"]} for row, shorter in zip(results, reported)]
 
 
 @settings(deadline=None, max_examples=200)
@@ -68,12 +69,16 @@ def test_suffixes_are_sorted_and_their_common_prefixes_measured(texts):
 
 @pytest.mark.parametrize(
     "options",
-    [{}, {"block_bytes": 20_000, "max_group_bytes": 3000}, {"min_length": 12, "max_group_bytes": 500}],
+    [
+        {"report_length": 250},
+        {"block_bytes": 20_000, "max_group_bytes": 3000, "report_length": 90},
+        {"min_length": 12, "max_group_bytes": 500},
+    ],
     ids=["one block", "many blocks and crowded groups", "short strings"],
 )
 def test_all_occurrences_of_a_repeated_string_go(spark, options):
     found = records(remove_repeated_bytes(corpus(spark, ROWS), **options))
-    assert_same_rows(found, by_counting(ROWS, options.get("min_length", 400)))
+    assert_same_rows(found, by_counting(ROWS, options.get("min_length", 400), options.get("report_length")))
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
@@ -90,7 +95,8 @@ def test_the_job_on_the_sample_corpus(spark, small_data):
             "n_removed": row["n_bytes"] - len(row["kept"]),
             "n_spans": len(row["spans"]),
             "kept_sha256": sha256(row["kept"]).hexdigest(),
+            "n_repeated": sum(span["end"] - span["start"] for span in row["repeats"]),
         }
-        for row in by_counting(rows, 400)
+        for row in by_counting(rows, 400, 250)
     ]
     assert_same_rows(records(jobs.suffix_array_dedup(spark, small_data)), expected)
