@@ -33,7 +33,7 @@ def storefront_catalog(actions: DataFrame, products: DataFrame, folder: str) ->
     effects = valid.select(F.col("product_id").alias("key"), "seq", effect)
     as_creates = products.withColumns({"op": F.lit(CREATE), "seq": F.lit(None).cast("bigint")})
     openings = as_creates.select(F.col("id").alias("key"), effect)
-    return StreamJob(replay_by_key(effects, openings, _then, folder, on_batch), result)
+    return StreamJob(replay_by_key(effects, openings, _then, folder, on_batch, adds_keys=True), result)
 
 
 def _effect(if_absent: Column, if_present: Column, spares_present: Column) -> Column:
@@ -43,10 +43,11 @@ def _effect(if_absent: Column, if_present: Column, spares_present: Column) -> Co
 
 
 def _then(earlier: Column, later: Column) -> Column:
+    replaced = later["if_present"]
+
     def after(listing: Column) -> Column:
         return F.when(listing.isNull(), later["if_absent"]).when(later["spares_present"], listing).otherwise(replaced)
 
-    replaced = later["if_present"]
     return _effect(
         after(earlier["if_absent"]),
         F.when(earlier["spares_present"], replaced).otherwise(after(earlier["if_present"])),

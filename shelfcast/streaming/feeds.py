@@ -11,6 +11,8 @@ from shelfcast.sources.tables import read_table, require_columns
 
 BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
+# By default Spark ignores a file that is moved into the folder with a date over a week before that of the newest.
+_ANY_AGE = "36500d"
 
 
 def read_feed(spark: SparkSession, data_dir: str, table: Table, work_dir: str, live: bool = False) -> DataFrame:
@@ -27,14 +29,16 @@ def read_feed(spark: SparkSession, data_dir: str, table: Table, work_dir: str, l
     if backlog:
         require_columns(spark.read.parquet(folder).columns, table.schema.names, folder)
     files_per_batch = MAX_FILES_PER_BATCH if live else min(MAX_FILES_PER_BATCH, math.ceil(backlog / BACKLOG_BATCHES))
-    return spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", max(1, files_per_batch)).parquet(folder)
+    options = {"maxFilesPerTrigger": max(1, files_per_batch), "maxFileAge": _ANY_AGE}
+    return spark.readStream.schema(table.ddl).options(**options).parquet(folder)
 
 
-def read_once(rows: DataFrame, folder: str) -> DataFrame:
-    """A stream that delivers fixed `rows` with its first batch. Unlike a join, later batches do not scan them again."""
-    if not files.exists(rows.sparkSession, f"{folder}/_SUCCESS"):
+def read_once(rows: DataFrame, folder: str) -> tuple[DataFrame, int]:
+    """A stream whose first batch is `rows` as of its first start, and their count. A join would scan them each time."""
+    spark = rows.sparkSession
+    if not files.exists(spark, f"{folder}/_SUCCESS"):
         rows.write.mode("overwrite").parquet(folder)
-    return rows.sparkSession.readStream.schema(rows.schema).parquet(folder)
+    return spark.readStream.schema(rows.schema).parquet(folder), spark.read.schema(rows.schema).parquet(folder).count()
 
 
 def read_growing(spark: SparkSession, folder: str, ddl: str) -> DataFrame:

@@ -3,9 +3,12 @@
 It has two levels. A built-in aggregation keeps the *parts* of a key apart, such as ranges of its log or its days, so
 that they spread over all tasks. Only their small values then meet, in the key's own state. Spark allows no stateful
 operator after an aggregation that revises its rows, so the levels are two queries with a folder between them.
-Both read and write only the state of the keys in their batch.
+Both look up only the state that their batch touches.
 """
 
+import json
+import math
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -16,34 +19,42 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from shelfcast.streaming.feeds import read_growing, read_once
 from shelfcast.streaming.runner import Step
 
-# A part of a log spans 2^16 numbers. Checkpoints depend on this.
+# A part of a log spans 2^16 numbers, and about so many keys of a fixed table share a pool. Checkpoints depend on both.
 SEQ_RANGE_BITS = 16
+KEYS_PER_POOL, _FEWEST_POOLS = 8, 256
 
 _OPENING_PART = -(1 << 63)
 _HANDED_OVER = "key string, part bigint, version bigint, value string"
 _CHANGED = "key string, parts string"
-_STATE = "parts array<bigint>, versions array<bigint>, values array<string>"
+_STATE = "keys array<string>, parts array<bigint>, versions array<bigint>, values array<string>"
 
 OnBatch = Callable[[DataFrame, int], object]
 
 
-def gather_parts(revisions: DataFrame, folder: str, on_batch: OnBatch, reach: int | None = None) -> list[Step]:
+def gather_parts(
+    revisions: DataFrame, folder: str, on_batch: OnBatch, reach: int | None = None, fixed_keys: int | None = None
+) -> list[Step]:
     """The steps that bring together the parts of each key, from a streaming aggregation that revises them.
 
     `revisions` has a text `key`, a `part` number, a struct `value` and a `version` that rises whenever the value
     changes. `on_batch` gets each changed `key` with its `parts` in order: their `part`, current `value`, whether it
     `is_new`, and if so the `old` value that it replaces. With `reach`, parts further than that from the changed ones
     are left out. A version that comes again or out of turn changes nothing.
+
+    A call into Python costs milliseconds. If the keys are those of a fixed table, their number as `fixed_keys` lets a
+    few share one call and one entry of the state. It must be the same on every start.
     """
     spark, handover, value_type = revisions.sparkSession, f"{folder}/parts", revisions.schema["value"].dataType
     part_type = "struct<part: bigint, value: {0}, is_new: boolean, old: {0}>".format(value_type.simpleString())
     # Values pass through Python as JSON text that it never opens, so decimals and large integers stay exact.
     packed = revisions.select("key", F.col("part").cast("long"), F.col("version").cast("long"), F.to_json("value"))
+    pools = max(_FEWEST_POOLS, math.ceil((fixed_keys or 0) / KEYS_PER_POOL))
+    pool = F.xxhash64("key") if fixed_keys is None else F.pmod(F.xxhash64("key"), F.lit(pools))
     changed = (
         read_growing(spark, handover, _HANDED_OVER)
-        # Spark converts every column to pandas anew for each key, so a revision travels as one.
-        .select("key", F.concat_ws(" ", "part", "version", "value").alias("revision"))
-        .groupBy("key")
+        # Spark converts every column to pandas anew for each call, so a revision travels as one.
+        .select(pool.alias("pool"), F.to_json(F.struct("*")).alias("revision"))
+        .groupBy("pool")
         .applyInPandasWithState(_keeper(reach), _CHANGED, _STATE, "update", GroupStateTimeout.NoTimeout)
         .withColumn("parts", F.from_json("parts", f"array<{part_type}>", {"mode": "FAILFAST"}))
     )
@@ -58,13 +69,19 @@ def gather_parts(revisions: DataFrame, folder: str, on_batch: OnBatch, reach: in
 
 
 def replay_by_key(
-    effects: DataFrame, openings: DataFrame, then: Callable[[Column, Column], Column], folder: str, on_batch: OnBatch
+    effects: DataFrame,
+    openings: DataFrame,
+    then: Callable[[Column, Column], Column],
+    folder: str,
+    on_batch: OnBatch,
+    adds_keys: bool,
 ) -> list[Step]:
     """The steps that give `on_batch` each changed `key` with the `effect` of its opening and its whole log so far.
 
     `effects` is a stream of `key`, `seq` and a struct `effect`, in any order and with repeats. `openings` is a fixed
     table of `key` and the `effect` that comes before all others. `then` combines an earlier and a later effect into
     one, and must be associative: a late row then costs the replay of one range of `seq`, not of all that followed.
+    Unless the log `adds_keys`, nearly all of its keys should be among the openings.
     """
     effect_type = effects.schema.toNullable()["effect"].dataType
 
@@ -74,7 +91,7 @@ def replay_by_key(
 
         return F.aggregate(in_order, F.lit(None).cast(effect_type), extend)
 
-    stored = read_once(openings.select("key", F.col("effect").cast(effect_type)), f"{folder}/openings")
+    stored, count = read_once(openings.select("key", F.col("effect").cast(effect_type)), f"{folder}/openings")
     part = F.coalesce(F.shiftright("seq", SEQ_RANGE_BITS), F.lit(_OPENING_PART)).alias("part")
     entries = F.collect_set(F.struct("seq", "effect"))
     revisions = (
@@ -88,30 +105,33 @@ def replay_by_key(
         # The explode keeps Spark from folding the parts anew for each field that is read from the result.
         on_batch(batch.select("key", F.explode(F.array(combined(F.col("parts.value")))).alias("effect")), batch_id)
 
-    return gather_parts(revisions, folder, on_parts)
+    return gather_parts(revisions, folder, on_parts, fixed_keys=None if adds_keys else count)
 
 
 def _keeper(reach: int | None) -> Callable[..., Iterator[pd.DataFrame]]:
     """The state function. As a closure it travels by value, so the executors need not have this package."""
 
-    def keep_newest(key: tuple[str], revisions: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        before = {part: (version, value) for part, version, value in zip(*state.get)} if state.exists else {}
-        after = dict(before)
-        for *numbers, value in (text.split(" ", 2) for chunk in revisions for text in chunk["revision"].tolist()):
-            part, version = map(int, numbers)
-            if part not in after or version > after[part][0]:
-                after[part] = (version, value)
-        if after == before:
-            return
-        parts = sorted(after)
-        state.update((parts, [after[part][0] for part in parts], [after[part][1] for part in parts]))
-
-        news = [place for place, part in enumerate(parts) if after[part] != before.get(part)]
-        entries = []
-        for part in parts if reach is None else parts[max(news[0] - reach, 0) : news[-1] + reach + 1]:
-            is_new = after[part] != before.get(part)
-            old = before[part][1] if is_new and part in before else "null"
-            entries.append(f'{{"part":{part},"value":{after[part][1]},"is_new":{str(is_new).lower()},"old":{old}}}')
-        yield pd.DataFrame({"key": [key[0]], "parts": [f"[{','.join(entries)}]"]})
+    def listing(parts: dict[int, tuple[int, str]], replaced: dict[int, str]) -> str:
+        numbers = sorted(parts)
+        if reach is not None:
+            numbers = numbers[max(numbers.index(min(replaced)) - reach, 0) : numbers.index(max(replaced)) + reach + 1]
+        entry = '{{"part":{},"value":{},"is_new":{},"old":{}}}'.format
+        entries = (entry(n, parts[n][1], json.dumps(n in replaced), replaced.get(n, "null")) for n in numbers)
+        return f"[{','.join(entries)}]"
+
+    def keep_newest(_: tuple[int], revisions: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        held, replaced = defaultdict(dict), defaultdict(dict)
+        for key, part, version, value in zip(*state.get) if state.exists else ():
+            held[key][part] = (version, value)
+        for text in (text for chunk in revisions for text in chunk["revision"].tolist()):
+            key, part, version, value = json.loads(text).values()
+            if part not in held[key] or version > held[key][part][0]:
+                replaced[key].setdefault(part, held[key].get(part, (None, "null"))[1])
+                held[key][part] = (version, value)
+        if replaced:
+            rows = ((key, part, *current) for key, parts in held.items() for part, current in parts.items())
+            state.update(tuple(map(list, zip(*rows))))
+            listings = [listing(held[key], own) for key, own in replaced.items()]
+            yield pd.DataFrame({"key": list(replaced), "parts": listings})
 
     return keep_newest

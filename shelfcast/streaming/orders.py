@@ -56,16 +56,17 @@ def order_board(actions: DataFrame, orders: DataFrame, folder: str) -> StreamJob
         board.write(_tally(_board_entries(moves, F.col("sign")).unionByName(board.read_batch(batch_id - 1))), batch_id)
 
     placed = orders.select(F.col("id").alias("key"), F.struct("status", "total_amount", "created_at").alias("placed"))
+    openings, count = read_once(placed, f"{folder}/openings")
     revisions = (
         actions.where(has_op("status") & has_status(*STATUSES) & F.col("order_id").isNotNull())
         .select(F.col("order_id").alias("key"), F.struct("seq", "status").alias("latest"))
-        .unionByName(read_once(placed, f"{folder}/openings"), allowMissingColumns=True)
+        .unionByName(openings, allowMissingColumns=True)
         .groupBy("key")
         .agg(F.max("latest").alias("latest"), F.max("placed").alias("placed"))
         .dropna(subset=["latest", "placed"])
         .withColumns({"part": F.lit(0), "version": F.col("latest.seq"), "value": F.struct("latest.status", "placed")})
     )
-    steps = gather_parts(revisions, folder, on_batch)
+    steps = gather_parts(revisions, folder, on_batch, fixed_keys=count)
     return StreamJob(steps, lambda: _occupied_cells(board.read_latest(*DAY_AND_STATUS)))
 
 

@@ -41,7 +41,7 @@ def stock_levels(actions: DataFrame, products: DataFrame, folder: str) -> Stream
     relevant = actions.where(has_op(UPDATE, DELETE) | change.isNotNull())
     effects = relevant.select(F.col("product_id").alias("key"), "seq", effect)
     openings = products.select(F.col("id").alias("key"), opening)
-    return StreamJob(replay_by_key(effects, openings, _then, folder, on_batch), result)
+    return StreamJob(replay_by_key(effects, openings, _then, folder, on_batch, adds_keys=False), result)
 
 
 def _effect(floor: Column, shift: Column, min_stock: Column, is_stored: Column, deleted: Column) -> Column:

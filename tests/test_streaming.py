@@ -1,6 +1,7 @@
 """Streams that are stopped, crash or see rows again must end where an undisturbed batch job would."""
 
 import math
+import os
 import random
 from datetime import date
 from decimal import Decimal
@@ -13,7 +14,7 @@ from shelfcast.plans import demand_sql, sales_sql, serving, streams, streams_sql
 from shelfcast.sources.schemas import INVENTORY_ACTIONS, INVENTORY_PRODUCTS, STORE_ORDERS
 from shelfcast.sources.tables import read_export, read_table
 from shelfcast.streaming import keyed_state
-from shelfcast.streaming.feeds import read_feed
+from shelfcast.streaming.feeds import read_feed, read_growing
 from shelfcast.streaming.orders import daily_sales
 from shelfcast.streaming.runner import Step, catch_up
 from shelfcast.streaming.sinks import ParquetSink
@@ -136,18 +137,19 @@ def adjustment(seq, product, quantity):
     return {"seq": seq, "op": "adjust", "product_id": product, "quantity": Decimal(quantity)}
 
 
-def test_a_redelivered_movement_changes_nothing(spark, tmp_path):
+def test_an_old_file_is_taken_and_its_redelivered_movement_changes_nothing(spark, tmp_path):
     moves = [adjustment(seq, "pq"[seq // 20], 1) for seq in range(21)]
     write_file(tmp_path / "inventory_products.parquet", "inventory_products", [{"id": "p"}, {"id": "q"}])
-    for name, delivery in (("first", moves[:20]), ("second", [moves[0], moves[20]])):
-        write_file(tmp_path / "inventory_actions.parquet" / f"{name}.parquet", "inventory_actions", delivery)
+    for written_at, delivery in ((1.7e9, moves[:20]), (1.6e9, [moves[0], moves[20]])):
+        write_file(path := tmp_path / f"inventory_actions.parquet/{written_at}.parquet", "inventory_actions", delivery)
+        os.utime(path, (written_at, written_at))
         levels = streams.stream_stock(spark, str(tmp_path), f"{tmp_path}/out")
     assert tuples(levels, "product_id", "stock") == [("p", 20), ("q", 1)]
     assert tuples(spark.read.parquet(f"{tmp_path}/out/stock/batch=1"), "product_id") == [("q",)]
 
 
 def test_a_busy_product_spreads_and_a_small_batch_touches_only_its_own_keys(spark, tmp_path):
-    draw, products, out = random.Random(0), 2000, f"{tmp_path}/out"
+    draw, products, out = random.Random(0), 8000, f"{tmp_path}/out"
     busy = [adjustment(seq, "0", draw.randint(-9, 9)) for seq in range(-(2**21), 2**21, 701)]
     others = [adjustment(2**40 + seq, str(seq % products), draw.randint(-9, 9)) for seq in range(2 * len(busy))]
     late = [busy.pop(17), *(others.pop(place) for place in range(1, 30))]
@@ -163,11 +165,28 @@ def test_a_busy_product_spreads_and_a_small_batch_touches_only_its_own_keys(spar
         spark.read.parquet(f"{tmp_path}/late.parquet").write.mode("append").parquet(INVENTORY_ACTIONS.path(tmp_path))
         catch_up(queries)
         states = [[done.stateOperators[0] for done in query.recentProgress if done.numInputRows] for query in queries]
-    for *_, last in states:
-        assert last.numRowsTotal >= products and last.numRowsUpdated == len(late)
+    for (*_, last), entries in zip(states, (products, 0.99 * products / keyed_state.KEYS_PER_POOL)):
+        assert last.numRowsTotal >= entries and 0 < last.numRowsUpdated <= len(late)
         assert last.customMetrics["rocksdbGetCount"] <= 4 * len(late)
         assert last.customMetrics["rocksdbTotalBytesReadThroughIterator"] == 0
     assert_same_rows(records(job.result()), step_by_step.stock_levels(str(tmp_path)))
     ranges = spark.read.format("statestore").load(f"{out}/checkpoints/parts").where("key.key = '0'")
     per_task = [count for _, count in tuples(ranges.groupBy("partition_id").count())]
     assert sum(per_task) > 64 and max(per_task) <= sum(per_task) / 3
+
+
+def test_a_revision_that_comes_again_or_out_of_turn_changes_nothing(spark, tmp_path):
+    schema, key, seen = "key string, part long, version long, value struct<amount: decimal(30,2)>", 'a "b"\n😀', []
+    revisions = read_growing(spark, f"{tmp_path}/in", schema)
+    steps = keyed_state.gather_parts(revisions, str(tmp_path), lambda batch, _: seen.extend(batch.collect()), reach=1)
+
+    def deliver(*versions):
+        rows = [(key, part, version, {"amount": Decimal(10**27 + version)}) for part, version in versions]
+        frame(spark, schema, rows).write.mode("append").parquet(f"{tmp_path}/in")
+        seen.clear()
+        for step in steps:
+            step.start(availableNow=True).awaitTermination()
+        return [(part, new.amount % 10, old and old.amount % 10) for row in seen for part, new, _, old in row.parts]
+
+    assert deliver(*((part, 2) for part in range(6)), (3, 1)) == [(part, 2, None) for part in range(6)]
+    assert deliver((0, 2), (5, 1), (3, 4), (3, 3)) == [(2, 2, None), (3, 4, 2), (4, 2, None)] and seen[0].key == key
