@@ -1,17 +1,20 @@
 """Substring deduplication on word windows, behind a count-min prefilter.
 
-A sketch that tells repeated windows from single ones needs a few bits for each window of the corpus, so it can be
-neither broadcast nor held by one task. It is therefore cut into shards by hash, as the documents are dealt into
-blocks, and both grow in number with the corpus. Blocks send lists of keys to the shards, which answer with one
-bit per key:
+A sketch that tells repeated windows from single ones needs several counters for each window of the corpus, so it can
+be neither broadcast nor held by one task. Its rows are therefore cut into shards, as the documents are dealt into
+blocks. Blocks send messages to the shards, which answer with one bit per item:
 
-1. Each block sends its sketch in sparse form, four bytes per window. A shard adds up what it receives, and tells
-   which windows it estimates to occur more than once. An estimate is never too low, so no repeat is lost.
-2. Each block sends the full digests of those windows only. A shard groups them, and tells which is the earliest.
+1. Each block counts its windows into a sketch of its own, whose counters stop at two, and sends each shard its part,
+   with the runs of zeros compressed. A shard adds those up and tells which counters reached two. A window is suspected
+   if all of its counters did. An estimate is never too low, so no repeat is lost.
+2. Each block sends the full digests of the suspected windows only. A shard groups them, and tells which is earliest.
 
-A block sends a window at most twice, however often it holds it, so a very common passage crowds no shard.
+A block sends a counter or a window once, however often it holds it, so a very common passage crowds no shard.
 """
 
+import math
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass
 from functools import partial
 from itertools import compress
 
@@ -19,21 +22,23 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 
 from shelfcast.llm import arrays
-from shelfcast.llm.grouping import BLOCK_BYTES, block_count, in_blocks, in_reading_order
+from shelfcast.llm.grouping import BLOCK_BYTES, block_count, in_blocks, in_reading_order, shuffle_partitions
 from shelfcast.llm.shipping import ship_package
 
 WINDOW_WORDS = 20
-SKETCH_DEPTH = 4
-SKETCH_WIDTH = 1 << 21
+SKETCH_DEPTH = 2
+# At six bytes a word, about one in seventy single windows is then suspected.
+COUNTERS_PER_BYTE = 1.3
+SHARD_COUNTERS = 1 << 26
 
 _MESSAGE = "block long, shard long, step int, count long, payload binary"
 _RESULT = "doc_id long, n_words long, n_removed long, text binary"
 _ESTIMATE, _GROUP = 1, 2
 _WORD_MIXER = np.uint64(0xD6E8FEB86659FD93)
-_CODE = np.dtype("<u4")
 _OCCURRENCE = np.dtype([("high", "<u8"), ("low", "<u8"), ("doc_id", "<i8")])
 
 
@@ -41,7 +46,7 @@ def remove_repeated_windows(
     documents: DataFrame,
     window_words: int = WINDOW_WORDS,
     sketch_depth: int = SKETCH_DEPTH,
-    sketch_width: int = SKETCH_WIDTH,
+    sketch_width: int | None = None,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Remove every word covered by a window whose words also start earlier in the corpus.
@@ -52,20 +57,22 @@ def remove_repeated_windows(
 
     A null text has no words, and a text shorter than a window stays whole. Rows with one `doc_id` follow each other
     in the order of their texts, so a repeated row is a later copy. Rows without an id come after all others.
-    The sketch has `sketch_depth` rows of `sketch_width` counters for each `block_bytes` of text; none of the three
-    changes the result.
+    Other columns are ignored, and an empty table gives no rows.
+
+    The sketch has `sketch_depth` rows of `sketch_width` counters, by default `COUNTERS_PER_BYTE` of text. A task holds
+    some thirty times `block_bytes` or the longest text. None of the three changes the result.
     """
-    if min(window_words, sketch_depth, sketch_width) < 1:
+    if min(window_words, sketch_depth, 1 if sketch_width is None else sketch_width) < 1:
         raise ValueError("The window, the sketch's depth and its width must be at least 1.")
     ship_package()
-    shards = block_count(documents, block_bytes)
-    blocks = in_blocks(documents, shards).groupBy("block")
-    read = partial(_Block, window_words=window_words, shards=shards)
+    count = block_count(documents, block_bytes)
+    width = sketch_width or math.ceil(count * block_bytes * COUNTERS_PER_BYTE)
+    sketch = CountMin.of(sketch_depth, width, shuffle_partitions(documents))
+    blocks = in_blocks(documents, count).groupBy("block")
+    read = partial(_Block, window_words=window_words, count_min=sketch)
 
     sketches = blocks.applyInArrow(lambda rows: read(rows).sketch(), _MESSAGE)
-    estimates = sketches.groupBy("shard").applyInArrow(
-        lambda parts: _estimate(parts, sketch_depth, sketch_width), _MESSAGE
-    )
+    estimates = sketches.groupBy("shard").applyInArrow(lambda parts: _estimate(parts, sketch), _MESSAGE)
     suspects = blocks.cogroup(estimates.groupBy("block")).applyInArrow(
         lambda rows, answers: read(rows).suspects(answers), _MESSAGE
     )
@@ -76,37 +83,63 @@ def remove_repeated_windows(
     return kept.withColumn("text", kept["text"].cast("string"))
 
 
-def count_min(codes: np.ndarray, depth: int, width: int) -> np.ndarray:
-    """Add 32-bit `codes` to an empty count-min sketch, and read back the estimate of each."""
-    estimates = np.full(len(codes), len(codes))
-    for factor in np.random.default_rng(0).integers(1 << 64, size=depth, dtype=np.uint64) | 1:
-        cells = ((((codes * factor) >> 32) * width) >> 32).view(np.int64)
-        np.minimum(estimates, np.bincount(cells)[cells], out=estimates)
-    return estimates
+@dataclass(frozen=True)
+class CountMin:
+    """The shape of a count-min sketch: `depth` rows, each of `row_shards` shards of `shard_width` counters."""
+
+    depth: int
+    row_shards: int
+    shard_width: int
+
+    @classmethod
+    def of(cls, depth: int, width: int, tasks: int) -> "CountMin":
+        """As few shards as fit into memory and give every task work, since each costs every block a message."""
+        row_shards = max(math.ceil(width / SHARD_COUNTERS), math.ceil(tasks / depth))
+        return cls(depth, row_shards, math.ceil(width / row_shards))
+
+    @property
+    def shards(self) -> int:
+        return self.depth * self.row_shards
+
+    def counters(self, hashes: np.ndarray) -> np.ndarray:
+        """For each row, the counter of each hash: its shard in the high 32 bits and its place in the low ones."""
+        mixed = (hashes ^ hashes >> 32) * (np.random.default_rng(0).integers(1 << 64, None, (self.depth, 1), "u8") | 1)
+        shards = ((mixed >> 32) * self.row_shards >> 32) + np.arange(self.depth, dtype="u8")[:, None] * self.row_shards
+        return (shards << 32 | (mixed * _WORD_MIXER >> 32) * self.shard_width >> 32).view(np.int64)
+
+    def merged(self, parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """One shard of the sum of several sketches, from the places and values of their counters that are not zero."""
+        total = np.zeros(self.shard_width, np.uint8)
+        for places, values in parts:
+            total[places] = np.minimum(total[places] + values, 2)
+        return total
 
 
 class _Block:
     """The windows of one block of documents, in reading order."""
 
-    def __init__(self, rows: pa.Table, window_words: int, shards: int) -> None:
-        self.rows, self.window_words, self.shards = in_reading_order(rows), window_words, shards
+    def __init__(self, rows: pa.Table, window_words: int, count_min: CountMin) -> None:
+        self.rows, self.window_words, self.shards = in_reading_order(rows), window_words, count_min.shards
         self.texts = arrays.text_bytes(self.rows["text"])
         places, words = _rough_word_hashes(b" ".join(self.texts))
         self.bounds = np.searchsorted(places, arrays.offsets([len(text) + 1 for text in self.texts]))
         self.n_words = np.diff(self.bounds)
         self.starts = arrays.ranges(self.bounds[:-1], np.maximum(self.n_words - window_words + 1, 0))
-        hashes = arrays.rolling_hashes(words, window_words)[self.starts]
-        self.sketch_keys = ((hashes >> 32) * shards >> 32 << 32 | hashes.astype(_CODE)).view(np.int64)
+        self.counters = count_min.counters(arrays.rolling_hashes(words, window_words)[self.starts])
+        in_order = np.sort(self.counters, axis=None)
+        firsts, counts = arrays.runs(in_order)
+        self.used, self.values = in_order[firsts], np.minimum(counts, 2)
 
     def sketch(self) -> pa.Table:
-        """The sparse sketch: the code of each window, which fixes its counters. Counts stop at two."""
-        keys = self._sent_keys()
-        return self._messages(_ESTIMATE, keys >> 32, keys.astype(_CODE))
+        """The block's own sketch, cut into shards."""
+        pack, places = zstandard.ZstdCompressor(level=1).compress, self.used.astype(np.uint32)
+        return self._messages(_ESTIMATE, self.used >> 32, lambda own: pack(_encoded(places[own], self.values[own])))
 
     def suspects(self, answers: pa.Table) -> pa.Table:
         """The block's first occurrence of every window that is estimated to repeat."""
         _, occurrences = self._first_occurrences(self._suspected(answers))
-        return self._messages(_GROUP, ((occurrences["high"] >> 32) * self.shards >> 32).view(np.int64), occurrences)
+        shards = ((occurrences["high"] >> 32) * self.shards >> 32).view(np.int64)
+        return self._messages(_GROUP, shards, lambda own: occurrences[own].tobytes())
 
     def without_repeats(self, answers: pa.Table) -> pa.Table:
         """The documents without the suspected windows that are not the earliest of their kind."""
@@ -124,12 +157,10 @@ class _Block:
 
     def _suspected(self, answers: pa.Table) -> np.ndarray:
         """The first words of the windows that are estimated to repeat."""
-        repeated = pa.array(self._sent_keys()[_bits(answers, _ESTIMATE)])
-        return self.starts[pc.is_in(self.sketch_keys, repeated).to_numpy(zero_copy_only=False)]
-
-    def _sent_keys(self) -> np.ndarray:
-        keys = np.sort(self.sketch_keys)
-        return np.append(keys[:2], keys[2:][keys[2:] != keys[:-2]])
+        full, suspected = pa.array(self.used[_bits(answers, _ESTIMATE)]), np.arange(len(self.starts))
+        for row in self.counters:
+            suspected = suspected[pc.is_in(row[suspected], full).to_numpy(zero_copy_only=False)]
+        return self.starts[suspected]
 
     def _first_occurrences(self, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of the windows at `starts` are the first of their kind, and their digests and documents, by digest."""
@@ -145,9 +176,9 @@ class _Block:
         firsts = _earliest(occurrences.view(_OCCURRENCE).ravel())
         return firsts, occurrences[firsts].view(_OCCURRENCE).ravel()
 
-    def _messages(self, step: int, shards: np.ndarray, items: np.ndarray) -> pa.Table:
+    def _messages(self, step: int, shards: np.ndarray, payload: Callable[[slice], bytes]) -> pa.Table:
         starts, counts = arrays.runs(shards)
-        payloads = [items[start : start + count].tobytes() for start, count in zip(starts, counts)]
+        payloads = [payload(slice(start, start + count)) for start, count in zip(starts, counts)]
         return pa.table(
             {
                 "block": np.full(len(starts), self.rows["block"][0].as_py()),
@@ -173,8 +204,21 @@ def _rough_word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return starts, hashes
 
 
-def _estimate(messages: pa.Table, depth: int, width: int) -> pa.Table:
-    return _answers(messages, count_min(_items(messages, _CODE), depth, width) > 1)
+def _encoded(places: np.ndarray, values: np.ndarray) -> bytes:
+    """Counters of 1 or 2 as their distance from the one before and a bit, byte by byte so that they compress well."""
+    return (np.diff(places, prepend=0) << 1 | values - 1).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _decoded(payload: bytes) -> tuple[np.ndarray, np.ndarray]:
+    steps = np.frombuffer(payload, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
+    return (steps >> 1).cumsum(dtype=np.uint32), (steps & 1).astype(np.uint8) + 1
+
+
+def _estimate(messages: pa.Table, sketch: CountMin) -> pa.Table:
+    unpack = zstandard.ZstdDecompressor().decompress
+    parts = [_decoded(unpack(payload.as_py())) for payload in messages["payload"]]
+    total = sketch.merged(parts)
+    return _answers(messages, np.concatenate([total[places] > 1 for places, _ in parts]))
 
 
 def _find_earliest(messages: pa.Table) -> pa.Table:
