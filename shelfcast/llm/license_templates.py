@@ -1,5 +1,8 @@
 """The license notices that a scan looks for unless it is given others."""
 
+from collections.abc import Iterator
+from itertools import product
+
 _GNU_GRANT = (
     "you can redistribute it and/or modify it under the terms of the {name} as published by the Free Software "
     "Foundation, either version {version} of the License, or (at your option) any later version."
@@ -19,7 +22,12 @@ _COMMONS_TERMS = (
     ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
     ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
 )
-_COMMONS_VERSIONS = ("3.0", "4.0")
+_COMMONS_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
+# Identifiers that are looked for in SPDX tags. Those of the GNU and Creative Commons licenses are found anywhere.
+_TAGGED = (
+    "0BSD Apache-2.0 Artistic-2.0 BSD-2-Clause BSD-3-Clause BSL-1.0 CC0-1.0 CDDL-1.0 EPL-1.0 EPL-2.0 EUPL-1.2 ISC MIT "
+    "MPL-2.0 Unlicense Zlib"
+).split()
 # Customary one-line notices and the opening grants of other licenses, under their SPDX identifiers where they have one.
 _NOTICES = (
     ("All-Rights-Reserved", "All rights reserved."),
@@ -51,14 +59,24 @@ _NOTICES = (
 
 def standard_templates() -> list[tuple[str, str]]:
     """Pairs of a license and one wording of it."""
-    templates = list(_NOTICES)
+    tags = [(identifier, f"SPDX-License-Identifier: {identifier}") for identifier in _TAGGED]
+    return [*_NOTICES, *tags, *_gnu_templates(), *_commons_templates()]
+
+
+def _gnu_templates() -> Iterator[tuple[str, str]]:
     for family, name, versions in _GNU_LICENSES:
-        templates.append((family, name))
+        yield family, name
         for version in versions:
-            wordings = (f"{name}, version {version}", _GNU_GRANT.format(name=name, version=version))
-            templates += [(f"{family}-{float(version)}", wording) for wording in wordings]
+            identifier, grant = f"{family}-{float(version)}", _GNU_GRANT.format(name=name, version=version)
+            for wording in (identifier, f"{family}v{version}", f"{name}, version {version}", grant):
+                yield identifier, wording
+
+
+def _commons_templates() -> Iterator[tuple[str, str]]:
     for terms, spelled_out in _COMMONS_TERMS:
-        for version in _COMMONS_VERSIONS:
-            wordings = (f"CC {terms} {version}", f"Creative Commons {spelled_out} {version}")
-            templates += [(f"CC-{terms}-{version}", wording) for wording in wordings]
-    return templates
+        # Before version 4.0 the restriction was called NoDerivs, and notices mix the two.
+        names = sorted({f"Creative Commons {name}" for name in (spelled_out, spelled_out.replace("atives", "s"))})
+        yield from ((f"CC-{terms}", name) for name in names)
+        names += [f"CC {terms}", f"creativecommons.org/licenses/{terms}"]
+        for name, version in product(names, _COMMONS_VERSIONS):
+            yield f"CC-{terms}-{version}", f"{name} {version}"

@@ -9,12 +9,14 @@ number of bands.
 import math
 import random
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.corpus import annotate, document_key, plain_words
 from shelfcast.llm.license_templates import standard_templates
+from shelfcast.runtime import records_table
 
 MIN_CONTAINMENT = 0.8
 MISS_PROBABILITY = 1e-4
@@ -29,6 +31,16 @@ _HASH_MASK = (1 << 31) - 1
 _MATCH_FIELDS = ("license", "containment", "first_word", "end_word")
 
 
+class _Share(NamedTuple):
+    """A whole template in one pass, whose index holds only every `parts`-th of its fragments, from number `part` on."""
+
+    template: int
+    license: str
+    wording: str
+    part: int
+    parts: int
+
+
 def band_count(similarity: float, miss_probability: float) -> int:
     """The fewest bands with which sets this similar fail to collide with at most `miss_probability`."""
     return math.ceil(math.log(miss_probability) / math.log1p(-(similarity**ROWS_PER_BAND)))
@@ -44,11 +56,13 @@ def scan_licenses(
 
     `templates` are pairs of a license and a wording of at least two words. A passage matches if it holds
     `min_containment` of the wording's distinct shingles; retrieval overlooks it with at most `miss_probability`.
-    Where related licenses match one passage, the best fit stays. The span counts `plain_words` from 0.
+    Where related licenses match one passage, the best fit stays, and all of those that tie. The span counts
+    `plain_words` from 0, a name like GPLv3 as three.
 
     Texts are read in one pass per `INDEX_CHARACTERS` of templates, and only candidate passages are shuffled.
     Null and empty texts match nothing. Repeated rows are reported once, but different texts under one `doc_id`, or
-    under none, each on their own.
+    under none, each on their own. A text's words are all held at once. Other columns are ignored, and an empty table
+    gives no rows.
     """
     matches = _matches(documents, templates, min_containment, miss_probability)
     return matches.select("document.doc_id", F.inline("matches"))
@@ -76,7 +90,7 @@ def _matches(
     if not (0 < min_containment <= 1 and 0 < miss_probability < 1):
         raise ValueError("min_containment must lie in (0, 1] and miss_probability in (0, 1).")
     # A generator computes the key once per text. As a plain column, it would be put off until each passage.
-    words = documents.select(F.inline(F.array(F.struct(document_key(), plain_words(F.col("text")).alias("words")))))
+    words = documents.select(F.inline(F.array(F.struct(document_key(), _words(F.col("text")).alias("words")))))
     matches = None
     for batch in _index_batches(standard_templates() if templates is None else templates):
         wordings = _wordings(documents.sparkSession, batch, min_containment)
@@ -89,16 +103,22 @@ def _matches(
     return _best_fits(matches)
 
 
-def _index_batches(templates: Sequence[tuple[str, str]]) -> list[list[tuple[str, str]]]:
+def _words(text: Column) -> Column:
+    """The `plain_words`, with a name like GPLv3 read as "GPL v 3", which has the shingles that a match needs."""
+    return plain_words(F.regexp_replace(text, "(?i)gpl ?v(?=[0-9])", "gpl v "))
+
+
+def _index_batches(templates: Sequence[tuple[str, str]]) -> list[list[_Share]]:
+    """The templates in passes whose index stays small. The fragments of a longer one are dealt out over several."""
     batches, room = [[]], INDEX_CHARACTERS
     for name, wording in templates:
-        if len(wording) > INDEX_CHARACTERS:
-            raise ValueError(f"The template of {name} is longer than {INDEX_CHARACTERS} characters; give it in parts.")
-        if len(wording) > room:
-            batches.append([])
-            room = INDEX_CHARACTERS
-        batches[-1].append((name, wording))
-        room -= len(wording)
+        parts = max(1, math.ceil(len(wording) / INDEX_CHARACTERS))
+        for part in range(parts):
+            if len(wording) / parts > room:
+                batches.append([])
+                room = INDEX_CHARACTERS
+            batches[-1].append(_Share(len(batches[-1]), name, wording, part, parts))
+            room -= len(wording) / parts
     return batches
 
 
@@ -111,11 +131,11 @@ def _shingle_hash(position: Column) -> Column:
     return F.xxhash64(F.get("words", position), F.get("words", position + 1)).bitwiseAND(_HASH_MASK)
 
 
-def _wordings(spark: SparkSession, templates: Sequence[tuple[str, str]], min_containment: float) -> DataFrame:
+def _wordings(spark: SparkSession, templates: Sequence[_Share], min_containment: float) -> DataFrame:
     """The templates with their `words`, `shingles`, the `slack` of shingles that may be lost, and `fragment_size`."""
-    pairs = F.lit([list(template) for template in templates]).cast("array<array<string>>")
-    table = spark.range(1, numPartitions=1).select(F.posexplode(pairs).alias("template", "pair"))
-    table = table.select("template", F.col("pair")[0].alias("license"), plain_words(F.col("pair")[1]).alias("words"))
+    columns = "template int, license string, wording string, part int, parts int"
+    table = records_table(spark, [share._asdict() for share in templates], columns).coalesce(1)
+    table = table.withColumn("words", _words(F.col("wording"))).drop("wording")
     table = table.withColumn("shingles", _shingles(F.col("words")))
     needed = F.ceil(F.round(F.size("shingles") * min_containment, 9)).cast("int")
     slack = F.size("shingles") - needed
@@ -144,6 +164,7 @@ def _index(wordings: DataFrame, bands: Column) -> DataFrame:
     """The band keys of every fragment of the templates, with the shingle that comes `before` it."""
     offset, size = F.col("offset"), F.col("fragment_size")
     fragments = wordings.select("*", F.explode(F.sequence(F.lit(0), F.size("words") - 1 - size)).alias("offset"))
+    fragments = fragments.where(offset % F.col("parts") == F.col("part"))
     hashes = [F.when(size > place, _shingle_hash(offset + place)) for place in range(_LONGEST_FRAGMENT)]
     return fragments.select("*", bands).select(
         _band_key(hashes),

@@ -35,6 +35,30 @@ def test_every_standard_template_is_found_at_any_offset_and_told_from_its_relati
     ]
 
 
+def test_notices_as_people_write_them(spark):
+    notices = {
+        "Creative Commons Attribution-NonCommercial-NoDerivs 3.0 Unported License": "CC-BY-NC-ND-3.0",
+        "Shared under a Creative Commons Attribution-NoDerivs licence.": "CC-BY-ND",
+        "Photo: A. Person (CC BY-SA 2.0), cropped": "CC-BY-SA-2.0",
+        '<a rel="license" href="https://creativecommons.org/licenses/by-nc/2.5/">': "CC-BY-NC-2.5",
+        "// SPDX-License-Identifier: MIT\npragma once": "MIT",
+        "# SPDX-License-Identifier: BSD-3-Clause": "BSD-3-Clause",
+        "/* SPDX-License-Identifier: GPL-2.0-only */": "GPL-2.0",
+        "GPLv3": "GPL-3.0",
+        "The library is LGPL v2.1, see COPYING.": "LGPL-2.1",
+    }
+    found = licenses.scan_licenses(corpus(spark, enumerate([*notices, "An SPDX license identifier names a license."])))
+    assert tuples(found, "doc_id", "license") == list(enumerate(notices.values()))
+
+
+def test_a_template_longer_than_one_index_is_verified_whole(spark, monkeypatch):
+    monkeypatch.setattr(licenses, "INDEX_CHARACTERS", 200)
+    clauses = [f"w{n}" for n in range(101)]
+    texts = [" ".join(clauses[start:]) for start in (0, 1, 20, 21, 50)]
+    found = licenses.scan_licenses(corpus(spark, enumerate(texts)), [("Long", texts[0])])
+    assert tuples(found, "doc_id", "containment") == [(0, 1.0), (1, 0.99), (2, 0.8)]
+
+
 def test_edited_notices_match_exactly_if_enough_shingles_remain(spark):
     draw = random.Random(0)
     templates = {f"L{size}": " ".join(f"w{size}x{n}" for n in range(size)) for size in (2, 6, 11, 30, 90)}
