@@ -1,8 +1,11 @@
 """SpotSigs document fingerprints (Theobald, Siddharth and Paepcke, 2008).
 
 A *spot signature* is a common word, the anchor, with the chain of content words that follows it. Anchors abound in
-prose and are rare in menus and banners, so the set of signatures describes what a page says. Two sets can only be
-similar if their lengths are, so sets are partitioned by length and compared with the same and the next partition.
+prose and are rare in menus and banners, so the set of signatures describes what a page says. So that lists, code and
+other languages have signatures too, the start of a text and a fixed share of all content words are anchors as well.
+
+Two sets can only be similar if their lengths are, so sets are partitioned by length and compared with the same and the
+next partition.
 """
 
 import math
@@ -31,7 +34,6 @@ FILLERS = (
     "au avec dans en par pas pour qui sur "
     "al con lo no para por se su"
 ).split()
-LIKENESS_FLOOR = 0.25
 NEAR_DUPLICATE_LIKENESS = 0.8
 
 _BUCKET = ["signature", "partition"]
@@ -39,23 +41,27 @@ _BUCKET = ["signature", "partition"]
 
 @dataclass(frozen=True)
 class Spots:
-    """How signatures are formed: an anchor and every `distance`-th of the next content words, `chain` of them."""
+    """How signatures are formed: an anchor and every `distance`-th of the next content words, `chain` of them.
+
+    Of all content words, one in `anchor_one_in`, chosen by its hash, is an anchor wherever it stands.
+    """
 
     anchors: Sequence[str] = tuple(ANCHORS)
     fillers: Sequence[str] = tuple(FILLERS)
     chain: int = 2
     distance: int = 1
+    anchor_one_in: int = 12
 
     def __post_init__(self) -> None:
-        if min(self.chain, self.distance) < 1:
-            raise ValueError("The chain length and the distance must be at least 1.")
+        if min(self.chain, self.distance, self.anchor_one_in) < 1:
+            raise ValueError("The chain length, the distance and anchor_one_in must be at least 1.")
 
 
 def spot_signatures(text: Column, spots: Spots = Spots()) -> Column:
     """The sorted, distinct 64-bit hashes of a text's signatures, from its `plain_words`.
 
-    A chain may be cut short by the end of the text. In a text without any anchor every word serves as one, so that
-    such texts still differ. A null text, or one without words, has the empty set.
+    A signature depends on a few neighbouring words alone, and its chain may be cut short by the end of the text. A null
+    text, or one without words, has just the signature of an empty start. A text's words are all held at once.
     """
     common = [*spots.anchors, *spots.fillers]
 
@@ -69,12 +75,13 @@ def spot_signatures(text: Column, spots: Spots = Spots()) -> Column:
         chains = F.transform(
             places, lambda at, n: F.when(words[at].isin(*spots.anchors), signature(words[at], content, at - n))
         )
-        return F.array_compact(chains)
+        chosen = F.transform(
+            content, lambda word, at: F.when(F.crc32(word) % spots.anchor_one_in == 0, signature(word, content, at + 1))
+        )
+        return F.array_compact(F.concat(F.array(signature(F.lit(""), content, F.lit(0))), chains, chosen))
 
     def of_words(words: Column) -> Column:
-        found = bind(F.filter(words, lambda word: ~word.isin(common)), lambda content: anchored(words, content))
-        unanchored = F.transform(words, lambda word, place: signature(word, words, place + 1))
-        return bind(found, lambda chains: F.when(F.size(chains) > 0, chains).otherwise(unanchored))
+        return bind(F.filter(words, lambda word: ~word.isin(common)), lambda content: anchored(words, content))
 
     return F.sort_array(F.array_distinct(bind(plain_words(text), of_words)))
 
@@ -86,25 +93,27 @@ def length_partition(length: Column, floor: float) -> Column:
     return F.floor(F.ln(F.greatest(length, F.lit(1))) / (1e-9 - math.log(floor)))
 
 
-def likeness(left: Column, right: Column, floor: float = LIKENESS_FLOOR) -> Column:
+def likeness(left: Column, right: Column, floor: float = 0.0) -> Column:
     """The Jaccard similarity of two sets; 1 if both are empty.
 
     Sets whose partitions or lengths show them to be less alike than `floor` are pruned: they get 0, uncompared.
+    A floor of 0 prunes nothing.
     """
     shorter, longer = F.least(F.size(left), F.size(right)), F.greatest(F.size(left), F.size(right))
-    are_apart = length_partition(longer, floor) - length_partition(shorter, floor) > 1
+    are_apart = length_partition(longer, floor) - length_partition(shorter, floor) > 1 if floor else F.lit(False)
     union = F.size(F.array_union(left, right))
     jaccard = bind(union, lambda either: (shorter + longer - either) / either)
     return F.when(longer == 0, 1.0).when(are_apart | (shorter / longer < floor), 0.0).otherwise(jaccard)
 
 
 def compare_texts(
-    rows: DataFrame, text: str, others: Sequence[str], floor: float = LIKENESS_FLOOR, spots: Spots = Spots()
+    rows: DataFrame, text: str, others: Sequence[str], floor: float = 0.0, spots: Spots = Spots()
 ) -> DataFrame:
     """Fingerprint several text columns of each row, and give the `likeness` of `text` to each of the `others`.
 
     Returns three structs: the `row` as it came, the `fingerprints` as hexadecimal signatures parted by spaces, and
     the `likenesses`, both by column name. Equal texts have equal fingerprints, and a null text counts as empty.
+    Each row stands alone, so repeated rows get the same, no column name can clash, and no rows give no rows.
     """
     names = (text, *others)
     sets = {name: F.col(f"set_{number}") for number, name in enumerate(names)}
@@ -127,6 +136,7 @@ def near_duplicate_classes(
     overlap enough.
 
     Texts without words form one class. Repeated rows are copies, and `class_id` is null only if no member has an id.
+    Other columns are ignored, and an empty table gives no rows.
     """
     signed = materialize(documents.select(document_key(), spot_signatures(F.col("text"), spots).alias("signatures")))
     signed = signed.withColumn("set", F.sha2(F.col("signatures").cast("string"), 256))

@@ -1,12 +1,13 @@
 """Spot signatures against chains built word by word, and their classes against comparing all pairs."""
 
 import re
+from zlib import crc32
 
 import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.llm import jobs
-from shelfcast.llm.spot_signatures import Spots, likeness, near_duplicate_classes, spot_signatures
+from shelfcast.llm.spot_signatures import Spots, compare_texts, likeness, near_duplicate_classes, spot_signatures
 from tests.llm.support import ODD_TEXTS, corpus, edited, prose, smallest_reachable
 from tests.support import frame, read_records, tuples
 
@@ -22,11 +23,11 @@ TEXTS = [
 
 def chains(text, spots=Spots()):
     words, common = re.findall(r"[^\W_]+", (text or "").lower()), {*spots.anchors, *spots.fillers}
-    anchors = [place for place, word in enumerate(words) if word in spots.anchors]
-    skipped, found = common if anchors else set(), set()
-    for place in anchors or range(len(words)):
-        content = [word for word in words[place + 1 : place + 400] if word not in skipped]
-        found.add((words[place], *content[spots.distance - 1 :: spots.distance][: spots.chain]))
+    words, found = ["", *words], set()
+    for place, word in enumerate(words):
+        if word in spots.anchors or (word not in common and crc32(word.encode()) % spots.anchor_one_in == 0):
+            content = [later for later in words[place + 1 : place + 400] if later not in common]
+            found.add((word, *content[spots.distance - 1 :: spots.distance][: spots.chain]))
     return found
 
 
@@ -38,15 +39,33 @@ def jaccard(a, b):
 def test_likeness_is_the_jaccard_similarity_of_the_chains_unless_lengths_prune_it(spark, spots):
     pairs = list(zip(TEXTS, TEXTS[1:])) + list(zip(TEXTS, TEXTS[3:]))
     rows = frame(spark, "a string, b string", pairs).select(*(spot_signatures(F.col(n), spots).alias(n) for n in "ab"))
-    for texts, (size, found) in zip(pairs, rows.select(F.size("a"), likeness(F.col("a"), F.col("b"))).collect()):
+    for texts, (size, found) in zip(pairs, rows.select(F.size("a"), likeness(rows.a, rows.b, 0.25)).collect()):
         a, b = (chains(text, spots) for text in texts)
         is_pruned = 4 * min(len(a), len(b)) < max(len(a), len(b))
         assert (size, found) == (len(a), 0.0 if is_pruned else jaccard(a, b))
 
 
-def test_boilerplate_case_and_punctuation_leave_the_fingerprint_alone(spark):
-    texts = ["The cat sat on a red mat today", "Home | Login | Cart\nTHE cat, sat on a red mat! Share Print"]
-    assert corpus(spark, enumerate(texts)).select(spot_signatures(F.col("text"))).distinct().count() == 1
+def test_case_and_punctuation_change_nothing_and_boilerplate_or_one_more_anchor_little(spark):
+    article, plain = prose(7, 300), " ".join(word for word in prose(8, 700).split() if len(word) > 4)
+    pairs = [
+        ("The cat sat on a red mat", "THE cat, sat on\na red mat!"),
+        (article, f"Home | Login | Cart\n{article} Share Print"),
+        (plain, f"{plain} my end"),
+        (plain, f"{plain} the end"),
+    ]
+    same, *close = compare_texts(frame(spark, "a string, b string", pairs), "a", ["b"]).select("likenesses.b").collect()
+    assert same.b == 1 and all(row.b > 0.9 for row in close)
+
+
+def test_compared_texts_get_their_exact_likeness_whatever_their_lengths(spark):
+    whole = prose(9, 2000)
+    texts = [*ODD_TEXTS, whole[:900], whole[:900], whole, prose(6, 40_000)]
+    rows = corpus(spark, enumerate(texts)).withColumns({"set_0": F.lit(whole), "likenesses": F.lit(1)})
+    compared = compare_texts(rows, "text", ["set_0"])
+    assert tuples(compared, "row.doc_id", "likenesses.set_0") == [
+        (doc_id, jaccard(chains(text), chains(whole))) for doc_id, text in enumerate(texts)
+    ]
+    assert tuples(compared, "row.*") == tuples(rows) and compare_texts(rows.limit(0), "text", ["set_0"]).isEmpty()
 
 
 @pytest.mark.parametrize(("fixture", "threshold"), [("spread", 0.8), ("spark", 0.6)])
