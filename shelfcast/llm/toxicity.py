@@ -1,21 +1,21 @@
 """Toxicity scores from how much shorter a toxic zstandard dictionary compresses a text than an ordinary one.
 
-Toxic documents are mostly ordinary words, and two dictionaries trained on whole documents differ far more by chance
-than by the few words that matter. The toxic dictionary is therefore trained on the words that set toxic documents
-apart, and used together with the ordinary one. A window's *gain* is the bytes that this saves over the ordinary
-dictionary alone. The gain from which a window counts, and the score for such windows, are calibrated on documents
-that the dictionaries have not seen.
+Labels are given per document, but a toxic document is mostly ordinary text, and dictionaries trained on whole documents
+differ far more by chance than by what matters. The toxic dictionary is therefore trained on the *passages* of toxic
+documents that ordinary ones lack. They are found on bytes, so they can be parts of words, phrases or unspaced text.
+
+A window's *gain* is the bytes saved by compressing it with both dictionaries instead of the ordinary one alone. The
+gain from which a window counts, and the score for such windows, are calibrated on documents that they have not seen.
 """
 
-import zlib
+import math
 from collections import Counter
-from collections.abc import Callable, Sequence
-from contextlib import suppress
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +27,7 @@ from shelfcast.runtime import materialize, records_table
 
 SAMPLE_DOCUMENTS = 1500
 SAMPLE_BYTES = 4 << 20
+MAX_OVERLAP = 0.5
 TOXIC_FROM = 0.5
 
 # Below 64 bytes zstandard stores literals as they are, so a window's length depends on its matches alone.
@@ -34,10 +35,15 @@ _WINDOW_BYTES, _WINDOW_STRIDE = 60, 48
 _PASSAGE_WINDOWS, _BLANK_WINDOWS = 48, 4
 # Padding that always compresses, lest a window with one short match be stored uncompressed.
 _PADDING = bytes(24)
-_MIN_MATCH = 5
-_DICTIONARY_BYTES = 4096
-_MIN_RATE_RATIO, _MIN_SURPRISE = 8, 12
-_MIN_DOCUMENTS, _STEMS_PER_DOCUMENT = 2, 4
+_MIN_MATCH = 6
+_LONGEST_WORD = 31
+# The size of each dictionary, and the lengths of the trainer's segments and of the strings that it scores them by.
+_TOXIC_TRAINING = {"dict_size": 32 << 10, "k": 200, "d": 8}
+_ORDINARY_TRAINING = {"dict_size": 8 << 10, "k": 32, "d": 6}
+_STRING_LENGTHS = (5, 6, 7, 8, 9, 10, 12, 14, 16, 20, 28)
+_MIN_RATE_RATIO, _MIN_SURPRISE, _MIN_SHARE_OF_PEAK = 8, 12, 0.55
+_OWNER_BITS, _HASH_FACTOR = 24, np.uint64(0x9E3779B97F4A7C15)
+_SHINGLE_BYTES, _SHINGLES_ONE_IN = 32, 16
 _CALIBRATION_FOLDS = 3
 _GAIN_THRESHOLDS = range(1, 8)
 _RIDGE = 0.1
@@ -55,7 +61,7 @@ class Dictionaries:
         """The gain of each overlapping window of each normalized text."""
         with_toxic, without = (_compressor(content).compress for content in (self.toxic + self.ordinary, self.ordinary))
         gains = []
-        for text in map(_chained, texts):
+        for text in texts:
             starts = range(0, max(1, len(text) - _WINDOW_BYTES + _WINDOW_STRIDE), _WINDOW_STRIDE)
             windows = [text[start : start + _WINDOW_BYTES] + _PADDING for start in starts]
             lengths = [np.fromiter(map(len, map(pack, windows)), np.int32) for pack in (without, with_toxic)]
@@ -76,7 +82,10 @@ class ToxicityModel:
         return _sigmoid(_evidence(gains, self.gain_threshold) @ self.weights)
 
     def score(self, text: Column) -> Column:
-        """The probability that a whole text is toxic, from nothing but that text. Null is scored as empty."""
+        """The probability that a whole text is toxic, from nothing but that text. Null is scored as empty.
+
+        All windows of a text are held at once, which takes about three times its size.
+        """
         ship_package()
 
         @F.arrow_udf("double")
@@ -87,13 +96,18 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    documents: DataFrame, labels: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS, sample_bytes: int = SAMPLE_BYTES
+    documents: DataFrame,
+    labels: DataFrame,
+    sample_documents: int = SAMPLE_DOCUMENTS,
+    sample_bytes: int = SAMPLE_BYTES,
+    max_overlap: float = MAX_OVERLAP,
 ) -> ToxicityModel:
     """Fit on a repeatable sample of whole labelled texts: per class at most `sample_documents` and `sample_bytes`.
 
     `labels` has `doc_id` and `toxic` (0 or 1); rows with a null in either are ignored. Copies of a text count once,
-    with the label of their majority, or as toxic on a tie. Without examples of both classes every text gets the
-    same score, which is below 0.5 unless all examples are toxic.
+    with the label of their majority, or as toxic on a tie. So do near copies: a text that shares over `max_overlap` of
+    itself with earlier ones of its class is left out of the sample, and 1 keeps them all. Without examples of both
+    classes, as from empty tables, every text gets the same score, which is below 0.5 unless all examples are toxic.
     """
     texts = documents.select("doc_id", whole_text().alias("text")).withColumn("digest", F.xxhash64("text"))
     votes = labels.groupBy("doc_id").agg(F.avg("toxic").alias("vote")).dropna()
@@ -112,114 +126,136 @@ def fit_toxicity(
     wanted = F.broadcast(records_table(documents.sparkSession, chosen, "digest long, is_toxic boolean"))
     sample = texts.join(wanted, "digest").drop("doc_id").distinct().toArrow().sort_by("digest")
     toxic_share = (totals[True] + 0.1) / (totals.total() + 1)
-    return fit_sample(arrays.text_bytes(sample["text"]), sample["is_toxic"].to_numpy(), toxic_share)
+    return fit_sample(arrays.text_bytes(sample["text"]), sample["is_toxic"].to_numpy(), toxic_share, max_overlap)
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, toxic_from: float = TOXIC_FROM) -> DataFrame:
-    """The rows, unchanged, whose text scores below `toxic_from`. Each row is judged on its own."""
+    """The rows, unchanged, whose text scores below `toxic_from`, whatever their other columns are called.
+
+    Each row is judged on its own, so repeated rows fare alike, and an empty table stays empty.
+    """
     return documents.where(model.score(F.col("text")) < toxic_from)
 
 
-def fit_sample(texts: Sequence[bytes], is_toxic: np.ndarray, toxic_share: float) -> ToxicityModel:
+def fit_sample(texts: Sequence[bytes], is_toxic: np.ndarray, toxic_share: float, max_overlap: float) -> ToxicityModel:
     """Train and calibrate on a sample from a corpus in which `toxic_share` of the documents are toxic."""
     prior = float(np.log(toxic_share / (1 - toxic_share)))
     if is_toxic.all() or not is_toxic.any():
         return ToxicityModel(Dictionaries(b"", b""), _GAIN_THRESHOLDS[0], (prior, 0.0))
     texts = np.array([_normalize(text) for text in texts], object)
-    _, unlike = np.unique([2 * _min_hash(text) + label for text, label in zip(texts, is_toxic)], return_index=True)
-    texts, is_toxic = texts[unlike], is_toxic[unlike]
-    stems = [_stems(text) for text in texts]
+    is_novel = np.fromiter(_overlaps(texts, is_toxic), float) <= max_overlap
+    texts, is_toxic = texts[is_novel], is_toxic[is_novel]
     folds = np.where(is_toxic, is_toxic.cumsum(), (~is_toxic).cumsum()) % _CALIBRATION_FOLDS
     gains, truths = [], []
     for fold in range(_CALIBRATION_FOLDS):
         seen = folds != fold
-        gains += _train(texts[seen], list(compress(stems, seen)), is_toxic[seen]).gains(texts[~seen])
+        gains += _train(texts[seen & is_toxic], texts[seen & ~is_toxic]).gains(texts[~seen])
         truths += list(is_toxic[~seen])
     fits = {threshold: _logistic(_evidence(gains, threshold), np.array(truths)) for threshold in _GAIN_THRESHOLDS}
     threshold = min(fits, key=lambda candidate: fits[candidate][0])
     weights = fits[threshold][1]
     weights[0] += prior - np.log(is_toxic.sum() / (~is_toxic).sum())
-    return ToxicityModel(_train(texts, stems, is_toxic), threshold, tuple(weights.tolist()))
+    return ToxicityModel(_train(texts[is_toxic], texts[~is_toxic]), threshold, tuple(weights.tolist()))
 
 
 def _normalize(text: bytes) -> bytes:
-    """The words in lower case, each between single spaces."""
-    return b" ".join([b"", *text.decode(errors="replace").lower().encode().translate(_WORDS_ONLY).split(), b""])
+    """The words in lower case, each between single spaces, and every byte recoded with those before it in its word.
 
+    Words then match only from their beginning; otherwise a harmless one would gain from any toxic one with which it
+    shares an inner part. A run too long for a word, as in a script without spaces, stays as it is.
+    """
+    words = text.decode(errors="replace").lower().encode().translate(_WORDS_ONLY).split()
+    data = np.frombuffer(b" ".join([b"", *words, b""]), np.uint8)
+    spaces = (data == ord(" ")).nonzero()[0]
+    data, starts, spans = data[:-1], spaces[:-1], spaces[1:] - spaces[:-1]
+    sums = (data * (2 * (np.arange(len(data)) - starts.repeat(spans)) + 1).astype(np.uint8)).cumsum(dtype=np.uint8)
+    chained = sums - (sums[starts] - ord(" ")).repeat(spans)
+    return np.where((spans > _LONGEST_WORD + 1).repeat(spans), data, chained).tobytes() + b" "
 
-def _min_hash(text: bytes) -> int:
-    """A number that most near copies share. Among them, calibration would not be on unseen text."""
-    words = text.split()
-    return min(zlib.crc32(b" ".join(words[start : start + 5])) for start in range(max(1, len(words) - 4)))
 
+def _overlaps(texts: Sequence[bytes], classes: Sequence[bool]) -> Iterator[float]:
+    """The share of each text that earlier ones of its class hold too, estimated from shingles chosen by their hash."""
+    seen = {False: set(), True: set()}
+    for text, own_class in zip(texts, classes):
+        hashes = arrays.rolling_hashes(np.frombuffer(text, np.uint8), _SHINGLE_BYTES) >> 16
+        shingles = set(hashes[(hashes >> 16) % _SHINGLES_ONE_IN == 0].tolist())
+        yield len(shingles & seen[own_class]) / max(len(shingles), 1)
+        seen[own_class] |= shingles
 
-def _chained(text: bytes) -> bytes:
-    """Recode each byte together with those before it in its word, so that words match only from their beginning.
 
-    Otherwise a harmless word would gain from any toxic one with which it shares an inner part or an ending.
-    """
-    data, places = np.frombuffer(text, np.uint8), np.arange(len(text))
-    spaces = np.maximum.accumulate(places * (data == ord(" ")))
-    sums = (data * (2 * (places - spaces) + 1).astype(np.uint8)).cumsum(dtype=np.uint8)
-    return (sums - sums[spaces] + ord(" ")).tobytes()
+def _train(toxic: Sequence[bytes], ordinary: Sequence[bytes]) -> Dictionaries:
+    passages = [passage + b"\1" for passage in _toxic_passages(toxic, ordinary)] if len(toxic) and len(ordinary) else []
+    return Dictionaries(_dictionary(passages, **_TOXIC_TRAINING), _dictionary(ordinary, **_ORDINARY_TRAINING))
 
 
-def _stems(text: bytes) -> np.ndarray:
-    """The distinct beginnings of a text's words, each with the space before it, packed into 64-bit numbers."""
-    words = np.array([b" %s " % word for word in set(text.split())], "S8").view(">u8")
-    return np.unique([words >> cut_bits << cut_bits for cut_bits in range(0, 65 - 8 * _MIN_MATCH, 8)])
+def _dictionary(samples: Sequence[bytes], dict_size: int, k: int, d: int) -> bytes:
+    """The trainer needs more text than its dictionary holds, so a small sample is given to it several times."""
+    if not len(samples):
+        return b""
+    repeated = list(samples) * math.ceil(max(4 * dict_size / sum(map(len, samples)), 8 / len(samples)))
+    return zstandard.train_dictionary(dict_size, repeated, k=k, d=d, split_point=1.0).as_bytes()
 
 
-def _telling_stems(stems: Sequence[np.ndarray], is_toxic: np.ndarray) -> set[bytes]:
-    """Stems that are far more frequent in toxic documents, by more than chance explains among so many stems.
+def _toxic_passages(toxic: Sequence[bytes], ordinary: Sequence[bytes]) -> list[bytes]:
+    """The stretches of the toxic texts whose strings are far rarer in ordinary ones, by more than chance explains.
 
-    A document vouches for only a few, the most telling first, or near copies of one would vouch for all its words.
+    A string that merely overlaps a much more telling one is its accidental context, and does not extend a passage.
+    A passage too short for the compressor to gain from takes in the bytes that follow it.
     """
-    held = np.concatenate([np.empty(0, np.uint64), *stems])
-    holders = np.arange(len(stems)).repeat([len(found) for found in stems])
-    in_toxic = is_toxic[holders]
-    elsewhere, held, holders = np.sort(held[~in_toxic]), held[in_toxic], holders[in_toxic]
-    candidates, here = np.unique(held, return_counts=True)
-    holders, bounds = holders[held.argsort()], arrays.offsets(here)
-    there = elsewhere.searchsorted(candidates, "right") - elsewhere.searchsorted(candidates) + 0.1
-    share = (len(held) + 1) / (len(in_toxic) + 2)
-    excess, shortfall = here / (here + there) / share, there / (here + there) / (1 - share)
-    surprise = (here * np.log(excess) + there * np.log(shortfall)) * (excess >= _MIN_RATE_RATIO * shortfall)
-
-    telling, vouched = set(), np.zeros(len(stems), int)
-    for number in np.argsort(-surprise, stable=True)[: np.count_nonzero(surprise >= _MIN_SURPRISE)]:
-        stem, own = candidates.item(number).to_bytes(8).rstrip(b"\0"), holders[bounds[number] : bounds[number + 1]]
-        is_new = not any(stem[:length] in telling for length in range(len(stem)))
-        if is_new and np.count_nonzero(vouched[own] < _STEMS_PER_DOCUMENT) >= _MIN_DOCUMENTS:
-            telling.add(stem)
-            vouched[own] += 1
-    return telling
-
-
-def _train(texts: np.ndarray, stems: Sequence[np.ndarray], is_toxic: np.ndarray) -> Dictionaries:
-    """The ordinary dictionary also learns the harmless words that begin like toxic ones, which cancels their gain."""
-    telling = tuple(stem[1:] for stem in _telling_stems(stems, is_toxic))
-    toxic, ordinary = texts[is_toxic], texts[~is_toxic]
-    marked = {word for word in {word for text in toxic for word in text.split()} if (word + b" ").startswith(telling)}
-    beginnings = {word[: _MIN_MATCH - 1] for word in marked}
-    alike = _dictionary(ordinary, lambda word: word[: _MIN_MATCH - 1] in beginnings and word not in marked)
-    return Dictionaries(_dictionary(toxic, marked.__contains__), _dictionary(ordinary) + alike)
-
-
-def _dictionary(texts: Sequence[bytes], is_wanted: Callable[[bytes], bool] = bool) -> bytes:
-    """Train on the wanted words of the texts. Words too few for the trainer serve as the dictionary themselves."""
-    excerpts = (b" ".join(filter(is_wanted, text.split())) for text in texts)
-    samples = [_chained(b" %s " % excerpt) for excerpt in excerpts if excerpt]
-    if sum(map(len, samples)) > _DICTIONARY_BYTES:
-        with suppress(zstandard.ZstdError):
-            return zstandard.train_dictionary(_DICTIONARY_BYTES, samples, k=32, d=6, split_point=1.0).as_bytes()
-    return b"".join(samples)[:_DICTIONARY_BYTES]
+    text, found = b"".join(each + b"\0" for each in toxic), []
+    peaks, reach = np.zeros(len(text) + max(_STRING_LENGTHS), np.float32), np.zeros(len(text), np.int32)
+    for length, own, other in zip(_STRING_LENGTHS, _strings(toxic), _strings(ordinary)):
+        strings, here, own_total = _held_thrice(_held(*own))
+        elsewhere = _held(*other)
+        there = elsewhere.searchsorted(strings, "right") - elsewhere.searchsorted(strings) + 0.1
+        share, hashes = own_total / (own_total + len(elsewhere)), own[0] >> _OWNER_BITS
+        excess, shortfall = here / (here + there) / share, there / (here + there) / (1 - share)
+        surprise = here * np.log(excess) + there * np.log(shortfall)
+        is_telling = (surprise >= _MIN_SURPRISE) & (excess >= _MIN_RATE_RATIO * shortfall)
+        starts = np.flatnonzero(pc.is_in(hashes, pa.array(strings[is_telling])))
+        found.append((starts, surprise[strings.searchsorted(hashes[starts])]))
+        for step in range(length):
+            peaks[starts + step] = np.maximum(peaks[starts + step], found[-1][1])
+    for length, (starts, surprise) in zip(_STRING_LENGTHS, found):
+        stands_out = np.all([surprise >= _MIN_SHARE_OF_PEAK * peaks[starts + step] for step in range(length)], axis=0)
+        reach[starts[stands_out]] = starts[stands_out] + length
+    starts, ends = arrays.true_spans(np.maximum.accumulate(reach) > np.arange(len(text), dtype=np.int32))
+    return [text[start : max(end, start + _MIN_MATCH + 1)] for start, end in zip(starts, ends)]
+
+
+def _strings(texts: Sequence[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each of `_STRING_LENGTHS` in turn: the hash of the string at every place, and the number of its text."""
+    data = np.frombuffer(b"\0".join([*texts, bytes(max(_STRING_LENGTHS))]), np.uint8)
+    owners = np.arange(len(texts), dtype=np.uint32).repeat([len(text) + 1 for text in texts])
+    hashes = np.zeros(len(owners), np.uint64)
+    for length in range(1, max(_STRING_LENGTHS) + 1):
+        hashes += data[length - 1 : length - 1 + len(hashes)]
+        hashes *= _HASH_FACTOR
+        if length in _STRING_LENGTHS:
+            yield hashes, owners
+
+
+def _held(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """The high bits of the hashes in order, each once for every text that holds it."""
+    pairs = hashes >> _OWNER_BITS
+    pairs <<= _OWNER_BITS
+    pairs |= owners
+    pairs.sort()
+    pairs = pairs[np.append(True, pairs[1:] != pairs[:-1])]
+    return np.right_shift(pairs, _OWNER_BITS, out=pairs)
+
+
+def _held_thrice(held: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    """The strings that three texts or more hold, by how many, and the count of all holdings."""
+    beyond_second = held[2:][held[2:] == held[:-2]]
+    firsts, counts = arrays.runs(beyond_second)
+    return beyond_second[firsts], counts + 2, len(held)
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     """Uses a dictionary for its strings only. Its entropy tables would add noise to the lengths."""
     parameters = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_LAZY, min_match=_MIN_MATCH, window_log=16, hash_log=14, chain_log=14, search_log=4
+        strategy=zstandard.STRATEGY_LAZY, min_match=_MIN_MATCH, window_log=18, hash_log=17, chain_log=17, search_log=5
     )
     dictionary = zstandard.ZstdCompressionDict(content + b"\1" * 8, zstandard.DICT_TYPE_RAWCONTENT)
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)

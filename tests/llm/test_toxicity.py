@@ -1,9 +1,13 @@
 """The compression classifier's accuracy on documents that it has not seen."""
 
+import math
 import random
 import zlib
+from itertools import accumulate
 
+import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from shelfcast.llm import jobs, toxicity
@@ -43,6 +47,35 @@ def test_a_toxic_passage_at_the_end_of_a_long_text_counts(model):
     assert clean < 0.5 <= spoiled
 
 
+def test_scores_follow_from_the_compressed_length_of_every_window(model):
+    toxic, ordinary = model.dictionaries.toxic, model.dictionaries.ordinary
+    assert all(zstandard.ZstdCompressionDict(trained).dict_id() for trained in (toxic, ordinary))
+    with_both, with_ordinary = toxicity._compressor(toxic + ordinary), toxicity._compressor(ordinary)
+    for text in ("", "Grobnard!", prose(900, 200), rant(901), f"{prose(902, 900)} {rant(903, 50)}"):
+        words = text.lower().replace("!", "").encode().split()
+        sums = (accumulate(byte * (2 * place + 1) for place, byte in enumerate(b" " + word)) for word in [*words, b""])
+        spaced, counted = bytes(total % 256 for word in sums for total in word), []
+        for start in range(0, max(len(spaced) - 12, 1), 48):
+            window = spaced[start : start + 60] + bytes(24)
+            gain = len(with_ordinary.compress(window)) - len(with_both.compress(window))
+            counted.append(gain - model.gain_threshold + 1 if gain >= model.gain_threshold else 0)
+        worst = max(sum(counted[first : first + 48]) for first in range(len(counted)))
+        logit = model.weights[0] + model.weights[1] * math.log1p(worst * 48 / (min(len(counted), 48) + 4))
+        assert model.scores([text.encode()])[0] == pytest.approx(1 / (1 + math.exp(-logit)), abs=1e-12)
+
+
+@pytest.mark.parametrize("space", [" ", ""], ids=["a phrase of ordinary words", "text without spaces"])
+def test_abuse_need_not_be_a_word(space):
+    def remark(seed):
+        words = prose(seed, 80, vocabulary=300).split()
+        if seed % 2:
+            words.insert(seed % 80, space.join(["bade", "the", "fide", "gode", "with", "hude"]))
+        return space.join(words).encode()
+
+    model = toxicity.fit_sample([*map(remark, range(300))], np.arange(300) % 2 == 1, 0.5, toxicity.MAX_OVERLAP)
+    assert ((model.scores([*map(remark, range(300, 500))]) >= 0.5) == np.arange(200) % 2).mean() >= 0.99
+
+
 @pytest.mark.parametrize(("labels", "is_toxic"), [([], False), ([(0, 0)], False), ([(0, 1)], True)])
 def test_without_both_classes_all_texts_score_alike(spark, labels, is_toxic):
     documents = corpus(spark, enumerate([prose(0, 30), rant(1), None]))
@@ -58,7 +91,7 @@ def test_next_to_nothing_to_learn_from(spark, rows):
 
 
 def test_the_sample_is_bounded_and_holds_copies_once(spark, monkeypatch):
-    monkeypatch.setattr(toxicity, "fit_sample", lambda texts, is_toxic, toxic_share: texts)
+    monkeypatch.setattr(toxicity, "fit_sample", lambda texts, *_: texts)
     documents = corpus(spark, ((n, f"{n % 50:010}") for n in range(200)))
     labels = frame(spark, LABELS, ((n, n % 2) for n in range(200)))
     sizes = [len(toxicity.fit_toxicity(documents, labels, *bounds)) for bounds in [(), (7,), (7, 35)]]
@@ -79,4 +112,4 @@ def test_held_out_accuracy(spark, large_data):
     scored = [row for row in records(jobs.toxicity_scores(spark, large_data)) if row["held_out"]]
     outcomes = [(truths[row["doc_id"]], row["predicted"]) for row in scored if row["doc_id"] in truths]
     caught, missed, wronged = (outcomes.count(outcome) for outcome in [(1, 1), (1, 0), (0, 1)])
-    assert caught / (caught + missed) >= 0.8 and caught / (caught + wronged) >= 0.9
+    assert caught / (caught + missed) >= 0.9 and caught / (caught + wronged) >= 0.9
