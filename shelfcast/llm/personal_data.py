@@ -1,6 +1,6 @@
 """Finding and redacting personal data by bootstrapped contextual extraction.
 
-Checked patterns find the *seeds*: e-mail addresses, IP addresses, card and phone numbers. The words around them
+Checked patterns find the *seeds*: e-mail and IP addresses, card and phone numbers, and secrets. The words around them
 become lexical patterns, such as "reach me _". Patterns and the values that fill them form a graph, which is scored
 in turns: a pattern is as reliable as the share of its values that are known, and a new value that fills a reliable
 pattern becomes known with that confidence, which may make further patterns reliable.
@@ -68,11 +68,25 @@ SEED_KINDS = (
     Kind("card", "", r"[0-9](?:[\x20-]?[0-9])++", _card_verdict),
     Kind("phone", "+", r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: F.length(_digits(value)).between(8, 15)),
 )
+# A secret has a well-known form, or is a value of eight characters or more that is assigned to a telling name. Unless
+# it follows a bare equals sign, it must be quoted or hold a digit, which tells it from a word or a variable.
+_SECRET_NAME = r"""(?i)(?:token|secret|passw(?:or)?d|(?:api|access|secret)[_-]?key)["']?"""
+_SECRET_VALUE = r"""[ \t]*+(?:"[^"\s]{8,}+"|'[^'\s]{8,}+'|(?=[^\s0-9]{0,200}+[0-9])[^\s"']{8,}+)"""
+_PRIVATE_KEY = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*+-----END [A-Z ]{0,20}PRIVATE KEY-----"
+SECRET_KINDS = tuple(
+    Kind("secret", telltale, pattern, lambda value: F.lit(True))
+    for telltale, pattern in (
+        ("=", rf"""{_SECRET_NAME}(?:[ \t]*+={_SECRET_VALUE}|=[^\s"']{{8,}}+)"""),
+        (":", rf"{_SECRET_NAME}[ \t]*+:{_SECRET_VALUE}"),
+        ("AKIA", r"\bAKIA[A-Z0-9]{16}\b"),
+        ("PRIVATE KEY", _PRIVATE_KEY),
+    )
+)
 # Any token of six or more characters that holds a digit, an underscore or an at sign may fill a pattern.
 _CANDIDATE = Kind(
     DISCOVERED, "", r"(?<![\w./@-])(?=[A-Za-z./-]*+[0-9_@])[\w@][\w./@-]{4,}\w", lambda value: F.lit(None)
 )
-_KINDS = (*SEED_KINDS, _CANDIDATE)
+_KINDS = (*SEED_KINDS, *SECRET_KINDS, _CANDIDATE)
 
 
 def find_personal_data(
@@ -89,6 +103,7 @@ def find_personal_data(
 
     The graph holds each pair of pattern and value once, so copies and repeated rows add no weight. Only matches are
     shuffled, never texts. Null and empty texts have no spans, and rows need no distinct or non-null `doc_id`.
+    A text is held whole with its matches. Other columns are ignored, and an empty table gives no rows.
     """
     spans = _spans(documents, iterations, min_reliability, min_support)
     span = F.struct("kind", "start", "end", F.col("confidence").cast("double").alias("confidence")).alias("span")
@@ -106,7 +121,7 @@ def redact_personal_data(
     """The documents with every span of `find_personal_data` replaced by its kind, such as `[EMAIL]`.
 
     Overlapping spans are replaced as one. `n_chars`, if there is such a column, follows the new text. All other
-    columns, and all rows without a span, stay as they are.
+    columns, whatever they are called, and all rows without a span, stay as they are.
     """
     in_text_order = Window.partitionBy("document").orderBy("start", F.desc("end"), "kind_number").rowsBetween(*BEFORE)
     spans = _spans(documents, iterations, min_reliability, min_support)
@@ -158,7 +173,7 @@ def _matches(text: Column, kind: Kind) -> Column:
 def _mentions(documents: DataFrame) -> DataFrame:
     """Seeds, look-alikes and the candidates that overlap no seed, with their offsets and `patterns`."""
     text = F.col("text")
-    matches = documents.where(text.rlike("[0-9_@]"))
+    matches = documents.where(text.rlike("[0-9_@=:-]"))
     matches = matches.select(document_key(), F.inline(F.concat(*(_matches(text, kind) for kind in _KINDS)))).distinct()
     so_far = Window.partitionBy("document", "kind_number").orderBy("index").rowsBetween(Window.unboundedPreceding, 0)
     located = matches.repartition("document").withColumn("end", F.sum(F.col("gap") + F.length("value")).over(so_far))

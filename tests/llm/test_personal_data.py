@@ -2,8 +2,10 @@
 
 import random
 import re
+from collections import defaultdict
 from hashlib import sha256
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.llm import jobs
@@ -11,7 +13,7 @@ from shelfcast.llm.personal_data import find_personal_data, redact_personal_data
 from tests.llm.support import CLASHING, ODD_TEXTS, corpus, prose
 from tests.support import read_records, records, tuples
 
-# All addresses, numbers and handles in this file are made up for the tests.
+# All addresses, numbers, handles and credentials in this file are made up for the tests.
 CARD = "4111 1111 1111 1111"
 PIECES = (
     *("a@b.c", "jo.e+x@mail-1.example.org", "_", "@", ".", "-", " ", " ", "\n", "😀", "é", "x", "+", "(", ")"),
@@ -80,6 +82,34 @@ def test_patterns_discover_identifiers_step_by_step(session):
     assert discovered(3) == {*handles, "acct-4471"}
 
 
+def test_confidences_equal_those_of_a_plain_bootstrap_and_most_planted_handles_are_found(spark):
+    draw, mentions = random.Random(1), set()
+    emails, handles = [f"user{n}@example.org" for n in range(400)], [f"handle_{n}" for n in range(60)]
+    for word, known, new in (("contact", 150, 30), ("mail", 120, 20), ("ask", 60, 12), ("part", 4, 0)):
+        mentions |= {(word, value) for value in draw.sample(emails, known) + draw.sample(handles, new)}
+    mentions |= {("follow", value) for value in emails[:60] + handles} | {("part", f"part_{n}") for n in range(50)}
+    mentions, values_of, known = sorted(mentions), defaultdict(set), dict.fromkeys(emails, 1.0)
+    for word, value in mentions:
+        values_of[word].add(value)
+    for _ in range(3):
+        rated = sorted((sum(known.get(value, 0) for value in own) / (len(own) + 1), own) for own in values_of.values())
+        known = {value: rating for rating, own in rated if rating >= 0.75 for value in own} | known
+
+    found = find_personal_data(corpus(spark, enumerate(map(" ".join, mentions)))).collect()
+    confidences = {mentions[row.doc_id][1]: span.confidence for row in found for span in row.spans}
+    assert confidences == pytest.approx({value: known[value] for _, value in mentions if value in known}, abs=1e-5)
+    assert len(confidences.keys() & handles) >= 0.9 * len(handles) and confidences.keys() <= {*emails, *handles}
+
+
+def test_secrets_are_redacted_but_not_talk_of_them(spark):
+    key = "\n".join(["-----BEGIN PRIVATE KEY-----", "bWFkZSB1cA==", "-----END PRIVATE KEY-----"])
+    secrets = ['token = "abcdefghijkl"', "password=hunterhunter", "API_KEY: k3y-k3y-k3y", "AKIA" + "EXAMPLE0" * 2, key]
+    harmless = ["The secret: patience, mostly.", "token = next(tokens)", "Choose a password of 12 letters.", "token=ab"]
+    texts = [*(f"before {secret} after" for secret in secrets), *harmless]
+    expected = ["before [SECRET] after"] * len(secrets) + harmless
+    assert tuples(redact_personal_data(corpus(spark, enumerate(texts))), "doc_id", "text") == list(enumerate(expected))
+
+
 def test_redaction_replaces_spans_and_leaves_the_rest(session):
     long = prose(0, 3000) + " 😀"
     cases = [
