@@ -30,8 +30,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every row, a null text as no ids. A document that the mix repeats is segmented anew in each epoch."""
-    return segmentation.encode_epochs(docs)
+    """Encode every row, a null text as no ids, with its language and source; other columns go.
+
+    The rows of a document that the mix repeats are its epochs, and each is segmented anew.
+    """
+    return segmentation.encode_epochs(docs, keep=("lang", "source"))
 
 
 STAGES = [
@@ -46,7 +49,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is stored in the shared folder and read from there.
 
-    All stages but the last keep the columns that they are given, extra ones too, and pass an empty table on.
+    All stages but the last keep the columns that they are given, extra ones too, and pass an empty table on. Each
+    reads a text whole, so a task needs memory for some multiple of the longest one; the operators say how much.
     """
     docs = read_table(spark, sf_dir, DOCUMENTS)
     for _, stage in STAGES:

@@ -16,12 +16,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfcast.llm import arrays
+from shelfcast.llm.corpus import document_key
 from shelfcast.llm.lattice import NO_PIECE, Lattice, Vocabulary, load_vocabulary
 from shelfcast.llm.shipping import ship_package
+from shelfcast.operators.skew import lookup
+from shelfcast.operators.timeline import BEFORE
 
 SAMPLES = 3
 ALPHA, MAX_ALPHA = 0.5, 4.0
@@ -31,6 +35,7 @@ _LATTICE_BYTES = 1 << 20
 _STEPS_AT_ONCE = 64
 _RESULT = """doc_id long, sample int, ids array<int>, log_prob double, log_inclusion double, round_trips boolean,
     wanted int, found int"""
+_WORKING_COLUMNS = ("wanted", "found", "passed")
 
 
 def sample_segmentations(
@@ -44,23 +49,37 @@ def sample_segmentations(
     more varied samples. The noise depends on `seed` and `doc_id` alone, so a retried task draws the same.
 
     A null or empty text has one segmentation, without ids. Repeated rows get the same samples, and a null id is a
-    key like any other. `model_path` defaults to `DEFAULT_MODEL` in the folder that `TOKENIZER_DIR` names.
+    key like any other. Other columns are ignored, and an empty table gives no rows. A task holds the lattice of about a
+    million characters, or of one whole longer text. `model_path` defaults to `DEFAULT_MODEL` in the folder that
+    `TOKENIZER_DIR` names.
     """
     if samples < 1:
         raise ValueError(f"At least one sample must be drawn, not {samples}.")
-    return _sample(documents, F.lit(samples), model_path, alpha, seed).drop("wanted", "found")
+    key = F.xxhash64(F.lit(seed), F.col("doc_id").cast("long"))
+    return _sample(documents, key, F.lit(samples), F.lit(0), model_path, alpha).drop(*_WORKING_COLUMNS)
 
 
 def encode_epochs(
-    documents: DataFrame, model_path: str | None = None, alpha: float = ALPHA, seed: int = 0
+    documents: DataFrame, model_path: str | None = None, alpha: float = ALPHA, seed: int = 0, keep: Sequence[str] = ()
 ) -> DataFrame:
     """One sampled segmentation per row, with its `epoch`: a document that comes n times gets n distinct ones.
 
-    Only a text with fewer segmentations than rows uses them again. Otherwise as `sample_segmentations`.
+    The rows of one `doc_id` are numbered from 1, longest text first, so a copy that was cut short is its last epoch.
+    Only a text with fewer segmentations than rows uses them again. The columns named in `keep` follow those of
+    `sample_segmentations`, whose rules hold otherwise. Copies are counted before their text is shuffled, once.
     """
-    counted = documents.groupBy("doc_id", "text").count()
-    drawn = _sample(counted, F.col("count"), model_path, alpha, seed)
-    return drawn.withColumn("epoch", F.explode(F.sequence("sample", "wanted", "found"))).drop("wanted", "found")
+    rows = documents.select("doc_id", "text", F.struct("doc_id", *keep).alias("kept"))
+    variant = F.struct(document_key(), "kept").alias("variant")
+    sizes = rows.groupBy(variant, F.octet_length("text").alias("size")).count()
+    longest_first = Window.partitionBy("variant.document.doc_id").orderBy(F.desc("size"), "variant")
+    later = sizes.select("variant", F.sum("count").over(longest_first.rowsBetween(*BEFORE)).alias("before")).dropna()
+    counted = rows.groupBy(*rows.columns).count().select("*", variant)
+    counted = lookup(counted, later, ["variant"], spread_by=["doc_id"], skewed_like=sizes)
+    key = F.xxhash64(F.lit(seed), F.col("doc_id").cast("long"), "before")
+    drawn = _sample(counted, key, F.col("count"), F.struct("before", "kept"), model_path, alpha)
+    epochs = drawn.withColumn("epoch", F.explode(F.sequence("sample", "wanted", "found")))
+    epochs = epochs.withColumn("epoch", (F.col("epoch") + F.zeroifnull("passed.before")).cast("int"))
+    return epochs.select("*", *(F.col("passed.kept")[name].alias(name) for name in keep)).drop(*_WORKING_COLUMNS)
 
 
 def decode_pieces(ids: Column, model_path: str | None = None) -> Column:
@@ -76,11 +95,19 @@ def decode_pieces(ids: Column, model_path: str | None = None) -> Column:
 
 
 def _read_model(path: str | None) -> bytes:
-    """The model travels with the tasks, so executors need no access to its file."""
-    return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes()
+    """A local file or a URI that Spark can read. The model travels with the tasks."""
+    if not path and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"Give a model path, or set TOKENIZER_DIR to the folder that holds {DEFAULT_MODEL}.")
+    path = os.fspath(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
+    if "://" in path:
+        return bytes(SparkSession.active().read.format("binaryFile").load(path).first().content)
+    return Path(path).read_bytes()
 
 
-def _sample(documents: DataFrame, wanted: Column, model_path: str | None, alpha: float, seed: int) -> DataFrame:
+def _sample(
+    documents: DataFrame, key: Column, wanted: Column, passed: Column, model_path: str | None, alpha: float
+) -> DataFrame:
+    """Draw `wanted` samples of each text, with noise seeded by `key`. The value `passed` comes back with each."""
     if not 0 <= alpha <= MAX_ALPHA:
         raise ValueError(f"alpha must lie between 0 and {MAX_ALPHA}, not {alpha}.")
     ship_package()
@@ -92,9 +119,9 @@ def _sample(documents: DataFrame, wanted: Column, model_path: str | None, alpha:
             for portion in arrays.portions([len(text) for text in texts], _LATTICE_BYTES):
                 yield _segment(batch[portion], texts[portion], load_vocabulary(model), alpha)
 
-    doc_id = F.col("doc_id").cast("long")
-    keyed = documents.select(doc_id, "text", F.xxhash64(F.lit(seed), doc_id), wanted.cast("int"))
-    return keyed.toDF("doc_id", "text", "key", "wanted").mapInArrow(segment, _RESULT)
+    keyed = documents.select(F.col("doc_id").cast("long"), "text", key, wanted.cast("int"), passed)
+    keyed = keyed.toDF("doc_id", "text", "key", "wanted", "passed")
+    return keyed.mapInArrow(segment, StructType.fromDDL(_RESULT).add(keyed.schema["passed"]))
 
 
 def _segment(rows: pa.RecordBatch, texts: Sequence[str], vocabulary: Vocabulary, alpha: float) -> pa.RecordBatch:
@@ -124,6 +151,7 @@ def _segment(rows: pa.RecordBatch, texts: Sequence[str], vocabulary: Vocabulary,
             "round_trips": [text == texts[owner] for text, owner in zip(vocabulary.decode(ids), owners)],
             "wanted": wanted[owners],
             "found": found[owners],
+            "passed": rows["passed"].take(owners),
         }
     )
 

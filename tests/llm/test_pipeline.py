@@ -15,9 +15,10 @@ from tests.support import tuples
 CLEAN = {n: prose(n, 100) for n in range(200)}
 TOXIC = {n: rant(n) for n in range(200, 260)}
 COPIES = {300: prose(300, 2000), 301: prose(300, 2000), 302: edited(prose(300, 2000), 0, 1)}
-# The address is made up for the test.
-PRIVATE = {310: f"{prose(310, 50)} ann@example.org"}
+# The address and the token are made up for the test.
+PRIVATE = {310: f'{prose(310, 50)} ann@example.org token = "abcdefghijkl"'}
 TEXTS = CLEAN | TOXIC | COPIES | PRIVATE | dict(enumerate(ODD_TEXTS, start=400))
+TEXTS |= {n: prose(n, 40_000) for n in range(500, 503)}
 
 
 @pytest.fixture(scope="module")
@@ -36,13 +37,16 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, planted):
 
     assert dict(civil) == {n: text for n, text in TEXTS.items() if n not in TOXIC}
     assert distinct == [row for row in dict(civil).items() if row[0] not in (301, 302, 401, 402)]
-    assert dict(redacted) == dict(distinct) | {310: f"{prose(310, 50)} [EMAIL]"}
+    assert dict(redacted) == dict(distinct) | {310: f"{prose(310, 50)} [EMAIL] [SECRET]"}
     words = Counter()
     for doc_id, text in mixed:
         words[doc_id % 3] += len(text.encode().split())
     total = sum(len((text or "").encode().split()) for _, text in redacted)
     assert [words[source] for source in range(3)] == pytest.approx([total / 6, total / 3, total / 2], abs=0.5)
     assert tuples(tables[-1].select("doc_id", decode_pieces(F.col("ids")))) == mixed
+    copies = sorted(Counter(doc_id for doc_id, _ in mixed).items())
+    epochs = [(n, epoch + 1, ("a", "b", None)[n % 3]) for n, count in copies for epoch in range(count)]
+    assert tuples(tables[-1], "doc_id", "epoch", "source") == epochs
     assert tuples(corpus_pipeline.run(spark, planted)) == tuples(tables[-1])
 
 

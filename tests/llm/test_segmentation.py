@@ -109,6 +109,22 @@ def test_each_epoch_of_a_document_is_segmented_differently_if_it_can_be(spark):
     assert segmentation.encode_epochs(corpus(spark, [])).count() == 0
 
 
+def test_a_copy_that_was_cut_short_is_the_last_epoch(session):
+    rows = [(1, "one two")] + [(1, "one two three")] * 2 + [(None, "a"), (None, "bb"), (2, "x")]
+    found = segmentation.encode_epochs(corpus(session, rows), keep=["weight"])
+    decoded = found.select("doc_id", "epoch", segmentation.decode_pieces(F.col("ids")), "weight")
+    expected = [(None, 1, "bb"), (None, 2, "a"), (1, 1, rows[1][1]), (1, 2, rows[1][1]), (1, 3, "one two"), (2, 1, "x")]
+    assert tuples(decoded) == [(*row, "weight") for row in expected]
+
+
+def test_the_model_may_be_a_uri_but_must_be_named(spark, monkeypatch):
+    uri, documents = f"file://{os.environ['TOKENIZER_DIR']}/{segmentation.DEFAULT_MODEL}", corpus(spark, [(1, "x")])
+    monkeypatch.delenv("TOKENIZER_DIR")
+    assert segmentation.sample_segmentations(documents, uri).first().round_trips
+    with pytest.raises(ValueError, match="set TOKENIZER_DIR"):
+        segmentation.sample_segmentations(documents)
+
+
 def test_decoding_ids_from_elsewhere(spark):
     sequences = [None, [], [1, *PROCESSOR.encode("héllo\n😀"), 2], [PROCESSOR.piece_to_id("<0xFF>")], [None, 10**6]]
     decoded = frame(spark, "ids array<int>", zip(sequences)).select(segmentation.decode_pieces(F.col("ids")))
