@@ -8,7 +8,8 @@ A 64-bit fingerprint has two such segments and a tail of 18 bits. Four differing
 - No part holds more than two. The segments then share codewords, and one third of the tail is equal.
 - One part holds three or more. Of the other two, one is then equal and one shares a codeword.
 
-Every key joins several parts to 30 bits or more, so unrelated fingerprints rarely meet even among billions.
+Every key joins several parts to 30 bits or more. Two unrelated fingerprints still share one about twice in a million
+times, so among a billion each is compared with some two thousand others.
 """
 
 from functools import cache

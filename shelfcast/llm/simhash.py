@@ -53,7 +53,8 @@ def near_duplicate_classes(
     place of pairs, so large groups of copies cost neither one large task nor their square in rows.
 
     Null and empty texts have the fingerprint 0 and link like any other. Repeated rows are copies. A row without
-    an id is linked too, and its class has no `component_id` only if no member has an id.
+    an id is linked too, and its class has no `component_id` only if no member has an id. Other columns are ignored,
+    and an empty table gives no rows. A task holds all words of one text at a time.
     """
     fingerprints = _fingerprints(documents, shingle_words)
     keepers = _keepers(fingerprints, max_distance, tile_rows).drop("first")
