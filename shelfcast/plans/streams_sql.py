@@ -20,3 +20,23 @@ SELECT DISTINCT request_id, phone_digits, len(item_list)::INT AS item_lines, tot
 FROM order_requests JOIN ({CHECKED_CONTACTS}) USING (request_id) JOIN ({ADMISSIONS}) USING (request_id)
 WHERE accepted AND outcome = 'accepted'
 """
+
+# Since its last overwrite, a stock is the highest of that level and of zero at any movement, plus all that followed.
+STOCK_LEVELS = """
+WITH entries AS (
+    SELECT DISTINCT seq, product_id, op = 'delete' AS deletes, CASE WHEN op = 'update' THEN stock END AS level,
+           CASE WHEN op = 'order' AND quantity > 0 THEN -quantity WHEN op = 'adjust' THEN quantity END AS change,
+           CASE WHEN op = 'update' THEN min_stock END AS minimum
+    FROM inventory_actions WHERE product_id IN (SELECT id FROM inventory_products)
+    UNION ALL SELECT NULL, id, false, stock, NULL, min_stock FROM inventory_products
+), followed AS (
+    SELECT *, coalesce(sum(change) OVER later, 0) AS moved, count(level) OVER later AS overwrites
+    FROM entries
+    WINDOW later AS (PARTITION BY product_id ORDER BY seq NULLS FIRST ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)
+)
+SELECT product_id,
+       (max(coalesce(level, 0) + moved) FILTER (overwrites = 0 AND coalesce(level, change) IS NOT NULL))
+           ::DECIMAL(22, 2) AS stock,
+       last(minimum ORDER BY seq NULLS FIRST) FILTER (minimum IS NOT NULL) AS min_stock, stock < min_stock AS is_low
+FROM followed GROUP BY product_id HAVING NOT bool_or(deletes)
+"""
