@@ -10,17 +10,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from shelfcast.llm import arrays
+from shelfcast.llm.grouping import shuffle_partitions
 from shelfcast.llm.shipping import ship_package
 from shelfcast.runtime import materialize, records_table
 
 NEIGHBOURS = 20
-SHARD_ROWS = 16384
-QUERY_BLOCK_ROWS = 4096
+BLOCK_BYTES = 32 << 20
 COORDINATE_PRUNING_FROM = 0.9
 
 _BANDS_PER_DOUBLING = 32
@@ -41,45 +41,56 @@ def top_inner_products(
     queries: DataFrame,
     vectors: DataFrame,
     k: int = NEIGHBOURS,
-    shard_rows: int = SHARD_ROWS,
-    query_block_rows: int = QUERY_BLOCK_ROWS,
+    shard_rows: int | None = None,
+    query_block_rows: int | None = None,
 ) -> DataFrame:
     """Each query's `k` highest inner products, or all if fewer: `query_id`, `rank`, `vec_id`, `score`.
 
     Both inputs have a `vec_id` and a `vector`, and a query never finds its own id. Ties go to the smaller id.
     Integer vectors give exact long scores, which stop at the ends of that range; others give doubles.
 
-    The vectors are cut into even shards by descending length. The longest give every query a first floor, and a
-    query is then sent, in blocks, only to the shards whose length can reach it.
+    The vectors are cut into even shards by descending length. The longest give every query a first floor, and so a
+    least length that it need look at. Queries are put into blocks by that length, and a vector is sent only to the
+    blocks that need it, if any. Unless their rows are given, shards and blocks hold up to `BLOCK_BYTES`.
 
     Rows without an id, and vectors that are not `is_usable`, take no part. Rows with one id count once, with their
-    smallest vector. Shorter vectors are padded with zeros. Empty input gives no rows.
+    smallest vector. Shorter vectors are padded with zeros. Other columns are ignored. Empty input gives no rows.
     """
-    if min(k, shard_rows, query_block_rows) < 1:
+    if any(size is not None and size < 1 for size in (k, shard_rows, query_block_rows)):
         raise ValueError("k and the sizes of shards and blocks must be at least 1.")
     ship_package()
     is_exact = all(isinstance(side.schema["vector"].dataType.elementType, IntegralType) for side in (queries, vectors))
     number = "long" if is_exact else "double"
-    queries, vectors = (materialize(_measured(side, number)) for side in (queries, vectors))
-    blocks = max(1, math.ceil(queries.count() / query_block_rows))
-    bands, lowest, highest = _length_bands(vectors)
-
-    def placed(rows: DataFrame, norm: Column) -> DataFrame:
-        band = F.least(F.greatest(_band(norm), F.lit(lowest)), F.lit(highest))
-        return rows.withColumn("band", band).join(F.broadcast(bands), "band")
-
-    place = F.col("rows_before") + F.pmod(F.xxhash64("vec_id"), F.col("rows"))
-    shards = placed(vectors, F.col("norm")).select(
-        F.floor(place / shard_rows).alias("shard"),
-        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1).cast("long"))).alias("block"),
-        *vectors.columns,
+    vectors = materialize(_measured(vectors, number))
+    queries = materialize(_with_floors(_measured(queries, number), vectors, k))
+    lengths = vectors.groupBy(_band(F.col("norm"))).agg(F.count("*"), F.max(F.size("vector"))).collect()
+    offered = {band: count for band, count, _ in lengths}
+    fitting = max(1, BLOCK_BYTES // (8 * max((width for _, _, width in lengths), default=0) + 24 * k))
+    per_task = max(_BUCKET_ROWS[1], math.ceil(sum(offered.values()) / shuffle_partitions(vectors)))
+    shard_rows, block_rows = shard_rows or min(fitting, per_task), query_block_rows or fitting
+
+    lowest, highest = min(offered.keys() - {None}, default=0) - 1, max(offered.keys() - {None}, default=0)
+    offered[lowest] = offered.pop(None, 0)
+
+    def band(norm: Column) -> Column:
+        return F.least(F.greatest(_band(norm), F.lit(lowest)), F.lit(highest))
+
+    asking = queries.withColumn("band", band(F.try_divide(F.col("floor") * (1 - _SLACK), "norm")))
+    asked = dict(asking.groupBy("band").count().collect())
+    bands = F.broadcast(_length_bands(vectors.sparkSession, range(lowest, highest + 1), offered, asked))
+
+    def dealt(side: str, size: int) -> Column:
+        return F.floor((F.col(f"{side}_before") + F.pmod(F.xxhash64("vec_id"), F.col(side))) / size)
+
+    def all_so_far(side: str, size: int) -> Column:
+        count = F.ceil((F.col(f"{side}_before") + F.col(side)) / size)
+        return F.explode(F.when(count > 0, F.sequence(F.lit(0), count - 1)))
+
+    shards = vectors.withColumn("band", band(F.col("norm"))).join(bands, "band").select(
+        dealt("rows", shard_rows).alias("shard"), all_so_far("askers", block_rows).alias("block"), *vectors.columns
     )
-    floored = _with_floors(queries, vectors, k)
-    last_shard = F.floor(F.greatest(F.col("rows_before") + F.col("rows") - 1, F.lit(0)) / shard_rows)
-    visits = placed(floored, F.try_divide(F.col("floor") * (1 - _SLACK), "norm")).select(
-        F.explode(F.sequence(F.lit(0), last_shard)).alias("shard"),
-        F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block"),
-        *floored.columns,
+    visits = asking.join(bands, "band").select(
+        all_so_far("rows", shard_rows).alias("shard"), dealt("askers", block_rows).alias("block"), *queries.columns
     )
     found = shards.groupBy("shard", "block").cogroup(visits.groupBy("shard", "block")).applyInArrow(
         lambda shard, block: _search_shard(shard, block, k), f"query_id long, vec_id long, score {number}"
@@ -100,19 +111,19 @@ def _band(norm: Column) -> Column:
     return F.floor(F.log2(F.least(F.zeroifnull(norm), F.lit(1e300))) * _BANDS_PER_DOUBLING)
 
 
-def _length_bands(vectors: DataFrame) -> tuple[DataFrame, int, int]:
-    """All bands from the highest to the lowest, with their `rows` and the `rows_before` them.
+def _length_bands(spark: SparkSession, bands: range, rows: dict[int, int], askers: dict[int, int]) -> DataFrame:
+    """Each band with its vectors, `rows`, and the queries that reach down to just this band, `askers`.
 
-    The range of a double allows fewer than 70,000 bands, however many vectors there are.
+    Longer vectors come before, and so do queries that reach further. The range of a double allows fewer than 70,000
+    bands, however many vectors there are.
     """
-    counts = dict(vectors.groupBy(_band(F.col("norm"))).count().collect())
-    zeros = counts.pop(None, 0)
-    lowest, highest = min(counts, default=0) - 1, max(counts, default=0)
-    counts[lowest], records, before = zeros, [], 0
-    for band in range(highest, lowest - 1, -1):
-        records.append({"band": band, "rows": counts.get(band, 0), "rows_before": before})
-        before += records[-1]["rows"]
-    return records_table(vectors.sparkSession, records, "band long, rows long, rows_before long"), lowest, highest
+    records, rows_before, askers_before = [], sum(rows.values()), 0
+    for band in bands:
+        own = {"band": band, "rows": rows.get(band, 0), "askers": askers.get(band, 0)}
+        rows_before -= own["rows"]
+        records.append(own | {"rows_before": rows_before, "askers_before": askers_before})
+        askers_before += own["askers"]
+    return records_table(spark, records, "band long, rows long, askers long, rows_before long, askers_before long")
 
 
 def _with_floors(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
@@ -139,10 +150,7 @@ class _Vectors:
 
     def __init__(self, rows: pa.Table, width: int = 1) -> None:
         self.ids, self.norms = rows["vec_id"].to_numpy(), rows["norm"].to_numpy()
-        lists = rows["vector"].combine_chunks()
-        values, lengths = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
-        self.matrix = np.zeros((len(rows), lengths.max(initial=width)), values.dtype)
-        self.matrix[np.arange(self.matrix.shape[1]) < lengths[:, None]] = values
+        self.matrix = arrays.padded_matrix(rows["vector"], width)
 
     def directions(self, rows: np.ndarray) -> np.ndarray:
         return self.matrix[rows] / np.maximum(self.norms[rows, None], np.finfo(float).tiny)

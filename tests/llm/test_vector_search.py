@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import GroupedData
 
 from shelfcast.llm import jobs, jobs_sql, vector_search
 from shelfcast.llm.vector_search import top_inner_products
@@ -55,6 +56,16 @@ def test_either_pruning_rules_out_most_of_a_bucket_but_no_match(threshold, sprea
     assert len(candidates) < 150
 
 
+def test_vectors_that_no_query_can_need_are_not_shuffled(spark, monkeypatch):
+    shuffled, cogroup = [], GroupedData.cogroup
+    monkeypatch.setattr(GroupedData, "cogroup", lambda left, right: shuffled.append(left._df) or cogroup(left, right))
+    rows = list(enumerate(clustered(3000, 1.5).tolist()))
+    vectors = frame(spark, "vec_id long, vector array<double>", rows)
+    found = top_inner_products(vectors.where("vec_id % 60 = 0"), vectors, k=5, shard_rows=100, query_block_rows=10)
+    assert_same_rows(records(found), all_pairs(rows[::60], rows, 5))
+    assert shuffled[0].count() < len(rows) / 3
+
+
 def test_short_empty_repeated_and_huge_vectors(spark):
     rows = [(1, [3, 4, 5]), (2, [2]), (3, []), (4, [2**31, 2**30 + 1]), (5, [2**31 + 1, 3])]
     unusable = [(None, [9]), (6, None), (7, [1, None])]
