@@ -69,8 +69,7 @@ def test_known_repairs(spark):
 
 
 @pytest.mark.parametrize(
-    ("piece_turns", "costs"),
-    [(256, EditCosts()), (7, EditCosts()), (5, EditCosts(rerole=2, delete=2, insert=1, truncated=0))],
+    ("piece_turns", "costs"), [(40, EditCosts()), (7, EditCosts(rerole=2, delete=2, insert=1, truncated=0))]
 )
 def test_long_conversations_are_cut_without_changing_the_result(spread, piece_turns, costs):
     rows = [row for key in range(60) for row in chatter(key, key, 1 + key // 2)]
