@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.llm.corpus import WORD, word_count
 from shelfcast.llm.grouping import shuffle_partitions
 from shelfcast.operators.ordering import with_place
+from shelfcast.operators.skew import lookup
 from shelfcast.operators.timeline import BEFORE
 from shelfcast.runtime import materialize
 
@@ -37,9 +38,37 @@ def plan_mix(
     A null source is a source of its own. One without a positive weight gets nothing, and repeated weights add up.
     A null size is 0. Repeated rows and rows without an id count like any other; empty input gives no rows.
     """
+    return _plan(rows, size, _random_key(seed), weights, share, max_epochs)
+
+
+def mix_documents(
+    documents: DataFrame, weights: DataFrame, share: float = 1.0, max_epochs: int = MAX_EPOCHS, seed: int = 0
+) -> DataFrame:
+    """The mixed corpus of `plan_mix`, with the columns of `documents`: a document comes once per epoch that takes it.
+
+    At most one copy per source is cut short, after a word; its `n_chars`, if there is such a column, follows.
+    Documents without words are never taken, and other columns stay whatever they are called.
+
+    The plan is made on keys and sizes alone. It comes down to one key per source, which each document is compared with
+    where it lies, so no text is shuffled but that at the cut, whose words are all held at once.
+    """
+    key = _random_key(seed).alias("key")
+    sizes = materialize(documents.select("doc_id", "source", key, word_count(F.col("text")).alias("size")))
+    cuts = materialize(_cuts(_plan(sizes, F.col("size"), F.col("key"), weights, share, max_epochs)))
+    keyed = documents.where(F.col("text").rlike(WORD)).select(F.struct("*").alias("row"), _source_key(), key)
+    placed = lookup(keyed, cuts, ["source"], spread_by=["key"], how="inner")
+    copies = F.col("epochs") + F.zeroifnull((F.col("key") < F.col("cut")).cast("long"))
+    whole = placed.withColumn("copy", F.explode(F.array_repeat(F.lit(0), copies.cast("int")))).select("row.*")
+    return whole.unionByName(_cut_short(placed.where(F.col("key") == F.col("cut")), documents))
+
+
+def _random_key(seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), F.coalesce(F.col("doc_id"), F.xxhash64(F.to_json(F.struct("*")))))
+
+
+def _plan(rows: DataFrame, size: Column, key: Column, weights: DataFrame, share: float, max_epochs: int) -> DataFrame:
     if share < 0 or max_epochs < 1:
         raise ValueError("The share must not be negative, and max_epochs must be at least 1.")
-    key = F.xxhash64(F.lit(seed), F.coalesce(F.col("doc_id"), F.xxhash64(F.to_json(F.struct("*")))))
     range_bits = (_RANGES_PER_PARTITION * shuffle_partitions(rows)).bit_length()
     keyed = rows.select(
         F.struct("*").alias("row"), _source_key(), key.alias("key"), F.zeroifnull(size).cast("long").alias("size")
@@ -60,22 +89,25 @@ def plan_mix(
     return placed.select("row", "size", "source_size", "target", taken.alias("taken"))
 
 
-def mix_documents(
-    documents: DataFrame, weights: DataFrame, share: float = 1.0, max_epochs: int = MAX_EPOCHS, seed: int = 0
-) -> DataFrame:
-    """The mixed corpus of `plan_mix`, with the columns of `documents`: a document comes once per epoch that takes it.
+def _cuts(plan: DataFrame) -> DataFrame:
+    """For each source with words: its whole `epochs`, the `cut` key of the one after, and the words `owed` there."""
+    epochs = F.call_function("div", F.round("target").cast("long"), F.col("source_size"))
+    rows = plan.where(F.col("size") > 0).withColumn("epochs", epochs).select("*", "row.source", "row.key")
+    by_key = rows.groupBy(_source_key(), "epochs", "key").agg(F.sum(F.expr("taken - epochs * size")).alias("owed"))
+    reached = F.when(F.col("owed") > 0, F.col("key"))
+    return by_key.groupBy("source", "epochs").agg(F.max(reached).alias("cut"), F.max_by("owed", reached).alias("owed"))
 
-    At most one copy per source is cut short, after a word; its `n_chars`, if there is such a column, follows.
-    Documents without words are never taken.
-    """
-    plan = plan_mix(documents, word_count(F.col("text")), weights, share, max_epochs, seed).where(F.col("taken") > 0)
-    still_owed = F.explode(F.sequence("taken", F.lit(1), -F.col("size"))).alias("owed")
+
+def _cut_short(at_cut: DataFrame, documents: DataFrame) -> DataFrame:
+    """The last copies of the rows at their source's cut, which are several only if they share their id."""
+    earlier = F.sum("size").over(Window.partitionBy("source").orderBy("row.doc_id", "size").rowsBetween(*BEFORE))
+    owing = at_cut.withColumn("size", word_count(F.col("row.text")))
+    owing = owing.withColumn("owed", F.col("owed") - F.zeroifnull(earlier)).where(F.col("owed") > 0)
     text = _first_words(F.col("row.text"), F.col("owed").cast("int"))
     shortened = F.col("row").withField("text", text)
     if "n_chars" in documents.columns:
         shortened = shortened.withField("n_chars", F.length(text).cast(documents.schema["n_chars"].dataType))
-    copy = F.when(F.col("owed") < F.col("size"), shortened).otherwise(F.col("row"))
-    return plan.select("row", "size", still_owed).select(F.inline(F.array(copy)))
+    return owing.select(F.inline(F.array(F.when(F.col("owed") < F.col("size"), shortened).otherwise(F.col("row")))))
 
 
 def _source_key() -> Column:

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.llm import jobs, mixing
+from shelfcast.llm.corpus import word_count
 from tests.llm.support import CLASHING, ODD_TEXTS, corpus, prose
 from tests.support import frame, read_records, records, tuples
 
@@ -69,6 +70,16 @@ def test_the_mixed_corpus_holds_exactly_the_budgeted_words(session):
         assert all(row[name] == name for name in CLASHING)
 
 
+@pytest.mark.parametrize("share", [0.45, 2.3])
+def test_the_mix_takes_what_the_plan_says_also_of_repeated_rows_and_a_very_long_text(spark, share):
+    rows = [(n, prose(n, 5 + n), "many") for n in range(40)] + [(50, "one two three", "copies")] * 99
+    documents = frame(spark, "doc_id long, text string, source string", [*rows, (60, "word " * 500_000, "long")])
+    weights = frame(spark, "source string, weight double", [("many", 1000.0), ("copies", 301.0), ("long", 5e5)])
+    plan = mixing.plan_mix(documents, word_count(F.col("text")), weights, share).where("taken > 0")
+    mixed = mixing.mix_documents(documents, weights, share).withColumn("taken", word_count(F.col("text")))
+    assert tuples(mixed.groupBy("doc_id").sum("taken")) == tuples(plan.groupBy("row.doc_id").sum("taken"))
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")]])
 def test_a_corpus_without_words_gives_an_empty_mix(spark, rows):
     documents = corpus(spark, rows).withColumn("source", F.lit("a"))
