@@ -49,6 +49,8 @@ _GAIN_THRESHOLDS = range(1, 8)
 _RIDGE = 0.1
 _WORDS_ONLY = bytes(code if code > 127 or chr(code).isalnum() else ord(" ") for code in range(256))
 
+_Strings = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Dictionaries:
@@ -202,20 +204,11 @@ def _toxic_passages(toxic: Sequence[bytes], ordinary: Sequence[bytes]) -> list[b
     A string that merely overlaps a much more telling one is its accidental context, and does not extend a passage.
     A passage too short for the compressor to gain from takes in the bytes that follow it.
     """
-    text, found = b"".join(each + b"\0" for each in toxic), []
+    text, found = b"".join(each + b"\0" for each in toxic), [*map(_telling_places, _strings(toxic), _strings(ordinary))]
     peaks, reach = np.zeros(len(text) + max(_STRING_LENGTHS), np.float32), np.zeros(len(text), np.int32)
-    for length, own, other in zip(_STRING_LENGTHS, _strings(toxic), _strings(ordinary)):
-        strings, here, own_total = _held_thrice(_held(*own))
-        elsewhere = _held(*other)
-        there = elsewhere.searchsorted(strings, "right") - elsewhere.searchsorted(strings) + 0.1
-        share, hashes = own_total / (own_total + len(elsewhere)), own[0] >> _OWNER_BITS
-        excess, shortfall = here / (here + there) / share, there / (here + there) / (1 - share)
-        surprise = here * np.log(excess) + there * np.log(shortfall)
-        is_telling = (surprise >= _MIN_SURPRISE) & (excess >= _MIN_RATE_RATIO * shortfall)
-        starts = np.flatnonzero(pc.is_in(hashes, pa.array(strings[is_telling])))
-        found.append((starts, surprise[strings.searchsorted(hashes[starts])]))
+    for length, (starts, surprise) in zip(_STRING_LENGTHS, found):
         for step in range(length):
-            peaks[starts + step] = np.maximum(peaks[starts + step], found[-1][1])
+            peaks[starts + step] = np.maximum(peaks[starts + step], surprise)
     for length, (starts, surprise) in zip(_STRING_LENGTHS, found):
         stands_out = np.all([surprise >= _MIN_SHARE_OF_PEAK * peaks[starts + step] for step in range(length)], axis=0)
         reach[starts[stands_out]] = starts[stands_out] + length
@@ -223,7 +216,20 @@ def _toxic_passages(toxic: Sequence[bytes], ordinary: Sequence[bytes]) -> list[b
     return [text[start : max(end, start + _MIN_MATCH + 1)] for start, end in zip(starts, ends)]
 
 
-def _strings(texts: Sequence[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _telling_places(toxic: _Strings, ordinary: _Strings) -> tuple[np.ndarray, np.ndarray]:
+    """Where the toxic texts hold a string of one length that sets them apart, and its log likelihood ratio."""
+    strings, here, own_total = _held_thrice(_held(*toxic))
+    there, other_total = _times_held(strings, _held(*ordinary))
+    there, share = there + 0.1, own_total / (own_total + other_total)
+    excess, shortfall = here / (here + there) / share, there / (here + there) / (1 - share)
+    surprise = here * np.log(excess) + there * np.log(shortfall)
+    is_telling = (surprise >= _MIN_SURPRISE) & (excess >= _MIN_RATE_RATIO * shortfall)
+    hashes = toxic[0] >> _OWNER_BITS
+    starts = np.flatnonzero(pc.is_in(hashes, pa.array(strings[is_telling])))
+    return starts, surprise[strings.searchsorted(hashes[starts])]
+
+
+def _strings(texts: Sequence[bytes]) -> Iterator[_Strings]:
     """For each of `_STRING_LENGTHS` in turn: the hash of the string at every place, and the number of its text."""
     data = np.frombuffer(b"\0".join([*texts, bytes(max(_STRING_LENGTHS))]), np.uint8)
     owners = np.arange(len(texts), dtype=np.uint32).repeat([len(text) + 1 for text in texts])
@@ -252,6 +258,10 @@ def _held_thrice(held: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
     return beyond_second[firsts], counts + 2, len(held)
 
 
+def _times_held(strings: np.ndarray, held: np.ndarray) -> tuple[np.ndarray, int]:
+    return held.searchsorted(strings, "right") - held.searchsorted(strings), len(held)
+
+
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     """Uses a dictionary for its strings only. Its entropy tables would add noise to the lengths."""
     parameters = zstandard.ZstdCompressionParameters(
