@@ -132,6 +132,20 @@ def friedman_by_product(
     return tests.select("stock_code", folds, "statistic", "p_value", "significant", "best_model")
 
 
+def cheapest_adequate_models(
+    spark: SparkSession, data_dir: str, metric: str = "rmse", alpha: float | None = None, cost: str = "training_time"
+) -> DataFrame:
+    """Choose for each product the model of least mean `cost` among those that cannot be told from its best one.
+
+    A few folds tell only large differences apart, so a higher `alpha` is the stricter demand on the cheap model.
+    """
+    current = materialize(_current_scores(spark, data_dir, *dict.fromkeys([metric, cost])))
+    level = scores.significance_level(alpha)
+    tests = friedman.friedman_test(Blocks.of(current, BLOCK, metric), by=["stock_code"], alpha=level)
+    costs = current.where(is_finite(F.col(cost))).groupBy("stock_code", "model").agg(F.avg(cost).alias(cost))
+    return friedman.cheapest_contenders(tests, costs, ["stock_code"], cost)
+
+
 def wilcoxon_pairs(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, metric: str = "rmse", alpha: float | None = None
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 """What the jobs in `comparison` that need no p-value return, in DuckDB SQL over views named after the tables."""
 
+from shelfcast.operators.friedman import NEMENYI_Q
 from shelfcast.plans.exploration_sql import BOX_FIGURES
 
 _WITH_LATEST = """
@@ -57,10 +58,11 @@ WHERE rmse IS NOT NULL
 
 _BAND = """CASE WHEN abs({0}) < {1} THEN 'Despreciable' WHEN abs({0}) < {2} THEN 'Pequeño'
                 WHEN abs({0}) < {3} THEN 'Mediano' ELSE 'Grande' END"""
-EFFECT_SIZES = f"""{_WITH_LATEST}, blocks AS (
+_WITH_BLOCKS = f"""{_WITH_LATEST}, blocks AS (
     SELECT * FROM latest WHERE isfinite(rmse)
     QUALIFY count(*) OVER (PARTITION BY stock_code, fold) = (SELECT count(DISTINCT model) FROM fold_scores)
-)
+)"""
+EFFECT_SIZES = f"""{_WITH_BLOCKS}
 SELECT a.model AS model_a, b.model AS model_b, count(*) AS n, avg(a.rmse) AS mean_a, avg(b.rmse) AS mean_b,
        avg(a.rmse - b.rmse) AS mean_diff,
        coalesce(mean_diff / nullif(stddev_samp(a.rmse - b.rmse), 0), 0) AS cohens_d,
@@ -70,3 +72,27 @@ SELECT a.model AS model_a, b.model AS model_b, count(*) AS n, avg(a.rmse) AS mea
        sum(sign(a.rmse - b.rmse)) / n AS dominance
 FROM blocks a JOIN blocks b USING (stock_code, fold) WHERE a.model < b.model GROUP BY a.model, b.model
 """
+
+# The critical values at 5% of the chi-square distribution and of Nemenyi's test, for two to ten models.
+_CHI_SQUARE = "[3.841459, 5.991465, 7.814728, 9.487729, 11.070498, 12.591587, 14.067140, 15.507313, 16.918978]"
+_NEMENYI = list(NEMENYI_Q.values())
+CHEAPEST_ADEQUATE_MODELS = f"""{_WITH_BLOCKS}, ranked AS (
+    SELECT stock_code, model, count(*) OVER (PARTITION BY stock_code, fold, rmse) AS tied,
+           rank() OVER (PARTITION BY stock_code, fold ORDER BY rmse) AS place
+    FROM blocks
+), models AS (
+    SELECT stock_code, model, count(*) AS folds, avg(place + (tied - 1) / 2) AS mean_rank, sum(tied * tied - 1) AS ties
+    FROM ranked GROUP BY stock_code, model
+), tests AS (
+    SELECT stock_code, count(*) AS k, max(folds) AS n, min(mean_rank) AS best_rank,
+           12 * n * var_pop(mean_rank) / (k + 1) / nullif(1 - sum(ties) / (n * k * (k * k - 1)), 0) AS statistic
+    FROM models GROUP BY stock_code
+), costs AS (
+    SELECT stock_code, model, {_FINITE_MEAN.format("training_time")} FROM latest GROUP BY stock_code, model
+)
+SELECT stock_code, model, mean_rank, training_time, (count(*) OVER (PARTITION BY stock_code))::INT AS contenders
+FROM models JOIN tests USING (stock_code) JOIN costs USING (stock_code, model)
+WHERE (statistic > {_CHI_SQUARE}[k - 1]) IS NOT TRUE
+   OR mean_rank - best_rank <= {_NEMENYI}[k - 1] * sqrt(k * (k + 1) / (6 * n))
+QUALIFY row_number() OVER (PARTITION BY stock_code ORDER BY round(training_time, 9) NULLS LAST, mean_rank, model) = 1
+"""

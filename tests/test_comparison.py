@@ -234,3 +234,12 @@ def test_levels_can_be_chosen_and_are_corrected_beyond_ten_models(spark, tmp_pat
     differing = Counter(row["alpha_percent"] for row in found if row["nemenyi_significant"])
     assert 0 < differing[2] <= differing[5] < differing[29]
     assert len(read_csv(tmp_path / "out" / "significance_by_level")) == 3 * 66
+
+
+@pytest.mark.parametrize(("alpha", "expected"), [(0.1, ("lstm", 3)), (0.05, ("cnn_gru", 4)), (0.001, ("tft", 6))])
+def test_the_cheapest_model_is_chosen_only_among_those_not_shown_to_be_worse(spark, alpha, expected):
+    # The mean ranks are 1, 3, 4, 4.2, 4.4 and 4.4. The critical difference is 3.06 at 10% and 3.37 at 5%.
+    seconds = {"tft": 1.0, "gru": 2.0, "cnn_gru": 3.0, "lstm": 4.0, "cnn_lstm": 4.0, "mlp": None}
+    costs = frame(spark, "model string, seconds double", seconds.items())
+    test = friedman.friedman_test(blocks_of(spark, WORKED_EXAMPLE), alpha=alpha)
+    assert tuples(friedman.cheapest_contenders(test, costs, [], "seconds"), "model", "contenders") == [expected]
