@@ -41,11 +41,15 @@ def stream_daily_close(
     out_dir: str | None = None,
     every: str | None = None,
     wait_hours: float = WAIT_HOURS,
+    max_lead_hours: float | None = None,
 ) -> DataFrame:
-    """Publish each sales day's figures once, `wait_hours` after it ends, and set aside the orders that come later."""
+    """Publish each sales day's figures once, `wait_hours` after it ends, and set aside the orders that come later.
+
+    With `max_lead_hours`, an order dated that far beyond the delivery of its file is set aside too and closes nothing.
+    """
     out_dir = out_dir or new_folder(spark, "close-stream")
     placed = read_feed(spark, data_dir, STORE_ORDERS, out_dir, live=bool(every))
-    return daily_close(placed, out_dir, wait_hours).run(every)
+    return daily_close(placed, out_dir, wait_hours, max_lead_hours).run(every)
 
 
 def stream_order_board(
@@ -82,6 +86,24 @@ def stream_stock(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     return stock.stock_levels(actions, read_export(spark, data_dir, INVENTORY_PRODUCTS), out_dir).run(every)
 
 
+def stream_stock_alerts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Raise an alert when a product falls below its minimum stock, clear it on recovery, and list the open ones."""
+    out_dir = out_dir or new_folder(spark, "alert-stream")
+    actions = read_feed(spark, data_dir, INVENTORY_ACTIONS, out_dir, live=bool(every))
+    return stock.stock_alerts(actions, read_export(spark, data_dir, INVENTORY_PRODUCTS), out_dir).run(every)
+
+
+def stream_stock_totals(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Keep each product line's stock, its value and its number of low products current as movements arrive."""
+    out_dir = out_dir or new_folder(spark, "totals-stream")
+    actions = read_feed(spark, data_dir, INVENTORY_ACTIONS, out_dir, live=bool(every))
+    return stock.stock_totals(actions, read_export(spark, data_dir, INVENTORY_PRODUCTS), out_dir).run(every)
+
+
 def stream_demand_history(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:

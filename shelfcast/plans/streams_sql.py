@@ -40,3 +40,18 @@ SELECT product_id,
        last(minimum ORDER BY seq NULLS FIRST) FILTER (minimum IS NOT NULL) AS min_stock, stock < min_stock AS is_low
 FROM followed GROUP BY product_id HAVING NOT bool_or(deletes)
 """
+
+OPEN_STOCK_ALERTS = f"""
+SELECT product_id, stock, min_stock, (min_stock - stock)::DECIMAL(22, 2) AS shortfall FROM ({STOCK_LEVELS}) WHERE is_low
+"""
+
+STOCK_TOTALS = f"""
+WITH repriced AS (
+    SELECT product_id AS id, arg_max(price, seq) AS new_price
+    FROM inventory_actions WHERE op = 'update' AND price IS NOT NULL GROUP BY product_id
+)
+SELECT line_id, count(*) AS products, count(*) FILTER (is_low) AS low_products, sum(levels.stock) AS stock,
+       sum(levels.stock * coalesce(new_price, price)) AS value
+FROM inventory_products LEFT JOIN repriced USING (id) JOIN ({STOCK_LEVELS}) levels ON product_id = id
+GROUP BY line_id
+"""

@@ -1,13 +1,15 @@
 """Closing each sales day once: its figures are published for good, and orders that come later are set aside."""
 
 from dataclasses import asdict, dataclass
-from functools import reduce
+from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import SECONDS_PER_DAY
 from shelfcast.functions.numbers import sum_or_zero
+from shelfcast.functions.rules import holds
 from shelfcast.operators import sales
 from shelfcast.operators.orders import STATUSES, created_time, has_status
 from shelfcast.runtime import concurrently, materialize, records_table
@@ -19,10 +21,12 @@ from shelfcast.streaming.runner import Step, StreamJob
 from shelfcast.streaming.sinks import BEFORE_FIRST_BATCH, ParquetSink
 
 WAIT_HOURS = 24.0
+LATE, POSTDATED = "late", "postdated"
 
 # Spark's watermark starts at time zero and would drop all earlier orders, so time is counted from the first real date.
 _FIRST_DATE = "0001-01-01"
-_MILLIS_PER_DAY = 1000 * SECONDS_PER_DAY
+_MILLIS_PER_HOUR, _MILLIS_PER_DAY = 3_600_000, 1000 * SECONDS_PER_DAY
+_UNIX_EPOCH_MILLIS = (date(1970, 1, 1) - date.fromisoformat(_FIRST_DATE)).days * _MILLIS_PER_DAY
 
 
 @dataclass(frozen=True)
@@ -52,31 +56,41 @@ class _Clock:
             files.write_json(spark, f"{folder}/clock/{name}.json", asdict(self))
 
 
-def daily_close(orders: DataFrame, folder: str, wait_hours: float = WAIT_HOURS) -> StreamJob:
+def daily_close(
+    orders: DataFrame, folder: str, wait_hours: float = WAIT_HOURS, max_lead_hours: float | None = None
+) -> StreamJob:
     """Publish a day's count and revenue per status once an order dated `wait_hours` after its end has arrived.
 
     Days are tumbling windows under a watermark, so a closed day leaves the state. Its figures go to `closed_days` and
     any later order of it, whole, to `late_orders`. Orders without a readable time or a known status are skipped, and
-    close nothing. One order dated far ahead does close all days before it; nothing is lost, but the rest is then late.
+    close nothing.
 
-    The result reconciles both tables with the open days: per day and status, the whole, the published and the late.
+    One order dated far ahead does close all days before it; nothing is lost, but the rest is then late. A stream of
+    files can guard against that from its first start on: an order dated over `max_lead_hours` after its file was last
+    modified goes to `postdated_orders` and closes nothing. Unlike the clock, a file's date is the same on a replay.
+
+    The result reconciles these tables with the open days: per day and status, the whole and the share of each table.
     """
     if not wait_hours >= 0:
         raise ValueError(f"The waiting time cannot be {wait_hours} hours.")
-    spark, wait, checkpoint = orders.sparkSession, round(wait_hours * 3_600_000), f"{folder}/checkpoints/days"
+    if max_lead_hours is not None and not max_lead_hours >= 0:
+        raise ValueError(f"The lead cannot be {max_lead_hours} hours.")
+    spark, wait, checkpoint = orders.sparkSession, round(wait_hours * _MILLIS_PER_HOUR), f"{folder}/checkpoints/days"
     published = ParquetSink(spark, f"{folder}/closed_days", DAILY_FIGURES)
-    late = ParquetSink(spark, f"{folder}/late_orders", STORE_ORDERS.ddl)
+    was_guarded = max_lead_hours is not None or files.exists(spark, f"{folder}/{POSTDATED}_orders")
+    reasons = (LATE, POSTDATED) if was_guarded else (LATE,)
+    set_aside = {reason: ParquetSink(spark, f"{folder}/{reason}_orders", STORE_ORDERS.ddl) for reason in reasons}
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         before, arrived = _Clock.read(spark, folder, batch_id - 1), Observation()
         is_late = F.col("millis") < before.closed_days * _MILLIS_PER_DAY
-        observed = batch.observe(arrived, F.zeroifnull(F.max("millis")).alias("newest"))
-        news = materialize(observed.where(F.col("figures").isNotNull() | is_late), spark)
-        concurrently(
-            spark,
-            lambda: published.write(news.dropna(subset="figures").select("figures.*"), batch_id),
-            lambda: late.write(news.where(is_late).select("order.*"), batch_id),
-        )
+        newest = F.zeroifnull(F.max(F.when(~F.col("is_postdated"), F.col("millis")))).alias("newest")
+        verdict = F.when(F.col("is_postdated"), POSTDATED).when(is_late, LATE)
+        judged = batch.observe(arrived, newest).withColumn("reason", verdict)
+        news = materialize(judged.dropna("all", subset=["figures", "reason"]), spark)
+        tables = {sink: news.where(F.col("reason") == reason).select("order.*") for reason, sink in set_aside.items()}
+        tables[published] = news.dropna(subset="figures").select("figures.*")
+        concurrently(spark, *(partial(sink.write, rows, batch_id) for sink, rows in tables.items()))
         _Clock(batch_id, before.due_days, max(before.watermark, arrived.get["newest"] - wait)).save(spark, folder)
 
     def result() -> DataFrame:
@@ -84,21 +98,23 @@ def daily_close(orders: DataFrame, folder: str, wait_hours: float = WAIT_HOURS)
         is_settled = F.col("batch") <= clock.batch
         shares = {
             "published": published.read().where(is_settled).drop("batch"),
-            "late": sales.daily_sales(late.read().where(is_settled)),
+            **{reason: sales.daily_sales(sink.read().where(is_settled)) for reason, sink in set_aside.items()},
             "open": _open_days(spark, checkpoint, clock.batch),
         }
         return _reconciled(shares, clock.closed_days)
 
     timed = (
-        orders.select(*STORE_ORDERS.schema.names)
-        .unionByName(_wake_up_calls(spark, folder))
+        orders.select(*STORE_ORDERS.schema.names, _latest_credible(max_lead_hours).alias("latest_credible"))
+        .unionByName(_wake_up_calls(spark, folder), allowMissingColumns=True)
         .where(has_status(*STATUSES))
         .withColumn("event_time", _event_time())
     )
-    days = sales.daily_sales(timed.withWatermark("event_time", f"{wait} milliseconds"), F.window("event_time", "1 day"))
+    is_postdated = holds(F.unix_millis("event_time") > F.col("latest_credible"))
+    credible = timed.where(~is_postdated).withWatermark("event_time", f"{wait} milliseconds")
+    days = sales.daily_sales(credible, F.window("event_time", "1 day"))
     closing = days.select(F.struct(*DAY_AND_STATUS, "order_count", "revenue").alias("figures"))
     whole_order = F.struct(*STORE_ORDERS.schema.names).alias("order")
-    passing = timed.select(whole_order, F.unix_millis("event_time").alias("millis"))
+    passing = timed.select(whole_order, F.unix_millis("event_time").alias("millis"), is_postdated.alias("is_postdated"))
     return StreamJob([Step(closing.unionByName(passing, allowMissingColumns=True), checkpoint, on_batch)], result)
 
 
@@ -107,6 +123,14 @@ def _event_time() -> Column:
     return F.timestamp_seconds(elapsed.cast("decimal(18,6)"))
 
 
+def _latest_credible(max_lead_hours: float | None) -> Column:
+    """The last millisecond of event time at which an order of this file can have been placed; null if any will do."""
+    if max_lead_hours is None:
+        return F.lit(None).cast("long")
+    delivered = F.unix_millis("_metadata.file_modification_time") + _UNIX_EPOCH_MILLIS
+    return delivered + round(max_lead_hours * _MILLIS_PER_HOUR)
+
+
 def _wake_up_calls(spark: SparkSession, folder: str) -> DataFrame:
     """Empty deliveries. A stream that stopped just before it closed a day would otherwise wait for the next order."""
     clock, calls = _Clock.read(spark, folder), f"{folder}/wake_up_calls"
@@ -132,7 +156,8 @@ def _reconciled(shares: dict[str, DataFrame], closed_days: int) -> DataFrame:
         sum_or_zero("revenue").alias("revenue"),
         *(
             sum_or_zero(F.when(F.col("share") == share, F.col(figure))).alias(f"{share}_{name}")
-            for share in ("published", "late")
+            for share in shares
+            if share != "open"
             for figure, name in (("order_count", "orders"), ("revenue", "revenue"))
         ),
     )

@@ -82,6 +82,8 @@ def replay_by_key(
     table of `key` and the `effect` that comes before all others. `then` combines an earlier and a later effect into
     one, and must be associative: a late row then costs the replay of one range of `seq`, not of all that followed.
     Unless the log `adds_keys`, nearly all of its keys should be among the openings.
+
+    `before` is the key's effect as the last batch left it, null for a new key. It is computed only if it is read.
     """
     effect_type = effects.schema.toNullable()["effect"].dataType
 
@@ -102,8 +104,10 @@ def replay_by_key(
     )
 
     def on_parts(batch: DataFrame, batch_id: int) -> None:
+        earlier = F.transform("parts", lambda part: F.when(part["is_new"], part["old"]).otherwise(part["value"]))
         # The explode keeps Spark from folding the parts anew for each field that is read from the result.
-        on_batch(batch.select("key", F.explode(F.array(combined(F.col("parts.value")))).alias("effect")), batch_id)
+        effect = F.explode(F.array(combined(F.col("parts.value")))).alias("effect")
+        on_batch(batch.select("key", effect, combined(F.array_compact(earlier)).alias("before")), batch_id)
 
     return gather_parts(revisions, folder, on_parts, fixed_keys=None if adds_keys else count)
 

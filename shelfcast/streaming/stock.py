@@ -1,4 +1,12 @@
-"""Inventory stock levels, kept current from the stream of inventory actions."""
+"""Inventory stock levels, low-stock alerts and totals, kept current from the stream of inventory actions.
+
+The floor at zero makes order matter, so a late movement cannot just be added. But any run of movements takes a
+stock s to max(floor, s + shift), and two runs combine into one of the same form. A product thus needs just two
+numbers per range of its log, and a batch replays only the ranges that it adds to.
+"""
+
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,20 +14,20 @@ from pyspark.sql import functions as F
 from shelfcast.operators.inventory import is_low
 from shelfcast.operators.ledger import STOCK_TYPE, stock_change
 from shelfcast.operators.logs import DELETE, UPDATE, has_op
-from shelfcast.streaming.keyed_state import replay_by_key
-from shelfcast.streaming.runner import StreamJob
+from shelfcast.streaming.keyed_state import OnBatch, replay_by_key
+from shelfcast.streaming.runner import Step, StreamJob
 from shelfcast.streaming.sinks import ParquetSink
 
+RAISED, CHANGED, CLEARED = "raised", "changed", "cleared"
+
 _LEVELS = f"product_id string, stock {STOCK_TYPE}, min_stock decimal(12,2), is_low boolean, deleted boolean"
+_ALERTS = f"product_id string, event string, stock {STOCK_TYPE}, min_stock decimal(12,2), shortfall {STOCK_TYPE}"
+_TOTALS = "line_id string, products bigint, low_products bigint, stock decimal(38,2), value decimal(38,4)"
+_SET_BY_UPDATES = ("min_stock", "price")
 
 
 def stock_levels(actions: DataFrame, products: DataFrame, folder: str) -> StreamJob:
-    """Stock, minimum and low-stock flag as a replay of the stream by `seq` would leave `products`.
-
-    The floor at zero makes order matter, so a late movement cannot just be added. But any run of movements takes a
-    stock s to max(floor, s + shift), and two runs combine into one of the same form. A product thus needs just two
-    numbers per range of its log, and a batch replays only the ranges that it adds to.
-    """
+    """Stock, minimum and low-stock flag as a replay of the stream by `seq` would leave `products`."""
     levels = ParquetSink(actions.sparkSession, f"{folder}/stock", _LEVELS)
 
     def on_batch(changed: DataFrame, batch_id: int) -> None:
@@ -29,37 +37,112 @@ def stock_levels(actions: DataFrame, products: DataFrame, folder: str) -> Stream
     def result() -> DataFrame:
         return levels.read_latest("product_id").where(~F.col("deleted")).drop("deleted")
 
+    return StreamJob(_replay(actions, products, ["min_stock"], folder, on_batch), result)
+
+
+def stock_alerts(actions: DataFrame, products: DataFrame, folder: str) -> StreamJob:
+    """An event whenever a product falls below its minimum, moves while below it, or recovers or is deleted.
+
+    A batch compares each product that it touches with its own state before, and reads no earlier alert. So a dip
+    that starts and ends within one batch raises none, and neither does a late movement that changes nothing.
+    The result is the alerts that are still open, which do not depend on the order of arrival.
+    """
+    alerts = ParquetSink(actions.sparkSession, f"{folder}/alerts", _ALERTS)
+
+    def on_batch(changed: DataFrame, batch_id: int) -> None:
+        shortages = F.struct(_shortage(F.col("before")).alias("old"), _shortage(F.col("effect")).alias("new"))
+        compared = changed.select("key", "effect", F.inline(F.array(shortages)))
+        events = compared.where(~F.col("old").eqNullSafe(F.col("new"))).select(
+            F.col("key").alias("product_id"),
+            F.when(F.isnull("old"), RAISED).when(F.isnull("new"), CLEARED).otherwise(CHANGED).alias("event"),
+            F.col("effect.floor").alias("stock"),
+            "effect.min_stock",
+            (F.col("new.min_stock") - F.col("new.stock")).alias("shortfall"),
+        )
+        alerts.write(events, batch_id)
+
+    def result() -> DataFrame:
+        return alerts.read_latest("product_id").where(F.col("event") != CLEARED).drop("event")
+
+    return StreamJob(_replay(actions, products, ["min_stock"], folder, on_batch), result)
+
+
+def stock_totals(actions: DataFrame, products: DataFrame, folder: str) -> StreamJob:
+    """For each `line_id` of `products`: how many remain, how many of those are low, their stock and its value.
+
+    A batch takes what its products were out of the last totals and puts in what they are, so it costs the same
+    however many others there are. The amounts are decimals, which leave no rounding behind.
+    """
+    totals = ParquetSink(actions.sparkSession, f"{folder}/totals", _TOTALS)
+
+    def on_batch(changed: DataFrame, batch_id: int) -> None:
+        sides = changed.select(F.stack(F.lit(2), "before", F.lit(-1), "effect", F.lit(1)).alias("state", "sign"))
+        moves = sides.where(_is_present(F.col("state"))).select("state.*", "sign").withColumnRenamed("floor", "stock")
+        shares = {
+            "products": F.lit(1),
+            "low_products": F.when(is_low(), 1).otherwise(0),
+            "stock": F.col("stock"),
+            "value": F.col("stock") * F.col("price"),
+        }
+        entries = moves.select("line_id", *((F.col("sign") * share).alias(name) for name, share in shares.items()))
+        if batch_id > 0:
+            entries = entries.unionByName(totals.read_batch(batch_id - 1))
+        totals.write(entries.groupBy("line_id").agg(*(F.sum(name).alias(name) for name in shares)), batch_id)
+
+    def result() -> DataFrame:
+        return totals.read_latest("line_id").where(F.col("products") > 0)
+
+    return StreamJob(_replay(actions, products, ["min_stock", "price", "line_id"], folder, on_batch), result)
+
+
+def _replay(actions: DataFrame, products: DataFrame, keep: Sequence[str], folder: str, on_batch: OnBatch) -> list[Step]:
+    """The steps that follow each product's stock, and its columns in `keep`, through the log."""
+
+    def newly_set(name: str) -> Column:
+        return F.when(has_op(UPDATE) & F.lit(name in _SET_BY_UPDATES), F.col(name))
+
     change, level = stock_change(), F.when(has_op(UPDATE), F.col("stock"))
     effect = _effect(
         floor=F.when(change.isNotNull(), 0).otherwise(level),
         shift=F.when(level.isNull(), F.zeroifnull(change)),
-        min_stock=F.when(has_op(UPDATE), F.col("min_stock")),
+        kept={name: newly_set(name) for name in keep},
         is_stored=F.lit(False),
         deleted=has_op(DELETE),
     )
-    opening = _effect(F.col("stock"), F.lit(None), F.col("min_stock"), is_stored=F.lit(True), deleted=F.lit(False))
+    stored = {name: F.col(name) for name in keep}
+    opening = _effect(F.col("stock"), F.lit(None), stored, is_stored=F.lit(True), deleted=F.lit(False))
     relevant = actions.where(has_op(UPDATE, DELETE) | change.isNotNull())
     effects = relevant.select(F.col("product_id").alias("key"), "seq", effect)
     openings = products.select(F.col("id").alias("key"), opening)
-    return StreamJob(replay_by_key(effects, openings, _then, folder, on_batch, adds_keys=False), result)
+    return replay_by_key(effects, openings, partial(_then, keep), folder, on_batch, adds_keys=False)
 
 
-def _effect(floor: Column, shift: Column, min_stock: Column, is_stored: Column, deleted: Column) -> Column:
+def _effect(floor: Column, shift: Column, kept: Mapping[str, Column], is_stored: Column, deleted: Column) -> Column:
     """Null stands for minus infinity: without a `shift` the stock is overwritten, and without a `floor` not raised."""
     return F.struct(
         floor.cast(STOCK_TYPE).alias("floor"),
         shift.cast(STOCK_TYPE).alias("shift"),
-        min_stock.alias("min_stock"),
+        *(value.alias(name) for name, value in kept.items()),
         is_stored.alias("is_stored"),
         deleted.alias("deleted"),
     ).alias("effect")
 
 
-def _then(earlier: Column, later: Column) -> Column:
+def _then(keep: Sequence[str], earlier: Column, later: Column) -> Column:
     return _effect(
         floor=F.greatest(later["floor"], earlier["floor"] + later["shift"]),
         shift=earlier["shift"] + later["shift"],
-        min_stock=F.coalesce(later["min_stock"], earlier["min_stock"]),
+        kept={name: F.coalesce(later[name], earlier[name]) for name in keep},
         is_stored=earlier["is_stored"] | later["is_stored"],
         deleted=earlier["deleted"] | later["deleted"],
     )
+
+
+def _is_present(effect: Column) -> Column:
+    return effect["is_stored"] & ~effect["deleted"]
+
+
+def _shortage(effect: Column) -> Column:
+    """The `stock` and `min_stock` of a product that is below its minimum; null for any other."""
+    stock, minimum = effect["floor"], effect["min_stock"]
+    return F.when(_is_present(effect) & (stock < minimum), F.struct(stock.alias("stock"), minimum.alias("min_stock")))

@@ -31,6 +31,8 @@ from tests.support import assert_same_rows, frame, records, run_sql, tuples, wri
         pytest.param(streams.stream_order_intake, "order_requests", streams_sql.ACCEPTED_CHECKOUTS, id="intake"),
         pytest.param(streams.stream_catalog, "seller_actions", step_by_step.storefront, id="catalog"),
         pytest.param(streams.stream_stock, "inventory_actions", step_by_step.stock_levels, id="stock"),
+        pytest.param(streams.stream_stock_alerts, "inventory_actions", streams_sql.OPEN_STOCK_ALERTS, id="alerts"),
+        pytest.param(streams.stream_stock_totals, "inventory_actions", streams_sql.STOCK_TOTALS, id="totals"),
         pytest.param(
             streams.stream_demand_history, "invoice_lines", demand_sql.DEMAND_HISTORY_WITH_WARM_UP, id="demand"
         ),
@@ -148,6 +150,47 @@ def test_an_old_file_is_taken_and_its_redelivered_movement_changes_nothing(spark
     assert tuples(spark.read.parquet(f"{tmp_path}/out/stock/batch=1"), "product_id") == [("q",)]
 
 
+def test_an_alert_is_raised_once_follows_the_shortage_and_is_cleared_once(spark, tmp_path):
+    stocks = {"p": 10, "gone": 1, "level": 5}
+    stored = [{"id": key, "stock": Decimal(stock), "min_stock": Decimal(5)} for key, stock in stocks.items()]
+    write_file(tmp_path / "inventory_products.parquet", "inventory_products", stored)
+    recount = {"seq": 2**30, "op": "update", "product_id": "p", "stock": Decimal(2)}
+    deliveries = (
+        [adjustment(1, "p", -7), adjustment(2, "level", -1), adjustment(3, "level", 1), adjustment(4, "unknown", -1)],
+        [recount, {"seq": 5, "op": "delete", "product_id": "gone"}],
+        [recount, adjustment(6, "p", 100), adjustment(7, "gone", -1)],
+        [adjustment(2**31, "p", 3), {"seq": 8, "op": "update", "product_id": "level", "min_stock": Decimal(9)}],
+    )
+    for number, delivery in enumerate(deliveries):
+        write_file(tmp_path / f"inventory_actions.parquet/{number}.parquet", "inventory_actions", delivery)
+        still_open = streams.stream_stock_alerts(spark, str(tmp_path), f"{tmp_path}/out")
+    events = tuples(spark.read.parquet(f"{tmp_path}/out/alerts"), "product_id", "batch", "event", "stock", "shortfall")
+    assert [(product, *event) for product, _, *event in events] == [
+        ("gone", "raised", 1, 4),
+        ("gone", "cleared", 1, None),
+        ("level", "raised", 5, 4),
+        ("p", "raised", 3, 2),
+        ("p", "changed", 2, 3),
+        ("p", "cleared", 5, None),
+    ]
+    assert tuples(still_open) == [("level", 5, 9, 4)]
+
+
+def test_totals_take_back_what_a_late_movement_a_new_price_or_a_delete_undoes(spark, tmp_path):
+    amounts = {"stock": Decimal(4), "min_stock": Decimal(3), "price": Decimal("0.25")}
+    stored = [{"id": key, "line_id": line, **amounts} for key, line in (("p", "a"), ("q", "b"), ("loose", None))]
+    write_file(tmp_path / "inventory_products.parquet", "inventory_products", stored)
+
+    def after(name, *delivery):
+        write_file(tmp_path / f"inventory_actions.parquet/{name}.parquet", "inventory_actions", delivery)
+        return tuples(streams.stream_stock_totals(spark, str(tmp_path), f"{tmp_path}/out"))
+
+    assert after("first", adjustment(2**30, "p", 2)) == [(None, 1, 0, 4, 1), ("a", 1, 0, 6, 1.5), ("b", 1, 0, 4, 1)]
+    repriced = {"seq": 2, "op": "update", "product_id": "p", "line_id": "b", "price": Decimal(10)}
+    deleted = {"seq": 3, "op": "delete", "product_id": "q"}
+    assert after("late", adjustment(1, "p", -9), repriced, deleted) == [(None, 1, 0, 4, 1), ("a", 1, 1, 2, 20)]
+
+
 def test_a_busy_product_spreads_and_a_small_batch_touches_only_its_own_keys(spark, tmp_path):
     draw, products, out = random.Random(0), 8000, f"{tmp_path}/out"
     busy = [adjustment(seq, "0", draw.randint(-9, 9)) for seq in range(-(2**21), 2**21, 701)]
