@@ -1,5 +1,9 @@
 """Each corpus operator as a job over the whole tables of a data folder."""
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -139,15 +143,28 @@ def source_mix(spark: SparkSession, data_dir: str, share: float = 1.0, seed: int
     return plan.select("row.doc_id", "size", "source_size", "target", "taken", "row.source")
 
 
-def whitened_embeddings(spark: SparkSession, data_dir: str, components: int = whitening.COMPONENTS) -> DataFrame:
+def whitened_embeddings(
+    spark: SparkSession,
+    data_dir: str,
+    components: int = whitening.COMPONENTS,
+    save_fit: str | None = None,
+    use_fits: Sequence[str] = (),
+) -> DataFrame:
     """Give every embedding, in steps of 1/1024, its coordinates along the leading principal axes, at unit variance.
 
     `deviation` is n² times its squared distance from the mean. From about three million unit vectors on it outgrows a
     long and is null, while `exact_deviation` still holds it. `identity_error` is measured on the result.
+
+    `save_fit` names a file for the fit. With `use_fits`, the fit is that on all embeddings behind those files together
+    instead of on these, so that deliveries share their axes; `identity_error` then tells how far these have drifted.
     """
     embeddings = read_table(spark, data_dir, EMBEDDINGS)
     vector = whitening.quantize(F.col("embedding"), WHITENING_STEPS, WHITENING_OFFSET)
-    model = whitening.fit_whitening(embeddings, vector, components)
+    saved = [whitening.Scatter.load(spark, path) for path in use_fits]
+    scatter = reduce(add, saved) if saved else whitening.Scatter.of(embeddings, vector)
+    if save_fit:
+        scatter.save(spark, save_fit)
+    model = whitening.Whitening.of(scatter, components)
     rows = materialize(whitening.whiten(embeddings, vector, model).select("row.vec_id", "whitened", "deviation"))
     return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
         "vec_id",

@@ -10,12 +10,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.rules import holds
 from shelfcast.llm import arrays
 from shelfcast.llm.shipping import ship_package
+from shelfcast.sources import files
 
 COMPONENTS = 8
 
@@ -39,7 +40,11 @@ def quantize(vector: Column, steps: int, offset: int = 0) -> Column:
 
 @dataclass(frozen=True)
 class Scatter:
-    """The `count` n of the vectors, their `sums`, and n² times their covariance as `centred`: all Python integers."""
+    """The `count` n of the vectors, their `sums`, and n² times their covariance as `centred`: all Python integers.
+
+    Being exact, scatters add and subtract without a trace. A table that gains or loses rows is thus refitted from
+    those rows alone, with the very result of a fit on the whole.
+    """
 
     count: int
     sums: np.ndarray
@@ -57,9 +62,39 @@ class Scatter:
         moments = np.zeros((max(seconds, default=0) + 1,) * 2, object)
         totals = np.array([(int(high) << _LOW_BITS) + int(low) for high, low in zip(highs, lows)], object)
         moments[firsts, seconds] = moments[seconds, firsts] = totals
+        return cls._of_moments(moments)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Scatter":
+        return cls._of_moments(np.array(files.read_json(spark, path)["moments"], object))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write one JSON file, whose integers have as many digits as they need."""
+        files.write_json(spark, path, {"moments": self._moments(len(self.sums)).tolist()})
+
+    def __add__(self, other: "Scatter") -> "Scatter":
+        width = max(len(self.sums), len(other.sums))
+        return self._of_moments(self._moments(width) + other._moments(width))
+
+    def __sub__(self, other: "Scatter") -> "Scatter":
+        """Without the vectors of `other`, which must be among these."""
+        if other.count > self.count or len(other.sums) > len(self.sums):
+            raise ValueError("Only vectors that were counted can be taken out.")
+        return self._of_moments(self._moments(len(self.sums)) - other._moments(len(self.sums)))
+
+    @classmethod
+    def _of_moments(cls, moments: np.ndarray) -> "Scatter":
         count, sums = moments[0, 0], moments[0, 1:]
         return cls(count, sums, count * moments[1:, 1:] - np.outer(sums, sums))
 
+    def _moments(self, width: int) -> np.ndarray:
+        """The summed products of (1, vector), for vectors filled up with zeros to `width`."""
+        moments, own = np.zeros((width + 1, width + 1), object), slice(1, len(self.sums) + 1)
+        moments[0, 0] = self.count
+        moments[0, own] = moments[own, 0] = self.sums
+        moments[own, own] = (self.centred + np.outer(self.sums, self.sums)) // max(self.count, 1)
+        return moments
+
 
 @dataclass(frozen=True)
 class Whitening:
@@ -71,6 +106,18 @@ class Whitening:
     variances: np.ndarray
     total_variance: float
 
+    @classmethod
+    def of(cls, scatter: Scatter, components: int = COMPONENTS) -> "Whitening":
+        """The fit on the vectors behind a scatter, which it does not read again; see `fit_whitening`."""
+        if components < 1:
+            raise ValueError(f"Whitening needs at least one component, not {components}.")
+        covariance = (scatter.centred / max(scatter.count, 1) ** 2).astype(float)
+        variances, axes = np.linalg.eigh(covariance)
+        rounding = variances.max(initial=0) * len(variances) * np.finfo(float).eps
+        leading = np.flatnonzero(variances > rounding)[::-1][:components]
+        signs = [np.sign(axis[np.abs(axis).argmax()]) for axis in axes.T[leading]]
+        return cls(scatter.count, scatter.sums, axes[:, leading] * signs, variances[leading], float(covariance.trace()))
+
     @property
     def explained(self) -> list[float]:
         """Each component's share of the total variance."""
@@ -102,16 +149,7 @@ def fit_whitening(rows: DataFrame, vector: Column, components: int = COMPONENTS)
     `components` axes, and an empty table none. Among equal variances any orthogonal axes serve. Each axis has its
     largest entry positive. Tasks and the driver hold one square matrix of the vectors' width, whatever the row count.
     """
-    if components < 1:
-        raise ValueError(f"Whitening needs at least one component, not {components}.")
-    scatter = Scatter.of(rows, vector)
-    covariance = (scatter.centred / max(scatter.count, 1) ** 2).astype(float)
-    variances, axes = np.linalg.eigh(covariance)
-    rounding = variances.max(initial=0) * len(variances) * np.finfo(float).eps
-    leading = np.flatnonzero(variances > rounding)[::-1][:components]
-    signs = [np.sign(axis[np.abs(axis).argmax()]) for axis in axes.T[leading]]
-    total_variance = float(covariance.trace())
-    return Whitening(scatter.count, scatter.sums, axes[:, leading] * signs, variances[leading], total_variance)
+    return Whitening.of(Scatter.of(rows, vector), components)
 
 
 def whiten(rows: DataFrame, vector: Column, model: Whitening) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm import jobs, whitening
 from tests.llm.support import CLASHING, write_corpus
-from tests.support import frame, read_records, records, tuples
+from tests.support import assert_same_rows, frame, read_records, records, tuples
 
 
 def table(spark, vectors, partitions=3):
@@ -45,6 +45,33 @@ def test_incomplete_vectors_go_short_ones_are_padded_and_repeats_count(spark):
     assert whitening.identity_error(result, 3) < 1e-12
 
 
+def test_saved_scatters_add_and_subtract_exactly(spark, tmp_path):
+    draw = random.Random(0)
+    narrow, wide = ([[draw.randrange(-(2**63), 2**63) for _ in range(width)] for _ in range(70)] for width in (2, 4))
+    for name, vectors in (("narrow", narrow), ("wide", wide), ("none", [])):
+        whitening.Scatter.of(table(spark, vectors), F.col("x")).save(spark, f"{tmp_path}/{name}")
+    first, second, none = (whitening.Scatter.load(spark, f"{tmp_path}/{name}") for name in ("narrow", "wide", "none"))
+    padded = [[*vector, 0, 0] for vector in narrow]
+    for scatter, vectors in ((none + first + second, padded + wide), (first + second - second - none, padded)):
+        assert (scatter.count, scatter.sums.tolist()) == (len(vectors), [*map(sum, zip(*vectors))])
+        assert scatter.centred.tolist() == plain_scatter(vectors)
+    assert whitening.Whitening.of(second - second).explained == []
+    with pytest.raises(ValueError, match="were counted"):
+        none - first
+
+
+def test_a_delivery_is_whitened_by_saved_fits_as_within_the_whole(spark, sample_data, tmp_path):
+    embeddings, fits = read_records(sample_data, "embeddings"), [f"{tmp_path}/fit-{part}.json" for part in range(2)]
+    for part, fit in enumerate(fits):
+        (folder := tmp_path / str(part)).mkdir()
+        jobs.whitened_embeddings(spark, write_corpus(folder, embeddings=embeddings[part::2]), save_fit=fit)
+    compared = ("vec_id", "component", "n", "deviation", "whitened", "explained")
+    delivery = records(jobs.whitened_embeddings(spark, str(folder), use_fits=fits).select(*compared))
+    whole = records(jobs.whitened_embeddings(spark, sample_data).select(*compared))
+    delivered = {row["vec_id"] for row in embeddings[1::2]}
+    assert_same_rows(delivery, [row for row in whole if row["vec_id"] in delivered])
+
+
 def test_a_huge_offset_changes_nothing(spark):
     draw = random.Random(0)
     small = [[draw.randrange(10 * scale) for scale in range(1, 5)] for _ in range(300)]
