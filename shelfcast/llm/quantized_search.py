@@ -34,6 +34,8 @@ _EXACT_WIDTH = (1 << 24) // _LARGEST_CODE**2
 _ROUNDING = 1e-6
 _RECOMPUTED_ENTRIES = 1 << 20
 _ROW_OVERHEAD_BYTES = 32
+# Joining two full blocks takes tens of seconds, so a lost task costs minutes. Spark schedules no more tasks well.
+_CELLS_PER_TASK, _MOST_TASKS = 8, 1 << 18
 _FOUND = "query_id long, scores array<double>, vec_ids array<long>"
 
 # A heap holds (score, ~vec_id), so its root is the neighbour that goes first: the lowest score, then the largest id.
@@ -50,7 +52,8 @@ def nearest_neighbours(
 
     Both sides are dealt by id into blocks of about `block_bytes`, and a task joins one block of each, which takes it
     about eight times that much memory. Each side is sent once per block of the other, so larger blocks mean less
-    shuffle. Only `k` neighbours per query leave a task, however many vectors are equal.
+    shuffle. Only `k` neighbours per query leave a task, however many vectors are equal. The number of tasks grows with
+    the pairs of blocks, so a lost executor repeats little work.
 
     Rows without an id take no part, nor do vectors that are null, all zero or hold a null or non-finite entry. Rows
     with one id count once, with their smallest vector. Shorter vectors are filled up with zeros. If either input is
@@ -68,12 +71,13 @@ def nearest_neighbours(
     while rows * columns < min(tasks, asking.count * offered.count // (_TILE_QUERIES * _TILE_VECTORS)):
         rows, columns = (rows + 1, columns) if asking.count * columns > offered.count * rows else (rows, columns + 1)
 
+    # A fixed number of tasks: adaptive execution would merge them, as it sees their bytes and not their work.
+    partitions = _task_count(rows * columns, tasks)
+
     def in_cells(side: _Side, blocks: int, stride: int, copies: int, copy_stride: int) -> DataFrame:
         own_block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks))
         copied = side.rows.withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(copies - 1))))
         cells = copied.select((own_block * stride + F.col("copy") * copy_stride).alias("cell"), "vec_id", "vector")
-        # A fixed number of tasks: adaptive execution would merge them, as it sees their bytes and not their work.
-        partitions = min(rows * columns, 2 * tasks)
         return cells.withColumn("task", (F.col("cell") % partitions).cast("int")).repartitionById(partitions, "task")
 
     found = (
@@ -99,6 +103,11 @@ def has_direction(vector: Column) -> Column:
     return is_usable(vector) & F.exists(vector, lambda entry: entry != 0)
 
 
+def _task_count(cells: int, cores: int) -> int:
+    """Enough tasks to keep all cores busy, and on a large grid so many that each has only a few cells."""
+    return min(cells, max(2 * cores, min(math.ceil(cells / _CELLS_PER_TASK), _MOST_TASKS)))
+
+
 @dataclass(frozen=True)
 class _Side:
     """The stored vectors of one input that take part, their number and their greatest length."""
