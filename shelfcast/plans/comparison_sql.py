@@ -1,4 +1,4 @@
-"""What the jobs in `comparison` that need no p-value return, in DuckDB SQL over views named after the tables."""
+"""What the jobs in `comparison` that report no p-value return, in DuckDB SQL over views named after the tables."""
 
 from shelfcast.operators.friedman import NEMENYI_Q
 from shelfcast.plans.exploration_sql import BOX_FIGURES
