@@ -6,14 +6,21 @@ from pyspark.sql import functions as F
 from shelfcast.functions.calendar import month_name
 from shelfcast.operators import cleaning, demand, encoding, quality, sequences, splits
 from shelfcast.operators.demand import HISTORY_FEATURES, PRODUCT_DAY
-from shelfcast.operators.features import FEATURES, TARGET, FeatureState, build_features, value_sources
+from shelfcast.operators.features import TARGET, FeatureState
 from shelfcast.operators.metrics import error_measures
-from shelfcast.operators.outliers import iqr_profile
 from shelfcast.operators.splits import TRAIN, in_split
-from shelfcast.plans.inputs import read_clean_lines, read_feature_keys, read_features, read_graded_lines, read_history
-from shelfcast.runtime import concurrently, materialize, new_folder
+from shelfcast.plans.inputs import (
+    read_clean_lines,
+    read_feature_keys,
+    read_features,
+    read_graded_lines,
+    read_history,
+    save_checked_features,
+    store_audited_lines,
+)
+from shelfcast.runtime import materialize, new_folder
 from shelfcast.sources import files
-from shelfcast.sources.feature_files import export_splits, load_state, save_features, save_state
+from shelfcast.sources.feature_files import load_state, save_state
 from shelfcast.sources.invoice_files import inspect_invoice_files, read_invoice_files
 from shelfcast.sources.results import write_csv, write_table
 from shelfcast.sources.schemas import INVOICE_LINES, STORE_PRODUCTS
@@ -74,25 +81,7 @@ def prepare_demand_features(
     """
     out_dir = out_dir or new_folder(spark, "features")
     split_ends = splits.split_ends(train_share, validation_share)
-    used = ("stock_code", "invoice_ts", "quantity", "unit_price", "country")
-    graded = cleaning.AuditedLines(read_graded_lines(spark, data_dir))
-    clean = materialize(cleaning.graded_clean(graded.rows).select(*used))
-    history = materialize(demand.with_full_history(demand.daily_demand(clean)))
-    features = build_features(history, fit_on_train, split_ends)
-    quality.require_quality(features.rows, (TARGET, *FEATURES), value_sources(history, features.state))
-
-    def save() -> DataFrame:
-        saved = save_features(features, out_dir)
-        export_splits(saved, f"{out_dir}/csv")
-        return saved
-
-    rows, *_ = concurrently(
-        spark,
-        save,
-        lambda: write_csv(graded.audit(), f"{out_dir}/cleaning_audit"),
-        lambda: write_csv(iqr_profile(history, ["unit_price"]), f"{out_dir}/price_outliers"),
-    )
-    return rows
+    return save_checked_features(*store_audited_lines(spark, data_dir), out_dir, fit_on_train, split_ends)
 
 
 def label_dictionaries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,15 +1,17 @@
 """The forecasting chain and the command line."""
 
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 
 from shelfcast import cli
 from shelfcast.forecasting.bundle import Bundle
 from shelfcast.forecasting.models import DEFAULT_MODELS
+from shelfcast.plans import exploration_sql, inputs
 from shelfcast.plans.phases import run_forecast_phases
 from shelfcast.plans.report import SECTIONS, assemble_final_report
-from tests.support import read_csv, read_json, tuples
+from tests.support import read_csv, read_json, run_sql, tuples
 
 
 def test_the_chain_stops_at_a_failure_and_continues_from_saved_outputs(spark, small_data, tmp_path, caplog):
@@ -49,6 +51,18 @@ def test_all_seven_phases_run_for_the_three_default_models(spark, small_data, tm
     assert ("tuning_best_settings", "sequence / params", "regParam") in tuples(report, "section", "item", "field")
 
 
+def test_features_and_line_baseline_come_from_one_cleaning(spark, awkward_data, tmp_path, monkeypatch):
+    monkeypatch.setattr(inputs, "read_table", reader := Mock(wraps=inputs.read_table))
+    later_phases = dict.fromkeys(("train", "compare", "cross_validate", "tune", "test", "deploy"), False)
+    run_forecast_phases(spark, awkward_data, str(tmp_path), **later_phases)
+    (baseline,) = run_sql(
+        f"SELECT mean, std FROM ({exploration_sql.INLIER_STATISTICS}) WHERE variable = 'quantity'", awkward_data
+    )
+    assert read_json(tmp_path / "line_baseline.json") == pytest.approx(baseline)
+    assert len(read_csv(tmp_path / "features" / "cleaning_audit")) == 13
+    assert reader.call_count == 1
+
+
 def test_job_arguments_become_options():
     parse = cli.build_parser().parse_args
     options = parse(["run_forecast_phases", "in", "--out-dir", "out", "--no-tune", "--models", "a", "b"])
