@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.operators import cleaning, skew
+from shelfcast.plans import exploration, exploration_sql
 from shelfcast.runtime import materialize
-from tests.support import tuples
+from tests.support import assert_same_rows, records, run_sql, tuples
 
 ROWS_PER_TASK = 200
 
@@ -45,3 +46,18 @@ def test_lines_are_graded_in_bounded_tasks_with_the_same_audit(spark, monkeypatc
     assert tuples(cleaning.audit(graded)) == tuples(audited.audit()) == expected
     assert ("duplicates", 1125 + copies) in [row[:2] for row in expected]
     assert largest_task(graded) <= ROWS_PER_TASK
+
+
+@pytest.mark.parametrize("copies", [0, 2000])
+def test_repeated_sales_are_dropped_in_bounded_tasks(spark, monkeypatch, copies):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", ROWS_PER_TASK, raising=False)
+    lines = invoice_lines(spark, copies)
+    clean = cleaning.clean_lines(lines)
+    assert tuples(clean) == tuples(cleaning.sales(lines).distinct())
+    assert largest_task(clean) <= ROWS_PER_TASK
+
+
+def test_exploring_in_bounded_tasks_gives_the_exact_statistics(spark, awkward_data, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", ROWS_PER_TASK, raising=False)
+    statistics = exploration.explore_invoice_lines(spark, awkward_data)
+    assert_same_rows(records(statistics), run_sql(exploration_sql.INLIER_STATISTICS, awkward_data))
