@@ -137,6 +137,23 @@ def test_selection_policies_can_disagree(spark):
     assert dict(places.collect()) == {"a": [1, 3, 2], "b": [2, 2, 1], "c": [3, 1, 3]}
 
 
+def test_blocks_are_paired_and_ranked_without_shuffling_them(spread, capsys):
+    blocks = blocks_of(spread, WORKED_EXAMPLE)
+    blocks.paired().explain()
+    assert "Exchange" not in capsys.readouterr().out
+    friedman.friedman_test(blocks).explain()
+    assert "hashpartitioning(fold" not in capsys.readouterr().out
+    assert blocks.paired().count() == 15 * 5
+
+
+def test_blocks_take_repeats_once_and_leave_out_incomplete_ones(spark):
+    rows = [("b", 1, 2.0), ("b", 1, 2.0), ("b", 1, 1.0), ("a", 1, 5.0), ("a", 2, 0.0), ("b", 2, -0.0), ("a", 3, 1.0)]
+    rows += [("a", 4, 1.0), ("b", 4, float("inf"))]
+    blocks = Blocks.of(frame(spark, "model string, fold int, rmse double", rows), ["fold"], "rmse")
+    assert tuples(blocks.paired(), "fold", "model_a", "model_b", "difference") == [(1, "a", "b", 3), (2, "a", "b", 0)]
+    assert friedman.friedman_test(blocks).first().ranks == [("a", 1.75), ("b", 1.25)]
+
+
 def test_baselines_are_compared_on_every_product_day(spark, awkward_data, tmp_path):
     history = pd.DataFrame(run_sql(demand_sql.DEMAND_HISTORY, awkward_data))
     errors = history[sorted(NAIVE_FORECASTERS)].sub(history["quantity"], axis=0).abs()
