@@ -19,6 +19,9 @@ _HISTORY_COLUMNS = ", ".join(
         *(f"{name} double" for name in ROLLING),
     ]
 )
+# Digests do not compress, so they are most of what a line costs to shuffle. With 128 bits, the chance that any two of
+# a billion lines of one day share one is below 1e-20.
+_DIGEST_BYTES = 16
 
 
 def demand_history(lines: DataFrame, folder: str) -> StreamJob:
@@ -35,19 +38,22 @@ def demand_history(lines: DataFrame, folder: str) -> StreamJob:
         recent = Window.partitionBy("stock_code").orderBy("sale_date").rowsBetween(-WARM_UP_DAYS, Window.currentRow)
         history.write(with_history(daily).withColumn("is_due", F.max("is_new").over(recent)).where("is_due"), batch_id)
 
-    # A 256-bit digest stands in for the whole line, whose description alone can run to thousands of characters.
+    def result() -> DataFrame:
+        return history.read_latest(*PRODUCT_DAY, together="stock_code")
+
+    # A digest stands in for the whole line, whose description alone can run to thousands of characters.
     digest = F.unhex(F.sha2(F.to_json(F.struct(*(F.col(name).cast("string") for name in lines.columns))), 256))
     totals = F.struct(F.sum("quantity").alias("quantity"), F.count("*").alias("line_count"))
     revisions = (
         sales(lines)
         .where(F.col("stock_code").isNotNull())
-        .withColumn("digest", digest)
+        .withColumn("digest", F.substring(digest, 1, _DIGEST_BYTES))
         .select(F.col("stock_code").alias("key"), F.unix_date(sale_date()).alias("part"), "quantity", "digest")
-        .dropDuplicates(["digest"])
+        .dropDuplicates(["part", "digest"])
         .groupBy("key", "part")
         .agg(F.count("*").alias("version"), totals.alias("value"))
     )
-    return StreamJob(gather_parts(revisions, folder, on_batch, WARM_UP_DAYS), lambda: history.read_latest(*PRODUCT_DAY))
+    return StreamJob(gather_parts(revisions, folder, on_batch, WARM_UP_DAYS), result)
 
 
 def forecasts(requests: DataFrame, bundle: Bundle, folder: str) -> StreamJob:

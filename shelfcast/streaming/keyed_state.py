@@ -52,7 +52,8 @@ def gather_parts(
     pool = F.xxhash64("key") if fixed_keys is None else F.pmod(F.xxhash64("key"), F.lit(pools))
     changed = (
         read_growing(spark, handover, _HANDED_OVER)
-        # Spark converts every column to pandas anew for each call, so a revision travels as one.
+        .repartition(pool)
+        # Spark converts every column to pandas anew for each call, so after the shuffle a revision becomes one.
         .select(pool.alias("pool"), F.to_json(F.struct("*")).alias("revision"))
         .groupBy("pool")
         .applyInPandasWithState(_keeper(reach), _CHANGED, _STATE, "update", GroupStateTimeout.NoTimeout)

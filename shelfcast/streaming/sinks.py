@@ -38,10 +38,15 @@ class ParquetSink:
             return records_table(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(self.path)
 
-    def read_latest(self, *keys: str) -> DataFrame:
-        """Of a table whose batches write the rows that they change: the current row of each key."""
+    def read_latest(self, *keys: str, together: str | None = None) -> DataFrame:
+        """Of a table whose batches write the rows that they change: the current row of each key.
+
+        If the batches write their rows in the order of one of the `keys`, and none of its values has very many, name
+        it as `together`. Those rows are then shuffled as they are stored, side by side, where they compress well.
+        """
         row = F.struct(*StructType.fromDDL(self.ddl).names)
-        return self.read().groupBy(*keys).agg(F.max_by(row, "batch").alias("row")).select("row.*")
+        versions = self.read().repartition(together) if together else self.read()
+        return versions.groupBy(*keys).agg(F.max_by(row, "batch").alias("row")).select("row.*")
 
     def _partition(self, batch_id: int) -> str:
         return f"{self.path}/batch={batch_id}"

@@ -3,7 +3,7 @@
 import math
 import os
 import random
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 
@@ -11,9 +11,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelfcast.plans import demand_sql, sales_sql, serving, streams, streams_sql
-from shelfcast.sources.schemas import INVENTORY_ACTIONS, INVENTORY_PRODUCTS, STORE_ORDERS
+from shelfcast.sources.schemas import INVENTORY_ACTIONS, INVENTORY_PRODUCTS, INVOICE_LINES, STORE_ORDERS
 from shelfcast.sources.tables import read_export, read_table
 from shelfcast.streaming import keyed_state
+from shelfcast.streaming.demand import demand_history
 from shelfcast.streaming.feeds import read_feed, read_growing
 from shelfcast.streaming.orders import daily_sales
 from shelfcast.streaming.runner import Step, catch_up
@@ -103,6 +104,51 @@ def test_lines_that_arrive_in_order_rewrite_no_earlier_day(spark, awkward_data,
     assert tuples(rewritten, "sale_date")[0] == (last_lines[0]["invoice_ts"].date(),)
 
 
+def sold(**changes):
+    line = {"invoice_no": "1", "stock_code": "A", "description": "mug", "quantity": 2, "unit_price": 1.5}
+    return line | {"invoice_ts": datetime(2024, 1, 1, 9), "customer_id": 7, "country": "Peru"} | changes
+
+
+def test_only_equal_lines_count_once_and_odd_ones_are_kept_apart(spark, tmp_path):
+    differences = {
+        "invoice_no": [None, "", "null"],
+        "description": ["", "mug ", "m" * 4000],
+        "country": [None, ""],
+        "unit_price": [1.51],
+        "customer_id": [8],
+        "invoice_ts": [datetime(2024, 1, 1, 9, 0, 0, 1), datetime(2023, 12, 31, 9)],
+        "stock_code": ["", "a", None],
+    }
+    variants = [sold(**{name: value}) for name, values in differences.items() for value in values]
+    unusable = [{}, sold(description=None), sold(invoice_ts=None), sold(unit_price=math.nan), sold(invoice_no="C1")]
+    for number, delivery in enumerate(([sold(), sold(), *variants[:5], *unusable], [], [sold(), *variants, *variants])):
+        write_file(tmp_path / f"invoice_lines.parquet/{number}.parquet", "invoice_lines", delivery)
+    result = streams.stream_demand_history(spark, str(tmp_path), f"{tmp_path}/out")
+    assert tuples(result, "stock_code", "sale_date", "quantity", "line_count", "lag_1") == [
+        ("", date(2024, 1, 1), 2, 1, None),
+        ("A", date(2023, 12, 31), 2, 1, None),
+        ("A", date(2024, 1, 1), 24, 12, 2),
+        ("a", date(2024, 1, 1), 2, 1, None),
+    ]
+
+
+def test_the_demand_stream_shuffles_narrow_rows(spark, tmp_path):
+    def below_the_only_shuffle(plan):
+        assert plan.count("Exchange ") == 1
+        return plan.partition("Exchange ")[2]
+
+    out = f"{tmp_path}/out"
+    write_file(tmp_path / "invoice_lines.parquet/0.parquet", "invoice_lines", [sold(), sold(quantity=3)])
+    job = demand_history(read_feed(spark, str(tmp_path), INVOICE_LINES, out), out)
+    with job.running() as queries:
+        catch_up(queries)
+        gathering = queries[-1]._jsq.explainInternal(False)
+    assert "Project" not in below_the_only_shuffle(gathering)
+    assert "struct(" not in below_the_only_shuffle(job.result()._jdf.queryExecution().executedPlan().toString())
+    seen = spark.read.format("statestore").option("operatorId", 1).load(f"{out}/checkpoints/parts")
+    assert [len(digest) for (digest,) in tuples(seen, "key.digest")] == [16, 16]
+
+
 def test_a_huge_or_infinite_amount_leaves_the_board_with_its_order(spark, tmp_path):
     totals = {"stays": 1.5, "infinite": math.inf, "undefined": math.nan, "huge": 1e27}
     orders = [
