@@ -87,7 +87,9 @@ def merge_catalog(products: DataFrame, changes: DataFrame) -> DataFrame:
     removes_image = has_op(UPDATE) & holds(F.col("remove_image"))
     sets_image = has_op(CREATE) | removes_image | (F.col("image_data") != "")
     values = F.struct("op", "name", F.coalesce("description", F.lit("")).alias("description"), "price", "stock")
-    net = changes.groupBy(F.col("product_id").alias("id")).agg(
+    # The join implies this filter for its own use of `net` only. With it on both, they share one scan and shuffle.
+    identified = changes.where(F.col("product_id").isNotNull())
+    net = identified.groupBy(F.col("product_id").alias("id")).agg(
         F.max("seq").alias("new_seq"),
         F.max_by(values, "seq").alias("last"),
         F.max_by(F.struct("stock_code", "ts"), F.when(has_op(CREATE), F.col("seq"))).alias("creation"),

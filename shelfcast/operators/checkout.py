@@ -90,9 +90,8 @@ def admit(requests: DataFrame, owners: DataFrame) -> DataFrame:
     )
 
 
-def decide(requests: DataFrame, owners: DataFrame) -> DataFrame:
-    """`check_contacts`, then `admit` for the requests that pass. The others get the outcome `bad_contact`."""
-    checked = check_contacts(requests)
+def decide(checked: DataFrame, owners: DataFrame) -> DataFrame:
+    """After `check_contacts`: `admit` the requests that passed. The others get the outcome `bad_contact`."""
     passed = checked.where("accepted").withColumn("customer_phone", F.col("phone_digits"))
     refused = checked.where(~F.col("accepted")).withColumn("outcome", F.lit("bad_contact"))
     return admit(passed, owners).unionByName(refused, allowMissingColumns=True).drop("accepted", "phone_digits")

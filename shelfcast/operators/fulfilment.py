@@ -27,13 +27,14 @@ def vet_status_actions(orders: DataFrame, actions: DataFrame) -> DataFrame:
     problem = first_failure({"invalid_status": has_status(*STATUSES), "unknown_order": F.col("order_id").isNotNull()})
     requested = entries(actions, has_op("status"), "order_id", "status").withColumn("rejection", problem)
     well_formed = F.col("rejection").isNull()
+    # Malformed actions go along without effect, since setting them apart would take a second scan of the log.
     return (
-        replay_from(orders.select(F.col("id").alias("order_id"), "status"), requested.where(well_formed), "order_id")
-        .fold(previous_status=latest("status"), is_known=highest(has_op(STORED)))
+        replay_from(orders.select(F.col("id").alias("order_id"), "status"), requested, "order_id")
+        .fold(previous_status=latest(F.when(well_formed, F.col("status"))), is_known=highest(has_op(STORED)))
         .rows.where(~has_op(STORED))
-        .withColumn("rejection", first_failure({"unknown_order": F.col("is_known")}))
+        .withColumn("previous_status", F.when(well_formed, F.col("previous_status")))
+        .withColumn("rejection", F.coalesce("rejection", first_failure({"unknown_order": F.col("is_known")})))
         .drop("is_known")
-        .unionByName(requested.where(~well_formed), allowMissingColumns=True)
         .withColumn("completes", well_formed & has_status(COMPLETED) & (F.col("previous_status") != COMPLETED))
     )
 

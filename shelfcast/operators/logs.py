@@ -37,13 +37,13 @@ def vet_presence(stored: DataFrame, requested: DataFrame, key: str, if_absent: s
     """
     well_formed, present = F.col("rejection").isNull(), holds(F.col("was_present"))
     rejection = F.when(has_op(CREATE) & present, "already_exists").when(~has_op(CREATE) & ~present, if_absent)
+    # Rejected entries go along without effect, since setting them apart would take a second scan of the log.
     return (
-        replay_from(stored.select(F.col("id").alias(key)), requested.where(well_formed), key, order)
-        .fold(was_present=latest(F.when(~has_op(UPDATE), ~has_op(DELETE))))
-        .rows.where(~has_op(STORED))
-        .withColumn("rejection", rejection)
+        replay_from(stored.select(F.col("id").alias(key)), requested, key, order)
+        .fold(was_present=latest(F.when(well_formed & ~has_op(UPDATE), ~has_op(DELETE))))
+        .rows.where(~well_formed | ~has_op(STORED))
+        .withColumn("rejection", F.coalesce("rejection", rejection))
         .drop("was_present")
-        .unionByName(requested.where(~well_formed))
     )
 
 

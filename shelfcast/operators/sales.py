@@ -9,13 +9,23 @@ from shelfcast.operators.orders import CANCELLED, COMPLETED, PENDING, STATUSES,
 from shelfcast.operators.profiling import sum_by_period
 
 UNNAMED_ITEM = "Desconocido"
+_TALLY = "tallied_orders"
+
+
+def tally_orders(orders: DataFrame) -> DataFrame:
+    """The orders added up per date and status, unreadable and unknown ones included.
+
+    `headline_figures`, `daily_sales` and `status_shares` take these few rows in place of the orders.
+    """
+    groups = orders.groupBy(order_date().alias("order_date"), "status")
+    return groups.agg(F.count("*").alias(_TALLY), F.sum("total_amount").alias("total_amount"))
 
 
 def headline_figures(products: DataFrame, orders: DataFrame) -> DataFrame:
     """One row: the numbers of products, orders and pending orders, and the revenue."""
     totals = orders.agg(
-        F.count("*").alias("total_orders"),
-        F.count_if(has_status(PENDING)).alias("pending_orders"),
+        _order_count(orders, F.lit(1)).alias("total_orders"),
+        _order_count(orders, F.when(has_status(PENDING), 1)).alias("pending_orders"),
         _revenue().alias("total_revenue"),
     )
     return totals.select(products.agg(F.count("*")).scalar().alias("total_products"), "*")
@@ -23,12 +33,12 @@ def headline_figures(products: DataFrame, orders: DataFrame) -> DataFrame:
 
 def daily_sales(orders: DataFrame, *by: Column) -> DataFrame:
     """Order count and revenue per readable date and known status, within any `by`. Works on a stream as well."""
+    dated = orders if _TALLY in orders.columns else orders.withColumn("order_date", order_date())
     # A filter on the date itself would be pushed below the grouping and parse every time twice.
     return (
-        orders.where(has_status(*STATUSES))
-        .withColumn("order_date", order_date())
+        dated.where(has_status(*STATUSES))
         .groupBy(*by, "order_date", "status")
-        .agg(F.count("order_date").alias("order_count"), _revenue().alias("revenue"))
+        .agg(_order_count(orders, F.col("order_date")).alias("order_count"), _revenue().alias("revenue"))
         .where(F.col("order_count") > 0)
     )
 
@@ -41,7 +51,7 @@ def sales_by_period(daily: DataFrame) -> DataFrame:
 
 def status_shares(orders: DataFrame) -> DataFrame:
     """The count and share of each status, for store and inventory orders alike."""
-    counts = orders.groupBy("status").agg(F.count("*").alias("order_count"))
+    counts = orders.groupBy("status").agg(_order_count(orders, F.lit(1)).alias("order_count"))
     return counts.withColumn("share", F.col("order_count") / counts.agg(F.sum("order_count")).scalar())
 
 
@@ -75,5 +85,10 @@ def newest_orders(orders: DataFrame, count: int) -> DataFrame:
     return newest.select(F.col("id").alias("order_id"), "place", *shown)
 
 
+def _order_count(orders: DataFrame, value: Column) -> Column:
+    """The number of orders whose `value` is not null, where a row of `tally_orders` stands for several."""
+    return sum_or_zero(F.when(value.isNotNull(), F.col(_TALLY))) if _TALLY in orders.columns else F.count(value)
+
+
 def _revenue() -> Column:
     return sum_or_zero(F.when(has_status(COMPLETED), F.col("total_amount")))

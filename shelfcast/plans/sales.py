@@ -29,20 +29,21 @@ def store_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None = No
     out_dir = out_dir or new_folder(spark, "dashboard")
     all_orders = read_table(spark, data_dir, STORE_ORDERS)
 
-    def write_headline() -> DataFrame:
-        figures = sales.headline_figures(read_table(spark, data_dir, STORE_PRODUCTS), all_orders)
+    def write_totals() -> DataFrame:
+        tallies = materialize(sales.tally_orders(all_orders))
+        daily = sales.daily_sales(tallies)
+        tables = {
+            "sales_by_period": sales.sales_by_period(daily),
+            "status_trend": daily.drop("revenue"),
+            "status_shares": sales.status_shares(tallies.where(has_status(*STATUSES))),
+        }
+        write_reports(spark, out_dir, tables)
+        figures = sales.headline_figures(read_table(spark, data_dir, STORE_PRODUCTS), tallies)
         return write_report(figures, f"{out_dir}/headline_figures")
 
-    def write_series() -> None:
-        daily = materialize(sales.daily_sales(all_orders))
-        series = {"sales_by_period": sales.sales_by_period(daily), "status_trend": daily.drop("revenue")}
-        write_reports(spark, out_dir, series)
-
     headline, *_ = concurrently(
         spark,
-        write_headline,
-        write_series,
-        lambda: write_csv(sales.status_shares(all_orders.where(has_status(*STATUSES))), f"{out_dir}/status_shares"),
+        write_totals,
         lambda: write_csv(sales.top_items(all_orders, TOP_ITEMS), f"{out_dir}/top_items"),
         lambda: write_csv(sales.newest_orders(all_orders, RECENT_ORDERS), f"{out_dir}/recent_orders"),
     )

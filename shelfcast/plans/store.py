@@ -193,14 +193,15 @@ def run_store_cycle(
     if earlier is not None:
         stored = stored.join(checkout.as_store_orders(earlier.where(is_accepted)), "id", "left_anti")
         requests = requests.join(earlier, "request_id", "left_anti")
-    requests = materialize(requests)
-    _require_in_sequence(orders, requests)
+    checked = materialize(checkout.check_contacts(requests))
+    _require_in_sequence(orders, checked)
 
     pending = orders.pending(STATUSES)
     replay = _Replay.of(products, stored, pending, reread=True)
     edits, statuses = applied(replay.product_actions), applied(replay.status_actions)
-    stock = fulfilment.stock_at_checkout(requests, products.rows, edits, replay.handovers, replay.deductions)
-    new = materialize(checkout.decide(requests, stock))
+    passed = checked.where("accepted")
+    stock = fulfilment.stock_at_checkout(passed, products.rows, edits, replay.handovers, replay.deductions)
+    new = materialize(checkout.decide(checked, stock))
     decided = new if earlier is None else earlier.unionByName(new)
     placed = checkout.as_store_orders(new.where(is_accepted))
     touched = orders.near(statuses.select("order_id").union(placed.select("id")), extra_columns=())

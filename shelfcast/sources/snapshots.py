@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators.skew import estimated_bytes
@@ -140,14 +140,16 @@ class Snapshot:
         if files.resolve(spark, out_dir) == files.resolve(spark, self.folder):
             raise ValueError(f"The next {self.table.name} snapshot needs a folder other than {self.folder}.")
         new = self.log.select("seq").where(F.lit(True) if self._last_seq is None else F.col("seq") > self._last_seq)
+        reached = Observation()
+        new = new.observe(reached, F.coalesce(F.max("seq"), F.lit(self._last_seq)).alias("seq"))
         files.write_json(spark, f"{progress}/record.json", None)
-        written, newest, seen, noted = concurrently(
+        written, seen, noted = concurrently(
             spark,
             lambda: self._write_rows(rows, out_dir),
-            lambda: new.agg(F.coalesce(F.max("seq"), F.lit(self._last_seq))).first()[0],
             lambda: self.seen.extend(new, progress, "seen"),
             lambda: self.noted.extend(notes, progress, "notes"),
         )
+        newest = reached.get["seq"]
         applied_through = self.applied_through | ({} if newest is None else dict.fromkeys(changes, newest))
         record = {"applied_through": applied_through, "made_from": self.folder, "seen": seen, "notes": noted}
         files.write_json(spark, f"{progress}/record.json", record)
