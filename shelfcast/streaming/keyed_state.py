stream_catalog: let products share a call into Python

Symptom: On 0.013 GB of input the stream took 6889 CPU seconds per GB, 5797 of them in Python.
Evidence: Every changed product had a call into Python of its own in each batch, 58,183 in all. Those three stages took 85 of the 96 task seconds.
Fix: About eight products share a call and an entry of the state, as in the stock streams. Since the feed can add products, the number of entries follows both the first catalog and the state partitions, and is saved at the first start. A stream begun earlier resumes on its old layout.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1283 -> 880 s, shuffle 0.21 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 4251 -> 1998 s, shuffle 1.26 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 75 -> 75 MB; with hot keys, at 1 GB of input CPU 1232 -> 912 s, shuffle 0.20 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.17 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 38 -> 36 MB.

@@ -12,10 +12,11 @@ from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from shelfcast.sources import files
 from shelfcast.streaming.feeds import read_growing, read_once
 from shelfcast.streaming.runner import Step
 
@@ -41,7 +42,7 @@ def gather_parts(
     `is_new`, and if so the `old` value that it replaces. With `reach`, parts further than that from the changed ones
     are left out. A version that comes again or out of turn changes nothing.
 
-    A call into Python costs milliseconds. If the keys are those of a fixed table, their number as `fixed_keys` lets a
+    A call into Python costs milliseconds. If the number of keys is roughly known, giving it as `fixed_keys` lets a
     few share one call and one entry of the state. It must be the same on every start.
     """
     spark, handover, value_type = revisions.sparkSession, f"{folder}/parts", revisions.schema["value"].dataType
@@ -110,7 +111,23 @@ def replay_by_key(
         effect = F.explode(F.array(combined(F.col("parts.value")))).alias("effect")
         on_batch(batch.select("key", effect, combined(F.array_compact(earlier)).alias("before")), batch_id)
 
-    return gather_parts(revisions, folder, on_parts, fixed_keys=None if adds_keys else count)
+    keys = _room_for_keys(effects.sparkSession, folder, count) if adds_keys else count
+    return gather_parts(revisions, folder, on_parts, fixed_keys=keys)
+
+
+def _room_for_keys(spark: SparkSession, folder: str, openings: int) -> int | None:
+    """The number of keys to lay out the pools for if the log adds keys. It is saved at the first start.
+
+    The openings may be few or none, so the pools also follow the state partitions, which are chosen for the size that
+    the stream will reach. State that was begun without this number has an entry per key, and goes on that way.
+    """
+    saved = f"{folder}/checkpoints/room_for_keys.json"
+    if not files.exists(spark, saved):
+        if files.exists(spark, f"{folder}/checkpoints/keys"):
+            return None
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        files.write_json(spark, saved, max(openings, partitions * _FEWEST_POOLS * KEYS_PER_POOL))
+    return files.read_json(spark, saved)
 
 
 def _keeper(reach: int | None) -> Callable[..., Iterator[pd.DataFrame]]:

@@ -181,6 +181,42 @@ def test_a_stream_does_not_resume_without_its_table(spark, tmp_path):
         ParquetSink(spark, f"{tmp_path}/gone", "id long").write(spark.range(1), 3)
 
 
+def edit(seq, op, product, **changes):
+    return {"seq": seq, "op": op, "product_id": product, "name": "mug", "price": 1.5, "stock": 3} | changes
+
+
+def catalog_after(spark, folder, name, *delivery):
+    write_file(folder / f"seller_actions.parquet/{name}.parquet", "seller_actions", delivery)
+    return streams.stream_catalog(spark, str(folder), f"{folder}/out")
+
+
+def test_products_share_entries_of_the_state_and_find_them_again_with_other_partitions(spark, spread, tmp_path):
+    stored = [{"id": str(key), "name": "cup", "price": 1.0, "stock": key} for key in range(5000)]
+    write_file(tmp_path / "store_products.parquet", "store_products", stored)
+    catalog_after(spread, tmp_path, "first", edit(2**30, "update", "new", stock=9), edit(2**31, "update", "1"))
+    late = [edit(1, "create", "new"), edit(2, "delete", "1"), *(edit(key, "update", str(key)) for key in range(3, 30))]
+    assert_same_rows(records(catalog_after(spark, tmp_path, "late", *late)), step_by_step.storefront(str(tmp_path)))
+    assert spark.read.format("statestore").load(f"{tmp_path}/out/checkpoints/keys").count() < len(stored) / 3
+
+
+@pytest.mark.parametrize("begun_with_pools", [True, False])
+def test_the_catalog_resumes_on_either_layout_of_its_state_with_odd_rows(spark, tmp_path, begun_with_pools):
+    stored = [{"id": key, "name": None, "price": 1.0, "stock": 1} for key in ("twice", "twice", "", "null", None)]
+    write_file(tmp_path / "store_products.parquet", "store_products", stored)
+    ignored = [edit(1, "create", None), edit(2, "update", "null", name=None), edit(3, None, ""), {"seq": 4}]
+    with pytest.MonkeyPatch.context() as patch:
+        if not begun_with_pools:
+            patch.setattr(keyed_state, "_room_for_keys", lambda *_: None)
+        catalog_after(spark, tmp_path, "empty")
+    result = catalog_after(spark, tmp_path, "odd", *ignored, *[edit(5, "update", ""), edit(6, "create", '"\n')] * 2)
+    assert tuples(result, "product_id", "name", "last_seq") == [
+        ("", "mug", 5),
+        ('"\n', "mug", 6),
+        ("null", None, None),
+        ("twice", None, None),
+    ]
+
+
 def adjustment(seq, product, quantity):
     return {"seq": seq, "op": "adjust", "product_id": product, "quantity": Decimal(quantity)}
 
